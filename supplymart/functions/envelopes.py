@@ -1,0 +1,41 @@
+"""Opening JSON envelopes whose records may sit under any of several keys.
+
+Records come out as raw JSON text and are typed one by one afterwards, so that one malformed record
+cannot take the rest of its page with it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
+
+
+def open_envelope(body: Column | str, record_keys: Sequence[str], text_keys: Sequence[str] = ()) -> Column:
+    """Expand a body into the columns ``readable``, ``records`` and ``text_keys``.
+
+    ``readable`` says whether the body is exactly one valid JSON object. ``records`` is its first
+    non-empty array among ``record_keys``, and is empty for an unreadable body.
+    """
+    fields = [f"{key}: array<string>" for key in record_keys] + [f"{key}: string" for key in text_keys]
+    # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
+    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}'))
+    parsed = F.from_json(wrapped, f"page struct<{', '.join(fields)}>, whole boolean, rejected string", _STRICT)
+    # Valid JSON is also rejected when a key holds an unexpected type, so those few get a second look.
+    readable = "it.page IS NOT NULL AND it.whole IS TRUE AND (it.rejected IS NULL OR try_parse_json(it.rejected) IS NOT NULL)"
+    choices = " ".join(f"WHEN array_size(it.page.{key}) > 0 THEN it.page.{key}" for key in record_keys)
+    columns = [
+        f"{readable} AS readable",
+        f"CASE WHEN NOT ({readable}) THEN array() {choices} ELSE array() END AS records",
+        *(f"it.page.{key} AS {key}" for key in text_keys),
+    ]
+    return F.inline(F.call_function("transform", F.array(parsed), F.expr(f"it -> struct({', '.join(columns)})")))
+
+
+def record_fields(record: Column | str, schema: str) -> Column:
+    """Expand one JSON record into the columns of ``schema``; absent or mistyped fields are null.
+
+    Being a generator, it parses once however many filters and projections use the fields.
+    """
+    return F.inline(F.array(F.from_json(record, schema)))
