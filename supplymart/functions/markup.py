@@ -1,49 +1,56 @@
 """Picking elements, attributes and text out of HTML with regular expressions that run in the JVM.
 
-An element ends at its own closing tag, so nothing after it leaks in. Comments, scripts and styles
-are passed over. An element that is never closed runs to the end of the text.
+An element ends at its own closing tag, so nothing after it leaks in. Comments, scripts and styles are passed
+over. Every repeated group is possessive: Java matches any other kind by recursion, and one long page would
+overflow the stack and take its executor down.
 """
 
 import re
+from html import unescape
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import as_column
-
-# Tags of one name nested deeper than this inside an element are treated as unclosed markup.
+# An element with tags of its own name nested deeper than this is treated as if it were never closed.
 MAX_NESTING = 24
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_HIDDEN = r"<!--.*?(?:-->|\z)|<script[\s>].*?(?:</script\s*>|\z)|<style[\s>].*?(?:</style\s*>|\z)"
-_ANY_ATTRIBUTE = r"""[^\s>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+\s*+"""
-_NAMED_ENTITIES = ",".join(f"{name}:{code:x}" for name, code in {**name2codepoint, "apos": ord("'")}.items())
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_TAG_REST = rf"(?:[^<>=]++|=\s*+(?:{_QUOTED})?+)*+>"
+_ATTRIBUTE = rf"[^\s<>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s<>]*+))?+\s*+"
+_HIDDEN = r"<(?:!--.*?(?:-->|\z)|s(?:cript|tyle)[\s>].*?(?:</s(?:cript|tyle)\s*>|\z))"
 _PIECE_BREAK = "\x00"
 
-
-def opening_tag(tag: str, css_class: str | None = None, having: str | None = None) -> str:
-    """A pattern for an opening tag with the whole class name ``css_class`` and attribute ``having``."""
-    conditions = []
-    if css_class:
-        name = f"(?-i:{re.escape(css_class)})"
-        quoted = [rf"{quote}(?:[^{quote}]*\s)?{name}[\s{quote}]" for quote in "\"'"]
-        conditions.append(rf"class\s*+=\s*+(?:{'|'.join(quoted)}|{name}[\s>])")
-    if having:
-        conditions.append(rf"{having}[\s=/>]")
-    lookaheads = "".join(rf"(?=\s++(?:{_ANY_ATTRIBUTE})*?{condition})" for condition in conditions)
-    return rf"<{tag}(?=[\s/>]){lookaheads}{_TAG_REST}"
+# Nearly every entity on a price tracker is one of these, and a plain replacement is far cheaper than a lookup.
+_FREQUENT_ENTITIES = ("&middot;", "&#8377;")
+_NAMED_ENTITIES = ",".join(f"{name}:{code:x}" for name, code in {**name2codepoint, "apos": ord("'")}.items())
+_DECODE_TOKEN = f"""
+    token -> IF(
+        startswith(token, '&'),
+        coalesce(
+            decode(unhex(lpad(
+                CASE
+                    WHEN token RLIKE '^&#0*[0-9]{{1,6}};' THEN conv(btrim(token, '&#;'), 10, 16)
+                    WHEN token RLIKE '^&#[xX]0*[0-9a-fA-F]{{1,5}};' THEN conv(btrim(token, '&#xX;'), 16, 16)
+                    ELSE try_element_at(str_to_map('{_NAMED_ENTITIES}'), btrim(token, '&;'))
+                END, 8, '0')), 'UTF-32'),
+            token),
+        token)
+"""
 
 
 def elements(html: Column | str, tag: str, css_class: str | None = None, having: str | None = None) -> Column:
-    """The source text of every matching element, nested ones included, in document order."""
+    """The source text of every ``tag`` element with the whole class name and the attribute, in document order.
+
+    Nested elements are included. One that is never closed runs up to the next of its kind.
+    """
+    opening = _opening_tag(tag, css_class, having)
     name = rf"{tag}[\s/>]"
-    flat = rf"[^<]++|{_HIDDEN}|<(?!/?{name})"
-    closing = rf"(?:</{tag}\s*>)?"
-    content = rf"(?:{flat})*+"
+    other = rf"[^<]++|{_HIDDEN}|<(?!/?{name})"
+    to_closing_tag = rf"(?:{other})*+</{tag}\s*>"
     for _ in range(MAX_NESTING):
-        content = rf"(?:{flat}|<{name}{content}{closing})*+"
-    return _find_all(html, opening_tag(tag, css_class, having) + content + closing)
+        to_closing_tag = rf"(?:{other}|<{name}{to_closing_tag})*+</{tag}\s*>"
+    return _find_all(html, opening, rf"(?:{to_closing_tag}|{_up_to(opening)})")
 
 
 def sibling_elements(html: Column | str, tag: str, ended_by: str) -> Column:
@@ -51,44 +58,52 @@ def sibling_elements(html: Column | str, tag: str, ended_by: str) -> Column:
 
     Each element stops at the next opening or closing tag whose name matches the pattern ``ended_by``.
     """
-    return _find_all(html, rf"{opening_tag(tag)}(?:[^<]++|{_HIDDEN}|<(?!/?(?:{ended_by})[\s/>]))*+")
+    return _find_all(html, _opening_tag(tag), _up_to(rf"</?(?:{ended_by})[\s/>]"))
 
 
 def attribute(element: Column | str, name: str) -> Column:
     """The undecoded value of an attribute in the element's opening tag; null if it is absent."""
-    value = r"""(?:\s*+=\s*+["']?+|(?=[\s/>]))((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    pattern = rf"(?i)^<[^\s>]++\s++(?:{_ANY_ATTRIBUTE})*?{name}{value}"
-    return F.get(F.regexp_extract_all(element, F.lit(pattern)), 0)
+    value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+    return F.get(F.regexp_extract_all(element, F.lit(rf"(?i)^<[^\s>]++{_skip_to_attribute(name)}{value}")), 0)
 
 
 def text_of(element: Column | str, separator: str = "") -> Column:
-    """An element's pieces of text, decoded and stripped, with ``separator`` between them."""
-    pieces = F.regexp_replace(element, rf"(?is){_HIDDEN}|</?[a-z]{_TAG_REST}", _PIECE_BREAK)
-    tight = F.regexp_replace(decode_entities(pieces), r"(?U)(?<!\s)\s*+(?:^|\x00|\z)[\s\x00]*+", _PIECE_BREAK)
-    return F.replace(F.btrim(tight, F.lit(_PIECE_BREAK)), F.lit(_PIECE_BREAK), F.lit(separator))
+    """An element's pieces of text, decoded and stripped, with ``separator`` between those that are not empty."""
+    broken_at_tags = F.regexp_replace(element, rf"(?is)</?[a-z]{_TAG_REST}|{_HIDDEN}", _PIECE_BREAK)
+    stripped_piece = r"(?U)([^\s\x00](?:[^\x00]*[^\s\x00])?)"
+    return F.array_join(F.regexp_extract_all(decode_entities(broken_at_tags), F.lit(stripped_piece)), separator)
 
 
 def decode_entities(text: Column | str) -> Column:
     """Replace numeric and HTML 4 named entities by their characters, leaving unknown ones alone."""
-    tokens = F.regexp_extract_all(as_column(text), F.lit(r"(&#?\w+;|&|[^&]+)"))
+    for entity in _FREQUENT_ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(unescape(entity)))
+    tokens = F.regexp_extract_all(text, F.lit(r"([^&]+|&#?\w+;|&)"))
     return F.array_join(F.call_function("transform", tokens, F.expr(_DECODE_TOKEN)), "")
 
 
-_DECODE_TOKEN = f"""
-    token -> IF(
-        startswith(token, '&'),
-        coalesce(
-            decode(unhex(lpad(
-                CASE
-                    WHEN token RLIKE '^&#0*[0-9]{{1,6}};' THEN conv(btrim(token, '&#;'), 10, 16)
-                    WHEN token RLIKE '^&#[xX]0*[0-9a-fA-F]{{1,5}};' THEN conv(btrim(token, '&#xX;'), 16, 16)
-                    ELSE try_element_at(str_to_map('{_NAMED_ENTITIES}'), btrim(token, '&;'))
-                END, 8, '0')), 'UTF-32'),
-            token),
-        token)
-"""
+def _skip_to_attribute(name: str) -> str:
+    """From just after a tag's name to just after the attribute's."""
+    wanted = rf"{name}(?=[\s=/>])"
+    return rf"\s++(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
+
+
+def _opening_tag(tag: str, css_class: str | None = None, having: str | None = None) -> str:
+    conditions = [r"[\s/>]"]
+    if css_class:
+        name = f"(?-i:{re.escape(css_class)})"
+        quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?{name}[\s{quote}]" for quote in "\"'")
+        conditions.append(rf"{_skip_to_attribute('class')}\s*+=\s*+(?:{quoted}|{name}[\s>])")
+    if having:
+        conditions.append(_skip_to_attribute(having))
+    return f"<{tag}" + "".join(f"(?={condition})" for condition in conditions) + _TAG_REST
+
+
+def _up_to(tag: str) -> str:
+    """Everything before the next visible match of ``tag``, or before the end."""
+    return rf"(?:[^<]++|{_HIDDEN}|(?!{tag})<)*+"
 
 
-def _find_all(html: Column | str, element: str) -> Column:
+def _find_all(html: Column | str, opening: str, rest: str) -> Column:
     """Capture inside a look-ahead, so that the search goes on within each element found."""
-    return F.array_remove(F.regexp_extract_all(html, F.lit(rf"(?is)(?=<)(?:{_HIDDEN}|(?=({element}))<)")), "")
+    return F.regexp_extract_all(html, F.lit(rf"(?is)\G{_up_to(opening)}(?=(<{_TAG_REST}{rest}))<"))

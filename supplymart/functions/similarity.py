@@ -1,50 +1,96 @@
-"""Measures of how alike two texts are."""
+"""Measures of how alike two texts are.
+
+Spark has no Ratcliff/Obershelp ("gestalt") similarity, so that one runs in Arrow UDFs.
+"""
+
+import sys
+from functools import cache
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The UDFs take their helpers with them, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def trigrams(text: Column | str) -> Column:
+    """The distinct runs of three consecutive code points, without padding."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
 
-def gestalt_similarity(title: Column, name: Column) -> Column:
-    """Ratcliff/Obershelp similarity, as a struct of the exact ``score`` and its ``rounded`` form.
 
-    The score is twice the matched length over the total length. Matching takes the longest common
-    substring, the earliest in ``title`` among equals, then the remainders on either side of it, so
-    the order of the arguments matters. Spark has no such function, which makes this an Arrow UDF.
-    Its helpers are nested so that they travel with it to the workers.
+def gestalt_similarity(title: Column | str, name: Column | str) -> Column:
+    """Twice the matched length of two non-null texts over their total length.
+
+    Matching takes the longest common substring, the earliest in ``title`` among equals, then the remainders
+    on either side of it, so the order of the arguments matters.
     """
 
-    def matched_length(left: str, right: str) -> int:
-        matched, pending = 0, [(left, right)]
-        while pending:
-            left, right = pending.pop()
-            if not left or not right:
-                continue
-            # Slide a window along one text, widening it whenever the other text still contains it.
-            start = at = size = 0
-            while at + size < len(left):
-                if left[at : at + size + 1] in right:
-                    start, size = at, size + 1
-                else:
-                    at += 1
-            if size:
-                before, _, after = right.partition(left[start : start + size])
-                pending += [(left[:start], before), (left[start + size :], after)]
-                matched += size
-        return matched
-
-    @F.arrow_udf("score double, rounded double")
+    @F.arrow_udf("double")
     def gestalt(titles: pa.Array, names: pa.Array) -> pa.Array:
-        pairs = zip(titles.fill_null("").to_pylist(), names.fill_null("").to_pylist())
-        scores = [1.0 if a == b else 2 * matched_length(a, b) / (len(a) + len(b)) for a, b in pairs]
-        # Python rounds the exact binary value, where Spark would round its shortest decimal form.
-        rounded = [round(score, 3) for score in scores]
-        columns = [pa.array(scores, pa.float64()), pa.array(rounded, pa.float64())]
-        return pa.StructArray.from_arrays(columns, ["score", "rounded"])
+        return pa.array(map(_gestalt, _texts(titles), _texts(names)), pa.float64())
 
     return gestalt(title, name)
 
 
-def trigrams(text: Column | str) -> Column:
-    """The distinct runs of three consecutive code points, without padding."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
+def most_similar(title: Column | str, names: Column | str) -> Column:
+    """The ``index`` of the first name with the highest ``gestalt_similarity``, its ``score``, and that ``rounded``.
+
+    Two texts cannot match in more characters than they have in common. Names are tried in the order of that
+    bound until none can win any more, which usually takes one full comparison instead of one per name.
+    """
+    result = pa.struct({"index": pa.int32(), "score": pa.float64(), "rounded": pa.float64()})
+
+    @F.arrow_udf("index int, score double, rounded double")
+    def best_of(titles: pa.Array, name_lists: pa.Array) -> pa.Array:
+        characters_of_name = cache(_characters)
+        winners = []
+        for text, candidates in zip(_texts(titles), _texts(name_lists)):
+            if candidates is None:
+                winners.append(None)
+                continue
+            own = _characters(text)
+            bounds = [_share(len(own & characters_of_name(name)), text, name) for name in candidates]
+            score, index = -1.0, 0
+            for at in sorted(range(len(bounds)), key=bounds.__getitem__, reverse=True):
+                if (bounds[at], -at) > (score, -index) and (found := _gestalt(text, candidates[at]), -at) > (score, -index):
+                    score, index = found, at
+            # Python rounds the exact binary value, where Spark would round its shortest decimal form.
+            winners.append((index, score, round(score, 3)))
+        return pa.array(winners, result)
+
+    return best_of(title, names)
+
+
+def _texts(column: pa.Array):
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _share(matched: int, left: str, right: str) -> float:
+    return 2 * matched / (len(left) + len(right)) if left or right else 1.0
+
+
+def _characters(text: str) -> set[tuple[str, int]]:
+    """The text as a multiset: each character with the number of its occurrence."""
+    return {(character, n) for character in set(text) for n in range(text.count(character))}
+
+
+def _gestalt(title: str, name: str) -> float:
+    matched, pending = 0, [(title, name)]
+    while pending:
+        left, right = pending.pop()
+        if left in right or not right:
+            matched += len(left) if right else 0
+            continue
+        # Slide a window along one text, widening it whenever the other text still contains it.
+        start = size = 0
+        for end in range(1, len(left) + 1):
+            if left[end - size - 1 : end] in right:
+                size += 1
+                start = end - size
+        if size:
+            before, _, after = right.partition(left[start : start + size])
+            pending += [(left[:start], before), (left[start + size :], after)]
+            matched += size
+    return _share(matched, title, name)

@@ -55,10 +55,11 @@ FAILURE_SAMPLE_SIZE = 5
 
 
 def split_cards(pages: DataFrame) -> DataFrame:
-    """One row per card on a successfully fetched page, with its unchanged ``card_html``."""
+    """One row per card on a successfully fetched page, with its unchanged ``card_html`` and its ``details`` elements."""
     fetched = spread(pages.where("http_status = 200"), "fetch_id")
     cards = fetched.select("fetch_id", "url", "city", F.posexplode(_cards_in("html")))
-    return cards.selectExpr("fetch_id", "pos + 1 AS position", "url", "city", "col AS card_html")
+    placed = cards.selectExpr("fetch_id", "pos + 1 AS position", "url", "city", "col AS card_html")
+    return placed.withColumn("details", markup.elements("card_html", "div", DETAIL_CLASS))
 
 
 def with_identity(cards: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def _cards_in(html: Column | str) -> Column:
 
 
 def _detail_line(index: int) -> Column:
-    return markup.text_of(F.get(markup.elements("card_html", "div", DETAIL_CLASS), index), " ")
+    return markup.text_of(F.get("details", index), " ")
 
 
 def _price_reading(kind: PriceMarkup) -> Column:

@@ -8,8 +8,8 @@ title that is sighted a million times is scored once.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplymart.functions.similarity import gestalt_similarity
-from supplymart.operators.shuffles import lookup
+from supplymart.functions.similarity import gestalt_similarity, most_similar
+from supplymart.operators.shuffles import keep_wide, lookup
 from supplymart.operators.titles import WORDING, normalize_wordings
 
 # Below this similarity no match is better than a wrong one.
@@ -17,33 +17,20 @@ MATCH_THRESHOLD = 0.45
 
 MATCH_COLUMNS = ("matched_product_id", "matched_sku_code", "matched_product_name", "match_score", "match_reason")
 _BLOCK = ["brand", "pack_value", "pack_uom"]
+# A title meets its candidates in lists of at most this many; a larger block just has several lists.
+_CANDIDATES_PER_LIST = 256
 
 
-def score_candidates(titles: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair normalized titles with the products of their brand and pack size, adding ``score``.
-
-    With ``how="left"`` a title without candidates stays, with a null ``product_id`` and score.
-    """
-    catalogue = products.selectExpr(
-        "upper(brand) AS brand",
-        "pack_size_value AS pack_value",
-        "upper(pack_size_uom) AS pack_uom",
-        "product_id",
-        "upper(product_name) AS _name",
-    )
-    pairs = titles.withColumn("_title", F.upper("title_clean")).join(catalogue, _BLOCK, how)
-    return pairs.withColumn("_similarity", gestalt_similarity(F.col("_title"), F.col("_name"))).selectExpr(
-        *titles.columns,
-        "product_id",
-        "nvl2(product_id, _similarity.score, NULL) AS score",
-        "nvl2(product_id, _similarity.rounded, NULL) AS rounded_score",
-    )
+def score_candidates(titles: DataFrame, products: DataFrame) -> DataFrame:
+    """Pair normalized titles with each ``product_id`` of their brand and pack size, adding its ``score``."""
+    pairs = titles.join(_candidates(products), _BLOCK)
+    return pairs.select(*titles.columns, "product_id", gestalt_similarity(F.upper("title_clean"), "name").alias("score"))
 
 
 def ranked_candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
     """Every candidate of each distinct clean title and pack size, best first."""
     key = ["title_clean", "pack_value", "pack_uom"]
-    titles = normalize_wordings(listings, products).select(*key, "brand").distinct()
+    titles = keep_wide(normalize_wordings(listings, products).select(*key, "brand").distinct(), key)
     best_first = Window.partitionBy(*key).orderBy(F.desc("score"), "product_id")
     return score_candidates(titles, products).select(
         *key, "product_id", "score", F.row_number().over(best_first).alias("candidate_rank")
@@ -55,15 +42,24 @@ def match_wordings(listings: DataFrame, products: DataFrame, threshold: float =
 
     Among equally good candidates the lowest product id wins.
     """
+    place_in_block = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("product_id"))
+    candidate_lists = (
+        _candidates(products)
+        .withColumn("list_no", F.floor((place_in_block - 1) / _CANDIDATES_PER_LIST))
+        .groupBy(*_BLOCK, "list_no")
+        .agg(F.sort_array(F.collect_list(F.struct("product_id", "name"))).alias("listed"))
+    )
     best = (
-        score_candidates(normalize_wordings(listings, products), products, "left")
+        normalize_wordings(listings, products)
+        .join(candidate_lists, _BLOCK, "left")
+        .withColumn("winner", most_similar(F.upper("title_clean"), "listed.name"))
         .groupBy(*WORDING)
         .agg(
             F.expr("bool_or(brand IS NOT NULL AND pack_value IS NOT NULL) AS is_parsed"),
-            F.expr("count(product_id) AS candidates"),
-            F.expr("max(score) AS best_score"),
-            F.expr("max(rounded_score) AS match_score"),
-            F.expr("min_by(product_id, (-score, product_id)) AS best_product_id"),
+            F.expr("coalesce(sum(array_size(listed)), 0) AS candidates"),
+            F.expr("max(winner.score) AS best_score"),
+            F.expr("max(winner.rounded) AS match_score"),
+            F.expr("min_by(listed[winner.index].product_id, (-winner.score, list_no)) AS best_product_id"),
         )
     )
     route = F.expr(
@@ -88,3 +84,13 @@ def match_wordings(listings: DataFrame, products: DataFrame, threshold: float =
 def match_listings(listings: DataFrame, products: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Every listing row, matched or not, with the outcome of ``match_wordings``."""
     return lookup(listings, match_wordings(listings, products, threshold), WORDING, nulls_match=True)
+
+
+def _candidates(products: DataFrame) -> DataFrame:
+    return products.selectExpr(
+        "upper(brand) AS brand",
+        "pack_size_value AS pack_value",
+        "upper(pack_size_uom) AS pack_uom",
+        "product_id",
+        "upper(coalesce(product_name, '')) AS name",
+    )

@@ -11,11 +11,19 @@ from supplymart.functions.times import clock_text
 LIST_SEPARATOR = ", "
 
 
+def in_region(rows: DataFrame, region_id: int | None) -> DataFrame:
+    """One region's rows. None means every region, and rows that have no region are left as they are."""
+    if region_id is None or "region_id" not in rows.columns:
+        return rows
+    return rows.where(F.col("region_id") == region_id)
+
+
 def format_report(
     rows: DataFrame, rates: Sequence[str] = (), money: Sequence[str] = (), labels: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Show ``rates`` as percentages with one decimal and ``money`` with two, then apply ``labels``."""
-    rounded = {name: F.bround(F.col(name) * 100, 1) for name in rates} | {name: F.bround(name, 2) for name in money}
+    # Scaling a double can push an exact half to one side, so a rate is rounded before it is scaled.
+    rounded = {name: F.bround(F.bround(name, 3) * 100, 1) for name in rates} | {name: F.bround(name, 2) for name in money}
     return rows.withColumns(rounded).withColumnsRenamed(dict(labels or {}))
 
 

@@ -38,3 +38,11 @@ def spread(scanned: DataFrame, unique_key: str) -> DataFrame:
     if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores:
         return scanned
     return scanned.repartition(cores, unique_key)
+
+
+def keep_wide(distinct_rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Hold rows that are few but costly at the session's full shuffle width.
+
+    Adaptive execution sizes tasks by bytes, and would give minutes of text comparison to one core.
+    """
+    return distinct_rows.repartition(int(distinct_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

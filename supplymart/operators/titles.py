@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.text import squeeze
+from supplymart.operators.shuffles import keep_wide
 
 # Sales phrases that retailers add to a product's name. They are removed in this order, in any case.
 SALES_PHRASES = (
@@ -56,7 +57,8 @@ def with_brand(titles: DataFrame, products: DataFrame) -> DataFrame:
 
 def normalize_wordings(listings: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct wording with its clean title, brand and pack size."""
-    described = with_brand(with_clean_title_and_pack(listings.select(*WORDING).distinct()), products)
+    wordings = keep_wide(listings.select(*WORDING).distinct(), WORDING)
+    described = with_brand(with_clean_title_and_pack(wordings), products)
     return described.select(*WORDING, "title_clean", "brand", "pack_value", "pack_uom")
 
 
