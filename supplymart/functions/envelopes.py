@@ -23,7 +23,8 @@ def open_envelope(body: Column | str, record_keys: Sequence[str], text_keys: Seq
     wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}'))
     parsed = F.from_json(wrapped, f"page struct<{', '.join(fields)}>, whole boolean, rejected string", _STRICT)
     # Valid JSON is also rejected when a key holds an unexpected type, so those few get a second look.
-    readable = "it.page IS NOT NULL AND it.whole IS TRUE AND (it.rejected IS NULL OR try_parse_json(it.rejected) IS NOT NULL)"
+    is_valid = "it.rejected IS NULL OR try_parse_json(it.rejected) IS NOT NULL"
+    readable = f"it.page IS NOT NULL AND it.whole IS TRUE AND ({is_valid})"
     choices = " ".join(f"WHEN array_size(it.page.{key}) > 0 THEN it.page.{key}" for key in record_keys)
     columns = [
         f"{readable} AS readable",

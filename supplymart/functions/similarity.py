@@ -4,6 +4,7 @@ Spark has no Ratcliff/Obershelp ("gestalt") similarity, so that one runs in Arro
 """
 
 import sys
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -45,19 +46,10 @@ def most_similar(title: Column | str, names: Column | str) -> Column:
     @F.arrow_udf("index int, score double, rounded double")
     def best_of(titles: pa.Array, name_lists: pa.Array) -> pa.Array:
         characters_of_name = cache(_characters)
-        winners = []
-        for text, candidates in zip(_texts(titles), _texts(name_lists)):
-            if candidates is None:
-                winners.append(None)
-                continue
-            own = _characters(text)
-            bounds = [_share(len(own & characters_of_name(name)), text, name) for name in candidates]
-            score, index = -1.0, 0
-            for at in sorted(range(len(bounds)), key=bounds.__getitem__, reverse=True):
-                if (bounds[at], -at) > (score, -index) and (found := _gestalt(text, candidates[at]), -at) > (score, -index):
-                    score, index = found, at
-            # Python rounds the exact binary value, where Spark would round its shortest decimal form.
-            winners.append((index, score, round(score, 3)))
+        winners = [
+            None if candidates is None else _best(text, candidates, characters_of_name)
+            for text, candidates in zip(_texts(titles), _texts(name_lists))
+        ]
         return pa.array(winners, result)
 
     return best_of(title, names)
@@ -76,12 +68,26 @@ def _characters(text: str) -> set[tuple[str, int]]:
     return {(character, n) for character in set(text) for n in range(text.count(character))}
 
 
+def _best(title: str, names: Sequence[str], characters_of_name: Callable[[str], set]) -> tuple[int, float, float]:
+    """Contenders are (score, -index) pairs, so that the earliest of equal scores is the greatest."""
+    own = _characters(title)
+    bounds = [(_share(len(own & characters_of_name(name)), title, name), -at) for at, name in enumerate(names)]
+    best = (-1.0, 0)
+    for bound, minus_index in sorted(bounds, reverse=True):
+        if (bound, minus_index) < best:
+            break
+        best = max(best, (_gestalt(title, names[-minus_index]), minus_index))
+    score, minus_index = best
+    # Python's round() works on the exact binary value; Spark's works on its shortest decimal form.
+    return -minus_index, score, round(score, 3)
+
+
 def _gestalt(title: str, name: str) -> float:
     matched, pending = 0, [(title, name)]
     while pending:
         left, right = pending.pop()
-        if left in right or not right:
-            matched += len(left) if right else 0
+        if left in right or right in left:
+            matched += min(len(left), len(right))
             continue
         # Slide a window along one text, widening it whenever the other text still contains it.
         start = size = 0

@@ -48,7 +48,7 @@ def forecast_by_category(
         .groupBy("category")
         .agg(
             F.expr(f"array({actuals}) AS actuals"),
-            F.expr(f"sum(eaches) FILTER (WHERE week_no BETWEEN -{BASELINE_WEEKS} AND -1) / {BASELINE_WEEKS} AS baseline"),
+            F.expr(f"sum(eaches) FILTER (WHERE week_no BETWEEN -{BASELINE_WEEKS} AND -1) AS baseline_total"),
             F.expr(f"{faded_history(VOLUME_HALF_LIFE_WEEKS)} AS recent"),
             F.expr(f"{faded_history(SHARE_HALF_LIFE_WEEKS)} AS long_run"),
             F.expr("max(-week_no) AS weeks_known"),
@@ -64,7 +64,7 @@ def forecast_by_category(
             "category",
             F.date_add(F.lit(first_week), F.col("week_no") * 7).alias("week_start"),
             "actual_eaches",
-            F.expr("coalesce(baseline, 0D) AS baseline_eaches"),
+            F.expr(f"coalesce(baseline_total, 0) / {BASELINE_WEEKS} AS baseline_eaches"),
             F.col("forecast").alias("forecast_eaches"),
         )
     )

@@ -3,7 +3,7 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.times import iso_clock
@@ -13,6 +13,29 @@ from supplymart.operators.cold_chain import monitored_deliveries
 from supplymart.operators.timeliness import is_late
 from supplymart.workspace import checkpoint
 
+# What is known of a delivery when it is planned.
+PLANNING_INPUTS = {
+    "route": "route_id",
+    "warehouse": "warehouse_id",
+    "vendor": "telematics_vendor",
+    "planned_hour": "hour(planned_at)",
+    "planned_weekday": "weekday(planned_at)",
+    "planned_month": "month(planned_at)",
+}
+EXCURSION_INPUTS = {
+    **PLANNING_INPUTS,
+    "chilled_cargo": "has_chilled_item",
+    "monitoring": "temp_monitoring",
+    "hours_delayed": "width_bucket(delay_minutes, 60, 360, 5)",
+}
+# Nothing here depends on the listed MRP, from which the outcome is derived.
+MATCH_INPUTS = {
+    "price_gap": "width_bucket(price_gap_pct, -50, 30, 20)",
+    "similarity": "floor(best_score * 20)",
+    "candidates": "floor(log2(candidates))",
+    "retailer": "retailer",
+}
+
 
 class Scored(NamedTuple):
     """The held-out rows with their probabilities, and the model that gave them."""
@@ -22,14 +45,11 @@ class Scored(NamedTuple):
 
 
 def late_deliveries(deliveries: DataFrame, score_from: date) -> Scored:
-    """Learn lateness from deliveries planned before ``score_from`` and score those planned from then on.
-
-    Only what is known at planning time is used: route, warehouse, vendor and the planned time.
-    """
-    timed = deliveries.where("delay_minutes IS NOT NULL")
-    facts = ("route_id", "warehouse_id", "telematics_vendor", "planned_arrival")
+    """Learn lateness from deliveries planned before ``score_from`` and score those planned from then on."""
+    timed = _with_plan(deliveries).where("delay_minutes IS NOT NULL")
+    facts = ("route_id", "warehouse_id", "telematics_vendor", "planned_at")
     past, future = _split_by_plan(distinct_deliveries(timed, *facts, is_late().alias("is_late")), score_from)
-    model = fit_scorecard(past, _planning_inputs(), "is_late")
+    model = fit_scorecard(past, PLANNING_INPUTS, "is_late")
     return Scored(model.score(future, "late_probability").select("delivery_id", "is_late", "late_probability"), model)
 
 
@@ -40,16 +60,11 @@ def excursions(
 
     If ``chilled_cargo`` contributes little to the model, the flag is about something other than the cold chain.
     """
-    facts = ("route_id", "telematics_vendor", "planned_arrival", "delay_minutes")
-    readings = checkpoint(monitored_deliveries(deliveries, lines, products, warehouses, *facts))
-    past, future = _split_by_plan(readings.withColumn("had_excursion", F.expr("temperature_excursion_flag = 1")), score_from)
-    inputs = {
-        **_planning_inputs(),
-        "chilled_cargo": F.col("has_chilled_item"),
-        "monitoring": F.col("temp_monitoring"),
-        "hours_delayed": F.expr("width_bucket(delay_minutes, 60, 360, 5)"),
-    }
-    model = fit_scorecard(past, inputs, "had_excursion")
+    facts = ("route_id", "telematics_vendor", "planned_at", "delay_minutes")
+    readings = monitored_deliveries(_with_plan(deliveries), lines, products, warehouses, *facts)
+    labelled = readings.withColumn("had_excursion", F.expr("temperature_excursion_flag = 1"))
+    past, future = _split_by_plan(labelled, score_from)
+    model = fit_scorecard(past, EXCURSION_INPUTS, "had_excursion")
     scored = model.score(future, "excursion_probability")
     return Scored(scored.select("delivery_id", "has_chilled_item", "had_excursion", "excursion_probability"), model)
 
@@ -57,35 +72,23 @@ def excursions(
 def mismatches(gaps: DataFrame, held_out_city: str) -> Scored:
     """Learn which ``price_gaps`` rows fail the MRP check, without looking at the listed MRP.
 
-    Listings with an MRP outside ``held_out_city`` teach the model. It scores the rest: that city's, where
-    it can be checked, and those without an MRP, where it is the only evidence.
+    Listings with an MRP outside ``held_out_city`` teach the model. It scores the rest: that city's, where it
+    can be checked, and those without an MRP, where it is the only evidence.
     """
-    labelled = checkpoint(gaps.withColumn("is_mismatch", F.expr("nvl2(mrp_inr, mrp_mismatch_flag, NULL)")))
+    reported = ("listing_id", "city", "last_seen", "matched_product_id", "is_mismatch")
+    labelled = gaps.withColumn("is_mismatch", F.expr("nvl2(mrp_inr, mrp_mismatch_flag, NULL)"))
+    labelled = checkpoint(labelled.select(*reported, "price_gap_pct", "best_score", "candidates", "retailer"))
     teaches = F.col("is_mismatch").isNotNull() & ~F.col("city").eqNullSafe(held_out_city)
-    inputs = {
-        "price_gap": F.expr("width_bucket(price_gap_pct, -50, 30, 20)"),
-        "similarity": F.expr("floor(best_score * 20)"),
-        "candidates": F.expr("floor(log2(candidates))"),
-        "retailer": F.col("retailer"),
-    }
-    model = fit_scorecard(labelled.where(teaches), inputs, "is_mismatch")
+    model = fit_scorecard(labelled.where(teaches), MATCH_INPUTS, "is_mismatch")
     scored = model.score(labelled.where(~teaches), "mismatch_probability")
-    columns = ("listing_id", "city", "last_seen", "matched_product_id", "is_mismatch", "mismatch_probability")
-    return Scored(scored.select(*columns), model)
+    return Scored(scored.select(*reported, "mismatch_probability"), model)
+
+
+def _with_plan(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumn("planned_at", iso_clock("planned_arrival"))
 
 
 def _split_by_plan(deliveries: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """Those planned before ``day`` and those planned from it on; an unreadable plan is in neither."""
-    planned = deliveries.withColumn("planned_at", iso_clock("planned_arrival"))
-    return planned.where(F.col("planned_at") < day), planned.where(F.col("planned_at") >= day)
-
-
-def _planning_inputs() -> dict[str, Column]:
-    return {
-        "route": F.col("route_id"),
-        "warehouse": F.col("warehouse_id"),
-        "vendor": F.col("telematics_vendor"),
-        "planned_hour": F.hour("planned_at"),
-        "planned_weekday": F.weekday("planned_at"),
-        "planned_month": F.month("planned_at"),
-    }
+    kept = checkpoint(deliveries)
+    return kept.where(F.col("planned_at") < day), kept.where(F.col("planned_at") >= day)

@@ -1,8 +1,8 @@
 """A weight-of-evidence scorecard: logistic regression on the log-odds of each input's level.
 
-Every input is treated as categorical. A level's *evidence* is how far its outcome rate lies from the
-overall rate, in log-odds, shrunk towards zero when the level is rare. The evidence stays in a table and is
-joined on, so an input may have millions of levels while the regression has one coefficient per input.
+Every input is treated as categorical. A level's *evidence* is how far its outcome rate lies from the overall
+rate, in log-odds, shrunk towards zero when the level is rare. The evidence stays in a table and is joined on,
+so an input may have millions of levels while the regression has one coefficient per input.
 """
 
 import math
@@ -14,13 +14,15 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import sums
 from supplymart.operators.shuffles import lookup
 from supplymart.workspace import checkpoint
 
 # Every level is given this many imagined cases of the rarer outcome, at the overall rate.
 PRIOR_EVENTS = 5
-# Distributed sums differ in their last bits from run to run; rounded coefficients do not.
+# Evidence is counted in steps of this size. Cases with equal evidence then fold into one weighted example, so
+# the regression's passes stay small however many cases there are.
+EVIDENCE_STEP = 0.05
+# Distributed sums differ in their last bits from run to run; coefficients cut to this many decimals do not.
 COEFFICIENT_DECIMALS = 6
 
 
@@ -28,7 +30,7 @@ COEFFICIENT_DECIMALS = 6
 class Scorecard:
     """A fitted model. ``contributions`` gives, per input, the standard deviation of its log-odds term."""
 
-    inputs: Mapping[str, Column]
+    inputs: Mapping[str, str]
     levels: DataFrame
     base_rate: float
     intercept: float
@@ -37,79 +39,79 @@ class Scorecard:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of the outcome. A level that training never saw counts as average."""
-        leveled = rows.withColumns(_level_columns(self.inputs))
-        weighed = _with_evidence(leveled, self.inputs, self.levels, self.base_rate, leave_out_own=False)
-        terms = [f"{self.intercept!r}D", *(f"{weight!r}D * _evidence_{key}" for key, weight in self.coefficients.items())]
-        return weighed.select(*rows.columns, F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))").alias(name))
+        terms = (f"{weight!r}D * {_evidence(key, self.base_rate)}" for key, weight in self.coefficients.items())
+        probability = f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(terms)})))"
+        return _with_level_counts(rows, self.inputs, self.levels).selectExpr(*rows.columns, f"{probability} AS {name}")
 
     def summary(self) -> DataFrame:
-        """One row per input: its levels seen in training, its coefficient and its contribution."""
-        fitted = F.create_map(
-            *(
-                part
-                for key in self.inputs
-                for part in (F.lit(key), F.lit([self.coefficients[key], self.contributions[key]]))
-            )
-        )[F.col("input")]
-        seen = self.levels.groupBy(F.regexp_replace("input", "^_level_", "").alias("input")).agg(F.count("*").alias("levels"))
-        return seen.select("*", fitted[0].alias("coefficient"), fitted[1].alias("contribution"))
-
-
-def fit_scorecard(rows: DataFrame, inputs: Mapping[str, Column], outcome: str) -> Scorecard:
-    """Learn the boolean column ``outcome`` from the named ``inputs``.
-
-    If the rows do not show both outcomes there is nothing to learn, and the model gives every row the same
-    smoothed base rate.
+        """One row per input: how many ``levels`` training saw, its ``coefficient`` and its ``contribution``."""
+
+        def per_input(values: Mapping[str, float]) -> Column:
+            return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("input")]
+
+        seen = self.levels.groupBy("input").agg(F.count("*").alias("levels"))
+        fitted = {"coefficient": per_input(self.coefficients), "contribution": per_input(self.contributions)}
+        return seen.withColumns(fitted)
+
+
+def fit_scorecard(rows: DataFrame, inputs: Mapping[str, str], outcome: str) -> Scorecard:
+    """Learn the boolean column ``outcome`` from ``inputs``, which maps names to SQL expressions over ``rows``.
+
+    The rows are read twice. If they do not show both outcomes there is nothing to learn, and the model gives
+    every row the same smoothed base rate.
     """
-    level_columns = _level_columns(inputs)
-    cells = checkpoint(
-        rows.withColumns({**level_columns, "label": F.col(outcome).cast("int")})
-        .groupBy(*level_columns, "label")
-        .agg(F.count("*").alias("cases"), F.sum("label").alias("events"))
+    stacked = ", ".join(f"'{key}', {_level(expression)}" for key, expression in inputs.items())
+    levels = checkpoint(
+        rows.selectExpr(outcome, f"stack({len(inputs)}, {stacked}) AS (input, level)")
+        .groupBy("input", "level")
+        .agg(F.count_if(outcome).alias("events"), F.count_if(~F.col(outcome)).alias("others"))
     )
-    per_level = cells.unpivot(["cases", "events"], list(level_columns), "input", "level")
-    levels = checkpoint(per_level.groupBy("input", "level").agg(*sums("cases", "events")))
-    cases, events = (total or 0 for total in cells.agg(*sums("cases", "events")).first())
-    base_rate = (events + 0.5) / (cases + 1)
-    if events in (0, cases):
+    totals = levels.selectExpr("sum(events)", "sum(others)").first()
+    events, others = ((total or 0) // len(inputs) for total in totals)
+    base_rate = (events + 0.5) / (events + others + 1)
+    if not events or not others:
         nothing = dict.fromkeys(inputs, 0.0)
         return Scorecard(inputs, levels, base_rate, _log_odds(base_rate), nothing, nothing)
 
-    evidence = [f"_evidence_{key}" for key in inputs]
-    examples = checkpoint(_with_evidence(cells, inputs, levels, base_rate, leave_out_own=True).select("label", "cases", *evidence))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="cases", regParam=1 / cases, tol=1e-3)
-    fitted = regression.fit(VectorAssembler(inputCols=evidence, outputCol="features").transform(examples))
-    coefficients = {key: round(float(weight), COEFFICIENT_DECIMALS) for key, weight in zip(inputs, fitted.coefficients)}
+    evidence = (f"{_evidence(key, base_rate, own_outcome=outcome)} AS {key}" for key in inputs)
+    examples = checkpoint(
+        _with_level_counts(rows, inputs, levels)
+        .selectExpr(f"int({outcome}) AS label", *evidence)
+        .groupBy("label", *inputs)
+        .agg(F.count("*").alias("n"))
+    )
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="n", regParam=1 / (events + others), tol=1e-3)
+    fitted = regression.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples))
+    intercept, *weights = (round(float(x), COEFFICIENT_DECIMALS) for x in (fitted.intercept, *fitted.coefficients))
 
-    variances = examples.selectExpr(
-        *(f"sum(cases * {x} * {x}) / sum(cases) - pow(sum(cases * {x}) / sum(cases), 2)" for x in evidence)
-    ).first()
-    contributions = {key: abs(coefficients[key]) * math.sqrt(max(variance, 0)) for key, variance in zip(inputs, variances)}
-    return Scorecard(inputs, levels, base_rate, round(fitted.intercept, COEFFICIENT_DECIMALS), coefficients, contributions)
+    variances = examples.selectExpr(*(f"sum(n * {x} * {x}) / sum(n) - pow(sum(n * {x}) / sum(n), 2)" for x in inputs))
+    sizes = [abs(weight) * math.sqrt(max(variance, 0)) for weight, variance in zip(weights, variances.first())]
+    return Scorecard(inputs, levels, base_rate, intercept, dict(zip(inputs, weights)), dict(zip(inputs, sizes)))
 
 
 def _log_odds(rate: float) -> float:
     return math.log(rate / (1 - rate))
 
 
-def _level_columns(inputs: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"_level_{key}": column.cast("string") for key, column in inputs.items()}
+def _level(expression: str) -> str:
+    """One 64-bit key for a value of any type, null included."""
+    return f"xxhash64({expression})"
 
 
-def _with_evidence(
-    rows: DataFrame, inputs: Mapping[str, Column], levels: DataFrame, base_rate: float, leave_out_own: bool
-) -> DataFrame:
-    """Add ``_evidence_NAME`` per input. In training a case is left out of its own level, or it would leak."""
-    imagined = PRIOR_EVENTS / min(base_rate, 1 - base_rate)
-    own_event, own_other = ("label", "(1 - label)") if leave_out_own else ("0", "0")
-    evidence = {}
+def _with_level_counts(rows: DataFrame, inputs: Mapping[str, str], levels: DataFrame) -> DataFrame:
+    rows = rows.selectExpr("*", *(f"{_level(expression)} AS _level_{key}" for key, expression in inputs.items()))
     for key in inputs:
-        level = f"_level_{key}"
-        counts = levels.where(f"input = '{level}'").selectExpr(
-            f"level AS {level}", f"events AS _events_{key}", f"cases - events AS _others_{key}"
-        )
-        rows = lookup(rows, counts, level, "left", nulls_match=True)
-        events = f"coalesce(_events_{key}, 0) - {own_event} + {imagined * base_rate!r}D"
-        others = f"coalesce(_others_{key}, 0) - {own_other} + {imagined * (1 - base_rate)!r}D"
-        evidence[f"_evidence_{key}"] = F.expr(f"ln(({events}) / ({others})) - ({_log_odds(base_rate)!r}D)")
-    return rows.withColumns(evidence)
+        renamed = (f"{name} AS _{name}_{key}" for name in ("level", "events", "others"))
+        rows = lookup(rows, levels.where(f"input = '{key}'").selectExpr(*renamed), f"_level_{key}", "left")
+    return rows
+
+
+def _evidence(key: str, base_rate: float, own_outcome: str | None = None) -> str:
+    """SQL for an input's evidence. A training case is left out of its own level, or its outcome would leak."""
+    imagined = PRIOR_EVENTS / min(base_rate, 1 - base_rate)
+    events = f"coalesce(_events_{key}, 0) + {imagined * base_rate!r}D"
+    others = f"coalesce(_others_{key}, 0) + {imagined * (1 - base_rate)!r}D"
+    if own_outcome:
+        events, others = f"{events} - int({own_outcome})", f"{others} - int(NOT {own_outcome})"
+    exact = f"ln(({events}) / ({others})) - ({_log_odds(base_rate)!r}D)"
+    return f"rint(({exact}) / {EVIDENCE_STEP}D) * {EVIDENCE_STEP}D"

@@ -1,10 +1,11 @@
 """Data-quality checks. Each returns its findings as a table and leaves the data as it is."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 from supplymart.functions.numbers import MONEY_TOTAL
 from supplymart.functions.times import minutes_between
@@ -26,7 +27,12 @@ DELAY_TOLERANCE_MINUTES = 1
 
 
 def core_checks(
-    outlets: DataFrame, lines: DataFrame, orders: DataFrame, deliveries: DataFrame, returns: DataFrame, priced: DataFrame
+    outlets: DataFrame,
+    lines: DataFrame,
+    orders: DataFrame,
+    deliveries: DataFrame,
+    returns: DataFrame,
+    priced: DataFrame,
 ) -> DataFrame:
     """Nine checks on the cleaned core tables: rows ``affected`` out of a ``total``, and a verdict."""
     codes = outlets.groupBy("outlet_code", "is_test").agg(F.count("*").alias("n"))
@@ -53,7 +59,12 @@ def core_checks(
             arrival_unparsed="count_if(actual_arrival_parsed IS NULL)",
         ),
         _checks(returns, "count(*)", negative_returns="count_if(return_qty < 0)"),
-        _checks(price_days, "sum(n)", price_window_missing="sum(IF(windows = 0, n, 0))", price_window_surplus="sum(n - lines)"),
+        _checks(
+            price_days,
+            "sum(n)",
+            price_window_missing="sum(IF(windows = 0, n, 0))",
+            price_window_surplus="sum(n - lines)",
+        ),
     ]
     return union_all(counted).selectExpr(
         "check_name",
@@ -64,7 +75,9 @@ def core_checks(
     )
 
 
-def order_total_mismatches(orders: DataFrame, lines: DataFrame, tolerance_inr: int = ORDER_TOTAL_TOLERANCE_INR) -> DataFrame:
+def order_total_mismatches(
+    orders: DataFrame, lines: DataFrame, tolerance_inr: int = ORDER_TOTAL_TOLERANCE_INR
+) -> DataFrame:
     """Orders whose header value differs from the sum of their lines by the tolerance or more."""
     summed = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("line_value_inr").alias("value"))
     return (
@@ -99,7 +112,8 @@ def daily_order_volume(orders: DataFrame, period: Period) -> DataFrame:
 def delay_agreement(deliveries: DataFrame, tolerance_minutes: int = DELAY_TOLERANCE_MINUTES) -> DataFrame:
     """Per vendor, how far the stored delay is from the one that the parsed arrival times imply."""
     implied = minutes_between("planned_arrival_parsed", "actual_arrival_parsed")
-    errors = distinct_deliveries(deliveries, "telematics_vendor", F.abs(implied - F.col("delay_minutes")).alias("error"))
+    error = F.abs(implied - F.col("delay_minutes")).alias("error")
+    errors = distinct_deliveries(deliveries, "telematics_vendor", error)
     return errors.groupBy("telematics_vendor").agg(
         F.count("*").alias("deliveries"),
         F.count("error").alias("comparable"),
@@ -110,19 +124,22 @@ def delay_agreement(deliveries: DataFrame, tolerance_minutes: int = DELAY_TOLERA
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column, from one scan per table and one large shuffle."""
-    spark = next(iter(tables.values())).sparkSession
-    columns = [(name, column) for name, table in tables.items() for column in table.columns]
-
-    def cells(name: str, table: DataFrame) -> DataFrame:
-        slots = ", ".join(f"{columns.index((name, field.name))}, {_value_slots(field)}" for field in table.schema)
-        return table.selectExpr(f"stack({len(table.columns)}, {slots}) AS (column_no, whole_number, text)")
-
+    """Rows, nulls and exact distinct values of every column.
+
+    Columns of one type are stacked and counted together, so each is read once and nothing is cast.
+    """
+    columns = [[name, column] for name, table in tables.items() for column in table.columns]
+    stacks = defaultdict(list)
+    for name, table in tables.items():
+        numbered = defaultdict(list)
+        for column, kind in table.dtypes:
+            numbered[kind].append(f"{columns.index([name, column])}, `{column}`")
+        for kind, pairs in numbered.items():
+            stacks[kind].append(table.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)"))
+
+    tallies = [union_all(cells).groupBy("column_no", "value").count() for cells in stacks.values()]
     counts = (
-        union_all(cells(name, table) for name, table in tables.items())
-        .groupBy("column_no", "whole_number", "text")
-        .count()
-        .selectExpr("column_no", "count", "whole_number IS NULL AND text IS NULL AS is_null")
+        union_all(tally.selectExpr("column_no", "count", "value IS NULL AS is_null") for tally in tallies)
         .groupBy("column_no")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -130,10 +147,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("count_if(NOT is_null) AS distinct_count"),
         )
     )
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit([list(pair) for pair in columns])))
-    return listed.join(counts, F.expr("pos = column_no"), "left").selectExpr(
-        "col[0] AS table_name",
-        "col[1] AS column_name",
+    names = [{"column_no": n, "table_name": name, "column_name": column} for n, (name, column) in enumerate(columns)]
+    listed = counts.sparkSession.createDataFrame(pa.Table.from_pylist(names))
+    return listed.join(counts, "column_no", "left").selectExpr(
+        "table_name",
+        "column_name",
         *(f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
         "(distinct_count = row_count) IS TRUE AS is_key",
     )
@@ -178,13 +196,3 @@ def _checks(rows: DataFrame, total: str, **affected: str) -> DataFrame:
         for name, count in affected.items()
     )
     return rows.selectExpr(f"array({checks}) AS checks").select(F.inline("checks"))
-
-
-def _value_slots(field: StructField) -> str:
-    """A value as a whole number or as text, whichever is cheaper to hash, keeping equal values equal."""
-    column = f"`{field.name}`"
-    if isinstance(field.dataType, IntegralType):
-        return f"bigint({column}), string(NULL)"
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return f"bigint(NULL), string(IF({column} = 0, 0, {column}))"
-    return f"bigint(NULL), string({column})"

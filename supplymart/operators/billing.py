@@ -77,7 +77,9 @@ def invoices_on(pages: DataFrame, *page_columns: str) -> DataFrame:
             "detention_charge_inr": paise_to_rupees("detention_charge"),
             "created_at_ist": times.to_local_clock(times.iso_clock("created_at_utc"), stated_offset),
             "temperature_controlled": F.expr("try_cast(temperature_controlled AS boolean)"),
-            **{name: F.expr(f"try_cast({name} AS double)") for name in ("fuel_surcharge_pct", "distance_km", "weight_kg")},
+            "fuel_surcharge_pct": F.expr("try_cast(fuel_surcharge_pct AS double)"),
+            "distance_km": F.expr("try_cast(distance_km AS double)"),
+            "weight_kg": F.expr("try_cast(weight_kg AS double)"),
         }
     )
 
@@ -103,7 +105,8 @@ def carriers(responses: DataFrame) -> DataFrame:
     answered = responses.where("endpoint = 'carriers' AND http_status = 200")
     body = F.col("body")
     enveloped = F.when(body.rlike(r"^\s*\["), F.concat(F.lit('{"carriers":'), body, F.lit("}"))).otherwise(body)
-    details = F.struct("name", "mode", "reefer_capable", "sla_hours", F.array_join("regions", LIST_SEPARATOR).alias("regions"))
+    regions = F.array_join("regions", LIST_SEPARATOR).alias("regions")
+    details = F.struct("name", "mode", "reefer_capable", "sla_hours", regions)
     return (
         answered.select("fetched_at", "response_id", open_envelope(enveloped, CARRIER_KEYS))
         .select("fetched_at", "response_id", F.posexplode("records").alias("position", "record"))
@@ -117,7 +120,8 @@ def carriers(responses: DataFrame) -> DataFrame:
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Every top-level envelope and record field that the feed has sent, how often and between which times."""
-    objects = invoice_pages(responses).where("readable").select("fetched_at", F.posexplode(F.array_prepend("records", F.col("body"))))
+    envelope_then_records = F.array_prepend("records", F.col("body"))
+    objects = invoice_pages(responses).where("readable").select("fetched_at", F.posexplode(envelope_then_records))
     fields = objects.selectExpr(
         "IF(pos = 0, 'envelope', 'record') AS level",
         "explode(from_json(col, 'map<string, string>')) AS (field, value)",
@@ -145,7 +149,7 @@ def walk_cursors(responses: DataFrame) -> DataFrame:
     )
     targets = pages.selectExpr("pull_id", "request_cursor AS next_cursor", "node AS successor")
     linked = checkpoint(lookup(pages, targets, ["pull_id", "next_cursor"], "left"))
-    reached = follow_chains(linked.selectExpr("pull_id AS chain", "node", "request_cursor IS NULL AS is_start", "successor"))
+    reached = follow_chains(linked.selectExpr("*", "pull_id AS chain", "request_cursor IS NULL AS is_start"))
     walks = (
         linked.join(reached.withColumn("reached", F.lit(True)), "node", "left")
         .groupBy("pull_id")

@@ -55,7 +55,7 @@ FAILURE_SAMPLE_SIZE = 5
 
 
 def split_cards(pages: DataFrame) -> DataFrame:
-    """One row per card on a successfully fetched page, with its unchanged ``card_html`` and its ``details`` elements."""
+    """One row per card on a successfully fetched page, with its unchanged ``card_html`` and ``details`` lines."""
     fetched = spread(pages.where("http_status = 200"), "fetch_id")
     cards = fetched.select("fetch_id", "url", "city", F.posexplode(_cards_in("html")))
     placed = cards.selectExpr("fetch_id", "pos + 1 AS position", "url", "city", "col AS card_html")
@@ -142,8 +142,8 @@ def failure_sample(listings: DataFrame, pages: DataFrame, n: int = FAILURE_SAMPL
 def quarantine(listings: DataFrame, pages: DataFrame, sample_size: int = FAILURE_SAMPLE_SIZE) -> DataFrame:
     """The raw markup of every card without a price, and of other cards of the same listing for comparison."""
     cards = checkpoint(listings.selectExpr(*CARD_KEY, "listing_id", "city", "price_inr IS NULL AS price_missing"))
-    failing = cards.where("price_missing")
-    siblings = lookup(cards.where("NOT price_missing"), failing.select("listing_id").distinct(), "listing_id", "left_semi")
+    failing, priced = cards.where("price_missing"), cards.where("NOT price_missing")
+    siblings = lookup(priced, failing.select("listing_id").distinct(), "listing_id", "left_semi")
     suspects = failing.unionByName(siblings)
     place = F.struct(*CARD_KEY)
     last_of_sample = suspects.orderBy(*CARD_KEY).limit(sample_size).agg(F.max(place)).scalar()

@@ -30,36 +30,31 @@ def tag_chilled_deliveries(deliveries: DataFrame, lines: DataFrame, products: Da
 def excursion_rates(deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Excursions per hundred delivery rows, with and without chilled goods."""
     return (
-        tag_chilled_deliveries(deliveries, lines, products)
+        _flags_by_order(deliveries, lines, products)
         .groupBy("has_chilled_item")
-        .agg(F.count("*").alias("total_deliveries"), F.sum("temperature_excursion_flag").alias("excursion_count"))
+        .agg(F.sum("deliveries").alias("total_deliveries"), F.sum("excursions").alias("excursion_count"))
         .withColumn("excursions_per_100", percent("excursion_count", "total_deliveries"))
     )
 
 
 def monthly_comparison(deliveries: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Chilled and non-chilled excursion rates side by side, per order month and for ``all``."""
-    per_order = cargo_by_order(lines, products).join(orders.select("order_id", "order_date"), "order_id", "left")
     sides = {"chilled": 1, "non_chilled": 0}
     measures = {
-        f"{side}_{name}": f"{aggregate} FILTER (WHERE has_chilled_item = {flag})"
+        f"{side}_{count}": f"sum(IF(has_chilled_item = {flag}, {count}, 0))"
         for side, flag in sides.items()
-        for name, aggregate in [
-            ("deliveries", "count(*)"),
-            ("readings", "count(temperature_excursion_flag)"),
-            ("excursions", "sum(temperature_excursion_flag)"),
-        ]
+        for count in ("deliveries", "readings", "excursions")
     }
     monthly = (
-        lookup(deliveries, per_order, "order_id")
+        _flags_by_order(deliveries, lines, products)
+        .join(orders.select("order_id", "order_date"), "order_id", "left")
         .groupBy(F.trunc("order_date", "month").alias("first_day"))
         .agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
         .withColumn("label", F.coalesce(month_text("first_day"), F.lit("unknown")))
     )
+    per_100 = "IF({0}_readings > 0, 100 * {0}_excursions / {0}_deliveries, NULL) AS {0}_per_100"
     return totals_by_level(monthly, {"month": "label", "all": None}, list(measures), always="all").selectExpr(
-        "coalesce(member_id, level) AS month",
-        *(f"{side}_deliveries" for side in sides),
-        *(f"IF({side}_readings > 0, 100 * {side}_excursions / {side}_deliveries, NULL) AS {side}_per_100" for side in sides),
+        "coalesce(member_id, level) AS month", *(f"{side}_deliveries" for side in sides), *map(per_100.format, sides)
     )
 
 
@@ -126,3 +121,12 @@ def excursion_alerts(deliveries: DataFrame, lines: DataFrame, products: DataFram
         .agg(F.count("*").alias("chilled_lines"), money_total("line_value_inr").alias("value_at_risk_inr"))
     )
     return lookup(flagged, at_risk, "order_id")
+
+
+def _flags_by_order(deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    flags = deliveries.groupBy("order_id").agg(
+        F.expr("count(*) AS deliveries"),
+        F.expr("count(temperature_excursion_flag) AS readings"),
+        F.expr("sum(temperature_excursion_flag) AS excursions"),
+    )
+    return flags.join(cargo_by_order(lines, products), "order_id")

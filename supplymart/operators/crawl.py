@@ -16,7 +16,7 @@ _BLANKS = r"[^\S\n]*"
 
 def robots_rules(pages: DataFrame) -> DataFrame:
     """Per site, the ``rules`` for all crawlers in its latest robots file, in file order."""
-    files = pages.where((F.col("http_status") == 200) & F.col("url").endswith("/robots.txt") & (path_of("url") == "/robots.txt"))
+    files = pages.where("http_status = 200 AND endswith(url, '/robots.txt')").where(path_of("url") == "/robots.txt")
     latest = files.groupBy(site_of("url").alias("site")).agg(F.max_by("html", "fetch_id").alias("text"))
 
     uncommented = F.regexp_replace("text", r"^\uFEFF|#[^\n]*", "")
@@ -40,13 +40,14 @@ def with_robots_verdict(rows: DataFrame, pages: DataFrame) -> DataFrame:
     return (
         lookup(located, robots_rules(pages), "site", "left")
         .withColumn("rule", F.expr("get(filter(rules, rule -> startswith(path, rule.prefix)), 0)"))
-        .selectExpr(*rows.columns, "coalesce(rule.allows, true) AS allowed", "rule.prefix AS matched_prefix")
+        .selectExpr("*", "coalesce(rule.allows, true) AS allowed", "rule.prefix AS matched_prefix")
+        .drop("site", "path", "rules", "rule")
     )
 
 
 def allowed_only(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """The rows whose ``url`` the robots files among ``pages`` allow."""
-    return with_robots_verdict(rows, pages).where("allowed").select(rows.columns)
+    return with_robots_verdict(rows, pages).where("allowed").drop("allowed", "matched_prefix")
 
 
 def page_plan(pages: DataFrame) -> DataFrame:
@@ -59,14 +60,16 @@ def page_plan(pages: DataFrame) -> DataFrame:
         .groupBy(F.col("url").alias("first_url"))
         .agg(F.max_by(F.coalesce(announced, F.lit(1)), "fetch_id").alias("total_pages"))
         .where("total_pages > 0")
-        .withColumns({name: F.regexp_extract(path_of("first_url"), first_page, group) for group, name in enumerate(["city", "ending"], 1)})
+        .withColumn("city", F.regexp_extract(path_of("first_url"), first_page, 1))
+        .withColumn("ending", F.regexp_extract(path_of("first_url"), first_page, 2))
     )
     later_ending = F.create_map(*(F.lit(text) for pair in PAGE_ENDINGS.items() for text in pair))[F.col("ending")]
     later_url = F.concat(site_of("first_url"), F.lit("/city/"), "city", F.lit("/"), F.printf(later_ending, "page_no"))
     # Counting block by block keeps a wild page count from becoming one enormous array.
+    block_end = f"block + least(total_pages - block, {_PAGES_PER_BLOCK - 1})"
     planned = (
         starts.selectExpr("*", f"explode(sequence(1, total_pages, {_PAGES_PER_BLOCK})) AS block")
-        .selectExpr("*", f"explode(sequence(block, block + least(total_pages - block, {_PAGES_PER_BLOCK - 1}))) AS page_no")
+        .selectExpr("*", f"explode(sequence(block, {block_end})) AS page_no")
         .select(
             F.when(F.col("page_no") == 1, F.col("first_url")).otherwise(later_url).alias("url"),
             "city",
@@ -76,5 +79,6 @@ def page_plan(pages: DataFrame) -> DataFrame:
     )
     attempts = pages.groupBy("url").agg(F.expr("bool_or(http_status <=> 200) AS succeeded"))
     return planned.join(attempts, "url", "left").selectExpr(
-        *planned.columns, "CASE WHEN succeeded THEN 'fetched' WHEN NOT succeeded THEN 'failed' ELSE 'pending' END AS state"
+        *planned.columns,
+        "CASE WHEN succeeded THEN 'fetched' WHEN NOT succeeded THEN 'failed' ELSE 'pending' END AS state",
     )

@@ -63,7 +63,9 @@ def combine_listings(rows: DataFrame) -> DataFrame:
     """The latest date wins; on one date the lowest price does, then the first availability, nulls last."""
     precedence = "(-unix_date(last_seen), price_inr IS NULL, price_inr, availability IS NULL, availability)"
     current = rows.groupBy(*LISTING_KEY).agg(
-        F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen"), F.expr(f"min({precedence}) AS offer")
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+        F.expr(f"min({precedence}) AS offer"),
     )
     return current.select(*LISTING_KEY, "first_seen", "last_seen", "offer.price_inr", "offer.availability")
 
@@ -74,9 +76,8 @@ def mark_stale(listings: DataFrame, seen_since: date) -> DataFrame:
 
 def route_trips(deliveries: DataFrame) -> DataFrame:
     """Deliveries with a route and a readable planned time, placed in their week and that week's ``month``."""
-    trips = deliveries.select(
-        "delivery_id", "route_id", week_start(iso_clock("planned_arrival")).alias("week_start"), "delivery_status", "delay_minutes"
-    )
+    week = week_start(iso_clock("planned_arrival")).alias("week_start")
+    trips = deliveries.select("delivery_id", "route_id", week, "delivery_status", "delay_minutes")
     return trips.dropna(subset=["route_id", "week_start"]).withColumn("month", F.trunc("week_start", "month"))
 
 
@@ -99,7 +100,9 @@ def combine_route_weeks(rows: DataFrame) -> DataFrame:
     )
 
 
-def service_changes(orders: DataFrame, deliveries: DataFrame, deadline_hours: int = SERVICE_DEADLINE_HOURS) -> DataFrame:
+def service_changes(
+    orders: DataFrame, deliveries: DataFrame, deadline_hours: int = SERVICE_DEADLINE_HOURS
+) -> DataFrame:
     """Orders with their ``due_at`` and deliveries with their ``served_at``, as one kind of row."""
     due = standing_orders(orders).selectExpr(
         "order_id", "outlet_id", "order_status", f"recorded_at + INTERVAL {deadline_hours:d} HOURS AS due_at"
@@ -114,7 +117,8 @@ def combine_open_service(rows: DataFrame) -> DataFrame:
     An order arrives only once, so one that is served can be forgotten for good.
     """
     per_order = rows.groupBy("order_id").agg(
-        *(F.max(name).alias(name) for name in ("outlet_id", "order_status", "due_at")), F.min("served_at").alias("served_at")
+        *(F.max(name).alias(name) for name in ("outlet_id", "order_status", "due_at")),
+        F.min("served_at").alias("served_at"),
     )
     return per_order.where("(served_at <= due_at) IS NOT TRUE")
 
@@ -154,4 +158,5 @@ def revise_price_moves(earlier: DataFrame | None, all_sightings: DataFrame, new_
         return price_moves(all_sightings)
     key = list(LISTING_KEY)
     touched = new_sightings.select(key).distinct()
-    return earlier.join(touched, key, "left_anti").unionByName(price_moves(all_sightings.join(touched, key, "left_semi")))
+    revised = price_moves(all_sightings.join(touched, key, "left_semi"))
+    return earlier.join(touched, key, "left_anti").unionByName(revised)

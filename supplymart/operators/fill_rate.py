@@ -58,8 +58,8 @@ def by_outlet_and_month(lines: DataFrame, orders: DataFrame, outlets: DataFrame)
 
 def by_day_and_region(lines: DataFrame, orders: DataFrame, outlets: DataFrame) -> DataFrame:
     """Line counts and ordered and delivered eaches per order date and region."""
-    dated = reportable_orders(orders.where("order_date IS NOT NULL"), outlets)
-    totals = dated.join(eaches_by_order(lines), "order_id").groupBy("order_date", "region_id")
+    dated = orders.where("order_date IS NOT NULL").join(eaches_by_order(lines), "order_id")
+    totals = reportable_orders(dated, outlets).groupBy("order_date", "region_id")
     return totals.agg(*sums("line_count", *EACHES)).select("*", eaches_rate())
 
 
@@ -117,6 +117,33 @@ def by_level(lines: DataFrame, orders: DataFrame, outlets: DataFrame, deliveries
     return totals.select("level", "member_id", *EACHES, eaches_rate(), cases_rate())
 
 
+def shortfall_by_stage(lines: DataFrame, orders: DataFrame, outlets: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Split each warehouse's monthly shortfall into stock that was never allocated and stock lost afterwards.
+
+    The first is for purchasing to fix and the second for transport. Only orders that went out count, under
+    the warehouse of their first delivery, and only lines on which all three quantities are known.
+    """
+    missing = "greatest(ordered_eaches - delivered_eaches, 0)"
+    per_order = (
+        lines.dropna(subset=[*EACHES, "allocated_eaches"])
+        .groupBy("order_id")
+        .agg(
+            *sums("ordered_eaches"),
+            F.expr(f"sum({missing}) AS short_eaches"),
+            F.expr(f"sum(least({missing}, greatest(ordered_eaches - allocated_eaches, 0))) AS unallocated_eaches"),
+        )
+    )
+    return (
+        reportable_orders(orders.where("order_date IS NOT NULL"), outlets)
+        .join(per_order, "order_id")
+        .join(first_delivery_by_order(deliveries), "order_id")
+        .groupBy("warehouse_id", F.trunc("order_date", "month").alias("month"))
+        .agg(*sums("ordered_eaches", "short_eaches", "unallocated_eaches"))
+        .withColumn("lost_after_picking_eaches", F.expr("short_eaches - unallocated_eaches"))
+        .withColumn("unallocated_share", ratio("unallocated_eaches", "short_eaches"))
+    )
+
+
 def weekly_change_by_category(
     lines: DataFrame, orders: DataFrame, outlets: DataFrame, products: DataFrame
 ) -> DataFrame:

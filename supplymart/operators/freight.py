@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import MONEY, money_total, money_total_or_zero, percent, ratio, rounded_ratio
 from supplymart.functions.times import iso_clock
-from supplymart.operators.billing import latest_invoices
+from supplymart.operators.billing import arrival_order, latest_invoices
 from supplymart.operators.cleaning import distinct_deliveries
 from supplymart.operators.levels import union_all
 from supplymart.operators.orders import eaches_and_cases_by_order, eaches_by_order, first_delivery_by_order
@@ -24,7 +24,8 @@ def fuel_proxy(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     ``total_fuel_cost_inr`` counts a delivery's cost once per line of its order, as the published report
     always has, and so overstates it. ``fuel_cost_once_inr`` counts it once per delivery row.
     """
-    trips = deliveries.groupBy("delivery_id", "order_id", "warehouse_id", "fuel_cost_inr").agg(F.count("*").alias("copies"))
+    trip = ["delivery_id", "order_id", "warehouse_id", "fuel_cost_inr"]
+    trips = deliveries.groupBy(trip).agg(F.count("*").alias("copies"))
     return (
         lookup(trips, eaches_by_order(lines), "order_id")
         .groupBy("warehouse_id")
@@ -151,6 +152,30 @@ def leakage_by_carrier(records: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
+def double_counting(records: DataFrame) -> DataFrame:
+    """Per warehouse code, the sum of all records, as ``billed_cost`` has it, against that of each invoice's last.
+
+    Records without an invoice id cannot be told apart and are left out of both.
+    """
+    return (
+        records.where("invoice_id IS NOT NULL")
+        .groupBy("warehouse_code", "invoice_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("amount_inr").alias("landed"),
+            F.max_by("amount_inr", arrival_order()).alias("payable"),
+        )
+        .groupBy("warehouse_code")
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.count("*").alias("invoice_count"),
+            money_total_or_zero("landed").alias("landed_inr"),
+            money_total_or_zero("payable").alias("payable_inr"),
+        )
+        .withColumn("inflation_pct", percent(F.expr("landed_inr - payable_inr"), "payable_inr"))
+    )
+
+
 def reconcile_with_deliveries(records: DataFrame, warehouses: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Invoices against recorded deliveries per warehouse, route and day, saying which side has rows."""
     billed = (

@@ -23,8 +23,8 @@ _CANDIDATES_PER_LIST = 256
 
 def score_candidates(titles: DataFrame, products: DataFrame) -> DataFrame:
     """Pair normalized titles with each ``product_id`` of their brand and pack size, adding its ``score``."""
-    pairs = titles.join(_candidates(products), _BLOCK)
-    return pairs.select(*titles.columns, "product_id", gestalt_similarity(F.upper("title_clean"), "name").alias("score"))
+    score = gestalt_similarity(F.upper("title_clean"), "name")
+    return titles.join(_candidates(products), _BLOCK).withColumn("score", score).drop("name")
 
 
 def ranked_candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,16 +69,14 @@ def match_wordings(listings: DataFrame, products: DataFrame, threshold: float =
                 ELSE concat('fuzzy_tiebreak_among_', candidates, '_candidates') END"""
     )
     too_weak = F.col("best_score") < threshold
-    decided = best.withColumns(
-        {
-            "matched_product_id": F.when(~too_weak, F.col("best_product_id")),
-            "match_reason": F.when(too_weak, F.format_string(f"below_threshold_{threshold} (%s)", route)).otherwise(route),
-        }
-    )
+    reason = F.when(too_weak, F.format_string(f"below_threshold_{threshold} (%s)", route)).otherwise(route)
+    winner = F.when(~too_weak, F.col("best_product_id"))
+    decided = best.withColumns({"matched_product_id": winner, "match_reason": reason})
     names = products.selectExpr(
         "product_id AS matched_product_id", "sku_code AS matched_sku_code", "product_name AS matched_product_name"
     )
-    return decided.join(names, "matched_product_id", "left").select(*WORDING, *MATCH_COLUMNS, "best_score", "candidates")
+    named = decided.join(names, "matched_product_id", "left")
+    return named.select(*WORDING, *MATCH_COLUMNS, "best_score", "candidates")
 
 
 def match_listings(listings: DataFrame, products: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:

@@ -38,6 +38,16 @@ def reportable_orders(orders: DataFrame, outlets: DataFrame) -> DataFrame:
     return orders_of_live_outlets(standing_orders(orders), outlets)
 
 
+def within_id_range(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``order_id`` lies between the lowest and highest in ``wanted``, ahead of a join to it.
+
+    Lines carry no date to filter on. Order ids rise with time, though, so for one month or one load this
+    drops most rows at the scan, before any shuffle. Where they do not, it keeps more; it never loses a match.
+    """
+    lowest, highest = (wanted.agg(bound("order_id")).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col("order_id").between(lowest, highest))
+
+
 def eaches_by_order(lines: DataFrame) -> DataFrame:
     """``line_count``, ``ordered_eaches`` and ``delivered_eaches`` per order."""
     return lines.groupBy("order_id").agg(F.expr("count(*) AS line_count"), *sums("ordered_eaches", "delivered_eaches"))

@@ -23,8 +23,9 @@ def format_report(
 ) -> DataFrame:
     """Show ``rates`` as percentages with one decimal and ``money`` with two, then apply ``labels``."""
     # Scaling a double can push an exact half to one side, so a rate is rounded before it is scaled.
-    rounded = {name: F.bround(F.bround(name, 3) * 100, 1) for name in rates} | {name: F.bround(name, 2) for name in money}
-    return rows.withColumns(rounded).withColumnsRenamed(dict(labels or {}))
+    percentages = {name: F.bround(F.bround(name, 3) * 100, 1) for name in rates}
+    amounts = {name: F.bround(name, 2) for name in money}
+    return rows.withColumns(percentages | amounts).withColumnsRenamed(dict(labels or {}))
 
 
 def flatten_for_export(rows: DataFrame) -> DataFrame:

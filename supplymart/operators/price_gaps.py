@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import MONEY, percent, sums
+from supplymart.functions.numbers import MONEY, percent, ratio, sums
 from supplymart.operators.levels import totals_by_level
 from supplymart.operators.matching import MATCH_THRESHOLD, score_candidates
 from supplymart.operators.ranking import exact_median
@@ -74,11 +74,11 @@ def position_in_all_cities(gaps: DataFrame, lines: DataFrame) -> DataFrame:
 def position_of_top_products(gaps: DataFrame, lines: DataFrame, products: DataFrame, city: str, n: int) -> DataFrame:
     """Our ``n`` best sellers against the lowest price in ``city``. One that nobody lists there keeps nulls."""
     lowest = lowest_prices(gaps.where(F.col("city") == city)).select("product_id", "lowest_price_inr")
+    best_sellers = top_products_by_value(lines, n)
     return (
-        top_products_by_value(lines, n)
-        .join(products, "product_id", "left")
+        best_sellers.join(products, "product_id", "left")
         .join(lowest, "product_id", "left")
-        .select("rank", "product_id", "total_order_value_inr", "sku_code", "product_name", "mrp_inr", "lowest_price_inr")
+        .select(*best_sellers.columns, "sku_code", "product_name", "mrp_inr", "lowest_price_inr")
         .withColumns(_gap_columns("lowest_price_inr", "mrp_inr"))
         .withColumnRenamed("lowest_price_inr", f"lowest_observed_price_{city}_inr")
     )
@@ -129,7 +129,7 @@ def threshold_sweep(checked: DataFrame, thresholds_pct: Sequence[int] = SWEEP_TH
     return (
         checked.selectExpr(f"array({per_threshold}) AS sweep", "count(*) AS listings")
         .selectExpr("inline(sweep)", "listings")
-        .selectExpr("*", "try_divide(matched, listings) AS match_rate", "try_divide(mrp_mismatches, matched) AS mismatch_rate")
+        .withColumns({"match_rate": ratio("matched", "listings"), "mismatch_rate": ratio("mrp_mismatches", "matched")})
         .drop("listings")
     )
 
@@ -139,8 +139,9 @@ def review_queue(gaps: DataFrame, products: DataFrame, threshold: float = MATCH_
     case = [*WORDING, "mrp_inr"]
     doubtful = checkpoint(
         gaps.where("mrp_mismatch_flag")
-        .groupBy(*case)
-        .agg(F.count("*").alias("listing_rows"), *(F.max(name).alias(name) for name in ("matched_product_id", "our_mrp_inr")))
+        .groupBy(*case, "matched_product_id", "our_mrp_inr")
+        .agg(F.count("*").alias("listing_rows"))
+        .select(*case, "listing_rows", "matched_product_id", "our_mrp_inr")
     )
     candidates = (
         score_candidates(normalize_wordings(doubtful, products), products)

@@ -98,7 +98,12 @@ def window_faults(history: DataFrame, lines: DataFrame, orders: DataFrame) -> Da
 def as_ledger(history: DataFrame) -> DataFrame:
     """Source windows in the form that ``merge_catalogue`` takes and returns."""
     return history.selectExpr(
-        "product_id", "price_history_id AS source_window_id", *PRICES, "effective_from", "effective_to", "'kept' AS action"
+        "product_id",
+        "price_history_id AS source_window_id",
+        *PRICES,
+        "effective_from",
+        "effective_to",
+        "'kept' AS action",
     )
 
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplymart.operators.shuffles import lookup
 from supplymart.workspace import checkpoint
 
 Ordering = Sequence[Column | str]
@@ -36,7 +35,7 @@ def exact_median(rows: DataFrame, value: str, within: Sequence[str], frequency:
     weight = F.sum(frequency) if frequency else F.count("*")
     tallies = rows.where(F.col(value).isNotNull()).groupBy(*within, value).agg(weight.alias("_weight"))
     # A value stands at positions _running - _weight + 1 to _running; keep those at the middle.
-    middle = _accumulate(tallies, [value], within).where("2 * (_running - _weight) <= _total AND _total <= 2 * _running")
+    middle = _accumulate(tallies, [value], within).where("_total BETWEEN 2 * (_running - _weight) AND 2 * _running")
     return middle.groupBy(*within).agg(
         F.expr(f"(min(`{value}`) + max(`{value}`)) / 2 AS median"), F.max("_total").alias("value_count")
     )
@@ -63,4 +62,4 @@ def _accumulate(rows: DataFrame, order_by: Ordering, within: Sequence[str]) -> D
     )
     in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumn("_running", F.sum("_weight").over(in_slice))
-    return lookup(local, offsets, ["_group", "_slice"]).withColumn("_running", F.expr("_offset + _running"))
+    return local.join(offsets, ["_group", "_slice"]).withColumn("_running", F.expr("_offset + _running"))

@@ -71,3 +71,18 @@ def negative_share_by_segment(returns: DataFrame) -> DataFrame:
     segments = {"reason": "return_reason_code", "disposition": "disposition", "all": None}
     totals = totals_by_level(cells, segments, ["return_count", "negative_count"], ("segment", "value"), always="all")
     return totals.withColumn("negative_pct", F.coalesce(percent("negative_count", "return_count"), F.lit(0.0)))
+
+
+def repeated_notes(returns: DataFrame) -> DataFrame:
+    """Each credit note with several rows: how many differ (``versions``), and the credit in its exact copies."""
+    return (
+        returns.groupBy(returns.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("credit_note_id")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("versions"),
+            money_total_or_zero(F.expr("credit_note_value_inr * (copies - 1)")).alias("surplus_credit_inr"),
+        )
+        .where("row_count > 1")
+    )

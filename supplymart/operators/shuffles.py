@@ -41,8 +41,10 @@ def spread(scanned: DataFrame, unique_key: str) -> DataFrame:
 
 
 def keep_wide(distinct_rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Hold rows that are few but costly at the session's full shuffle width.
+    """Hold rows that are few but costly at the session's full shuffle width, partitioned by a compound ``key``.
 
-    Adaptive execution sizes tasks by bytes, and would give minutes of text comparison to one core.
+    Adaptive execution sizes tasks by bytes, and would give minutes of text comparison to one core. The key is
+    reversed because Spark drops a repartition that merely repeats the one of the ``distinct`` before it.
     """
-    return distinct_rows.repartition(int(distinct_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    width = int(distinct_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return distinct_rows.repartition(width, *reversed(key))

@@ -122,17 +122,14 @@ def worst_routes(routes: DataFrame, n: int) -> DataFrame:
 
 def delay_profile(deliveries: DataFrame, orders: DataFrame, outlets: DataFrame) -> DataFrame:
     """Mean delay per region and for the network. Similar means point to a systemic cause."""
-    per_region = (
-        deliveries.join(orders_of_live_outlets(orders, outlets), "order_id")
-        .groupBy("region_id")
-        .agg(
-            F.expr("count(*) AS delivery_rows"),
-            F.expr("count(delay_minutes) AS timed_rows"),
-            F.expr("sum(delay_minutes) AS minutes"),
-        )
+    measures = ["delivery_rows", "timed_rows", "minutes"]
+    per_order = deliveries.groupBy("order_id").agg(
+        F.expr("count(*) AS delivery_rows"),
+        F.expr("count(delay_minutes) AS timed_rows"),
+        F.expr("sum(delay_minutes) AS minutes"),
     )
-    levels = {"region": "region_id", "network": None}
-    return totals_by_level(per_region, levels, ["delivery_rows", "timed_rows", "minutes"], always="network").select(
+    located = per_order.join(orders_of_live_outlets(orders, outlets), "order_id")
+    return totals_by_level(located, {"region": "region_id", "network": None}, measures, always="network").select(
         "level",
         F.col("member_id").alias("region_id"),
         "delivery_rows",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.similarity import trigrams
 from supplymart.operators.levels import union_all
-from supplymart.operators.shuffles import lookup
+from supplymart.operators.shuffles import keep_wide, lookup
 from supplymart.operators.titles import clean_title
 from supplymart.workspace import checkpoint
 
@@ -20,7 +20,8 @@ MIN_SIMILARITY_PCT = 60
 
 def unmatched_titles(wordings: DataFrame) -> DataFrame:
     """The distinct upper-cased ``title`` of each ``matching.match_wordings`` row without a product."""
-    return wordings.where("matched_product_id IS NULL").select(F.upper(clean_title("title_raw")).alias("title")).distinct()
+    unmatched = wordings.where("matched_product_id IS NULL")
+    return unmatched.select(F.upper(clean_title("title_raw")).alias("title")).distinct()
 
 
 def similar_products(titles: DataFrame, products: DataFrame, min_similarity_pct: int = MIN_SIMILARITY_PCT) -> DataFrame:
@@ -28,7 +29,8 @@ def similar_products(titles: DataFrame, products: DataFrame, min_similarity_pct:
     pct = int(min_similarity_pct)
     catalogue = products.where("product_name IS NOT NULL").select("product_id", F.upper("product_name").alias("name"))
     names = catalogue.selectExpr("name AS text", "true AS is_name").distinct()
-    ordered = checkpoint(_rarest_first(union_all([names, titles.selectExpr("title AS text", "false AS is_name")]), names))
+    texts = union_all([names, titles.selectExpr("title AS text", "false AS is_name")])
+    ordered = checkpoint(_rarest_first(keep_wide(texts, texts.columns), names))
     ours = ordered.where("is_name").selectExpr("text AS name", "grams AS name_grams")
     theirs = ordered.where("NOT is_name").selectExpr("text AS title", "grams AS title_grams")
 

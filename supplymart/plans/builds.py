@@ -6,9 +6,7 @@ new folder under ``spark.checkpoint.dir``.
 """
 
 import logging
-from collections.abc import Callable, Mapping
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from supplymart.operators.levels import union_all
 from supplymart.periods import AS_OF, history
 from supplymart.plans import views
 from supplymart.plans.inputs import Inputs
-from supplymart.sources.mart import Mart
+from supplymart.sources.mart import Mart, Tables
 from supplymart.sources.schemas import OPERATIONAL_TABLES
 from supplymart.workspace import checkpoint
 
@@ -26,20 +24,21 @@ log = logging.getLogger(__name__)
 
 # Each cleaned core table, and the derived column whose non-null count shows how much of it was usable.
 CLEANED_TABLES = {
-    "dim_outlets": "city_clean",
+    "fact_order_lines_priced": "price_history_id",
     "fact_order_lines_clean": "ordered_eaches",
     "fact_orders_clean": "created_at_parsed",
     "fact_deliveries_clean": "actual_arrival_parsed",
     "fact_returns_clean": "return_qty_abs",
-    "fact_order_lines_priced": "price_history_id",
+    "dim_outlets": "city_clean",
 }
-COPIED_TABLES = ("regions", "warehouses", "products", "order_lines")
+COPIED_TABLES = ("order_lines", "products", "warehouses", "regions")
 # The core tables that the freight view needs, and their sources.
 FREIGHT_PREREQUISITES = {
     "warehouses": "warehouses",
     "fact_deliveries_clean": "deliveries",
     "fact_order_lines_clean": "order_lines",
 }
+LISTINGS_TABLE = "raw_competitor_listings"
 BENCHMARK_CITY = "mumbai"
 TOP_PRODUCTS = 20
 TOP_PRODUCTS_TABLE = f"top{TOP_PRODUCTS}_skus_price_position_{BENCHMARK_CITY}"
@@ -48,47 +47,48 @@ TOP_PRODUCTS_TABLE = f"top{TOP_PRODUCTS}_skus_price_position_{BENCHMARK_CITY}"
 class RefreshFailed(RuntimeError):
     """A step of the refresh failed; the steps after it were not started."""
 
-    def __init__(self, step_no: int, step: str) -> None:
-        super().__init__(f"Refresh stopped at step {step_no} ({step})")
-        self.step_no, self.step = step_no, step
-
 
 def core_mart_build(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Clean and price the operational tables, store them and publish the six core views.
 
     Returns, for each stored table, its rows and the non-null values of its derived column.
     """
-    mart = Mart(spark, mart_dir)
-    build_core(Inputs(spark, data_dir), mart)
-    derived = {**{name: f"count({column})" for name, column in CLEANED_TABLES.items()}, **dict.fromkeys(COPIED_TABLES, "bigint(NULL)")}
+    stored = build_core(Inputs(spark, data_dir), Mart(spark, mart_dir))
+    derived = {name: f"count({column})" for name, column in CLEANED_TABLES.items()}
     return union_all(
-        mart[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{count} AS derived_count")
-        for name, count in derived.items()
+        rows.selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"{derived.get(name, 'bigint(NULL)')} AS derived_count"
+        )
+        for name, rows in stored.items()
     )
 
 
-def freight_mart_build(spark: SparkSession, data_dir: str, mart_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def freight_mart_build(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Store the landed invoices and carriers, and return billed freight per delivered unit by warehouse.
 
-    ``mart_dir`` must already hold the core tables. Without it, the three that are needed are built first.
+    A named mart must already hold the core tables. For a new one they are taken from the sources.
     """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
-    if mart_dir is None:
+    if mart_dir:
+        core = mart.read(FREIGHT_PREREQUISITES)
+    else:
         inputs.require(FREIGHT_PREREQUISITES.values())
-        mart.replace({name: core_table(inputs, name) for name in FREIGHT_PREREQUISITES})
-    return build_freight(inputs, mart, as_of)
+        core = {name: core_table(inputs, name) for name in FREIGHT_PREREQUISITES}
+    return _publish_billed_freight(core | build_freight(inputs, mart, as_of))
 
 
 def listing_mart_build(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Store and return the competitor listings on all landed pages that robots rules allow."""
-    return build_listings(Inputs(spark, data_dir), Mart(spark, mart_dir))
+    return build_listings(Inputs(spark, data_dir), Mart(spark, mart_dir))[LISTINGS_TABLE]
 
 
 def price_gap_mart_build(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Match and store the sighted listings, and return our best sellers against Mumbai's lowest prices."""
-    inputs = Inputs(spark, data_dir)
+    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     inputs.require(["competitor_listings", "products", "order_lines"])
-    return build_price_gaps(inputs.listings, inputs.products, inputs["order_lines"], Mart(spark, mart_dir))
+    return build_price_gaps(inputs.listings, inputs.products, inputs["order_lines"], mart)[TOP_PRODUCTS_TABLE]
 
 
 def full_refresh_run(
@@ -101,48 +101,58 @@ def full_refresh_run(
 ) -> DataFrame:
     """Build the core, freight, listing and price tables into one mart, and return each table's row count.
 
-    The first step that fails raises ``RefreshFailed``. Starting again rebuilds everything, or, with the
-    ``run_id`` of the stopped run, only the tables that it had not finished.
+    Later steps read what earlier ones stored, and the first that fails raises ``RefreshFailed``. Starting
+    again rebuilds everything, or, with the ``run_id`` of the stopped run, only the tables it had not finished.
     """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir, run_id)
-    steps = _refresh_steps(inputs, mart, as_of)[: 1 if core_only else None]
-    for step_no, step in enumerate(steps, 1):
-        log.info("Step %d of %d: %s", step_no, len(steps), step.name)
+    stored: Tables = {}
+
+    def freight_step() -> Tables:
+        written = build_freight(inputs, mart, as_of)
+        _publish_billed_freight(stored | written)
+        return written
+
+    steps = [
+        ("core", lambda: build_core(inputs, mart)),
+        ("freight", freight_step),
+        ("listings", lambda: build_listings(inputs, mart)),
+        ("prices", lambda: build_price_gaps(stored[LISTINGS_TABLE], stored["products"], stored["order_lines"], mart)),
+    ]
+    counts = []
+    for step_no, (step, run) in enumerate(steps[:1] if core_only else steps, 1):
+        log.info("Step %d: %s", step_no, step)
         try:
-            step.run()
+            written = run()
         except Exception as error:
-            raise RefreshFailed(step_no, step.name) from error
-    return union_all(
-        mart[name].selectExpr(f"'{name}' AS table_name", f"{step_no} AS step_no", "count(*) AS row_count")
-        for step_no, step in enumerate(steps, 1)
-        for name in step.tables
-        if name in mart
-    )
+            raise RefreshFailed(f"Refresh stopped at step {step_no} ({step})") from error
+        stored |= written
+        for name, rows in written.items():
+            counts.append(rows.selectExpr(f"'{name}' AS table_name", f"{step_no} AS step_no", "count(*) AS row_count"))
+    return union_all(counts)
 
 
 def core_table(inputs: Inputs, name: str) -> DataFrame:
     """The contents of one core table, computed from the sources."""
-    order_month = F.trunc("order_date", "month")
     match name:
         case "dim_outlets":
             return inputs.outlets
         case "fact_order_lines_clean":
             return inputs.lines
         case "fact_orders_clean":
-            return cleaning.parse_order_times(inputs.orders).withColumn("order_month", order_month)
+            return _with_month(cleaning.parse_order_times(inputs.orders), "order_date", "order_month")
         case "fact_deliveries_clean":
-            planned_month = F.trunc(F.col("planned_arrival_parsed").cast("date"), "month")
-            return cleaning.parse_delivery_times(inputs.deliveries).withColumn("planned_month", planned_month)
+            timed = cleaning.parse_delivery_times(inputs.deliveries)
+            return _with_month(timed, "planned_arrival_parsed", "planned_month")
         case "fact_returns_clean":
             return inputs.returns
         case "fact_order_lines_priced":
-            priced = price_history.price_as_of_order(inputs["order_lines"], inputs.orders, inputs["product_price_history"])
-            return priced.withColumn("order_month", order_month)
+            priced = price_history.price_as_of_order(inputs.lines, inputs.orders, inputs["product_price_history"])
+            return _with_month(priced, "order_date", "order_month")
         case _:
             return inputs[name]
 
 
-def audit_core(tables: Mapping[str, DataFrame] | Mart) -> DataFrame:
+def audit_core(tables: Tables) -> DataFrame:
     """``audits.core_checks`` over the cleaned core tables, stored or not."""
     return audits.core_checks(
         outlets=tables["dim_outlets"],
@@ -154,50 +164,47 @@ def audit_core(tables: Mapping[str, DataFrame] | Mart) -> DataFrame:
     )
 
 
-def build_core(inputs: Inputs, mart: Mart) -> None:
+def build_core(inputs: Inputs, mart: Mart) -> Tables:
+    """Store the cleaned and the copied tables, log the core checks and publish the core views."""
     inputs.require(OPERATIONAL_TABLES)
-    mart.replace({name: core_table(inputs, name) for name in (*CLEANED_TABLES, *COPIED_TABLES)})
-    for check in audit_core(mart).collect():
+    stored = mart.store_all({name: core_table(inputs, name) for name in (*CLEANED_TABLES, *COPIED_TABLES)})
+    for check in audit_core(stored).collect():
         level = logging.INFO if check.passed else logging.WARNING
         log.log(level, "%s: %d of %d rows (%.2f%%)", check.check_name, check.affected, check.total, check.affected_pct)
-    views.publish(mart, views.CORE_VIEWS)
+    views.publish(stored, views.CORE_VIEWS)
+    return stored
 
 
-def build_freight(inputs: Inputs, mart: Mart, as_of: date) -> DataFrame:
-    mart.require(FREIGHT_PREREQUISITES)
+def build_freight(inputs: Inputs, mart: Mart, as_of: date) -> Tables:
+    """Store the invoices of the reporting window and, if any were landed, the carriers."""
     inputs.require(["carrier_responses"])
     responses = inputs["carrier_responses"]
-    tables = {"fact_freight_invoices": billing.invoice_fact(responses, history(as_of))}
+    invoices = {"fact_freight_invoices": billing.invoice_fact(responses, history(as_of))}
     carriers = checkpoint(billing.carriers(responses))
-    if carriers.isEmpty():
-        log.warning("No carriers were landed; dim_carriers is left as it was")
-    else:
-        tables["dim_carriers"] = carriers
-    mart.replace(tables)
-
-    billed = checkpoint(views.publish(mart, [views.BILLED_FREIGHT_VIEW])[views.BILLED_FREIGHT_VIEW])
-    uncovered = billed.where("freight_cost_per_delivered_each_inr IS NULL").select("warehouse_code").collect()
-    if uncovered:
-        log.warning("No billed cost per each for %s", ", ".join(sorted(row.warehouse_code for row in uncovered)))
-    return billed
+    if not carriers.isEmpty():
+        return mart.store_all({**invoices, "dim_carriers": carriers})
+    log.warning("No carriers were landed; dim_carriers is left as it was")
+    return mart.store_all(invoices) | mart.read(["dim_carriers"] if "dim_carriers" in mart else [])
 
 
-def build_listings(inputs: Inputs, mart: Mart) -> DataFrame:
+def build_listings(inputs: Inputs, mart: Mart) -> Tables:
+    """Store the listings on the landed pages, log what failed to parse and keep a sample of it."""
     inputs.require(["site_pages"])
     pages = inputs["site_pages"]
-    listings = mart.store("raw_competitor_listings", cards.extract_listings(pages))
-    mart.replace({"failed_card_sample": cards.failure_sample(listings, pages)})
+    listings = mart.store(LISTINGS_TABLE, cards.extract_listings(pages))
+    mart.store("failed_card_sample", cards.failure_sample(listings, pages))
     for row in cards.parse_audit(listings).where("NOT passed").collect():
         group = "All listings" if row.breakdown == "all" else f"Listings with {row.breakdown} {row.value}"
         log.warning("%s: of %d, %d have no price and %d no title", group, row.listings, row.no_price, row.no_title)
-    return listings
+    return {LISTINGS_TABLE: listings}
 
 
-def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame, mart: Mart) -> DataFrame:
+def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame, mart: Mart) -> Tables:
+    """Store every listing's match, the price gaps and the best sellers' position, and log how matching went."""
     matched = mart.store("competitor_listings_matched_all", matching.match_listings(listings, products))
     gaps = price_gaps.price_gaps(matched, products)
     position = price_gaps.position_of_top_products(gaps, lines, products, BENCHMARK_CITY, TOP_PRODUCTS)
-    mart.replace({"competitor_price_gap": gaps, TOP_PRODUCTS_TABLE: position})
+    stored = mart.store_all({"competitor_price_gap": gaps, TOP_PRODUCTS_TABLE: position})
 
     outcomes = price_gaps.match_rate_by_reason(price_gaps.with_mrp_check(matched, products))
     for row in outcomes.where("match_reason = 'all' OR matched = 0").collect():
@@ -206,26 +213,18 @@ def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame,
             log.info("%d matches are flagged for a retail price unlike ours", row.mrp_mismatches)
         else:
             log.info("%d listings are unmatched: %s", row.listings, row.match_reason)
-    top = mart[TOP_PRODUCTS_TABLE]
-    unpriced = top.where(f"lowest_observed_price_{BENCHMARK_CITY}_inr IS NULL").count()
+    unpriced = stored[TOP_PRODUCTS_TABLE].where(f"lowest_observed_price_{BENCHMARK_CITY}_inr IS NULL").count()
     log.info("%d top products have no trusted price in %s", unpriced, BENCHMARK_CITY)
-    return top
+    return {"competitor_listings_matched_all": matched, **stored}
 
 
-class _Step(NamedTuple):
-    name: str
-    run: Callable[[], object]
-    tables: tuple[str, ...]
+def _publish_billed_freight(tables: Tables) -> DataFrame:
+    billed = checkpoint(views.publish(tables, [views.BILLED_FREIGHT_VIEW])[views.BILLED_FREIGHT_VIEW])
+    uncovered = billed.where("freight_cost_per_delivered_each_inr IS NULL").select("warehouse_code").collect()
+    if uncovered:
+        log.warning("No billed cost per each for %s", ", ".join(sorted(row.warehouse_code for row in uncovered)))
+    return billed
 
 
-def _refresh_steps(inputs: Inputs, mart: Mart, as_of: date) -> list[_Step]:
-    return [
-        _Step("core", lambda: build_core(inputs, mart), (*CLEANED_TABLES, *COPIED_TABLES)),
-        _Step("freight", lambda: build_freight(inputs, mart, as_of), ("fact_freight_invoices", "dim_carriers")),
-        _Step("listings", lambda: build_listings(inputs, mart), ("raw_competitor_listings",)),
-        _Step(
-            "price gaps",
-            lambda: build_price_gaps(mart["raw_competitor_listings"], mart["products"], mart["order_lines"], mart),
-            ("competitor_listings_matched_all", "competitor_price_gap", TOP_PRODUCTS_TABLE),
-        ),
-    ]
+def _with_month(rows: DataFrame, day: str, name: str) -> DataFrame:
+    return rows.withColumn(name, F.expr(f"trunc(date({day}), 'month')"))

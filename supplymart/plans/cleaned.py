@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplymart.operators import cleaning, price_history
+from supplymart.operators import cleaning, orders, price_history
 from supplymart.plans.inputs import Inputs
 
 
@@ -38,3 +38,18 @@ def order_lines_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of a known order with the retail and list price that applied on its order date."""
     inputs = Inputs(spark, data_dir)
     return price_history.price_as_of_order(inputs["order_lines"], inputs.orders, inputs["product_price_history"])
+
+
+def returns_sign_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credit-note row with its quantity as written and without the sign, which is entry noise."""
+    return Inputs(spark, data_dir).returns.select(
+        "credit_note_id", "order_id", "product_id", "return_qty", "return_qty_abs", "credit_note_value_inr"
+    )
+
+
+def reportable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that sales and fill-rate figures count: not cancelled, and placed by a real, undeleted outlet."""
+    inputs = Inputs(spark, data_dir)
+    return orders.reportable_orders(inputs.orders, inputs.outlets).select(
+        "order_id", "outlet_id", "region_id", "order_date", "order_status", "order_value_gross_inr"
+    )

@@ -6,6 +6,14 @@ from supplymart.operators import cold_chain
 from supplymart.plans.inputs import Inputs
 
 
+def deliveries_with_cargo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery row whose cargo is known, marked by whether any of it was chilled."""
+    inputs = Inputs(spark, data_dir)
+    return cold_chain.tag_chilled_deliveries(inputs.deliveries, inputs["order_lines"], inputs.products).select(
+        "delivery_id", "order_id", "warehouse_id", "route_id", "temperature_excursion_flag", "has_chilled_item"
+    )
+
+
 def cold_chain_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature excursions per hundred deliveries, with and without chilled goods on board."""
     inputs = Inputs(spark, data_dir)

@@ -8,6 +8,7 @@ from supplymart.operators.presentation import format_report, in_region
 from supplymart.operators.ranking import top_ranked
 from supplymart.plans import builds, views
 from supplymart.sources.mart import Mart
+from supplymart.sources.schemas import SourceError
 
 WORST_OUTLETS = 10
 WORST_ROUTES = 20
@@ -27,8 +28,10 @@ def panels(mart: Mart, region_id: int | None = None) -> dict[str, DataFrame]:
 
     After a core-only refresh, freight falls back to fuel cost and the price panel is left out.
     """
-    mart.require(builds.CLEANED_TABLES)
-    view = views.publish(mart)
+    tables = mart.read_all()
+    view = views.publish(tables)
+    if not view.keys() >= views.CORE_VIEWS.keys():
+        raise SourceError(f"The mart in {mart.path} lacks the core tables; refresh it first")
     fill, otif = view[views.FILL_RATE_VIEW], view["otif_by_region"]
     excursions, routes = view["cold_chain_excursions"], view["route_lateness"]
     rated_outlets = in_region(fill, region_id).where("fill_rate_eaches IS NOT NULL")
@@ -42,8 +45,8 @@ def panels(mart: Mart, region_id: int | None = None) -> dict[str, DataFrame]:
         "Freight": cost.orderBy("warehouse_id"),
         "Returns": returns.rank_by_credit(view["returns_by_category"]),
     }
-    if builds.TOP_PRODUCTS_TABLE in mart:
-        shown["Price position"] = mart[builds.TOP_PRODUCTS_TABLE].orderBy("rank")
+    if builds.TOP_PRODUCTS_TABLE in tables:
+        shown["Price position"] = tables[builds.TOP_PRODUCTS_TABLE].orderBy("rank")
     return {title: _for_display(rows) for title, rows in shown.items()}
 
 

@@ -67,6 +67,12 @@ def freight_leakage_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight.leakage_by_carrier(inputs.invoice_records, billing.carriers(inputs["carrier_responses"]))
 
 
+def freight_double_counting(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Per warehouse code, how far the published freight total is inflated by invoices that landed more than once."""
+    records = Inputs(spark, data_dir).invoice_records
+    return freight.double_counting(records.where(history(as_of).covers("invoice_date")))
+
+
 def freight_fuel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices against recorded deliveries and fuel cost, by warehouse, route and day."""
     inputs = Inputs(spark, data_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.operators import billing, current_state, fill_rate, price_history
+from supplymart.operators.orders import within_id_range
 from supplymart.periods import AS_OF, ONE_DAY, last_seven_days
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.mart import Mart
@@ -23,7 +24,8 @@ SIGHTING_CUTOFFS = (date(2026, 6, 17), date(2026, 6, 24))
 
 def merge_orders(mart: Mart, load_no: int, orders: DataFrame, lines: DataFrame, outlets: DataFrame) -> None:
     """Add newly arrived orders to ``monthly_fill_rate``, rewriting only the months that they belong to."""
-    added = fill_rate.by_outlet_and_month(lines, orders, outlets).withColumn("last_load", F.lit(load_no))
+    monthly = fill_rate.by_outlet_and_month(within_id_range(lines, orders), orders, outlets)
+    added = monthly.withColumn("last_load", F.lit(load_no))
     mart.table("monthly_fill_rate").merge(added, current_state.combine_monthly_fill, f"load-{load_no}")
 
 
@@ -73,14 +75,17 @@ def listing_latest_upsert(
     return current_state.mark_stale(mart["current_listings"], last_seven_days(as_of).first)
 
 
-def price_history_merge(spark: SparkSession, data_dir: str, mart_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def price_history_merge(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """The price history with today's catalogue merged in, effective the day after ``as_of``.
 
     The first run starts from the source history and later runs from the stored one. Closed and added
     windows are stored in one version, so no reader sees one without the other.
     """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
-    ledger = mart["price_ledger"] if "price_ledger" in mart else price_history.as_ledger(inputs["product_price_history"])
+    is_first_run = "price_ledger" not in mart
+    ledger = price_history.as_ledger(inputs["product_price_history"]) if is_first_run else mart["price_ledger"]
     return mart.store("price_ledger", price_history.merge_catalogue(ledger, inputs.products, as_of + ONE_DAY))
 
 

@@ -14,7 +14,8 @@ log = logging.getLogger(__name__)
 
 def late_delivery_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For deliveries from the latest quarter on, the chance of coming over two hours late, learnt from earlier ones."""
-    return _reported("lateness", risks.late_deliveries(Inputs(spark, data_dir).deliveries, last_complete_quarter(as_of).first))
+    score_from = last_complete_quarter(as_of).first
+    return _reported("lateness", risks.late_deliveries(Inputs(spark, data_dir).deliveries, score_from))
 
 
 def excursion_risk_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from supplymart.operators import fill_rate
 from supplymart.operators.levels import union_all
+from supplymart.operators.orders import within_id_range
 from supplymart.operators.ranking import top_ranked
 from supplymart.periods import AS_OF, ONE_DAY, Period, last_complete_month, last_complete_quarter, last_complete_week
 from supplymart.plans.builds import core_table
@@ -43,7 +44,7 @@ TOPICS = (
         "contribution",
         False,
         "In the week of %s, %s moved the fill rate of %s by %+.2f points, out of %+.2f in all.",
-        "string(week_start), coalesce(category, 'uncategorised stock'), region_name, 100 * contribution, 100 * region_change",
+        "string(week_start), coalesce(category, 'other stock'), region_name, 100 * contribution, 100 * region_change",
     ),
     Topic(
         _FILL_RATE,
@@ -158,9 +159,12 @@ def _view_in_scope(inputs: Inputs, reading: Reading) -> DataFrame:
     """The topic's view over the orders in scope and the deliveries and returns that belong to them."""
     if reading.topic.view == WEEKLY_CHANGE_VIEW:
         # Only whole weeks can be compared, and the first one needs the week before it.
-        first, last = reading.period.first - ONE_DAY, reading.period.last
-        orders = _orders_in(inputs, reading.regions, Period(last_complete_week(first).first, last_complete_week(last).last))
-        changes = fill_rate.weekly_change_by_category(inputs.lines, orders, inputs.outlets, inputs.products)
+        weeks = Period(
+            last_complete_week(reading.period.first - ONE_DAY).first, last_complete_week(reading.period.last).last
+        )
+        orders = _orders_in(inputs, reading.regions, weeks)
+        lines = within_id_range(inputs.lines, orders)
+        changes = fill_rate.weekly_change_by_category(lines, orders, inputs.outlets, inputs.products)
         return changes.join(inputs["regions"].select("region_id", "region_name"), "region_id")
 
     orders = _orders_in(inputs, reading.regions, reading.period)

@@ -18,6 +18,16 @@ def returns_share_of_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.share_of_dispatch(inputs.returns, inputs["order_lines"], inputs.orders, inputs.products)
 
 
+def repeated_credit_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit notes that were recorded more than once, and the credit that the returns reports count twice for them."""
+    return returns.repeated_notes(Inputs(spark, data_dir)["returns_credit_notes"])
+
+
+def top_skus_by_value(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The best-selling products by ordered value, cancelled and test orders included."""
+    return sales.top_products_by_value(Inputs(spark, data_dir)["order_lines"], n)
+
+
 def discontinued_sku_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlets that went on ordering a product after it was discontinued."""
     inputs = Inputs(spark, data_dir)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.operators import cold_chain, fill_rate, scorecards, timeliness
+from supplymart.operators.orders import within_id_range
 from supplymart.periods import AS_OF, last_complete_month
 from supplymart.plans import views
 from supplymart.plans.inputs import Inputs
@@ -26,14 +27,14 @@ def worst_outlets_last_month(spark: SparkSession, data_dir: str, as_of: date = A
     """The outlets that got the smallest share of their ordered units in the last complete month."""
     inputs = Inputs(spark, data_dir)
     orders = inputs.orders.where(last_complete_month(as_of).covers("order_date"))
-    return fill_rate.worst_outlets(inputs.lines, orders, inputs.outlets, n)
+    return fill_rate.worst_outlets(within_id_range(inputs.lines, orders), orders, inputs.outlets, n)
 
 
 def worst_outlets_case_fill(spark: SparkSession, data_dir: str, as_of: date = AS_OF, n: int = 5) -> DataFrame:
     """The open outlets with the lowest case fill rate in the last complete month, beside their unit rate."""
     inputs = Inputs(spark, data_dir)
     orders = inputs.orders.where(last_complete_month(as_of).covers("order_date"))
-    return fill_rate.worst_outlets_in_cases(inputs.lines, orders, inputs.outlets, n)
+    return fill_rate.worst_outlets_in_cases(within_id_range(inputs.lines, orders), orders, inputs.outlets, n)
 
 
 def regional_manager_report(
@@ -75,6 +76,12 @@ def fill_rate_change_by_category(spark: SparkSession, data_dir: str) -> DataFram
     return fill_rate.weekly_change_by_category(inputs.lines, inputs.orders, inputs.outlets, inputs.products)
 
 
+def shortfall_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and month, whether missing units were never allocated or went missing after picking."""
+    inputs = Inputs(spark, data_dir)
+    return fill_rate.shortfall_by_stage(inputs.lines, inputs.orders, inputs.outlets, inputs.deliveries)
+
+
 def otif_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time-in-full per region, strict and with an hour's grace, worst region first."""
     inputs = Inputs(spark, data_dir)
@@ -106,6 +113,11 @@ def route_lateness_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.rank_routes(timeliness.route_lateness(Inputs(spark, data_dir).deliveries))
 
 
+def worst_routes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The routes that most often come more than two hours late, for the front page."""
+    return timeliness.worst_routes(timeliness.route_lateness(Inputs(spark, data_dir).deliveries), n)
+
+
 def delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay per region and for the network, to tell a systemic problem from a local one."""
     inputs = Inputs(spark, data_dir)

@@ -1,8 +1,4 @@
-WITH best_sellers AS (
-    SELECT (row_number() OVER (ORDER BY total_order_value_inr DESC NULLS LAST, product_id))::INT AS rank, *
-    FROM product_order_values
-    QUALIFY rank <= 20
-), cheapest AS (
+WITH cheapest AS (
     SELECT matched_product_id AS product_id, min(price_inr) AS lowest
     FROM competitor_price_gap
     WHERE city = 'mumbai' AND NOT mrp_mismatch_flag
@@ -12,6 +8,6 @@ SELECT rank, product_id, total_order_value_inr, sku_code, product_name, mrp_inr,
        lowest AS lowest_observed_price_mumbai_inr,
        (lowest - mrp_inr)::DECIMAL(18, 2) AS price_gap_inr,
        (100 * (lowest - mrp_inr))::DOUBLE / nullif(mrp_inr, 0) AS price_gap_pct
-FROM best_sellers
+FROM top_skus_by_value
 LEFT JOIN products USING (product_id)
 LEFT JOIN cheapest USING (product_id)

@@ -28,10 +28,9 @@ def load_csv_sources(
 
     Returns control totals to compare with the sender's: rows, null cells and characters of text.
     """
-    mart = Mart(spark, mart_dir)
     typed = run_together(spark, lambda name: read_csv(spark, f"{csv_dir}/{name}.csv", name), tables)
-    mart.replace(dict(zip(tables, typed)))
-    return union_all(_control_totals(name, mart[name]) for name in tables)
+    stored = Mart(spark, mart_dir).store_all(dict(zip(tables, typed)))
+    return union_all(_control_totals(name, rows) for name, rows in stored.items())
 
 
 def load_page_folder(spark: SparkSession, pages_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -45,19 +44,17 @@ def load_invoice_files(spark: SparkSession, pages_dir: str, mart_dir: str | None
 
     Returns, per month of fetching, the pages read and rejected and the invoices and paise stored.
     """
-    mart = Mart(spark, mart_dir)
     lines = read_page_lines(spark, pages_dir)
     pages = billing.open_invoice_pages(lines)
-    mart.replace(
-        {
-            "landed_invoices": billing.invoices_on(pages, "fetch_month"),
-            "quarantined_invoice_pages": pages.where("NOT readable").select("fetch_month", "body"),
-        }
-    )
+    tables = {
+        "landed_invoices": billing.invoices_on(pages, "fetch_month"),
+        "quarantined_invoice_pages": pages.where("NOT readable").select("fetch_month", "body"),
+    }
+    invoices, rejected = Mart(spark, mart_dir).store_all(tables).values()
     contributions = [
         lines.selectExpr("fetch_month", "1 AS page_count"),
-        mart["quarantined_invoice_pages"].selectExpr("fetch_month", "1 AS unreadable_pages"),
-        mart["landed_invoices"].selectExpr("fetch_month", "1 AS invoice_count", "bigint(amount_inr * 100) AS amount_paise"),
+        rejected.selectExpr("fetch_month", "1 AS unreadable_pages"),
+        invoices.selectExpr("fetch_month", "1 AS invoice_count", "bigint(amount_inr * 100) AS amount_paise"),
     ]
     figures = ("page_count", "unreadable_pages", "invoice_count", "amount_paise")
     return union_all(contributions).groupBy("fetch_month").agg(*(total_or_zero(name).alias(name) for name in figures))

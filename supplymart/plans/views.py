@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.operators import cold_chain, fill_rate, freight, returns, timeliness
-from supplymart.sources.mart import Mart
+from supplymart.sources.mart import Mart, Tables
 
 
 class View(NamedTuple):
@@ -47,27 +47,26 @@ _WORST_OUTLETS_BY_SCOPE = f"""
 """
 
 
-def publish(mart: Mart, names: Iterable[str] = METRIC_VIEWS) -> dict[str, DataFrame]:
-    """Register each named view whose tables are in the mart, replacing any earlier view of that name.
+def publish(tables: Tables, names: Iterable[str] = METRIC_VIEWS) -> Tables:
+    """Register each named view whose tables are among ``tables``, replacing any earlier view of that name.
 
-    Views belong to a session, so call this in each session that wants to query a mart.
+    Views belong to a session. To query a mart from another one, call ``publish(mart.read_all())`` there.
     """
-    wanted = {name: METRIC_VIEWS[name] for name in names}
-    needed = {table for view in wanted.values() for table in view.tables}
-    stored = {table: mart[table] for table in needed if table in mart}
     published = {}
-    for name, view in wanted.items():
-        if stored.keys() >= set(view.tables):
-            published[name] = view.define(*(stored[table] for table in view.tables))
+    for name in names:
+        view = METRIC_VIEWS[name]
+        if tables.keys() >= set(view.tables):
+            published[name] = view.define(*(tables[table] for table in view.tables))
             published[name].createOrReplaceTempView(name)
     return published
 
 
 def query_mart(mart: Mart, sql: str, parameters: dict[str, object] | None = None) -> DataFrame:
     """Run SQL over a mart's tables and metric views. ``:name`` markers are bound, never pasted in."""
-    for table in mart.table_names():
-        mart[table].createOrReplaceTempView(table)
-    publish(mart)
+    tables = mart.read_all()
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    publish(tables)
     return mart.spark.sql(sql, args=parameters)
 
 

@@ -10,6 +10,8 @@ from supplymart.sources.schemas import SourceError
 from supplymart.sources.stored import StoredTable
 from supplymart.workspace import new_folder
 
+Tables = dict[str, DataFrame]
+
 # Tables that are split into folders by month, so that a period's report or update touches only its own.
 PARTITION_COLUMNS = {
     "fact_orders_clean": "order_month",
@@ -43,20 +45,25 @@ class Mart:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", PARTITION_COLUMNS.get(name))
 
-    def table_names(self) -> list[str]:
-        folders = (folder.rpartition("/")[2] for folder in files.matching_paths(self.spark, f"{self.path}/[a-z]*"))
-        return [name for name in folders if name in self]
-
-    def require(self, names: Iterable[str]) -> None:
+    def read(self, names: Iterable[str]) -> Tables:
+        """The named tables; fails, naming them all, if any has not been stored."""
         missing = [name for name in names if name not in self]
         if missing:
             raise SourceError(f"The mart in {self.path} lacks {', '.join(missing)}; run the job that builds them first")
+        return {name: self[name] for name in names}
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace each named table, all at the same time."""
-        run_together(self.spark, lambda name: self.table(name).replace(tables[name], self.run_id), tables)
+    def read_all(self) -> Tables:
+        """Every table that has been stored; fails if there is none."""
+        names = [folder.rpartition("/")[2] for folder in files.matching_paths(self.spark, f"{self.path}/[a-z]*")]
+        if not names:
+            raise SourceError(f"There is no mart in {self.path}")
+        return {name: self[name] for name in names if name in self}
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return what was stored."""
         self.table(name).replace(rows, self.run_id)
         return self[name]
+
+    def store_all(self, tables: Mapping[str, DataFrame]) -> Tables:
+        """Replace several tables at the same time and return what was stored."""
+        return dict(zip(tables, run_together(self.spark, lambda name: self.store(name, tables[name]), tables)))

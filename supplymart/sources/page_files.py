@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from supplymart.sources import files
 
+# Spark plans for 4 MB per file and a page is a hundredth of that, so its splits are merged by this factor.
+_SPLITS_PER_TASK = 100
+
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per page file: ``fetch_id`` and ``city`` from its path, and its whole, unchanged ``html``."""
     files.require_path(spark, folder)
-    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.html")
+    saved = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
     city_folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-    return pages.select(
+    pages = saved.select(
         F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint").alias("fetch_id"),
         # The path is a URI, in which a plus sign is itself and not a space.
         F.url_decode(F.replace(city_folder, F.lit("+"), F.lit("%2B"))).alias("city"),
-        F.col("value").alias("html"),
+        F.col("content").cast("string").alias("html"),
     )
+    return pages.coalesce(max(pages.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism))

@@ -65,9 +65,7 @@ class StoredTable:
         versions = self._versions()
         if not versions:
             raise SourceError(f"Nothing has been stored in {self.path}")
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{versions[-1].folder}/{_MARKER}")))
-        reader = self.spark.read.format(self.file_format).schema(schema).options(basePath=self.path, **self.options)
-        return reader.load(self._live_folders(versions) or versions[-1].folder).select(schema.names)
+        return self._load(self._live_folders(versions), versions[-1])
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -105,9 +103,8 @@ class StoredTable:
 
     def written_by(self, load: str) -> DataFrame:
         """The rows that one finished load wrote."""
-        (folder,) = (version.folder for version in self._versions() if version.load == load)
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}")))
-        return self.spark.read.load(folder, self.file_format, schema, **self.options).select(schema.names)
+        (version,) = (version for version in self._versions() if version.load == load)
+        return self._load([version.folder], version)
 
     def current_folders(self) -> list[str]:
         """The folders that hold the table's rows, for tools that read the files themselves."""
@@ -124,6 +121,14 @@ class StoredTable:
     def _has_finished(self, load: str | None) -> bool:
         return load is not None and load in self.finished_loads()
 
+    def _load(self, folders: list[str], described_by: _Version) -> DataFrame:
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{described_by.folder}/{_MARKER}")))
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
+        if self.partition_by is None:
+            return reader.load(folders)
+        # Spark adds a column for each folder level below the base path, and puts them last.
+        return reader.load(folders, basePath=self.path).selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _touched_by(self, changes: DataFrame) -> DataFrame:
         if self.partition_by is None:
             return self.read()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.operators import billing, cleaning, cold_chain, current_state, fill_rate
+from supplymart.operators.orders import within_id_range
 from supplymart.periods import AS_OF, history
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.folder import SourceFolder
@@ -42,7 +43,7 @@ def stream_fill_rate_by_region(
 
     def add(lines: DataFrame, mart: Mart, load: str) -> None:
         fixed = Inputs(mart.spark, data_dir)
-        added = fill_rate.by_day_and_region(lines, fixed.orders, fixed.outlets)
+        added = fill_rate.by_day_and_region(lines, within_id_range(fixed.orders, lines), fixed.outlets)
         mart.table("daily_fill_rate").merge(added, current_state.combine_daily_fill, load)
 
     lines = cleaning.quantities_to_eaches(_stream(spark, data_dir, "order_lines", pace))
@@ -50,7 +51,9 @@ def stream_fill_rate_by_region(
     return mart["daily_fill_rate"]
 
 
-def stream_route_lateness(spark: SparkSession, data_dir: str, mart_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_route_lateness(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep weekly lateness and OTIF per route. A late record counts in its own week and a resent one not at all."""
     mart = Mart(spark, mart_dir)
 
@@ -60,7 +63,8 @@ def stream_route_lateness(spark: SparkSession, data_dir: str, mart_dir: str | No
         changes = current_state.route_week_changes(counted.written_by(load))
         mart.table("route_weeks").merge(changes, current_state.combine_route_weeks, load)
 
-    run_into_mart(current_state.route_trips(_stream(spark, data_dir, "deliveries", pace)), mart, "route_weeks", add, pace)
+    trips = current_state.route_trips(_stream(spark, data_dir, "deliveries", pace))
+    run_into_mart(trips, mart, "route_weeks", add, pace)
     return mart["route_weeks"].drop("month")
 
 
@@ -72,7 +76,7 @@ def stream_cold_chain_alerts(
 
     def alert(deliveries: DataFrame, mart: Mart, load: str) -> None:
         fixed = Inputs(mart.spark, data_dir)
-        alerts = cold_chain.excursion_alerts(deliveries, fixed["order_lines"], fixed.products)
+        alerts = cold_chain.excursion_alerts(deliveries, within_id_range(fixed.lines, deliveries), fixed.products)
         mart.table("cold_chain_alerts").insert_new(alerts, load, key=["delivery_id"])
 
     run_into_mart(_stream(spark, data_dir, "deliveries", pace), mart, "cold_chain_alerts", alert, pace)

@@ -49,7 +49,7 @@ ALWAYS_HAVE_ROWS = (
 
 @pytest.fixture(scope="module")
 def roughened(tiny, tmp_path_factory) -> str:
-    """The smallest tables, deliberately damaged: nulls anywhere, repeated rows, and keys that hold a third of a table."""
+    """The smallest tables, deliberately damaged: nulls anywhere, repeated rows, and hot keys."""
     folder, chance = tmp_path_factory.mktemp("roughened"), random.Random(7)
     for name in SOURCE_SCHEMAS:
         table = pq.read_table(f"{tiny}/{name}.parquet")

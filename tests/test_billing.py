@@ -46,7 +46,14 @@ def test_only_one_complete_json_object_is_a_page(spark):
 def test_a_bad_field_or_record_spoils_nothing_else(spark):
     day = {"invoice_date": "2026-06-30"}
     records = [
-        {**day, "amount": "much", "service_date": "2026-02-30", "status": "PAID", "created_at_utc": "soon", "tax": {"amount": 1}},
+        {
+            **day,
+            "amount": "much",
+            "service_date": "2026-02-30",
+            "status": "PAID",
+            "created_at_utc": "soon",
+            "tax": {"amount": 1},
+        },
         5,
         None,
         {"invoice_date": "2026-07-01"},

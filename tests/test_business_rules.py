@@ -28,7 +28,10 @@ def outlets(spark):
 
 @pytest.fixture(scope="module")
 def orders(spark):
-    rows = [{"order_id": key, "outlet_id": key, "order_status": "OPEN", "order_date": date(2026, 3, key)} for key in range(1, 5)]
+    rows = [
+        {"order_id": key, "outlet_id": key, "order_status": "OPEN", "order_date": date(2026, 3, key)}
+        for key in range(1, 5)
+    ]
     return source(spark, "outlet_orders", rows)
 
 
@@ -48,9 +51,13 @@ def test_city_aliases_replace_whole_values_only(spark):
 
 def test_only_exact_units_convert_to_eaches(spark):
     units = [("CASE", 12), ("EACH", None), ("KG", 12), ("CASE", None), ("case", 12), ("CASE", 0)]
-    rows = [{"order_line_id": n, "qty_uom": u, "case_pack_at_order": p, "ordered_qty": 3} for n, (u, p) in enumerate(units)]
+    rows = [
+        {"order_line_id": n, "qty_uom": u, "case_pack_at_order": p, "ordered_qty": 3} for n, (u, p) in enumerate(units)
+    ]
     converted = cleaning.quantities_to_eaches(source(spark, "order_lines", rows))
-    assert [eaches for _, eaches in tuples(converted, "order_line_id", "ordered_eaches")] == [36, 3, None, None, None, 0]
+    assert [eaches for _, eaches in tuples(converted, "order_line_id", "ordered_eaches")] == [
+        36, 3, None, None, None, 0
+    ]
 
 
 def test_partner_orders_keep_their_clock_and_gain_a_local_time(spark):
@@ -76,7 +83,9 @@ def test_worst_outlets_print_exact_halves_to_even(spark, orders, outlets):
 
 def test_otif_boundaries(spark, orders, outlets):
     trips = [("DELIVERED", 0), ("DELIVERED", 60), ("DELIVERED", 61), ("DELIVERED", None), ("PARTIAL", 0)]
-    rows = [{"delivery_id": n, "order_id": 1, "delivery_status": s, "delay_minutes": d} for n, (s, d) in enumerate(trips)]
+    rows = [
+        {"delivery_id": n, "order_id": 1, "delivery_status": s, "delay_minutes": d} for n, (s, d) in enumerate(trips)
+    ]
     regions = source(spark, "regions", [{"region_id": 1, "region_name": "North"}])
     otif = timeliness.otif_by_region(source(spark, "deliveries", rows), orders, outlets, regions)
     assert_rows(otif, [(1, "North", 5, 2, 0.4, 0.2)])
@@ -92,7 +101,9 @@ def test_a_route_needs_ten_deliveries_and_late_means_over_two_hours(spark):
 def test_one_chilled_line_makes_one_chilled_delivery(spark):
     products = source(spark, "products", [{"product_id": 1, "is_chilled": 1}, {"product_id": 2}])
     lines = lines_of(spark, (1, 1, 1, 1), (1, 2, 1, 1), (2, 2, 1, 1), (3, 99, 1, 1), (None, 1, 1, 1))
-    trips = source(spark, "deliveries", [{"order_id": key, "temperature_excursion_flag": 1} for key in (1, 2, 3, 4, None)])
+    trips = source(
+        spark, "deliveries", [{"order_id": key, "temperature_excursion_flag": 1} for key in (1, 2, 3, 4, None)]
+    )
     assert_rows(cold_chain.excursion_rates(trips, lines, products), [(0, 1, 1, 100.0), (1, 1, 1, 100.0)])
 
 
@@ -105,7 +116,9 @@ def test_fuel_proxy_shows_the_cost_per_line_and_once(spark):
 @pytest.mark.parametrize(("costs", "basis"), [([Decimal(5), None], "billed"), ([None, None], "proxy"), (None, "proxy")])
 def test_freight_falls_back_only_when_no_warehouse_was_billed(spark, costs, basis):
     shape = "warehouse_id bigint, {} decimal(28,2), total_delivered_eaches bigint"
-    billed = costs and frame(spark, shape.format("total_freight_cost_inr"), [(n, cost, 2) for n, cost in enumerate(costs)])
+    billed = costs and frame(
+        spark, shape.format("total_freight_cost_inr"), [(n, cost, 2) for n, cost in enumerate(costs)]
+    )
     proxy = frame(spark, shape.format("total_fuel_cost_inr"), [(0, Decimal(9), 2)])
     assert set(tuples(freight.best_available_cost(billed, proxy), "cost_basis")) == {(basis,)}
 
@@ -113,7 +126,12 @@ def test_freight_falls_back_only_when_no_warehouse_was_billed(spark, costs, basi
 def windows(spark, *spans):
     """Price windows of product 1 from (first day, last day) in March 2026."""
     rows = [
-        {"price_history_id": n, "product_id": 1, "effective_from": a and date(2026, 3, a), "effective_to": b and date(2026, 3, b)}
+        {
+            "price_history_id": n,
+            "product_id": 1,
+            "effective_from": a and date(2026, 3, a),
+            "effective_to": b and date(2026, 3, b),
+        }
         for n, (a, b) in enumerate(spans, 1)
     ]
     return source(spark, "product_price_history", rows)
@@ -175,7 +193,9 @@ def test_near_expiry_uses_each_warehouses_latest_count(spark):
         (2, date(2026, 4, 1), 2, None, 6),
     ]
     shape = "warehouse_id bigint, snapshot_date date, product_id bigint, expiry_date date, on_hand_eaches bigint"
-    products = source(spark, "products", [{"product_id": n, "list_price_inr": Decimal(10), "is_chilled": n % 2} for n in (1, 2)])
+    products = source(
+        spark, "products", [{"product_id": n, "list_price_inr": Decimal(10), "is_chilled": n % 2} for n in (1, 2)]
+    )
     warehouses = source(spark, "warehouses", [{"warehouse_id": n} for n in (1, 2, 3)])
     stock = inventory.near_expiry_stock(frame(spark, shape, batches), products, warehouses)
     assert tuples(stock.drop("warehouse_code", "warehouse_name")) == [
@@ -189,5 +209,7 @@ def test_presentation(spark):
     row = (2, 0.6125, 2.675, datetime(2026, 3, 8, 2, 30, 5, 999), ["a", "b"])
     rows = frame(spark, "region_id bigint, rate double, cost double, at timestamp_ntz, tags array<string>", [row])
     shown = presentation.format_report(presentation.flatten_for_export(rows), ["rate"], ["cost"], {"rate": "Rate %"})
-    assert shown.first().asDict() == {"region_id": 2, "Rate %": 61.2, "cost": 2.68, "at": "2026-03-08 02:30:05", "tags": "a, b"}
+    assert shown.first().asDict() == {
+        "region_id": 2, "Rate %": 61.2, "cost": 2.68, "at": "2026-03-08 02:30:05", "tags": "a, b"
+    }
     assert [presentation.in_region(rows, region).count() for region in (None, 1, 2)] == [1, 0, 1]

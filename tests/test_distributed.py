@@ -74,19 +74,25 @@ def test_chains_are_followed_alike_in_one_task_and_by_doubling(spark, max_links_
     links = [(1, node, node == order[0], following) for node, following in zip(order, [*order[1:], order[100]])]
     links += [(1, 1000 + n, False, order[n]) for n in range(50)]
     links += [(2, 2000, True, 2001), (2, 2001, False, None), (2, 2002, False, 2000), (3, 3000, False, 3000)]
-    reached = graphs.follow_chains(frame(spark, "chain int, node bigint, is_start boolean, successor bigint", links), max_links_per_task)
+    reached = graphs.follow_chains(
+        frame(spark, "chain int, node bigint, is_start boolean, successor bigint", links), max_links_per_task
+    )
     assert tuples(reached) == [(node,) for node in sorted([*order, 2000, 2001])]
 
 
 def test_lookup_matches_nulls_only_on_request(spark):
-    facts, per_key = frame(spark, "k int", [(1,), (None,)]), frame(spark, "k int, v string", [(1, "one"), (None, "null")])
+    facts, per_key = frame(spark, "k int", [(1,), (None,)]), frame(
+        spark, "k int, v string", [(1, "one"), (None, "null")]
+    )
     assert tuples(lookup(facts, per_key, "k", "left")) == [(None, None), (1, "one")]
     assert tuples(lookup(facts, per_key, "k", nulls_match=True)) == [(None, "null"), (1, "one")]
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_lookup_splits_a_hot_key_that_a_plain_join_cannot(spark, hot_key):
-    facts = spark.range(150_000, numPartitions=8).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS k", "md5(string(id)) AS v")
+    facts = spark.range(150_000, numPartitions=8).selectExpr(
+        f"IF(id % 3 = 0, {hot_key}, id) AS k", "md5(string(id)) AS v"
+    )
     per_key = facts.groupBy("k").count()
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" not in final_plan(facts.join(per_key, "k", "left").agg(F.max("v"), F.max("count")))

@@ -24,7 +24,8 @@ def area_under_roc(scored, outcome: str, probability: str) -> float:
 
 def test_delay_percentiles_are_within_their_rank_error(spark, medium):
     _, exact = run_sql(
-        """SELECT CASE WHEN grouping(warehouse_id) = 0 THEN 'warehouse' WHEN grouping(route_id) = 0 THEN 'route' ELSE 'network' END,
+        """SELECT CASE WHEN grouping(warehouse_id) = 0 THEN 'warehouse'
+                       WHEN grouping(route_id) = 0 THEN 'route' ELSE 'network' END,
                   coalesce(warehouse_id, route_id), list_sort(list(delay_minutes))
            FROM deliveries WHERE delay_minutes IS NOT NULL GROUP BY GROUPING SETS ((), (warehouse_id), (route_id))""",
         medium,
@@ -78,10 +79,14 @@ def test_scored_deliveries_outcomes_and_partitioning_do_not_move_any_probability
 
 def test_a_scorecard_credits_the_input_that_matters(spark):
     rows = spark.range(20_000).selectExpr(
-        "pmod(hash(id, 1), 4) AS cause", "pmod(hash(id, 2), 2000) AS noise", "pmod(hash(id, 3), 10) < 1 + 2 * cause AS outcome"
+        "pmod(hash(id, 1), 4) AS cause",
+        "pmod(hash(id, 2), 2000) AS noise",
+        "pmod(hash(id, 3), 10) < 1 + 2 * cause AS outcome",
     )
-    model = fit_scorecard(rows, {"cause": F.col("cause"), "noise": F.col("noise"), "constant": F.lit(1)}, "outcome")
-    summary = {name: (levels, size) for name, levels, size in tuples(model.summary(), "input", "levels", "contribution")}
+    model = fit_scorecard(rows, {"cause": "cause", "noise": "noise", "constant": "1"}, "outcome")
+    summary = {
+        name: (levels, size) for name, levels, size in tuples(model.summary(), "input", "levels", "contribution")
+    }
     assert summary["cause"][0] == 4 and summary["cause"][1] > 1
     assert summary["noise"][1] < 0.1 and summary["constant"][1] < 0.01
     unseen = model.score(frame(spark, "cause int, noise int", [(3, None), (99, -1)]), "p")
@@ -90,14 +95,15 @@ def test_a_scorecard_credits_the_input_that_matters(spark):
 
 @pytest.mark.parametrize("history", [[], [(1, False), (2, False)]])
 def test_a_scorecard_without_both_outcomes_gives_the_base_rate(spark, history):
-    model = fit_scorecard(frame(spark, "x int, outcome boolean", history), {"x": F.col("x")}, "outcome")
+    model = fit_scorecard(frame(spark, "x int, outcome boolean", history), {"x": "x"}, "outcome")
     assert_rows(model.score(frame(spark, "x int", [(1,)]), "p"), [(1, 0.5 / (len(history) + 1))])
 
 
 def test_forecast_keeps_up_with_the_baseline(spark, medium):
     _, expected = run_sql(
         """WITH daily AS (
-               SELECT category, order_date, ordered_qty * CASE qty_uom WHEN 'EACH' THEN 1 WHEN 'CASE' THEN case_pack_at_order END AS n
+               SELECT category, order_date,
+                      ordered_qty * CASE qty_uom WHEN 'EACH' THEN 1 WHEN 'CASE' THEN case_pack_at_order END AS n
                FROM order_lines JOIN outlet_orders USING (order_id) JOIN products USING (product_id)
                WHERE order_status <> 'CANCELLED' AND category IS NOT NULL)
            SELECT category, monday, (sum(n) FILTER (order_date BETWEEN monday AND monday + 6))::BIGINT,
@@ -107,7 +113,9 @@ def test_forecast_keeps_up_with_the_baseline(spark, medium):
     )
     forecast = predictions.category_demand_forecast(spark, medium)
     assert_rows(forecast.drop("forecast_eaches"), expected)
-    errors = forecast.selectExpr(*(f"sum(abs({guess}_eaches - actual_eaches))" for guess in ("forecast", "baseline"))).first()
+    errors = forecast.selectExpr(
+        *(f"sum(abs({guess}_eaches - actual_eaches))" for guess in ("forecast", "baseline"))
+    ).first()
     assert errors[0] <= 1.3 * errors[1]
 
 

@@ -31,7 +31,11 @@ def test_first_amount_ignores_commas_and_rounds_half_up(spark):
 
 
 def test_paise_become_exact_rupees(spark):
-    check(spark, paise_to_rupees, {"900719925474099301": Decimal("9007199254740993.01"), "-5": Decimal("-0.05"), "x": None})
+    check(
+        spark,
+        paise_to_rupees,
+        {"900719925474099301": Decimal("9007199254740993.01"), "-5": Decimal("-0.05"), "x": None},
+    )
 
 
 def test_iso_clock_keeps_the_written_time_and_rejects_everything_else(spark):
@@ -76,7 +80,9 @@ def test_minutes_between_goes_down_and_ignores_daylight_saving(spark):
 
 def test_rounded_ratio_matches_exact_fractions(spark):
     chance = random.Random(1)
-    pairs = [(Decimal(chance.randint(-(10**5), 10**5)) / 100, chance.choice([2, 4, 8, 40, -8, 7, 999])) for _ in range(500)]
+    pairs = [
+        (Decimal(chance.randint(-(10**5), 10**5)) / 100, chance.choice([2, 4, 8, 40, -8, 7, 999])) for _ in range(500)
+    ]
     pairs += [(Decimal(10**13 + 1) / 100, 2 * 10**13), (Decimal(10**13) / 100, 2 * 10**13), (Decimal("5.35"), 2)]
     rows = frame(spark, "n decimal(18,2), d bigint", [*pairs, (Decimal(1), 0), (None, 1)])
     for n, d, result in rows.select("n", "d", rounded_ratio("n", "d", 2)).collect():

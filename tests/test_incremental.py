@@ -56,14 +56,23 @@ def test_shuffled_batches_resent_files_and_a_crash_change_nothing(spark, tiny, t
 def test_an_order_has_exactly_ninety_six_hours(spark, tmp_path):
     placed = datetime(2026, 3, 6, 12)
     due = placed + timedelta(hours=96)
-    orders = [{"order_id": n, "order_status": "OPEN", "recorded_at": placed + timedelta(days=n // 5)} for n in range(1, 6)]
-    arrivals = [(1, "DELIVERED", due), (2, "PARTIAL", due + timedelta(seconds=1)), (3, "FAILED", placed), (4, "PARTIAL", datetime(2020, 1, 1))]
+    orders = [
+        {"order_id": n, "order_status": "OPEN", "recorded_at": placed + timedelta(days=n // 5)} for n in range(1, 6)
+    ]
+    arrivals = [
+        (1, "DELIVERED", due),
+        (2, "PARTIAL", due + timedelta(seconds=1)),
+        (3, "FAILED", placed),
+        (4, "PARTIAL", datetime(2020, 1, 1)),
+    ]
     deliveries = [dict(zip(("order_id", "delivery_status", "recorded_at"), arrival)) for arrival in arrivals]
     land(tmp_path, "outlet_orders", "all", arrow_table("outlet_orders", orders))
     land(tmp_path, "deliveries", "all", arrow_table("deliveries", deliveries))
 
     def unserved(**options):
-        return tuples(jobs.stream_undelivered_orders(spark, str(tmp_path), str(tmp_path / "mart"), **options), "order_id")
+        return tuples(
+            jobs.stream_undelivered_orders(spark, str(tmp_path), str(tmp_path / "mart"), **options), "order_id"
+        )
 
     assert unserved() == [(2,), (3,), (5,)]
     assert unserved(now=due + timedelta(hours=1)) == [(2,), (3,)]
@@ -81,7 +90,9 @@ def test_loads_may_come_twice_and_in_any_order(spark, tiny, tmp_path):
     # The upserts are safe even against a repeat that comes under a new number.
     incremental.merge_responses(mart, 9, responses[0])
     incremental.merge_sightings(mart, 9, sightings[0])
-    for job in (incremental.incremental_mart_refresh, incremental.invoice_status_upsert, incremental.listing_latest_upsert):
+    for job in (
+        incremental.incremental_mart_refresh, incremental.invoice_status_upsert, incremental.listing_latest_upsert
+    ):
         assert_agrees_with_sql(job(spark, tiny, mart.path), job, tiny)
     assert mart.table("monthly_fill_rate").finished_loads() == ["load-3", "load-1", "load-2"]
 

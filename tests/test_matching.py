@@ -10,16 +10,22 @@ from tests.support import assert_rows, each, frame, source, tuples
 
 def catalogue(spark, *names, brand="Acme", mrp=Decimal(100)):
     shared = {"brand": brand, "pack_size_value": 400.0, "pack_size_uom": "g", "mrp_inr": mrp}
-    return source(spark, "products", ({"product_id": n, "product_name": name, **shared} for n, name in enumerate(names, 1)))
+    return source(
+        spark, "products", ({"product_id": n, "product_name": name, **shared} for n, name in enumerate(names, 1))
+    )
 
 
 def sightings(spark, *rows):
     defaults = {"city": "mumbai", "title_raw": "Acme Oats 400g", "pack_size_raw": "400 g"}
-    return source(spark, "competitor_listings", ({**defaults, "listing_id": f"{n:04}", **row} for n, row in enumerate(rows)))
+    return source(
+        spark, "competitor_listings", ({**defaults, "listing_id": f"{n:04}", **row} for n, row in enumerate(rows))
+    )
 
 
 def test_clean_title(spark):
-    raw = ["Pack of 2 COMBO Acme \xa0Oats 400g (new)", "Combos |Best Before 6M-\tFamily Pack", "Écombo Pack  of 2", None]
+    raw = [
+        "Pack of 2 COMBO Acme \xa0Oats 400g (new)", "Combos |Best Before 6M-\tFamily Pack", "Écombo Pack  of 2", None
+    ]
     assert each(spark, raw, titles.clean_title) == ["Acme Oats 400g", "Combos", "Écombo Pack of 2", ""]
 
 
@@ -38,7 +44,9 @@ def test_pack_size_falls_back_to_the_last_size_in_the_title(spark):
 
 def test_the_longest_brand_that_starts_the_title_wins(spark):
     products = source(spark, "products", [{"brand": brand} for brand in ("Acme", "ACME", "Acme Gold", "Délice", None)])
-    worded = frame(spark, "title_clean string", [("acme gold tea",), ("AcmeValley",), ("Acm",), ("Delice",), ("Acme",), ("",)])
+    worded = frame(
+        spark, "title_clean string", [("acme gold tea",), ("AcmeValley",), ("Acm",), ("Delice",), ("Acme",), ("",)]
+    )
     assert dict(tuples(titles.with_brand(worded, products))) == {
         "acme gold tea": "ACME GOLD",
         "AcmeValley": "ACME",
@@ -48,7 +56,9 @@ def test_the_longest_brand_that_starts_the_title_wins(spark):
 
 
 def test_every_listing_gets_one_outcome(spark):
-    listings = sightings(spark, {}, {}, {"title_raw": None}, {"pack_size_raw": "0.4 kg"}, {"title_raw": "Acme " + "z" * 35})
+    listings = sightings(
+        spark, {}, {}, {"title_raw": None}, {"pack_size_raw": "0.4 kg"}, {"title_raw": "Acme " + "z" * 35}
+    )
     matched = matching.match_listings(listings, catalogue(spark, None, "Acme Oats 400g", "ACME OATS 400G"))
     assert [row[1:] for row in tuples(matched, "listing_id", "matched_product_id", "match_score", "match_reason")] == [
         (2, 1.0, "fuzzy_tiebreak_among_3_candidates"),
@@ -69,9 +79,15 @@ def test_a_score_of_exactly_the_threshold_matches(spark):
 
 def test_the_best_of_very_many_candidates_equals_brute_force(spark):
     chance = random.Random(3)
-    names, worded = (["ACME " + "".join(chance.choices("ABCD ", k=chance.randint(0, 9))) + "X" for _ in range(n)] for n in (700, 40))
-    matched = matching.match_listings(sightings(spark, *({"title_raw": title} for title in worded)), catalogue(spark, *names))
-    for title, product, score, candidates in tuples(matched, "title_raw", "matched_product_id", "best_score", "candidates"):
+    names, worded = (
+        ["ACME " + "".join(chance.choices("ABCD ", k=chance.randint(0, 9))) + "X" for _ in range(n)] for n in (700, 40)
+    )
+    matched = matching.match_listings(
+        sightings(spark, *({"title_raw": title} for title in worded)), catalogue(spark, *names)
+    )
+    for title, product, score, candidates in tuples(
+        matched, "title_raw", "matched_product_id", "best_score", "candidates"
+    ):
         scores = [difflib.SequenceMatcher(None, " ".join(title.split()), name).ratio() for name in names]
         assert (product, score, candidates) == (scores.index(max(scores)) + 1, max(scores), len(names))
 
@@ -87,9 +103,21 @@ def test_an_mrp_must_be_more_than_a_tenth_off_to_be_flagged(spark):
 
 
 def test_implausible_prices_give_the_first_reason_that_applies(spark):
-    seen = [("a", 0, 10), ("b", 21, 10), ("b", 20, 10), ("c", 10, None), ("c", 12, None), ("c", 13, 0), ("c", 26, None), (None, 99, None)]
-    rows = ({"listing_id": key, "price_inr": Decimal(p), "mrp_inr": None if m is None else Decimal(m)} for key, p, m in seen)
-    assert tuples(price_gaps.implausible_prices(sightings(spark, *rows)), "price_inr", "median_price_inr", "reason") == [
+    seen = [
+        ("a", 0, 10),
+        ("b", 21, 10),
+        ("b", 20, 10),
+        ("c", 10, None),
+        ("c", 12, None),
+        ("c", 13, 0),
+        ("c", 26, None),
+        (None, 99, None),
+    ]
+    rows = (
+        {"listing_id": key, "price_inr": Decimal(p), "mrp_inr": None if m is None else Decimal(m)} for key, p, m in seen
+    )
+    implausible = price_gaps.implausible_prices(sightings(spark, *rows))
+    assert tuples(implausible, "price_inr", "median_price_inr", "reason") == [
         (0, None, "not_positive"),
         (21, None, "off_mrp"),
         (26, 12.5, "off_history"),
@@ -107,7 +135,11 @@ def test_title_search_finds_exactly_what_brute_force_finds(spark):
         (title, product, shared / either)
         for title in set(texts)
         for product, name in enumerate(names, 1)
-        if (shared := len(grams(title) & grams(name))) and 10 * shared >= 6 * (either := len(grams(title) | grams(name)))
+        if (shared := len(grams(title) & grams(name))) and 10 * shared >= 6 * (
+            either := len(grams(title) | grams(name))
+        )
     ]
     assert len(expected) > 50
-    assert_rows(title_search.similar_products(frame(spark, "title string", zip(set(texts))), catalogue(spark, *names)), expected)
+    assert_rows(
+        title_search.similar_products(frame(spark, "title string", zip(set(texts))), catalogue(spark, *names)), expected
+    )

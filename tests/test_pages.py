@@ -66,7 +66,12 @@ def test_hostile_markup_does_not_fail_or_stall(spark):
 
 
 def test_entities_are_decoded_once_like_a_browser_would(spark):
-    texts = ["&#8377;5 &middot; O&#x27;Ruvi &amp;amp; &eacute;&Eacute; &#X1F600; &apos;", "R&D; a & b &unknown; &#;", "", None]
+    texts = [
+        "&#8377;5 &middot; O&#x27;Ruvi &amp;amp; &eacute;&Eacute; &#X1F600; &apos;",
+        "R&D; a & b &unknown; &#;",
+        "",
+        None,
+    ]
     assert each(spark, texts, markup.decode_entities) == [text and html.unescape(text) for text in texts]
 
 
@@ -76,7 +81,8 @@ def test_identity_fields(spark):
         cards.with_identity,
         ["title_raw", "product_url", "retailer", "pack_size_raw", "category"],
         '<strong>no</strong><a><img></a><a href="/2"><strong>&nbsp;Tea <i>&amp;</i> Buns </strong></a>',
-        """<a data-href="x" href='/p?a=1&amp;b=2'><strong></strong></a><div class="muted">A &middot; <b>1 g</b>&middot;C·D</div>""",
+        """<a data-href="x" href='/p?a=1&amp;b=2'><strong></strong></a>"""
+        '<div class="muted">A &middot; <b>1 g</b>&middot;C·D</div>',
         '<div class="small muted">A·x . 1.5 l . C</div>',
         '<div class="muted">A &middot; C</div><div class="muted">A . B . C</div>',
     )
@@ -148,7 +154,9 @@ def test_quarantine_adds_the_other_cards_of_a_failing_listing_once(spark):
         return f'<div class="product-item" {listing}><span class="price">{price}</span></div>'
 
     seven, eight = 'data-listing-id="7"', 'data-listing-id="8"'
-    landed = pages(spark, ("/1", card(seven) + card(eight, 5) + card("")), ("/2", card("", 5) + card(seven, 5) + card(seven)))
+    landed = pages(
+        spark, ("/1", card(seven) + card(eight, 5) + card("")), ("/2", card("", 5) + card(seven, 5) + card(seven))
+    )
     kept = cards.quarantine(cards.extract_listings(landed), landed, sample_size=3)
     assert tuples(kept, "fetch_id", "position", "price_missing", "card_html", "in_sample") == [
         (1, 1, True, card(seven), True),

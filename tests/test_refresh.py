@@ -54,7 +54,7 @@ def test_refresh_stores_what_sql_computes(refreshed, tiny, tmp_path):
 
 
 def test_published_views_read_the_stored_tables(spark, refreshed, tiny):
-    assert len(views.publish(refreshed[0])) == 7
+    assert len(views.publish(refreshed[0].read_all())) == 7
     for view, job in {
         "fill_rate_by_outlet": service.fill_rate_by_outlet,
         "cold_chain_excursions": cold_chain.cold_chain_excursions,
@@ -115,10 +115,14 @@ def test_command_line(spark, refreshed, tiny, tmp_path, command):
     statement = "SELECT region_name FROM otif_by_region WHERE region_id = :id"
     assert command("sql", statement, "--mart", mart, "--param", "id=1", "--output", tmp_path / "out")[0] == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
-    assert "2026-01-01" in command("run", "period_completeness", "--source", tiny, "--as-of", "2026-03-31", "--rows", 99)[1]
+    assert "2026-01-01" in command(
+        "run", "period_completeness", "--source", tiny, "--as-of", "2026-03-31", "--rows", 99
+    )[1]
 
 
 def test_command_line_failures(tiny, tmp_path, command):
     status, printed = command("refresh", "--source", tmp_path / "absent", "--mart", tmp_path / "mart")
     assert status == 1 and "step 1 (core)" in printed
-    assert command("run", "otif_by_region", "--source", tiny, "--mart", tmp_path) == (1, "error: otif_by_region does not take --mart\n")
+    assert command("run", "otif_by_region", "--source", tiny, "--mart", tmp_path) == (
+        1, "error: otif_by_region does not take --mart\n"
+    )

@@ -57,7 +57,9 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table.merge(totals(spark), add_up, "nothing")
     assert tuples(table.read()) == [(None, 23), (MAY, 1), (JUNE, 12)]
     assert tuples(table.written_by("second")) == [(None, 23), (JUNE, 12)]
-    assert [Path(folder).parent.name for folder in table.current_folders() if "05-01" in folder] == ["version=00000001-table-first"]
+    assert [Path(folder).parent.name for folder in table.current_folders() if "05-01" in folder] == [
+        "version=00000001-table-first"
+    ]
 
 
 def test_inserting_skips_rows_that_are_stored(spark, table):

@@ -22,8 +22,14 @@ AWKWARD_TEXTS = [
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
-    typed = {"order_date": date(2026, 3, 8), "order_value_gross_inr": Decimal("-0.05"), "recorded_at": datetime(2026, 3, 8, 2, 30, 0, 123456)}
-    orders = source(spark, "outlet_orders", [{}, *({"order_id": 1, "created_at": text, **typed} for text in AWKWARD_TEXTS)])
+    typed = {
+        "order_date": date(2026, 3, 8),
+        "order_value_gross_inr": Decimal("-0.05"),
+        "recorded_at": datetime(2026, 3, 8, 2, 30, 0, 123456),
+    }
+    orders = source(
+        spark, "outlet_orders", [{}, *({"order_id": 1, "created_at": text, **typed} for text in AWKWARD_TEXTS)]
+    )
     regions = source(spark, "regions", ({"status": text} for text in AWKWARD_TEXTS))
     for name, rows in {"outlet_orders": orders, "regions": regions, "outlets": source(spark, "outlets", [])}.items():
         write_csv(rows, str(tmp_path / name))
@@ -35,7 +41,9 @@ def test_csv_from_another_system_with_crlf_line_ends(spark, tmp_path):
     (tmp_path / "regions.csv").write_bytes("\r\n".join([*lines, ""]).encode())
     totals = transfers.load_csv_sources(spark, str(tmp_path), str(tmp_path / "mart"), ["regions"])
     assert tuples(totals) == [("regions", 1, 1, 19)]
-    assert tuples(Mart(spark, tmp_path / "mart")["regions"]) == [(1, "N", "North, Upper", None, "", date(2020, 1, 31), "ACTIVE")]
+    assert tuples(Mart(spark, tmp_path / "mart")["regions"]) == [
+        (1, "N", "North, Upper", None, "", date(2020, 1, 31), "ACTIVE")
+    ]
 
 
 def test_csv_load_writes_nothing_if_a_table_is_missing_or_has_another_header(spark, tmp_path):
@@ -52,7 +60,9 @@ def test_pages_are_loaded_byte_for_byte(spark, tmp_path):
     for (city, fetch_id), text in saved.items():
         (tmp_path / city).mkdir()
         (tmp_path / city / f"{fetch_id}.html").write_bytes(text.encode())
-    expected = [(key, city, len(text), hashlib.sha256(text.encode()).hexdigest()) for (city, key), text in saved.items()]
+    expected = [
+        (key, city, len(text), hashlib.sha256(text.encode()).hexdigest()) for (city, key), text in saved.items()
+    ]
     assert tuples(transfers.load_page_folder(spark, str(tmp_path))) == expected
     with pytest.raises(SourceError):
         transfers.load_page_folder(spark, str(tmp_path / "absent"))
@@ -66,7 +76,9 @@ def test_unreadable_invoice_pages_are_set_aside(spark, tmp_path):
         (folder / "pages.jsonl").write_text("\n".join(lines) + "\n")
     summary = transfers.load_invoice_files(spark, str(tmp_path / "landed"), str(tmp_path / "mart"))
     assert tuples(summary) == [("2026-03", 3, 1, 6, 260), ("2026-04", 1, 1, 0, 0)]
-    assert tuples(Mart(spark, tmp_path / "mart")["quarantined_invoice_pages"]) == [("2026-03", cut_off), ("2026-04", "[]")]
+    assert tuples(Mart(spark, tmp_path / "mart")["quarantined_invoice_pages"]) == [
+        ("2026-03", cut_off), ("2026-04", "[]")
+    ]
 
 
 def test_exporting_twice_leaves_one_export(spark, tiny, tmp_path):
@@ -85,7 +97,11 @@ def test_a_database_table_is_read_in_key_ranges_and_typed(spark, monkeypatch):
         requests.append((table, *ranges))
         if not ranges:
             return frame(spark, "lowest int, highest int", [(3, 90)])
-        return frame(spark, ", ".join(f"{name} string" for name in declared_columns("regions")), [("3", *"abcd", "2020-01-31", "e")])
+        return frame(
+            spark,
+            ", ".join(f"{name} string" for name in declared_columns("regions")),
+            [("3", *"abcd", "2020-01-31", "e")],
+        )
 
     monkeypatch.setattr(DataFrameReader, "jdbc", stand_in)
     regions = read_database_table(spark, "jdbc:example://nowhere", "regions", connections=4)
