@@ -110,17 +110,20 @@ def cold_chain_returns(returns: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def excursion_alerts(deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per flagged delivery that carried chilled goods, with the value of those goods."""
-    flagged = distinct_deliveries(
-        deliveries.where("temperature_excursion_flag = 1"), "order_id", "warehouse_id", "route_id", "recorded_at"
-    )
+def flagged_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The delivery rows that had an excursion, with what an alert says about them."""
+    flagged = deliveries.where("temperature_excursion_flag = 1")
+    return flagged.select("delivery_id", "order_id", "warehouse_id", "route_id", "recorded_at")
+
+
+def value_at_risk(deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct deliveries that carried chilled goods, with the number and value of those lines."""
     at_risk = (
         lines.join(products.where("is_chilled = 1"), "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.count("*").alias("chilled_lines"), money_total("line_value_inr").alias("value_at_risk_inr"))
     )
-    return lookup(flagged, at_risk, "order_id")
+    return lookup(deliveries.distinct(), at_risk, "order_id")
 
 
 def _flags_by_order(deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -129,10 +129,13 @@ def unserved_orders(open_service: DataFrame, now: datetime | None = None) -> Dat
     return orders if now is None else orders.where(F.col("due_at") < F.lit(now.isoformat()).cast("timestamp_ntz"))
 
 
+def priced_sightings(listings: DataFrame) -> DataFrame:
+    """Which listing was seen when and at what price; rows that lack any of these are skipped."""
+    return listings.select(*LISTING_KEY, "last_seen", "price_inr").dropna()
+
+
 def lowest_daily_prices(sightings: DataFrame) -> DataFrame:
-    """Each listing's lowest price per day; sightings without an id, a date or a price are skipped."""
-    day = [*LISTING_KEY, "last_seen"]
-    return sightings.dropna(subset=[*day, "price_inr"]).groupBy(*day).agg(F.min("price_inr").alias("price_inr"))
+    return sightings.groupBy(*LISTING_KEY, "last_seen").agg(F.min("price_inr").alias("price_inr"))
 
 
 def price_moves(sightings: DataFrame) -> DataFrame:

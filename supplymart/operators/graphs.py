@@ -16,7 +16,7 @@ from supplymart.operators.shuffles import lookup
 from supplymart.workspace import checkpoint
 
 # Limits on what one task holds in memory. They decide where work runs, never what it returns.
-BATCHES_PER_CONTRACTION = 100
+BATCHES_PER_COLLAPSE = 100
 MAX_LINKS_PER_TASK = 100_000
 
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = checkpoint(_contract_locally(edges.distinct()))
+        edges = checkpoint(_collapse_locally(edges.distinct()))
         if _is_star_forest(edges):
             return edges.distinct().toDF("node", "component")
         edges = _small_star(_large_star(edges))
@@ -51,10 +51,10 @@ def follow_chains(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK
     return _walk_in_tasks(short).unionByName(_walk_by_doubling(long))
 
 
-def _contract_locally(edges: DataFrame) -> DataFrame:
-    batch_limit = BATCHES_PER_CONTRACTION
+def _collapse_locally(edges: DataFrame) -> DataFrame:
+    batch_limit = BATCHES_PER_COLLAPSE
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batch_limit)):
             table = pa.Table.from_batches(chunk)
             ends = np.concatenate([table["high"].to_numpy(), table["low"].to_numpy()])
@@ -69,7 +69,7 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
             is_leaf = nodes[root] != nodes
             yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[root][is_leaf]})
 
-    return edges.mapInArrow(contract, "high bigint, low bigint")
+    return edges.mapInArrow(collapse, "high bigint, low bigint")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

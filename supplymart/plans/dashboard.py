@@ -1,4 +1,4 @@
-"""The control tower's panels, worst first and ready to display, read from a built mart and nothing else."""
+"""The dashboard's panels, worst first and ready to display, read from a built mart and nothing else."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""A folder that holds each source table as ``NAME.parquet``, a file or a folder of files."""
+"""A folder of source tables."""
 
 from collections.abc import Iterable
 
@@ -7,27 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from supplymart.concurrency import run_together
 from supplymart.sources import files
 from supplymart.sources.schemas import SOURCE_SCHEMAS, SourceError, declared_columns
+from supplymart.sources.stored import StoredTable
 
 
 class SourceFolder:
-    """Reads tables with their declared schemas: ``SourceFolder(spark, path)["outlets"]``."""
+    """Reads tables with their declared schemas: ``SourceFolder(spark, path)["outlets"]``.
+
+    A table is ``NAME.parquet``, a file or a folder of files, or else the stored table that a CSV load left there.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self._location(table))
-
-    def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each new file once."""
-        files.require_path(self.spark, self._location(table))
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[table])
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # The file source rejects the path of a single file but accepts a glob that matches it.
-        # By default it would also skip a file that is a week older than the newest one seen.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.path}/{{{table}.parquet}}")
+        locations = self._locations(table)
+        if not locations:
+            raise SourceError(f"In {self.path}: table {table} is missing")
+        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(*locations)
+
+    def stream(self, table: str, max_files_per_batch: int) -> DataFrame:
+        """``NAME.parquet`` as a stream that picks up each new file once."""
+        files.require_path(self.spark, f"{self.path}/{table}.parquet")
+        # By default the file source would skip a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+        # It also rejects the path of a single file, but accepts a glob that matches one.
+        return reader.schema(SOURCE_SCHEMAS[table]).parquet(f"{self.path}/{{{table}.parquet}}")
 
     def require(self, tables: Iterable[str]) -> None:
         """Fail if a table or a declared column is missing; a reader would fill that column with nulls."""
@@ -36,11 +41,15 @@ class SourceFolder:
             raise SourceError(f"In {self.path}: " + "; ".join(problems))
 
     def _problem(self, table: str) -> str | None:
-        if not files.exists(self.spark, self._location(table)):
+        locations = self._locations(table)
+        if not locations:
             return f"table {table} is missing"
-        present = self.spark.read.parquet(self._location(table)).columns
+        present = self.spark.read.parquet(*locations).columns
         absent = [column for column in declared_columns(table) if column not in present]
         return f"table {table} lacks {', '.join(absent)}" if absent else None
 
-    def _location(self, table: str) -> str:
-        return f"{self.path}/{table}.parquet"
+    def _locations(self, table: str) -> list[str]:
+        plain = f"{self.path}/{table}.parquet"
+        if files.exists(self.spark, plain):
+            return [plain]
+        return StoredTable(self.spark, f"{self.path}/{table}").current_folders()

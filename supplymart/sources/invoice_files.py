@@ -1,6 +1,7 @@
 """Billing pages landed as JSON lines, one page per line, in folders named ``fetch_month=2026-03``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplymart.sources import files
 
@@ -11,4 +12,5 @@ def read_page_lines(spark: SparkSession, folder: str) -> DataFrame:
     Lines are read as text so that an unreadable one can be kept exactly as it arrived.
     """
     files.require_path(spark, folder)
-    return spark.read.schema("value string, fetch_month string").text(folder).selectExpr("fetch_month", "value AS body")
+    month = F.regexp_extract("_metadata.file_path", "/fetch_month=([^/]+)/[^/]+$", 1)
+    return spark.read.text(folder).select(month.alias("fetch_month"), F.col("value").alias("body"))

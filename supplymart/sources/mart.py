@@ -1,6 +1,6 @@
 """The mart: a folder of stored tables that the jobs write and the metric views read."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +45,7 @@ class Mart:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", PARTITION_COLUMNS.get(name))
 
-    def read(self, names: Iterable[str]) -> Tables:
+    def read(self, names: Collection[str]) -> Tables:
         """The named tables; fails, naming them all, if any has not been stored."""
         missing = [name for name in names if name not in self]
         if missing:

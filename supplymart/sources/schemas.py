@@ -1,4 +1,8 @@
-"""Declared schemas of the source tables. Money is in rupees; times carry no zone."""
+"""Declared schemas of the source tables. Money is in rupees; times carry no zone.
+
+The jobs take a table's first column to be a unique, non-null id, with three exceptions: rows that share a
+``delivery_id`` are exact copies, a ``credit_note_id`` may repeat, and competitor listings have no key at all.
+"""
 
 SOURCE_SCHEMAS = {
     "regions": """

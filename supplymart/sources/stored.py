@@ -1,9 +1,9 @@
 """Tables that a job can replace, extend or merge into, and safely run again after a stop.
 
-Spark's overwrite mode deletes before it writes, so a stopped job would leave half a table, and it
-cannot write a table that it is reading. Here every write goes to a new ``version=...`` folder
-and counts only once a marker file appears in it. Nothing is deleted; ``superseded_folders`` lists
-what a retention job may remove. A table has one writer at a time.
+Spark's overwrite mode deletes before it writes, so a stopped job would leave half a table, and it cannot write
+a table that it is reading. Here every write goes to a new ``version=...`` folder and counts only once a file of
+the same name appears in the table's ``_finished`` folder. Nothing is deleted; ``superseded_folders`` lists what
+a retention job may remove. A table has one writer at a time.
 """
 
 import json
@@ -20,8 +20,6 @@ from supplymart.sources import files
 from supplymart.sources.schemas import SourceError
 from supplymart.workspace import checkpoint
 
-_MARKER = "_schema.json"
-
 # What a version does to the versions before it.
 _REPLACES_TABLE = "table"
 _REPLACES_PARTITIONS = "partitions"
@@ -29,15 +27,18 @@ _ADDS_ROWS = "rows"
 
 
 class _Version(NamedTuple):
-    folder: str
     number: int
     effect: str
-    load: str
+    load: str | None
 
     @classmethod
-    def at(cls, folder: str) -> "_Version":
-        number, effect, load = re.search(r"/version=(\d+)-([a-z]+)-?([^/]*)$", folder).groups()
-        return cls(folder, int(number), effect, load)
+    def of(cls, path: str) -> "_Version":
+        number, effect, load = re.search(r"/version=(\d+)-([a-z]+)(?:-([^/]+))?$", path).groups()
+        return cls(int(number), effect, load)
+
+    @property
+    def name(self) -> str:
+        return f"version={self.number:08d}-{self.effect}" + (f"-{self.load}" if self.load else "")
 
 
 @dataclass(frozen=True)
@@ -67,14 +68,17 @@ class StoredTable:
             raise SourceError(f"Nothing has been stored in {self.path}")
         return self._load(self._live_folders(versions), versions[-1])
 
+    def written_by(self, load: str) -> DataFrame:
+        """The rows that one finished load wrote."""
+        (version,) = (version for version in self._versions() if version.load == load)
+        return self._load([self._folder(version)], version)
+
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. ``table.replace(table.read())`` compacts many small versions."""
         if not self._has_finished(load):
             self._write(rows, _REPLACES_TABLE, load)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str) -> None:
         """Upsert: store ``combine`` of the stored rows together with ``changes``.
 
         ``combine`` reduces rows to one per key and keeps their columns. A partitioned table reads and
@@ -101,34 +105,20 @@ class StoredTable:
             rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key or rows.columns], "left_anti")
         self._write(rows, _ADDS_ROWS, load)
 
-    def written_by(self, load: str) -> DataFrame:
-        """The rows that one finished load wrote."""
-        (version,) = (version for version in self._versions() if version.load == load)
-        return self._load([version.folder], version)
-
     def current_folders(self) -> list[str]:
         """The folders that hold the table's rows, for tools that read the files themselves."""
         return self._live_folders(self._versions())
 
     def superseded_folders(self) -> list[str]:
-        """Version folders that no read uses any more, abandoned writes included."""
+        """Version folders that no new read uses, abandoned writes included. Their loads stay recorded."""
         versions = self._versions()
         newest = versions[-1].number if versions else 0
-        live = self._live_folders(versions)
-        in_use = {*live, *(folder.rpartition("/")[0] for folder in live)}
-        return [old.folder for old in self._attempts() if old.number < newest and old.folder not in in_use]
+        in_use = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self._live_folders(versions)}
+        return [self._folder(old) for old in self._attempts() if old.number < newest and old.name not in in_use]
 
     def _has_finished(self, load: str | None) -> bool:
         return load is not None and load in self.finished_loads()
 
-    def _load(self, folders: list[str], described_by: _Version) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{described_by.folder}/{_MARKER}")))
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        if self.partition_by is None:
-            return reader.load(folders)
-        # Spark adds a column for each folder level below the base path, and puts them last.
-        return reader.load(folders, basePath=self.path).selectExpr(*(f"`{name}`" for name in schema.names))
-
     def _touched_by(self, changes: DataFrame) -> DataFrame:
         if self.partition_by is None:
             return self.read()
@@ -136,36 +126,50 @@ class StoredTable:
         partition = F.col(self.partition_by)
         return self.read().where(partition.isin(values) | (partition.isNull() & F.lit(None in values)))
 
+    def _load(self, folders: list[str], described_by: _Version) -> DataFrame:
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, self._record(described_by))))
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
+        if self.partition_by is None:
+            return reader.load(folders)
+        # Spark adds a column for each folder level below the base path, and puts them last.
+        return reader.load(folders, basePath=self.path).selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _write(self, rows: DataFrame, effect: str, load: str | None) -> None:
         if load is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
             raise ValueError(f"A load name may hold only letters, digits and _.- but got {load!r}")
-        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        folder = f"{self.path}/version={number:08d}-{effect}" + (f"-{load}" if load else "")
+        version = _Version(1 + max((attempt.number for attempt in self._attempts()), default=0), effect, load)
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
-        files.create_text(self.spark, f"{folder}/{_MARKER}", rows.schema.json())
+        rows.write.save(self._folder(version), self.file_format, partitionBy=self.partition_by, **self.options)
+        files.create_text(self.spark, self._record(version), rows.schema.json())
+
+    def _folder(self, version: _Version) -> str:
+        return f"{self.path}/{version.name}"
+
+    def _record(self, version: _Version) -> str:
+        """The file that marks a version as finished. It holds the schema, which an empty version would lack."""
+        return f"{self.path}/_finished/{version.name}.json"
 
     def _attempts(self) -> list[_Version]:
-        return [_Version.at(folder) for folder in files.matching_paths(self.spark, f"{self.path}/version=*")]
+        return [_Version.of(folder) for folder in files.matching_paths(self.spark, f"{self.path}/version=*")]
 
     def _versions(self) -> list[_Version]:
-        markers = files.matching_paths(self.spark, f"{self.path}/version=*/{_MARKER}")
-        return [_Version.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
+        records = files.matching_paths(self.spark, f"{self.path}/_finished/version=*.json")
+        return [_Version.of(record.removesuffix(".json")) for record in records]
 
     def _live_folders(self, versions: list[_Version]) -> list[str]:
         """Walk back to the last whole replacement, skipping partitions that a later version replaced."""
         live, replaced = [], set()
         for version in reversed(versions):
+            folder = self._folder(version)
             if replaced or version.effect == _REPLACES_PARTITIONS:
-                found = files.matching_paths(self.spark, f"{version.folder}/*=*")
-                partitions = {folder.rpartition("/")[2]: folder for folder in found}
-                live += [folder for name, folder in partitions.items() if name not in replaced]
+                partitions = [path.rpartition("/")[2] for path in files.matching_paths(self.spark, f"{folder}/*=*")]
+                live += [f"{folder}/{name}" for name in partitions if name not in replaced]
                 if version.effect == _REPLACES_PARTITIONS:
                     replaced.update(partitions)
             else:
-                live.append(version.folder)
+                live.append(folder)
             if version.effect == _REPLACES_TABLE:
                 break
         return live

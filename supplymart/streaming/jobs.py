@@ -47,7 +47,7 @@ def stream_fill_rate_by_region(
         mart.table("daily_fill_rate").merge(added, current_state.combine_daily_fill, load)
 
     lines = cleaning.quantities_to_eaches(_stream(spark, data_dir, "order_lines", pace))
-    run_into_mart(lines, mart, "daily_fill_rate", add, pace)
+    run_into_mart(lines.select("order_id", *fill_rate.EACHES), mart, "daily_fill_rate", add, pace)
     return mart["daily_fill_rate"]
 
 
@@ -74,12 +74,13 @@ def stream_cold_chain_alerts(
     """Raise one alert per temperature excursion on a delivery with chilled goods, with the value at risk."""
     mart = Mart(spark, mart_dir)
 
-    def alert(deliveries: DataFrame, mart: Mart, load: str) -> None:
+    def alert(flagged: DataFrame, mart: Mart, load: str) -> None:
         fixed = Inputs(mart.spark, data_dir)
-        alerts = cold_chain.excursion_alerts(deliveries, within_id_range(fixed.lines, deliveries), fixed.products)
+        alerts = cold_chain.value_at_risk(flagged, within_id_range(fixed.lines, flagged), fixed.products)
         mart.table("cold_chain_alerts").insert_new(alerts, load, key=["delivery_id"])
 
-    run_into_mart(_stream(spark, data_dir, "deliveries", pace), mart, "cold_chain_alerts", alert, pace)
+    flagged = cold_chain.flagged_deliveries(_stream(spark, data_dir, "deliveries", pace))
+    run_into_mart(flagged, mart, "cold_chain_alerts", alert, pace)
     return mart["cold_chain_alerts"]
 
 
@@ -113,7 +114,8 @@ def stream_competitor_price_changes(
         earlier = moves.read() if moves.exists() else None
         moves.replace(current_state.revise_price_moves(earlier, prices.read(), prices.written_by(load)), load)
 
-    run_into_mart(_stream(spark, data_dir, "competitor_listings", pace), mart, "price_moves", revise, pace)
+    sightings = current_state.priced_sightings(_stream(spark, data_dir, "competitor_listings", pace))
+    run_into_mart(sightings, mart, "price_moves", revise, pace)
     return mart["price_moves"]
 
 

@@ -58,8 +58,10 @@ def roughened(tiny, tmp_path_factory) -> str:
         nullable = [column for column in table.column_names[has_id:] if column not in NEVER_NULL.get(name, ())]
         hot = dict(rows[len(rows) // 2])
         for row in rows:
-            row.update({column: hot[column] for column in HOT_COLUMNS.get(name, ()) if chance.random() < 1 / 3})
-            row.update({column: None for column in nullable if chance.random() < 0.05})
+            # Seeding by the row's contents damages copies alike, so resent records stay exact copies.
+            fate = random.Random(repr(row))
+            row.update({column: hot[column] for column in HOT_COLUMNS.get(name, ()) if fate.random() < 1 / 3})
+            row.update({column: None for column in nullable if fate.random() < 0.05})
         if name in WITH_REPEATS:
             rows += chance.choices(rows, k=len(rows) // 10) + [rows[3]] * (len(rows) // 2)
         chance.shuffle(rows)

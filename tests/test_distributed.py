@@ -59,7 +59,7 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, monkeypatch):
     groups = [chain, hub, *zip(pairs[::2], pairs[1::2])]
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
     # Tasks that see only 20 edges at a time force the distributed passes to do the work.
-    monkeypatch.setattr(graphs, "BATCHES_PER_CONTRACTION", 1)
+    monkeypatch.setattr(graphs, "BATCHES_PER_COLLAPSE", 1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         assert_rows(graphs.connected_components(frame(spark, "a bigint, b bigint", edges * 2)), expected)
 

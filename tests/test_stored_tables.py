@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -37,7 +38,7 @@ def test_replacing_leaves_earlier_readers_undisturbed(spark, table):
     assert table.read().isEmpty() and table.read().dtypes == earlier.dtypes
 
 
-def test_a_write_that_stops_before_its_marker_is_invisible(spark, table, monkeypatch):
+def test_a_write_that_stops_before_it_is_recorded_is_invisible(spark, table, monkeypatch):
     table.merge(totals(spark, (MAY, 1)), add_up, "first")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(files, "create_text", lambda *_: 1 / 0)
@@ -62,6 +63,17 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     ]
 
 
+def test_retention_loses_neither_rows_nor_the_record_of_loads(spark, table):
+    loads = {"first": [(MAY, 1)], "second": [(MAY, 10), (JUNE, 2)], "third": [(JUNE, 20)]}
+    for load, rows in loads.items():
+        table.merge(totals(spark, *rows), add_up, load)
+    assert table.superseded_folders()
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    table.merge(totals(spark, *loads["first"]), add_up, "first")
+    assert tuples(table.read()) == [(MAY, 11), (JUNE, 22)]
+
+
 def test_inserting_skips_rows_that_are_stored(spark, table):
     table.insert_new(totals(spark, (MAY, 1), (MAY, 1), (None, None)), "first")
     table.insert_new(totals(spark, (MAY, 1), (MAY, 2), (None, None), (JUNE, 1)), "second")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameReader
 
 from supplymart.plans import transfers
 from supplymart.sources.csv_files import read_csv, write_csv
+from supplymart.sources.folder import SourceFolder
 from supplymart.sources.jdbc import read_database_table
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import SourceError, declared_columns
@@ -41,7 +42,7 @@ def test_csv_from_another_system_with_crlf_line_ends(spark, tmp_path):
     (tmp_path / "regions.csv").write_bytes("\r\n".join([*lines, ""]).encode())
     totals = transfers.load_csv_sources(spark, str(tmp_path), str(tmp_path / "mart"), ["regions"])
     assert tuples(totals) == [("regions", 1, 1, 19)]
-    assert tuples(Mart(spark, tmp_path / "mart")["regions"]) == [
+    assert tuples(SourceFolder(spark, tmp_path / "mart")["regions"]) == [
         (1, "N", "North, Upper", None, "", date(2020, 1, 31), "ACTIVE")
     ]
 
@@ -56,7 +57,7 @@ def test_csv_load_writes_nothing_if_a_table_is_missing_or_has_another_header(spa
 
 
 def test_pages_are_loaded_byte_for_byte(spark, tmp_path):
-    saved = {("navi mumbai+", 1): "﻿ <p>₹\r\n</p>\n\n", ("none", 2): "same", ("delhi", 30): "same"}
+    saved = {("navi mumbai+", 1): "\ufeff <p>₹\r\n</p>\n\n", ("none", 2): "same", ("delhi", 30): "same"}
     for (city, fetch_id), text in saved.items():
         (tmp_path / city).mkdir()
         (tmp_path / city / f"{fetch_id}.html").write_bytes(text.encode())
@@ -85,7 +86,7 @@ def test_exporting_twice_leaves_one_export(spark, tiny, tmp_path):
     first, second = (tuples(transfers.flat_mart_export(spark, tiny, str(tmp_path))) for _ in range(2))
     assert first == second
     (folder,) = transfers.delivery_export(spark, str(tmp_path)).current_folders()
-    months = {path.parent.name for path in Path(folder.removeprefix("file:")).glob("*/*.csv")}
+    months = {path.parent.name for path in Path(folder).glob("*/*.csv")}
     assert months == {f"export_month={row[-1]}" for row in first}
 
 
