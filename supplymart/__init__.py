@@ -1,6 +1,6 @@
 """Supply-chain analytics for a grocery distributor, on Apache Spark.
 
-``functions``  column expressions (text, times, units, HTML, JSON)
+``functions``  column expressions (numbers, text, times, units, HTML, similarity)
 ``operators``  DataFrame-in, DataFrame-out cleaning rules, metrics and audits
 ``sources``    readers for raw inputs and the stored tables that jobs write
 ``plans``      whole reports and batch jobs over a folder of source tables

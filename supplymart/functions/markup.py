@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # An element with tags of its own name nested deeper than this is treated as if it were never closed.
 MAX_NESTING = 24
 
-_QUOTED = r""""[^"]*+"|'[^']*+'"""
-_TAG_REST = rf"(?:[^<>=]++|=\s*+(?:{_QUOTED})?+)*+>"
+_QUOTED = r""""[^"]*"|'[^']*'"""
+_TAG_REST = rf"(?:[^<>=]+|=\s*+(?:{_QUOTED})?+)*+>"
 _ATTRIBUTE = rf"[^\s<>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s<>]*+))?+\s*+"
 _HIDDEN = r"<(?:!--.*?(?:-->|\z)|s(?:cript|tyle)[\s>].*?(?:</s(?:cript|tyle)\s*>|\z))"
 _PIECE_BREAK = "\x00"
@@ -46,7 +46,7 @@ def elements(html: Column | str, tag: str, css_class: str | None = None, having:
     """
     opening = _opening_tag(tag, css_class, having)
     name = rf"{tag}[\s/>]"
-    other = rf"[^<]++|{_HIDDEN}|<(?!/?{name})"
+    other = rf"[^<]+|{_HIDDEN}|<(?!/?{name})"
     to_closing_tag = rf"(?:{other})*+</{tag}\s*>"
     for _ in range(MAX_NESTING):
         to_closing_tag = rf"(?:{other}|<{name}{to_closing_tag})*+</{tag}\s*>"
@@ -101,7 +101,7 @@ def _opening_tag(tag: str, css_class: str | None = None, having: str | None = No
 
 def _up_to(tag: str) -> str:
     """Everything before the next visible match of ``tag``, or before the end."""
-    return rf"(?:[^<]++|{_HIDDEN}|(?!{tag})<)*+"
+    return rf"(?:[^<]+|{_HIDDEN}|(?!{tag})<)*+"
 
 
 def _find_all(html: Column | str, opening: str, rest: str) -> Column:

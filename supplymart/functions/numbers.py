@@ -1,11 +1,13 @@
 """Sums, ratios and money. A null or zero divisor gives null, whatever the session's ANSI mode."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
-PAISE_PER_RUPEE = 100
+RUPEES_PER_PAISA = Decimal("0.01")
 
 
 def as_column(value: Column | str) -> Column:
@@ -32,7 +34,7 @@ def money_total_or_zero(value: Column | str) -> Column:
 
 def paise_to_rupees(paise: Column | str) -> Column:
     """Exact rupees from a number of paise or its text; null if it is unreadable."""
-    return (as_column(paise).try_cast("decimal(24,4)") / PAISE_PER_RUPEE).try_cast(MONEY)
+    return (as_column(paise).try_cast("decimal(24,4)") * RUPEES_PER_PAISA).try_cast(MONEY)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions import times
-from supplymart.functions.envelopes import open_envelope, record_fields
 from supplymart.functions.numbers import paise_to_rupees
+from supplymart.operators.envelopes import open_envelopes
 from supplymart.operators.graphs import follow_chains
 from supplymart.operators.presentation import LIST_SEPARATOR
 from supplymart.operators.shuffles import lookup, spread
@@ -21,16 +21,16 @@ from supplymart.workspace import checkpoint
 INVOICE_KEYS = ("invoices", "results", "data")
 CARRIER_KEYS = ("carriers", "results", "data")
 
-# Dates and numbers are read as text and typed afterwards, so that each is checked strictly.
-INVOICE_SCHEMA = """
+# Amounts are in paise. Dates are read as text, because Spark's JSON reader would accept a bare year as one.
+INVOICE_RECORD = """struct<
     invoice_id string, carrier_id string, carrier_name string, warehouse_code string, route_code string,
-    invoice_date string, service_date string, status string, amount string, currency string,
-    detention_charge string, fuel_surcharge_pct string, distance_km string, weight_kg string,
-    temperature_controlled string, created_at_utc string
-"""
-CARRIER_SCHEMA = """
+    invoice_date string, service_date string, status string, amount bigint, currency string,
+    detention_charge bigint, fuel_surcharge_pct double, distance_km double, weight_kg double,
+    temperature_controlled boolean, created_at_utc string
+>"""
+CARRIER_RECORD = """struct<
     carrier_id string, name string, mode string, reefer_capable boolean, sla_hours int, regions array<string>
-"""
+>"""
 
 INVOICE_FACT_COLUMNS = (
     "response_id",
@@ -53,33 +53,28 @@ def arrival_order() -> Column:
     return F.struct("fetched_at", "response_id", "position")
 
 
-def open_invoice_pages(bodies: DataFrame) -> DataFrame:
+def open_invoice_pages(bodies: DataFrame, record_type: str = INVOICE_RECORD) -> DataFrame:
     """Add ``readable``, ``records`` and ``next_cursor`` to rows that have a ``body``."""
-    return bodies.select("*", open_envelope("body", INVOICE_KEYS, ["next_cursor"]))
+    return open_envelopes(bodies, "body", record_type, INVOICE_KEYS, ["next_cursor"])
 
 
-def invoice_pages(responses: DataFrame) -> DataFrame:
-    """The invoice responses that succeeded, opened."""
+def invoice_pages(responses: DataFrame, record_type: str = INVOICE_RECORD) -> DataFrame:
+    """The invoice responses that succeeded, opened. With ``record_type="string"`` records stay raw JSON."""
     answered = responses.where("endpoint = 'freight_invoices' AND http_status = 200")
-    return open_invoice_pages(spread(answered, "response_id"))
+    return open_invoice_pages(spread(answered, "response_id"), record_type)
 
 
 def invoices_on(pages: DataFrame, *page_columns: str) -> DataFrame:
     """One typed row per record of opened pages, in rupees and local time, with its 1-based ``position``."""
-    records = pages.select(*page_columns, F.posexplode_outer("records")).where("pos IS NOT NULL")
-    fields = records.select(*page_columns, F.expr("pos + 1 AS position"), record_fields("col", INVOICE_SCHEMA))
+    records = pages.selectExpr(*page_columns, "posexplode_outer(records)").where("pos IS NOT NULL")
     stated_offset = F.coalesce(times.iso_offset_minutes("created_at_utc"), F.lit(0))
-    return fields.withColumns(
+    return records.selectExpr(*page_columns, "pos + 1 AS position", "col.*").withColumns(
         {
             "invoice_date": times.iso_date("invoice_date"),
             "service_date": times.iso_date("service_date"),
             "amount_inr": paise_to_rupees("amount"),
             "detention_charge_inr": paise_to_rupees("detention_charge"),
             "created_at_ist": times.to_local_clock(times.iso_clock("created_at_utc"), stated_offset),
-            "temperature_controlled": F.expr("try_cast(temperature_controlled AS boolean)"),
-            "fuel_surcharge_pct": F.expr("try_cast(fuel_surcharge_pct AS double)"),
-            "distance_km": F.expr("try_cast(distance_km AS double)"),
-            "weight_kg": F.expr("try_cast(weight_kg AS double)"),
         }
     )
 
@@ -108,9 +103,9 @@ def carriers(responses: DataFrame) -> DataFrame:
     regions = F.array_join("regions", LIST_SEPARATOR).alias("regions")
     details = F.struct("name", "mode", "reefer_capable", "sla_hours", regions)
     return (
-        answered.select("fetched_at", "response_id", open_envelope(enveloped, CARRIER_KEYS))
-        .select("fetched_at", "response_id", F.posexplode("records").alias("position", "record"))
-        .select("*", record_fields("record", CARRIER_SCHEMA))
+        open_envelopes(answered, enveloped, CARRIER_RECORD, CARRIER_KEYS)
+        .selectExpr("fetched_at", "response_id", "posexplode_outer(records) AS (position, record)")
+        .selectExpr("*", "record.*")
         .where("carrier_id IS NOT NULL")
         .groupBy("carrier_id")
         .agg(F.max_by(details, arrival_order()).alias("latest"), F.count("*").alias("times_listed"))
@@ -121,7 +116,8 @@ def carriers(responses: DataFrame) -> DataFrame:
 def field_profile(responses: DataFrame) -> DataFrame:
     """Every top-level envelope and record field that the feed has sent, how often and between which times."""
     envelope_then_records = F.array_prepend("records", F.col("body"))
-    objects = invoice_pages(responses).where("readable").select("fetched_at", F.posexplode(envelope_then_records))
+    pages = invoice_pages(responses, record_type="string").where("readable")
+    objects = pages.select("fetched_at", F.posexplode(envelope_then_records))
     fields = objects.selectExpr(
         "IF(pos = 0, 'envelope', 'record') AS level",
         "explode(from_json(col, 'map<string, string>')) AS (field, value)",
@@ -141,7 +137,7 @@ def walk_cursors(responses: DataFrame) -> DataFrame:
     Of several landings of one page the last counts. ``resume_cursor`` is where a broken pull goes on.
     """
     pages = checkpoint(
-        invoice_pages(responses)
+        invoice_pages(responses, record_type="struct<invoice_id string>")
         .where("readable")
         .groupBy("pull_id", "request_cursor")
         .agg(F.expr("max(struct(response_id AS node, next_cursor, array_size(records) AS invoices)) AS last"))

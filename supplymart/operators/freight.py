@@ -190,8 +190,7 @@ def reconcile_with_deliveries(records: DataFrame, warehouses: DataFrame, deliver
         )
     )
     service_day = iso_clock("planned_arrival").cast("date").alias("service_day")
-    known = deliveries.join(warehouses.select("warehouse_id"), "warehouse_id")
-    delivered = distinct_deliveries(known, "warehouse_id", "route_id", service_day, "fuel_cost_inr")
+    delivered = distinct_deliveries(deliveries, "warehouse_id", "route_id", service_day, "fuel_cost_inr")
     return (
         union_all([billed, delivered])
         .where("route_id IS NOT NULL AND service_day IS NOT NULL")
@@ -202,6 +201,7 @@ def reconcile_with_deliveries(records: DataFrame, warehouses: DataFrame, deliver
             money_total_or_zero("amount_inr").alias("billed_inr"),
             money_total_or_zero("fuel_cost_inr").alias("fuel_inr"),
         )
+        .join(warehouses.select("warehouse_id"), "warehouse_id")
         .selectExpr(
             "*",
             """CASE WHEN delivery_count = 0 THEN 'billed_only'

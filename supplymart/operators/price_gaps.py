@@ -32,17 +32,13 @@ def mrp_disagrees(tolerance_pct: int = MRP_TOLERANCE_PCT) -> Column:
 
 def with_mrp_check(matched: DataFrame, products: DataFrame, tolerance_pct: int = MRP_TOLERANCE_PCT) -> DataFrame:
     """Add our MRP, the mismatch flag and the price gap to all rows of ``matching.match_listings``."""
-    ours = products.selectExpr("product_id AS our_product_id", "mrp_inr AS our_mrp_inr")
-    return (
-        matched.join(ours, F.expr("matched_product_id = our_product_id"), "left")
-        .drop("our_product_id")
-        .withColumns(
-            {
-                "mrp_diff_pct": percent(F.expr("abs(mrp_inr - our_mrp_inr)"), "our_mrp_inr"),
-                "mrp_mismatch_flag": mrp_disagrees(tolerance_pct),
-                **_gap_columns("price_inr", "our_mrp_inr"),
-            }
-        )
+    ours = products.selectExpr("product_id AS matched_product_id", "mrp_inr AS our_mrp_inr")
+    return lookup(matched, ours, "matched_product_id", "left").withColumns(
+        {
+            "mrp_diff_pct": percent(F.expr("abs(mrp_inr - our_mrp_inr)"), "our_mrp_inr"),
+            "mrp_mismatch_flag": mrp_disagrees(tolerance_pct),
+            **_gap_columns("price_inr", "our_mrp_inr"),
+        }
     )
 
 

@@ -54,7 +54,7 @@ def load_invoice_files(spark: SparkSession, pages_dir: str, mart_dir: str | None
     contributions = [
         lines.selectExpr("fetch_month", "1 AS page_count"),
         rejected.selectExpr("fetch_month", "1 AS unreadable_pages"),
-        invoices.selectExpr("fetch_month", "1 AS invoice_count", "bigint(amount_inr * 100) AS amount_paise"),
+        invoices.selectExpr("fetch_month", "1 AS invoice_count", "amount AS amount_paise"),
     ]
     figures = ("page_count", "unreadable_pages", "invoice_count", "amount_paise")
     return union_all(contributions).groupBy("fetch_month").agg(*(total_or_zero(name).alias(name) for name in figures))

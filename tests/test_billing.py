@@ -21,6 +21,7 @@ def test_only_one_complete_json_object_is_a_page(spark):
     readable = [
         f' {{"invoices": [], "data": {record}}}\n',
         f'{{"invoices": "none", "results": {record}, "data": [{{}}, {{}}]}}',
+        f'{{"page_size": 1, "page_size": 2, "data": {record}}}',
         f'{{"invoices": {{"a": [1]}}, "results": null, "data": {record}}}',
     ]
     unreadable = [
