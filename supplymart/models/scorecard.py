@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplymart.operators.levels import union_all
 from supplymart.operators.shuffles import lookup
 from supplymart.workspace import checkpoint
 
@@ -24,6 +25,8 @@ PRIOR_EVENTS = 5
 EVIDENCE_STEP = 0.05
 # Distributed sums differ in their last bits from run to run; coefficients cut to this many decimals do not.
 COEFFICIENT_DECIMALS = 6
+# A level is three 8-byte numbers. An input with more of them than this is joined by shuffle.
+MAX_BROADCAST_LEVELS = 500_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class Scorecard:
     """A fitted model. ``contributions`` gives, per input, the standard deviation of its log-odds term."""
 
     inputs: Mapping[str, str]
-    levels: DataFrame
+    levels: Mapping[str, DataFrame]
     base_rate: float
     intercept: float
     coefficients: Mapping[str, float]
@@ -45,13 +48,15 @@ class Scorecard:
 
     def summary(self) -> DataFrame:
         """One row per input: how many ``levels`` training saw, its ``coefficient`` and its ``contribution``."""
-
-        def per_input(values: Mapping[str, float]) -> Column:
-            return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("input")]
-
-        seen = self.levels.groupBy("input").agg(F.count("*").alias("levels"))
-        fitted = {"coefficient": per_input(self.coefficients), "contribution": per_input(self.contributions)}
-        return seen.withColumns(fitted)
+        return union_all(
+            seen.selectExpr(
+                f"'{key}' AS input",
+                "count(*) AS levels",
+                f"{self.coefficients[key]!r}D AS coefficient",
+                f"{self.contributions[key]!r}D AS contribution",
+            )
+            for key, seen in self.levels.items()
+        )
 
 
 def fit_scorecard(rows: DataFrame, inputs: Mapping[str, str], outcome: str) -> Scorecard:
@@ -61,13 +66,15 @@ def fit_scorecard(rows: DataFrame, inputs: Mapping[str, str], outcome: str) -> S
     every row the same smoothed base rate.
     """
     stacked = ", ".join(f"'{key}', {_level(expression)}" for key, expression in inputs.items())
-    levels = checkpoint(
+    tallies = checkpoint(
         rows.selectExpr(outcome, f"stack({len(inputs)}, {stacked}) AS (input, level)")
         .groupBy("input", "level")
         .agg(F.count_if(outcome).alias("events"), F.count_if(~F.col(outcome)).alias("others"))
     )
-    totals = levels.selectExpr("sum(events)", "sum(others)").first()
-    events, others = ((total or 0) // len(inputs) for total in totals)
+    level_counts = (f"count_if(input = '{key}')" for key in inputs)
+    events, others, *sizes = tallies.selectExpr("sum(events)", "sum(others)", *level_counts).first()
+    events, others = ((total or 0) // len(inputs) for total in (events, others))
+    levels = {key: _levels_of(key, tallies, size) for key, size in zip(inputs, sizes)}
     base_rate = (events + 0.5) / (events + others + 1)
     if not events or not others:
         nothing = dict.fromkeys(inputs, 0.0)
@@ -85,8 +92,8 @@ def fit_scorecard(rows: DataFrame, inputs: Mapping[str, str], outcome: str) -> S
     intercept, *weights = (round(float(x), COEFFICIENT_DECIMALS) for x in (fitted.intercept, *fitted.coefficients))
 
     variances = examples.selectExpr(*(f"sum(n * {x} * {x}) / sum(n) - pow(sum(n * {x}) / sum(n), 2)" for x in inputs))
-    sizes = [abs(weight) * math.sqrt(max(variance, 0)) for weight, variance in zip(weights, variances.first())]
-    return Scorecard(inputs, levels, base_rate, intercept, dict(zip(inputs, weights)), dict(zip(inputs, sizes)))
+    spreads = [abs(weight) * math.sqrt(max(variance, 0)) for weight, variance in zip(weights, variances.first())]
+    return Scorecard(inputs, levels, base_rate, intercept, dict(zip(inputs, weights)), dict(zip(inputs, spreads)))
 
 
 def _log_odds(rate: float) -> float:
@@ -98,11 +105,16 @@ def _level(expression: str) -> str:
     return f"xxhash64({expression})"
 
 
-def _with_level_counts(rows: DataFrame, inputs: Mapping[str, str], levels: DataFrame) -> DataFrame:
+def _levels_of(key: str, tallies: DataFrame, size: int) -> DataFrame:
+    renamed = (f"{name} AS _{name}_{key}" for name in ("level", "events", "others"))
+    levels = tallies.where(f"input = '{key}'").selectExpr(*renamed)
+    return F.broadcast(levels) if size <= MAX_BROADCAST_LEVELS else levels
+
+
+def _with_level_counts(rows: DataFrame, inputs: Mapping[str, str], levels: Mapping[str, DataFrame]) -> DataFrame:
     rows = rows.selectExpr("*", *(f"{_level(expression)} AS _level_{key}" for key, expression in inputs.items()))
     for key in inputs:
-        renamed = (f"{name} AS _{name}_{key}" for name in ("level", "events", "others"))
-        rows = lookup(rows, levels.where(f"input = '{key}'").selectExpr(*renamed), f"_level_{key}", "left")
+        rows = lookup(rows, levels[key], f"_level_{key}", "left")
     return rows
 
 

@@ -47,7 +47,13 @@ IDENTITY_COLUMNS = ("listing_id", "title_raw", "product_url", "retailer", "pack_
 PRICE_COLUMNS = ("markup", "price_inr")
 OFFER_COLUMNS = ("mrp_inr", "availability", "rating", "rating_count", "last_seen")
 LISTING_COLUMNS = (
-    *("listing_id", "city", "title_raw", "retailer", "pack_size_raw", "category", "price_inr"),
+    "listing_id",
+    "city",
+    "title_raw",
+    "retailer",
+    "pack_size_raw",
+    "category",
+    "price_inr",
     *OFFER_COLUMNS,
     "product_url",
 )
@@ -136,7 +142,7 @@ def parse_audit(listings: DataFrame) -> DataFrame:
 def failure_sample(listings: DataFrame, pages: DataFrame, n: int = FAILURE_SAMPLE_SIZE) -> DataFrame:
     """The raw markup of the first ``n`` cards that have no price."""
     failing = listings.where("price_inr IS NULL").select(*CARD_KEY, "listing_id", "city")
-    return _with_card_html(failing.orderBy(*CARD_KEY).limit(n), pages)
+    return _with_card_html(F.broadcast(_by_page(failing.orderBy(*CARD_KEY).limit(n))), pages)
 
 
 def quarantine(listings: DataFrame, pages: DataFrame, sample_size: int = FAILURE_SAMPLE_SIZE) -> DataFrame:
@@ -147,7 +153,9 @@ def quarantine(listings: DataFrame, pages: DataFrame, sample_size: int = FAILURE
     suspects = failing.unionByName(siblings)
     place = F.struct(*CARD_KEY)
     last_of_sample = suspects.orderBy(*CARD_KEY).limit(sample_size).agg(F.max(place)).scalar()
-    return _with_card_html(suspects, pages).withColumn("in_sample", place <= last_of_sample)
+    # Pages are far larger than their compressed files suggest, so they must not be the side that is broadcast.
+    wanted = _by_page(suspects).hint("shuffle_hash")
+    return _with_card_html(wanted, pages).withColumn("in_sample", place <= last_of_sample)
 
 
 def weekly_price_tables(pages: DataFrame) -> DataFrame:
@@ -188,9 +196,12 @@ def _price_reading(kind: PriceMarkup) -> Column:
     return F.get(F.transform(markup.elements("card_html", kind.tag, kind.css_class, kind.paise_attribute), read), 0)
 
 
-def _with_card_html(cards: DataFrame, pages: DataFrame) -> DataFrame:
-    """Cut the given cards out of their pages again, splitting each page that is needed once."""
-    wanted = cards.groupBy("fetch_id").agg(F.collect_list(F.struct(*cards.columns)).alias("wanted"))
+def _by_page(cards: DataFrame) -> DataFrame:
+    return cards.groupBy("fetch_id").agg(F.collect_list(F.struct(*cards.columns)).alias("wanted"))
+
+
+def _with_card_html(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """Cut the cards of ``_by_page`` out of their pages again, splitting each page that is needed once."""
     return (
         pages.join(wanted, "fetch_id")
         .select("wanted", F.posexplode(_cards_in("html")))

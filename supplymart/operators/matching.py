@@ -50,8 +50,7 @@ def match_wordings(listings: DataFrame, products: DataFrame, threshold: float =
         .agg(F.sort_array(F.collect_list(F.struct("product_id", "name"))).alias("listed"))
     )
     best = (
-        normalize_wordings(listings, products)
-        .join(candidate_lists, _BLOCK, "left")
+        lookup(normalize_wordings(listings, products), candidate_lists, _BLOCK, "left")
         .withColumn("winner", most_similar(F.upper("title_clean"), "listed.name"))
         .groupBy(*WORDING)
         .agg(

@@ -2,7 +2,8 @@
 
 The operators follow two rules. They aggregate a fact to the grain of a join before joining, so a hot
 key shrinks on the map side. Where every fact row must survive, they shape the join so that adaptive
-execution can split the hot partition. No broadcast is ever forced: Spark picks one by size.
+execution can split the hot partition. Spark picks broadcasts by size; one is forced only for a side
+whose rows have been limited or counted.
 """
 
 from collections.abc import Sequence

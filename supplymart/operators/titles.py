@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.text import squeeze
-from supplymart.operators.shuffles import keep_wide
+from supplymart.operators.shuffles import keep_wide, lookup
 
 # Sales phrases that retailers add to a product's name. They are removed in this order, in any case.
 SALES_PHRASES = (
@@ -43,15 +43,18 @@ def with_brand(titles: DataFrame, products: DataFrame) -> DataFrame:
     A title is cut at each length that some brand has and the cuts are looked up by equality, so the
     work per title does not grow with the number of brands.
     """
-    brands = products.where("brand IS NOT NULL").select(F.upper("brand").alias("brand")).distinct()
-    lengths = products.agg(F.collect_set(F.length(F.upper("brand")))).scalar()
-    cuts = titles.withColumn("_upper", F.upper("title_clean")).withColumn("_length", F.explode_outer(lengths))
-    # Grouping by the upper-cased title as well keeps the aggregate's state fixed-width, and so hashed.
+    brands = products.selectExpr("upper(brand) AS _start", "length(upper(brand)) AS _brand_length")
+    cuts = (
+        titles.withColumn("_upper", F.upper("title_clean"))
+        .withColumn("_cut", F.explode_outer(brands.agg(F.collect_set("_brand_length")).scalar()))
+        .withColumn("_start", F.expr("left(_upper, _cut)"))
+    )
+    # Aggregating the length instead of the text keeps this a hash aggregate.
     return (
-        cuts.join(brands, F.expr("substring(_upper, 1, _length) = brand"), "left")
+        lookup(cuts, brands.distinct(), "_start", "left")
         .groupBy(*titles.columns, "_upper")
-        .agg(F.expr("max(length(brand)) AS _length"))
-        .select(*titles.columns, F.expr("substring(_upper, 1, _length) AS brand"))
+        .agg(F.max("_brand_length").alias("_longest"))
+        .select(*titles.columns, F.expr("left(_upper, _longest) AS brand"))
     )
 
 
