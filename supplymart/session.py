@@ -11,8 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint on every pass; Spark drops a checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every Column triples the time to build a plan.
+    # Recording a Python call site costs about ten JVM calls for every Column that a plan is built from.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a micro-batch generates more classes than the default cache of 100 can keep for the next one.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -1,6 +1,8 @@
 """Every report and job against its plain SQL statement, on whole tables."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,9 +50,9 @@ ALWAYS_HAVE_ROWS = (
 
 
 @pytest.fixture(scope="module")
-def roughened(tiny, tmp_path_factory) -> str:
+def damaged(tiny, tmp_path_factory) -> str:
     """The smallest tables, deliberately damaged: nulls anywhere, repeated rows, and hot keys."""
-    folder, chance = tmp_path_factory.mktemp("roughened"), random.Random(7)
+    folder, chance = tmp_path_factory.mktemp("damaged"), random.Random(7)
     for name in SOURCE_SCHEMAS:
         table = pq.read_table(f"{tiny}/{name}.parquet")
         rows = table.to_pylist()
@@ -78,19 +80,27 @@ def empty(tiny, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_agrees_with_sql(spark, small, name):
-    assert_agrees_with_sql(JOBS[name](spark, small), JOBS[name], small)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons a few at a time, since each one mostly waits for Spark."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    # Jobs publish views by name, so each set of tables gets a session of its own.
+    sessions = {tables: spark.newSession() for tables in folders}
 
+    def compare(name: str, tables: str) -> None:
+        assert_agrees_with_sql(JOBS[name](sessions[tables], folders[tables]), JOBS[name], folders[tables])
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_agrees_with_sql_on_damaged_tables(spark, roughened, name):
-    assert_agrees_with_sql(JOBS[name](spark, roughened), JOBS[name], roughened)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ALWAYS_HAVE_ROWS)
-def test_totals_are_reported_for_empty_tables(spark, empty, name):
-    assert_agrees_with_sql(JOBS[name](spark, empty), JOBS[name], empty)
+@pytest.mark.parametrize(
+    ("name", "tables"), [*product(WITH_SQL, ["small", "damaged"]), *product(ALWAYS_HAVE_ROWS, ["empty"])]
+)
+def test_agrees_with_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_every_job_says_what_it_does():
