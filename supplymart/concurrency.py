@@ -21,3 +21,8 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """``run_together`` for different actions that do not depend on one another."""
+    return run_together(spark, lambda action: action(), actions)

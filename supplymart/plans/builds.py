@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplymart.concurrency import side_by_side
 from supplymart.operators import audits, billing, cards, cleaning, matching, price_gaps, price_history
 from supplymart.operators.levels import union_all
 from supplymart.periods import AS_OF, history
@@ -168,10 +169,7 @@ def build_core(inputs: Inputs, mart: Mart) -> Tables:
     """Store the cleaned and the copied tables, log the core checks and publish the core views."""
     inputs.require(OPERATIONAL_TABLES)
     stored = mart.store_all({name: core_table(inputs, name) for name in (*CLEANED_TABLES, *COPIED_TABLES)})
-    for check in audit_core(stored).collect():
-        level = logging.INFO if check.passed else logging.WARNING
-        log.log(level, "%s: %d of %d rows (%.2f%%)", check.check_name, check.affected, check.total, check.affected_pct)
-    views.publish(stored, views.CORE_VIEWS)
+    side_by_side(mart.spark, lambda: _log_core_checks(stored), lambda: views.publish(stored, views.CORE_VIEWS))
     return stored
 
 
@@ -179,12 +177,12 @@ def build_freight(inputs: Inputs, mart: Mart, as_of: date) -> Tables:
     """Store the invoices of the reporting window and, if any were landed, the carriers."""
     inputs.require(["carrier_responses"])
     responses = inputs["carrier_responses"]
-    invoices = {"fact_freight_invoices": billing.invoice_fact(responses, history(as_of))}
-    carriers = checkpoint(billing.carriers(responses))
-    if not carriers.isEmpty():
-        return mart.store_all({**invoices, "dim_carriers": carriers})
-    log.warning("No carriers were landed; dim_carriers is left as it was")
-    return mart.store_all(invoices) | mart.read(["dim_carriers"] if "dim_carriers" in mart else [])
+    invoices, carriers = side_by_side(
+        mart.spark,
+        lambda: mart.store("fact_freight_invoices", billing.invoice_fact(responses, history(as_of))),
+        lambda: _store_carriers(responses, mart),
+    )
+    return {"fact_freight_invoices": invoices, **carriers}
 
 
 def build_listings(inputs: Inputs, mart: Mart) -> Tables:
@@ -192,10 +190,11 @@ def build_listings(inputs: Inputs, mart: Mart) -> Tables:
     inputs.require(["site_pages"])
     pages = inputs["site_pages"]
     listings = mart.store(LISTINGS_TABLE, cards.extract_listings(pages))
-    mart.store("failed_card_sample", cards.failure_sample(listings, pages))
-    for row in cards.parse_audit(listings).where("NOT passed").collect():
-        group = "All listings" if row.breakdown == "all" else f"Listings with {row.breakdown} {row.value}"
-        log.warning("%s: of %d, %d have no price and %d no title", group, row.listings, row.no_price, row.no_title)
+    side_by_side(
+        mart.spark,
+        lambda: mart.store("failed_card_sample", cards.failure_sample(listings, pages)),
+        lambda: _log_parse_failures(listings),
+    )
     return {LISTINGS_TABLE: listings}
 
 
@@ -204,8 +203,37 @@ def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame,
     matched = mart.store("competitor_listings_matched_all", matching.match_listings(listings, products))
     gaps = price_gaps.price_gaps(matched, products)
     position = price_gaps.position_of_top_products(gaps, lines, products, BENCHMARK_CITY, TOP_PRODUCTS)
-    stored = mart.store_all({"competitor_price_gap": gaps, TOP_PRODUCTS_TABLE: position})
+    stored, _ = side_by_side(
+        mart.spark,
+        lambda: mart.store_all({"competitor_price_gap": gaps, TOP_PRODUCTS_TABLE: position}),
+        lambda: _log_match_outcomes(matched, products),
+    )
+    unpriced = stored[TOP_PRODUCTS_TABLE].where(f"lowest_observed_price_{BENCHMARK_CITY}_inr IS NULL").count()
+    log.info("%d top products have no trusted price in %s", unpriced, BENCHMARK_CITY)
+    return {"competitor_listings_matched_all": matched, **stored}
+
+
+def _store_carriers(responses: DataFrame, mart: Mart) -> Tables:
+    carriers = checkpoint(billing.carriers(responses))
+    if not carriers.isEmpty():
+        return {"dim_carriers": mart.store("dim_carriers", carriers)}
+    log.warning("No carriers were landed; dim_carriers is left as it was")
+    return {"dim_carriers": mart["dim_carriers"]} if "dim_carriers" in mart else {}
+
+
+def _log_core_checks(tables: Tables) -> None:
+    for check in audit_core(tables).collect():
+        level = logging.INFO if check.passed else logging.WARNING
+        log.log(level, "%s: %d of %d rows (%.2f%%)", check.check_name, check.affected, check.total, check.affected_pct)
+
 
+def _log_parse_failures(listings: DataFrame) -> None:
+    for row in cards.parse_audit(listings).where("NOT passed").collect():
+        group = "All listings" if row.breakdown == "all" else f"Listings with {row.breakdown} {row.value}"
+        log.warning("%s: of %d, %d have no price and %d no title", group, row.listings, row.no_price, row.no_title)
+
+
+def _log_match_outcomes(matched: DataFrame, products: DataFrame) -> None:
     outcomes = price_gaps.match_rate_by_reason(price_gaps.with_mrp_check(matched, products))
     for row in outcomes.where("match_reason = 'all' OR matched = 0").collect():
         if row.match_reason == "all":
@@ -213,9 +241,6 @@ def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame,
             log.info("%d matches are flagged for a retail price unlike ours", row.mrp_mismatches)
         else:
             log.info("%d listings are unmatched: %s", row.listings, row.match_reason)
-    unpriced = stored[TOP_PRODUCTS_TABLE].where(f"lowest_observed_price_{BENCHMARK_CITY}_inr IS NULL").count()
-    log.info("%d top products have no trusted price in %s", unpriced, BENCHMARK_CITY)
-    return {"competitor_listings_matched_all": matched, **stored}
 
 
 def _publish_billed_freight(tables: Tables) -> DataFrame:

@@ -39,9 +39,11 @@ def copy_sources(origin: str, target: Path, skip: Iterable[str] = ()) -> str:
 
 
 def land(folder: Path | str, name: str, part: str, table: pa.Table) -> None:
+    """Add a file to a table. It is hidden until it is whole, as a running stream needs."""
     location = Path(folder) / f"{name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / f"{part}.parquet")
+    pq.write_table(table, location / f".{part}")
+    (location / f".{part}").rename(location / f"{part}.parquet")
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

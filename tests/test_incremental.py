@@ -1,6 +1,8 @@
 """Loads and streams must end in the same table whatever the order, repetition or interruption."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -53,6 +55,26 @@ def test_shuffled_batches_resent_files_and_a_crash_change_nothing(spark, tiny, t
     assert_agrees_with_sql(job(spark, sources, mart, one_by_one), job, tiny)
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tiny, tmp_path):
+    job = jobs.stream_competitor_price_changes
+    sightings = pq.read_table(f"{tiny}/competitor_listings.parquet")
+    land(tmp_path, "competitor_listings", "first", sightings.slice(0, 100))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path), str(tmp_path / "mart"), Pace(interval="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(tmp_path, "competitor_listings", "second", sightings.slice(100))
+            # The first wait may end with a trigger that listed the folder before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_agrees_with_sql(running.result(), job, tiny)
+
+
 def test_an_order_has_exactly_ninety_six_hours(spark, tmp_path):
     placed = datetime(2026, 3, 6, 12)
     due = placed + timedelta(hours=96)

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from supplymart import cli, crosscheck
+from supplymart.periods import AS_OF
 from supplymart.plans import builds, cold_chain, competitors, dashboard, freight, service, views
+from supplymart.plans.inputs import Inputs
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import SourceError
 from tests.support import assert_agrees_with_sql, copy_sources, land, run_sql, tuples
@@ -97,6 +99,15 @@ def test_freight_needs_the_core_tables_in_a_named_mart(spark, tiny, tmp_path):
         builds.freight_mart_build(spark, tiny, str(tmp_path))
 
 
+def test_a_feed_without_carriers_leaves_the_dimension_as_it_was(spark, tiny, tmp_path):
+    responses = pq.read_table(f"{tiny}/carrier_responses.parquet", filters=[("endpoint", "!=", "carriers")])
+    land(tmp_path, "carrier_responses", "invoices", responses)
+    mart, invoices_only = Mart(spark, tmp_path / "mart"), Inputs(spark, tmp_path)
+    assert "dim_carriers" not in builds.build_freight(invoices_only, mart, AS_OF)
+    carriers = tuples(builds.build_freight(Inputs(spark, tiny), mart, AS_OF)["dim_carriers"])
+    assert tuples(builds.build_freight(invoices_only, mart, AS_OF)["dim_carriers"]) == carriers
+
+
 def test_a_core_only_refresh_can_be_repeated_and_falls_back_to_fuel_cost(spark, refreshed, tiny, tmp_path, command):
     assert command("refresh", "--source", tiny, "--mart", tmp_path, "--core-only")[0] == 0
     again = builds.full_refresh_run(spark, tiny, str(tmp_path), core_only=True)
