@@ -23,7 +23,7 @@ def forecast_by_category(
 ) -> DataFrame:
     """Forecast ordered eaches for ``weeks`` weeks from the Monday ``first_week``, from earlier orders only.
 
-    Beside the forecast stand the plain mean of the last eight weeks, which it should beat, and the demand
+    Beside the forecast stand the plain mean of the last eight weeks, as a yardstick, and the demand
     that has been recorded for the week.
     """
     if first_week.weekday() != 0:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from functools import cache
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -90,6 +90,13 @@ def test_new_folders_lie_in_the_configured_shared_folder(spark):
     assert workspace.new_folder(spark, "mart").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_checkpoints_go_to_the_configured_shared_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert workspace.checkpoint(spark.range(3)).count() == 3
+    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+    assert not list(tmp_path.rglob("part-*"))
+
+
 def test_a_cluster_never_gets_a_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
