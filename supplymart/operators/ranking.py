@@ -1,4 +1,4 @@
-"""Ranks and medians that never sort a whole group in one task."""
+"""Ranks, running totals and medians that never sort a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -26,6 +26,12 @@ def rank_all(rows: DataFrame, order_by: Ordering, within: Sequence[str] = (), na
     return counted.select(*rows.columns, F.col("_running").alias(name))
 
 
+def running_total(rows: DataFrame, weight: str, order_by: Ordering, within: Sequence[str], name: str) -> DataFrame:
+    """Add the sum of ``weight`` over each row and those before it in its ``within`` group, however large."""
+    summed = _accumulate(rows.withColumn("_weight", F.col(weight)), order_by, within)
+    return summed.select(*rows.columns, F.col("_running").alias(name))
+
+
 def exact_median(rows: DataFrame, value: str, within: Sequence[str], frequency: str | None = None) -> DataFrame:
     """Per group, the ``median`` of the non-null values and their ``value_count``.
 

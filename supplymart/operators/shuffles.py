@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 3_000_000
+
 
 def lookup(
     facts: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -29,6 +31,14 @@ def lookup(
     return facts.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_few(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark rows of a few numbers for broadcast if a count shows that they fit; otherwise the join shuffles.
+
+    The rows are read twice, so pass them stored.
+    """
+    return F.broadcast(narrow_rows) if narrow_rows.count() <= max_rows else narrow_rows
+
+
 def spread(scanned: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a scan that is small on disk but costly to parse.
 

@@ -1,6 +1,8 @@
 """The few file-system calls that DataFrame readers lack, on any store that Hadoop can reach."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,15 +32,32 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     system, target = _resolve(spark, path)
     draft = target.suffix(".draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not system.rename(draft, target):
         raise OSError(f"Could not create {path}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder under ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, made = _resolve(spark, path)
+    if system.exists(made) or not system.mkdirs(made):
+        raise OSError(f"Could not create {path}")
+    try:
+        yield path
+    finally:
+        system.delete(made, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

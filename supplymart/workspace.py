@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache, partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplymart.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +41,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is compressed, can be read by column, and tells the planner its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``store`` whose tables last only until the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark), purpose) as folder:
+        yield partial(store, folder=folder)
+
+
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="supplymart-", ignore_cleanup_errors=True)
