@@ -4,8 +4,11 @@ Tokens of all sequences lie in one array, cut by ``bounds``. Each step of a recu
 every sequence that is long enough, so nothing is padded.
 """
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count, product
 
 import numpy as np
 
@@ -24,6 +27,7 @@ class Sequences:
     codes: np.ndarray
     bounds: np.ndarray
 
+    @cached_property
     def neighbours(self) -> np.ndarray:
         """For each offset, the kind of the token there; beyond a sequence, one more kind for the edge."""
         found = np.empty((len(OFFSETS), len(self.codes)), np.int64)
@@ -33,12 +37,13 @@ class Sequences:
             row[:] = np.where((before >= -offset) & (after >= offset), np.roll(self.codes, -offset), len(self.kinds))
         return found
 
+    @cached_property
     def steps(self) -> list[np.ndarray]:
         """For each position, its tokens in all sequences, longest sequence first."""
         lengths = np.diff(self.bounds)
         starts = self.bounds[:-1][np.argsort(-lengths, kind="stable")]
         still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        return [starts[:count] + position for position, count in enumerate(still_running.tolist())]
+        return [starts[:running] + position for position, running in enumerate(still_running.tolist())]
 
 
 @dataclass(frozen=True)
@@ -51,62 +56,61 @@ class ChainField:
 
     @classmethod
     def fit(
-        cls, sequences: Sequences, labels: np.ndarray, n_labels: int, passes: int = 60, penalty: float = 0.1
+        cls, sequences: Sequences, labels: np.ndarray, n_labels: int, passes: int = 90, penalty: float = 0.1
     ) -> "ChainField":
-        """Maximise the penalised likelihood of the ``labels`` with Adam."""
+        """Maximise the likelihood of the ``labels``, less ``penalty`` times half the sum of squared parameters."""
         names = sorted({name for kind in (*sequences.kinds, EDGE_FEATURES) for name in kind})
-        field = cls(
-            {name: number for number, name in enumerate(names)},
-            np.zeros((len(OFFSETS), len(names), n_labels)),
-            np.zeros((n_labels + 1, n_labels)),
-        )
-        parameters = (field.weights, field.transitions)
-        means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-        for done in range(1, passes + 1):
-            for values, gradient, mean, square in zip(parameters, field.gradients(sequences, labels), means, squares):
-                gradient -= penalty * values
-                mean += 0.2 * (gradient - mean)
-                square += 0.1 * (gradient**2 - square)
-                rate = 0.3 * (1 - done / (passes + 1))
-                values += rate * mean / (1 - 0.8**done) / (np.sqrt(square / (1 - 0.9**done)) + 1e-8)
+        parameters = np.zeros((len(OFFSETS) * len(names) + n_labels + 1, n_labels))
+        weights, transitions = np.split(parameters, [len(OFFSETS) * len(names)])
+        field = cls(dict(zip(names, count())), weights.reshape(len(OFFSETS), -1, n_labels), transitions)
+
+        def loss(values: np.ndarray) -> tuple[float, np.ndarray]:
+            parameters.flat = values
+            likelihood, *gradients = field.log_likelihood(sequences, labels)
+            return penalty * values @ values / 2 - likelihood, penalty * values - np.concatenate(gradients, axis=None)
+
+        parameters.flat = _minimise(loss, parameters.flatten(), passes)
         return field
 
-    def gradients(self, sequences: Sequences, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the log likelihood by ``weights`` and ``transitions``: observed counts minus forward-backward ones."""
-        emissions, steps, n_labels = self.emissions(sequences), sequences.steps(), self.transitions.shape[1]
-        emitted, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=float), np.exp(self.transitions)
-        forward, backward, by_move = np.empty_like(emitted), np.ones_like(emitted), np.zeros_like(moves)
+    def log_likelihood(self, sequences: Sequences, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The value, and its gradients by ``weights`` and ``transitions``: observed counts less expected ones."""
+        emissions, steps, n_labels = self.emissions(sequences).astype(float), sequences.steps, self.transitions.shape[1]
+        emissions -= emissions.max(axis=1, keepdims=True)
+        emitted, moves = np.exp(emissions), np.exp(self.transitions)
+        forward, backward, scales = np.empty_like(emitted), np.ones_like(emitted), np.ones((len(emitted), 1))
+        observed, expected = np.zeros_like(moves), np.zeros_like(moves)
         for position, tokens in enumerate(steps):
             reached = (forward[tokens - 1] @ moves[:-1] if position else moves[-1]) * emitted[tokens]
-            forward[tokens] = reached / reached.sum(axis=1, keepdims=True)
+            scales[tokens] = reached.sum(axis=1, keepdims=True)
+            forward[tokens] = reached / scales[tokens]
+            np.add.at(observed, (labels[tokens - 1] if position else -1, labels[tokens]), 1)
         for tokens in reversed(steps[1:]):
-            onward = emitted[tokens] * backward[tokens]
-            onward /= ((forward[tokens - 1] @ moves[:-1]) * onward).sum(axis=1, keepdims=True)
+            onward = emitted[tokens] * backward[tokens] / scales[tokens]
             backward[tokens - 1] = onward @ moves[:-1].T
-            by_move[:-1] -= forward[tokens - 1].T @ onward * moves[:-1]
-            np.add.at(by_move, (labels[tokens - 1], labels[tokens]), 1)
-        surplus = np.eye(n_labels)[labels] - forward * backward
-        by_move[-1] = surplus[steps[0]].sum(axis=0) if steps else 0
-        kinds, features = self._features_of(sequences)
-        by_weight, size = np.zeros_like(self.weights), (len(sequences.kinds) + 1) * n_labels
-        for gradient, neighbour in zip(by_weight, sequences.neighbours()):
-            cells = neighbour[:, None] * n_labels + np.arange(n_labels)
-            np.add.at(gradient, features, np.bincount(cells.ravel(), surplus.ravel(), size).reshape(-1, n_labels)[kinds])
-        return by_weight, by_move
+            expected[:-1] += forward[tokens - 1].T @ onward * moves[:-1]
+        is_true, marginals = np.eye(n_labels)[labels], forward * backward
+        expected[-1] = marginals[steps[0]].sum(axis=0) if steps else 0
+
+        (kinds, features), surplus = self._features_of(sequences), np.ascontiguousarray((is_true - marginals).T)
+        by_weight = np.zeros_like(self.weights)
+        for (offset, neighbour), label in product(enumerate(sequences.neighbours), range(n_labels)):
+            by_kind = np.bincount(neighbour, surplus[label], len(sequences.kinds) + 1)
+            by_weight[offset, :, label] = np.bincount(features, by_kind[kinds], len(self.features))
+        value = (emissions * is_true).sum() + (observed * self.transitions).sum() - np.log(scales).sum()
+        return value, by_weight, observed - expected
 
     def emissions(self, sequences: Sequences) -> np.ndarray:
         """Each token's score for each label. Features that training did not see count for nothing."""
         kinds, features = self._features_of(sequences)
         scores = np.zeros((len(sequences.codes), self.transitions.shape[1]), np.float32)
-        for weights, neighbour in zip(self.weights.astype(np.float32), sequences.neighbours()):
-            by_kind = np.zeros((len(sequences.kinds) + 1, scores.shape[1]), np.float32)
-            np.add.at(by_kind, kinds, weights[features])
-            scores += by_kind.take(neighbour, axis=0)
+        for weights, neighbour in zip(self.weights, sequences.neighbours):
+            by_kind = [np.bincount(kinds, of_label[features], len(sequences.kinds) + 1) for of_label in weights.T]
+            scores += np.column_stack(by_kind).astype(np.float32).take(neighbour, axis=0)
         return scores
 
     def decode(self, sequences: Sequences) -> np.ndarray:
         """The likeliest labels by the Viterbi algorithm. A tie goes to the lower label."""
-        best, steps, moves = self.emissions(sequences), sequences.steps(), self.transitions.astype(np.float32)
+        best, steps, moves = self.emissions(sequences), sequences.steps, self.transitions.astype(np.float32)
         reached = moves[-1][:, None]
         for tokens in steps:
             scores = np.ascontiguousarray(best[tokens].T + reached[:, : len(tokens)])
@@ -128,3 +132,26 @@ class ChainField:
             if name in self.features
         ]
         return np.array(pairs).T
+
+
+def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, passes: int) -> np.ndarray:
+    """Limited-memory BFGS with backtracking, for a strictly convex ``loss`` that also gives its gradient."""
+    (value, gradient), history = loss(point), deque(maxlen=30)
+    for _ in range(passes):
+        direction, shares = -gradient, []
+        for move, change in reversed(history):
+            shares.append(move @ direction / (move @ change))
+            direction -= shares[-1] * change
+        if history:
+            move, change = history[-1]
+            direction *= move @ change / (change @ change)
+        for (move, change), share in zip(history, reversed(shares)):
+            direction += (share - change @ direction / (move @ change)) * move
+        move = direction / max(np.abs(direction).max(), 1)
+        while gradient @ move < -1e-4 and (tried := loss(point + move))[0] > value + 1e-4 * gradient @ move:
+            move /= 2
+        if gradient @ move >= -1e-4:
+            break
+        history.append((move, tried[1] - gradient))
+        point, (value, gradient) = point + move, tried
+    return point

@@ -162,20 +162,26 @@ def _all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple]]:
 def _masked(text: Column) -> Column:
     @F.arrow_udf("string")
     def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
-        masked = []
-        for whole, spans in zip(arrays.strings(texts), found.to_pylist()):
-            parts, done = [], 0
-            for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-                if span["start"] >= done:
-                    parts += [whole[done : span["start"]], f"[{span['kind'].upper()}]"]
-                done = max(done, span["end"])
-            masked.append("".join([*parts, whole[done:]]) if spans else None)
-        return pa.array(masked, pa.string())
+        spans = ([(it["kind"], it["start"], it["end"]) for it in own] for own in found.to_pylist())
+        return pa.array(map(_mask, arrays.strings(texts), spans), pa.string())
 
     # Only the texts that change go to Python a second time.
     return F.coalesce(mask(F.when(F.size("pii") > 0, text), "pii"), text)
 
 
+def _mask(text: str | None, spans: list[Span]) -> str | None:
+    while spans:
+        parts, done = [], 0
+        for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join([*parts, text[done:]])
+        # Two numbers in a row fail a pattern together. Masking one of them may lay the other bare.
+        spans = pattern_spans(text)
+    return text
+
+
 @dataclass(frozen=True)
 class _Tokens:
     """The words of some texts, as one sequence per line. Places count code points through all the texts."""
@@ -208,18 +214,13 @@ class _Tokens:
 def _shape_features(shape: str) -> tuple[str, ...]:
     core = shape.lstrip(_OPENING).rstrip(_CLOSING + "#$%&*") or shape
     brief, n_digits = re.sub(r"(.)\1+", r"\1", core), core.count("d")
-    features = [
-        f"shape={brief if len(brief) <= 6 else 'mixed'}",
-        f"classes={''.join(sorted(set(core)))}",
-        f"length={len(core).bit_length()}",
-        f"digits={n_digits if n_digits <= 20 else 'many'}",
-        f"first={shape[0]}",
-        f"last={shape[-1]}",
-        *(f"has={character}" for character in sorted(set(core))),
-    ]
+    brief = brief if len(brief) <= 6 else "mixed"
+    features = [f"shape={brief}", f"shape and last={brief} {shape[-1]}", f"long={len(core) >= 16}"]
+    if set(core) - set("Xx"):
+        features += [f"first={shape[0]}", f"classes={''.join(sorted(set(core)))}", *(f"has={sign}" for sign in sorted(set(core)))]
     if n_digits:
-        features += [f"length with digits={len(core).bit_length()}", f"exact={core if len(core) <= 20 else 'long'}"]
-    return tuple(features)
+        features += [f"digits={min(n_digits, 21)}", f"length={len(core).bit_length()}", f"exact={core[:21]}"]
+    return (*features, f"opened={shape[0] in _OPENING + '('}")
 
 
 @cache

@@ -87,6 +87,7 @@ LOOK_ALIKES = [
     "{born|call|contact|signed} {in|at|by|on} {word}",
 ]
 
+_OFTEN_TOGETHER = ("contact", "account", "secret")
 _SMALL_WORDS = ["{word}"] * 6 + ["{word}.", "{word},", "{a|is|on|by|at|of}", "{a|is|on|by|at|of}", "|", "{word}{***|!!!}"]
 _CAPITAL_WORDS = ["{Word}", "{Word}", "{Word}", "{Word}.", "{Word}.", "{Word},", "{upper:1-9}{|.|,|!!}", "{A|Y|Of|At}{|.|,}"]
 _ANY_WORDS = _SMALL_WORDS * 2 + _CAPITAL_WORDS
@@ -106,21 +107,32 @@ def starter_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) ->
 
 def make_examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]]]]:
     chance = random.Random(seed)
-    personal = cycle((kind, phrase) for kind, phrases in PERSONAL.items() for phrase in phrases)
+    personal = ((kind, chance.choice(PERSONAL[kind])) for kind in cycle(PERSONAL))
     look_alikes, plain = cycle((None, phrase) for phrase in LOOK_ALIKES), _plain_phrases(chance)
     examples = []
     for kind, phrase in map(next, islice(cycle([personal, look_alikes, plain]), count)):
-        ending = chance.choice(["", "", "", ".", ","])
-        before, after = (chance.choices(_ANY_WORDS, k=chance.randint(0, 3)) for _ in range(2))
-        if after and kind in ("name", "address") and ending != ".":
+        ending = chance.choice(["", "", ".", ","])
+        before, after = ([(None, form) for form in chance.choices(_ANY_WORDS, k=chance.randint(0, 3))] for _ in range(2))
+        if kind in ("name", "address") and ending != ".":
             # A capital right after a name would belong to it.
-            after[0] = chance.choice(_SMALL_WORDS)
-        marked = _expand(" ".join([*before, phrase + ending, *after]), chance)
-        spans = [(kind, marked.index("<<"), marked.index(">>") - 2)] if kind else []
-        examples.append((marked.replace("<<", "").replace(">>", ""), spans))
+            after[:1] = [(None, chance.choice(_SMALL_WORDS))]
+        if kind in _OFTEN_TOGETHER and chance.random() < 0.5:
+            neighbour = chance.choice(_OFTEN_TOGETHER)
+            before.append((neighbour, chance.choice(PERSONAL[neighbour])))
+        examples.append(_written([*before, (kind, phrase + ending), *after], chance))
     return examples
 
 
+def _written(phrases: list[tuple[str | None, str]], chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
+    text, spans = "", []
+    for kind, phrase in phrases:
+        marked = _expand(phrase, chance)
+        if kind:
+            spans.append((kind, len(text) + marked.index("<<"), len(text) + marked.index(">>") - 2))
+        text += marked.replace("<<", "").replace(">>", "") + " "
+    return text.rstrip(), spans
+
+
 def _plain_phrases(chance: random.Random) -> Iterator[tuple[None, str]]:
     """Ordinary sentences, very short ones, and one word over and over."""
     for form in cycle(dict.fromkeys([*_ANY_WORDS, "at", "{At|at}{|.|,}"])):
