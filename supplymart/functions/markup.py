@@ -1,4 +1,4 @@
-"""Picking elements, attributes and text out of HTML with regular expressions that run in the JVM.
+"""Picking elements, attributes and text out of HTML with expressions that run in the JVM.
 
 An element ends at its own closing tag, so nothing after it leaks in. Comments, scripts and styles are passed
 over. Every repeated group is possessive: Java matches any other kind by recursion, and one long page would
@@ -6,14 +6,11 @@ overflow the stack and take its executor down.
 """
 
 import re
-from html import unescape
-from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An element with tags of its own name nested deeper than this is treated as if it were never closed.
-MAX_NESTING = 24
+from supplymart.functions.entities import decode_entities
 
 _QUOTED = r""""[^"]*"|'[^']*'"""
 _TAG_REST = rf"(?:[^<>=]+|=\s*+(?:{_QUOTED})?+)*+>"
@@ -21,36 +18,38 @@ _ATTRIBUTE = rf"[^\s<>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s<>]*+))?+\s*+"
 _HIDDEN = r"<(?:!--.*?(?:-->|\z)|s(?:cript|tyle)[\s>].*?(?:</s(?:cript|tyle)\s*>|\z))"
 _PIECE_BREAK = "\x00"
 
-# Nearly every entity on a price tracker is one of these, and a plain replacement is far cheaper than a lookup.
-_FREQUENT_ENTITIES = ("&middot;", "&#8377;")
-_NAMED_ENTITIES = ",".join(f"{name}:{code:x}" for name, code in {**name2codepoint, "apos": ord("'")}.items())
-_DECODE_TOKEN = f"""
-    token -> IF(
-        startswith(token, '&'),
-        coalesce(
-            decode(unhex(lpad(
-                CASE
-                    WHEN token RLIKE '^&#0*[0-9]{{1,6}};' THEN conv(btrim(token, '&#;'), 10, 16)
-                    WHEN token RLIKE '^&#[xX]0*[0-9a-fA-F]{{1,5}};' THEN conv(btrim(token, '&#xX;'), 16, 16)
-                    ELSE try_element_at(str_to_map('{_NAMED_ENTITIES}'), btrim(token, '&;'))
-                END, 8, '0')), 'UTF-32'),
-            token),
-        token)
-"""
+# A tag's key is its depth times this, plus its number among the tags of its name.
+_DEPTH = 1 << 32
 
 
 def elements(html: Column | str, tag: str, css_class: str | None = None, having: str | None = None) -> Column:
     """The source text of every ``tag`` element with the whole class name and the attribute, in document order.
 
-    Nested elements are included. One that is never closed runs up to the next of its kind.
+    Nested elements are included, at any depth. One that is never closed runs up to the next of its kind.
+
+    The text is cut once, before every tag of this name. A tag's depth is the opening tags before it less the
+    closing ones, so sorting by depth and place puts each closing tag right after the tag that it closes.
     """
-    opening = _opening_tag(tag, css_class, having)
-    name = rf"{tag}[\s/>]"
-    other = rf"[^<]+|{_HIDDEN}|<(?!/?{name})"
-    to_closing_tag = rf"(?:{other})*+</{tag}\s*>"
-    for _ in range(MAX_NESTING):
-        to_closing_tag = rf"(?:{other}|<{name}{to_closing_tag})*+</{tag}\s*>"
-    return _find_all(html, opening, rf"(?:{to_closing_tag}|{_up_to(opening)})")
+    name = rf"</?{tag}[\s/>]"
+    pieces = F.regexp_extract_all(html, F.lit(rf"(?is)\G{_up_to(name)}(</?{tag}(?:{_TAG_REST})?+{_up_to(name)})"))
+    wanted = rf"(?is)\A{_opening_tag(tag, css_class, having)}".replace("'", r"\x27")
+
+    def places(kind: str) -> str:
+        return f"array_remove(transform(pieces, (piece, at) -> IF({kind} startswith(piece, '</'), at, -1)), -1)"
+
+    keys = f"""sort_array(concat(
+        transform({places("NOT")}, (at, opened) -> (2 * opened - at) * {_DEPTH} + at),
+        transform({places("")}, (at, closed) -> (at - 2 * closed - 1) * {_DEPTH} + at)))"""
+    spans = f"""transform(array({keys}), keys -> transform(keys, (key, k) -> named_struct(
+        'first', int(pmod(key, {_DEPTH})),
+        'last', IF(shiftright(get(keys, k + 1), 32) = shiftright(key, 32), int(pmod(keys[k + 1], {_DEPTH})), NULL))))[0]"""
+    found = f"sort_array(filter({spans}, span -> NOT startswith(pieces[span.first], '</') AND pieces[span.first] RLIKE r'{wanted}'))"
+    end = "coalesce(span.last, get(found, k + 1).first, size(pieces))"
+    source = f"""concat(
+        array_join(slice(pieces, span.first + 1, {end} - span.first), ''),
+        IF(span.last IS NULL, '', left(pieces[span.last], instr(pieces[span.last], '>'))))"""
+    cut = f"pieces -> transform(array({found}), found -> transform(found, (span, k) -> {source}))[0]"
+    return F.call_function("transform", F.array(pieces), F.expr(cut))[0]
 
 
 def sibling_elements(html: Column | str, tag: str, ended_by: str) -> Column:
@@ -62,9 +61,10 @@ def sibling_elements(html: Column | str, tag: str, ended_by: str) -> Column:
 
 
 def attribute(element: Column | str, name: str) -> Column:
-    """The undecoded value of an attribute in the element's opening tag; null if it is absent."""
+    """The decoded value of an attribute in the element's opening tag; null if it is absent."""
     value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return F.get(F.regexp_extract_all(element, F.lit(rf"(?i)^<[^\s>]++{_skip_to_attribute(name)}{value}")), 0)
+    found = F.regexp_extract_all(element, F.lit(rf"(?i)^<[^\s>]++{_skip_to_attribute(name)}{value}"))
+    return decode_entities(F.get(found, 0), in_attribute=True)
 
 
 def text_of(element: Column | str, separator: str = "") -> Column:
@@ -74,14 +74,6 @@ def text_of(element: Column | str, separator: str = "") -> Column:
     return F.array_join(F.regexp_extract_all(decode_entities(broken_at_tags), F.lit(stripped_piece)), separator)
 
 
-def decode_entities(text: Column | str) -> Column:
-    """Replace numeric and HTML 4 named entities by their characters, leaving unknown ones alone."""
-    for entity in _FREQUENT_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(unescape(entity)))
-    tokens = F.regexp_extract_all(text, F.lit(r"([^&]+|&#?\w+;|&)"))
-    return F.array_join(F.call_function("transform", tokens, F.expr(_DECODE_TOKEN)), "")
-
-
 def _skip_to_attribute(name: str) -> str:
     """From just after a tag's name to just after the attribute's."""
     wanted = rf"{name}(?=[\s=/>])"

@@ -78,9 +78,9 @@ def with_identity(cards: DataFrame) -> DataFrame:
         found.withColumn("_parts", parts)
         .withColumns(
             {
-                "listing_id": markup.decode_entities(markup.attribute("card_html", "data-listing-id")),
+                "listing_id": markup.attribute("card_html", "data-listing-id"),
                 "title_raw": markup.text_of(F.get(markup.elements(F.array_join("_links", ""), "strong"), 0)),
-                "product_url": markup.decode_entities(markup.attribute(F.get("_links", 0), "href")),
+                "product_url": markup.attribute(F.get("_links", 0), "href"),
                 **{
                     name: F.when(described, strip(F.get("_parts", index)))
                     for index, name in enumerate(["retailer", "pack_size_raw", "category"])

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.text import strip
+from supplymart.functions.text import non_empty, strip
 from supplymart.functions.urls import path_of, site_of
-from supplymart.operators.shuffles import lookup
+from supplymart.operators.shuffles import keep_wide, lookup
 
 # How a city's first listing page ends, and the same ending for a later page number.
 PAGE_ENDINGS = {"page/1.html": "page/%d.html", "index.html": "index_p%d.html"}
@@ -51,24 +51,29 @@ def allowed_only(rows: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def page_plan(pages: DataFrame) -> DataFrame:
-    """Every page that a city's first page announces, and whether it was fetched, failed or is pending."""
+    """Every page that a city's first page announces, and whether it was fetched, failed or is pending.
+
+    A count too large for an integer cannot be planned. Its first page is reported alone, with null ``total_pages``.
+    """
     endings = "|".join(rf"\Q{ending}\E" for ending in PAGE_ENDINGS)
     first_page = rf"^/city/([^/?#]+)/({endings})\z"
-    announced = F.regexp_extract("html", r"(?iU)page\s+[0-9]+\s+of\s+([0-9]+)", 1).try_cast("int")
+    announced = F.regexp_extract("html", r"(?iU)page\s+[0-9]+\s+of\s+([0-9]+)", 1)
+    total_pages = F.coalesce(non_empty(announced), F.lit("1")).try_cast("int")
     starts = (
         pages.where((F.col("http_status") == 200) & path_of("url").rlike(first_page))
         .groupBy(F.col("url").alias("first_url"))
-        .agg(F.max_by(F.coalesce(announced, F.lit(1)), "fetch_id").alias("total_pages"))
-        .where("total_pages > 0")
+        .agg(F.max_by(total_pages, "fetch_id").alias("total_pages"))
+        .where("total_pages IS DISTINCT FROM 0")
         .withColumn("city", F.regexp_extract(path_of("first_url"), first_page, 1))
         .withColumn("ending", F.regexp_extract(path_of("first_url"), first_page, 2))
     )
     later_ending = F.create_map(*(F.lit(text) for pair in PAGE_ENDINGS.items() for text in pair))[F.col("ending")]
     later_url = F.concat(site_of("first_url"), F.lit("/city/"), "city", F.lit("/"), F.printf(later_ending, "page_no"))
-    # Counting block by block keeps a wild page count from becoming one enormous array.
-    block_end = f"block + least(total_pages - block, {_PAGES_PER_BLOCK - 1})"
+    # Counting block by block keeps a wild page count from becoming one enormous array, or one task.
+    block_end = f"block + least(coalesce(total_pages, 1) - block, {_PAGES_PER_BLOCK - 1})"
     planned = (
-        starts.selectExpr("*", f"explode(sequence(1, total_pages, {_PAGES_PER_BLOCK})) AS block")
+        starts.selectExpr("*", f"explode(sequence(1, coalesce(total_pages, 1), {_PAGES_PER_BLOCK})) AS block")
+        .transform(keep_wide, ["first_url", "block"])
         .selectExpr("*", f"explode(sequence(block, {block_end})) AS page_no")
         .select(
             F.when(F.col("page_no") == 1, F.col("first_url")).otherwise(later_url).alias("url"),

@@ -43,6 +43,22 @@ def test_cards_are_found_by_whole_class_and_end_at_their_own_closing_tag(spark):
     assert tuples(found, "position", "card_html") == list(enumerate(wanted, 1))
 
 
+def test_a_deeply_nested_card_does_not_take_the_footers_price(spark):
+    nested = "<div>" * 200 + "no price" + "</div>" * 200
+    prices = ['<span class="price">&#8377 120.50</span>', '<span class="price">1&comma;204&period;50</span>', nested]
+    assert read_cards(spark, cards.with_price, ["price_inr"], *prices) == [(Decimal("120.50"),), (Decimal("1204.50"),), (None,)]
+
+
+def test_a_link_keeps_parameters_that_look_like_entities(spark):
+    links = ['<a href="/p?a=1&copy=2&region=3&amp;b=&copy">']
+    assert each(spark, links, lambda link: markup.attribute(link, "href")) == ["/p?a=1&copy=2&region=3&b=©"]
+
+
+def test_a_page_count_too_large_to_plan_is_reported(spark):
+    plan = crawl.page_plan(pages(spark, ("/city/delhi/index.html", "page 1 of 99999999999")))
+    assert tuples(plan, "page_no", "total_pages", "state") == [(1, None, "fetched")]
+
+
 def test_a_card_inside_a_card_is_a_card_too(spark):
     inner = '<div class="product-item">in</div>'
     outer = f'<div class="product-item">{inner}out</div>'
@@ -68,7 +84,9 @@ def test_hostile_markup_does_not_fail_or_stall(spark):
 def test_entities_are_decoded_once_like_a_browser_would(spark):
     texts = [
         "&#8377;5 &middot; O&#x27;Ruvi &amp;amp; &eacute;&Eacute; &#X1F600; &apos;",
-        "R&D; a & b &unknown; &#;",
+        "R&D; a & b &unknown; &#; &#x; &a=1",
+        "&#8377 120.50 &#0000000065;&#x41 &#8377120 &#1114109; &#0; &#xD800; &#150; &#xFEFF;",
+        "1&comma;204&period;50 &centerdot; &AMP; &NotEqualTilde; &amp &notit; &copy=2 &nbsp1 &comma",
         "",
         None,
     ]
