@@ -1,9 +1,14 @@
-"""Opening JSON envelopes whose records may sit under any of several keys."""
+"""Opening JSON envelopes whose records may sit under any of several keys.
+
+Spark's JSON reader gives up on a whole document for one value of the wrong type, but it can read any value as
+text. So everything is read as text, level by level, and each field is then converted on its own.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegralType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_rejected"}
 
@@ -15,25 +20,49 @@ def open_envelopes(
 
     ``readable`` says whether the body is exactly one valid JSON object. ``records`` is its first non-empty
     array among ``record_keys``, and is empty for an unreadable body. A record or field that does not have its
-    declared type is null and spoils nothing else.
+    declared type is null and spoils nothing else; a number in quotes counts as a number. Of a repeated key the
+    last value counts. With ``record_type="string"`` records stay JSON text.
     """
-    fields = [f"{key}: array<{record_type}>" for key in record_keys] + [f"{key}: string" for key in text_keys]
-    page_type = f"struct<{', '.join(fields)}>"
+    page_type = ", ".join(f"{key}: string" for key in (*record_keys, *text_keys))
     # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
     wrapped = F.concat(F.lit('{"_page":'), body, F.lit(',"_whole":true}'))
-    parsed = F.from_json(wrapped, f"_page {page_type}, _whole boolean, _rejected string", _STRICT)
-    # It also rejects a valid page for one mistyped value, so rejects get a slower reading that forgives those.
-    reread = f"try_cast(try_parse_json(_rejected) AS struct<_page: {page_type}, _whole: boolean>)"
-    first_filled = " ".join(f"WHEN array_size(_open.{key}) > 0 THEN _open.{key}" for key in record_keys)
-    # Going through generators parses each body once, however many filters and columns use the result.
-    return (
-        rows.select("*", F.inline(F.array(parsed)))
-        .selectExpr("*", f"inline(array(IF(_rejected IS NULL, struct(_page, _whole), {reread}))) AS (_open, _ended)")
-        .selectExpr(
-            "*",
-            "_open IS NOT NULL AND _ended IS TRUE AS readable",
-            f"CASE WHEN _ended IS NOT TRUE THEN array() {first_filled} ELSE array() END AS records",
-            *(f"_open.{key} AS {key}" for key in text_keys),
-        )
-        .drop("_page", "_whole", "_rejected", "_open", "_ended")
+    parsed = F.from_json(wrapped, f"_page struct<{page_type}>, _whole boolean, _rejected string", _STRICT)
+    readable = F.expr("_rejected IS NULL AND _whole IS TRUE AND _page IS NOT NULL")
+    chosen = F.when(readable, F.coalesce(*(_filled_array(body, key) for key in record_keys)))
+    # Going through a generator parses each body once, however many filters and columns use the result.
+    return rows.select("*", F.inline(F.array(parsed))).select(
+        *rows.columns,
+        readable.alias("readable"),
+        F.coalesce(_records(chosen, DataType.fromDDL(record_type)), F.array()).alias("records"),
+        *(F.when(readable, F.col("_page")[key]).alias(key) for key in text_keys),
+    )
+
+
+def _filled_array(body: Column | str, key: str) -> Column:
+    """The text of the envelope's value under ``key``, if that is an array with something in it."""
+    value = F.col("_page")[key]
+    is_quoted = F.contains(body, F.lit('"[')) & F.contains(body, F.to_json(F.array(value)).substr(F.lit(2), F.length(value)))
+    return F.when(value.startswith("[") & ~value.rlike(r"\A\[\s*\]") & ~is_quoted, value)
+
+
+def _records(array_text: Column, record_type: DataType) -> Column:
+    elements = F.from_json(array_text, "array<string>")
+    if not isinstance(record_type, StructType):
+        return elements
+    as_text = f"struct<{', '.join(f'{name}: string' for name in record_type.names)}>"
+    # An array that holds only objects can be read in one go, with the same result.
+    texts = F.coalesce(F.from_json(array_text, f"array<{as_text}>"), F.transform(elements, lambda it: F.from_json(it, as_text)))
+    return F.transform(
+        texts, lambda it: F.struct(*(_typed(it[field.name], field.dataType).alias(field.name) for field in record_type))
     )
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, IntegralType):
+        exact = text.try_cast("decimal(38,18)")
+        return F.coalesce(text.try_cast(kind), F.when(exact % 1 == 0, exact.try_cast(kind)))
+    if isinstance(kind, DoubleType):
+        return F.when(F.abs(text.try_cast(kind)) < float("inf"), text.try_cast(kind))
+    if isinstance(kind, BooleanType):
+        return F.when(text.isin("true", "false"), text == "true")
+    return F.from_json(text, kind) if isinstance(kind, ArrayType) else text
