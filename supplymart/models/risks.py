@@ -49,7 +49,7 @@ def late_deliveries(deliveries: DataFrame, score_from: date) -> Scored:
     timed = _with_plan(deliveries).where("delay_minutes IS NOT NULL")
     facts = ("route_id", "warehouse_id", "telematics_vendor", "planned_at")
     past, future = _split_by_plan(distinct_deliveries(timed, *facts, is_late().alias("is_late")), score_from)
-    model = fit_scorecard(past, PLANNING_INPUTS, "is_late")
+    model = fit_scorecard(past, PLANNING_INPUTS, "is_late", "delivery_id")
     return Scored(model.score(future, "late_probability").select("delivery_id", "is_late", "late_probability"), model)
 
 
@@ -64,7 +64,7 @@ def excursions(
     readings = monitored_deliveries(_with_plan(deliveries), lines, products, warehouses, *facts)
     labelled = readings.withColumn("had_excursion", F.expr("temperature_excursion_flag = 1"))
     past, future = _split_by_plan(labelled, score_from)
-    model = fit_scorecard(past, EXCURSION_INPUTS, "had_excursion")
+    model = fit_scorecard(past, EXCURSION_INPUTS, "had_excursion", "delivery_id")
     scored = model.score(future, "excursion_probability")
     return Scored(scored.select("delivery_id", "has_chilled_item", "had_excursion", "excursion_probability"), model)
 
@@ -79,7 +79,7 @@ def mismatches(gaps: DataFrame, held_out_city: str) -> Scored:
     labelled = gaps.withColumn("is_mismatch", F.expr("nvl2(mrp_inr, mrp_mismatch_flag, NULL)"))
     labelled = checkpoint(labelled.select(*reported, "price_gap_pct", "best_score", "candidates", "retailer"))
     teaches = F.col("is_mismatch").isNotNull() & ~F.col("city").eqNullSafe(held_out_city)
-    model = fit_scorecard(labelled.where(teaches), MATCH_INPUTS, "is_mismatch")
+    model = fit_scorecard(labelled.where(teaches), MATCH_INPUTS, "is_mismatch", "struct(city, listing_id)")
     scored = model.score(labelled.where(~teaches), "mismatch_probability")
     return Scored(scored.select(*reported, "mismatch_probability"), model)
 

@@ -3,15 +3,20 @@
 Every input is treated as categorical. A level's *evidence* is how far its outcome rate lies from the overall
 rate, in log-odds, shrunk towards zero when the level is rare. The evidence stays in a table and is joined on,
 so an input may have millions of levels while the regression has one coefficient per input.
+
+A training case must not see its own outcome. Cases are therefore dealt into folds by a hash of their id, and each
+takes its evidence from the other folds only. Coefficients cannot be negative, so an input whose evidence does not
+carry over from one fold to another gets no weight.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Matrices
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.operators.levels import union_all
@@ -20,13 +25,11 @@ from supplymart.workspace import checkpoint
 
 # Every level is given this many imagined cases of the rarer outcome, at the overall rate.
 PRIOR_EVENTS = 5
-# Evidence is counted in steps of this size. Cases with equal evidence then fold into one weighted example, so
-# the regression's passes stay small however many cases there are.
-EVIDENCE_STEP = 0.05
+FOLDS = 5
 # Distributed sums differ in their last bits from run to run; coefficients cut to this many decimals do not.
 COEFFICIENT_DECIMALS = 6
-# A level is three 8-byte numbers. An input with more of them than this is joined by shuffle.
-MAX_BROADCAST_LEVELS = 500_000
+# A level is a key and two counts per fold. An input with more of them than this is joined by shuffle.
+MAX_BROADCAST_LEVELS = 200_000
 
 
 @dataclass(frozen=True)
@@ -59,20 +62,21 @@ class Scorecard:
         )
 
 
-def fit_scorecard(rows: DataFrame, inputs: Mapping[str, str], outcome: str) -> Scorecard:
+def fit_scorecard(rows: DataFrame, inputs: Mapping[str, str], outcome: str, case_id: str) -> Scorecard:
     """Learn the boolean column ``outcome`` from ``inputs``, which maps names to SQL expressions over ``rows``.
 
-    The rows are read twice. If they do not show both outcomes there is nothing to learn, and the model gives
-    every row the same smoothed base rate.
+    Rows with the same value of the expression ``case_id`` stay in one fold. The rows are read twice. If they do
+    not show both outcomes there is nothing to learn, and the model gives every row the same smoothed base rate.
     """
+    rows = rows.selectExpr("*", f"int(pmod(xxhash64({case_id}), {FOLDS})) AS _fold")
     stacked = ", ".join(f"'{key}', {_level(expression)}" for key, expression in inputs.items())
     tallies = checkpoint(
-        rows.selectExpr(outcome, f"stack({len(inputs)}, {stacked}) AS (input, level)")
+        rows.selectExpr(outcome, "_fold", f"stack({len(inputs)}, {stacked}) AS (input, level)")
         .groupBy("input", "level")
-        .agg(F.count_if(outcome).alias("events"), F.count_if(~F.col(outcome)).alias("others"))
+        .agg(_counts_without_each_fold(outcome, "events"), _counts_without_each_fold(f"NOT {outcome}", "others"))
     )
     level_counts = (f"count_if(input = '{key}')" for key in inputs)
-    events, others, *sizes = tallies.selectExpr("sum(events)", "sum(others)", *level_counts).first()
+    events, others, *sizes = tallies.selectExpr(f"sum(events[{FOLDS}])", f"sum(others[{FOLDS}])", *level_counts).first()
     events, others = ((total or 0) // len(inputs) for total in (events, others))
     levels = {key: _levels_of(key, tallies, size) for key, size in zip(inputs, sizes)}
     base_rate = (events + 0.5) / (events + others + 1)
@@ -80,22 +84,26 @@ def fit_scorecard(rows: DataFrame, inputs: Mapping[str, str], outcome: str) -> S
         nothing = dict.fromkeys(inputs, 0.0)
         return Scorecard(inputs, levels, base_rate, _log_odds(base_rate), nothing, nothing)
 
-    evidence = (f"{_evidence(key, base_rate, own_outcome=outcome)} AS {key}" for key in inputs)
-    examples = checkpoint(
-        _with_level_counts(rows, inputs, levels)
-        .selectExpr(f"int({outcome}) AS label", *evidence)
-        .groupBy("label", *inputs)
-        .agg(F.count("*").alias("n"))
+    evidence = (f"{_evidence(key, base_rate, without_fold='_fold')} AS {key}" for key in inputs)
+    examples = checkpoint(_with_level_counts(rows, inputs, levels).selectExpr(f"int({outcome}) AS label", *evidence))
+    regression = LogisticRegression(
+        regParam=1 / (events + others),
+        standardization=False,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(inputs), [0] * len(inputs)),
     )
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="n", regParam=1 / (events + others), tol=1e-3)
     fitted = regression.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples))
     intercept, *weights = (round(float(x), COEFFICIENT_DECIMALS) for x in (fitted.intercept, *fitted.coefficients))
 
-    variances = examples.selectExpr(*(f"sum(n * {x} * {x}) / sum(n) - pow(sum(n * {x}) / sum(n), 2)" for x in inputs))
-    spreads = [abs(weight) * math.sqrt(max(variance, 0)) for weight, variance in zip(weights, variances.first())]
+    deviations = examples.agg(*map(F.stddev_pop, inputs)).first()
+    spreads = [weight * deviation for weight, deviation in zip(weights, deviations)]
     return Scorecard(inputs, levels, base_rate, intercept, dict(zip(inputs, weights)), dict(zip(inputs, spreads)))
 
 
+def _counts_without_each_fold(condition: str, name: str) -> Column:
+    """Entry ``i`` leaves out fold ``i``. The last entry, at ``FOLDS``, leaves out nothing."""
+    return F.array(*(F.expr(f"count_if({condition} AND _fold <> {fold})") for fold in range(FOLDS + 1))).alias(name)
+
+
 def _log_odds(rate: float) -> float:
     return math.log(rate / (1 - rate))
 
@@ -118,12 +126,9 @@ def _with_level_counts(rows: DataFrame, inputs: Mapping[str, str], levels: Mappi
     return rows
 
 
-def _evidence(key: str, base_rate: float, own_outcome: str | None = None) -> str:
-    """SQL for an input's evidence. A training case is left out of its own level, or its outcome would leak."""
+def _evidence(key: str, base_rate: float, without_fold: int | str = FOLDS) -> str:
+    """SQL for an input's evidence, by default from all folds."""
     imagined = PRIOR_EVENTS / min(base_rate, 1 - base_rate)
-    events = f"coalesce(_events_{key}, 0) + {imagined * base_rate!r}D"
-    others = f"coalesce(_others_{key}, 0) + {imagined * (1 - base_rate)!r}D"
-    if own_outcome:
-        events, others = f"{events} - int({own_outcome})", f"{others} - int(NOT {own_outcome})"
-    exact = f"ln(({events}) / ({others})) - ({_log_odds(base_rate)!r}D)"
-    return f"rint(({exact}) / {EVIDENCE_STEP}D) * {EVIDENCE_STEP}D"
+    events = f"coalesce(_events_{key}[{without_fold}], 0) + {imagined * base_rate!r}D"
+    others = f"coalesce(_others_{key}[{without_fold}], 0) + {imagined * (1 - base_rate)!r}D"
+    return f"(ln(({events}) / ({others})) - ({_log_odds(base_rate)!r}D))"

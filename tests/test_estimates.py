@@ -69,6 +69,14 @@ def test_models_rank_and_calibrate_on_held_out_rows(spark, medium, job, outcome,
     assert abs(scored.selectExpr(f"avg({probability} - int({outcome}))").first()[0]) <= most_bias
 
 
+@pytest.mark.parametrize("tables", ["small", "medium"])
+def test_chilled_cargo_does_not_explain_the_excursion_flag(spark, request, tables):
+    factors = predictions.excursion_risk_factors(spark, request.getfixturevalue(tables))
+    contributions = dict(tuples(factors, "input", "contribution"))
+    assert contributions["chilled_cargo"] < 0.02 and max(contributions.values()) > 0.2
+    assert factors.where("coefficient < 0").isEmpty()
+
+
 def test_scored_deliveries_outcomes_and_partitioning_do_not_move_any_probability(spark, small):
     deliveries = Inputs(spark, small).deliveries
     is_scored = F.col("planned_arrival") >= str(SCORED_FROM)
@@ -79,23 +87,24 @@ def test_scored_deliveries_outcomes_and_partitioning_do_not_move_any_probability
 
 def test_a_scorecard_credits_the_input_that_matters(spark):
     rows = spark.range(20_000).selectExpr(
+        "id",
         "pmod(hash(id, 1), 4) AS cause",
         "pmod(hash(id, 2), 2000) AS noise",
         "pmod(hash(id, 3), 10) < 1 + 2 * cause AS outcome",
     )
-    model = fit_scorecard(rows, {"cause": "cause", "noise": "noise", "constant": "1"}, "outcome")
+    model = fit_scorecard(rows, {"cause": "cause", "noise": "noise", "coin": "noise % 2", "constant": "1"}, "outcome", "id")
     summary = {
         name: (levels, size) for name, levels, size in tuples(model.summary(), "input", "levels", "contribution")
     }
     assert summary["cause"][0] == 4 and summary["cause"][1] > 1
-    assert summary["noise"][1] < 0.1 and summary["constant"][1] < 0.01
+    assert summary["noise"][1] < 0.1 and summary["coin"][1] < 0.01 and summary["constant"][1] < 0.01
     unseen = model.score(frame(spark, "cause int, noise int", [(3, None), (99, -1)]), "p")
     assert [p for *_, p in tuples(unseen)] == pytest.approx([0.7, 0.4], abs=0.03)
 
 
 @pytest.mark.parametrize("history", [[], [(1, False), (2, False)]])
 def test_a_scorecard_without_both_outcomes_gives_the_base_rate(spark, history):
-    model = fit_scorecard(frame(spark, "x int, outcome boolean", history), {"x": "x"}, "outcome")
+    model = fit_scorecard(frame(spark, "x int, outcome boolean", history), {"x": "x"}, "outcome", "x")
     assert_rows(model.score(frame(spark, "x int", [(1,)]), "p"), [(1, 0.5 / (len(history) + 1))])
 
 
