@@ -138,15 +138,18 @@ def _daily_lines(lines: DataFrame, orders: DataFrame, measures: Sequence[str] =
 def _join_windows(dated: DataFrame, windows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
     """Join rows with a ``product_id`` and an ``order_date`` to the windows that cover them.
 
-    Each window is listed under every trading month that it touches and the join is on product and
+    Each window is listed under its own months, within the span of the orders, and the join is on product and
     month. A row so meets a few windows instead of its product's whole history, and a best-selling
     product is spread over many join keys.
     """
-    trading_months = orders.agg(F.collect_set(F.trunc("order_date", "month"))).scalar()
+    trading = orders.agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last"))).scalar()
+    first, last = F.greatest("effective_from", trading["first"]), F.least("effective_to", trading["last"])
+    months = F.when(first <= last, F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH")))
     by_month = (
-        windows.withColumnRenamed("product_id", "window_product_id")
-        .withColumn("window_month", F.explode(trading_months))
-        .where("effective_from <= last_day(window_month) AND (effective_to IS NULL OR effective_to >= window_month)")
+        windows.where("effective_from IS NOT NULL")
+        .withColumnRenamed("product_id", "window_product_id")
+        .withColumn("window_month", months)
+        .withColumn("window_month", F.explode_outer("window_month"))
     )
     covers = F.expr(
         """product_id = window_product_id AND trunc(order_date, 'month') = window_month
