@@ -6,7 +6,7 @@ Text must be wholly in the expected format. Anything else, and any impossible da
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import as_column
@@ -81,3 +81,8 @@ def minutes_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole minutes from one clock time to another, rounded towards minus infinity."""
     seconds = (as_column(later) - as_column(earlier)).cast("decimal(20,6)")
     return F.floor(seconds / 60).cast("bigint")
+
+
+def with_month(rows: DataFrame, day: str, name: str = "month") -> DataFrame:
+    """Add the first day of the month of a date or time column, by which stored tables are partitioned."""
+    return rows.withColumn(name, F.expr(f"trunc(date({day}), 'month')"))

@@ -116,14 +116,13 @@ def flagged_deliveries(deliveries: DataFrame) -> DataFrame:
     return flagged.select("delivery_id", "order_id", "warehouse_id", "route_id", "recorded_at")
 
 
-def value_at_risk(deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct deliveries that carried chilled goods, with the number and value of those lines."""
-    at_risk = (
+def value_at_risk(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The number and value of the chilled lines of each order that has any."""
+    return (
         lines.join(products.where("is_chilled = 1"), "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.count("*").alias("chilled_lines"), money_total("line_value_inr").alias("value_at_risk_inr"))
     )
-    return lookup(deliveries.distinct(), at_risk, "order_id")
 
 
 def _flags_by_order(deliveries: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

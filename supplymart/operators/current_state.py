@@ -1,37 +1,40 @@
 """How the tables that are kept up to date absorb new rows.
 
-For each table, ``..._changes`` puts arriving rows in the table's shape and ``combine_...`` reduces any mix
-of stored rows and changes to one row per key. Combining is associative and commutative, so the order
-and the boundaries of loads do not matter, and it aggregates on the map side, so a hot key does not either.
+For each table, ``..._changes`` puts arriving rows in the table's shape and ``combine_...`` reduces stored rows and
+changes to one row per key. Combining picks extremes, so the order, the boundaries and repeats of loads do not
+matter, and it aggregates on the map side, so a hot key does not either.
 """
 
-from datetime import date, datetime
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import percent, sums
-from supplymart.functions.times import iso_clock, week_start
 from supplymart.operators.billing import arrival_order
-from supplymart.operators.fill_rate import EACHES, eaches_rate
-from supplymart.operators.levels import union_all
-from supplymart.operators.orders import standing_orders
-from supplymart.operators.timeliness import is_late, is_otif
+from supplymart.operators.shuffles import lookup
 
 INVOICE_STATE = ("carrier_id", "warehouse_code", "invoice_date", "status", "amount_inr", "response_id")
 LISTING_KEY = ("city", "listing_id")
-ROUTE_WEEK_COUNTS = ("deliveries", "late_over_2hr_count", "otif_count")
-SERVING_STATUSES = ("DELIVERED", "PARTIAL")
-SERVICE_DEADLINE_HOURS = 96
+KEY_RANGES = 1024
 
 
-def combine_monthly_fill(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("outlet_id", "month").agg(*sums(*EACHES), F.max("last_load").alias("last_load"))
-    return totals.select("outlet_id", "month", *EACHES, eaches_rate(), "last_load")
+def key_range(text_id: str) -> Column:
+    """The partition of an id. Ids that differ only in their last three characters share one.
 
+    Ids are issued in sequence, so a load of recent ones falls in few partitions and the rest keep their files.
+    """
+    return F.expr(f"int(pmod(xxhash64(left({text_id}, length({text_id}) - 3)), {KEY_RANGES})) AS key_range")
+
+
+def changes_win(key: Sequence[str], keep: str = "true") -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine so that a change replaces the stored row of its ``key``, or deletes it unless ``keep`` holds."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = lookup(stored, changes.select(*key), key, "left_anti", nulls_match=True)
+        return unchanged.unionByName(changes.where(keep))
 
-def combine_daily_fill(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_date", "region_id").agg(*sums("line_count", *EACHES)).select("*", eaches_rate())
+    return combine
 
 
 def invoice_changes(records: DataFrame) -> DataFrame:
@@ -42,124 +45,35 @@ def invoice_changes(records: DataFrame) -> DataFrame:
         F.col("status").alias("first_status"),
         arrival_order().alias("first_arrival"),
         arrival_order().alias("last_arrival"),
+        key_range("invoice_id"),
     )
 
 
-def combine_invoices(rows: DataFrame) -> DataFrame:
+def combine_invoices(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The last record wins whole, nulls included; the first one keeps only its status."""
-    ends = rows.groupBy("invoice_id").agg(
+    ends = stored.unionByName(changes).groupBy("invoice_id", "key_range").agg(
         F.max(F.struct("last_arrival", *INVOICE_STATE)).alias("last"),
         F.min(F.struct("first_arrival", "first_status")).alias("first"),
     )
-    return ends.select("invoice_id", "last.*", "first.*").select(rows.columns)
+    return ends.select("*", "last.*", "first.*").select(changes.columns)
 
 
 def listing_changes(listings: DataFrame) -> DataFrame:
     dated = listings.where("listing_id IS NOT NULL AND last_seen IS NOT NULL")
-    return dated.selectExpr(*LISTING_KEY, "last_seen AS first_seen", "last_seen", "price_inr", "availability")
+    first_seen = F.col("last_seen").alias("first_seen")
+    return dated.select(*LISTING_KEY, first_seen, "last_seen", "price_inr", "availability", key_range("listing_id"))
 
 
-def combine_listings(rows: DataFrame) -> DataFrame:
+def combine_listings(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The latest date wins; on one date the lowest price does, then the first availability, nulls last."""
     precedence = "(-unix_date(last_seen), price_inr IS NULL, price_inr, availability IS NULL, availability)"
-    current = rows.groupBy(*LISTING_KEY).agg(
+    current = stored.unionByName(changes).groupBy(*LISTING_KEY, "key_range").agg(
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
         F.expr(f"min({precedence}) AS offer"),
     )
-    return current.select(*LISTING_KEY, "first_seen", "last_seen", "offer.price_inr", "offer.availability")
+    return current.select("*", "offer.price_inr", "offer.availability").select(changes.columns)
 
 
 def mark_stale(listings: DataFrame, seen_since: date) -> DataFrame:
     return listings.withColumn("is_stale", F.col("last_seen") < seen_since)
-
-
-def route_trips(deliveries: DataFrame) -> DataFrame:
-    """Deliveries with a route and a readable planned time, placed in their week and that week's ``month``."""
-    week = week_start(iso_clock("planned_arrival")).alias("week_start")
-    trips = deliveries.select("delivery_id", "route_id", week, "delivery_status", "delay_minutes")
-    return trips.dropna(subset=["route_id", "week_start"]).withColumn("month", F.trunc("week_start", "month"))
-
-
-def route_week_changes(trips: DataFrame) -> DataFrame:
-    """What each of ``route_trips`` adds to its week. Pass only trips that were not counted before."""
-    return trips.select(
-        "route_id",
-        "week_start",
-        "month",
-        F.lit(1).cast("bigint").alias("deliveries"),
-        is_late().cast("bigint").alias("late_over_2hr_count"),
-        is_otif().cast("bigint").alias("otif_count"),
-        F.col("delay_minutes").alias("max_delay_minutes"),
-    )
-
-
-def combine_route_weeks(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("route_id", "week_start", "month").agg(
-        *sums(*ROUTE_WEEK_COUNTS), F.max("max_delay_minutes").alias("max_delay_minutes")
-    )
-
-
-def service_changes(
-    orders: DataFrame, deliveries: DataFrame, deadline_hours: int = SERVICE_DEADLINE_HOURS
-) -> DataFrame:
-    """Orders with their ``due_at`` and deliveries with their ``served_at``, as one kind of row."""
-    due = standing_orders(orders).selectExpr(
-        "order_id", "outlet_id", "order_status", f"recorded_at + INTERVAL {deadline_hours:d} HOURS AS due_at"
-    )
-    serving = deliveries.where(F.col("delivery_status").isin(*SERVING_STATUSES) & F.col("order_id").isNotNull())
-    return union_all([due, serving.selectExpr("order_id", "recorded_at AS served_at")])
-
-
-def combine_open_service(rows: DataFrame) -> DataFrame:
-    """Keep orders that are not served in time, and deliveries whose order has not been seen.
-
-    An order arrives only once, so one that is served can be forgotten for good.
-    """
-    per_order = rows.groupBy("order_id").agg(
-        *(F.max(name).alias(name) for name in ("outlet_id", "order_status", "due_at")),
-        F.min("served_at").alias("served_at"),
-    )
-    return per_order.where("(served_at <= due_at) IS NOT TRUE")
-
-
-def unserved_orders(open_service: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The orders in ``combine_open_service`` rows; given the local time ``now``, only those that are overdue."""
-    orders = open_service.where("due_at IS NOT NULL").drop("served_at")
-    return orders if now is None else orders.where(F.col("due_at") < F.lit(now.isoformat()).cast("timestamp_ntz"))
-
-
-def priced_sightings(listings: DataFrame) -> DataFrame:
-    """Which listing was seen when and at what price; rows that lack any of these are skipped."""
-    return listings.select(*LISTING_KEY, "last_seen", "price_inr").dropna()
-
-
-def lowest_daily_prices(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*LISTING_KEY, "last_seen").agg(F.min("price_inr").alias("price_inr"))
-
-
-def price_moves(sightings: DataFrame) -> DataFrame:
-    """The days on which a listing's price differs from that of its previous priced day.
-
-    Sightings are first reduced to one per listing and day, so the calendar bounds the size of a window.
-    """
-    by_day = Window.partitionBy(*LISTING_KEY).orderBy("last_seen")
-    steps = lowest_daily_prices(sightings).select(
-        *LISTING_KEY,
-        F.col("last_seen").alias("changed_on"),
-        F.lag("last_seen").over(by_day).alias("previous_seen"),
-        F.lag("price_inr").over(by_day).alias("old_price_inr"),
-        F.col("price_inr").alias("new_price_inr"),
-    )
-    moved = steps.where("old_price_inr <> new_price_inr")
-    return moved.withColumn("change_pct", percent(F.expr("new_price_inr - old_price_inr"), "old_price_inr"))
-
-
-def revise_price_moves(earlier: DataFrame | None, all_sightings: DataFrame, new_sightings: DataFrame) -> DataFrame:
-    """Work out the moves of newly sighted listings afresh, and keep the ``earlier`` moves of all others."""
-    if earlier is None:
-        return price_moves(all_sightings)
-    key = list(LISTING_KEY)
-    touched = new_sightings.select(key).distinct()
-    revised = price_moves(all_sightings.join(touched, key, "left_semi"))
-    return earlier.join(touched, key, "left_anti").unionByName(revised)

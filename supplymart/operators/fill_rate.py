@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import ratio, rounded_ratio, sums
-from supplymart.functions.times import week_start
+from supplymart.functions.times import week_start, with_month
 from supplymart.operators.levels import totals_by_level
 from supplymart.operators.orders import (
     eaches_and_cases_by_order,
@@ -50,17 +50,12 @@ def by_outlet(lines: DataFrame, orders: DataFrame, outlets: DataFrame) -> DataFr
     )
 
 
-def by_outlet_and_month(lines: DataFrame, orders: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Ordered and delivered eaches per live outlet and month of the order date."""
-    dated = orders.where("order_date IS NOT NULL").withColumn("month", F.trunc("order_date", "month"))
-    return _outlet_totals(lines, dated, outlets, ["month"]).select("outlet_id", "month", *EACHES, eaches_rate())
-
-
-def by_day_and_region(lines: DataFrame, orders: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Line counts and ordered and delivered eaches per order date and region."""
-    dated = orders.where("order_date IS NOT NULL").join(eaches_by_order(lines), "order_id")
-    totals = reportable_orders(dated, outlets).groupBy("order_date", "region_id")
-    return totals.agg(*sums("line_count", *EACHES)).select("*", eaches_rate())
+def by_outlet_and_month(lines: DataFrame, orders: DataFrame, outlets: DataFrame, *per_order: Column) -> DataFrame:
+    """Ordered and delivered eaches per live outlet and month of the order date, and any aggregates of the orders."""
+    dated = standing_orders(orders.where("order_date IS NOT NULL")).join(eaches_by_order(lines), "order_id")
+    totals = with_month(dated, "order_date").groupBy("outlet_id", "month").agg(*sums(*EACHES), *per_order)
+    rated = totals.select("outlet_id", "month", *EACHES, eaches_rate(), *totals.columns[4:])
+    return rated.join(live_outlets(outlets), "outlet_id", "left_semi")
 
 
 def worst_outlets(lines: DataFrame, orders: DataFrame, outlets: DataFrame, n: int) -> DataFrame:

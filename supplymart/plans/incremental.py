@@ -1,12 +1,14 @@
 """Jobs that keep a stored table current load by load instead of rebuilding it.
 
-The ``merge_...`` functions apply one named load; the table records the name with the rows, so a load that
-comes twice is applied once. The jobs cut a source table into loads at the given ``cutoffs`` and apply them
-in turn, which is how a table is backfilled. Run again on the same mart, a job skips the loads it has done.
+A job cuts its source into loads at the given ``cutoffs`` and applies them in turn. Each load records the source
+files that it consumed, so a later run on the same mart takes just the files that have landed since, however old
+their rows are. A load may be applied again at any time without changing the table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from supplymart.operators import billing, current_state, fill_rate, price_histor
 from supplymart.operators.orders import within_id_range
 from supplymart.periods import AS_OF, ONE_DAY, last_seven_days
 from supplymart.plans.inputs import Inputs
+from supplymart.sources.loads import Load, LoadLog, cut_into_loads
 from supplymart.sources.mart import Mart
 
 ORDER_CUTOFFS = (date(2026, 6, 1), date(2026, 7, 1))
@@ -22,32 +25,34 @@ RESPONSE_CUTOFFS = (date(2025, 10, 1), date(2026, 4, 1))
 SIGHTING_CUTOFFS = (date(2026, 6, 17), date(2026, 6, 24))
 
 
-def merge_orders(mart: Mart, load_no: int, orders: DataFrame, lines: DataFrame, outlets: DataFrame) -> None:
-    """Add newly arrived orders to ``monthly_fill_rate``, rewriting only the months that they belong to."""
-    monthly = fill_rate.by_outlet_and_month(within_id_range(lines, orders), orders, outlets)
-    added = monthly.withColumn("last_load", F.lit(load_no))
-    mart.table("monthly_fill_rate").merge(added, current_state.combine_monthly_fill, f"load-{load_no}")
-
-
-def merge_responses(mart: Mart, load_no: int, responses: DataFrame) -> None:
+def merge_responses(mart: Mart, responses: DataFrame) -> None:
     """Upsert the invoices of newly landed responses into ``current_invoices``; an older record never wins."""
     changes = current_state.invoice_changes(billing.invoice_records(responses))
-    mart.table("current_invoices").merge(changes, current_state.combine_invoices, f"load-{load_no}")
+    mart.table("current_invoices").upsert(changes, current_state.combine_invoices)
 
 
-def merge_sightings(mart: Mart, load_no: int, listings: DataFrame) -> None:
+def merge_sightings(mart: Mart, listings: DataFrame) -> None:
     """Upsert a crawl into ``current_listings``; an older sighting never wins and nothing is deleted."""
-    changes = current_state.listing_changes(listings)
-    mart.table("current_listings").merge(changes, current_state.combine_listings, f"load-{load_no}")
+    mart.table("current_listings").upsert(current_state.listing_changes(listings), current_state.combine_listings)
 
 
 def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, cutoffs: Sequence[date] = ORDER_CUTOFFS
 ) -> DataFrame:
-    """The monthly fill rate per outlet, kept by time of recording; a late order reopens its own month."""
-    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
-    for load_no, orders in enumerate(cut_into_loads(inputs.orders, "recorded_at", cutoffs), 1):
-        merge_orders(mart, load_no, orders, inputs.lines, inputs.outlets)
+    """The monthly fill rate per outlet, kept by time of recording; a late order or line reopens its own month.
+
+    A reopened month is computed afresh. New outlet files reopen all months, since any order may now count.
+    """
+    inputs, mart, loads = Inputs(spark, data_dir), Mart(spark, mart_dir), cut_into_loads(cutoffs)
+    log = LoadLog(mart, "monthly_fill_rate", inputs, ["outlet_orders", "order_lines", "outlets"])
+    last_load = F.max(F.coalesce(*(F.when(load.covers("recorded_at"), load.number) for load in loads)))
+    for load in filter(log.has_new_files, loads):
+        months = _reopened_months(inputs, log, load)
+        arrived = _orders_of(inputs, {load, *log.finished()}, months)
+        lines = within_id_range(inputs.lines, arrived)
+        monthly = fill_rate.by_outlet_and_month(lines, arrived, inputs.outlets, last_load.alias("last_load"))
+        mart.table("monthly_fill_rate").replace_partitions(monthly, months)
+        log.record(load)
     return mart["monthly_fill_rate"]
 
 
@@ -55,10 +60,12 @@ def invoice_status_upsert(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, cutoffs: Sequence[date] = RESPONSE_CUTOFFS
 ) -> DataFrame:
     """One current row per invoice, in which settled or corrected bills replace their earlier versions."""
-    responses, mart = Inputs(spark, data_dir)["carrier_responses"], Mart(spark, mart_dir)
-    for load_no, load in enumerate(cut_into_loads(responses, "fetched_at", cutoffs), 1):
-        merge_responses(mart, load_no, load)
-    return mart["current_invoices"].drop("first_arrival", "last_arrival")
+    mart = Mart(spark, mart_dir)
+    log = LoadLog(mart, "current_invoices", Inputs(spark, data_dir), ["carrier_responses"])
+    for load in filter(log.has_new_files, cut_into_loads(cutoffs)):
+        merge_responses(mart, log.new_rows(load, "carrier_responses").where(load.covers("fetched_at")))
+        log.record(load)
+    return mart["current_invoices"].drop("first_arrival", "last_arrival", "key_range")
 
 
 def listing_latest_upsert(
@@ -70,9 +77,11 @@ def listing_latest_upsert(
 ) -> DataFrame:
     """The current price of every competitor listing, marked stale if the latest weekly cycle missed it."""
     mart = Mart(spark, mart_dir)
-    for load_no, load in enumerate(cut_into_loads(Inputs(spark, data_dir).listings, "last_seen", cutoffs), 1):
-        merge_sightings(mart, load_no, load)
-    return current_state.mark_stale(mart["current_listings"], last_seven_days(as_of).first)
+    log = LoadLog(mart, "current_listings", Inputs(spark, data_dir), ["competitor_listings"])
+    for load in filter(log.has_new_files, cut_into_loads(cutoffs)):
+        merge_sightings(mart, log.new_rows(load, "competitor_listings").where(load.covers("last_seen")))
+        log.record(load)
+    return current_state.mark_stale(mart["current_listings"].drop("key_range"), last_seven_days(as_of).first)
 
 
 def price_history_merge(
@@ -81,16 +90,25 @@ def price_history_merge(
     """The price history with today's catalogue merged in, effective the day after ``as_of``.
 
     The first run starts from the source history and later runs from the stored one. Closed and added
-    windows are stored in one version, so no reader sees one without the other.
+    windows are stored in one write, so no reader sees one without the other.
     """
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
+    mart.table("price_ledger").finish_stopped_write()
     is_first_run = "price_ledger" not in mart
     ledger = price_history.as_ledger(inputs["product_price_history"]) if is_first_run else mart["price_ledger"]
     return mart.store("price_ledger", price_history.merge_catalogue(ledger, inputs.products, as_of + ONE_DAY))
 
 
-def cut_into_loads(rows: DataFrame, arrival: str, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """Split rows at the start of each cutoff day, by the date or time in ``arrival``."""
-    starts = [F.lit(True), *(F.col(arrival) >= cutoff for cutoff in cutoffs)]
-    ends = [*(F.col(arrival) < cutoff for cutoff in cutoffs), F.lit(True)]
-    return [rows.where(start & end) for start, end in zip(starts, ends)]
+def _reopened_months(inputs: Inputs, log: LoadLog, load: Load) -> list[date]:
+    orders = inputs.orders
+    if not log.has_new_files(load, "outlets"):
+        new_lines = log.new_rows(load, "order_lines").select("order_id").distinct()
+        with_new_lines = within_id_range(orders, new_lines).join(new_lines, "order_id", "left_semi")
+        orders = log.new_rows(load, "outlet_orders").unionByName(with_new_lines)
+    months = orders.where(load.covers("recorded_at")).select(F.trunc("order_date", "month")).dropna().distinct()
+    return [row[0] for row in months.collect()]
+
+
+def _orders_of(inputs: Inputs, loads: Iterable[Load], months: list[date]) -> DataFrame:
+    in_months = (F.col("order_date") >= min(months, default=date.max)) & F.trunc("order_date", "month").isin(months)
+    return inputs.orders.where(reduce(or_, (load.covers("recorded_at") for load in loads)) & in_months)

@@ -18,7 +18,7 @@ from supplymart.sources.mart import Mart
 from supplymart.sources.page_files import read_page_files
 from supplymart.sources.schemas import OPERATIONAL_TABLES
 from supplymart.sources.stored import StoredTable
-from supplymart.workspace import new_folder
+from supplymart.workspace import checkpoint, new_folder
 
 
 def load_csv_sources(
@@ -44,15 +44,15 @@ def load_invoice_files(spark: SparkSession, pages_dir: str, mart_dir: str | None
 
     Returns, per month of fetching, the pages read and rejected and the invoices and paise stored.
     """
-    lines = read_page_lines(spark, pages_dir)
-    pages = billing.open_invoice_pages(lines)
+    opened = billing.open_invoice_pages(read_page_lines(spark, pages_dir))
+    pages = checkpoint(opened.withColumn("body", F.expr("IF(readable, NULL, body)")))
     tables = {
         "landed_invoices": billing.invoices_on(pages, "fetch_month"),
         "quarantined_invoice_pages": pages.where("NOT readable").select("fetch_month", "body"),
     }
     invoices, rejected = Mart(spark, mart_dir).store_all(tables).values()
     contributions = [
-        lines.selectExpr("fetch_month", "1 AS page_count"),
+        pages.selectExpr("fetch_month", "1 AS page_count"),
         rejected.selectExpr("fetch_month", "1 AS unreadable_pages"),
         invoices.selectExpr("fetch_month", "1 AS invoice_count", "amount AS amount_paise"),
     ]
@@ -60,13 +60,11 @@ def load_invoice_files(spark: SparkSession, pages_dir: str, mart_dir: str | None
     return union_all(contributions).groupBy("fetch_month").agg(*(total_or_zero(name).alias(name) for name in figures))
 
 
-def delivery_export(spark: SparkSession, export_dir: str) -> StoredTable:
-    """The export's CSV table. Its ``current_folders()`` are what to hand to the receiving tool."""
-    return StoredTable(spark, export_dir, partition_by="export_month", file_format="csv", options=CSV_DIALECT)
-
-
 def flat_mart_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export all delivery rows as CSV, a folder per planned month with times as text, and read them back."""
+    """Export all delivery rows as CSV, a folder per planned month with times as text, and read them back.
+
+    The month folders lie directly in ``export_dir`` and replace all those of an earlier export.
+    """
     deliveries = cleaning.parse_delivery_times(SourceFolder(spark, data_dir)["deliveries"]).select(
         "delivery_id",
         "order_id",
@@ -76,8 +74,10 @@ def flat_mart_export(spark: SparkSession, data_dir: str, export_dir: str | None
         "recorded_at",
         F.coalesce(month_text("planned_arrival_parsed"), F.lit("unknown")).alias("export_month"),
     )
-    export = delivery_export(spark, export_dir or new_folder(spark, "delivery-export"))
-    export.replace(flatten_for_export(deliveries))
+    folder = (export_dir or new_folder(spark, "delivery-export")).rstrip("/")
+    export = StoredTable(spark, folder, "export_month", "csv", CSV_DIALECT, work_dir=folder)
+    export.finish_stopped_write()
+    export.replace_partitions(flatten_for_export(deliveries), export.partitions())
     return export.read()
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECOMMENDED_SETTINGS = {
     # Adaptive execution sizes shuffles, broadcasts by measured size and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh or a micro-batch generates more classes than the default cache of 100 can keep for the next one.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Streams never drop state, so it is kept on disk and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

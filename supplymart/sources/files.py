@@ -25,6 +25,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or [])
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """A file's size and time of writing."""
+    system, target = _resolve(spark, path)
+    status = system.getFileStatus(target)
+    return f"{status.getLen()}@{status.getModificationTime()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _resolve(spark, path)
     with closing(system.open(target)) as stream:
@@ -38,13 +45,25 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     system, target = _resolve(spark, path)
-    draft = target.suffix(".draft")
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(content)
     if not system.rename(draft, target):
         raise OSError(f"Could not create {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path where nothing is yet."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+def delete(spark: SparkSession, made_by_this_run: str) -> None:
+    system, target = _resolve(spark, made_by_this_run)
+    system.delete(target, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
     """Make a new folder under ``parent``, and remove that folder when the block ends."""
@@ -55,7 +74,7 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator
     try:
         yield path
     finally:
-        system.delete(made, True)
+        delete(spark, path)
 
 
 def _resolve(spark: SparkSession, path: str):

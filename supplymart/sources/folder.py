@@ -1,13 +1,13 @@
 """A folder of source tables."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.concurrency import run_together
 from supplymart.sources import files
 from supplymart.sources.schemas import SOURCE_SCHEMAS, SourceError, declared_columns
-from supplymart.sources.stored import StoredTable
 
 
 class SourceFolder:
@@ -34,6 +34,10 @@ class SourceFolder:
         # It also rejects the path of a single file, but accepts a glob that matches one.
         return reader.schema(SOURCE_SCHEMAS[table]).parquet(f"{self.path}/{{{table}.parquet}}")
 
+    def file_versions(self, table: str) -> list[tuple[str, str]]:
+        """Each of a table's files, with a text that changes whenever the file is written again."""
+        return [(path, files.version(self.spark, path)) for path in map(unquote, self[table].inputFiles())]
+
     def require(self, tables: Iterable[str]) -> None:
         """Fail if a table or a declared column is missing; a reader would fill that column with nulls."""
         problems = [problem for problem in run_together(self.spark, self._problem, tables) if problem]
@@ -49,7 +53,5 @@ class SourceFolder:
         return f"table {table} lacks {', '.join(absent)}" if absent else None
 
     def _locations(self, table: str) -> list[str]:
-        plain = f"{self.path}/{table}.parquet"
-        if files.exists(self.spark, plain):
-            return [plain]
-        return StoredTable(self.spark, f"{self.path}/{table}").current_folders()
+        candidates = (f"{self.path}/{table}.parquet", f"{self.path}/{table}")
+        return next(([path] for path in candidates if files.exists(self.spark, path)), [])

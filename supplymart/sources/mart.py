@@ -12,15 +12,22 @@ from supplymart.workspace import new_folder
 
 Tables = dict[str, DataFrame]
 
-# Tables that are split into folders by month, so that a period's report or update touches only its own.
+# Tables that are split into folders, so that a period's report or an update touches only its own.
 PARTITION_COLUMNS = {
     "fact_orders_clean": "order_month",
+    "fact_order_lines_clean": "order_month",
     "fact_order_lines_priced": "order_month",
     "fact_deliveries_clean": "planned_month",
+    "fact_inventory_clean": "snapshot_month",
+    "current_invoices": "key_range",
+    "current_listings": "key_range",
     "monthly_fill_rate": "month",
-    "invoice_versions": "invoice_month",
-    "route_trips": "month",
+    "daily_fill_rate": "month",
+    "invoice_versions": "month",
+    "cold_chain_alerts": "month",
     "route_weeks": "month",
+    "unserved_orders": "month",
+    "price_moves": "month",
 }
 
 
@@ -35,6 +42,7 @@ class Mart:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_folder(spark, "mart")
         self.run_id = run_id
+        self._tables: dict[str, StoredTable] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -43,7 +51,9 @@ class Mart:
         return self.table(name).exists()
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", PARTITION_COLUMNS.get(name))
+        return self._tables.setdefault(
+            name, StoredTable(self.spark, f"{self.path}/{name}", PARTITION_COLUMNS.get(name))
+        )
 
     def read(self, names: Collection[str]) -> Tables:
         """The named tables; fails, naming them all, if any has not been stored."""

@@ -1,7 +1,8 @@
 """Declared schemas of the source tables. Money is in rupees; times carry no zone.
 
-The jobs take a table's first column to be a unique, non-null id, with three exceptions: rows that share a
-``delivery_id`` are exact copies, a ``credit_note_id`` may repeat, and competitor listings have no key at all.
+The jobs take a table's first column to be a unique, non-null id, with these exceptions: rows that share a
+``delivery_id`` or a ``stock_line_id`` are exact copies, a ``credit_note_id`` may repeat, and competitor listings have
+no key at all.
 """
 
 SOURCE_SCHEMAS = {
@@ -58,6 +59,10 @@ SOURCE_SCHEMAS = {
         category string, price_inr decimal(18,2), mrp_inr decimal(18,2), availability string,
         rating double, rating_count bigint, last_seen date, product_url string
     """,
+    "inventory_snapshots": """
+        stock_line_id bigint, warehouse_id bigint, snapshot_date date, product_id bigint, expiry_date date,
+        on_hand_eaches bigint
+    """,
 }
 
 # The distributor's own systems, as opposed to the carrier feed and the price trackers.

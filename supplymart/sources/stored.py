@@ -1,16 +1,17 @@
-"""Tables that a job can replace, extend or merge into, and safely run again after a stop.
+"""Tables that are plain folders of Parquet or CSV files, which any tool can read.
 
-Spark's overwrite mode deletes before it writes, so a stopped job would leave half a table, and it cannot write
-a table that it is reading. Here every write goes to a new ``version=...`` folder and counts only once a file of
-the same name appears in the table's ``_finished`` folder. Nothing is deleted; ``superseded_folders`` lists what
-a retention job may remove. A table has one writer at a time.
+Spark's overwrite mode deletes before it writes, so a job that stops would lose the table, and it cannot replace
+what it is reading. Here new rows are first written under ``_incoming`` and then renamed into place, as a whole table
+or partition by partition. What they replace is deleted if this same run wrote it. Files of earlier runs are never
+deleted: they move under ``_replaced``, which nothing reads and a retention rule may empty at any time.
+
+A table has one writer at a time.
 """
 
 import json
-import re
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,33 +21,16 @@ from supplymart.sources import files
 from supplymart.sources.schemas import SourceError
 from supplymart.workspace import checkpoint
 
-# What a version does to the versions before it.
-_REPLACES_TABLE = "table"
-_REPLACES_PARTITIONS = "partitions"
-_ADDS_ROWS = "rows"
-
-
-class _Version(NamedTuple):
-    number: int
-    effect: str
-    load: str | None
-
-    @classmethod
-    def of(cls, path: str) -> "_Version":
-        number, effect, load = re.search(r"/version=(\d+)-([a-z]+)(?:-([^/]+))?$", path).groups()
-        return cls(int(number), effect, load)
-
-    @property
-    def name(self) -> str:
-        return f"version={self.number:08d}-{self.effect}" + (f"-{self.load}" if self.load else "")
+# Written last. It holds the schema, which the files of an empty or a CSV table would not give.
+_DESCRIPTION = "_schema.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
-    """A table under ``path``, optionally split into folders by one low-cardinality column.
+    """A table in ``path``, optionally split into folders by one column of few dates, numbers or plain words.
 
-    Each write may name its ``load``. The name is recorded together with the rows, and a load that is
-    already recorded is skipped, which makes replayed batches and restarted jobs harmless.
+    ``_incoming`` and ``_replaced`` lie in ``work_dir``, by default the folder that holds the table.
     """
 
     spark: SparkSession
@@ -54,122 +38,111 @@ class StoredTable:
     partition_by: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    work_dir: str | None = None
+
+    def __post_init__(self) -> None:
+        parent, _, name = self.path.rpartition("/")
+        self._incoming, self._replaced = (
+            f"{self.work_dir or parent}/{area}/{name}" for area in ("_incoming", "_replaced")
+        )
+        self._written_here: set[str] = set()
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return files.exists(self.spark, f"{self.path}/{_DESCRIPTION}")
 
-    def finished_loads(self) -> list[str]:
-        return [version.load for version in self._versions() if version.load]
+    def declare(self, schema: StructType) -> None:
+        """Create the table, without rows, unless it exists."""
+        if not self.exists():
+            files.create_text(self.spark, f"{self.path}/{_DESCRIPTION}", json.dumps({"schema": schema.jsonValue()}))
 
     def read(self) -> DataFrame:
-        """The table as of its last finished write; later writes do not disturb the result."""
-        versions = self._versions()
-        if not versions:
+        if not self.exists():
             raise SourceError(f"Nothing has been stored in {self.path}")
-        return self._load(self._live_folders(versions), versions[-1])
+        schema = StructType.fromJson(self._description(self.path)["schema"])
+        rows = self.spark.read.schema(schema).load(self.path, self.file_format, **self.options)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if self.partition_by else rows
+
+    def read_partitions(self, values: list) -> DataFrame:
+        partition = F.col(self.partition_by)
+        return self.read().where(partition.isin(values) | (partition.isNull() & F.lit(None in values)))
+
+    def partitions(self) -> list[str]:
+        """The stored partition values, as their folders spell them."""
+        folders = files.matching_paths(self.spark, f"{self.path}/{self.partition_by}=*")
+        return [folder.rpartition("=")[2] for folder in folders]
 
-    def written_by(self, load: str) -> DataFrame:
-        """The rows that one finished load wrote."""
-        (version,) = (version for version in self._versions() if version.load == load)
-        return self._load([self._folder(version)], version)
+    def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
+        """Make ``rows`` the whole table, unless the run named ``run_id`` has done so already."""
+        self.finish_stopped_write()
+        if run_id is None or not self.exists() or self._description(self.path).get("run_id") != run_id:
+            self._write(rows, run_id=run_id)
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Make ``rows`` the whole table. ``table.replace(table.read())`` compacts many small versions."""
-        if not self._has_finished(load):
-            self._write(rows, _REPLACES_TABLE, load)
+    def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
+        """Replace the partitions that ``rows`` fall in and empty any other of ``values``, leaving the rest alone."""
+        self.finish_stopped_write()
+        self._write(rows, cleared=[f"{self.partition_by}={_NULL_PARTITION if it is None else it}" for it in values])
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str) -> None:
-        """Upsert: store ``combine`` of the stored rows together with ``changes``.
+    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows and the changes.
 
-        ``combine`` reduces rows to one per key and keeps their columns. A partitioned table reads and
-        rewrites only the partitions that ``changes`` touch, so there a key must stay in its partition.
+        A key must always fall in the same partition. A change may be applied again after a stop, so ``combine``
+        must give the same rows then.
         """
-        if self._has_finished(load):
-            return
+        self.finish_stopped_write()
+        changes = checkpoint(changes)
+        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
         if not self.exists():
-            self._write(combine(changes), _REPLACES_TABLE, load)
-        elif self.partition_by is None:
-            self._write(combine(self.read().unionByName(changes)), _REPLACES_TABLE, load)
-        else:
-            changes = checkpoint(changes)
-            self._write(combine(self._touched_by(changes).unionByName(changes)), _REPLACES_PARTITIONS, load)
-
-    def insert_new(self, rows: DataFrame, load: str, key: Sequence[str] | None = None) -> None:
-        """Append each distinct row whose ``key``, by default the whole row, is not stored yet; nulls are equal."""
-        if self._has_finished(load):
-            return
-        rows = rows.distinct()
-        if self.exists():
-            rows = checkpoint(rows)
-            stored = self._touched_by(rows)
-            rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key or rows.columns], "left_anti")
-        self._write(rows, _ADDS_ROWS, load)
-
-    def current_folders(self) -> list[str]:
-        """The folders that hold the table's rows, for tools that read the files themselves."""
-        return self._live_folders(self._versions())
-
-    def superseded_folders(self) -> list[str]:
-        """Version folders that no new read uses, abandoned writes included. Their loads stay recorded."""
-        versions = self._versions()
-        newest = versions[-1].number if versions else 0
-        in_use = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self._live_folders(versions)}
-        return [self._folder(old) for old in self._attempts() if old.number < newest and old.name not in in_use]
-
-    def _has_finished(self, load: str | None) -> bool:
-        return load is not None and load in self.finished_loads()
-
-    def _touched_by(self, changes: DataFrame) -> DataFrame:
-        if self.partition_by is None:
-            return self.read()
-        values = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        partition = F.col(self.partition_by)
-        return self.read().where(partition.isin(values) | (partition.isNull() & F.lit(None in values)))
-
-    def _load(self, folders: list[str], described_by: _Version) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, self._record(described_by))))
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        if self.partition_by is None:
-            return reader.load(folders)
-        # Spark adds a column for each folder level below the base path, and puts them last.
-        return reader.load(folders, basePath=self.path).selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _write(self, rows: DataFrame, effect: str, load: str | None) -> None:
-        if load is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
-            raise ValueError(f"A load name may hold only letters, digits and _.- but got {load!r}")
-        version = _Version(1 + max((attempt.number for attempt in self._attempts()), default=0), effect, load)
+            self.replace_partitions(combine(changes.limit(0), changes), touched)
+        elif touched:
+            self.replace_partitions(combine(self.read_partitions(touched), changes), touched)
+
+    def finish_stopped_write(self) -> None:
+        """Put in place what a stopped job had written completely but not yet renamed."""
+        for description in files.matching_paths(self.spark, f"{self._incoming}/*/{_DESCRIPTION}"):
+            staged = description.rpartition("/")[0]
+            self._move_in(staged, self._set_aside)
+            self._set_aside(staged)
+
+    def _write(self, rows: DataFrame, **details: object) -> None:
+        staged = f"{self._incoming}/{uuid.uuid4().hex}"
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(self._folder(version), self.file_format, partitionBy=self.partition_by, **self.options)
-        files.create_text(self.spark, self._record(version), rows.schema.json())
-
-    def _folder(self, version: _Version) -> str:
-        return f"{self.path}/{version.name}"
-
-    def _record(self, version: _Version) -> str:
-        """The file that marks a version as finished. It holds the schema, which an empty version would lack."""
-        return f"{self.path}/_finished/{version.name}.json"
-
-    def _attempts(self) -> list[_Version]:
-        return [_Version.of(folder) for folder in files.matching_paths(self.spark, f"{self.path}/version=*")]
-
-    def _versions(self) -> list[_Version]:
-        records = files.matching_paths(self.spark, f"{self.path}/_finished/version=*.json")
-        return [_Version.of(record.removesuffix(".json")) for record in records]
-
-    def _live_folders(self, versions: list[_Version]) -> list[str]:
-        """Walk back to the last whole replacement, skipping partitions that a later version replaced."""
-        live, replaced = [], set()
-        for version in reversed(versions):
-            folder = self._folder(version)
-            if replaced or version.effect == _REPLACES_PARTITIONS:
-                partitions = [path.rpartition("/")[2] for path in files.matching_paths(self.spark, f"{folder}/*=*")]
-                live += [f"{folder}/{name}" for name in partitions if name not in replaced]
-                if version.effect == _REPLACES_PARTITIONS:
-                    replaced.update(partitions)
-            else:
-                live.append(folder)
-            if version.effect == _REPLACES_TABLE:
-                break
-        return live
+        rows.write.save(staged, self.file_format, partitionBy=self.partition_by, **self.options)
+        if "cleared" in details:
+            details["filled"] = [path.rpartition("/")[2] for path in files.matching_paths(self.spark, f"{staged}/*=*")]
+        files.create_text(
+            self.spark, f"{staged}/{_DESCRIPTION}", json.dumps({"schema": rows.schema.jsonValue(), **details})
+        )
+        self._written_here.update(self._move_in(staged, self._retire))
+        files.delete(self.spark, staged)
+
+    def _move_in(self, staged: str, retire: Callable[[str], None]) -> list[str]:
+        """Rename staged rows into place and return the folders they became. Safe to repeat after a stop."""
+        description = self._description(staged)
+        if "cleared" not in description:
+            moves = {staged: self.path}
+        else:
+            moves = {f"{staged}/{name}": f"{self.path}/{name}" for name in description["filled"]}
+            for name in set(description["cleared"]) - set(description["filled"]):
+                retire(f"{self.path}/{name}")
+        for source, target in moves.items():
+            if files.exists(self.spark, source):
+                retire(target)
+                files.rename(self.spark, source, target)
+        self.declare(StructType.fromJson(description["schema"]))
+        return list(moves.values())
+
+    def _retire(self, folder: str) -> None:
+        if folder in self._written_here:
+            self._written_here.remove(folder)
+            files.delete(self.spark, folder)
+        else:
+            self._set_aside(folder)
+
+    def _set_aside(self, folder: str) -> None:
+        if files.exists(self.spark, folder):
+            files.rename(self.spark, folder, f"{self._replaced}/{uuid.uuid4().hex}/{folder.rpartition('/')[2]}")
+
+    def _description(self, folder: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{folder}/{_DESCRIPTION}"))

@@ -1,7 +1,8 @@
 """The streaming jobs. Each returns its stored table once the stream ends.
 
 Arrival order, batch boundaries and restarts change no result. Pass the same ``mart_dir`` to go on from
-an earlier run; without one, a job starts afresh in a new folder under ``spark.checkpoint.dir``.
+an earlier run; without one, a job starts afresh in a new folder under ``spark.checkpoint.dir``. Tables that a
+stream is joined to are listed when it starts, so start it again after they have grown.
 """
 
 from datetime import date, datetime
@@ -9,13 +10,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.operators import billing, cleaning, cold_chain, current_state, fill_rate
-from supplymart.operators.orders import within_id_range
+from supplymart.functions.times import with_month
+from supplymart.operators import billing, cleaning, cold_chain
+from supplymart.operators.current_state import LISTING_KEY, changes_win
 from supplymart.periods import AS_OF, history
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.folder import SourceFolder
 from supplymart.sources.mart import Mart
-from supplymart.streaming.runner import CATCH_UP, Pace, run_into_mart
+from supplymart.streaming import state
+from supplymart.streaming.runner import CATCH_UP, Pace, append_to_mart, update_in_mart
 
 INVOICE_VERSION = ("invoice_id", "invoice_date", "carrier_id", "warehouse_code", "status", "amount_inr")
 
@@ -24,64 +27,42 @@ def stream_invoice_landing(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, pace: Pace = CATCH_UP, as_of: date = AS_OF
 ) -> DataFrame:
     """Append each distinct version of an invoice once, however often and however late its page lands again."""
-    mart = Mart(spark, mart_dir)
-
-    def append(responses: DataFrame, mart: Mart, load: str) -> None:
-        invoices = billing.invoice_fact(responses, history(as_of)).where("invoice_id IS NOT NULL")
-        versions = invoices.select(*INVOICE_VERSION, F.trunc("invoice_date", "month").alias("invoice_month"))
-        mart.table("invoice_versions").insert_new(versions, load)
-
-    run_into_mart(_stream(spark, data_dir, "carrier_responses", pace), mart, "invoice_versions", append, pace)
-    return mart["invoice_versions"].select(*INVOICE_VERSION)
+    invoices = billing.invoice_fact(_stream(spark, data_dir, "carrier_responses", pace), history(as_of))
+    versions = state.first_sightings(invoices.where("invoice_id IS NOT NULL").select(*INVOICE_VERSION), INVOICE_VERSION)
+    return append_to_mart(
+        with_month(versions, "invoice_date"), Mart(spark, mart_dir), "invoice_versions", pace
+    ).drop("month")
 
 
 def stream_fill_rate_by_region(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each region's daily fill rate current as order lines arrive. An order must land before its lines."""
-    mart = Mart(spark, mart_dir)
-
-    def add(lines: DataFrame, mart: Mart, load: str) -> None:
-        fixed = Inputs(mart.spark, data_dir)
-        added = fill_rate.by_day_and_region(lines, within_id_range(fixed.orders, lines), fixed.outlets)
-        mart.table("daily_fill_rate").merge(added, current_state.combine_daily_fill, load)
-
+    fixed, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     lines = cleaning.quantities_to_eaches(_stream(spark, data_dir, "order_lines", pace))
-    run_into_mart(lines.select("order_id", *fill_rate.EACHES), mart, "daily_fill_rate", add, pace)
-    return mart["daily_fill_rate"]
+    totals = with_month(state.daily_fill(lines, fixed.orders, fixed.outlets), "order_date")
+    return update_in_mart(totals, mart, "daily_fill_rate", pace, changes_win(["order_date", "region_id"])).drop("month")
 
 
 def stream_route_lateness(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep weekly lateness and OTIF per route. A late record counts in its own week and a resent one not at all."""
-    mart = Mart(spark, mart_dir)
-
-    def add(trips: DataFrame, mart: Mart, load: str) -> None:
-        counted = mart.table("route_trips")
-        counted.insert_new(trips, load)
-        changes = current_state.route_week_changes(counted.written_by(load))
-        mart.table("route_weeks").merge(changes, current_state.combine_route_weeks, load)
-
-    trips = current_state.route_trips(_stream(spark, data_dir, "deliveries", pace))
-    run_into_mart(trips, mart, "route_weeks", add, pace)
-    return mart["route_weeks"].drop("month")
+    weeks = with_month(state.route_weeks(_stream(spark, data_dir, "deliveries", pace)), "week_start")
+    combine = changes_win(["route_id", "week_start"])
+    return update_in_mart(weeks, Mart(spark, mart_dir), "route_weeks", pace, combine).drop("month")
 
 
 def stream_cold_chain_alerts(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise one alert per temperature excursion on a delivery with chilled goods, with the value at risk."""
-    mart = Mart(spark, mart_dir)
-
-    def alert(flagged: DataFrame, mart: Mart, load: str) -> None:
-        fixed = Inputs(mart.spark, data_dir)
-        alerts = cold_chain.value_at_risk(flagged, within_id_range(fixed.lines, flagged), fixed.products)
-        mart.table("cold_chain_alerts").insert_new(alerts, load, key=["delivery_id"])
-
+    fixed, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     flagged = cold_chain.flagged_deliveries(_stream(spark, data_dir, "deliveries", pace))
-    run_into_mart(flagged, mart, "cold_chain_alerts", alert, pace)
-    return mart["cold_chain_alerts"]
+    at_risk = cold_chain.value_at_risk(fixed.lines, fixed.products)
+    alerts = state.first_sightings(flagged, ["delivery_id"]).join(at_risk, "order_id")
+    alerts = with_month(alerts.select(*flagged.columns, *at_risk.columns[1:]), "recorded_at")
+    return append_to_mart(alerts, mart, "cold_chain_alerts", pace).drop("month")
 
 
 def stream_undelivered_orders(
@@ -92,31 +73,22 @@ def stream_undelivered_orders(
     By default the end of the input settles every waiting order. Given ``now``, a local time, the orders
     that still have time are left out.
     """
-    mart = Mart(spark, mart_dir)
-
-    def settle(changes: DataFrame, mart: Mart, load: str) -> None:
-        mart.table("open_service").merge(changes, current_state.combine_open_service, load)
-
     orders, deliveries = (_stream(spark, data_dir, table, pace) for table in ("outlet_orders", "deliveries"))
-    run_into_mart(current_state.service_changes(orders, deliveries), mart, "open_service", settle, pace)
-    return current_state.unserved_orders(mart["open_service"], now)
+    service = with_month(state.order_service(orders, deliveries), "due_at")
+    combine = changes_win(["order_id"], keep="(served_at <= due_at) IS NOT TRUE")
+    unserved = update_in_mart(service, Mart(spark, mart_dir), "unserved_orders", pace, combine).drop(
+        "month", "served_at"
+    )
+    return unserved if now is None else unserved.where(F.col("due_at") < F.lit(now.isoformat()).cast("timestamp_ntz"))
 
 
 def stream_competitor_price_changes(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Detect price rises and cuts. A late sighting takes its place by date and corrects its neighbours."""
-    mart = Mart(spark, mart_dir)
-
-    def revise(sightings: DataFrame, mart: Mart, load: str) -> None:
-        prices, moves = mart.table("sighted_prices"), mart.table("price_moves")
-        prices.insert_new(current_state.lowest_daily_prices(sightings), load)
-        earlier = moves.read() if moves.exists() else None
-        moves.replace(current_state.revise_price_moves(earlier, prices.read(), prices.written_by(load)), load)
-
-    sightings = current_state.priced_sightings(_stream(spark, data_dir, "competitor_listings", pace))
-    run_into_mart(sightings, mart, "price_moves", revise, pace)
-    return mart["price_moves"]
+    steps = with_month(state.price_steps(_stream(spark, data_dir, "competitor_listings", pace)), "changed_on")
+    combine = changes_win([*LISTING_KEY, "changed_on"], keep="old_price_inr <> new_price_inr")
+    return update_in_mart(steps, Mart(spark, mart_dir), "price_moves", pace, combine).drop("month")
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:

@@ -1,20 +1,18 @@
-"""Running a stream into stored tables, exactly once.
+"""Starting a stream against the mart and waiting for it.
 
-Records here come weeks late or are resent months later and must still count, so no watermark is safe and
-a state store would never shrink. The jobs therefore keep their state in the stored tables themselves: each
-micro-batch is aggregated as a batch, with map-side combining and adaptive skew handling, and merged in.
-The table records the batch's number with its rows, so a batch that Spark replays after a stop is skipped.
+Spark keeps the stream's progress and state, in a checkpoint inside the mart so that they cannot get out of step
+with the tables. Records here come weeks late or are resent months later and must still count, so no stream has a
+watermark and state is never dropped. Run them on the RocksDB state store, as ``session.py`` does.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from supplymart.sources.mart import Mart
 
-BatchHandler = Callable[[DataFrame, Mart, str], None]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,18 +29,33 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_into_mart(stream: DataFrame, mart: Mart, job: str, handle: BatchHandler, pace: Pace) -> None:
-    """Pass every micro-batch to ``handle(batch, mart, load)`` and wait for the stream to end.
+def append_to_mart(stream: DataFrame, mart: Mart, name: str, pace: Pace) -> DataFrame:
+    """Append new rows to a table through Spark's exactly-once file sink, and return the table."""
+    table = mart.table(name)
+    table.declare(stream.schema)
+    _run(
+        stream.writeStream.format("parquet").partitionBy(table.partition_by).option("path", table.path),
+        mart,
+        name,
+        pace,
+    )
+    return table.read()
 
-    The stream's progress is kept inside the mart, so that the two cannot get out of step.
-    """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, Mart(batch.sparkSession, mart.path), f"batch-{batch_id}")
+def update_in_mart(
+    stream: DataFrame, mart: Mart, name: str, pace: Pace, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Upsert the rows whose state each micro-batch changed, rewriting only their partitions, and return the table."""
+    table = mart.table(name)
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, combine))
+    _run(writer, mart, name, pace)
+    table.declare(stream.schema)
+    return table.read()
+
 
+def _run(writer: DataStreamWriter, mart: Mart, name: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{mart.path}/_streams/{job}")
-    query = writer.trigger(**trigger).start()
+    query = writer.option("checkpointLocation", f"{mart.path}/_streams/{name}").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

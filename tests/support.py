@@ -46,6 +46,11 @@ def land(folder: Path | str, name: str, part: str, table: pa.Table) -> None:
     (location / f".{part}").rename(location / f"{part}.parquet")
 
 
+def file_versions(folder: Path | str, pattern: str = "*") -> set[tuple[Path, int]]:
+    """Every file below a folder, with its time of writing."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, in sorted order with nulls first."""
     table = (rows.select(*columns) if columns else rows).toArrow()

@@ -3,18 +3,18 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from supplymart.plans import incremental
 from supplymart.plans.inputs import Inputs
-from supplymart.sources import files
+from supplymart.sources.loads import cut_into_loads
 from supplymart.sources.mart import Mart
 from supplymart.streaming import jobs
 from supplymart.streaming.runner import Pace
-from tests.support import arrow_table, assert_agrees_with_sql, copy_sources, land, tuples
+from tests.support import arrow_table, assert_agrees_with_sql, copy_sources, file_versions, land, tuples
 
 STREAMED_TABLES = {
     jobs.stream_invoice_landing: ["carrier_responses"],
@@ -43,16 +43,21 @@ def test_shuffled_batches_resent_files_and_a_crash_change_nothing(spark, tiny, t
         land(sources, name, "second", second)
         if name in MAY_BE_RESENT:
             land(sources, name, "resent", first)
-    create_text = files.create_text
+    # Without its last commit marker, the stream is as it would be after a crash between its sink and its checkpoint.
+    for marker in (tmp_path / "mart" / "_streams").glob("*/commits/*"):
+        marker.unlink()
+    assert_agrees_with_sql(job(spark, sources, mart, one_by_one), job, tiny)
 
-    def commit_then_crash(*arguments):
-        create_text(*arguments)
-        raise OSError("stopped between the table's commit and the stream's")
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped between"):
-        patch.setattr(files, "create_text", commit_then_crash)
-        job(spark, sources, mart, one_by_one)
-    assert_agrees_with_sql(job(spark, sources, mart, one_by_one), job, tiny)
+def test_a_small_batch_rewrites_only_its_own_month(spark, tiny, tmp_path):
+    sources, mart = copy_sources(tiny, tmp_path / "sources"), tmp_path / "mart"
+    jobs.stream_route_lateness(spark, sources, str(mart))
+    before = file_versions(mart / "route_weeks", "*.parquet")
+    late = {"delivery_id": -1, "route_id": 1, "planned_arrival": "2025-03-12", "delay_minutes": 999}
+    land(sources, "deliveries", "late", arrow_table("deliveries", [late]))
+    assert_agrees_with_sql(jobs.stream_route_lateness(spark, sources, str(mart)), jobs.stream_route_lateness, sources)
+    rewritten = before ^ file_versions(mart / "route_weeks", "*.parquet")
+    assert {path.parent.name for path, _ in rewritten} == {"month=2025-03-01"}
 
 
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tiny, tmp_path):
@@ -102,21 +107,42 @@ def test_an_order_has_exactly_ninety_six_hours(spark, tmp_path):
 
 def test_loads_may_come_twice_and_in_any_order(spark, tiny, tmp_path):
     inputs, mart = Inputs(spark, tiny), Mart(spark, tmp_path)
-    orders = incremental.cut_into_loads(inputs.orders, "recorded_at", incremental.ORDER_CUTOFFS)
-    responses = incremental.cut_into_loads(inputs["carrier_responses"], "fetched_at", incremental.RESPONSE_CUTOFFS)
-    sightings = incremental.cut_into_loads(inputs.listings, "last_seen", incremental.SIGHTING_CUTOFFS)
-    for load_no in (3, 1, 3):
-        incremental.merge_orders(mart, load_no, orders[load_no - 1], inputs.lines, inputs.outlets)
-        incremental.merge_responses(mart, load_no, responses[load_no - 1])
-        incremental.merge_sightings(mart, load_no, sightings[load_no - 1])
-    # The upserts are safe even against a repeat that comes under a new number.
-    incremental.merge_responses(mart, 9, responses[0])
-    incremental.merge_sightings(mart, 9, sightings[0])
-    for job in (
-        incremental.incremental_mart_refresh, incremental.invoice_status_upsert, incremental.listing_latest_upsert
-    ):
+    pulls, crawls = map(cut_into_loads, (incremental.RESPONSE_CUTOFFS, incremental.SIGHTING_CUTOFFS))
+    for n in (2, 0, 2, 1):
+        incremental.merge_responses(mart, inputs["carrier_responses"].where(pulls[n].covers("fetched_at")))
+        incremental.merge_sightings(mart, inputs.listings.where(crawls[n].covers("last_seen")))
+    for job in (incremental.invoice_status_upsert, incremental.listing_latest_upsert):
         assert_agrees_with_sql(job(spark, tiny, mart.path), job, tiny)
-    assert mart.table("monthly_fill_rate").finished_loads() == ["load-3", "load-1", "load-2"]
+
+
+@pytest.mark.parametrize(
+    ("job", "stored", "sources"),
+    [
+        (incremental.incremental_mart_refresh, "monthly_fill_rate", ["outlet_orders", "order_lines"]),
+        (incremental.invoice_status_upsert, "current_invoices", ["carrier_responses"]),
+        (incremental.listing_latest_upsert, "current_listings", ["competitor_listings"]),
+    ],
+)
+def test_new_and_late_files_give_a_full_rebuild_and_other_cutoffs_double_nothing(
+    spark, small, tmp_path, job, stored, sources
+):
+    folder, mart = copy_sources(small, tmp_path / "source files", skip=sources), tmp_path / "mart"
+    tables = {name: pq.read_table(f"{small}/{name}.parquet") for name in sources}
+    for name, table in tables.items():
+        land(folder, name, "most", table.slice(3, len(table) - 6))
+    job(spark, folder, str(mart))
+    before = file_versions(mart / stored, "*.parquet")
+
+    for name, table in tables.items():
+        land(folder, name, "late", table.slice(0, 3))
+        land(folder, name, "new", table.slice(len(table) - 3))
+    assert_agrees_with_sql(job(spark, folder, str(mart)), job, small)
+    after = file_versions(mart / stored, "*.parquet")
+    assert before != after and (before & after or len(after) <= 2)
+
+    current = tuples(job(spark, folder, str(mart)).drop("last_load"))
+    assert file_versions(mart / stored, "*.parquet") == after
+    assert tuples(job(spark, folder, str(mart), [date(2026, 1, 15)]).drop("last_load")) == current
 
 
 def test_merging_the_same_catalogue_again_changes_no_window(spark, tiny, tmp_path):

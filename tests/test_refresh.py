@@ -11,7 +11,7 @@ from supplymart.plans import builds, cold_chain, competitors, dashboard, freight
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import SourceError
-from tests.support import assert_agrees_with_sql, copy_sources, land, run_sql, tuples
+from tests.support import assert_agrees_with_sql, copy_sources, file_versions, land, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -80,9 +80,10 @@ def test_a_failed_refresh_names_its_step_and_resumes(spark, refreshed, tiny, tmp
     assert "order_time_unparsed" in caplog.text and "No billed cost" in caplog.text
     assert "fact_freight_invoices" in mart and "competitor_price_gap" not in mart
 
+    finished = file_versions(mart.table("fact_order_lines_priced").path)
     land(sources, "site_pages", "late", pq.read_table(f"{tiny}/site_pages.parquet"))
     assert tuples(builds.full_refresh_run(spark, sources, mart.path, run_id="nightly")) == refreshed[1]
-    assert mart.table("fact_order_lines_priced").superseded_folders() == []
+    assert file_versions(mart.table("fact_order_lines_priced").path) == finished
     assert 0 < mart["failed_card_sample"].count() <= 5
 
 
@@ -112,6 +113,7 @@ def test_a_core_only_refresh_can_be_repeated_and_falls_back_to_fuel_cost(spark,
     assert command("refresh", "--source", tiny, "--mart", tmp_path, "--core-only")[0] == 0
     again = builds.full_refresh_run(spark, tiny, str(tmp_path), core_only=True)
     assert tuples(again) == [row for row in refreshed[1] if row[1] == 1]
+    assert all(spark.read.parquet(str(tmp_path / name)).count() == count for name, _, count in tuples(again))
     panels = dashboard.panels(Mart(spark, tmp_path), region_id=1)
     assert "Price position" not in panels
     assert set(tuples(panels["Freight"], "cost_basis")) == {("proxy",)}

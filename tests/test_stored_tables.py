@@ -1,16 +1,15 @@
-import shutil
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from supplymart import workspace
+from supplymart.operators.current_state import changes_win
 from supplymart.sources import files
 from supplymart.sources.schemas import SourceError
 from supplymart.sources.stored import StoredTable
-from tests.support import frame, tuples
+from tests.support import file_versions, frame, tuples
 
 MAY, JUNE = date(2026, 5, 1), date(2026, 6, 1)
 
@@ -19,71 +18,61 @@ def totals(spark, *rows):
     return frame(spark, "month date, n bigint", rows)
 
 
-def add_up(rows):
-    return rows.groupBy("month").agg(F.sum("n").alias("n"))
-
-
 @pytest.fixture(params=[None, "month"])
 def table(spark, tmp_path, request) -> StoredTable:
     return StoredTable(spark, str(tmp_path / "totals"), request.param)
 
 
-def test_replacing_leaves_earlier_readers_undisturbed(spark, table):
+def by_month(spark, folder) -> StoredTable:
+    """The same table as a new run would open it."""
+    return StoredTable(spark, str(folder / "totals"), "month")
+
+
+def test_a_replaced_table_is_one_plain_folder(spark, table, tmp_path):
     with pytest.raises(SourceError):
         table.read()
     table.replace(totals(spark, (MAY, 1), (None, 2)))
-    earlier = table.read()
+    table.replace(table.read().selectExpr("add_months(month, 1) AS month", "n + 1 AS n"))
+    assert tuples(spark.read.parquet(table.path), "month", "n") == tuples(table.read()) == [(None, 3), (JUNE, 2)]
     table.replace(totals(spark))
-    assert tuples(earlier) == [(None, 2), (MAY, 1)]
-    assert table.read().isEmpty() and table.read().dtypes == earlier.dtypes
+    assert table.read().isEmpty() and table.read().dtypes == totals(spark).dtypes
+    assert file_versions(tmp_path) == file_versions(table.path)
 
 
-def test_a_write_that_stops_before_it_is_recorded_is_invisible(spark, table, monkeypatch):
-    table.merge(totals(spark, (MAY, 1)), add_up, "first")
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(files, "create_text", lambda *_: 1 / 0)
-        table.merge(totals(spark, (MAY, 10)), add_up, "second")
+def test_files_of_an_earlier_run_are_set_aside_and_not_deleted(spark, tmp_path):
+    by_month(spark, tmp_path).replace(totals(spark, (MAY, 1)))
+    by_month(spark, tmp_path).replace(totals(spark, (JUNE, 2)))
+    assert tuples(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [(2,)]
+    assert len(file_versions(tmp_path / "_replaced", "*.parquet")) == 1
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
+    table.replace(totals(spark, (MAY, 1)))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(table.read().withColumn("n", F.raise_error("disk full").cast("bigint")))
+    table.finish_stopped_write()
     assert tuples(table.read()) == [(MAY, 1)]
-    for _ in range(2):
-        table.merge(totals(spark, (MAY, 10)), add_up, "second")
-    assert tuples(table.read()) == [(MAY, 11)]
-    assert table.finished_loads() == ["first", "second"]
-    assert len(table.superseded_folders()) == 2
-
-
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "totals"), "month")
-    table.merge(totals(spark, (MAY, 1), (JUNE, 2), (None, 3)), add_up, "first")
-    table.merge(totals(spark, (JUNE, 10), (None, 20)), add_up, "second")
-    table.merge(totals(spark), add_up, "nothing")
-    assert tuples(table.read()) == [(None, 23), (MAY, 1), (JUNE, 12)]
-    assert tuples(table.written_by("second")) == [(None, 23), (JUNE, 12)]
-    assert [Path(folder).parent.name for folder in table.current_folders() if "05-01" in folder] == [
-        "version=00000001-table-first"
-    ]
-
-
-def test_retention_loses_neither_rows_nor_the_record_of_loads(spark, table):
-    loads = {"first": [(MAY, 1)], "second": [(MAY, 10), (JUNE, 2)], "third": [(JUNE, 20)]}
-    for load, rows in loads.items():
-        table.merge(totals(spark, *rows), add_up, load)
-    assert table.superseded_folders()
-    for folder in table.superseded_folders():
-        shutil.rmtree(folder)
-    table.merge(totals(spark, *loads["first"]), add_up, "first")
-    assert tuples(table.read()) == [(MAY, 11), (JUNE, 22)]
-
-
-def test_inserting_skips_rows_that_are_stored(spark, table):
-    table.insert_new(totals(spark, (MAY, 1), (MAY, 1), (None, None)), "first")
-    table.insert_new(totals(spark, (MAY, 1), (MAY, 2), (None, None), (JUNE, 1)), "second")
-    assert tuples(table.written_by("second")) == [(MAY, 2), (JUNE, 1)]
-    assert table.read().count() == 4 and table.superseded_folders() == []
-
-
-def test_a_load_name_cannot_leave_the_table(spark, table):
-    with pytest.raises(ValueError):
-        table.replace(totals(spark), "../elsewhere")
+
+
+@pytest.mark.parametrize("renames_done", range(3))
+def test_the_next_run_finishes_an_upsert_that_stopped_between_renames(spark, tmp_path, monkeypatch, renames_done):
+    by_month(spark, tmp_path).replace(totals(spark, (MAY, 1), (JUNE, 2)))
+    renames = [files.rename] * renames_done
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "rename", lambda *arguments: renames.pop()(*arguments))
+        by_month(spark, tmp_path).upsert(totals(spark, (MAY, 10), (JUNE, 20)), changes_win(["n"]))
+    by_month(spark, tmp_path).upsert(totals(spark, (MAY, 10), (JUNE, 20)), changes_win(["n"]))
+    assert tuples(by_month(spark, tmp_path).read()) == [(MAY, 1), (MAY, 10), (JUNE, 2), (JUNE, 20)]
+
+
+def test_an_upsert_rewrites_only_the_partitions_it_touches_and_may_empty_one(spark, tmp_path):
+    table, combine = by_month(spark, tmp_path), changes_win(["month"], keep="n > 0")
+    table.upsert(totals(spark, (MAY, 1), (JUNE, 2), (None, 3)), combine)
+    may = file_versions(tmp_path / "totals" / f"month={MAY}")
+    table.upsert(totals(spark, (JUNE, 0), (None, 20)), combine)
+    table.upsert(totals(spark), combine)
+    assert tuples(table.read()) == [(None, 20), (MAY, 1)]
+    assert may and may < file_versions(table.path)
 
 
 def test_new_folders_lie_in_the_configured_shared_folder(spark):

@@ -3,7 +3,6 @@
 import hashlib
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -14,7 +13,7 @@ from supplymart.sources.folder import SourceFolder
 from supplymart.sources.jdbc import read_database_table
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import SourceError, declared_columns
-from tests.support import frame, source, tuples
+from tests.support import arrow_table, frame, land, source, tuples
 
 AWKWARD_TEXTS = [
     *(None, "", " ", '"', '""', "a,b", "\\", "\\N", '\\"', "null", "007", "#note", " padded\t", "किराना 😀"),
@@ -83,11 +82,13 @@ def test_unreadable_invoice_pages_are_set_aside(spark, tmp_path):
 
 
 def test_exporting_twice_leaves_one_export(spark, tiny, tmp_path):
-    first, second = (tuples(transfers.flat_mart_export(spark, tiny, str(tmp_path))) for _ in range(2))
-    assert first == second
-    (folder,) = transfers.delivery_export(spark, str(tmp_path)).current_folders()
-    months = {path.parent.name for path in Path(folder).glob("*/*.csv")}
-    assert months == {f"export_month={row[-1]}" for row in first}
+    land(tmp_path, "deliveries", "other", arrow_table("deliveries", [{"planned_arrival": "1999-01-01"}]))
+    export = tmp_path / "export"
+    _, first, second = (
+        tuples(transfers.flat_mart_export(spark, folder, str(export))) for folder in (str(tmp_path), tiny, tiny)
+    )
+    assert first == second and spark.read.csv(str(export), header=True).count() == len(first)
+    assert {path.parent.name for path in export.glob("*/*.csv")} == {f"export_month={row[-1]}" for row in first}
 
 
 def test_a_database_table_is_read_in_key_ranges_and_typed(spark, monkeypatch):
