@@ -10,7 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart import catalogue
+from supplymart.periods import AS_OF
 from supplymart.plans import builds, dashboard, questions, transfers, views
+from supplymart.plans.question_words import RECENT_PERIODS, UnknownQuestion
 from supplymart.session import build_session
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import SourceError
@@ -39,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             else:
                 print(title)
                 rows.show(options.rows, truncate=False)
-    except (SourceError, builds.RefreshFailed, questions.UnknownQuestion, UsageError) as error:
+    except (SourceError, builds.RefreshFailed, UnknownQuestion, UsageError) as error:
         print(f"error: {error}" + (f": {error.__cause__}" if error.__cause__ else ""), file=sys.stderr)
         return 1
     return 0
@@ -69,7 +71,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFram
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
-    return dashboard.panels(Mart(spark, options.mart), options.region)
+    period = RECENT_PERIODS[options.period](options.as_of or AS_OF) if options.period != "all" else None
+    return dashboard.panels(Mart(spark, options.mart), options.region, period, options.outlets)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
@@ -78,9 +81,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFram
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
-    dated = {"as_of": options.as_of} if options.as_of else {}
-    answers = questions.plain_language_question(spark, options.source, [options.question], **dated)
-    return {options.question: answers.select("scope", "rank", "answer")}
+    answers = questions.answer(Mart(spark, options.mart), [options.question], options.as_of or AS_OF)
+    return {options.question: answers.select("scope", "rank", "answer").orderBy("rank")}
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
@@ -108,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action, summary: str, *shared: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary)
         added.set_defaults(action=action)
-        added.add_argument("--rows", type=int, default=25, help="how many rows to print")
+        added.add_argument("--rows", type=int, default=40, help="how many rows to print")
         for flag in shared:
             added.add_argument(flag, **_SHARED_OPTIONS[flag])
         return added
@@ -123,14 +125,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--export", help="where an export is written")
     run.add_argument("--every", help="keep a stream running at this interval, like '5 minutes'")
 
-    panels = command("dashboard", _dashboard, "print the headline figures of a mart", "--mart")
+    panels = command("dashboard", _dashboard, "print the headline figures of a mart", "--mart", "--as-of")
+    panels.add_argument("--period", choices=[*RECENT_PERIODS, "all"], default="month", help="the front page's period")
+    panels.add_argument("--outlets", type=int, default=dashboard.WORST_OUTLETS, help="how many worst outlets to list")
     panels.add_argument("--region", type=int, help="narrow the panels that have a region to this region id")
 
     sql = command("sql", _sql, "query a mart's tables and metric views", "--mart", "--output")
     sql.add_argument("statement")
     sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="value for a :NAME marker")
 
-    command("ask", _ask, "answer a plain-English question", "--source", "--as-of").add_argument("question")
+    command("ask", _ask, "answer a plain-English question", "--mart", "--as-of").add_argument("question")
 
     load = command("load", _load, "store landed files as typed tables", "--mart")
     load.add_argument("kind", choices=_LOADERS)

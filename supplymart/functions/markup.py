@@ -40,10 +40,12 @@ def elements(html: Column | str, tag: str, css_class: str | None = None, having:
     keys = f"""sort_array(concat(
         transform({places("NOT")}, (at, opened) -> (2 * opened - at) * {_DEPTH} + at),
         transform({places("")}, (at, closed) -> (at - 2 * closed - 1) * {_DEPTH} + at)))"""
+    same_depth = f"get(keys, k + 1) < key - pmod(key, {_DEPTH}) + {_DEPTH}"
     spans = f"""transform(array({keys}), keys -> transform(keys, (key, k) -> named_struct(
         'first', int(pmod(key, {_DEPTH})),
-        'last', IF(shiftright(get(keys, k + 1), 32) = shiftright(key, 32), int(pmod(keys[k + 1], {_DEPTH})), NULL))))[0]"""
-    found = f"sort_array(filter({spans}, span -> NOT startswith(pieces[span.first], '</') AND pieces[span.first] RLIKE r'{wanted}'))"
+        'last', IF({same_depth}, int(pmod(keys[k + 1], {_DEPTH})), NULL))))[0]"""
+    is_wanted = f"NOT startswith(pieces[span.first], '</') AND pieces[span.first] RLIKE r'{wanted}'"
+    found = f"sort_array(filter({spans}, span -> {is_wanted}))"
     end = "coalesce(span.last, get(found, k + 1).first, size(pieces))"
     source = f"""concat(
         array_join(slice(pieces, span.first + 1, {end} - span.first), ''),

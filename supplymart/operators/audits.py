@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import MONEY_TOTAL
+from supplymart.functions.numbers import MONEY_TOTAL, money_total_or_zero, sums, total_or_zero
 from supplymart.functions.times import minutes_between
-from supplymart.operators.cleaning import distinct_deliveries
+from supplymart.operators.cleaning import distinct_deliveries, has_test_code
 from supplymart.operators.levels import union_all
+from supplymart.operators.orders import is_standing
 from supplymart.operators.ranking import rank_all
 from supplymart.operators.shuffles import lookup
 from supplymart.periods import Period
@@ -75,6 +76,34 @@ def core_checks(
     )
 
 
+def line_exclusions(lines: DataFrame, orders: DataFrame, raw_outlets: DataFrame) -> DataFrame:
+    """Lines, value and eaches per order month and ``outcome``: the first rule that excludes a line, or ``reported``."""
+    measures = ("line_value_inr", "ordered_eaches", "delivered_eaches")
+    per_order = lines.groupBy(
+        "order_id", F.expr("coalesce(ordered_eaches, delivered_eaches) IS NULL AS no_eaches")
+    ).agg(
+        F.count("*").alias("line_count"), *sums(*measures)
+    )
+    verdict = (
+        F.when(F.col("order_status").isNull(), "no_status")
+        .when(~is_standing(), "cancelled")
+        .when(F.col("is_known").isNull(), "no_outlet")
+        .when(~F.col("is_deleted").eqNullSafe(0), "deleted_outlet")
+        .when(F.col("outlet_code").isNull(), "no_outlet_code")
+        .when(has_test_code(), "test_outlet")
+        .otherwise("reported")
+    )
+    judged = orders.join(raw_outlets.withColumn("is_known", F.lit(True)), "outlet_id", "left").select(
+        "order_id", F.trunc("order_date", "month").alias("month"), verdict.alias("verdict")
+    )
+    outcome = F.expr("IF(verdict = 'reported' AND no_eaches, 'no_eaches', coalesce(verdict, 'no_order')) AS outcome")
+    return per_order.join(judged, "order_id", "left").groupBy("month", outcome).agg(
+        *sums("line_count"),
+        money_total_or_zero("line_value_inr").alias("line_value_inr"),
+        *(total_or_zero(name).alias(name) for name in measures[1:]),
+    )
+
+
 def order_total_mismatches(
     orders: DataFrame, lines: DataFrame, tolerance_inr: int = ORDER_TOTAL_TOLERANCE_INR
 ) -> DataFrame:

@@ -41,7 +41,9 @@ def open_envelopes(
 def _filled_array(body: Column | str, key: str) -> Column:
     """The text of the envelope's value under ``key``, if that is an array with something in it."""
     value = F.col("_page")[key]
-    is_quoted = F.contains(body, F.lit('"[')) & F.contains(body, F.to_json(F.array(value)).substr(F.lit(2), F.length(value)))
+    is_quoted = F.contains(body, F.lit('"[')) & F.contains(
+        body, F.to_json(F.array(value)).substr(F.lit(2), F.length(value))
+    )
     return F.when(value.startswith("[") & ~value.rlike(r"\A\[\s*\]") & ~is_quoted, value)
 
 
@@ -51,7 +53,9 @@ def _records(array_text: Column, record_type: DataType) -> Column:
         return elements
     as_text = f"struct<{', '.join(f'{name}: string' for name in record_type.names)}>"
     # An array that holds only objects can be read in one go, with the same result.
-    texts = F.coalesce(F.from_json(array_text, f"array<{as_text}>"), F.transform(elements, lambda it: F.from_json(it, as_text)))
+    texts = F.coalesce(
+        F.from_json(array_text, f"array<{as_text}>"), F.transform(elements, lambda it: F.from_json(it, as_text))
+    )
     return F.transform(
         texts, lambda it: F.struct(*(_typed(it[field.name], field.dataType).alias(field.name) for field in record_type))
     )

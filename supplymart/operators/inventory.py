@@ -1,12 +1,64 @@
-"""Stock that will expire before it is likely to sell."""
+"""Weekly stock counts: which are valid, what will expire, and whether unallocated goods were in stock.
 
-from pyspark.sql import DataFrame
+``stock`` is always the rows of ``loaded_counts``. Arrays and windows here span dates, so the calendar bounds them.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import money_total_or_zero, percent, total_or_zero
-from supplymart.operators.shuffles import lookup
+from supplymart.functions.numbers import MONEY_TOTAL, money_total_or_zero, percent, sums, total_or_zero
+from supplymart.operators.levels import union_all
+from supplymart.operators.orders import first_delivery_by_order, reportable_orders, within_id_range
+from supplymart.operators.shuffles import broadcast_if_few, lookup
+from supplymart.workspace import checkpoint
 
 NEAR_EXPIRY_DAYS = 30
+DAYS_BETWEEN_COUNTS = 7
+PACE_DAYS = 28
+
+_SNAPSHOT = ["warehouse_id", "snapshot_date"]
+_COPIES_PER_BLOCK = 100_000
+
+
+def validate_counts(snapshots: DataFrame, warehouses: DataFrame, products: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``, its ``outcome`` and its ``stock_value_inr`` at list price."""
+    distinct = snapshots.groupBy(*snapshots.columns).agg(F.count("*").alias("copies"))
+    return _with_outcome(distinct, warehouses, products)
+
+
+def loaded_counts(validated: DataFrame) -> DataFrame:
+    return validated.where("outcome = 'loaded'").drop("copies", "outcome")
+
+
+def quarantined_counts(validated: DataFrame) -> DataFrame:
+    """Every source row that is not loaded, with its ``outcome``. All but one of a row's copies are a ``repeat``."""
+    blocks = validated.where("copies > 1").selectExpr(
+        "*", f"explode(sequence(2, copies, {_COPIES_PER_BLOCK})) AS first"
+    )
+    numbers = F.explode(F.expr(f"sequence(first, least(copies, first + {_COPIES_PER_BLOCK - 1}))"))
+    repeats = blocks.repartition("stock_line_id", "first").withColumns({"copy": numbers, "outcome": F.lit("repeat")})
+    faulty = validated.where("outcome <> 'loaded'").drop("copies", "stock_value_inr")
+    return faulty.union(repeats.select(faulty.columns))
+
+
+def latest_counts(snapshots: DataFrame, warehouses: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``loaded_counts`` of each warehouse's latest snapshot. Older rows are dropped before any are compared."""
+    valid = _with_outcome(snapshots, warehouses, products).where("outcome = 'loaded'")
+    latest = valid.groupBy("warehouse_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    current = lookup(snapshots, broadcast_if_few(checkpoint(latest)), _SNAPSHOT, "left_semi")
+    return loaded_counts(validate_counts(current, warehouses, products))
+
+
+def count_summary(stock: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Rows per warehouse, date and outcome; for loaded ones also units, value and days since the previous count."""
+    previous = F.lag("snapshot_date").over(Window.partitionBy("warehouse_id").orderBy("snapshot_date"))
+    loaded = stock.groupBy(*_SNAPSHOT, F.lit("loaded").alias("outcome")).agg(
+        F.count("*").alias("row_count"),
+        *sums("on_hand_eaches"),
+        money_total_or_zero("stock_value_inr").alias("stock_value_inr"),
+    )
+    set_aside = quarantined.groupBy(*_SNAPSHOT, "outcome").agg(F.count("*").alias("row_count"))
+    return union_all([loaded.withColumn("days_since_previous", F.datediff("snapshot_date", previous)), set_aside])
 
 
 def near_expiry_stock(
@@ -40,3 +92,99 @@ def near_expiry_stock(
         .withColumn("near_expiry_pct", percent("near_expiry_value_inr", "stock_value_inr"))
     )
     return warehouses.select("warehouse_id", "warehouse_code", "warehouse_name").join(figures, "warehouse_id", "left")
+
+
+def check_unallocated(
+    lines: DataFrame,
+    orders: DataFrame,
+    outlets: DataFrame,
+    deliveries: DataFrame,
+    products: DataFrame,
+    stock: DataFrame,
+) -> DataFrame:
+    """Each under-allocated line of a reportable order, against the unexpired stock in its warehouse's last count.
+
+    ``in_stock`` points to a fault in allocation, ``too_little`` and ``out_of_stock`` to one in purchasing.
+    """
+    batches = checkpoint(stock.groupBy(*_SNAPSHOT, "product_id", "expiry_date").agg(*sums("on_hand_eaches")))
+    calendars = batches.groupBy("warehouse_id").agg(F.collect_set("snapshot_date").alias("counted_on"))
+    shelves = batches.groupBy(*_SNAPSHOT, "product_id").agg(
+        F.collect_list(F.struct("expiry_date", "on_hand_eaches")).alias("batches")
+    )
+    shipped = reportable_orders(orders, outlets).join(first_delivery_by_order(deliveries), "order_id", "left")
+    placed = lookup(shipped, calendars, "warehouse_id", "left").selectExpr(
+        "order_id",
+        "order_date",
+        "warehouse_id",
+        "array_max(filter(counted_on, day -> day <= order_date)) AS snapshot_date",
+    )
+    short = lines.selectExpr("*", "ordered_eaches - allocated_eaches AS unallocated_eaches").where(
+        "unallocated_eaches > 0"
+    )
+    catalogued = short.join(products.selectExpr("product_id", "true AS is_known"), "product_id", "left")
+    unexpired = "filter(coalesce(batches, array()), it -> (it.expiry_date < order_date) IS NOT TRUE)"
+    usable = f"aggregate({unexpired}, 0L, (total, it) -> total + it.on_hand_eaches)"
+    return lookup(lookup(catalogued, placed, "order_id"), shelves, [*_SNAPSHOT, "product_id"], "left").selectExpr(
+        "order_line_id",
+        "warehouse_id",
+        "product_id",
+        "unallocated_eaches",
+        "snapshot_date",
+        f"IF(is_known AND snapshot_date IS NOT NULL, {usable}, NULL) AS usable_eaches",
+        """CASE WHEN usable_eaches IS NULL THEN 'unknown' WHEN usable_eaches = 0 THEN 'out_of_stock'
+                WHEN usable_eaches < ordered_eaches THEN 'too_little' ELSE 'in_stock' END AS verdict""",
+    )
+
+
+def project_expiry(
+    latest_stock: DataFrame, lines: DataFrame, orders: DataFrame, deliveries: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per warehouse, product and expiry date of ``latest_counts``, the units that will not sell in time.
+
+    Demand goes on at the pace of the ``PACE_DAYS`` up to the count and takes the earliest expiry first. All that is
+    lost by some date is then the largest excess, up to that date, of stock expired over demand met. So a running
+    maximum replaces a simulation day by day.
+    """
+    dated = latest_stock.where("expiry_date IS NOT NULL AND on_hand_eaches > 0")
+    batches = checkpoint(
+        dated.groupBy("warehouse_id", "product_id", "expiry_date", "snapshot_date").agg(*sums("on_hand_eaches"))
+    )
+    counts = batches.select(_SNAPSHOT).distinct()
+    recent = orders.where(F.col("order_date") > counts.agg(F.date_sub(F.min("snapshot_date"), PACE_DAYS)).scalar())
+    shipped = recent.join(first_delivery_by_order(within_id_range(deliveries, recent)), "order_id")
+    in_pace = lookup(shipped, counts, "warehouse_id").where(
+        F.datediff("snapshot_date", "order_date").between(0, PACE_DAYS - 1)
+    )
+    sold = lookup(within_id_range(lines, recent).where("delivered_eaches > 0"), in_pace, "order_id")
+    pace = sold.groupBy("warehouse_id", "product_id").agg(F.sum("delivered_eaches").alias("recent_eaches"))
+
+    by_expiry = Window.partitionBy("warehouse_id", "product_id").orderBy("expiry_date")
+    demand = F.expr(f"greatest(datediff(expiry_date, snapshot_date), 0) * recent_eaches div {PACE_DAYS}")
+    return (
+        batches.join(pace, ["warehouse_id", "product_id"], "left")
+        .fillna(0, ["recent_eaches"])
+        .withColumn("excess", F.greatest(F.sum("on_hand_eaches").over(by_expiry) - demand, F.lit(0)))
+        .withColumn("lost", F.max("excess").over(by_expiry))
+        .withColumn("unsold_eaches", F.col("lost") - F.lag("lost", 1, 0).over(by_expiry))
+        .join(products.select("product_id", "list_price_inr"), "product_id")
+        .selectExpr(
+            *batches.columns,
+            "recent_eaches",
+            "unsold_eaches",
+            f"CAST(unsold_eaches * list_price_inr AS {MONEY_TOTAL}) AS loss_inr",
+        )
+    )
+
+
+def _with_outcome(counts: DataFrame, warehouses: DataFrame, products: DataFrame) -> DataFrame:
+    return (
+        counts.join(warehouses.selectExpr("warehouse_id", "true AS has_warehouse"), "warehouse_id", "left")
+        .join(products.selectExpr("product_id", "list_price_inr", "true AS has_product"), "product_id", "left")
+        .selectExpr(
+            *counts.columns,
+            """CASE WHEN has_warehouse IS NULL THEN 'unknown_warehouse' WHEN snapshot_date IS NULL THEN 'no_date'
+                    WHEN has_product IS NULL THEN 'unknown_product' WHEN on_hand_eaches >= 0 THEN 'loaded'
+                    ELSE 'bad_quantity' END AS outcome""",
+            f"CAST(on_hand_eaches * list_price_inr AS {MONEY_TOTAL}) AS stock_value_inr",
+        )
+    )

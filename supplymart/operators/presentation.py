@@ -1,16 +1,26 @@
 """The last step before figures leave Spark: for people, and for tools with few data types."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampNTZType, TimestampType
 
+from supplymart.functions.numbers import rounded_ratio
 from supplymart.functions.times import clock_text
 
 LIST_SEPARATOR = ", "
 
 
+class Quotient(NamedTuple):
+    """A figure as SQL for its two exact sides, and the decimals that it is shown with."""
+
+    numerator: str
+    denominator: str
+    decimals: int
+
+
 def in_region(rows: DataFrame, region_id: int | None) -> DataFrame:
     """One region's rows. None means every region, and rows that have no region are left as they are."""
     if region_id is None or "region_id" not in rows.columns:
@@ -19,13 +29,36 @@ def in_region(rows: DataFrame, region_id: int | None) -> DataFrame:
 
 
 def format_report(
-    rows: DataFrame, rates: Sequence[str] = (), money: Sequence[str] = (), labels: Mapping[str, str] | None = None
+    rows: DataFrame,
+    rates: Sequence[str] = (),
+    money: Sequence[str] = (),
+    labels: Mapping[str, str] | None = None,
+    exact: Mapping[str, Quotient] | None = None,
 ) -> DataFrame:
-    """Show ``rates`` as percentages with one decimal and ``money`` with two, then apply ``labels``."""
+    """Show ``rates`` as percentages with one decimal and ``money`` with two, then apply ``labels``.
+
+    The ``exact`` figures are worked out without doubles. Halves round to even.
+    """
     # Scaling a double can push an exact half to one side, so a rate is rounded before it is scaled.
     percentages = {name: F.bround(F.bround(name, 3) * 100, 1) for name in rates}
     amounts = {name: F.bround(name, 2) for name in money}
-    return rows.withColumns(percentages | amounts).withColumnsRenamed(dict(labels or {}))
+    quotients = {
+        name: rounded_ratio(F.expr(figure.numerator), F.expr(figure.denominator), figure.decimals)
+        for name, figure in (exact or {}).items()
+    }
+    return rows.withColumns(percentages | amounts | quotients).withColumnsRenamed(dict(labels or {}))
+
+
+def as_cells(rows: DataFrame, key: str, headings: Mapping[str, str]) -> DataFrame:
+    """One row per ``key`` and other column: its ``field``, ``label``, and ``text_value`` or ``number_value``."""
+
+    def cell(name: str, kind: str) -> Column:
+        label = headings.get(name, name.replace("_", " ").capitalize().replace(" inr", " (Rs)"))
+        text, number = (F.col(name), F.lit(None)) if kind == "string" else (F.lit(None), F.col(name))
+        values = text.cast("string").alias("text_value"), number.cast("double").alias("number_value")
+        return F.struct(F.lit(name).alias("field"), F.lit(label).alias("label"), *values)
+
+    return rows.select(key, F.inline(F.array(*(cell(name, kind) for name, kind in rows.dtypes if name != key))))
 
 
 def flatten_for_export(rows: DataFrame) -> DataFrame:

@@ -3,29 +3,72 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import money_total_or_zero, percent, ratio, total_or_zero
+from supplymart.functions.numbers import money_total_or_zero, percent, ratio, sums, total_or_zero
 from supplymart.operators.levels import union_all
 from supplymart.operators.orders import eaches_by_order, is_standing, orders_of_live_outlets, reportable_orders
-from supplymart.operators.timeliness import is_chronically_late, outcomes_by_order
+from supplymart.operators.timeliness import is_chronically_late, is_otif, outcomes_by_order, route_lateness
 from supplymart.periods import fiscal_columns
 
+# Each network figure, and the two totals that it divides.
+NETWORK_RATIOS = {
+    "otif_rate": ("otif_count", "deliveries"),
+    "fill_rate_eaches": ("delivered_eaches", "ordered_eaches"),
+    "excursions_per_100_chilled": ("excursions", "chilled_deliveries"),
+    "pct_routes_late": ("late_routes", "routes"),
+}
 
-def network_kpis(otif: DataFrame, fill: DataFrame, excursions: DataFrame, routes: DataFrame) -> DataFrame:
-    """One row of four network figures from the rows of their metric views.
 
-    Rates are ratios of the views' sums. A mean of their rates would weigh a corner shop like a chain.
+def network_totals(
+    lines: DataFrame,
+    orders: DataFrame,
+    outlets: DataFrame,
+    deliveries: DataFrame,
+    regions: DataFrame,
+    products: DataFrame,
+) -> DataFrame:
+    """One row with both sides of each of ``NETWORK_RATIOS``.
+
+    Lines, deliveries and orders meet in a single aggregation by order, so the lines are read once and never joined
+    to another fact.
+    """
+    chilled = products.where("is_chilled = 1").selectExpr("product_id", "true AS is_chilled")
+    cargo = lines.join(chilled, "product_id", "left").select(
+        "order_id", "ordered_eaches", "delivered_eaches", "is_chilled"
+    )
+    trips = deliveries.groupBy("delivery_id", "order_id").agg(
+        F.lit(1).alias("trips"),
+        F.count("*").alias("records"),
+        F.count_if(is_otif()).alias("otif"),
+        F.sum("temperature_excursion_flag").alias("flags"),
+    )
+    known = regions.selectExpr("region_id", "true AS in_region")
+    placed = orders_of_live_outlets(orders, outlets).join(known, "region_id", "left")
+    facts = union_all([cargo, trips, placed.select("order_id", "in_region", is_standing().alias("is_counted"))])
+    per_order = facts.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        *sums("ordered_eaches", "delivered_eaches", "trips", "records", "otif", "flags"),
+        *(F.bool_or(name).alias(name) for name in ("is_chilled", "in_region", "is_counted")),
+    )
+    by_order = per_order.selectExpr(
+        "IF(in_region, otif, NULL) AS otif_count",
+        "IF(in_region, trips, NULL) AS deliveries",
+        "IF(is_counted, delivered_eaches, NULL) AS delivered_eaches",
+        "IF(is_counted, ordered_eaches, NULL) AS ordered_eaches",
+        "IF(is_chilled, flags, NULL) AS excursions",
+        "IF(is_chilled, records, NULL) AS chilled_deliveries",
+    )
+    by_route = route_lateness(deliveries).select(
+        is_chronically_late().cast("int").alias("late_routes"), F.lit(1).alias("routes")
+    )
+    return union_all([by_order, by_route]).agg(*sums(*by_order.columns, *by_route.columns))
+
+
+def network_kpis(totals: DataFrame) -> DataFrame:
+    """The four network figures from ``network_totals``: two fractions, then two percentages.
+
+    They are ratios of sums. A mean of rates would weigh a corner shop like a chain.
     """
-    figures = {
-        "otif_rate": (otif, ratio(F.sum("otif_count_60min_grace"), F.sum("total_deliveries"))),
-        "fill_rate_eaches": (fill, ratio(F.sum("total_delivered_eaches"), F.sum("total_ordered_eaches"))),
-        "excursions_per_100_chilled": (
-            excursions.where("has_chilled_item = 1"),
-            percent(F.sum("excursion_count"), F.sum("total_deliveries")),
-        ),
-        "pct_routes_late": (routes, percent(F.count_if(is_chronically_late()), F.count("*"))),
-    }
-    one_row_each = union_all(view.agg(figure.alias(name)) for name, (view, figure) in figures.items())
-    return one_row_each.agg(*(F.max(name).alias(name) for name in figures))
+    scales = (ratio, ratio, percent, percent)
+    return totals.select(*(scale(*sides).alias(name) for scale, (name, sides) in zip(scales, NETWORK_RATIOS.items())))
 
 
 def fiscal_quarters(

@@ -9,9 +9,9 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplymart.concurrency import side_by_side
+from supplymart.functions.times import with_month
 from supplymart.operators import audits, billing, cards, cleaning, matching, price_gaps, price_history
 from supplymart.operators.levels import union_all
 from supplymart.periods import AS_OF, history
@@ -76,7 +76,7 @@ def freight_mart_build(
         core = mart.read(FREIGHT_PREREQUISITES)
     else:
         inputs.require(FREIGHT_PREREQUISITES.values())
-        core = {name: core_table(inputs, name) for name in FREIGHT_PREREQUISITES}
+        core = dict(zip(FREIGHT_PREREQUISITES, (inputs["warehouses"], inputs.deliveries, inputs.lines)))
     return _publish_billed_freight(core | build_freight(inputs, mart, as_of))
 
 
@@ -138,17 +138,18 @@ def core_table(inputs: Inputs, name: str) -> DataFrame:
         case "dim_outlets":
             return inputs.outlets
         case "fact_order_lines_clean":
-            return inputs.lines
+            months = with_month(inputs.orders, "order_date", "order_month").select("order_id", "order_month")
+            return inputs.lines.join(months, "order_id", "left").select(*inputs.lines.columns, "order_month")
         case "fact_orders_clean":
-            return _with_month(cleaning.parse_order_times(inputs.orders), "order_date", "order_month")
+            return with_month(cleaning.parse_order_times(inputs.orders), "order_date", "order_month")
         case "fact_deliveries_clean":
             timed = cleaning.parse_delivery_times(inputs.deliveries)
-            return _with_month(timed, "planned_arrival_parsed", "planned_month")
+            return with_month(timed, "planned_arrival_parsed", "planned_month")
         case "fact_returns_clean":
             return inputs.returns
         case "fact_order_lines_priced":
             priced = price_history.price_as_of_order(inputs.lines, inputs.orders, inputs["product_price_history"])
-            return _with_month(priced, "order_date", "order_month")
+            return with_month(priced, "order_date", "order_month")
         case _:
             return inputs[name]
 
@@ -249,7 +250,3 @@ def _publish_billed_freight(tables: Tables) -> DataFrame:
     if uncovered:
         log.warning("No billed cost per each for %s", ", ".join(sorted(row.warehouse_code for row in uncovered)))
     return billed
-
-
-def _with_month(rows: DataFrame, day: str, name: str) -> DataFrame:
-    return rows.withColumn(name, F.expr(f"trunc(date({day}), 'month')"))

@@ -1,4 +1,7 @@
-"""Reports on matching competitor listings to the catalogue, and on our price position."""
+"""Reports on matching competitor listings to the catalogue, and on our price position.
+
+A report that is given ``mart_dir`` uses the matches that the price build stored there, and does no matching.
+"""
 
 from datetime import date
 
@@ -29,9 +32,11 @@ def listing_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.ranked_candidates(inputs.listings, inputs.products)
 
 
-def listing_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_product_match(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Every listing with the product it was matched to, or the reason why it was not."""
-    return Inputs(spark, data_dir).matched_listings.select(*_SIGHTING, *titles.WORDING, *matching.MATCH_COLUMNS)
+    return Inputs(spark, data_dir, mart_dir).matched_listings.select(
+        *_SIGHTING, *titles.WORDING, *matching.MATCH_COLUMNS
+    )
 
 
 def similar_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +46,9 @@ def similar_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_search.similar_products(missed, inputs.products)
 
 
-def competitor_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_price_gap(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Each matched listing's shelf price against our retail price, with doubtful matches flagged."""
-    return Inputs(spark, data_dir).price_gaps.select(
+    return Inputs(spark, data_dir, mart_dir).price_gaps.select(
         *_SIGHTING,
         "matched_product_id",
         "price_inr",
@@ -56,29 +61,30 @@ def competitor_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_position_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_position_all_cities(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The lowest trusted competitor price of every product in every city, beside ours and its order value."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, mart_dir)
     return price_gaps.position_in_all_cities(inputs.price_gaps, inputs["order_lines"])
 
 
-def price_gap_by_city_category(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def price_gap_by_city_category(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, mart_dir: str | None = None
+) -> DataFrame:
     """The latest week's gap between shelf prices and our retail price, by city and category."""
-    inputs = Inputs(spark, data_dir)
-    this_week = inputs.listings.where(last_seven_days(as_of).covers("last_seen"))
-    gaps = price_gaps.price_gaps(matching.match_listings(this_week, inputs.products), inputs.products)
+    inputs = Inputs(spark, data_dir, mart_dir)
+    gaps = price_gaps.price_gaps(inputs.matches_where(last_seven_days(as_of).covers("last_seen")), inputs.products)
     return price_gaps.gap_by_city_and_category(gaps, inputs.products)
 
 
-def match_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_rate_audit(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """How many listings matched, why the others did not, and how many matches fail the retail-price check."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, mart_dir)
     return price_gaps.match_rate_by_reason(price_gaps.with_mrp_check(inputs.matched_listings, inputs.products))
 
 
-def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_threshold_sweep(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """How a higher similarity threshold would trade coverage against doubtful matches."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, mart_dir)
     return price_gaps.threshold_sweep(price_gaps.with_mrp_check(inputs.matched_listings, inputs.products))
 
 

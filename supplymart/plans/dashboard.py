@@ -3,45 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.operators import freight, returns, scorecards, timeliness
+from supplymart.operators import freight, returns, timeliness
 from supplymart.operators.presentation import format_report, in_region
 from supplymart.operators.ranking import top_ranked
-from supplymart.plans import builds, views
+from supplymart.periods import Period
+from supplymart.plans import builds, mart_reports, views
 from supplymart.sources.mart import Mart
-from supplymart.sources.schemas import SourceError
 
-WORST_OUTLETS = 10
-WORST_ROUTES = 20
+WORST_OUTLETS = 5
 
 # Fractions that are shown as percentages, and their headings.
 RATE_HEADINGS = {
-    "otif_rate": "OTIF %",
     "fill_rate_eaches": "Unit fill %",
-    "otif_rate_60min_grace": "OTIF % within an hour",
-    "otif_rate_strict": "OTIF % to the minute",
-    "pct_late_over_2hr": "Late %",
+    **{
+        name: mart_reports.HEADINGS[name] for name in ("otif_rate_60min_grace", "otif_rate_strict", "pct_late_over_2hr")
+    },
 }
 
 
-def panels(mart: Mart, region_id: int | None = None) -> dict[str, DataFrame]:
-    """Each panel by its title. ``region_id`` narrows the outlet and region panels to one region.
+def panels(
+    mart: Mart, region_id: int | None = None, period: Period | None = None, n_outlets: int = WORST_OUTLETS
+) -> dict[str, DataFrame]:
+    """Each panel by its title. ``period`` is that of the front page; the other panels cover all history.
 
-    After a core-only refresh, freight falls back to fuel cost and the price panel is left out.
+    ``region_id`` narrows the outlet and region panels to one region. After a core-only refresh, freight falls back
+    to fuel cost and the price panel is left out.
     """
+    front_page = mart_reports.front_page(mart, period, n_outlets)
     tables = mart.read_all()
     view = views.publish(tables)
-    if not view.keys() >= views.CORE_VIEWS.keys():
-        raise SourceError(f"The mart in {mart.path} lacks the core tables; refresh it first")
-    fill, otif = view[views.FILL_RATE_VIEW], view["otif_by_region"]
-    excursions, routes = view["cold_chain_excursions"], view["route_lateness"]
-    rated_outlets = in_region(fill, region_id).where("fill_rate_eaches IS NOT NULL")
+    rated_outlets = in_region(view[views.FILL_RATE_VIEW], region_id).where("fill_rate_eaches IS NOT NULL")
     cost = freight.best_available_cost(view.get(views.BILLED_FREIGHT_VIEW), view["freight_cost_proxy_by_warehouse"])
     shown = {
-        "Network": scorecards.network_kpis(otif, fill, excursions, routes),
-        "Worst outlets": top_ranked(rated_outlets, ["fill_rate_eaches", "outlet_id"], WORST_OUTLETS),
-        "On time and in full": in_region(timeliness.rank_regions(otif), region_id),
-        "Worst routes": timeliness.worst_routes(routes, WORST_ROUTES),
-        "Cold chain": excursions.orderBy(F.desc("has_chilled_item")),
+        "Front page": front_page,
+        "Worst outlets": top_ranked(rated_outlets, ["fill_rate_eaches", "outlet_id"], n_outlets),
+        "On time and in full": in_region(timeliness.rank_regions(view["otif_by_region"]), region_id),
+        "Worst routes": timeliness.worst_routes(view["route_lateness"], mart_reports.WORST_ROUTES),
+        "Cold chain": view["cold_chain_excursions"].orderBy(F.desc("has_chilled_item")),
         "Freight": cost.orderBy("warehouse_id"),
         "Returns": returns.rank_by_credit(view["returns_by_category"]),
     }

@@ -2,15 +2,24 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supplymart.operators import billing, cleaning, matching, price_gaps
+from supplymart.operators import billing, cleaning, inventory, matching, price_gaps
 from supplymart.sources.folder import SourceFolder
+from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import OPERATIONAL_TABLES
 
 
 class Inputs(SourceFolder):
-    """A source folder with lazily cleaned tables as attributes; raw tables stay available by name."""
+    """A source folder with lazily cleaned tables as attributes; raw tables stay available by name.
+
+    Given ``mart_dir``, product matches are read from that mart instead of being worked out again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, mart_dir: str | None = None) -> None:
+        super().__init__(spark, path)
+        self._mart = Mart(spark, mart_dir) if mart_dir else None
 
     @cached_property
     def outlets(self) -> DataFrame:
@@ -44,13 +53,28 @@ class Inputs(SourceFolder):
     def listings(self) -> DataFrame:
         return self["competitor_listings"]
 
+    @cached_property
+    def stock(self) -> DataFrame:
+        validated = inventory.validate_counts(self["inventory_snapshots"], self["warehouses"], self.products)
+        return inventory.loaded_counts(validated)
+
+    @cached_property
+    def latest_stock(self) -> DataFrame:
+        return inventory.latest_counts(self["inventory_snapshots"], self["warehouses"], self.products)
+
     @cached_property
     def matched_listings(self) -> DataFrame:
-        return matching.match_listings(self.listings, self.products)
+        return self.matches_where(F.lit(True))
 
     @cached_property
     def price_gaps(self) -> DataFrame:
         return price_gaps.price_gaps(self.matched_listings, self.products)
 
+    def matches_where(self, condition: Column) -> DataFrame:
+        """The matches of the listings that meet a condition; no other listing is matched."""
+        if self._mart:
+            return self._mart["competitor_listings_matched_all"].where(condition)
+        return matching.match_listings(self.listings.where(condition), self.products)
+
     def operational_tables(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in OPERATIONAL_TABLES}

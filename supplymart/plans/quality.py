@@ -36,7 +36,14 @@ FOREIGN_KEYS = (
 def core_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of the core build as counts and verdicts, without writing anything."""
     inputs = Inputs(spark, data_dir)
-    return builds.audit_core({name: builds.core_table(inputs, name) for name in builds.CLEANED_TABLES})
+    tables = {name: builds.core_table(inputs, name) for name in builds.CLEANED_TABLES}
+    return builds.audit_core(tables | {"fact_order_lines_clean": inputs.lines})
+
+
+def order_line_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw order line per month, as reported or under the rule that keeps it out of the published figures."""
+    inputs = Inputs(spark, data_dir)
+    return audits.line_exclusions(inputs.lines, inputs.orders, inputs["outlets"])
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,184 +1,102 @@
-"""Answers to plain-English questions, taken only from the metric views.
+"""Answers to plain-English questions, taken only from the views that are published over a mart.
 
-A question's words select a topic, a region and a period from fixed vocabularies; none of its text reaches a
-query. Every answer states the scope that it was given and carries the view row that it rests on. A question
-outside the vocabulary is refused instead of guessed at.
+A question's words select from fixed vocabularies; none of its text reaches a query. Every answer states the scope
+that it was given and carries the totals that it rests on.
 """
 
-import re
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.operators import fill_rate
+from supplymart.functions.numbers import sums
+from supplymart.functions.times import week_start, with_month
 from supplymart.operators.levels import union_all
-from supplymart.operators.orders import within_id_range
-from supplymart.operators.ranking import top_ranked
-from supplymart.periods import AS_OF, ONE_DAY, Period, last_complete_month, last_complete_quarter, last_complete_week
-from supplymart.plans.builds import core_table
+from supplymart.operators.ranking import rank_all, top_ranked
+from supplymart.periods import AS_OF
+from supplymart.plans import builds, views
 from supplymart.plans.inputs import Inputs
-from supplymart.plans.views import CORE_VIEWS
-
-
-class Topic(NamedTuple):
-    """Words that raise a subject, the view that covers it, and how to read a row of that view aloud."""
-
-    cue: str
-    view: str
-    figure: str
-    higher_is_worse: bool
-    sentence: str
-    blanks: str
-
-
-WEEKLY_CHANGE_VIEW = "fill_rate_weekly_change"
-_FILL_RATE = r"fill[ -]rate|short(?:age|fall)"
-# The first topic whose cue occurs in a question answers it.
-TOPICS = (
-    Topic(
-        rf"^(?=.*(?:{_FILL_RATE})).*\b(?:why|drop|fall|fell|rise|rose|chang)",
-        WEEKLY_CHANGE_VIEW,
-        "contribution",
-        False,
-        "In the week of %s, %s moved the fill rate of %s by %+.2f points, out of %+.2f in all.",
-        "string(week_start), coalesce(category, 'other stock'), region_name, 100 * contribution, 100 * region_change",
-    ),
-    Topic(
-        _FILL_RATE,
-        "fill_rate_by_outlet",
-        "fill_rate_eaches",
-        False,
-        "Outlet %s received %.1f%% of what it ordered: %d of %d units.",
-        "outlet_code, 100 * fill_rate_eaches, total_delivered_eaches, total_ordered_eaches",
-    ),
-    Topic(
-        r"\botif\b|on[ -]time",
-        "otif_by_region",
-        "otif_rate_60min_grace",
-        False,
-        "%s was on time and in full for %.1f%% of %d deliveries.",
-        "region_name, 100 * otif_rate_60min_grace, total_deliveries",
-    ),
-    Topic(
-        r"\breturn|credit note",
-        "returns_by_category",
-        "total_credit_note_value_inr",
-        True,
-        "Class %s returns for reason %s cost Rs %s over %d credit notes.",
-        "abc_class, return_reason_code, format_number(total_credit_note_value_inr, 2), return_count",
-    ),
-    Topic(
-        r"excursion|cold[ -]chain|temperature|chilled",
-        "cold_chain_excursions",
-        "excursions_per_100",
-        True,
-        "Deliveries %s chilled goods had %.2f excursions per hundred: %d in %d.",
-        "IF(has_chilled_item = 1, 'with', 'without'), excursions_per_100, excursion_count, total_deliveries",
-    ),
-    Topic(
-        r"\blate(?:ness)?\b|\bdelay",
-        "route_lateness",
-        "pct_late_over_2hr",
-        True,
-        "Route %s was over two hours late on %.1f%% of its deliveries: %d of %d.",
-        "route_id, 100 * pct_late_over_2hr, late_over_2hr_count, total_deliveries",
-    ),
-)
-PERIOD_WORDS = {"week": last_complete_week, "month": last_complete_month, "quarter": last_complete_quarter}
+from supplymart.plans.question_words import LEVELS, Reading, UnknownQuestion, read_question
+from supplymart.sources.mart import Mart
+
 STANDING_QUESTIONS = (
-    "Why did fill rate change last week?",
-    "Which region had the worst OTIF last quarter?",
-    "What drove the value of returns last month?",
+    "Why did fill rate drop last week?",
+    "Which five outlets had the lowest case fill rate last month, excluding closed and test outlets?",
+    "What was OTIF by region for the last complete quarter?",
+    "Which categories had the largest value of returns last month?",
+    "Temperature excursions per hundred chilled deliveries, by month",
 )
 
 
-class UnknownQuestion(ValueError):
-    """No metric view covers what was asked."""
-
-
-class Reading(NamedTuple):
-    """What a question was taken to mean."""
-
-    topic: Topic
-    regions: list[Row]
-    period: Period | None
-    highest_first: bool
-
-
-def read_question(question: str, regions: Sequence[Row], as_of: date = AS_OF) -> Reading:
-    """Find the topic, any regions named, the period, and which end of the ranking is wanted."""
-    words = question.casefold()
-    topic = next((topic for topic in TOPICS if re.search(topic.cue, words, re.DOTALL)), None)
-    if topic is None:
-        raise UnknownQuestion(f"Cannot answer {question!r}; ask about fill rate, OTIF, lateness, excursions or returns")
-    named = [region for region in regions if re.search(rf"\b{re.escape(region.region_name.casefold())}\b", words)]
-    span = re.search(rf"\blast (?:complete )?({'|'.join(PERIOD_WORDS)})\b", words)
-    period = PERIOD_WORDS[span[1]](as_of) if span else None
-    if period is None and topic.view == WEEKLY_CHANGE_VIEW:
-        period = last_complete_week(as_of)
-
-    if re.search(r"\b(?:highest|largest|rise|rose)\b", words):
-        highest_first = True
-    elif re.search(r"\b(?:lowest|smallest)\b", words):
-        highest_first = False
-    else:
-        highest_first = topic.higher_is_worse != bool(re.search(r"\bbest\b", words))
-    return Reading(topic, named, period, highest_first)
-
-
 def plain_language_question(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = STANDING_QUESTIONS, as_of: date = AS_OF, n: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    questions: Sequence[str] = STANDING_QUESTIONS,
+    mart_dir: str | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
-    """Up to ``n`` ranked sentences per question, each with its ``figure`` and the view row as ``numbers``."""
-    inputs = Inputs(spark, data_dir)
-    regions = inputs["regions"].select("region_id", "region_name").collect()
-    return union_all(_answer(inputs, question, read_question(question, regions, as_of), n) for question in questions)
-
-
-def _answer(inputs: Inputs, question: str, reading: Reading, n: int) -> DataFrame:
-    topic, period = reading.topic, reading.period
-    rows = _view_in_scope(inputs, reading).where(f"{topic.figure} IS NOT NULL")
-    where = ", ".join(region.region_name for region in reading.regions) or "all regions"
-    when = f"orders of {period.first} to {period.last}" if period else "all history"
-    order = F.desc(topic.figure) if reading.highest_first else F.asc(topic.figure)
-    return top_ranked(rows, [order, *rows.columns], n).select(
+    """Answer managers' questions from the mart in ``mart_dir``, or from a new one that is built for them."""
+    inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
+    if not mart_dir:
+        readings = _readings(questions, inputs["regions"], as_of)
+        builds.build_core(inputs, mart)
+        if any(reading.measure.view == views.BILLED_FREIGHT_VIEW for reading in readings):
+            builds.build_freight(inputs, mart, as_of)
+    return answer(mart, questions, as_of)
+
+
+def answer(mart: Mart, questions: Sequence[str], as_of: date = AS_OF) -> DataFrame:
+    """Ranked sentences for each question, each with its ``figure`` and the totals behind it as ``numbers``."""
+    tables = mart.read([*views.CORE_TABLES, *(name for name in ["fact_freight_invoices"] if name in mart)])
+    readings = _readings(questions, tables["regions"], as_of)
+    published = views.publish(tables, {reading.measure.view for reading in readings})
+    for question, reading in zip(questions, readings):
+        if reading.measure.view not in published:
+            raise UnknownQuestion(f"Cannot answer {question!r}: the mart lacks the tables of {reading.measure.view}")
+    return union_all(_answer(published[it.measure.view], question, it) for question, it in zip(questions, readings))
+
+
+def _readings(questions: Sequence[str], regions: DataFrame, as_of: date) -> list[Reading]:
+    known = regions.select("region_id", "region_name").collect()
+    return [read_question(question, known, as_of) for question in questions]
+
+
+def _answer(view: DataFrame, question: str, reading: Reading) -> DataFrame:
+    measure, levels = reading.measure, [LEVELS[name] for name in reading.levels]
+    keys = [column for level in levels for column in level.columns]
+    totals = _in_scope(view, reading).groupBy(*keys).agg(*sums(*measure.totals))
+    rows = totals.selectExpr("*", f"double({measure.figure}) AS figure").where(
+        " AND ".join(["figure IS NOT NULL", *reading.bars])
+    )
+    # Sums of doubles differ in their last bits with the order of addition.
+    figure = F.round("figure", 7)
+    order = [figure.desc() if reading.highest_first else figure, *keys]
+    ranked = top_ranked(rows, order, reading.count) if reading.count else rank_all(rows, order)
+    names = [F.coalesce(F.expr(LEVELS[name].name), F.lit(f"unknown {name}")) for name in reading.levels]
+    sentence = F.format_string(measure.sentence, "figure", *(F.col(name).cast("double") for name in measure.totals))
+    return ranked.select(
         F.lit(question).alias("question"),
-        F.lit(f"{where}; {when}").alias("scope"),
-        "rank",
-        F.expr(f"format_string('{topic.sentence}', {topic.blanks}) AS answer"),
-        F.expr(f"double({topic.figure}) AS figure"),
-        F.lit(topic.view).alias("view"),
+        F.lit(_scope(reading)).alias("scope"),
+        F.col("rank").cast("bigint"),
+        F.concat_ws(": ", F.concat_ws(", ", *names or [F.lit("In all")]), sentence).alias("answer"),
+        "figure",
+        F.lit(measure.view).alias("view"),
         F.to_json(F.struct(*rows.columns)).alias("numbers"),
     )
 
 
-def _view_in_scope(inputs: Inputs, reading: Reading) -> DataFrame:
-    """The topic's view over the orders in scope and the deliveries and returns that belong to them."""
-    if reading.topic.view == WEEKLY_CHANGE_VIEW:
-        # Only whole weeks can be compared, and the first one needs the week before it.
-        weeks = Period(
-            last_complete_week(reading.period.first - ONE_DAY).first, last_complete_week(reading.period.last).last
-        )
-        orders = _orders_in(inputs, reading.regions, weeks)
-        lines = within_id_range(inputs.lines, orders)
-        changes = fill_rate.weekly_change_by_category(lines, orders, inputs.outlets, inputs.products)
-        return changes.join(inputs["regions"].select("region_id", "region_name"), "region_id")
-
-    orders = _orders_in(inputs, reading.regions, reading.period)
-    scoped = {"fact_deliveries_clean": inputs.deliveries, "fact_returns_clean": inputs.returns}
-    if reading.regions or reading.period:
-        scoped = {name: rows.join(orders, "order_id", "left_semi") for name, rows in scoped.items()}
-    scoped["fact_orders_clean"] = orders
-    view = CORE_VIEWS[reading.topic.view]
-    return view.define(*(scoped[name] if name in scoped else core_table(inputs, name) for name in view.tables))
-
-
-def _orders_in(inputs: Inputs, regions: Sequence[Row], period: Period | None) -> DataFrame:
-    orders = inputs.orders.where(period.covers("order_date")) if period else inputs.orders
-    if not regions:
-        return orders
-    outlets = inputs.outlets.where(F.col("region_id").isin([region.region_id for region in regions]))
-    return orders.join(outlets, "outlet_id", "left_semi")
+def _in_scope(view: DataFrame, reading: Reading) -> DataFrame:
+    if reading.period:
+        view = view.where(reading.period.covers("day"))
+    if reading.regions:
+        view = view.where(F.col("region_id").isin([region.region_id for region in reading.regions]))
+    if reading.filters:
+        view = view.where(" AND ".join(reading.filters))
+    return with_month(view, "day").withColumn("week", week_start("day")) if reading.measure.is_scoped else view
+
+
+def _scope(reading: Reading) -> str:
+    where = ", ".join(region.region_name for region in reading.regions) or "all regions"
+    when = f"{reading.period.first} to {reading.period.last}" if reading.period else "all history"
+    return "; ".join([where, when, *reading.filters, *reading.bars])

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplymart.operators import cold_chain, fill_rate, scorecards, timeliness
+from supplymart.operators import fill_rate, scorecards, timeliness
 from supplymart.operators.orders import within_id_range
 from supplymart.periods import AS_OF, last_complete_month
 from supplymart.plans import views
@@ -15,12 +15,8 @@ from supplymart.plans.inputs import Inputs
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The front page over all history: OTIF, fill rate, chilled excursions and chronically late routes."""
     inputs = Inputs(spark, data_dir)
-    return scorecards.network_kpis(
-        timeliness.otif_by_region(inputs.deliveries, inputs.orders, inputs.outlets, inputs["regions"]),
-        fill_rate.by_outlet(inputs.lines, inputs.orders, inputs.outlets),
-        cold_chain.excursion_rates(inputs.deliveries, inputs.lines, inputs.products),
-        timeliness.route_lateness(inputs.deliveries),
-    )
+    facts = (inputs.lines, inputs.orders, inputs.outlets, inputs.deliveries, inputs["regions"], inputs.products)
+    return scorecards.network_kpis(scorecards.network_totals(*facts))
 
 
 def worst_outlets_last_month(spark: SparkSession, data_dir: str, as_of: date = AS_OF, n: int = 5) -> DataFrame:

@@ -6,7 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.operators import cold_chain, fill_rate, freight, returns, timeliness
+from supplymart.operators import cold_chain, details, fill_rate, freight, inventory, returns, sales, timeliness
+from supplymart.operators.orders import within_id_range
+from supplymart.periods import Period
 from supplymart.sources.mart import Mart, Tables
 
 
@@ -17,22 +19,38 @@ class View(NamedTuple):
     tables: tuple[str, ...]
 
 
-_LINES, _ORDERS, _DELIVERIES = "fact_order_lines_clean", "fact_orders_clean", "fact_deliveries_clean"
+LINES, ORDERS, DELIVERIES = "fact_order_lines_clean", "fact_orders_clean", "fact_deliveries_clean"
 
 FILL_RATE_VIEW = "fill_rate_by_outlet"
 BILLED_FREIGHT_VIEW = "freight_cost_real_by_warehouse"
 CORE_VIEWS = {
-    FILL_RATE_VIEW: View(fill_rate.by_outlet, (_LINES, _ORDERS, "dim_outlets")),
-    "otif_by_region": View(timeliness.otif_by_region, (_DELIVERIES, _ORDERS, "dim_outlets", "regions")),
-    "route_lateness": View(timeliness.route_lateness, (_DELIVERIES,)),
-    "cold_chain_excursions": View(cold_chain.excursion_rates, (_DELIVERIES, _LINES, "products")),
-    "freight_cost_proxy_by_warehouse": View(freight.fuel_proxy, (_DELIVERIES, _LINES)),
+    FILL_RATE_VIEW: View(fill_rate.by_outlet, (LINES, ORDERS, "dim_outlets")),
+    "otif_by_region": View(timeliness.otif_by_region, (DELIVERIES, ORDERS, "dim_outlets", "regions")),
+    "route_lateness": View(timeliness.route_lateness, (DELIVERIES,)),
+    "cold_chain_excursions": View(cold_chain.excursion_rates, (DELIVERIES, LINES, "products")),
+    "freight_cost_proxy_by_warehouse": View(freight.fuel_proxy, (DELIVERIES, LINES)),
     "returns_by_category": View(returns.by_class_and_reason, ("fact_returns_clean", "products")),
 }
 METRIC_VIEWS = {
     **CORE_VIEWS,
-    BILLED_FREIGHT_VIEW: View(freight.billed_cost, ("warehouses", "fact_freight_invoices", _DELIVERIES, _LINES)),
+    BILLED_FREIGHT_VIEW: View(freight.billed_cost, ("warehouses", "fact_freight_invoices", DELIVERIES, LINES)),
 }
+CORE_TABLES = tuple(dict.fromkeys(["warehouses", *(name for view in CORE_VIEWS.values() for name in view.tables)]))
+
+NEAR_EXPIRY_VIEW = "near_expiry_stock"
+_PLACES = (ORDERS, "dim_outlets", "regions")
+# Further views, most of them at a grain from which a figure can be summed for any scope.
+DETAIL_VIEWS = {
+    "fill_detail": View(details.fill_detail, (LINES, *_PLACES, DELIVERIES)),
+    "otif_detail": View(details.otif_detail, (DELIVERIES, *_PLACES)),
+    "lateness_detail": View(details.lateness_detail, (DELIVERIES, *_PLACES)),
+    "excursion_detail": View(details.excursion_detail, (DELIVERIES, *_PLACES, LINES, "products")),
+    "returns_detail": View(details.returns_detail, ("fact_returns_clean", *_PLACES, "products")),
+    "fill_rate_weekly_change": View(details.weekly_change_detail, (LINES, *_PLACES, "products")),
+    "discontinued_orders": View(sales.discontinued_orders, (LINES, ORDERS, "dim_outlets", "products")),
+    NEAR_EXPIRY_VIEW: View(inventory.near_expiry_stock, ("fact_inventory_clean", "products", "warehouses")),
+}
+ALL_VIEWS = METRIC_VIEWS | DETAIL_VIEWS
 
 ALL_REGIONS = "All"
 _WORST_OUTLETS_BY_SCOPE = f"""
@@ -54,19 +72,32 @@ def publish(tables: Tables, names: Iterable[str] = METRIC_VIEWS) -> Tables:
     """
     published = {}
     for name in names:
-        view = METRIC_VIEWS[name]
+        view = ALL_VIEWS[name]
         if tables.keys() >= set(view.tables):
             published[name] = view.define(*(tables[table] for table in view.tables))
             published[name].createOrReplaceTempView(name)
     return published
 
 
+def in_period(tables: Tables, period: Period | None) -> Tables:
+    """The core tables with only the orders dated in ``period`` and their deliveries, and only the lines of its months.
+
+    Other months' partitions are not read. Every figure joins lines to their order or delivery, which settles the days.
+    """
+    if period is None:
+        return tables
+    in_months = F.col("order_month").between(period.first.replace(day=1), period.last)
+    orders = tables[ORDERS].where(in_months & period.covers("order_date"))
+    deliveries = within_id_range(tables[DELIVERIES], orders).join(orders, "order_id", "left_semi")
+    return tables | {ORDERS: orders, LINES: tables[LINES].where(in_months), DELIVERIES: deliveries}
+
+
 def query_mart(mart: Mart, sql: str, parameters: dict[str, object] | None = None) -> DataFrame:
     """Run SQL over a mart's tables and metric views. ``:name`` markers are bound, never pasted in."""
     tables = mart.read_all()
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    publish(tables)
+    publish(tables, ALL_VIEWS)
     return mart.spark.sql(sql, args=parameters)
 
 

@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from supplymart.plans import builds
 from supplymart.session import build_session
+from supplymart.sources.mart import Mart
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -42,3 +46,12 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def full_mart(spark, small, tmp_path_factory) -> Mart:
+    """The core, freight and price tables of the small sources. Tests only read it."""
+    mart = Mart(spark, tmp_path_factory.mktemp("full-mart"))
+    for build in (builds.core_mart_build, builds.freight_mart_build, builds.price_gap_mart_build):
+        build(spark, small, mart.path)
+    return mart

@@ -32,10 +32,12 @@ HOT_COLUMNS = {
     "returns_credit_notes": ["order_id"],
     "carrier_responses": ["pull_id"],
     "competitor_listings": ["listing_id", "title_raw"],
+    "inventory_snapshots": ["warehouse_id", "product_id"],
 }
-WITH_REPEATS = ("deliveries", "returns_credit_notes", "competitor_listings")
+WITH_REPEATS = ("deliveries", "returns_credit_notes", "competitor_listings", "inventory_snapshots")
 ALWAYS_HAVE_ROWS = (
     "overview_kpis",
+    "front_page_report",
     "delay_profile",
     "cold_chain_monthly_comparison",
     "freight_cost_spread",

@@ -71,10 +71,16 @@ def test_a_bad_field_or_record_spoils_nothing_else(spark):
 
 def test_one_set_of_rules_reads_every_page(spark):
     amounts = ["1250", '"1250"', "1250.0", "1.25e3", "true", "1250.9", '"n/a"', "[1]", "1e30"]
-    records = ", ".join(f'{{"amount": {amount}, "distance_km": "NaN", "temperature_controlled": 1}}' for amount in amounts)
-    bodies = [f'{{"page_size": 1, "page_size": 2, "invoices": "[7]", "data": [{records}{more}]}}' for more in ("", ", 5")]
+    records = ", ".join(
+        f'{{"amount": {amount}, "distance_km": "NaN", "temperature_controlled": 1}}' for amount in amounts
+    )
+    bodies = [
+        f'{{"page_size": 1, "page_size": 2, "invoices": "[7]", "data": [{records}{more}]}}' for more in ("", ", 5")
+    ]
     read = billing.invoice_records(responses(spark, *bodies)).where("position < 10")
-    assert [row[2:] for row in tuples(read, "response_id", "position", "amount", "distance_km", "temperature_controlled")] == (
+    assert [
+        row[2:] for row in tuples(read, "response_id", "position", "amount", "distance_km", "temperature_controlled")
+    ] == (
         [(1250, None, None)] * 4 + [(None, None, None)] * 5
     ) * 2
 

@@ -92,7 +92,9 @@ def test_a_scorecard_credits_the_input_that_matters(spark):
         "pmod(hash(id, 2), 2000) AS noise",
         "pmod(hash(id, 3), 10) < 1 + 2 * cause AS outcome",
     )
-    model = fit_scorecard(rows, {"cause": "cause", "noise": "noise", "coin": "noise % 2", "constant": "1"}, "outcome", "id")
+    model = fit_scorecard(
+        rows, {"cause": "cause", "noise": "noise", "coin": "noise % 2", "constant": "1"}, "outcome", "id"
+    )
     summary = {
         name: (levels, size) for name, levels, size in tuples(model.summary(), "input", "levels", "contribution")
     }

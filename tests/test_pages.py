@@ -46,7 +46,9 @@ def test_cards_are_found_by_whole_class_and_end_at_their_own_closing_tag(spark):
 def test_a_deeply_nested_card_does_not_take_the_footers_price(spark):
     nested = "<div>" * 200 + "no price" + "</div>" * 200
     prices = ['<span class="price">&#8377 120.50</span>', '<span class="price">1&comma;204&period;50</span>', nested]
-    assert read_cards(spark, cards.with_price, ["price_inr"], *prices) == [(Decimal("120.50"),), (Decimal("1204.50"),), (None,)]
+    assert read_cards(spark, cards.with_price, ["price_inr"], *prices) == [
+        (Decimal("120.50"),), (Decimal("1204.50"),), (None,)
+    ]
 
 
 def test_a_link_keeps_parameters_that_look_like_entities(spark):

@@ -7,54 +7,118 @@ import pytest
 from pyspark.sql import Row
 
 from supplymart import crosscheck
-from supplymart.periods import Period
-from supplymart.plans import questions, service
+from supplymart.plans import builds, cold_chain, questions, sales, service
+from supplymart.plans.question_words import MEASURES, UnknownQuestion, read_question
 from tests.support import run_sql
 
 REGIONS = [Row(region_id=1, region_name="West"), Row(region_id=2, region_name="North East")]
+FILL = "try_divide(100 * delivered_{0}, ordered_{0})"
 
 
 @pytest.mark.parametrize(
-    ("question", "view", "region_ids", "first_day", "highest_first"),
+    ("question", "levels", "region_ids", "first_day", "highest_first", "count"),
     [
-        ("why did fill rate drop in the West last week", "fill_rate_weekly_change", [1], date(2026, 6, 22), False),
-        ("Which outlets had the lowest fill rate last month?", "fill_rate_by_outlet", [], date(2026, 6, 1), False),
-        ("Best OTIF by region for the last complete quarter", "otif_by_region", [], date(2026, 4, 1), True),
-        ("Which western routes in the north east are late?", "route_lateness", [2], None, True),
-        ("Returns caused by the cold chain", "returns_by_category", [], None, True),
+        (
+            "why did fill rate drop in the West last week",
+            ["region", "category", "week"],
+            [1],
+            date(2026, 6, 22),
+            False,
+            5,
+        ),
+        ("Which ten outlets had the lowest fill rate last month?", ["outlet"], [], date(2026, 6, 1), False, 10),
+        ("Which region has the lowest fill rate?", ["region"], [], None, False, 5),
+        ("Best OTIF by region for the last complete quarter", ["region"], [], date(2026, 4, 1), True, 5),
+        ("OTIF in March 2026", [], [], date(2026, 3, 1), False, None),
+        ("OTIF in the West and North-East in November", ["region"], [2, 1], date(2025, 11, 1), False, None),
+        ("Which routes in the north east are late?", ["route"], [2], None, True, None),
+        ("Which routes are least late?", ["route"], [], None, False, 5),
+        ("Excursions by month in 2025", ["month"], [], date(2025, 1, 1), True, None),
     ],
 )
-def test_reading_a_question(question, view, region_ids, first_day, highest_first):
-    reading = questions.read_question(question, REGIONS)
-    assert (reading.topic.view, [region.region_id for region in reading.regions]) == (view, region_ids)
-    assert ((reading.period or Period(None, None)).first, reading.highest_first) == (first_day, highest_first)
+def test_reading_a_question(question, levels, region_ids, first_day, highest_first, count):
+    reading = read_question(question, REGIONS)
+    assert (reading.levels, [region.region_id for region in reading.regions]) == (levels, region_ids)
+    assert (reading.period and reading.period.first, reading.highest_first, reading.count) == (
+        first_day, highest_first, count
+    )
+
+
+def test_the_unit_of_a_fill_rate_is_read():
+    figures = [read_question(f"{unit} fill rate", REGIONS).measure.figure for unit in ("case", "unit", "")]
+    assert figures == [FILL.format("cases"), FILL.format("eaches"), FILL.format("eaches")]
+
+
+@pytest.mark.parametrize(
+    ("question", "reason"),
+    [
+        ("Who earns the most?", "ask about fill rate"),
+        ("Which western routes are late?", "'western'"),
+        ("Which routes are not late?", "'not'"),
+        ("Which routes are over three hours late?", "'over three hours'"),
+        ("Outlets with fill rate < 80%", "'< 80%'"),
+        ("Returns caused by the cold chain", "'caused cold chain'"),
+        ("Fill rate in the last 3 months", "'last 3'"),
+        ("Freight cost per delivered case, by warehouse", "'delivered case'"),
+        ("Freight by warehouse last quarter", "only for all regions and all history"),
+        ("OTIF by category", "not kept by category"),
+        ("Best and worst OTIF by route", "one end of a ranking"),
+        ("Lowest OTIF?", "say what to rank"),
+    ],
+)
+def test_a_qualifier_is_never_ignored(question, reason):
+    with pytest.raises(UnknownQuestion, match=reason):
+        read_question(question, REGIONS)
+
 
+def test_answers_equal_the_standing_reports(full_mart, small):
+    def figures(job, selection):
+        return [row[0] for row in run_sql(selection.format(f"({crosscheck.sql_for(job)})"), small)[1]]
 
-def test_a_question_outside_the_views_is_refused():
-    with pytest.raises(questions.UnknownQuestion):
-        questions.read_question("Who earns the most?", REGIONS)
+    ((region,),) = run_sql("SELECT region_name FROM regions WHERE region_id = 1", small)[1]
+    expected = {
+        f"Why did fill rate fall in {region} last week?": figures(
+            service.fill_rate_change_by_category,
+            "SELECT 100 * contribution FROM {} WHERE region_id = 1 AND week_start = '2026-06-22' ORDER BY 1 LIMIT 5",
+        ),
+        questions.STANDING_QUESTIONS[1]: figures(
+            service.worst_outlets_case_fill, "SELECT 100 * fill_rate_cases FROM {} ORDER BY 1"
+        ),
+        "Fill rate by warehouse": figures(
+            service.fill_rate_by_level, "SELECT 100 * fill_rate_eaches FROM {} WHERE level = 'warehouse' ORDER BY 1"
+        ),
+        "How is OTIF in each region?": figures(
+            service.otif_by_region, "SELECT 100 * otif_rate_60min_grace FROM {} ORDER BY 1"
+        ),
+        "Strict OTIF by region": figures(service.otif_by_region, "SELECT 100 * otif_rate_strict FROM {} ORDER BY 1"),
+        "Which routes are chronically late?": figures(
+            service.route_lateness_ranking, "SELECT 100 * pct_late_over_2hr FROM {} WHERE over_bar ORDER BY 1 DESC"
+        ),
+        "Largest value of returns by class and reason": figures(
+            sales.returns_by_class_and_reason,
+            "SELECT total_credit_note_value_inr::DOUBLE FROM {} ORDER BY 1 DESC LIMIT 5",
+        ),
+        "Excursions in March 2026": figures(
+            cold_chain.cold_chain_monthly_comparison, "SELECT chilled_per_100 FROM {} WHERE month = '2026-03'"
+        ),
+        "Which two warehouses have the lowest freight cost per unit?": figures(
+            builds.freight_mart_build, "SELECT freight_cost_per_delivered_each_inr FROM {} ORDER BY 1 LIMIT 2"
+        ),
+        "What is our total freight cost?": figures(
+            builds.freight_mart_build, "SELECT sum(total_freight_cost_inr)::DOUBLE FROM {}"
+        ),
+        "Which shops ordered discontinued products?": figures(
+            sales.discontinued_sku_orders, "SELECT order_count FROM {} ORDER BY 1 DESC"
+        ),
+    }
+    answers = sorted(questions.answer(full_mart, list(expected)).collect(), key=lambda row: row.rank)
+    for question, wanted in expected.items():
+        assert wanted and [row.figure for row in answers if row.question == question] == pytest.approx(wanted), question
+    assert all(row.figure == json.loads(row.numbers)["figure"] for row in answers)
+    assert {row.view for row in answers} == {measure.view for measure in MEASURES}
 
 
-def test_answers_carry_the_numbers_of_their_view(spark, small):
-    ((region_id, region),) = run_sql("SELECT region_id, region_name FROM regions ORDER BY 1 LIMIT 1", small)[1]
-    asked = [f"Why did fill rate fall in {region} last week?", "How is OTIF?", "Which routes run late?"]
-    answers = questions.plain_language_question(spark, small, asked).orderBy("rank").collect()
-    changes, otif, routes = (
-        run_sql(crosscheck.sql_for(job), small)[1]
-        for job in (service.fill_rate_change_by_category, service.otif_by_region, service.route_lateness_ranking)
+def test_the_standing_questions_are_answered_from_a_new_mart(spark, tiny):
+    assert {row.question for row in questions.plain_language_question(spark, tiny).collect()} == set(
+        questions.STANDING_QUESTIONS
     )
-    expected = [
-        sorted(row[3] for row in changes if row[:2] == (region_id, date(2026, 6, 22))),
-        sorted(row[4] for row in otif),
-        sorted((row[3] for row in routes), reverse=True),
-    ]
-    for question, figures in zip(asked, expected):
-        rows = [row for row in answers if row.question == question]
-        assert [row.figure for row in rows] == pytest.approx(figures[:5])
-        assert all(row.figure in json.loads(row.numbers).values() for row in rows)
-
-
-def test_every_topic_can_be_put_into_words(spark, tiny):
-    asked = [*questions.STANDING_QUESTIONS, "Lowest fill rate?", "Any excursions last quarter?", "Delays?"]
-    answers = questions.plain_language_question(spark, tiny, asked, n=1).collect()
-    assert {row.view for row in answers} == {topic.view for topic in questions.TOPICS}
