@@ -1,7 +1,10 @@
 """Token ids from a ``tokenizers`` file, which every executor must be able to open."""
 
 import os
+import string
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,10 @@ from tokenizers import Tokenizer
 from supplymart.llm import arrays, tasks
 
 ID_TYPE = np.dtype("<u4")
+# Characters on which every Unicode version and normal form agrees.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = '.,;:!?)]"%&*#$'
+TEXTS_PER_CALL = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,7 +37,11 @@ def with_token_count(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class Encoder:
-    """Gives the tokenizer's own ids. If it drops white space and marks word ends, each word is encoded only once."""
+    """Gives the tokenizer's own ids.
+
+    Some tokenizers mark word ends, ignore case and white space, and split punctuation from letters. If a trial
+    text shows this to be one of them, each distinct word is encoded only once.
+    """
 
     def __init__(self, path: str) -> None:
         # Spark already runs a task on every core.
@@ -38,25 +49,48 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        word, *spaced = self._encode_each(["a", *[f"{space}a{space}a{space}" for space in arrays.WHITE_SPACE]])
-        self._by_word = marks_word_ends and set(spaced) == {word + word}
-        self._words = arrays.WordMemo(self._encode_each)
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._stems, self._rests = arrays.WordMemo(self._encode_stems), arrays.WordMemo(self._encode_each, 170_000)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trial = [
+            *added, *(f"{space}{LETTERS}{mark}{space}Word{MARKS}" for space in arrays.WHITE_SPACE for mark in MARKS)
+        ]
+        self.works_by_word = bool(suffix) and self._by_word(pa.array(trial))[0].tobytes() == b"".join(
+            self._encode_each(trial)
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text."""
-        if self._by_word:
-            words = arrays.split_words(texts)
-            encoded = pa.array(self._words(arrays.strings(words.distinct)), pa.large_binary()).take(words.codes)
-            bounds = words.bounds
-        else:
-            encoded = pa.array(self._encode_each(arrays.strings(texts)), pa.large_binary())
-            bounds = np.arange(len(texts) + 1)
-        ends = arrays.bounds_of(pc.binary_length(encoded).to_numpy())[bounds] // ID_TYPE.itemsize
-        return np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, ends[-1]), ends
+        if self.works_by_word:
+            return self._by_word(texts)
+        return _unpack(pa.array(self._encode_each(arrays.strings(texts)), pa.large_binary()), np.arange(len(texts) + 1))
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A word of ``LETTERS`` and then ``MARKS`` is a stem and a rest. Any other word is all rest."""
+        words = arrays.split_words(texts)
+        tails = pc.utf8_ltrim(words.distinct, LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(tails, MARKS), "")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.distinct, MARKS)), "")
+        halves = _recall(self._stems, stems), _recall(self._rests, pc.if_else(is_plain, tails, words.distinct))
+        joined = pc.binary_join_element_wise(*halves, pa.scalar(b"", pa.large_binary()))
+        return _unpack(joined.take(words.codes), words.bounds)
+
+    def _encode_stems(self, stems: list[str]) -> Iterator[bytes]:
+        """Encode many stems as one text, which is cheaper, and cut the ids at the word ends."""
+        for start in range(0, len(stems), TEXTS_PER_CALL):
+            chunk = stems[start : start + TEXTS_PER_CALL]
+            (ids,) = self._encode_each([" ".join(chunk)])
+            cuts = np.append(0, np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize
+            words_before = arrays.bounds_of(np.array(list(map(bool, chunk))))
+            if len(cuts) == words_before[-1] + 1:
+                yield from (ids[first:end] for first, end in pairwise(cuts[words_before].tolist()))
+            else:
+                yield from self._encode_each(chunk)
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
-        chunks = (texts[start : start + 1000] for start in range(0, len(texts), 1000))
+        chunks = (texts[start : start + TEXTS_PER_CALL] for start in range(0, len(texts), TEXTS_PER_CALL))
         batches = (self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False) for chunk in chunks)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for batch in batches for encoding in batch]
 
@@ -65,3 +99,13 @@ class Encoder:
 def encoder(path: str) -> Encoder:
     """One encoder per worker process, so that its tasks share the loaded file and the remembered words."""
     return Encoder(path)
+
+
+def _recall(memo: arrays.WordMemo, words: pa.Array) -> pa.Array:
+    encoded = words.dictionary_encode()
+    return pa.array(memo(arrays.strings(encoded.dictionary)), pa.large_binary()).take(encoded.indices)
+
+
+def _unpack(encoded: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ends = arrays.bounds_of(pc.binary_length(encoded).to_numpy())[bounds] // ID_TYPE.itemsize
+    return np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, ends[-1]), ends
