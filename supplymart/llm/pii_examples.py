@@ -84,12 +84,19 @@ LOOK_ALIKES = [
     "{word}={word}",
     '{word} = "{word}"',
     "{the|a|your} {password|token|secret|name|street|road|card|account|phone|call|contact|drive|dear} {word}",
+    "{word} {ms|mr|dr|mrs|prof|tel|sk|api|dot|lane|asia|mobile|birth|name|pwd|dob}{||.|,} {word} {word}",
+    "{Ms|Mr|Dr|Herr|Tel|Sk|Dot|Lane|Asia|Dear|Name|Call|Card|Token|Born} {word} {word}",
+    "{ms|mr|dr|tel|sk|at|name} {ms|mr|dr|tel|lane|at|dot} {word}",
     "{born|call|contact|signed} {in|at|by|on} {word}",
 ]
 
 _OFTEN_TOGETHER = ("contact", "account", "secret")
-_SMALL_WORDS = ["{word}"] * 6 + ["{word}.", "{word},", "{a|is|on|by|at|of}", "{a|is|on|by|at|of}", "|", "{word}{***|!!!}"]
-_CAPITAL_WORDS = ["{Word}", "{Word}", "{Word}", "{Word}.", "{Word}.", "{Word},", "{upper:1-9}{|.|,|!!}", "{A|Y|Of|At}{|.|,}"]
+_SMALL_WORDS = ["{word}"] * 6 + [
+    "{word}.", "{word},", "{a|is|on|by|at|of}", "{a|is|on|by|at|of}", "|", "{word}{***|!!!}"
+]
+_CAPITAL_WORDS = [
+    "{Word}", "{Word}", "{Word}", "{Word}.", "{Word}.", "{Word},", "{upper:1-9}{|.|,|!!}", "{A|Y|Of|At}{|.|,}"
+]
 _ANY_WORDS = _SMALL_WORDS * 2 + _CAPITAL_WORDS
 _ALPHABETS = {
     "digits": string.digits,
@@ -112,7 +119,9 @@ def make_examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int,
     examples = []
     for kind, phrase in map(next, islice(cycle([personal, look_alikes, plain]), count)):
         ending = chance.choice(["", "", ".", ","])
-        before, after = ([(None, form) for form in chance.choices(_ANY_WORDS, k=chance.randint(0, 3))] for _ in range(2))
+        before, after = (
+            [(None, form) for form in chance.choices(_ANY_WORDS, k=chance.randint(0, 3))] for _ in range(2)
+        )
         if kind in ("name", "address") and ending != ".":
             # A capital right after a name would belong to it.
             after[:1] = [(None, chance.choice(_SMALL_WORDS))]
