@@ -50,7 +50,9 @@ def compare_versions(pairs: DataFrame, old: str, new: str, result: str = "change
     work = work.withColumn("sketches", F.transform("versions", lambda digests: _sketch(digests, _long(width))))
     # Sketches are linear, so the difference of two wider ones is the sketch of these signed digests.
     signed = F.concat(_signed(F.col("versions")[0], 1), _signed(F.col("versions")[1], -1))
-    written = [_to_text(F.col("sketches")[i], width).alias(f"{age}_fingerprint") for i, age in enumerate(("old", "new"))]
+    written = [
+        _to_text(F.col("sketches")[i], width).alias(f"{age}_fingerprint") for i, age in enumerate(("old", "new"))
+    ]
     return _reconcile(work.withColumn("retry", signed)).select("row.*", F.struct(*written, *_FINDINGS).alias(result))
 
 
@@ -154,7 +156,9 @@ def _add_up(entries: Column) -> Column:
 
     def merge_runs(ordered: Column) -> Column:
         def merge_run(first: Column, end: Column) -> Column:
-            merged = F.aggregate(F.sequence(first + 1, end - 1), ordered[first], lambda sum_, i: merge(sum_, ordered[i]))
+            merged = F.aggregate(
+                F.sequence(first + 1, end - 1), ordered[first], lambda sum_, i: merge(sum_, ordered[i])
+            )
             return F.when(end == first + 1, ordered[first]).otherwise(merged)
 
         def merge_all(starts: Column) -> Column:
@@ -172,7 +176,7 @@ def _cell(place: Column, count: Column, digest: Column, check: Column) -> Column
 
 
 def _check(digest: Column) -> Column:
-    return F.hash(digest)
+    return F.shiftrightunsigned(F.hash(digest), 1)
 
 
 def _to_text(cells: Column, width: int) -> Column:

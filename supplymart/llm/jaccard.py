@@ -133,7 +133,9 @@ class _PrefixIndex:
         )
         probes = lookup(postings, classes, "token").where(f"class_id <> other_class AND {in_order}")
         group_pairs = lookup(probes.drop("other_size", "other_reach"), smaller, ["token", "other_class"])
-        group_pairs = group_pairs.where(in_order).select("group_id", "class_id", "other_group", "other_class").distinct()
+        group_pairs = group_pairs.where(in_order).select(
+            "group_id", "class_id", "other_group", "other_class"
+        ).distinct()
         ones = members.selectExpr("group_id", "class_id", "set_id AS a")
         others = members.selectExpr("group_id AS other_group", "class_id AS other_class", "set_id AS b")
         return lookup(lookup(group_pairs, ones, ["group_id", "class_id"]), others, ["other_group", "other_class"])
@@ -186,7 +188,9 @@ def _sets_to_join(texts: DataFrame, documents: DataFrame, ratio: Fraction, width
 def _with_prefixes(sets: DataFrame, ratio: Fraction, keep: Callable) -> DataFrame:
     """Rewrite each set as its shared tokens, rarest first, and cut off its prefix."""
     held = sets.selectExpr("set_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    counted = held.groupBy("shingle").agg(F.expr("count(*) AS frequency"), F.expr("bit_xor(xxhash64(set_id)) AS holders"))
+    counted = held.groupBy("shingle").agg(
+        F.expr("count(*) AS frequency"), F.expr("bit_xor(xxhash64(set_id)) AS holders")
+    )
     merged = counted.where("frequency > 1").groupBy("frequency", "holders")
     tokens = keep(merged.agg(F.expr("min(shingle) AS shingle"), F.expr("count(*) AS weight")).drop("holders"))
     # Shingles of a set's own come first in the order, so what is left from a token on is all shared.

@@ -86,7 +86,7 @@ class TemplateIndex:
         return notices
 
     def _matches(self, pattern: "_Pattern", diagonals: list[int], words: "_Words", text: int) -> Iterator[tuple]:
-        """Align a template around each cluster of diagonals. Gives (score, coverage, license, first word, last word)."""
+        """Align a template around each cluster of diagonals. Gives score, coverage, license, first and last word."""
         needed, tried_to = self._min_coverage * len(pattern.words), None
         for diagonal in diagonals:
             if tried_to is not None and diagonal <= tried_to:

@@ -110,7 +110,9 @@ def _divide(children: DataFrame) -> DataFrame:
     so_far = scarcest_first.rowsBetween(Window.unboundedPreceding, 0)
     from_here = scarcest_first.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("path"))
     left = F.col("parent_budget") - F.sum("capacity").over(so_far) + F.col("capacity")
-    marked = children.withColumn("is_full", F.col("capacity") <= left * F.col("weight") / F.sum("weight").over(from_here))
+    marked = children.withColumn(
+        "is_full", F.col("capacity") <= left * F.col("weight") / F.sum("weight").over(from_here)
+    )
     open_weight = F.expr("IF(is_full, 0, weight)")
     open_budget = F.col("parent_budget") - F.sum(F.expr("IF(is_full, capacity, 0)")).over(siblings)
     share_so_far = F.try_divide(F.sum(open_weight).over(so_far), F.sum(open_weight).over(siblings))

@@ -88,7 +88,9 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int =
     if (sample.agg(F.sum(F.length("text"))).first()[0] or 0) > max_chars:
         raise ValueError(f"The examples hold more than {max_chars} characters; label shorter passages")
     collected = sample.collect()
-    spans = [(number, span) for number, row in enumerate(collected) for span in row.spans or () if span and None not in span]
+    spans = [
+        (number, span) for number, row in enumerate(collected) for span in row.spans or () if span and None not in span
+    ]
     kinds = sorted({span.kind for _, span in spans})
     tokens = _Tokens.of(pa.array([row.text for row in collected], pa.string()))
     labels = np.zeros(len(tokens.starts), np.int64)
@@ -217,7 +219,9 @@ def _shape_features(shape: str) -> tuple[str, ...]:
     brief = brief if len(brief) <= 6 else "mixed"
     features = [f"shape={brief}", f"shape and last={brief} {shape[-1]}", f"long={len(core) >= 16}"]
     if set(core) - set("Xx"):
-        features += [f"first={shape[0]}", f"classes={''.join(sorted(set(core)))}", *(f"has={sign}" for sign in sorted(set(core)))]
+        features += [
+            f"first={shape[0]}", f"classes={''.join(sorted(set(core)))}", *(f"has={sign}" for sign in sorted(set(core)))
+        ]
     if n_digits:
         features += [f"digits={min(n_digits, 21)}", f"length={len(core).bit_length()}", f"exact={core[:21]}"]
     return (*features, f"opened={shape[0] in _OPENING + '('}")

@@ -178,7 +178,9 @@ def _nearest(words: arrays.Parts, chars: np.ndarray, references: dict[str, Refer
     """Each text's nearest language, and its two distances from it."""
     nearest, distances = np.full(len(chars), None), np.full((2, len(chars)), np.nan)
     known = sorted({word for reference in references.values() for word in reference.common_words})
-    places = pc.index_in(_bare(words.distinct), pa.array(known, words.distinct.type)).fill_null(-1).to_numpy()[words.codes]
+    places = pc.index_in(
+        _bare(words.distinct), pa.array(known, words.distinct.type)
+    ).fill_null(-1).to_numpy()[words.codes]
     owners, places = arrays.owners_of(words.bounds)[places >= 0], places[places >= 0]
     for lang, reference in sorted(references.items()):
         n_common = len(reference.common_words)

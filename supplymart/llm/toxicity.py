@@ -11,7 +11,6 @@ The kernel tolerates inserted, doubled and replaced letters. Before it, characte
 dropped from within a word, and a word that is spelt out with spaces is put together again.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,7 +65,9 @@ def fit(
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("int(max(int(toxic) > 0)) AS toxic"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     counts = dict(known.groupBy("toxic").count().collect())
-    sample = _sample(docs, known, max_texts, max_chars).toArrow().sort_by([("toxic", "ascending"), ("text", "ascending")])
+    sample = _sample(docs, known, max_texts, max_chars).toArrow().sort_by(
+        [("toxic", "ascending"), ("text", "ascending")]
+    )
     is_toxic = sample["toxic"].to_numpy() == 1
     prior = (counts.get(1, 0) + 0.1) / (sum(counts.values()) + 1)
     return _fit_sample(sample["text"].combine_chunks(), is_toxic, prior, n_landmarks)
@@ -87,7 +88,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         words = _letter_words(texts)
         margins = np.array(memo[0](arrays.strings(words.distinct)), np.float32)[words.codes] + BIAS
         scores = _logistic(_evidence(margins, words.bounds) @ model.pooling).round(4)
-        return {"score": scores, "predicted": 1 * (scores >= 0.5), "n_insults": arrays.totals(margins > 0, words.bounds)}
+        return {
+            "score": scores,
+            "predicted": 1 * (scores >= 0.5),
+            "n_insults": arrays.totals(margins > 0, words.bounds),
+        }
 
     return tasks.annotate(docs, compute, "score double, predicted int, n_insults bigint")
 
@@ -106,7 +111,9 @@ def _fit_sample(texts: pa.Array, is_toxic: np.ndarray, prior: float, n_landmarks
     words = _letter_words(texts)
     vocabulary, novelty = np.array(arrays.strings(words.distinct), object), _novelty(texts)
     holder, word = np.divmod(np.unique(arrays.owners_of(words.bounds) << 32 | words.codes), 1 << 32)
-    in_toxic, in_clean = (np.bincount(word, (novelty * side)[holder], len(vocabulary)) for side in (is_toxic, ~is_toxic))
+    in_toxic, in_clean = (
+        np.bincount(word, (novelty * side)[holder], len(vocabulary)) for side in (is_toxic, ~is_toxic)
+    )
     suspects = _suspects(vocabulary, in_toxic, in_clean) if in_toxic.any() and in_clean.any() else word[:0]
     insults = suspects[_is_lopsided(in_toxic[suspects], in_clean[suspects], in_toxic.sum(), in_clean.sum())]
     # A clean text may quote an insult, so one sighting does not clear a suspect.
