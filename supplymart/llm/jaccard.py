@@ -47,7 +47,8 @@ def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, width: int
         index = _PrefixIndex.build(docs, threshold, width, keep)
         first = keep(connected_components(index.verify(index.hub_pairs())).toDF("set_id", "class_id"))
         members = index.members.join(first, "set_id", "left").withColumn("class_id", F.nvl("class_id", "set_id"))
-        bridges = keep(index.verify(index.pairs_across(keep(members))).select("class_id", "other_class").toDF("a", "b"))
+        envoys = keep(members.groupBy("group_id", "shape", "class_id").agg(F.min("set_id").alias("set_id")))
+        bridges = keep(index.verify(index.pairs_across(envoys)).select("class_id", "other_class").toDF("a", "b"))
         classes = lookup(index.documents, first, "set_id", "left").withColumn("class_id", F.nvl("class_id", "set_id"))
         if not bridges.isEmpty():
             merged = connected_components(bridges).toDF("class_id", "merged_id")
@@ -86,7 +87,8 @@ class _PrefixIndex:
 
     ``documents``  doc_id, n_shingles, n_rows, set_id
     ``sets``       set_id, size, tokens, prefix: the sets that may have a link
-    ``members``    set_id, group_id: a group is named after its first set
+    ``members``    set_id, shape, group_id: a group is named after its first set. Sets of one ``shape`` differ only
+                   in shingles of their own, so they link with the same sets.
     ``postings``   token, group_id, size, reach: one row for each token of a group's prefix. ``reach`` is the size
                    of the largest set that the group could link with if this were the first token they shared.
     """
@@ -106,7 +108,8 @@ class _PrefixIndex:
         documents = keep(_name_sets(keep(_summarise(texts, width))))
         open_sets = keep(_sets_to_join(texts, documents, ratio, width, keep))
         sets = keep(_with_prefixes(open_sets, ratio, keep))
-        keyed = sets.selectExpr("set_id", "sha2(to_json(struct(size, prefix)), 256) AS group_key")
+        digest = "unhex(sha2(to_json(struct(size, {})), 256))".format
+        keyed = sets.selectExpr("set_id", f"{digest('tokens')} AS shape", f"{digest('prefix')} AS group_key")
         leaders = keyed.groupBy("group_key").agg(F.min("set_id").alias("group_id"))
         members = keep(lookup(keyed, leaders, "group_key").drop("group_key"))
         groups = sets.join(members.where("set_id = group_id"), "set_id")
@@ -132,10 +135,8 @@ class _PrefixIndex:
             F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
         )
         probes = lookup(postings, classes, "token").where(f"class_id <> other_class AND {in_order}")
-        group_pairs = lookup(probes.drop("other_size", "other_reach"), smaller, ["token", "other_class"])
-        group_pairs = group_pairs.where(in_order).select(
-            "group_id", "class_id", "other_group", "other_class"
-        ).distinct()
+        passing = lookup(probes.drop("other_size", "other_reach"), smaller, ["token", "other_class"]).where(in_order)
+        group_pairs = passing.select("group_id", "class_id", "other_group", "other_class").distinct()
         ones = members.selectExpr("group_id", "class_id", "set_id AS a")
         others = members.selectExpr("group_id AS other_group", "class_id AS other_class", "set_id AS b")
         return lookup(lookup(group_pairs, ones, ["group_id", "class_id"]), others, ["other_group", "other_class"])
@@ -199,7 +200,7 @@ def _with_prefixes(sets: DataFrame, ratio: Fraction, keep: Callable) -> DataFram
     placed = lookup(held, broadcast_if_few(tokens), "shingle").withColumn("reach", F.expr(reach))
     in_prefix = f"reach * {ratio.denominator} >= size * {ratio.numerator}"
     rewritten = placed.groupBy("set_id", "size").agg(
-        F.expr("collect_list(concat(hex(shingle), '*', weight)) AS tokens"),
+        F.expr("sort_array(collect_list(concat(hex(shingle), '*', weight))) AS tokens"),
         F.expr(f"sort_array(collect_list(IF({in_prefix}, struct(shingle AS token, reach), NULL))) AS prefix"),
     )
     return rewritten.where("size(prefix) > 0")
