@@ -34,9 +34,8 @@ def otif_detail(deliveries: DataFrame, orders: DataFrame, outlets: DataFrame, re
         F.count_if(is_otif(0)).alias("strictly_on_time"),
         F.lit(1).alias("deliveries"),
     )
-    return trips.join(
-        _placed(orders, live_outlets(outlets), regions, "inner").where("region_name IS NOT NULL"), "order_id"
-    )
+    placed = _placed(orders, live_outlets(outlets), regions, "inner")
+    return trips.join(placed.where("region_name IS NOT NULL"), "order_id")
 
 
 def lateness_detail(deliveries: DataFrame, orders: DataFrame, outlets: DataFrame, regions: DataFrame) -> DataFrame:
@@ -71,10 +70,9 @@ def returns_detail(
         "abc_class",
         "return_reason_code",
         "credit_note_value_inr AS credit_inr",
+        "1 AS credit_notes",
     )
-    return notes.withColumn("credit_notes", F.lit(1)).join(
-        _placed(orders, outlets, regions).drop("day"), "order_id", "left"
-    )
+    return notes.join(_placed(orders, outlets, regions).drop("day"), "order_id", "left")
 
 
 def weekly_change_detail(
