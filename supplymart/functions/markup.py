@@ -26,32 +26,13 @@ def elements(html: Column | str, tag: str, css_class: str | None = None, having:
     """The source text of every ``tag`` element with the whole class name and the attribute, in document order.
 
     Nested elements are included, at any depth. One that is never closed runs up to the next of its kind.
-
-    The text is cut once, before every tag of this name. A tag's depth is the opening tags before it less the
-    closing ones, so sorting by depth and place puts each closing tag right after the tag that it closes.
     """
-    name = rf"</?{tag}[\s/>]"
-    pieces = F.regexp_extract_all(html, F.lit(rf"(?is)\G{_up_to(name)}(</?{tag}(?:{_TAG_REST})?+{_up_to(name)})"))
-    wanted = rf"(?is)\A{_opening_tag(tag, css_class, having)}".replace("'", r"\x27")
-
-    def places(kind: str) -> str:
-        return f"array_remove(transform(pieces, (piece, at) -> IF({kind} startswith(piece, '</'), at, -1)), -1)"
-
-    keys = f"""sort_array(concat(
-        transform({places("NOT")}, (at, opened) -> (2 * opened - at) * {_DEPTH} + at),
-        transform({places("")}, (at, closed) -> (at - 2 * closed - 1) * {_DEPTH} + at)))"""
-    same_depth = f"get(keys, k + 1) < key - pmod(key, {_DEPTH}) + {_DEPTH}"
-    spans = f"""transform(array({keys}), keys -> transform(keys, (key, k) -> named_struct(
-        'first', int(pmod(key, {_DEPTH})),
-        'last', IF({same_depth}, int(pmod(keys[k + 1], {_DEPTH})), NULL))))[0]"""
-    is_wanted = f"NOT startswith(pieces[span.first], '</') AND pieces[span.first] RLIKE r'{wanted}'"
-    found = f"sort_array(filter({spans}, span -> {is_wanted}))"
-    end = "coalesce(span.last, get(found, k + 1).first, size(pieces))"
-    source = f"""concat(
-        array_join(slice(pieces, span.first + 1, {end} - span.first), ''),
-        IF(span.last IS NULL, '', left(pieces[span.last], instr(pieces[span.last], '>'))))"""
-    cut = f"pieces -> transform(array({found}), found -> transform(found, (span, k) -> {source}))[0]"
-    return F.call_function("transform", F.array(pieces), F.expr(cut))[0]
+    opening, between_tags = _opening_tag(tag, css_class, having), _up_to(rf"</?{tag}[\s/>]")
+    pieces = F.regexp_extract_all(html, F.lit(rf"(?is)\G{between_tags}(</?{tag}(?:{_TAG_REST})?+{between_tags})"))
+    # Most elements hold no tag of their own name and need no counting. One that does gives an empty match.
+    flat = rf"(?is)\G{_up_to(opening)}(?=<)(?:(<{_TAG_REST}{between_tags}</{tag}\s*>)|.*)"
+    found = F.array(F.regexp_extract_all(html, F.lit(flat)))
+    return F.transform(found, lambda it: F.when(F.array_contains(it, ""), _by_depth(pieces, opening)).otherwise(it))[0]
 
 
 def sibling_elements(html: Column | str, tag: str, ended_by: str) -> Column:
@@ -59,7 +40,8 @@ def sibling_elements(html: Column | str, tag: str, ended_by: str) -> Column:
 
     Each element stops at the next opening or closing tag whose name matches the pattern ``ended_by``.
     """
-    return _find_all(html, _opening_tag(tag), _up_to(rf"</?(?:{ended_by})[\s/>]"))
+    content = _up_to(rf"</?(?:{ended_by})[\s/>]")
+    return F.regexp_extract_all(html, F.lit(rf"(?is)\G{_up_to(_opening_tag(tag))}(<{_TAG_REST}{content})"))
 
 
 def attribute(element: Column | str, name: str) -> Column:
@@ -76,6 +58,34 @@ def text_of(element: Column | str, separator: str = "") -> Column:
     return F.array_join(F.regexp_extract_all(decode_entities(broken_at_tags), F.lit(stripped_piece)), separator)
 
 
+def _by_depth(pieces: Column, opening: str) -> Column:
+    """The elements that begin with ``opening``, from a text that is cut before every tag of their name.
+
+    A tag's depth is the opening tags before it less the closing ones, so sorting by depth and place puts each
+    closing tag right after the tag that it closes.
+    """
+    wanted = rf"(?is)\A{opening}".replace("'", r"\x27")
+
+    def places(kind: str) -> str:
+        return f"array_remove(transform(pieces, (piece, at) -> IF({kind} startswith(piece, '</'), at, -1)), -1)"
+
+    keys = f"""sort_array(concat(
+        transform({places("NOT")}, (at, opened) -> (2 * opened - at) * {_DEPTH} + at),
+        transform({places("")}, (at, closed) -> (at - 2 * closed - 1) * {_DEPTH} + at)))"""
+    same_depth = f"get(keys, k + 1) < key - pmod(key, {_DEPTH}) + {_DEPTH}"
+    spans = f"""transform(array({keys}), keys -> transform(keys, (key, k) -> named_struct(
+        'first', int(pmod(key, {_DEPTH})),
+        'last', IF({same_depth}, int(pmod(keys[k + 1], {_DEPTH})), NULL))))[0]"""
+    is_wanted = f"NOT startswith(pieces[span.first], '</') AND pieces[span.first] RLIKE r'{wanted}'"
+    found = f"sort_array(filter({spans}, span -> {is_wanted}))"
+    end = "coalesce(span.last, get(found, k + 1).first, size(pieces))"
+    source = f"""concat(
+        array_join(slice(pieces, span.first + 1, {end} - span.first), ''),
+        IF(span.last IS NULL, '', left(pieces[span.last], instr(pieces[span.last], '>'))))"""
+    cut = f"pieces -> transform(array({found}), found -> transform(found, (span, k) -> {source}))[0]"
+    return F.call_function("transform", F.array(pieces), F.expr(cut))[0]
+
+
 def _skip_to_attribute(name: str) -> str:
     """From just after a tag's name to just after the attribute's."""
     wanted = rf"{name}(?=[\s=/>])"
@@ -96,8 +106,3 @@ def _opening_tag(tag: str, css_class: str | None = None, having: str | None = No
 def _up_to(tag: str) -> str:
     """Everything before the next visible match of ``tag``, or before the end."""
     return rf"(?:[^<]+|{_HIDDEN}|(?!{tag})<)*+"
-
-
-def _find_all(html: Column | str, opening: str, rest: str) -> Column:
-    """Capture inside a look-ahead, so that the search goes on within each element found."""
-    return F.regexp_extract_all(html, F.lit(rf"(?is)\G{_up_to(opening)}(?=(<{_TAG_REST}{rest}))<"))

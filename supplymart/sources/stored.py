@@ -2,8 +2,8 @@
 
 Spark's overwrite mode deletes before it writes, so a job that stops would lose the table, and it cannot replace
 what it is reading. Here new rows are first written under ``_incoming`` and then renamed into place, as a whole table
-or partition by partition. What they replace is deleted if this same run wrote it. Files of earlier runs are never
-deleted: they move under ``_replaced``, which nothing reads and a retention rule may empty at any time.
+or partition by partition. A replaced partition is deleted if this same run wrote it. Nothing else is ever
+deleted: it moves under ``_replaced``, which nothing reads and a retention rule may empty at any time.
 
 A table has one writer at a time.
 """
@@ -114,11 +114,12 @@ class StoredTable:
         files.create_text(
             self.spark, f"{staged}/{_DESCRIPTION}", json.dumps({"schema": rows.schema.jsonValue(), **details})
         )
-        self._written_here.update(self._move_in(staged, self._retire))
+        self._move_in(staged, self._retire)
+        self._written_here.update(f"{self.path}/{name}" for name in details.get("filled", ()))
         files.delete(self.spark, staged)
 
-    def _move_in(self, staged: str, retire: Callable[[str], None]) -> list[str]:
-        """Rename staged rows into place and return the folders they became. Safe to repeat after a stop."""
+    def _move_in(self, staged: str, retire: Callable[[str], None]) -> None:
+        """Rename staged rows into place. Safe to repeat after a stop."""
         description = self._description(staged)
         if "cleared" not in description:
             moves = {staged: self.path}
@@ -131,7 +132,6 @@ class StoredTable:
                 retire(target)
                 files.rename(self.spark, source, target)
         self.declare(StructType.fromJson(description["schema"]))
-        return list(moves.values())
 
     def _retire(self, folder: str) -> None:
         if folder in self._written_here:

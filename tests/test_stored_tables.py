@@ -28,7 +28,7 @@ def by_month(spark, folder) -> StoredTable:
     return StoredTable(spark, str(folder / "totals"), "month")
 
 
-def test_a_replaced_table_is_one_plain_folder(spark, table, tmp_path):
+def test_a_replaced_table_is_one_plain_folder(spark, table):
     with pytest.raises(SourceError):
         table.read()
     table.replace(totals(spark, (MAY, 1), (None, 2)))
@@ -36,7 +36,6 @@ def test_a_replaced_table_is_one_plain_folder(spark, table, tmp_path):
     assert tuples(spark.read.parquet(table.path), "month", "n") == tuples(table.read()) == [(None, 3), (JUNE, 2)]
     table.replace(totals(spark))
     assert table.read().isEmpty() and table.read().dtypes == totals(spark).dtypes
-    assert file_versions(tmp_path) == file_versions(table.path)
 
 
 def test_files_of_an_earlier_run_are_set_aside_and_not_deleted(spark, tmp_path):
@@ -72,7 +71,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches_and_may_empty_one(spa
     table.upsert(totals(spark, (JUNE, 0), (None, 20)), combine)
     table.upsert(totals(spark), combine)
     assert tuples(table.read()) == [(None, 20), (MAY, 1)]
-    assert may and may < file_versions(table.path)
+    assert may and may < file_versions(table.path) == file_versions(tmp_path)
 
 
 def test_new_folders_lie_in_the_configured_shared_folder(spark):
