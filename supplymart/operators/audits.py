@@ -79,11 +79,8 @@ def core_checks(
 def line_exclusions(lines: DataFrame, orders: DataFrame, raw_outlets: DataFrame) -> DataFrame:
     """Lines, value and eaches per order month and ``outcome``: the first rule that excludes a line, or ``reported``."""
     measures = ("line_value_inr", "ordered_eaches", "delivered_eaches")
-    per_order = lines.groupBy(
-        "order_id", F.expr("coalesce(ordered_eaches, delivered_eaches) IS NULL AS no_eaches")
-    ).agg(
-        F.count("*").alias("line_count"), *sums(*measures)
-    )
+    no_eaches = F.expr("coalesce(ordered_eaches, delivered_eaches) IS NULL AS no_eaches")
+    per_order = lines.groupBy("order_id", no_eaches).agg(F.count("*").alias("line_count"), *sums(*measures))
     verdict = (
         F.when(F.col("order_status").isNull(), "no_status")
         .when(~is_standing(), "cancelled")

@@ -41,9 +41,9 @@ def open_envelopes(
 def _filled_array(body: Column | str, key: str) -> Column:
     """The text of the envelope's value under ``key``, if that is an array with something in it."""
     value = F.col("_page")[key]
-    is_quoted = F.contains(body, F.lit('"[')) & F.contains(
-        body, F.to_json(F.array(value)).substr(F.lit(2), F.length(value))
-    )
+    # A text that looks like an array is read just like one. Only the body shows that it stood in quotes.
+    in_quotes = F.to_json(F.array(value)).substr(F.lit(2), F.length(value))
+    is_quoted = F.contains(body, F.lit('"[')) & F.contains(body, in_quotes)
     return F.when(value.startswith("[") & ~value.rlike(r"\A\[\s*\]") & ~is_quoted, value)
 
 

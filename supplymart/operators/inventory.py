@@ -118,9 +118,8 @@ def check_unallocated(
         "warehouse_id",
         "array_max(filter(counted_on, day -> day <= order_date)) AS snapshot_date",
     )
-    short = lines.selectExpr("*", "ordered_eaches - allocated_eaches AS unallocated_eaches").where(
-        "unallocated_eaches > 0"
-    )
+    unallocated = F.expr("ordered_eaches - allocated_eaches")
+    short = lines.where(unallocated > 0).withColumn("unallocated_eaches", unallocated)
     catalogued = short.join(products.selectExpr("product_id", "true AS is_known"), "product_id", "left")
     unexpired = "filter(coalesce(batches, array()), it -> (it.expiry_date < order_date) IS NOT TRUE)"
     usable = f"aggregate({unexpired}, 0L, (total, it) -> total + it.on_hand_eaches)"

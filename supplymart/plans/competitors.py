@@ -34,9 +34,8 @@ def listing_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_product_match(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Every listing with the product it was matched to, or the reason why it was not."""
-    return Inputs(spark, data_dir, mart_dir).matched_listings.select(
-        *_SIGHTING, *titles.WORDING, *matching.MATCH_COLUMNS
-    )
+    matched = Inputs(spark, data_dir, mart_dir).matched_listings
+    return matched.select(*_SIGHTING, *titles.WORDING, *matching.MATCH_COLUMNS)
 
 
 def similar_title_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,9 +103,8 @@ def front_page(mart: Mart, period: Period | None, n_outlets: int) -> DataFrame:
         for name, (part, whole) in scorecards.NETWORK_RATIOS.items()
     }
     network = format_report(totals, exact=exact).withColumn("rank", F.lit(0))
-    worst = fill_rate.worst_outlets(lines, orders, outlets, n_outlets).withColumn(
-        "fill_rate_pct", _fixed("fill_rate_pct", 1)
-    )
+    worst = fill_rate.worst_outlets(lines, orders, outlets, n_outlets)
+    worst = worst.withColumn("fill_rate_pct", _fixed("fill_rate_pct", 1))
     figures = {
         label: F.concat(_fixed(name, decimals), F.lit(unit))
         for name, (label, decimals, unit) in NETWORK_FIGURES.items()

@@ -66,9 +66,8 @@ def _answer(view: DataFrame, question: str, reading: Reading) -> DataFrame:
     measure, levels = reading.measure, [LEVELS[name] for name in reading.levels]
     keys = [column for level in levels for column in level.columns]
     totals = _in_scope(view, reading).groupBy(*keys).agg(*sums(*measure.totals))
-    rows = totals.selectExpr("*", f"double({measure.figure}) AS figure").where(
-        " AND ".join(["figure IS NOT NULL", *reading.bars])
-    )
+    measured = totals.selectExpr("*", f"double({measure.figure}) AS figure")
+    rows = measured.where(" AND ".join(["figure IS NOT NULL", *reading.bars]))
     # Sums of doubles differ in their last bits with the order of addition.
     figure = F.round("figure", 7)
     order = [figure.desc() if reading.highest_first else figure, *keys]

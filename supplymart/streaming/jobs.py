@@ -29,9 +29,8 @@ def stream_invoice_landing(
     """Append each distinct version of an invoice once, however often and however late its page lands again."""
     invoices = billing.invoice_fact(_stream(spark, data_dir, "carrier_responses", pace), history(as_of))
     versions = state.first_sightings(invoices.where("invoice_id IS NOT NULL").select(*INVOICE_VERSION), INVOICE_VERSION)
-    return append_to_mart(
-        with_month(versions, "invoice_date"), Mart(spark, mart_dir), "invoice_versions", pace
-    ).drop("month")
+    stored = append_to_mart(with_month(versions, "invoice_date"), Mart(spark, mart_dir), "invoice_versions", pace)
+    return stored.drop("month")
 
 
 def stream_fill_rate_by_region(
@@ -76,9 +75,8 @@ def stream_undelivered_orders(
     orders, deliveries = (_stream(spark, data_dir, table, pace) for table in ("outlet_orders", "deliveries"))
     service = with_month(state.order_service(orders, deliveries), "due_at")
     combine = changes_win(["order_id"], keep="(served_at <= due_at) IS NOT TRUE")
-    unserved = update_in_mart(service, Mart(spark, mart_dir), "unserved_orders", pace, combine).drop(
-        "month", "served_at"
-    )
+    stored = update_in_mart(service, Mart(spark, mart_dir), "unserved_orders", pace, combine)
+    unserved = stored.drop("month", "served_at")
     return unserved if now is None else unserved.where(F.col("due_at") < F.lit(now.isoformat()).cast("timestamp_ntz"))
 
 
