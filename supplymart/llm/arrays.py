@@ -122,27 +122,28 @@ def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
 
 
 class WordMemo:
-    """Remembers a costly function of single words, for at most ``capacity`` short ones.
+    """Remembers a costly function of single words, in Arrow arrays of about ``max_bytes`` at most.
 
     When it is full the newer half goes: common words turn up early, so they stay.
     """
 
-    LONGEST_WORD = 48
-
-    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = 690_000) -> None:
-        self._compute, self._capacity, self._known = compute, capacity, {}
-
-    def __call__(self, words: list[str]) -> list:
-        values = list(map(self._known.get, words))
-        missing = [place for place, value in enumerate(values) if value is None]
-        if len(self._known) + len(missing) > self._capacity:
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        for place, value in zip(missing, self._compute([words[place] for place in missing])):
-            values[place] = value
-            if len(words[place]) <= self.LONGEST_WORD and len(self._known) < self._capacity:
-                self._known[words[place]] = value
-        return values
+    def __init__(self, compute: Callable[[list[str]], Iterable], kind: pa.DataType, max_bytes: int = 24 << 20) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self._words, self._values = pa.array([], pa.string()), pa.array([], kind)
+
+    def __call__(self, distinct_words: pa.Array) -> pa.Array:
+        while self._words.nbytes + self._values.nbytes > self._max_bytes:
+            self._words, self._values = (column[: len(column) // 2] for column in (self._words, self._values))
+        words = distinct_words.cast(pa.string())
+        # Looking the known words up among the asked ones keeps the hash table small.
+        asked_at = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_at.drop_null().to_numpy()] = pc.indices_nonzero(asked_at.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, pa.array(self._compute(strings(new)), self._values.type)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._values.take(places)
 
 
 @cache

@@ -14,7 +14,7 @@ from functools import cache, lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.llm import arrays, crf, tasks
@@ -119,8 +119,15 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Only ``text`` changes. Null stays null, and every row stays.
     """
-    found = find(docs.select(tasks.whole_row(docs), "text"), tagger)
-    return found.select(F.col("row").withField("text", _masked(F.col("row.text"))).alias("row")).select("row.*")
+
+    def compute(texts: pa.Array) -> dict:
+        # Only the texts that change are sent back.
+        found = zip(arrays.strings(texts), _all_spans(texts, tagger))
+        return {"masked": [_mask(text, [span[:3] for span in spans]) if spans else None for text, spans in found]}
+
+    masked = tasks.annotate(docs.select(tasks.whole_row(docs.drop("text")), "text"), compute, "masked string")
+    restored = masked.select("row.*", F.coalesce("masked", "text").alias("text"))
+    return restored.select(*map(tasks.column_named, docs.columns))
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -161,17 +168,7 @@ def _all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple]]:
     return results
 
 
-def _masked(text: Column) -> Column:
-    @F.arrow_udf("string")
-    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
-        spans = ([(it["kind"], it["start"], it["end"]) for it in own] for own in found.to_pylist())
-        return pa.array(map(_mask, arrays.strings(texts), spans), pa.string())
-
-    # Only the texts that change go to Python a second time.
-    return F.coalesce(mask(F.when(F.size("pii") > 0, text), "pii"), text)
-
-
-def _mask(text: str | None, spans: list[Span]) -> str | None:
+def _mask(text: str, spans: list[Span]) -> str:
     while spans:
         parts, done = [], 0
         for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):

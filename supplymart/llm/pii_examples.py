@@ -10,7 +10,10 @@ import string
 from collections.abc import Iterator
 from itertools import cycle, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -109,7 +112,9 @@ _ALPHABETS = {
 
 def starter_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) -> DataFrame:
     """``count`` one-line examples with their ``spans``: personal data, look-alikes and plain text, a third each."""
-    return spark.createDataFrame(make_examples(count, seed), EXAMPLE_SCHEMA)
+    schema = StructType.fromDDL(EXAMPLE_SCHEMA)
+    examples = pa.array(make_examples(count, seed), to_arrow_type(schema))
+    return spark.createDataFrame(pa.Table.from_struct_array(examples), schema)
 
 
 def make_examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]]]]:

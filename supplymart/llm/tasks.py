@@ -72,6 +72,12 @@ def slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]
     starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield tuple(column[start:end] for column in (texts, *others))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Arrow keeps freed buffers for reuse. Workers outlive their tasks, so that would add up across operators."""
+    pa.default_memory_pool().release_unused()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -77,7 +77,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
             counters.append(_word_counter(vocabulary))
         marked = pc.replace_substring(texts, WORD_MARK, " ")
         words = arrays.Parts.of(pc.split_pattern(marked, " "))
-        counts = np.array(counters[0](arrays.strings(words.distinct)), np.int64)[words.codes]
+        counts = counters[0](words.distinct).to_numpy()[words.codes]
         # The split finds an empty first word in an empty text, and before a mark that the text starts with.
         firsts = words.bounds[:-1]
         counts[firsts[pc.equal(words.distinct.take(words.codes[firsts]), "").to_numpy(zero_copy_only=False)]] = 0
@@ -120,4 +120,4 @@ class _Viterbi:
 def _word_counter(vocabulary: UnigramVocabulary) -> arrays.WordMemo:
     """One automaton and memo per worker process, shared by its tasks."""
     viterbi = _Viterbi(vocabulary)
-    return arrays.WordMemo(lambda words: [viterbi.count(WORD_MARK + word) for word in words])
+    return arrays.WordMemo(lambda words: [viterbi.count(WORD_MARK + word) for word in words], pa.int64())

@@ -52,7 +52,8 @@ class Encoder:
         suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._stems, self._rests = arrays.WordMemo(self._encode_stems), arrays.WordMemo(self._encode_each, 170_000)
+        self._stems = arrays.WordMemo(self._encode_stems, pa.binary())
+        self._rests = arrays.WordMemo(self._encode_each, pa.binary())
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         trial = [
             *added, *(f"{space}{LETTERS}{mark}{space}Word{MARKS}" for space in arrays.WHITE_SPACE for mark in MARKS)
@@ -103,7 +104,7 @@ def encoder(path: str) -> Encoder:
 
 def _recall(memo: arrays.WordMemo, words: pa.Array) -> pa.Array:
     encoded = words.dictionary_encode()
-    return pa.array(memo(arrays.strings(encoded.dictionary)), pa.large_binary()).take(encoded.indices)
+    return memo(encoded.dictionary).cast(pa.large_binary()).take(encoded.indices)
 
 
 def _unpack(encoded: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,9 @@ def fit(
     )
     is_toxic = sample["toxic"].to_numpy() == 1
     prior = (counts.get(1, 0) + 0.1) / (sum(counts.values()) + 1)
-    return _fit_sample(sample["text"].combine_chunks(), is_toxic, prior, n_landmarks)
+    model = _fit_sample(sample["text"].combine_chunks(), is_toxic, prior, n_landmarks)
+    tasks.release_memory()
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -84,9 +86,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def compute(texts: pa.Array) -> dict:
         if not memo:
             collapsed = string_kernel.collapse(model.landmarks, model.coefficients)
-            memo.append(arrays.WordMemo(lambda new: string_kernel.evaluate(new, collapsed).round(4).tolist()))
+            memo.append(arrays.WordMemo(lambda new: string_kernel.evaluate(new, collapsed).round(4), pa.float32()))
         words = _letter_words(texts)
-        margins = np.array(memo[0](arrays.strings(words.distinct)), np.float32)[words.codes] + BIAS
+        margins = memo[0](words.distinct).to_numpy()[words.codes] + BIAS
         scores = _logistic(_evidence(margins, words.bounds) @ model.pooling).round(4)
         return {
             "score": scores,
@@ -110,6 +112,7 @@ def _sample(docs: DataFrame, known: DataFrame, max_texts: int, max_chars: int) -
 def _fit_sample(texts: pa.Array, is_toxic: np.ndarray, prior: float, n_landmarks: int) -> ToxicityModel:
     words = _letter_words(texts)
     vocabulary, novelty = np.array(arrays.strings(words.distinct), object), _novelty(texts)
+    tasks.release_memory()
     holder, word = np.divmod(np.unique(arrays.owners_of(words.bounds) << 32 | words.codes), 1 << 32)
     in_toxic, in_clean = (
         np.bincount(word, (novelty * side)[holder], len(vocabulary)) for side in (is_toxic, ~is_toxic)
@@ -137,9 +140,11 @@ def _fit_sample(texts: pa.Array, is_toxic: np.ndarray, prior: float, n_landmarks
 
 def _novelty(texts: pa.Array) -> np.ndarray:
     """A weight for each text such that near copies count about once together, lest all their words look toxic."""
-    hashes, bounds = shingles.shingle_sets(texts, 5)
-    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    return np.bincount(arrays.owners_of(bounds), 1 / counts[which], len(texts)) / np.maximum(np.diff(bounds), 1)
+    sliced = [shingles.shingle_sets(part, 5) for (part,) in tasks.slices(texts)]
+    sets = [own for hashes, bounds in sliced for own in np.split(hashes, bounds[1:-1])]
+    seen = np.sort(np.concatenate([np.zeros(0, np.uint64), *sets]))
+    holders = (np.searchsorted(seen, own, "right") - np.searchsorted(seen, own) for own in sets)
+    return np.array([(1 / counts).sum() / max(len(counts), 1) for counts in holders])
 
 
 def _suspects(vocabulary: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
@@ -170,20 +175,24 @@ def _is_lopsided(in_toxic: np.ndarray, in_clean: np.ndarray, all_toxic: float, a
 
 def _fragment_families(vocabulary: np.ndarray, merit: np.ndarray) -> list[np.ndarray]:
     """The single words with the most ``merit``, then the words of the fragments that have the most together."""
-    points, bounds = arrays.code_points([f"<{word}>" for word in vocabulary])
-    owners, letters = arrays.owners_of(bounds), arrays.scramble(points)
     families = list(_top(np.flatnonzero(merit > 0), merit[merit > 0], WORDS_PER_ROUND)[:, None])
+    blocks = np.array_split(np.arange(len(vocabulary), dtype=np.int32), 1 + len(vocabulary) // 20_000)
     for length in FRAGMENT_LENGTHS:
-        fragments, starts = arrays.window_hashes(letters, bounds, length)
-        order = np.argsort(fragments)
-        members = owners[starts[order]]
-        _, firsts, sizes = np.unique(fragments[order], return_index=True, return_counts=True)
-        summed = np.add.reduceat(merit[members], firsts)
+        held = pa.concat_tables(_fragments(vocabulary, block, length) for block in blocks).sort_by("fragment")
+        fragments, members = (column.to_numpy() for column in held.columns)
+        firsts = np.flatnonzero(np.append(True, fragments[1:] != fragments[:-1])[: len(fragments)])
+        summed, ends = np.add.reduceat(merit[members], firsts), np.append(firsts[1:], len(members))
         best = _top(np.flatnonzero(summed > 0), summed[summed > 0], WORDS_PER_ROUND)
-        families += [np.unique(members[first : first + size]) for first, size in zip(firsts[best], sizes[best])]
+        families += [np.unique(members[first:end]) for first, end in zip(firsts[best], ends[best])]
     return families
 
 
+def _fragments(vocabulary: np.ndarray, words: np.ndarray, length: int) -> pa.Table:
+    points, bounds = arrays.code_points([f"<{word}>" for word in vocabulary[words]])
+    fragments, starts = arrays.window_hashes(arrays.scramble(points), bounds, length)
+    return pa.table({"fragment": fragments, "word": words[arrays.owners_of(bounds)[starts]]})
+
+
 def _fit_machine(positives: list[str], negatives: list[str], landmarks: list[str]) -> np.ndarray:
     """A squared-hinge machine over Nyström features, by Newton's method. Gives the landmarks' coefficients."""
     values, vectors = np.linalg.eigh(string_kernel.gram_matrix(landmarks, landmarks).astype(float))
