@@ -46,7 +46,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, and whether it is kept."""
     docs = read_documents(spark, data_dir)
-    return quality.judge(docs.select("doc_id", "text"), quality.fit_references(docs)).drop("text")
+    return quality.assess(docs.select("doc_id", "text"), quality.fit_references(docs)).drop("text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def fit_references(
     return {lang: _reference(tally.reshape(-1, SHARE_STEPS + 1), words[lang]) for lang, tally in cells.items()}
 
 
-def judge(docs: DataFrame, references: dict[str, Reference], limits: Limits = Limits()) -> DataFrame:
+def assess(docs: DataFrame, references: dict[str, Reference], limits: Limits = Limits()) -> DataFrame:
     """Add each whole text's measures and the verdict ``kept``, replacing columns of the same names.
 
     ``n_words``, ``word_chars``  runs between ASCII white space, and the code points in them
@@ -178,9 +178,8 @@ def _nearest(words: arrays.Parts, chars: np.ndarray, references: dict[str, Refer
     """Each text's nearest language, and its two distances from it."""
     nearest, distances = np.full(len(chars), None), np.full((2, len(chars)), np.nan)
     known = sorted({word for reference in references.values() for word in reference.common_words})
-    places = pc.index_in(
-        _bare(words.distinct), pa.array(known, words.distinct.type)
-    ).fill_null(-1).to_numpy()[words.codes]
+    place_of = pc.index_in(_bare(words.distinct), pa.array(known, words.distinct.type))
+    places = place_of.fill_null(-1).to_numpy()[words.codes]
     owners, places = arrays.owners_of(words.bounds)[places >= 0], places[places >= 0]
     for lang, reference in sorted(references.items()):
         n_common = len(reference.common_words)

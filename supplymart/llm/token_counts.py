@@ -19,7 +19,6 @@ from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece

@@ -54,13 +54,7 @@ class Encoder:
         self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._stems = arrays.WordMemo(self._encode_stems, pa.binary())
         self._rests = arrays.WordMemo(self._encode_each, pa.binary())
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        trial = [
-            *added, *(f"{space}{LETTERS}{mark}{space}Word{MARKS}" for space in arrays.WHITE_SPACE for mark in MARKS)
-        ]
-        self.works_by_word = bool(suffix) and self._by_word(pa.array(trial))[0].tobytes() == b"".join(
-            self._encode_each(trial)
-        )
+        self.works_by_word = bool(suffix) and self._passes_trial()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text."""
@@ -68,6 +62,11 @@ class Encoder:
             return self._by_word(texts)
         return _unpack(pa.array(self._encode_each(arrays.strings(texts)), pa.large_binary()), np.arange(len(texts) + 1))
 
+    def _passes_trial(self) -> bool:
+        trial = [f"{space}{LETTERS}{mark}{space}Word{MARKS}" for space in arrays.WHITE_SPACE for mark in MARKS]
+        trial += [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        return self._by_word(pa.array(trial))[0].tobytes() == b"".join(self._encode_each(trial))
+
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A word of ``LETTERS`` and then ``MARKS`` is a stem and a rest. Any other word is all rest."""
         words = arrays.split_words(texts)

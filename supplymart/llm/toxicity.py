@@ -30,8 +30,8 @@ LONGEST_WORD = 24
 FRAGMENT_LENGTHS = (8, 7, 6, 5, 4)
 # An insult is at least this many times as common in toxic texts as in clean ones.
 MIN_LIFT = 6
-WORDS_PER_ROUND = 1_200
-MINING_ROUNDS = 3
+WORDS_PER_PASS = 1_200
+MINING_PASSES = 3
 SVM_PENALTY = 30.0
 # A word that resembles no landmark is harmless, so the bias is fixed on the clean margin.
 BIAS = -1.0
@@ -65,9 +65,8 @@ def fit(
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("int(max(int(toxic) > 0)) AS toxic"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     counts = dict(known.groupBy("toxic").count().collect())
-    sample = _sample(docs, known, max_texts, max_chars).toArrow().sort_by(
-        [("toxic", "ascending"), ("text", "ascending")]
-    )
+    sample = _sample(docs, known, max_texts, max_chars).toArrow()
+    sample = sample.sort_by([("toxic", "ascending"), ("text", "ascending")])
     is_toxic = sample["toxic"].to_numpy() == 1
     prior = (counts.get(1, 0) + 0.1) / (sum(counts.values()) + 1)
     model = _fit_sample(sample["text"].combine_chunks(), is_toxic, prior, n_landmarks)
@@ -124,13 +123,13 @@ def _fit_sample(texts: pa.Array, is_toxic: np.ndarray, prior: float, n_landmarks
     if not len(insults) or not len(harmless):
         return ToxicityModel(["a"], np.zeros(1), np.array([min(np.log(prior / (1 - prior)), -0.1), 0, 0, 0, 0]))
 
-    insults = _top(insults, in_toxic[insults], WORDS_PER_ROUND)
-    look_alikes = negatives = _top(harmless, in_clean[harmless], WORDS_PER_ROUND)
-    for _ in range(MINING_ROUNDS):
+    insults = _top(insults, in_toxic[insults], WORDS_PER_PASS)
+    look_alikes = negatives = _top(harmless, in_clean[harmless], WORDS_PER_PASS)
+    for _ in range(MINING_PASSES):
         landmarks = vocabulary[np.append(insults[: n_landmarks // 2], look_alikes)[:n_landmarks]].tolist()
         coefficients = _fit_machine(vocabulary[insults].tolist(), vocabulary[negatives].tolist(), landmarks)
         margins = string_kernel.evaluate(vocabulary.tolist(), string_kernel.collapse(landmarks, coefficients)) + BIAS
-        negatives = np.union1d(negatives, _top(harmless, margins[harmless], WORDS_PER_ROUND))
+        negatives = np.union1d(negatives, _top(harmless, margins[harmless], WORDS_PER_PASS))
         look_alikes = _top(negatives, margins[negatives] + 0.1 * np.log(in_clean[negatives]), n_landmarks)
 
     weights = len(texts) * np.where(is_toxic, prior / is_toxic.sum(), (1 - prior) / (~is_toxic).sum())
@@ -175,14 +174,14 @@ def _is_lopsided(in_toxic: np.ndarray, in_clean: np.ndarray, all_toxic: float, a
 
 def _fragment_families(vocabulary: np.ndarray, merit: np.ndarray) -> list[np.ndarray]:
     """The single words with the most ``merit``, then the words of the fragments that have the most together."""
-    families = list(_top(np.flatnonzero(merit > 0), merit[merit > 0], WORDS_PER_ROUND)[:, None])
+    families = list(_top(np.flatnonzero(merit > 0), merit[merit > 0], WORDS_PER_PASS)[:, None])
     blocks = np.array_split(np.arange(len(vocabulary), dtype=np.int32), 1 + len(vocabulary) // 20_000)
     for length in FRAGMENT_LENGTHS:
         held = pa.concat_tables(_fragments(vocabulary, block, length) for block in blocks).sort_by("fragment")
         fragments, members = (column.to_numpy() for column in held.columns)
         firsts = np.flatnonzero(np.append(True, fragments[1:] != fragments[:-1])[: len(fragments)])
         summed, ends = np.add.reduceat(merit[members], firsts), np.append(firsts[1:], len(members))
-        best = _top(np.flatnonzero(summed > 0), summed[summed > 0], WORDS_PER_ROUND)
+        best = _top(np.flatnonzero(summed > 0), summed[summed > 0], WORDS_PER_PASS)
         families += [np.unique(members[first:end]) for first, end in zip(firsts[best], ends[best])]
     return families
 

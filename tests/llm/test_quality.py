@@ -38,9 +38,9 @@ def test_measures_equal_brute_force(spark):
     texts += [
         *ODD_TEXTS, at_limit, "x " + at_limit, prose(1, 19), prose(1, 20), prose(2, 200_000) + "\n" + prose(2, 50)
     ]
-    judged = quality.judge(documents(spark, texts), {})
+    assessed = quality.assess(documents(spark, texts), {})
     expected = [(n, *brute_force(text or "")) for n, text in enumerate(texts)]
-    assert tuples(judged, "doc_id", *MEASURES, "kept") == [(*row, not row[-1]) for row in expected]
+    assert tuples(assessed, "doc_id", *MEASURES, "kept") == [(*row, not row[-1]) for row in expected]
 
 
 def test_distances_worked_by_hand():
@@ -56,10 +56,10 @@ def test_each_histogram_rejects_its_own_kind_of_junk_once_a_text_is_long_enough(
     assert list(references) == ["en"] and sorted(references["en"].common_words) == ["and", "of", "the"]
     keywords = " ".join(prose(0, 200).split())
     texts = [ordinary(99), ordinary(99).upper(), keywords, " ".join(keywords.split()[:25])]
-    judged = quality.judge(documents(spark, texts), references)
-    assert in_order(judged, "kept") == [True, False, False, True]
-    assert [distance and distance > 0.3 for distance in in_order(judged, "word_distance")] == [False, False, True, None]
-    assert_annotates_odd_rows(spark, lambda docs: quality.judge(docs, references))
+    assessed = quality.assess(documents(spark, texts), references)
+    assert in_order(assessed, "kept") == [True, False, False, True]
+    assert [distance and distance > 0.3 for distance in in_order(assessed, "word_distance")] == [False, False, True, None]
+    assert_annotates_odd_rows(spark, lambda docs: quality.assess(docs, references))
 
 
 def test_no_rows_give_no_references(spark):
