@@ -205,7 +205,7 @@ MEASURES = (
 
 # Words that ask for one end of a ranking.
 DIRECTIONS = {
-    "highest|largest|biggest|most|rise|rose": "high",
+    "highest|largest|biggest|leading|most|rise|rose": "high",
     "lowest|smallest|least|fewest|drop|fall|fell": "low",
     "worst|drives?|drove": "worst",
     "best": "best",
@@ -228,6 +228,8 @@ def read_question(question: str, regions: Sequence[Row], as_of: date = AS_OF) ->
     measure = next((measure for measure in MEASURES if words.take(measure.cue)), None)
     if measure is None:
         words.refuse("ask about fill rate, OTIF, lateness, excursions, returns, freight or discontinued products")
+    if words.take("and (?:what|which|how|why)"):
+        words.refuse("ask one question at a time")
     filters = [sql for phrase, sql in measure.phrases.items() if words.take(phrase) and sql]
     bars = [sql for phrase, sql in measure.bars.items() if words.take(phrase)]
     longest_first = sorted(regions, key=lambda region: -len(region.region_name))

@@ -33,6 +33,7 @@ FILL = "try_divide(100 * delivered_{0}, ordered_{0})"
         ("OTIF in the West and North-East in November", ["region"], [2, 1], date(2025, 11, 1), False, None),
         ("Which routes in the north east are late?", ["route"], [2], None, True, None),
         ("Which routes are least late?", ["route"], [], None, False, 5),
+        ("What is the leading reason for returns?", ["reason"], [], None, True, 5),
         ("Excursions by month in 2025", ["month"], [], date(2025, 1, 1), True, None),
     ],
 )
@@ -63,6 +64,7 @@ def test_the_unit_of_a_fill_rate_is_read():
         ("Freight by warehouse last quarter", "only for all regions and all history"),
         ("OTIF by category", "not kept by category"),
         ("Best and worst OTIF by route", "one end of a ranking"),
+        ("Which classes drive returns, and what is the leading reason?", "one question at a time"),
         ("Lowest OTIF?", "say what to rank"),
     ],
 )
