@@ -44,7 +44,7 @@ def fit(docs: DataFrame, dimensions: int = DIMENSIONS, max_languages: int = MAX_
     """
     if dimensions < 64 or dimensions % 64:
         raise ValueError("The number of dimensions must be a multiple of 64")
-    tasks.ship_package(docs.sparkSession)
+    tasks.prepare(docs.sparkSession)
     labelled = docs.where("lang IS NOT NULL").select(tasks.whole_text(), F.col("lang").cast("string"))
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"The lang column has more than {max_languages} values")

@@ -27,7 +27,7 @@ def cut_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds only ``end_id``. Every row
     gets its own pieces, also if it is repeated or has no id. Other columns are ignored.
     """
-    tasks.ship_package(docs.sparkSession)
+    tasks.prepare(docs.sparkSession)
     ending, id_bytes = np.array([end_id], token_ids.ID_TYPE).tobytes(), token_ids.ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +57,7 @@ def place_pieces(
     less than one sequence a shard. Equal lengths are placed in the order of their ids. Repeated rows are all
     placed, and spread over shards if there are many. No pieces give no rows.
     """
-    tasks.ship_package(pieces.sparkSession)
+    tasks.prepare(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")]).toNullable()
     stored = store(

@@ -63,7 +63,7 @@ def fit_references(
     share among the documents. A word gets its mean share, each row weighing the same whatever its length. Equally
     common words are taken in alphabetical order. More than ``max_languages`` languages raise an error.
     """
-    tasks.ship_package(docs.sparkSession)
+    tasks.prepare(docs.sparkSession)
     texts = docs.where("lang IS NOT NULL").select(tasks.whole_text(), F.col("lang").cast("string"))
     if texts.select("lang").distinct().count() > max_languages:
         raise ValueError(f"The lang column has more than {max_languages} values")
@@ -140,11 +140,9 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and language: each word's summed share, and how many documents have each share of each class."""
-    for batch in batches:
-        tables = [table for part in tasks.slices(batch["text"], batch["lang"]) for table in _tally_slice(*part)]
-        if tables:
-            summed = pa.concat_tables(tables).group_by(["lang", "is_word", "item"], use_threads=False)
-            yield from summed.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"}).to_batches()
+    for tables in tasks.gathered(batches, lambda texts, langs: pa.concat_tables(_tally_slice(texts, langs))):
+        summed = pa.concat_tables(tables).group_by(["lang", "is_word", "item"], use_threads=False)
+        yield from summed.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"}).to_batches()
 
 
 def _tally_slice(texts: pa.Array, langs: pa.Array) -> Iterator[pa.Table]:

@@ -53,14 +53,12 @@ def count_shared(docs: DataFrame, width: int, total_screened: int) -> DataFrame:
     its key at most twice from a batch, which proves it shared. Its other occurrences are dealt over all buckets,
     so a line that every document has weighs on none of them.
     """
-    tasks.ship_package(docs.sparkSession)
+    tasks.prepare(docs.sparkSession)
     n_buckets = max(MIN_BUCKETS, math.ceil(total_screened / SHINGLES_PER_BUCKET))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_screened(texts, ids, width) for texts, ids in tasks.slices(batch["text"], batch["doc_id"])]
-            if found:
-                yield _deal(*map(np.concatenate, zip(*found)), n_buckets)
+        for found in tasks.gathered(batches, lambda texts, ids: _screened(texts, ids, width)):
+            yield _deal(*map(np.concatenate, zip(*found)), n_buckets)
 
     def tally(bucket: pa.Table) -> pa.Table:
         keys, holders = (pc.list_flatten(bucket[name]).to_numpy() for name in ("keys", "holders"))
@@ -69,7 +67,7 @@ def count_shared(docs: DataFrame, width: int, total_screened: int) -> DataFrame:
         return pa.table({"doc_id": ids, "n_shared": n_shared})
 
     # The sort makes a retried task form the same batches, and so deal the same rows.
-    ordered = docs.select("doc_id", tasks.whole_text()).sortWithinPartitions("doc_id", "text")
+    ordered = docs.select(tasks.whole_text(), "doc_id").sortWithinPartitions("doc_id", "text")
     dealt = ordered.mapInArrow(deal, "bucket bigint, keys array<int>, holders array<bigint>")
     tallies = dealt.groupBy("bucket").applyInArrow(tally, "doc_id bigint, n_shared bigint")
     return tallies.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))

@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import islice
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -20,34 +21,39 @@ from supplymart.workspace import new_folder
 
 # Working arrays take some tens of bytes for each byte of text, so this sets a worker's memory.
 SLICE_BYTES = 2 << 20
+SLICES_PER_TALLY = 12
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: WeakSet = WeakSet()
 _shipping = Lock()
 
 
-def annotate(docs: DataFrame, compute: Callable[..., Mapping], schema: str, *more: Column | str) -> DataFrame:
+def annotate(docs: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
     """Add the columns of ``schema`` to every row, replacing any of the same name, without a shuffle.
 
-    ``compute`` gets an Arrow array of whole texts, with null as empty, then one array for each of ``more``.
-    It returns the new columns by name.
+    ``compute`` gets an Arrow array of whole texts, with null as empty, and returns the new columns by name.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
-    @F.arrow_udf(fields)
-    def annotate_texts(*columns: pa.Array) -> pa.Array:
+    def annotate_batch(texts: pa.Array) -> pa.Array:
         parts = [pa.array([], arrow_type)]
-        for part in slices(*columns):
-            result = compute(*part)
+        for (part,) in slices(texts):
+            result = compute(part)
             arrays = [pa.array(result[field.name], field.type) for field in arrow_type]
             parts.append(pa.StructArray.from_arrays(arrays, fields=list(arrow_type)))
         return pa.concat_arrays(parts)
 
+    @F.arrow_udf(fields)
+    def annotate_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(annotate_batch, batches)
+        release_memory()
+
     replaced = {name.lower() for name in fields.names}
     others = [column_named(name) for name in docs.columns if name.lower() not in replaced]
     # Behind a generator, a later filter on the result cannot make Spark run the function a second time.
-    return docs.select(*others, F.inline(F.array(annotate_texts(whole_text(), *more))))
+    return docs.select(*others, F.inline(F.array(annotate_texts(whole_text()))))
 
 
 def whole_text() -> Column:
@@ -72,6 +78,16 @@ def slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]
     starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield tuple(column[start:end] for column in (texts, *others))
+
+
+def gathered(batches: Iterable[pa.RecordBatch], compute: Callable) -> Iterator[list]:
+    """``compute`` of each slice, in lists long enough to be worth combining before a shuffle.
+
+    The first column of the batches holds the texts.
+    """
+    results = (compute(*part) for batch in batches for part in slices(*batch.columns))
+    while several := list(islice(results, SLICES_PER_TALLY)):
+        yield several
     release_memory()
 
 
@@ -80,7 +96,18 @@ def release_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
+    """Set a session up for tasks that read texts in Python.
+
+    By default an Arrow batch may hold 64 MB, and the JVM and the worker each keep several copies of it outside the
+    heap. Unless the session names a limit of its own, this sets a smaller one.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on every executor, present and future, once per application."""
     with _shipping:
         if spark.sparkContext in _shipped_to:
