@@ -1,6 +1,7 @@
 import random
 import re
 import string
+from functools import partial
 from itertools import combinations
 
 import duckdb
@@ -10,7 +11,7 @@ from supplymart import crosscheck
 from supplymart.llm import jaccard, jobs
 from supplymart.workspace import store
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, settings, tuples
 
 
 def shingle_set(text, width):
@@ -56,8 +57,10 @@ def test_classes_equal_brute_force(spark, families):
     assert tuples(classes, "doc_id", "n_shingles", "component_id") == brute_force(families, 75, 5)[0]
 
 
-def test_pairs_equal_brute_force_at_other_settings(spark, families):
-    assert_rows(jaccard.similar_pairs(documents(spark, families), 0.6, 2), brute_force(families, 60, 2)[1])
+def test_pairs_equal_brute_force_at_other_settings_and_without_broadcasts(spark, families, monkeypatch):
+    monkeypatch.setattr(jaccard, "broadcast_if_few", partial(jaccard.broadcast_if_few, max_rows=0))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(jaccard.similar_pairs(documents(spark, families), 0.6, 2), brute_force(families, 60, 2)[1])
 
 
 def test_the_threshold_itself_links_also_in_very_long_texts(spark):
