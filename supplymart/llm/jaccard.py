@@ -68,17 +68,47 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, width: int = SH
         return store(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity"))
 
 
+def link_counts(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
+    """Per ``doc_id``, as ``n_links`` the number of other documents that it links with, exact copies included.
+
+    Links are counted without being listed. One set stands for all that differ from it only in shingles of their own,
+    and a link to it counts once for each of their documents. Odd rows are treated as in ``similarity_classes``.
+    """
+    with scratch_tables(docs.sparkSession, "similarity") as keep:
+        index = _PrefixIndex.build(docs, threshold, width, keep)
+        sets = keep(index.documents.groupBy("set_id").agg(F.count("*").alias("copies")))
+        shaped = sets.join(index.members, "set_id")
+        totals = F.min("set_id").alias("set_id"), F.sum("copies").alias("n_docs")
+        shapes = keep(shaped.groupBy("group_id", "shape").agg(*totals))
+        across = index.pairs_across(shapes.withColumn("class_id", F.col("set_id"))).select("a", "b")
+        # Only shared tokens are compared, so a set paired with itself shows whether two sets of its shape link.
+        links = index.verify(across.union(shapes.select("set_id", "set_id")))
+        ends = links.selectExpr("explode(array_distinct(array(a, b))) AS envoy", "IF(envoy = a, b, a) AS set_id")
+        reached = lookup(ends, shapes, "set_id").groupBy("envoy").agg(
+            F.expr("sum(n_docs) AS n_reached"), F.expr("bool_or(set_id = envoy) AS reaches_own")
+        )
+        by_shape = shapes.selectExpr("shape", "set_id AS envoy").join(reached, "envoy")
+        by_set = lookup(sets.join(index.members, "set_id", "left"), by_shape, "shape", "left")
+        counted = by_set.selectExpr("set_id", "coalesce(n_reached, 0) + IF(reaches_own, 0, copies) - 1 AS n_links")
+        return store(lookup(index.documents, counted, "set_id").select("doc_id", "n_links"))
+
+
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their class, each id once. Rows without an id stay."""
+    """The rows of ``docs`` that have the smallest id of their class. Rows without an id stay.
+
+    Of rows that share an id, the one that stays is that with the set which stood for them in the join.
+    """
     classes = similarity_classes(docs, threshold, width)
     set_aside = classes.where("doc_id <> component_id OR n_rows > 1").select("doc_id")
     repeated = classes.where("doc_id = component_id AND n_rows > 1").select("doc_id")
     whole_row = tasks.whole_row(docs)
-    first_of_id = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.to_json("row"))) == 1
-    repeats = docs.join(broadcast_if_few(repeated), "doc_id", "left_semi").select("doc_id", whole_row)
-    once = repeats.withColumn("is_first", first_of_id).where("is_first").select("row")
-    single = docs.join(broadcast_if_few(set_aside), "doc_id", "left_anti").select(whole_row)
-    return single.union(once).select("row.*")
+    kept = docs.join(broadcast_if_few(set_aside), "doc_id", "left_anti").select(whole_row)
+    if not repeated.isEmpty():
+        repeats = docs.join(broadcast_if_few(repeated), "doc_id", "left_semi").select("doc_id", "text", whole_row)
+        largest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_shingles"), F.desc("digest"), F.to_json("row"))
+        ranked = shingles.with_set_summary(repeats, width).withColumn("rank", F.row_number().over(largest_first))
+        kept = kept.union(ranked.where("rank = 1").select("row"))
+    return kept.select("row.*")
 
 
 @dataclass(frozen=True)

@@ -63,6 +63,19 @@ def test_pairs_equal_brute_force_at_other_settings_and_without_broadcasts(spark,
         assert_rows(jaccard.similar_pairs(documents(spark, families), 0.6, 2), brute_force(families, 60, 2)[1])
 
 
+def test_link_counts_equal_brute_force(spark, families):
+    # Sets of one shape that link with each other, and sets of one shape that link only with what they all hold.
+    close, loose = prose("close", 60), prose("loose", 20)
+    texts = [*families, loose, *(f"{close} own{n // 2}" for n in range(7))]
+    texts += [f"{loose} a{n // 2} b c d" for n in range(5)]
+    sets = [shingle_set(text, 5) for text in texts]
+    expected = [
+        (n, sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1 if own else 0)
+        for n, own in enumerate(sets)
+    ]
+    assert tuples(jaccard.link_counts(documents(spark, texts)), "doc_id", "n_links") == expected
+
+
 def test_the_threshold_itself_links_also_in_very_long_texts(spark):
     words = [f"w{n}" for n in range(100_004)]
     texts = [" ".join(part) for part in (words, words[:75_004], words[25_001:])]
@@ -88,8 +101,15 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert tuples(kept, "doc_id", "set_id") == [(doc_id, "theirs") for doc_id in (None, 1, 2, 5, 8)]
 
 
+def test_a_shared_id_keeps_the_text_for_which_its_copies_went(spark):
+    text = prose(1, 50)
+    docs = frame(spark, "doc_id bigint, text string", [(1, "A"), (1, text), (1, None), (2, text)])
+    assert tuples(jaccard.keep_one_per_class(docs), "doc_id", "text") == [(1, text)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard.keep_one_per_class(documents(spark, [])).collect() == []
+    assert jaccard.link_counts(documents(spark, [])).collect() == []
 
 
 def test_a_whole_table_agrees_with_sql(spark, small):
