@@ -26,11 +26,12 @@ def decode_entities(text: Column | str, in_attribute: bool = False) -> Column:
     """
     for entity in _FREQUENT:
         text = F.replace(text, F.lit(entity), F.lit(unescape(entity)))
-    given = F.struct(F.regexp_extract_all(text, F.lit(_TOKEN)).alias("tokens"), F.lit(_TABLE).alias("names"))
-    decode = f"""given -> array_join(transform(given.tokens, token -> CASE
+    given = F.struct(text.alias("text"), F.lit(_TABLE).alias("names"))
+    decoded = f"""array_join(transform(regexp_extract_all(given.text, '{_TOKEN}'), token -> CASE
         WHEN NOT startswith(token, '&') THEN token
         WHEN startswith(token, '&#') THEN {_numbered()}
         ELSE {_named(in_attribute)} END), '')"""
+    decode = f"given -> IF(contains(given.text, '&'), {decoded}, given.text)"
     return F.call_function("transform", F.array(given), F.expr(decode))[0]
 
 
@@ -45,7 +46,7 @@ def _numbered() -> str:
 
 def _named(in_attribute: bool) -> str:
     bare = f"regexp_extract(token, '^&({_BARE_NAMES}){'$' if in_attribute else ''}')"
-    meaning = f"unhex(substring_index(substring_index(given.names, concat(',', name, '='), -1), ',', 1))"
+    meaning = "unhex(substring_index(substring_index(given.names, concat(',', name, '='), -1), ',', 1))"
     decoded = f"name -> named_struct('meaning', string({meaning}), 'rest', substr(token, length(name) + 2))"
     known = f"filter(transform(array(substr(token, 2), {bare}), {decoded}), it -> it.meaning <> '')"
     return f"coalesce(get(transform({known}, it -> concat(it.meaning, it.rest)), 0), token)"

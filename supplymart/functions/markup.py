@@ -31,8 +31,12 @@ def elements(html: Column | str, tag: str, css_class: str | None = None, having:
     pieces = F.regexp_extract_all(html, F.lit(rf"(?is)\G{between_tags}(</?{tag}(?:{_TAG_REST})?+{between_tags})"))
     # Most elements hold no tag of their own name and need no counting. One that does gives an empty match.
     flat = rf"(?is)\G{_up_to(opening)}(?=<)(?:(<{_TAG_REST}{between_tags}</{tag}\s*>)|.*)"
-    found = F.array(F.regexp_extract_all(html, F.lit(flat)))
-    return F.transform(found, lambda it: F.when(F.array_contains(it, ""), _by_depth(pieces, opening)).otherwise(it))[0]
+    found = F.regexp_extract_all(html, F.lit(flat))
+    if css_class:
+        # A text that never spells the class out cannot hold such an element.
+        found = F.when(~F.contains(html, F.lit(css_class)), F.array()).otherwise(found)
+    nested = _by_depth(pieces, opening)
+    return F.transform(F.array(found), lambda it: F.when(F.array_contains(it, ""), nested).otherwise(it))[0]
 
 
 def sibling_elements(html: Column | str, tag: str, ended_by: str) -> Column:

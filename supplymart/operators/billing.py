@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions import times
 from supplymart.functions.numbers import paise_to_rupees
-from supplymart.operators.envelopes import open_envelopes
+from supplymart.operators.envelopes import open_envelopes, typed_fields
 from supplymart.operators.graphs import follow_chains
 from supplymart.operators.presentation import LIST_SEPARATOR
 from supplymart.operators.shuffles import lookup, spread
@@ -68,7 +68,8 @@ def invoices_on(pages: DataFrame, *page_columns: str) -> DataFrame:
     """One typed row per record of opened pages, in rupees and local time, with its 1-based ``position``."""
     records = pages.selectExpr(*page_columns, "posexplode_outer(records)").where("pos IS NOT NULL")
     stated_offset = F.coalesce(times.iso_offset_minutes("created_at_utc"), F.lit(0))
-    return records.selectExpr(*page_columns, "pos + 1 AS position", "col.*").withColumns(
+    typed = records.select(*page_columns, F.expr("pos + 1 AS position"), *typed_fields("col", INVOICE_RECORD))
+    return typed.withColumns(
         {
             "invoice_date": times.iso_date("invoice_date"),
             "service_date": times.iso_date("service_date"),
@@ -105,7 +106,7 @@ def carriers(responses: DataFrame) -> DataFrame:
     return (
         open_envelopes(answered, enveloped, CARRIER_RECORD, CARRIER_KEYS)
         .selectExpr("fetched_at", "response_id", "posexplode_outer(records) AS (position, record)")
-        .selectExpr("*", "record.*")
+        .select("*", *typed_fields("record", CARRIER_RECORD))
         .where("carrier_id IS NOT NULL")
         .groupBy("carrier_id")
         .agg(F.max_by(details, arrival_order()).alias("latest"), F.count("*").alias("times_listed"))

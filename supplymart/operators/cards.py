@@ -61,16 +61,17 @@ FAILURE_SAMPLE_SIZE = 5
 
 
 def split_cards(pages: DataFrame) -> DataFrame:
-    """One row per card on a successfully fetched page, with its unchanged ``card_html`` and ``details`` lines."""
+    """One row per card on a successfully fetched page, with its raw ``card_html`` and the text of its ``details``."""
     fetched = spread(pages.where("http_status = 200"), "fetch_id")
     cards = fetched.select("fetch_id", "url", "city", F.posexplode(_cards_in("html")))
     placed = cards.selectExpr("fetch_id", "pos + 1 AS position", "url", "city", "col AS card_html")
-    return placed.withColumn("details", markup.elements("card_html", "div", DETAIL_CLASS))
+    lines = markup.elements("card_html", "div", DETAIL_CLASS)
+    return placed.withColumn("details", F.transform(lines, lambda line: markup.text_of(line, " ")))
 
 
 def with_identity(cards: DataFrame) -> DataFrame:
     """Add the id, title and link, and the retailer, pack size and category from the first detail line."""
-    found = cards.withColumns({"_links": markup.elements("card_html", "a"), "_line": _detail_line(0)})
+    found = cards.withColumns({"_links": markup.elements("card_html", "a"), "_line": F.get("details", 0)})
     line = F.col("_line")
     parts = F.when(line.contains(" . "), F.split(line, r" \. ")).otherwise(F.split(line, "·"))
     described = F.array_size("_parts") >= 3
@@ -103,14 +104,14 @@ def with_offer(cards: DataFrame) -> DataFrame:
     rated = r"(?U)rated\s*([0-9.]+)\s*\(\s*([0-9]+)\s*\)"
     stock = [F.when(offer.rlike(rf"(?i)\Q{phrase}\E"), state) for phrase, state in AVAILABILITY_PHRASES.items()]
     return (
-        cards.withColumn("_offer", _detail_line(1))
+        cards.withColumn("_offer", F.get("details", 1))
         .withColumns(
             {
                 "mrp_inr": first_amount(offer, after=r"(?U)MRP\s*₹\s*"),
                 "availability": F.coalesce(*stock),
                 "rating": F.regexp_extract(offer, rated, 1).try_cast("double"),
                 "rating_count": F.regexp_extract(offer, rated, 2).try_cast("bigint"),
-                "last_seen": F.regexp_extract(_detail_line(2), ISO_DATE, 0).try_cast("date"),
+                "last_seen": F.regexp_extract(F.get("details", 2), ISO_DATE, 0).try_cast("date"),
             }
         )
         .drop("_offer")
@@ -179,10 +180,6 @@ def _cards_in(html: Column | str) -> Column:
     return markup.elements(html, "div", CARD_CLASS)
 
 
-def _detail_line(index: int) -> Column:
-    return markup.text_of(F.get("details", index), " ")
-
-
 def _price_reading(kind: PriceMarkup) -> Column:
     """``markup`` and ``price_inr`` from the card's first element of this kind; null if it has none."""
 

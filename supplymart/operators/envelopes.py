@@ -19,9 +19,9 @@ def open_envelopes(
     """Add ``readable``, ``records`` and the envelope's ``text_keys`` to rows that hold a JSON ``body``.
 
     ``readable`` says whether the body is exactly one valid JSON object. ``records`` is its first non-empty
-    array among ``record_keys``, and is empty for an unreadable body. A record or field that does not have its
-    declared type is null and spoils nothing else; a number in quotes counts as a number. Of a repeated key the
-    last value counts. With ``record_type="string"`` records stay JSON text.
+    array among ``record_keys``, and is empty for an unreadable body. Each record has the fields of ``record_type``
+    as text, for ``typed_fields``. Of a repeated key the last value counts. With ``record_type="string"`` records
+    stay JSON text.
     """
     page_type = ", ".join(f"{key}: string" for key in (*record_keys, *text_keys))
     # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
@@ -38,6 +38,16 @@ def open_envelopes(
     )
 
 
+def typed_fields(record: str, record_type: str) -> list[Column]:
+    """The fields of the column ``record``, one of an envelope's ``records``, in their declared types.
+
+    A field that does not have its type is null and spoils nothing else; a number in quotes counts as a number.
+    Converting once records are rows lets Spark compile the conversions and skip those of unused fields.
+    """
+    fields = DataType.fromDDL(record_type)
+    return [F.expr(f"{_typed(f'{record}.{field.name}', field.dataType)} AS {field.name}") for field in fields]
+
+
 def _filled_array(body: Column | str, key: str) -> Column:
     """The text of the envelope's value under ``key``, if that is an array with something in it."""
     value = F.col("_page")[key]
@@ -53,20 +63,19 @@ def _records(array_text: Column, record_type: DataType) -> Column:
         return elements
     as_text = f"struct<{', '.join(f'{name}: string' for name in record_type.names)}>"
     # An array that holds only objects can be read in one go, with the same result.
-    texts = F.coalesce(
+    return F.coalesce(
         F.from_json(array_text, f"array<{as_text}>"), F.transform(elements, lambda it: F.from_json(it, as_text))
     )
-    return F.transform(
-        texts, lambda it: F.struct(*(_typed(it[field.name], field.dataType).alias(field.name) for field in record_type))
-    )
 
 
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed(text: str, kind: DataType) -> str:
+    name = kind.simpleString()
+    converted = f"try_cast({text} AS {name})"
     if isinstance(kind, IntegralType):
-        exact = text.try_cast("decimal(38,18)")
-        return F.coalesce(text.try_cast(kind), F.when(exact % 1 == 0, exact.try_cast(kind)))
+        exact = f"try_cast({text} AS decimal(38, 18))"
+        return f"coalesce({converted}, IF({exact} % 1 = 0, try_cast({exact} AS {name}), NULL))"
     if isinstance(kind, DoubleType):
-        return F.when(F.abs(text.try_cast(kind)) < float("inf"), text.try_cast(kind))
+        return f"IF(abs({converted}) < double('inf'), {converted}, NULL)"
     if isinstance(kind, BooleanType):
-        return F.when(text.isin("true", "false"), text == "true")
-    return F.from_json(text, kind) if isinstance(kind, ArrayType) else text
+        return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"from_json({text}, '{name}')" if isinstance(kind, ArrayType) else text
