@@ -18,9 +18,8 @@ def brute_force(text):
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
     repeated = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(8)})
-    counts = len(words), sum(map(len, words)), len(
-        re.findall("[#*$%&|<>]", text)
-    ), len(lines) - len(set(lines)), repeated
+    symbols = re.findall("[#*$%&|<>]", text)
+    counts = len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), repeated
     return *counts, len(words) < 20 or 100 * repeated > 30 * len(words)
 
 
@@ -66,9 +65,9 @@ def test_no_rows_give_no_references(spark):
     assert quality.fit_references(frame(spark, "text string, lang string", [])) == {}
 
 
-def test_verdicts_agree_with_the_labels(spark, small):
-    labelled = jobs.quality_verdicts(spark, small).where("NOT base_failed").join(
-        jobs.read_labels(spark, small), "doc_id"
-    )
+def test_a_whole_table_agrees_with_brute_force_and_the_labels(spark, small):
+    verdicts, texts = jobs.quality_verdicts(spark, small), tuples(jobs.read_documents(spark, small), "doc_id", "text")
+    assert tuples(verdicts, "doc_id", *MEASURES) == [(doc_id, *brute_force(text or "")) for doc_id, text in texts]
+    labelled = verdicts.where("NOT base_failed").join(jobs.read_labels(spark, small), "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
