@@ -3,15 +3,18 @@
 The operators follow two rules. They aggregate a fact to the grain of a join before joining, so a hot
 key shrinks on the map side. Where every fact row must survive, they shape the join so that adaptive
 execution can split the hot partition. Spark picks broadcasts by size; one is forced only for a side
-whose rows have been limited or counted.
+whose rows have been limited or measured.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-MAX_BROADCAST_ROWS = 3_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+# What a row costs in a hash table beside its fields.
+_BYTES_PER_ENTRY = 32
 
 
 def lookup(
@@ -31,12 +34,15 @@ def lookup(
     return facts.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_few(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark rows of a few numbers for broadcast if a count shows that they fit; otherwise the join shuffles.
+def broadcast_if_few(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark rows for broadcast if their measured size in memory is within ``max_bytes``; otherwise the join shuffles.
 
-    The rows are read twice, so pass them stored.
+    A session that has turned broadcasts off gets none. The rows are read twice, so pass them stored.
     """
-    return F.broadcast(narrow_rows) if narrow_rows.count() <= max_rows else narrow_rows
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    row_bytes = " + ".join([f"{_BYTES_PER_ENTRY}L", *map(_bytes_of, rows.schema)])
+    return F.broadcast(rows) if (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= max_bytes else rows
 
 
 def spread(scanned: DataFrame, unique_key: str) -> DataFrame:
@@ -59,3 +65,9 @@ def keep_wide(distinct_rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     width = int(distinct_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return distinct_rows.repartition(width, *reversed(key))
+
+
+def _bytes_of(field: StructField) -> str:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length(`{field.name}`), 0)"
+    return "8" if isinstance(field.dataType, AtomicType) else f"8 + 4L * coalesce(length(to_json(`{field.name}`)), 0)"

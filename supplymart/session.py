@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 RECOMMENDED_SETTINGS = {
@@ -20,6 +22,17 @@ RECOMMENDED_SETTINGS = {
     # Streams never drop state, so it is kept on disk and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A period's orders filter the lines at their scan. By default Spark does so only for 10 MB of order ids.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "8g",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**24),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**24),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**27),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**27),
+    # The JVM and a Python worker each keep several copies of a batch outside the heap, and the default is 64 MB.
+    ARROW_BATCH_BYTES: str(2 << 20),
+    # JSON allows a key twice, and the last value counts. By default such a document cannot become a VARIANT.
+    REPEATED_JSON_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -36,3 +49,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def recommend(spark: SparkSession, setting: str) -> None:
+    """Give a session that was built elsewhere the recommended value of one setting, unless it has chosen its own."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, RECOMMENDED_SETTINGS[setting])
