@@ -48,6 +48,11 @@ def strings(array: pa.Array) -> list[str]:
     return array.to_numpy(zero_copy_only=False).tolist()
 
 
+def rows_as_lists(hashes: np.ndarray) -> pa.ListArray:
+    """Each row of a matrix of 64-bit hashes as a list of signed numbers, which is what Spark has."""
+    return pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * hashes.shape[1], hashes.ravel().view(np.int64))
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points, and the bounds of each text."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")

@@ -5,13 +5,14 @@ rarest shingle first, linked sets must share a shingle within short prefixes. Se
 pass or fail every filter together, so they are filtered as one group, and only the group pairs that pass are
 expanded and verified (Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins", 2012).
 
-Four things keep the work in proportion to the corpus, and none of them loses a link:
+Five things keep the work in proportion to the corpus, and none of them loses a link:
 
 - Documents with equal sets are represented by one of them.
 - A document whose prefix holds only shingles of its own is finished before the join.
 - Shingles that occur in exactly the same sets, such as those of a shared passage, become one weighted token.
 - Every group is first tried against one hub per token. After that, only pairs that would join two different
   classes are formed, so a large family of near copies is never paired with itself.
+- A pair's sets are fetched only if two small bitmaps leave it open.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.llm import shingles, tasks
+from supplymart.llm.distinct_sets import DistinctSets, with_classes
 from supplymart.operators.graphs import connected_components
 from supplymart.operators.shuffles import broadcast_if_few, lookup
 from supplymart.workspace import scratch_tables, store
@@ -44,15 +46,9 @@ def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, width: int
     without an id cannot be named in a link and are left out. Other columns are ignored; no rows give no rows.
     """
     with scratch_tables(docs.sparkSession, "similarity") as keep:
-        index = _PrefixIndex.build(docs, threshold, width, keep)
-        first = keep(connected_components(index.verify(index.hub_pairs())).toDF("set_id", "class_id"))
-        members = index.members.join(first, "set_id", "left").withColumn("class_id", F.nvl("class_id", "set_id"))
-        envoys = keep(members.groupBy("group_id", "shape", "class_id").agg(F.min("set_id").alias("set_id")))
-        bridges = keep(index.verify(index.pairs_across(envoys)).select("class_id", "other_class").toDF("a", "b"))
-        classes = lookup(index.documents, first, "set_id", "left").withColumn("class_id", F.nvl("class_id", "set_id"))
-        if not bridges.isEmpty():
-            merged = connected_components(bridges).toDF("class_id", "merged_id")
-            classes = lookup(classes, merged, "class_id", "left").withColumn("class_id", F.nvl("merged_id", "class_id"))
+        documents, index = index_corpus(docs, threshold, width, keep)
+        families, bridges = index.families_and_bridges()
+        classes = with_classes(documents, families, *([] if bridges.isEmpty() else [connected_components(bridges)]))
         return store(classes.selectExpr("doc_id", "n_shingles", "class_id AS component_id", "set_id", "n_rows"))
 
 
@@ -63,7 +59,7 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, width: int = SH
     function where the classes are enough, because a family of near copies has a link for each pair of them.
     """
     with scratch_tables(docs.sparkSession, "similarity") as keep:
-        index = _PrefixIndex.build(docs, threshold, width, keep)
+        _, index = index_corpus(docs, threshold, width, keep)
         links = index.verify(index.pairs_across(index.members.withColumn("class_id", F.col("set_id"))))
         return store(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity"))
 
@@ -75,8 +71,8 @@ def link_counts(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHIN
     and a link to it counts once for each of their documents. Odd rows are treated as in ``similarity_classes``.
     """
     with scratch_tables(docs.sparkSession, "similarity") as keep:
-        index = _PrefixIndex.build(docs, threshold, width, keep)
-        sets = keep(index.documents.groupBy("set_id").agg(F.count("*").alias("copies")))
+        documents, index = index_corpus(docs, threshold, width, keep)
+        sets = keep(documents.groupBy("set_id").agg(F.count("*").alias("copies")))
         shaped = sets.join(index.members, "set_id")
         totals = F.min("set_id").alias("set_id"), F.sum("copies").alias("n_docs")
         shapes = keep(shaped.groupBy("group_id", "shape").agg(*totals))
@@ -90,7 +86,7 @@ def link_counts(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHIN
         by_shape = shapes.selectExpr("shape", "set_id AS envoy").join(reached, "envoy")
         by_set = lookup(sets.join(index.members, "set_id", "left"), by_shape, "shape", "left")
         counted = by_set.selectExpr("set_id", "coalesce(n_reached, 0) + IF(reaches_own, 0, copies) - 1 AS n_links")
-        return store(lookup(index.documents, counted, "set_id").select("doc_id", "n_links"))
+        return store(lookup(documents, counted, "set_id").select("doc_id", "n_links"))
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -111,11 +107,21 @@ def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD, width: int
     return kept.select("row.*")
 
 
+def index_corpus(docs: DataFrame, threshold: float, width: int, keep: Callable) -> tuple[DataFrame, "PrefixIndex"]:
+    """Each document's set, and the index of the sets that are not so much their own that none can be similar enough."""
+    ratio, corpus = shingles.exact_ratio(threshold), DistinctSets.of(docs, width, shingles.SCREENED, keep)
+    shared = shingles.count_shared(corpus.texts, width, corpus.documents.agg(F.sum("n_screened")).first()[0] or 0)
+    most_in_common = F.expr("n_shingles - n_screened + coalesce(n_shared, 0)")
+    is_open = most_in_common * ratio.denominator >= F.col("n_shingles") * ratio.numerator
+    open_sets = corpus.fetch(corpus.sets.join(shared, "doc_id", "left").where(is_open).select("set_id"))
+    return corpus.documents, PrefixIndex.build(open_sets, ratio, keep)
+
+
 @dataclass(frozen=True)
-class _PrefixIndex:
+class PrefixIndex:
     """The tables of the join.
 
-    ``documents``  doc_id, n_shingles, n_rows, set_id
+    ``sketches``   set_id, size, parity
     ``sets``       set_id, size, tokens, prefix: the sets that may have a link
     ``members``    set_id, shape, group_id: a group is named after its first set. Sets of one ``shape`` differ only
                    in shingles of their own, so they link with the same sets.
@@ -124,26 +130,36 @@ class _PrefixIndex:
     """
 
     threshold: Fraction
-    documents: DataFrame
+    keep: Callable[[DataFrame], DataFrame]
+    sketches: DataFrame
     sets: DataFrame
     members: DataFrame
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, threshold: float, width: int, keep: Callable) -> "_PrefixIndex":
-        if not 0 < threshold <= 1 or width < 1:
-            raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
-        ratio = Fraction(threshold).limit_denominator(1_000_000)
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-        documents = keep(_name_sets(keep(_summarise(texts, width))))
-        open_sets = keep(_sets_to_join(texts, documents, ratio, width, keep))
-        sets = keep(_with_prefixes(open_sets, ratio, keep))
+    def build(cls, fetched: DataFrame, ratio: Fraction, keep: Callable[[DataFrame], DataFrame]) -> "PrefixIndex":
+        """Index the sets that ``DistinctSets.fetch`` gave."""
+        sets = keep(_with_prefixes(fetched, ratio, keep))
+        sketches = keep(sets.select("set_id", "size").join(fetched.select("set_id", "parity"), "set_id"))
         digest = "unhex(sha2(to_json(struct(size, {})), 256))".format
         keyed = sets.selectExpr("set_id", f"{digest('tokens')} AS shape", f"{digest('prefix')} AS group_key")
         leaders = keyed.groupBy("group_key").agg(F.min("set_id").alias("group_id"))
         members = keep(lookup(keyed, leaders, "group_key").drop("group_key"))
         groups = sets.join(members.where("set_id = group_id"), "set_id")
-        return cls(ratio, documents, sets, members, keep(groups.selectExpr("group_id", "size", "inline(prefix)")))
+        return cls(ratio, keep, sketches, sets, members, keep(groups.selectExpr("group_id", "size", "inline(prefix)")))
+
+    def families_and_bridges(self) -> tuple[DataFrame, DataFrame]:
+        """The ``class_id`` that hubs give each ``set_id``, and the links (``a``, ``b``) between those classes."""
+        families = self.keep(connected_components(self.verify(self.hub_pairs())).toDF("set_id", "class_id"))
+        shapes = with_classes(self.members, families).groupBy("group_id", "shape", "class_id")
+        envoys = self.keep(shapes.agg(F.min("set_id").alias("set_id")))
+        bridges = self.verify(self.pairs_across(envoys)).selectExpr("class_id AS a", "other_class AS b")
+        return families, self.keep(bridges)
+
+    def spanning_links(self) -> DataFrame:
+        """Pairs of sets (``a``, ``b``) that connect exactly what all the links together do."""
+        families, bridges = self.families_and_bridges()
+        return bridges.union(families)
 
     def hub_pairs(self) -> DataFrame:
         """Each set with its group's first, and each group with the farthest-reaching group of each of its tokens."""
@@ -173,6 +189,7 @@ class _PrefixIndex:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their ``similarity``."""
+        pairs = shingles.possible_links(pairs, self.sketches, self.threshold)
         for side in "ab":
             sets = self.sets.selectExpr(f"set_id AS {side}", f"size AS size_{side}", f"tokens AS tokens_{side}")
             pairs = lookup(pairs, sets, side)
@@ -183,39 +200,6 @@ class _PrefixIndex:
         return links.withColumn("similarity", F.col("common") / union).drop("tokens_a", "tokens_b")
 
 
-def _summarise(texts: DataFrame, width: int) -> DataFrame:
-    largest = F.max(F.struct("n_shingles", "digest", "n_screened")).alias("largest")
-    per_id = shingles.with_set_summary(texts, width).groupBy("doc_id").agg(largest, F.count("*").alias("n_rows"))
-    return per_id.select("doc_id", "largest.*", "n_rows")
-
-
-def _name_sets(summaries: DataFrame) -> DataFrame:
-    firsts = summaries.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*"))
-    copied = firsts.toDF("digest", "set_id", "copies").where("copies > 1").drop("copies")
-    return lookup(summaries, copied, "digest", "left").selectExpr(
-        "doc_id",
-        "coalesce(set_id, doc_id) AS set_id",
-        "n_shingles",
-        "n_screened",
-        "n_rows",
-        "IF(n_rows > 1, digest, NULL) AS chosen",
-    )
-
-
-def _sets_to_join(texts: DataFrame, documents: DataFrame, ratio: Fraction, width: int, keep: Callable) -> DataFrame:
-    """The shingles of each distinct set, unless so many are its own that no other set can be similar enough."""
-    shared = shingles.count_shared(texts, width, documents.agg(F.sum("n_screened")).first()[0] or 0)
-    most_in_common = F.expr("n_shingles - n_screened + coalesce(n_shared, 0)")
-    screened = documents.where("doc_id = set_id AND n_shingles > 0").join(shared, "doc_id", "left")
-    is_open = most_in_common * ratio.denominator >= F.col("n_shingles") * ratio.numerator
-    wanted = keep(screened.where(is_open).select("doc_id", "chosen"))
-    found = texts.join(broadcast_if_few(wanted), "doc_id")
-    if not wanted.where("chosen IS NOT NULL").isEmpty():
-        repeats = shingles.with_set_summary(found.where("chosen IS NOT NULL"), width).where("digest = chosen")
-        found = found.where("chosen IS NULL").union(repeats.select(*found.columns).dropDuplicates(["doc_id"]))
-    return shingles.with_shingles(found, width).selectExpr("doc_id AS set_id", "shingles")
-
-
 def _with_prefixes(sets: DataFrame, ratio: Fraction, keep: Callable) -> DataFrame:
     """Rewrite each set as its shared tokens, rarest first, and cut off its prefix."""
     held = sets.selectExpr("set_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")

@@ -1,11 +1,24 @@
-"""Each corpus operator over the ``documents`` table of a source folder, with its production settings."""
+"""Each corpus operator over its table in a source folder, with its production settings."""
 
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.llm import jaccard, language, licenses, mixing, packing, pii, quality, token_counts, token_ids, toxicity
+from supplymart.llm import (
+    jaccard,
+    language,
+    licenses,
+    minhash,
+    mixing,
+    packing,
+    pii,
+    quality,
+    token_counts,
+    token_ids,
+    toxicity,
+    whitening,
+)
 from supplymart.llm.pii_examples import starter_examples
 from supplymart.operators.shuffles import spread
 from supplymart.workspace import store
@@ -13,6 +26,9 @@ from supplymart.workspace import store
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
+# Embeddings are read as positive fixed-point numbers, whose sums do not depend on the order of the rows.
+FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 1024, 100_000
+
 LONG_FORM_CHARS = 8_000
 # Sources weigh the same within a language, so one large source cannot dominate it.
 RECIPE = mixing.Recipe(
@@ -89,6 +105,45 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound embedding's eight whitened coordinates, a row each, with figures to check the fit by."""
+    return whitening_report(spread(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id"))
+
+
+def word_pair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of texts that share four fifths of their word pairs, and whether it is the one kept."""
+    return minhash.duplicate_classes(read_documents(spark, data_dir), threshold=0.8, width=2)
+
+
+def whitening_report(embeddings: DataFrame) -> DataFrame:
+    """Whiten each ``embedding`` in fixed point, and give one row per ``vec_id`` and ``component``.
+
+    ``deviation`` is the squared distance from the mean times the square of ``n``, the number of vectors; it is exact,
+    or null if it exceeds a long. Vectors that ``whitening.fit`` leaves out, or that fixed point cannot hold, give no
+    rows. Repeated and null ids stay as they are, other columns are ignored, and no rows give no rows.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        scaled = entry.cast("double") * FIXED_POINT_SCALE
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + FIXED_POINT_OFFSET)
+
+    vectors = store(embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("embedding")))
+    model = whitening.fit(vectors)
+    n, sums = F.lit(model.count).cast("bigint"), F.lit(list(map(str, model.sums))).try_cast("array<bigint>")
+    offsets = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(offsets, n * 0, lambda so_far, offset: F.try_add(so_far, F.try_multiply(offset, offset)))
+    whitened = store(whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def sized_for_mixing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place in the mixing tree, and its length in training tokens."""
     path = token_ids.tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)

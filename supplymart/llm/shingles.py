@@ -1,7 +1,9 @@
-"""Word shingles as 64-bit hashes, and an exact screen for documents that cannot have a near copy."""
+"""Word shingles as 64-bit hashes, and exact screens for documents and pairs that cannot be near copies."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,35 +13,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.llm import arrays, tasks
+from supplymart.operators.shuffles import lookup
 
 MIN_BUCKETS = 256
 SHINGLES_PER_BUCKET = 1_000_000
 # A key that counts as shared in whichever bucket it lands.
 SHARED_KEY = 0
+PARITY_WORDS = 16
+
+
+class Sketch(NamedTuple):
+    """Columns that are computed from the hashes and bounds of ``shingle_sets``, and their schema."""
+
+    compute: Callable[[np.ndarray, np.ndarray], dict]
+    schema: str
+
+
+# How many of a set's shingles ``count_shared`` follows.
+SCREENED = Sketch(lambda hashes, bounds: {"n_screened": arrays.totals(_is_screened(hashes), bounds)}, "n_screened long")
+
+
+def exact_ratio(threshold: float) -> Fraction:
+    """A similarity threshold as a fraction, so that sets exactly at it link."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
 
 
 def with_shingles(docs: DataFrame, width: int) -> DataFrame:
-    """Add each text's set of ``shingles``."""
+    """Add each text's set of ``shingles`` and its ``parity`` bitmap."""
 
     def compute(texts: pa.Array) -> dict:
         hashes, bounds = shingle_sets(texts, width)
-        return {"shingles": pa.ListArray.from_arrays(bounds, hashes.view(np.int64))}
+        return {
+            "shingles": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
+            "parity": arrays.rows_as_lists(parities(hashes, bounds)),
+        }
 
-    return tasks.annotate(docs, compute, "shingles array<bigint>")
+    return tasks.annotate(docs, compute, "shingles array<bigint>, parity array<bigint>")
 
 
-def with_set_summary(docs: DataFrame, width: int) -> DataFrame:
-    """Add ``n_shingles``, a 128-bit ``digest`` of the set, and ``n_screened``, how many of them the screen follows."""
+def with_set_summary(docs: DataFrame, width: int, sketch: Sketch = SCREENED) -> DataFrame:
+    """Add ``n_shingles``, a 128-bit ``digest`` of the set, and the columns of ``sketch``."""
 
     def compute(texts: pa.Array) -> dict:
         hashes, bounds = shingle_sets(texts, width)
-        return {
-            "n_shingles": np.diff(bounds),
-            "digest": [xxhash.xxh3_128_digest(part.tobytes()) for part in np.split(hashes, bounds[1:-1])],
-            "n_screened": arrays.totals(_is_screened(hashes), bounds),
-        }
+        digests = [xxhash.xxh3_128_digest(part.tobytes()) for part in np.split(hashes, bounds[1:-1])]
+        return {"n_shingles": np.diff(bounds), "digest": digests, **sketch.compute(hashes, bounds)}
+
+    return tasks.annotate(docs, compute, f"n_shingles bigint, digest binary, {sketch.schema}")
+
 
-    return tasks.annotate(docs, compute, "n_shingles bigint, digest binary, n_screened bigint")
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set a row of ``PARITY_WORDS`` words, in which each of its shingles has flipped one bit."""
+    n_bits = 64 * PARITY_WORDS
+    flips = arrays.histograms(arrays.owners_of(bounds), (hashes % n_bits).astype(np.int64), len(bounds) - 1, n_bits)
+    return np.packbits(flips % 2 == 1, axis=1).view(np.uint64)
+
+
+def possible_links(pairs: DataFrame, sketches: DataFrame, ratio: Fraction) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that the ``size`` and ``parity`` of each ``set_id`` in ``sketches`` cannot rule out.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits, and as their sizes do (Sandes et al.,
+    "Bitmap Filter", 2020). So no link is lost.
+    """
+    sketched = pairs
+    for side in "ab":
+        own = sketches.selectExpr(f"set_id AS {side}", f"size AS size_{side}", f"parity AS parity_{side}")
+        sketched = lookup(sketched, own, side)
+    bits = " + ".join(f"bit_count(parity_a[{word}] ^ parity_b[{word}])" for word in range(PARITY_WORDS))
+    differing, together = F.expr(f"greatest({bits}, abs(size_a - size_b))"), F.expr("size_a + size_b")
+    is_open = differing * (ratio.denominator + ratio.numerator) <= together * (ratio.denominator - ratio.numerator)
+    return sketched.where(is_open).select(*pairs.columns)
 
 
 def count_shared(docs: DataFrame, width: int, total_screened: int) -> DataFrame:

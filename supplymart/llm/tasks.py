@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from supplymart import session
 from supplymart.sources import files
 from supplymart.workspace import new_folder
 
 # Working arrays take some tens of bytes for each byte of text, so this sets a worker's memory.
 SLICE_BYTES = 2 << 20
 SLICES_PER_TALLY = 12
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: WeakSet = WeakSet()
 _shipping = Lock()
@@ -97,13 +97,8 @@ def release_memory() -> None:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Set a session up for tasks that read texts in Python.
-
-    By default an Arrow batch may hold 64 MB, and the JVM and the worker each keep several copies of it outside the
-    heap. Unless the session names a limit of its own, this sets a smaller one.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    """Set a session up for tasks that read texts or vectors in Python."""
+    session.recommend(spark, session.ARROW_BATCH_BYTES)
     _ship_package(spark)
 
 

@@ -1,12 +1,17 @@
 """Small corpora, and the odd rows that every operator must survive."""
 
 import random
+import re
+import string
 from collections.abc import Callable, Iterable
+from itertools import combinations
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from supplymart import crosscheck
+from tests.support import assert_rows, frame
 
 ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00", "😀 किराना 漢字 é İß", "one two\nthree", "one two\nthree"]
 
@@ -42,3 +47,47 @@ def assert_annotates_odd_rows(spark: SparkSession, operator: Callable[[DataFrame
     assert annotated["a.b"].to_pylist() == annotated["row"].to_pylist() == ["theirs"] * len(rows)
     assert len({repr(row) for row in annotated.select(["text", *results]).to_pylist()}) == 2
     assert operator(plain.limit(0)).collect() == []
+
+
+def shingle_set(text, width):
+    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))
+
+
+def brute_force_links(texts, percent, width):
+    """Each text's set size and class, and the links between different sets."""
+    sets = [shingle_set(text, width) for text in texts]
+    classes, links = list(range(len(sets))), []
+    for (a, first), (b, second) in combinations(enumerate(sets), 2):
+        if first and 100 * len(first & second) >= percent * len(first | second):
+            low, high = sorted((classes[a], classes[b]))
+            classes = [low if member == high else member for member in classes]
+            if (sets.index(first), sets.index(second)) == (a, b):
+                links.append((a, b, len(first & second) / len(first | second)))
+    return [(n, len(sets[n]), classes[n]) for n in range(len(sets))], links
+
+
+def near_copies() -> list[str | None]:
+    """Copies of copies with growing edits, so that links form chains, and a notice that a third of them share."""
+    chance, texts = random.Random(5), []
+    for family in range(12):
+        members = [prose(family, chance.choice([3, 8, 30, 90, 200])).split()]
+        for _ in range(chance.choice([1, 5, 40])):
+            words = list(chance.choice(members))
+            for _ in range(chance.randint(0, 3)):
+                at = chance.randrange(len(words) + 1)
+                words[at : at + chance.randint(0, 2)] = chance.choices("ab", k=chance.randint(0, 2))
+            members.append(words)
+        texts += [
+            " ".join(words) + " all shops close at noon on public holidays" * (chance.random() < 0.33)
+            for words in members
+        ]
+    texts += [*ODD_TEXTS, "ONE\ttwo  three", "É", "é"]
+    return chance.sample(texts, len(texts))
+
+
+def agrees_with_sql(spark: SparkSession, job: Callable, data_dir: str) -> None:
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    assert_rows(job(spark, data_dir), connection.sql(crosscheck.sql_for(job)).fetchall())

@@ -1,66 +1,35 @@
 import random
-import re
-import string
-from functools import partial
-from itertools import combinations
 
-import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from supplymart import crosscheck
-from supplymart.llm import jaccard, jobs
+from supplymart.llm import jaccard, jobs, shingles
 from supplymart.workspace import store
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.support import (
+    agrees_with_sql,
+    brute_force_links,
+    documents,
+    near_copies,
+    prose,
+    shingle_set,
+    with_clashes,
+)
 from tests.support import assert_rows, frame, settings, tuples
 
 
-def shingle_set(text, width):
-    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))
-
-
-def brute_force(texts, percent, width):
-    sets = [shingle_set(text, width) for text in texts]
-    classes, links = list(range(len(sets))), []
-    for (a, first), (b, second) in combinations(enumerate(sets), 2):
-        if first and 100 * len(first & second) >= percent * len(first | second):
-            low, high = sorted((classes[a], classes[b]))
-            classes = [low if member == high else member for member in classes]
-            if (sets.index(first), sets.index(second)) == (a, b):
-                links.append((a, b, len(first & second) / len(first | second)))
-    return [(n, len(sets[n]), classes[n]) for n in range(len(sets))], links
-
-
 @pytest.fixture(scope="module")
 def families():
-    """Copies of copies with growing edits, so that links form chains, and a notice that a third of them share."""
-    chance, texts = random.Random(5), []
-    for family in range(12):
-        members = [prose(family, chance.choice([3, 8, 30, 90, 200])).split()]
-        for _ in range(chance.choice([1, 5, 40])):
-            words = list(chance.choice(members))
-            for _ in range(chance.randint(0, 3)):
-                at = chance.randrange(len(words) + 1)
-                words[at : at + chance.randint(0, 2)] = chance.choices("ab", k=chance.randint(0, 2))
-            members.append(words)
-        texts += [
-            " ".join(words) + " all shops close at noon on public holidays" * (chance.random() < 0.33)
-            for words in members
-        ]
-    texts += [*ODD_TEXTS, "ONE\ttwo  three", "É", "é"]
-    return chance.sample(texts, len(texts))
+    return near_copies()
 
 
 def test_classes_equal_brute_force(spark, families):
     classes = jaccard.similarity_classes(documents(spark, families).repartition(3))
-    assert tuples(classes, "doc_id", "n_shingles", "component_id") == brute_force(families, 75, 5)[0]
+    assert tuples(classes, "doc_id", "n_shingles", "component_id") == brute_force_links(families, 75, 5)[0]
 
 
-def test_pairs_equal_brute_force_at_other_settings_and_without_broadcasts(spark, families, monkeypatch):
-    monkeypatch.setattr(jaccard, "broadcast_if_few", partial(jaccard.broadcast_if_few, max_rows=0))
+def test_pairs_equal_brute_force_at_other_settings_and_without_broadcasts(spark, families):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_rows(jaccard.similar_pairs(documents(spark, families), 0.6, 2), brute_force(families, 60, 2)[1])
+        assert_rows(jaccard.similar_pairs(documents(spark, families), 0.6, 2), brute_force_links(families, 60, 2)[1])
 
 
 def test_link_counts_equal_brute_force(spark, families):
@@ -87,11 +56,21 @@ def test_the_threshold_itself_links_also_in_very_long_texts(spark):
 def test_a_large_family_is_not_paired_with_itself(spark):
     base = prose("base", 300).split()
     texts = [" ".join([*base[: n % 300], f"own{n}", *base[n % 300 + 1 :]]) for n in range(900)]
-    index = jaccard._PrefixIndex.build(documents(spark, texts), 0.75, 5, store)
+    _, index = jaccard.index_corpus(documents(spark, texts), 0.75, 5, store)
     assert index.members.select("group_id").distinct().count() <= 300
     assert 899 <= index.verify(index.hub_pairs()).count() < 20 * len(texts)
 
 
+def test_most_pairs_of_a_family_under_the_threshold_are_ruled_out_before_their_sets_are_fetched(spark):
+    base, chance = prose("template", 300).split(), random.Random(9)
+    slots = [chance.sample(range(300), 6) for _ in range(300)]
+    texts = [" ".join(f"own{n}" if at in own else word for at, word in enumerate(base)) for n, own in enumerate(slots)]
+    _, index = jaccard.index_corpus(documents(spark, texts), 0.75, 5, store)
+    pairs = store(index.pairs_across(index.members.withColumn("class_id", F.col("set_id"))))
+    fetched = shingles.possible_links(pairs, index.sketches, index.threshold).count()
+    assert 0 < len(brute_force_links(texts, 75, 5)[1]) == index.verify(pairs).count() <= fetched < pairs.count() / 4
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     text, other = prose(1, 50), prose(2, 60)
     rows = [(5, text), (5, text), (7, text), (8, "short"), (8, other), (9, other), (None, text), (1, None), (2, None)]
@@ -113,7 +92,4 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_a_whole_table_agrees_with_sql(spark, small):
-    connection = duckdb.connect()
-    connection.sql(f"CREATE VIEW documents AS FROM '{small}/documents.parquet'")
-    expected = connection.sql(crosscheck.sql_for(jobs.near_duplicate_classes)).fetchall()
-    assert_rows(jobs.near_duplicate_classes(spark, small), expected)
+    agrees_with_sql(spark, jobs.near_duplicate_classes, small)
