@@ -4,6 +4,7 @@ Both finish in a number of passes that grows with the logarithm of the longest p
 every pass so that a lost executor repeats only that one.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -27,9 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until
     every component is a star around its lowest node.
     """
-    edges = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = checkpoint(edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    # The more of the graph a task sees, the fewer passes are needed, so tasks are as full as their limit allows.
+    n_tasks = max(1, math.ceil(edges.count() / MAX_LINKS_PER_TASK))
     while True:
-        edges = checkpoint(_collapse_locally(edges.distinct()))
+        edges = checkpoint(_collapse_locally(edges.distinct().coalesce(n_tasks)))
         if _is_star_forest(edges):
             return edges.distinct().toDF("node", "component")
         edges = _small_star(_large_star(edges))
