@@ -156,11 +156,6 @@ class PrefixIndex:
         bridges = self.verify(self.pairs_across(envoys)).selectExpr("class_id AS a", "other_class AS b")
         return families, self.keep(bridges)
 
-    def spanning_links(self) -> DataFrame:
-        """Pairs of sets (``a``, ``b``) that connect exactly what all the links together do."""
-        families, bridges = self.families_and_bridges()
-        return bridges.union(families)
-
     def hub_pairs(self) -> DataFrame:
         """Each set with its group's first, and each group with the farthest-reaching group of each of its tokens."""
         hub = F.struct(*[F.col(name).alias(f"other_{name}") for name in ("group_id", "size", "reach")])

@@ -8,7 +8,8 @@ Sets that share a bucket are candidates, but a bucket is never paired with itsel
 
 1. Each set is tried against one hub, the most central set of most of its buckets. That joins nearly every family.
 2. In a bucket that still holds several classes, the few sets outside the largest are tried against all the others.
-3. A bucket with too many such outsiders, as a shared passage causes, hands its sets to the exact prefix join.
+3. A bucket with too many such outsiders, as a shared passage causes, is split by its sets' rarest shingles. That
+   loses no link, and leaves apart the sets that have only the passage in common.
 """
 
 from collections.abc import Callable
@@ -17,10 +18,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.llm import arrays, jaccard, shingles
+from supplymart.llm import arrays, jaccard, prefixes, shingles
 from supplymart.llm.distinct_sets import DistinctSets, with_classes
 from supplymart.operators.graphs import connected_components
 from supplymart.operators.shuffles import lookup
@@ -90,11 +91,11 @@ def duplicate_classes(
 
         unsettled = keep(_mixed_buckets(with_classes(entries.select("bucket", "set_id"), families)))
         is_crowded = F.col("n_outsiders") > max_outsiders
-        links = _confirm(_outsider_pairs(unsettled.where(~is_crowded)), corpus, ratio)
+        pairs = _outsider_pairs(unsettled.where(~is_crowded))
         if not unsettled.where(is_crowded).isEmpty():
-            crowd = corpus.fetch(unsettled.where(is_crowded).select("set_id").distinct())
-            links = links.union(jaccard.PrefixIndex.build(crowd, ratio, keep).spanning_links())
+            pairs = pairs.union(_pairs_in_crowds(unsettled.where(is_crowded), corpus, families, ratio))
 
+        links = _confirm(pairs.distinct(), corpus, ratio)
         classes = with_classes(corpus.documents, connected_components(links.union(families)))
         return store(classes.selectExpr("doc_id", "n_shingles", "class_id AS component_id", "doc_id = class_id AS kept"))
 
@@ -141,16 +142,32 @@ def _mixed_buckets(entries: DataFrame) -> DataFrame:
     return lookup(entries, mixed.where("n_outsiders > 0"), "bucket")
 
 
-def _outsider_pairs(entries: DataFrame) -> DataFrame:
-    outsiders = entries.where("class_id <> main_class").selectExpr("bucket", "set_id AS other", "class_id AS its_class")
-    across = lookup(entries, outsiders, "bucket").where("class_id <> its_class")
-    return across.selectExpr("least(set_id, other) AS a", "greatest(set_id, other) AS b").distinct()
+def _outsider_pairs(entries: DataFrame, condition: Column | str = "true") -> DataFrame:
+    """Each outsider with the sets of other classes in its bucket. Their columns end in ``_a`` and ``_b``."""
+    ones, others = (
+        side.select("bucket", *(F.col(name).alias(name + suffix) for name in side.drop("bucket").columns))
+        for side, suffix in ((entries, "_a"), (entries.where("class_id <> main_class"), "_b"))
+    )
+    is_once = F.expr("class_id_a = main_class_a OR class_id_a < class_id_b")
+    across = lookup(ones, others, "bucket").where(is_once).where(condition)
+    return across.selectExpr("least(set_id_a, set_id_b) AS a", "greatest(set_id_a, set_id_b) AS b")
+
+
+def _pairs_in_crowds(entries: DataFrame, corpus: DistinctSets, families: DataFrame, ratio: Fraction) -> DataFrame:
+    """The join tests positions and bitmaps as it goes, so that little but the links ever leaves it."""
+    rarest = prefixes.shared_prefixes(corpus.fetch(entries.select("set_id").distinct()), ratio)
+    mixed = _mixed_buckets(with_classes(corpus.keep(rarest).withColumnRenamed("shingle", "bucket"), families))
+    within_reach = F.expr("size_a <= reach_b AND size_b <= reach_a")
+    return _outsider_pairs(mixed.join(_sketches(corpus), "set_id"), within_reach & shingles.may_link(ratio))
+
+
+def _sketches(corpus: DistinctSets) -> DataFrame:
+    return corpus.sets.selectExpr("set_id", "n_shingles AS size", "parity")
 
 
 def _confirm(pairs: DataFrame, corpus: DistinctSets, ratio: Fraction) -> DataFrame:
     """The pairs (``a``, ``b``) that link. Sets are fetched only for those that their parity bitmaps leave open."""
-    sketches = corpus.sets.selectExpr("set_id", "n_shingles AS size", "parity")
-    pairs = corpus.keep(shingles.possible_links(pairs, sketches, ratio))
+    pairs = corpus.keep(shingles.possible_links(pairs, _sketches(corpus), ratio))
     if pairs.isEmpty():
         return pairs
     sets = corpus.fetch(pairs.selectExpr("explode(array(a, b)) AS set_id").distinct())

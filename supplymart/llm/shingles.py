@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.llm import arrays, tasks
@@ -71,20 +71,24 @@ def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(flips % 2 == 1, axis=1).view(np.uint64)
 
 
-def possible_links(pairs: DataFrame, sketches: DataFrame, ratio: Fraction) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) that the ``size`` and ``parity`` of each ``set_id`` in ``sketches`` cannot rule out.
+def may_link(ratio: Fraction) -> Column:
+    """False for two sets that their ``size_a``, ``size_b``, ``parity_a`` and ``parity_b`` show not to link.
 
     Two sets differ in at least as many shingles as their bitmaps do in bits, and as their sizes do (Sandes et al.,
     "Bitmap Filter", 2020). So no link is lost.
     """
+    bits = " + ".join(f"bit_count(parity_a[{word}] ^ parity_b[{word}])" for word in range(PARITY_WORDS))
+    differing, together = F.expr(f"greatest({bits}, abs(size_a - size_b))"), F.expr("size_a + size_b")
+    return differing * (ratio.denominator + ratio.numerator) <= together * (ratio.denominator - ratio.numerator)
+
+
+def possible_links(pairs: DataFrame, sketches: DataFrame, ratio: Fraction) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that ``may_link`` by the ``size`` and ``parity`` of each set in ``sketches``."""
     sketched = pairs
     for side in "ab":
         own = sketches.selectExpr(f"set_id AS {side}", f"size AS size_{side}", f"parity AS parity_{side}")
         sketched = lookup(sketched, own, side)
-    bits = " + ".join(f"bit_count(parity_a[{word}] ^ parity_b[{word}])" for word in range(PARITY_WORDS))
-    differing, together = F.expr(f"greatest({bits}, abs(size_a - size_b))"), F.expr("size_a + size_b")
-    is_open = differing * (ratio.denominator + ratio.numerator) <= together * (ratio.denominator - ratio.numerator)
-    return sketched.where(is_open).select(*pairs.columns)
+    return sketched.where(may_link(ratio)).select(*pairs.columns)
 
 
 def count_shared(docs: DataFrame, width: int, total_screened: int) -> DataFrame:

@@ -1,9 +1,10 @@
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from supplymart.llm import arrays, jaccard, jobs, minhash
+from supplymart.llm import arrays, jobs, minhash
 from tests.llm.support import agrees_with_sql, brute_force_links, documents, near_copies, prose, with_clashes
 from tests.support import frame, settings, tuples
 
@@ -48,11 +49,21 @@ def test_a_large_family_is_joined_by_banding_alone_with_one_pair_a_member(spark,
     texts = [" ".join([*base[: n % 300], f"own{n}", *base[n % 300 + 1 :]]) for n in range(900)]
     texts += [prose("copied", 40)] * 900 + [prose(n, 40) for n in range(900)]
     monkeypatch.setattr(minhash, "_confirm", lambda pairs, *rest: tried.append(pairs.count()) or confirm(pairs, *rest))
-    monkeypatch.delattr(jaccard, "PrefixIndex")
+    monkeypatch.delattr(minhash, "_pairs_in_crowds")
     sizes = Counter(tuples(minhash.duplicate_classes(documents(spark, texts), 0.8, 2), "component_id"))
     assert sizes.most_common(3) == [((0,), 900), ((900,), 900), ((1800,), 1)] and sum(tried) < 950
 
 
+def test_a_family_that_straddles_the_threshold_and_a_shared_passage_equal_brute_force(spark):
+    chance, base, passage = random.Random(7), prose("base", 120).split(), prose("passage", 60)
+    slots = [chance.sample(range(120), chance.randint(3, 6)) for _ in range(400)]
+    texts = [" ".join(f"own{n}" if at in own else word for at, word in enumerate(base)) for n, own in enumerate(slots)]
+    texts += [f"{prose(n, chance.randint(6, 40))} {passage}" for n in range(400)]
+    expected = brute_force_links(texts, 80, 2)[0]
+    assert 100 < len({component for _, _, component in expected}) < 700
+    assert tuples(minhash.duplicate_classes(documents(spark, texts), 0.8, 2).drop("kept")) == expected
+
+
 def test_odd_rows(spark):
     text, other = prose(1, 50), prose(2, 60)
     rows = [(5, text), (5, text), (7, text), (8, "short"), (8, other), (9, f"{other} more"), (None, text), (1, None)]
