@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions import times
 from supplymart.functions.numbers import paise_to_rupees
-from supplymart.operators.envelopes import open_envelopes, typed_fields
+from supplymart.operators.envelopes import ALL_FIELDS, open_envelopes, typed_fields
 from supplymart.operators.graphs import follow_chains
 from supplymart.operators.presentation import LIST_SEPARATOR
 from supplymart.operators.shuffles import lookup, spread
@@ -21,7 +21,7 @@ from supplymart.workspace import checkpoint
 INVOICE_KEYS = ("invoices", "results", "data")
 CARRIER_KEYS = ("carriers", "results", "data")
 
-# Amounts are in paise. Dates are read as text, because Spark's JSON reader would accept a bare year as one.
+# Amounts are in paise. Dates are read as text, because a cast would accept a bare year as one.
 INVOICE_RECORD = """struct<
     invoice_id string, carrier_id string, carrier_name string, warehouse_code string, route_code string,
     invoice_date string, service_date string, status string, amount bigint, currency string,
@@ -54,12 +54,12 @@ def arrival_order() -> Column:
 
 
 def open_invoice_pages(bodies: DataFrame, record_type: str = INVOICE_RECORD) -> DataFrame:
-    """Add ``readable``, ``records`` and ``next_cursor`` to rows that have a ``body``."""
-    return open_envelopes(bodies, "body", record_type, INVOICE_KEYS, ["next_cursor"])
+    """Add ``readable``, ``records``, ``fields`` and ``next_cursor`` to rows that have a ``body``."""
+    return open_envelopes(bodies, record_type, INVOICE_KEYS, ["next_cursor"])
 
 
 def invoice_pages(responses: DataFrame, record_type: str = INVOICE_RECORD) -> DataFrame:
-    """The invoice responses that succeeded, opened. With ``record_type="string"`` records stay raw JSON."""
+    """The invoice responses that succeeded, opened."""
     answered = responses.where("endpoint = 'freight_invoices' AND http_status = 200")
     return open_invoice_pages(spread(answered, "response_id"), record_type)
 
@@ -99,12 +99,10 @@ def latest_invoices(records: DataFrame, *columns: str) -> DataFrame:
 def carriers(responses: DataFrame) -> DataFrame:
     """The carrier dimension: each carrier as it was last listed, and how often it was listed."""
     answered = responses.where("endpoint = 'carriers' AND http_status = 200")
-    body = F.col("body")
-    enveloped = F.when(body.rlike(r"^\s*\["), F.concat(F.lit('{"carriers":'), body, F.lit("}"))).otherwise(body)
     regions = F.array_join("regions", LIST_SEPARATOR).alias("regions")
     details = F.struct("name", "mode", "reefer_capable", "sla_hours", regions)
     return (
-        open_envelopes(answered, enveloped, CARRIER_RECORD, CARRIER_KEYS)
+        open_envelopes(answered, CARRIER_RECORD, CARRIER_KEYS, bare=True)
         .selectExpr("fetched_at", "response_id", "posexplode_outer(records) AS (position, record)")
         .select("*", *typed_fields("record", CARRIER_RECORD))
         .where("carrier_id IS NOT NULL")
@@ -116,13 +114,10 @@ def carriers(responses: DataFrame) -> DataFrame:
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Every top-level envelope and record field that the feed has sent, how often and between which times."""
-    envelope_then_records = F.array_prepend("records", F.col("body"))
-    pages = invoice_pages(responses, record_type="string").where("readable")
-    objects = pages.select("fetched_at", F.posexplode(envelope_then_records))
+    pages = invoice_pages(responses, ALL_FIELDS)
+    objects = pages.selectExpr("fetched_at", "posexplode_outer(array_prepend(records, fields))")
     fields = objects.selectExpr(
-        "IF(pos = 0, 'envelope', 'record') AS level",
-        "explode(from_json(col, 'map<string, string>')) AS (field, value)",
-        "fetched_at",
+        "IF(pos = 0, 'envelope', 'record') AS level", "explode(col) AS (field, value)", "fetched_at"
     )
     return fields.groupBy("level", "field").agg(
         F.expr("count(*) AS occurrences"),

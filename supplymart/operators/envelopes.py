@@ -1,7 +1,7 @@
 """Opening JSON envelopes whose records may sit under any of several keys.
 
-Spark's JSON reader gives up on a whole document for one value of the wrong type, but it can read any value as
-text. So everything is read as text, level by level, and each field is then converted on its own.
+A body is parsed once, into a VARIANT, which keeps every value with the type that it came in. Taking a typed value out
+of that gives null just where the type does not fit, so one odd field or record spoils nothing else.
 """
 
 from collections.abc import Sequence
@@ -10,31 +10,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, IntegralType, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_rejected"}
+from supplymart import session
+
+# Every top-level field of an object as text; JSON's null is null.
+ALL_FIELDS = "map<string, string>"
 
 
 def open_envelopes(
-    rows: DataFrame, body: Column | str, record_type: str, record_keys: Sequence[str], text_keys: Sequence[str] = ()
+    rows: DataFrame, record_type: str, record_keys: Sequence[str], text_keys: Sequence[str] = (), bare: bool = False
 ) -> DataFrame:
-    """Add ``readable``, ``records`` and the envelope's ``text_keys`` to rows that hold a JSON ``body``.
+    """Add ``readable``, ``records``, the envelope's ``fields`` and its ``text_keys`` to rows with a JSON ``body``.
 
-    ``readable`` says whether the body is exactly one valid JSON object. ``records`` is its first non-empty
-    array among ``record_keys``, and is empty for an unreadable body. Each record has the fields of ``record_type``
-    as text, for ``typed_fields``. Of a repeated key the last value counts. With ``record_type="string"`` records
-    stay JSON text.
+    ``readable`` says whether the body is exactly one valid JSON object. ``records`` is its first non-empty array among
+    ``record_keys`` or, if ``bare``, a body that is an array itself; otherwise it is empty. ``record_type`` is
+    ``ALL_FIELDS`` or a struct, whose fields ``typed_fields`` then gives. Of a repeated key the last value counts.
     """
-    page_type = ", ".join(f"{key}: string" for key in (*record_keys, *text_keys))
-    # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
-    wrapped = F.concat(F.lit('{"_page":'), body, F.lit(',"_whole":true}'))
-    parsed = F.from_json(wrapped, f"_page struct<{page_type}>, _whole boolean, _rejected string", _STRICT)
-    readable = F.expr("_rejected IS NULL AND _whole IS TRUE AND _page IS NOT NULL")
-    chosen = F.when(readable, F.coalesce(*(_filled_array(body, key) for key in record_keys)))
-    # Going through a generator parses each body once, however many filters and columns use the result.
-    return rows.select("*", F.inline(F.array(parsed))).select(
+    session.recommend(rows.sparkSession, session.REPEATED_JSON_KEYS)
+    records = f"array<{_as_sent(DataType.fromDDL(record_type))}>"
+    envelope = ", ".join([*(f"{key}: {records}" for key in record_keys), *(f"{key}: string" for key in text_keys)])
+    # The parser ignores whatever follows the first value. Such text cannot leave the body's own hash in second place.
+    sealed = rows.withColumn("_seal", F.xxhash64("body"))
+    parsed = _once(sealed, "_parsed", "try_parse_json(concat('[', body, ',', _seal, ']'))")
+    body_as = "IF(try_variant_get(_parsed, '$[1]', 'bigint') = _seal, try_variant_get(_parsed, '$[0]', '{}'), NULL)"
+    arrays = [*(f"_envelope.{key}" for key in record_keys), *([body_as.format(records)] if bare else [])]
+    filled = " ".join(f"WHEN array_size({array}) > 0 THEN {array}" for array in arrays)
+    return _once(parsed, "_envelope", body_as.format(f"struct<{envelope}>")).selectExpr(
         *rows.columns,
-        readable.alias("readable"),
-        F.coalesce(_records(chosen, DataType.fromDDL(record_type)), F.array()).alias("records"),
-        *(F.when(readable, F.col("_page")[key]).alias(key) for key in text_keys),
+        "_envelope IS NOT NULL AS readable",
+        f"CASE {filled} ELSE array() END AS records",
+        f"{body_as.format(ALL_FIELDS)} AS fields",
+        *(f"_envelope.{key}" for key in text_keys),
     )
 
 
@@ -48,24 +53,17 @@ def typed_fields(record: str, record_type: str) -> list[Column]:
     return [F.expr(f"{_typed(f'{record}.{field.name}', field.dataType)} AS {field.name}") for field in fields]
 
 
-def _filled_array(body: Column | str, key: str) -> Column:
-    """The text of the envelope's value under ``key``, if that is an array with something in it."""
-    value = F.col("_page")[key]
-    # A text that looks like an array is read just like one. Only the body shows that it stood in quotes.
-    in_quotes = F.to_json(F.array(value)).substr(F.lit(2), F.length(value))
-    is_quoted = F.contains(body, F.lit('"[')) & F.contains(body, in_quotes)
-    return F.when(value.startswith("[") & ~value.rlike(r"\A\[\s*\]") & ~is_quoted, value)
+def _once(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a column through a generator, so that it is computed once however many filters and columns use it."""
+    return rows.selectExpr("*", f"explode_outer(array({sql})) AS {name}")
 
 
-def _records(array_text: Column, record_type: DataType) -> Column:
-    elements = F.from_json(array_text, "array<string>")
+def _as_sent(record_type: DataType) -> str:
+    """Plain fields are taken as text, because a cast from VARIANT would cut 1250.9 to 1250 and read true as 1."""
     if not isinstance(record_type, StructType):
-        return elements
-    as_text = f"struct<{', '.join(f'{name}: string' for name in record_type.names)}>"
-    # An array that holds only objects can be read in one go, with the same result.
-    return F.coalesce(
-        F.from_json(array_text, f"array<{as_text}>"), F.transform(elements, lambda it: F.from_json(it, as_text))
-    )
+        return record_type.simpleString()
+    fields = (it.simpleString() if isinstance(it.dataType, ArrayType) else f"{it.name}:string" for it in record_type)
+    return f"struct<{', '.join(fields)}>"
 
 
 def _typed(text: str, kind: DataType) -> str:
@@ -76,6 +74,4 @@ def _typed(text: str, kind: DataType) -> str:
         return f"coalesce({converted}, IF({exact} % 1 = 0, try_cast({exact} AS {name}), NULL))"
     if isinstance(kind, DoubleType):
         return f"IF(abs({converted}) < double('inf'), {converted}, NULL)"
-    if isinstance(kind, BooleanType):
-        return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    return f"from_json({text}, '{name}')" if isinstance(kind, ArrayType) else text
+    return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END" if isinstance(kind, BooleanType) else text

@@ -4,9 +4,10 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
+from supplymart import session
 from supplymart.operators import billing
 from supplymart.periods import history
-from tests.support import source, tuples
+from tests.support import final_plan, source, tuples
 
 
 def responses(spark, *bodies, endpoint="freight_invoices"):
@@ -34,6 +35,8 @@ def test_only_one_complete_json_object_is_a_page(spark):
         f'{{"data": {record}, "x": NaN}}',
         "{'data': [{'invoice_id': 'A'}]}",
         f'[{{"data": {record}}}]',
+        f'{{"data": {record}}}, 1]',
+        f'{{"data": {record}}}, {{}}',
         "null",
         "7",
         "",
@@ -85,6 +88,16 @@ def test_one_set_of_rules_reads_every_page(spark):
     ) * 2
 
 
+def test_a_body_is_parsed_once_and_repeated_keys_count_in_any_session(spark):
+    elsewhere = spark.newSession()
+    elsewhere.conf.unset(session.REPEATED_JSON_KEYS)
+    # The note repeats the records' own text in quotes, which must not make them look like text.
+    body = '{"note": "[{}]", "data": [7], "data": [{"status": "A", "status": "B"}]}', '{"note": "[{}]", "data": [{}]}'
+    records = billing.invoice_records(responses(elsewhere, *body))
+    assert tuples(records, "response_id", "status") == [(1, "B"), (2, None)]
+    assert final_plan(records).count("parseJson") == 1 and "from_json" not in final_plan(records)
+
+
 def test_the_last_record_wins_with_its_nulls(spark):
     def page(*statuses):
         return json.dumps({"data": [{"invoice_id": "A", "status": status} for status in statuses]})
