@@ -1,23 +1,100 @@
-"""A crawl saved as ``CITY/FETCH_ID.html``, one file per page."""
+"""A crawl saved as ``CITY/FETCH_ID.html``, one file per page.
 
+Spark's own file readers hold an entry for every file on the driver, and a crawl has more files than that can bear.
+Here the listing is a table like any other: tasks list the folders, a level at a time, and the files are then dealt
+evenly to the tasks that read them, however they are spread over the cities.
+"""
+
+import logging
+import math
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplymart.operators.levels import union_all
 from supplymart.sources import files
+from supplymart.workspace import store
 
-# Spark plans for 4 MB per file and a page is a hundredth of that, so its splits are merged by this factor.
-_SPLITS_PER_TASK = 100
+log = logging.getLogger(__name__)
+
+PAGE_SUFFIX = ".html"
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_BATCH = 8 << 20
+# Opening a file takes about as long as reading this much.
+OPENING_COST_BYTES = 64 << 10
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per page file: ``fetch_id`` and ``city`` from its path, and its whole, unchanged ``html``."""
+    """One row per page file at any depth: ``fetch_id`` and ``city`` from its path, and its whole, unchanged ``html``.
+
+    Files and folders whose names start with a dot or an underscore are skipped. Tasks reach the files through Arrow;
+    a store that only Hadoop can open is read by Spark's own reader instead.
+    """
     files.require_path(spark, folder)
-    saved = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
-    city_folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-    pages = saved.select(
-        F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint").alias("fetch_id"),
-        # The path is a URI, in which a plus sign is itself and not a space.
-        F.url_decode(F.replace(city_folder, F.lit("+"), F.lit("%2B"))).alias("city"),
+    opened = _open_with_arrow(files.qualified(spark, folder))
+    saved = _read_listed(_list_pages(spark, *opened), opened[0]) if opened else _read_with_hadoop(spark, folder)
+    return saved.select(
+        F.substring_index(F.substring_index("path", "/", -1), ".", 1).try_cast("bigint").alias("fetch_id"),
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("city"),
         F.col("content").cast("string").alias("html"),
     )
-    return pages.coalesce(max(pages.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism))
+
+
+def _open_with_arrow(location: str) -> tuple[fs.FileSystem, str] | None:
+    scheme, _, rest = location.partition(":")
+    try:
+        system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+        return (system, root) if system.get_file_info(root).type == fs.FileType.Directory else None
+    except (OSError, pa.ArrowException) as error:
+        log.warning("Arrow cannot open %s, so its files are listed on the driver: %s", location, error)
+        return None
+
+
+def _list_pages(spark: SparkSession, system: fs.FileSystem, root: str) -> DataFrame:
+    """The ``path`` and ``size`` of every page file below ``root``."""
+    suffix = PAGE_SUFFIX
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            visible = (it for it in system.get_file_info(fs.FileSelector(folder)) if it.base_name[0] not in "._")
+            found = [it for it in visible if it.type == fs.FileType.Directory or it.path.endswith(suffix)]
+            paths, sizes = pa.array([it.path for it in found], pa.string()), [it.size for it in found]
+            yield from pa.table({"path": paths, "size": pa.array(sizes, pa.int64())}).to_batches(10_000)
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit(root).alias("path")), []
+    while True:
+        listed = store(folders.mapInArrow(list_folders, "path string, size bigint"))
+        levels.append(listed.where("size IS NOT NULL"))
+        n_folders = listed.where("size IS NULL").count()
+        if not n_folders:
+            return union_all(levels)
+        folders = listed.where("size IS NULL").repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+
+
+def _read_listed(listed: DataFrame, system: fs.FileSystem) -> DataFrame:
+    batch_bytes = BYTES_PER_BATCH
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, held = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), 1):
+                with system.open_input_stream(path, compression=None) as file:
+                    contents.append(file.readall())
+                held += len(contents[-1])
+                if held >= batch_bytes or done == len(batch):
+                    yield pa.record_batch({"path": batch["path"][done - len(contents) : done], "content": contents})
+                    contents, held = [], 0
+
+    work = listed.agg(F.sum(F.col("size") + OPENING_COST_BYTES)).first()[0] or 0
+    n_tasks = max(math.ceil(work / BYTES_PER_TASK), listed.sparkSession.sparkContext.defaultParallelism)
+    return listed.repartition(n_tasks, "path").mapInArrow(read_files, "path string, content binary")
+
+
+def _read_with_hadoop(spark: SparkSession, folder: str) -> DataFrame:
+    saved = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{PAGE_SUFFIX}")
+    return saved.select("path", "content")
