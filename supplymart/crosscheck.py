@@ -1,7 +1,8 @@
 """A second statement of each report, in DuckDB SQL over the source tables, to check the Spark one against.
 
 The SQL for a function lies in ``sql/FUNCTION.sql`` beside its module. It may select from any other SQL file
-of the package by that file's name, as if it were a table.
+of the package by that file's name, as if it were a table. A name in braces stands for that file's whole statement,
+which then sees the tables that are defined around it.
 """
 
 import inspect
@@ -13,9 +14,11 @@ from pathlib import Path
 def sql_for(report: Callable) -> str | None:
     """One statement that gives the same rows as ``report`` with its default arguments, if there is any."""
     path = Path(inspect.getfile(report)).parent / "sql" / f"{report.__name__}.sql"
-    if not path.exists():
-        return None
-    known = {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
+    known = {file.stem: file for file in Path(__file__).parent.glob("*/sql/**/*.sql")}
+    return _statement(path, known) if path.exists() else None
+
+
+def _statement(path: Path, known: dict[str, Path]) -> str:
     steps: dict[str, str] = {}
 
     def add(file: Path) -> None:
@@ -23,7 +26,7 @@ def sql_for(report: Callable) -> str | None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if name in known and name not in steps:
                 add(known[name])
-        steps[file.stem] = text
+        steps[file.stem] = re.sub(r"FROM \{(\w+)\}", lambda it: f"FROM ({_statement(known[it[1]], known)})", text)
 
     add(path)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items())

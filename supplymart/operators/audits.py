@@ -2,9 +2,10 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import MONEY_TOTAL, money_total_or_zero, sums, total_or_zero
@@ -25,55 +26,63 @@ TOLERATED_PER_THOUSAND = {
 }
 ORDER_TOTAL_TOLERANCE_INR = 1
 DELAY_TOLERANCE_MINUTES = 1
+# The types whose distinct values are counted in bitmaps, and how a value becomes a whole number.
+_AS_WHOLE_NUMBER = dict.fromkeys(("boolean", "tinyint", "smallint", "int", "bigint"), "{}") | {"date": "unix_date({})"}
 
 
-def core_checks(
-    outlets: DataFrame,
-    lines: DataFrame,
-    orders: DataFrame,
-    deliveries: DataFrame,
-    returns: DataFrame,
-    priced: DataFrame,
-) -> DataFrame:
+class RowCheck(NamedTuple):
+    """Counts the rows of a cleaned table that are ``faulty``, out of those it ``applies`` to."""
+
+    table: str
+    faulty: str
+    applies: str = "true"
+
+
+# Each of these looks at one row at a time, so it can be counted while its table is written.
+ROW_CHECKS = {
+    "test_outlets": RowCheck("dim_outlets", "is_test"),
+    "unknown_uom": RowCheck("fact_order_lines_clean", "qty_uom IS NULL OR qty_uom NOT IN ('CASE', 'EACH')"),
+    "missing_eaches": RowCheck("fact_order_lines_clean", "ordered_eaches IS NULL"),
+    "order_time_unparsed": RowCheck("fact_orders_clean", "created_at_parsed IS NULL"),
+    "arrival_unparsed": RowCheck(
+        "fact_deliveries_clean", "actual_arrival_parsed IS NULL", applies="actual_arrival IS NOT NULL"
+    ),
+    "negative_returns": RowCheck("fact_returns_clean", "return_qty < 0"),
+    "price_window_missing": RowCheck("fact_order_lines_priced", "price_history_id IS NULL"),
+}
+
+
+def row_measures(table: str) -> dict[str, str]:
+    """The counts behind a table's ``ROW_CHECKS``, in SQL: each check's name, and that name with ``_total``."""
+    measures = {}
+    for name, check in ROW_CHECKS.items():
+        if check.table == table:
+            measures[name] = f"count_if(({check.applies}) AND ({check.faulty}))"
+            measures[f"{name}_total"] = f"count_if({check.applies})"
+    return measures
+
+
+def core_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nine checks on the cleaned core tables: rows ``affected`` out of a ``total``, and a verdict."""
-    codes = outlets.groupBy("outlet_code", "is_test").agg(F.count("*").alias("n"))
     # All lines of one product and day match the same windows, so each window repeats the same lines.
-    # That counts surplus rows without a distinct count over every line id.
+    # That counts surplus rows without a distinct count over every line id, and missing ones in the same pass.
     price_days = (
-        priced.groupBy("product_id", "order_date", "price_history_id")
+        tables["fact_order_lines_priced"]
+        .groupBy("product_id", "order_date", "price_history_id")
         .count()
         .groupBy("product_id", "order_date")
         .agg(F.expr("sum(count) AS n"), F.expr("max(count) AS lines"), F.expr("count(price_history_id) AS windows"))
     )
-    counted = [
-        _checks(codes, "sum(n)", test_outlets="sum(IF(is_test, n, 0))", duplicate_outlet_codes="sum(n - 1)"),
-        _checks(
-            lines,
-            "count(*)",
-            unknown_uom="count_if(qty_uom IS NULL OR qty_uom NOT IN ('CASE', 'EACH'))",
-            missing_eaches="count_if(ordered_eaches IS NULL)",
-        ),
-        _checks(orders, "count(*)", order_time_unparsed="count_if(created_at_parsed IS NULL)"),
-        _checks(
-            deliveries.where("actual_arrival IS NOT NULL"),
-            "count(*)",
-            arrival_unparsed="count_if(actual_arrival_parsed IS NULL)",
-        ),
-        _checks(returns, "count(*)", negative_returns="count_if(return_qty < 0)"),
-        _checks(
-            price_days,
-            "sum(n)",
-            price_window_missing="sum(IF(windows = 0, n, 0))",
-            price_window_surplus="sum(n - lines)",
-        ),
-    ]
-    return union_all(counted).selectExpr(
-        "check_name",
-        "affected",
-        "total",
-        "coalesce(try_divide(100 * affected, total), 0) AS affected_pct",
-        "1000 * affected <= tolerated * total AS passed",
-    )
+    windows = {"price_window_missing": "sum(IF(windows = 0, n, 0))", "price_window_surplus": "sum(n - lines)"}
+    counted = [_counts(price_days, {name: (affected, "sum(n)") for name, affected in windows.items()})]
+    for table in tables.keys() - {"fact_order_lines_priced"}:
+        counted.append(_counts(tables[table], _paired(row_measures(table))))
+    return _with_verdicts(union_all([*counted, _repeated_codes(tables["dim_outlets"])]))
+
+
+def recorded_checks(spark: SparkSession, figures: Mapping[str, int], outlets: DataFrame) -> DataFrame:
+    """``core_checks`` from counts that are named as in ``row_measures``. Only the outlet dimension is read."""
+    return _with_verdicts(_counts(spark.range(1, numPartitions=1), _paired(figures)).union(_repeated_codes(outlets)))
 
 
 def line_exclusions(lines: DataFrame, orders: DataFrame, raw_outlets: DataFrame) -> DataFrame:
@@ -152,27 +161,21 @@ def delay_agreement(deliveries: DataFrame, tolerance_minutes: int = DELAY_TOLERA
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct values of every column.
 
-    Columns of one type are stacked and counted together, so each is read once and nothing is cast.
+    Columns of one type are stacked and counted together, so each is read once. Whole numbers and dates each set one
+    bit of a 64-bit word, and only the words are shuffled: one for 64 ids in sequence, and never more than one a value.
     """
     columns = [[name, column] for name, table in tables.items() for column in table.columns]
     stacks = defaultdict(list)
     for name, table in tables.items():
         numbered = defaultdict(list)
         for column, kind in table.dtypes:
-            numbered[kind].append(f"{columns.index([name, column])}, `{column}`")
+            kind, value = ("bits", f"bigint({_AS_WHOLE_NUMBER[kind]})") if kind in _AS_WHOLE_NUMBER else (kind, "{}")
+            numbered[kind].append(f"{columns.index([name, column])}, {value.format(f'`{column}`')}")
         for kind, pairs in numbered.items():
             stacks[kind].append(table.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)"))
 
-    tallies = [union_all(cells).groupBy("column_no", "value").count() for cells in stacks.values()]
-    counts = (
-        union_all(tally.selectExpr("column_no", "count", "value IS NULL AS is_null") for tally in tallies)
-        .groupBy("column_no")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(is_null, count, 0)) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-        )
-    )
+    tallies = ((_tally_bits if kind == "bits" else _tally_values)(union_all(cells)) for kind, cells in stacks.items())
+    counts = union_all(tallies).groupBy("column_no").agg(*sums("row_count", "null_count", "distinct_count"))
     names = [{"column_no": n, "table_name": name, "column_name": column} for n, (name, column) in enumerate(columns)]
     listed = counts.sparkSession.createDataFrame(pa.Table.from_pylist(names))
     return listed.join(counts, "column_no", "left").selectExpr(
@@ -214,11 +217,42 @@ def orphan_keys(tables: Mapping[str, DataFrame], links: Sequence[tuple[str, str,
     return union_all(check(*link) for link in links).selectExpr("*", "null_rows = 0 AND orphan_rows = 0 AS passed")
 
 
-def _checks(rows: DataFrame, total: str, **affected: str) -> DataFrame:
-    """One row per named aggregate in ``affected``, all from a single pass over ``rows``."""
-    checks = ", ".join(
-        f"""struct('{name}' AS check_name, coalesce({count}, 0) AS affected, coalesce({total}, 0) AS total,
+def _tally_values(cells: DataFrame) -> DataFrame:
+    return _tally(cells, "value", "least(count(value), 1)")
+
+
+def _tally_bits(cells: DataFrame) -> DataFrame:
+    return _tally(cells, "shiftright(value, 6)", "bit_count(bit_or(shiftleft(1L, int(value & 63))))")
+
+
+def _tally(cells: DataFrame, key: str, distinct: str) -> DataFrame:
+    counts = ("count(*) AS row_count", "count_if(value IS NULL) AS null_count", f"{distinct} AS distinct_count")
+    return cells.groupBy("column_no", F.expr(f"{key} AS key")).agg(*map(F.expr, counts)).drop("key")
+
+
+def _paired(measures: Mapping[str, object]) -> dict[str, tuple]:
+    return {name: (it, measures[f"{name}_total"]) for name, it in measures.items() if f"{name}_total" in measures}
+
+
+def _repeated_codes(outlets: DataFrame) -> DataFrame:
+    return _counts(outlets.groupBy("outlet_code").count(), {"duplicate_outlet_codes": ("sum(count - 1)", "sum(count)")})
+
+
+def _counts(rows: DataFrame, checks: Mapping[str, tuple]) -> DataFrame:
+    """A row for each check, given as its affected and its total count, all from a single pass over ``rows``."""
+    counted = ", ".join(
+        f"""struct('{name}' AS check_name, coalesce({affected}, 0L) AS affected, coalesce({total}, 0L) AS total,
                    {TOLERATED_PER_THOUSAND.get(name, 0)} AS tolerated)"""
-        for name, count in affected.items()
+        for name, (affected, total) in checks.items()
+    )
+    return rows.selectExpr(f"array({counted}) AS checks").select(F.inline("checks"))
+
+
+def _with_verdicts(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr(
+        "check_name",
+        "affected",
+        "total",
+        "coalesce(try_divide(100 * affected, total), 0) AS affected_pct",
+        "1000 * affected <= tolerated * total AS passed",
     )
-    return rows.selectExpr(f"array({checks}) AS checks").select(F.inline("checks"))

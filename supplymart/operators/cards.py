@@ -120,9 +120,14 @@ def with_offer(cards: DataFrame) -> DataFrame:
 
 def extract_listings(pages: DataFrame) -> DataFrame:
     """The listings of all cities from the pages that the sites' robots rules allow, repeats included."""
+    return located_listings(pages).drop("url")
+
+
+def located_listings(pages: DataFrame) -> DataFrame:
+    """The rows of ``extract_listings`` with the ``url`` of their page."""
     # Parsing first means that the join to the rules moves a few fields per card, not whole pages.
     parsed = with_offer(with_price(with_identity(split_cards(pages))))
-    return allowed_only(parsed.select(*CARD_KEY, *LISTING_COLUMNS, "url"), pages).drop("url")
+    return allowed_only(parsed.select(*CARD_KEY, *LISTING_COLUMNS, "url"), pages)
 
 
 def parse_audit(listings: DataFrame) -> DataFrame:
@@ -160,7 +165,7 @@ def quarantine(listings: DataFrame, pages: DataFrame, sample_size: int = FAILURE
 
 
 def weekly_price_tables(pages: DataFrame) -> DataFrame:
-    """The dated rows of the price table on each product detail page."""
+    """The dated rows of the price table on each product detail page, with that page's ``url``."""
     listing_id = F.regexp_extract(path_of("url"), r"^/product/([0-9]+)\.html\z", 1)
     details = spread(pages.where((F.col("http_status") == 200) & (listing_id != "")), "fetch_id")
 
@@ -171,8 +176,8 @@ def weekly_price_tables(pages: DataFrame) -> DataFrame:
     rows = markup.sibling_elements("html", "tr", ended_by="tr|table")
     cells = F.transform(rows, lambda row: markup.sibling_elements(row, "td", ended_by="td|th"))
     dated = F.filter(F.transform(cells, as_observation), lambda seen: seen["observed_on"].isNotNull())
-    return details.select("fetch_id", listing_id.alias("listing_id"), "city", F.posexplode(dated)).selectExpr(
-        "fetch_id", "pos + 1 AS position", "listing_id", "city", "col.*"
+    return details.select("fetch_id", listing_id.alias("listing_id"), "city", "url", F.posexplode(dated)).selectExpr(
+        "fetch_id", "pos + 1 AS position", "listing_id", "city", "col.*", "url"
     )
 
 

@@ -8,23 +8,15 @@ matter, and it aggregates on the map side, so a hot key does not either.
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplymart.functions.numbers import sums
 from supplymart.operators.billing import arrival_order
 from supplymart.operators.shuffles import lookup
 
-INVOICE_STATE = ("carrier_id", "warehouse_code", "invoice_date", "status", "amount_inr", "response_id")
+INVOICE_STATE = ("carrier_id", "warehouse_code", "invoice_date", "service_date", "status", "amount_inr", "response_id")
 LISTING_KEY = ("city", "listing_id")
-KEY_RANGES = 1024
-
-
-def key_range(text_id: str) -> Column:
-    """The partition of an id. Ids that differ only in their last three characters share one.
-
-    Ids are issued in sequence, so a load of recent ones falls in few partitions and the rest keep their files.
-    """
-    return F.expr(f"int(pmod(xxhash64(left({text_id}, length({text_id}) - 3)), {KEY_RANGES})) AS key_range")
 
 
 def changes_win(key: Sequence[str], keep: str = "true") -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -37,6 +29,17 @@ def changes_win(key: Sequence[str], keep: str = "true") -> Callable[[DataFrame,
     return combine
 
 
+def changes_add_up(key: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine so that a change's totals are added to the stored row of its ``key``, unless that has its ``batch``."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        fresh = lookup(changes, stored.select(*key, "batch"), [*key, "batch"], "left_anti", nulls_match=True)
+        totals = sums(*changes.drop(*key, "batch").columns)
+        return stored.unionByName(fresh).groupBy(*key).agg(*totals, F.max("batch").alias("batch"))
+
+    return combine
+
+
 def invoice_changes(records: DataFrame) -> DataFrame:
     """Each record as both the first and the last that is known of its invoice."""
     return records.where("invoice_id IS NOT NULL").select(
@@ -45,13 +48,12 @@ def invoice_changes(records: DataFrame) -> DataFrame:
         F.col("status").alias("first_status"),
         arrival_order().alias("first_arrival"),
         arrival_order().alias("last_arrival"),
-        key_range("invoice_id"),
     )
 
 
 def combine_invoices(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The last record wins whole, nulls included; the first one keeps only its status."""
-    ends = stored.unionByName(changes).groupBy("invoice_id", "key_range").agg(
+    ends = stored.unionByName(changes).groupBy("invoice_id").agg(
         F.max(F.struct("last_arrival", *INVOICE_STATE)).alias("last"),
         F.min(F.struct("first_arrival", "first_status")).alias("first"),
     )
@@ -61,13 +63,13 @@ def combine_invoices(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def listing_changes(listings: DataFrame) -> DataFrame:
     dated = listings.where("listing_id IS NOT NULL AND last_seen IS NOT NULL")
     first_seen = F.col("last_seen").alias("first_seen")
-    return dated.select(*LISTING_KEY, first_seen, "last_seen", "price_inr", "availability", key_range("listing_id"))
+    return dated.select(*LISTING_KEY, first_seen, "last_seen", "price_inr", "availability")
 
 
 def combine_listings(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The latest date wins; on one date the lowest price does, then the first availability, nulls last."""
     precedence = "(-unix_date(last_seen), price_inr IS NULL, price_inr, availability IS NULL, availability)"
-    current = stored.unionByName(changes).groupBy(*LISTING_KEY, "key_range").agg(
+    current = stored.unionByName(changes).groupBy(*LISTING_KEY).agg(
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
         F.expr(f"min({precedence}) AS offer"),

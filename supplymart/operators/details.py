@@ -1,7 +1,7 @@
 """The parts of each published figure at a fine grain, so that it can be summed for any scope and level.
 
-Every result has a ``day``, the levels that apply to it, and totals that add up. Summed over everything, they give
-the same figures as the metric views.
+Every result but the prices has a ``day``, the levels that apply to it, and totals that add up. Summed over
+everything, they give the same figures as the standing reports.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,14 @@ from supplymart.operators.orders import (
     live_outlets,
     standing_orders,
 )
+from supplymart.operators.price_gaps import lowest_prices
+from supplymart.operators.sales import top_products_by_value
 from supplymart.operators.timeliness import is_late, is_otif
 
+# The cities that the price trackers cover, as their listings spell them.
+TRACKED_CITIES = ("mumbai", "delhi", "bengaluru", "chennai")
+RANKED_PRODUCTS = 1000
+
 
 def fill_detail(
     lines: DataFrame, orders: DataFrame, outlets: DataFrame, regions: DataFrame, deliveries: DataFrame
@@ -90,6 +96,14 @@ def weekly_change_detail(
     )
 
 
+def price_detail(gaps: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product in every tracked city, with any trusted price there and, for a best seller, its ``value_rank``."""
+    ranks = top_products_by_value(lines, RANKED_PRODUCTS).selectExpr("product_id", "rank AS value_rank")
+    listed = products.select("product_id", "sku_code", "mrp_inr").join(ranks, "product_id", "full")
+    in_cities = listed.withColumn("city", F.explode(F.lit(list(TRACKED_CITIES))))
+    return in_cities.join(lowest_prices(gaps).drop("our_mrp_inr"), ["product_id", "city"], "left")
+
+
 def _placed(orders: DataFrame, outlets: DataFrame, regions: DataFrame, how: str = "left") -> DataFrame:
     shops = outlets.selectExpr(
         "outlet_id", "outlet_code", "city_clean AS city", "region_id", "status <=> 'CLOSED' AS is_closed"

@@ -58,6 +58,12 @@ def by_outlet_and_month(lines: DataFrame, orders: DataFrame, outlets: DataFrame,
     return rated.join(live_outlets(outlets), "outlet_id", "left_semi")
 
 
+def by_day_and_region(per_order: DataFrame, orders: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Lines and eaches per order date and region, from the rows of ``eaches_by_order``."""
+    placed = reportable_orders(orders.where("order_date IS NOT NULL"), outlets)
+    return per_order.join(placed, "order_id").groupBy("order_date", "region_id").agg(*sums("line_count", *EACHES))
+
+
 def worst_outlets(lines: DataFrame, orders: DataFrame, outlets: DataFrame, n: int) -> DataFrame:
     """The ``n`` lowest unit fill rates, as percentages with one decimal."""
     printed = _printed_totals(_outlet_totals(lines, orders, outlets), PRINTED_IDENTITY)

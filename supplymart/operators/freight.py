@@ -8,14 +8,14 @@ of ``billing.invoice_records``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import MONEY, money_total, money_total_or_zero, percent, ratio, rounded_ratio
+from supplymart.functions.numbers import MONEY, money_total, money_total_or_zero, percent, ratio, rounded_ratio, sums
 from supplymart.functions.times import iso_clock
 from supplymart.operators.billing import arrival_order, latest_invoices
 from supplymart.operators.cleaning import distinct_deliveries
 from supplymart.operators.levels import union_all
 from supplymart.operators.orders import eaches_and_cases_by_order, eaches_by_order, first_delivery_by_order
 from supplymart.operators.shuffles import lookup
-from supplymart.workspace import checkpoint
+from supplymart.workspace import checkpoint, store
 
 
 def fuel_proxy(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -106,23 +106,68 @@ def cost_per_case_by_quarter(
     records: DataFrame, warehouses: DataFrame, deliveries: DataFrame, orders: DataFrame, lines: DataFrame
 ) -> DataFrame:
     """Billed freight per delivered case, by warehouse and quarter, with each invoice and order counted once."""
-    billed = (
-        latest_invoices(records, "warehouse_code", "service_date", "amount_inr")
-        .join(warehouses, "warehouse_code")
-        .selectExpr("warehouse_id", "service_date AS day", "amount_inr")
+    return (
+        cost_and_cases_by_day(_payable(records), warehouses, deliveries, orders, lines)
+        .groupBy("warehouse_id", F.trunc("day", "quarter").alias("quarter_start"))
+        .agg(money_total("freight_inr").alias("freight_cost_inr"), F.sum("delivered_cases").alias("delivered_cases"))
+        .where("quarter_start IS NOT NULL")
+        .withColumn("cost_per_case_inr", ratio("freight_cost_inr", "delivered_cases"))
     )
+
+
+def cost_and_cases_by_day(
+    invoices: DataFrame, warehouses: DataFrame, deliveries: DataFrame, orders: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """Per known warehouse: the ``freight_inr`` of each current invoice and the ``delivered_cases`` of each order."""
     delivered = (
         orders.join(eaches_and_cases_by_order(lines), "order_id")
         .join(first_delivery_by_order(deliveries), "order_id")
         .join(warehouses.select("warehouse_id"), "warehouse_id")
         .selectExpr("warehouse_id", "order_date AS day", "delivered_cases")
     )
+    return union_all([_billed_by_day(invoices, warehouses), delivered])
+
+
+def cost_to_serve(
+    records: DataFrame,
+    warehouses: DataFrame,
+    deliveries: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
+    returns: DataFrame,
+) -> DataFrame:
+    """Freight and credit per outlet and quarter of the order date, and their total per delivered each.
+
+    A warehouse's freight of a quarter is shared by delivered eaches among the orders whose first delivery left from
+    it. If they delivered nothing it goes to the null outlet, so every quarter keeps its total. Every dated order
+    counts, whatever its status or outlet.
+    """
+    pool = ["warehouse_id", "quarter_start"]
+    weights = lines.where("delivered_eaches > 0").groupBy("order_id").agg(*sums("delivered_eaches"))
+    credit = returns.groupBy("order_id").agg(F.sum("credit_note_value_inr").alias("credit_inr"))
+    served = store(
+        orders.where("order_date IS NOT NULL")
+        .join(weights, "order_id", "left")
+        .join(credit, "order_id", "left")
+        .join(first_delivery_by_order(deliveries), "order_id", "left")
+        .groupBy("outlet_id", "warehouse_id", F.trunc("order_date", "quarter").alias("quarter_start"))
+        .agg(*sums("delivered_eaches", "credit_inr"))
+    )
+    billed = _billed_by_day(_payable(records), warehouses).withColumn("quarter_start", F.trunc("day", "quarter"))
+    totals = F.expr("double(sum(freight_inr)) AS pool_inr"), F.expr("sum(delivered_eaches) AS pool_eaches")
+    pools = store(union_all([billed, served]).groupBy(*pool).agg(*totals).dropna(subset=[*pool, "pool_inr"]))
+    share = F.expr("pool_inr * delivered_eaches / pool_eaches")
+    shares = served.join(pools, pool, "left").withColumn("freight_inr", share)
+    unshared = pools.where("pool_eaches IS NULL").selectExpr("quarter_start", "pool_inr AS freight_inr")
     return (
-        union_all([billed, delivered])
-        .groupBy("warehouse_id", F.trunc("day", "quarter").alias("quarter_start"))
-        .agg(money_total("amount_inr").alias("freight_cost_inr"), F.sum("delivered_cases").alias("delivered_cases"))
-        .where("quarter_start IS NOT NULL")
-        .withColumn("cost_per_case_inr", ratio("freight_cost_inr", "delivered_cases"))
+        union_all([shares, unshared])
+        .groupBy("outlet_id", "quarter_start")
+        .agg(
+            F.expr("coalesce(sum(delivered_eaches), 0) AS delivered_eaches"),
+            F.expr("coalesce(sum(freight_inr), 0) AS freight_inr"),
+            money_total_or_zero("credit_inr").alias("credit_inr"),
+        )
+        .withColumn("cost_per_each_inr", ratio(F.expr("freight_inr + credit_inr"), "delivered_eaches"))
     )
 
 
@@ -209,3 +254,12 @@ def reconcile_with_deliveries(records: DataFrame, warehouses: DataFrame, deliver
                     ELSE 'both' END AS outcome""",
         )
     )
+
+
+def _payable(records: DataFrame) -> DataFrame:
+    return latest_invoices(records, "warehouse_code", "service_date", "amount_inr")
+
+
+def _billed_by_day(invoices: DataFrame, warehouses: DataFrame) -> DataFrame:
+    known = invoices.join(warehouses, "warehouse_code")
+    return known.selectExpr("warehouse_id", "service_date AS day", "amount_inr AS freight_inr")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import sums
 from supplymart.functions.units import in_cases
+from supplymart.operators.shuffles import broadcast_if_few, lookup
 
 
 def live_outlets(outlets: DataFrame) -> DataFrame:
@@ -38,16 +39,31 @@ def reportable_orders(orders: DataFrame, outlets: DataFrame) -> DataFrame:
     return orders_of_live_outlets(standing_orders(orders), outlets)
 
 
+def with_order_date(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every fact row with its order's date as ``ordered_on``; ``has_order`` tells unknown orders from undated ones."""
+    days = orders.selectExpr("order_id", "order_date AS ordered_on", "true AS has_order")
+    dated = facts.join(days, "order_id", "left")
+    return dated.selectExpr(*facts.columns, "ordered_on", "has_order IS NOT NULL AS has_order")
+
+
 def within_id_range(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose ``order_id`` lies between the lowest and highest in ``wanted``, ahead of a join to it.
 
     Lines carry no date to filter on. Order ids rise with time, though, so for one month or one load this
-    drops most rows at the scan, before any shuffle. Where they do not, it keeps more; it never loses a match.
+    drops most rows at the scan, before any shuffle. Where they do not, it keeps more, and the runtime Bloom filter
+    that ``session.py`` sizes drops the rest. Neither ever loses a match.
     """
     lowest, highest = (wanted.agg(bound("order_id")).scalar() for bound in (F.min, F.max))
     return rows.where(F.col("order_id").between(lowest, highest))
 
 
+def of_orders(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of the orders that a stored ``batch`` names. Row groups outside its range of ids are not even read."""
+    lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
+    wanted = broadcast_if_few(batch.select("order_id").distinct())
+    return lookup(rows.where(F.col("order_id").between(lowest, highest)), wanted, "order_id", "left_semi")
+
+
 def eaches_by_order(lines: DataFrame) -> DataFrame:
     """``line_count``, ``ordered_eaches`` and ``delivered_eaches`` per order."""
     return lines.groupBy("order_id").agg(F.expr("count(*) AS line_count"), *sums("ordered_eaches", "delivered_eaches"))

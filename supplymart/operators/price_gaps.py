@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import MONEY, percent, ratio, sums
-from supplymart.operators.levels import totals_by_level
-from supplymart.operators.matching import MATCH_THRESHOLD, score_candidates
+from supplymart.functions.urls import site_of
+from supplymart.operators.levels import totals_by_level, union_all
+from supplymart.operators.matching import MATCH_THRESHOLD, match_listings, score_candidates
+from supplymart.operators.price_history import mrp_of_the_day
 from supplymart.operators.ranking import exact_median
 from supplymart.operators.sales import top_products_by_value, value_by_product
 from supplymart.operators.shuffles import lookup
 from supplymart.operators.titles import WORDING, normalize_wordings
-from supplymart.workspace import checkpoint
+from supplymart.workspace import checkpoint, store
 
 MRP_TOLERANCE_PCT = 10
 SWEEP_THRESHOLDS_PCT = range(45, 101, 5)
@@ -80,6 +82,54 @@ def position_of_top_products(gaps: DataFrame, lines: DataFrame, products: DataFr
     )
 
 
+def position_audit(gaps: DataFrame, best_sellers: DataFrame, city: str) -> DataFrame:
+    """One row: the matches that are flagged, and the best sellers that have no trusted price in ``city``.
+
+    Such a product is ``unlisted`` if no listing there matched it, and ``rejected`` if each that did is flagged or has
+    no price. A price of 0 is a price. Only flagged matches fail the audit.
+    """
+    here = F.col("city") == city
+    listings = gaps.groupBy(F.col("matched_product_id").alias("product_id")).agg(
+        F.count("*").alias("matched"),
+        F.count_if("mrp_mismatch_flag").alias("flagged"),
+        F.count_if(here).alias("listed"),
+        F.count_if(here & F.expr("NOT mrp_mismatch_flag AND price_inr IS NOT NULL")).alias("trusted"),
+    )
+    both = union_all([listings, best_sellers.selectExpr("product_id", "1 AS top")]).fillna(0, listings.columns[1:])
+    return both.groupBy("product_id").agg(*sums(*both.columns[1:])).selectExpr(
+        "coalesce(sum(matched), 0) AS matched_listings",
+        "coalesce(sum(flagged), 0) AS mrp_mismatches",
+        "count(top) AS top_products",
+        "count_if(top = 1 AND trusted = 0) AS unpriced_top_products",
+        "count_if(top = 1 AND listed = 0) AS unlisted_top_products",
+        "count_if(top = 1 AND trusted = 0 AND listed > 0) AS rejected_top_products",
+        "count_if(flagged > 0) = 0 AS passed",
+    )
+
+
+def gap_history(observations: DataFrame, cards: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+    """Each listing's price on each day that it was observed, against the MRP that we had on that day.
+
+    Listing ids are each site's own. Of several observations of a day the last fetched counts, and a listing's last
+    card decides its product. Listings without a card or a match stay, with nulls; so do flagged ones.
+    """
+    listing = ["site", "listing_id"]
+
+    def last_fetched(rows: DataFrame, also_by: list[str], *columns: str) -> DataFrame:
+        last = F.max_by(F.struct(*columns), F.struct("fetch_id", "position")).alias("last")
+        grouped = rows.withColumn("site", site_of("url")).groupBy(*listing, *also_by)
+        return grouped.agg(last).select(*listing, *also_by, "last.*")
+
+    prices = store(last_fetched(observations.where("price_inr IS NOT NULL"), ["observed_on"], "city", "price_inr"))
+    described = store(last_fetched(cards, [], *WORDING, "mrp_inr").join(prices, listing, "left_semi"))
+    matches = price_gaps(match_listings(described.withColumn("price_inr", F.lit(None)), products), products)
+    verdicts = store(matches.select(*listing, "matched_product_id", "mrp_mismatch_flag"))
+    matched, day = prices.join(verdicts, listing, "left"), ["matched_product_id", "observed_on"]
+    ours = mrp_of_the_day(matched.select(*day), history).toDF(*day, "our_mrp_inr")
+    compared = lookup(matched, ours, day, "left")
+    return compared.withColumns(_gap_columns("price_inr", "our_mrp_inr")).drop("price_gap_inr")
+
+
 def gap_by_city_and_category(gaps: DataFrame, products: DataFrame) -> DataFrame:
     """Mean and exact median gap of unflagged listings, by city and the matched product's category."""
     group = ["city", "category"]

@@ -21,7 +21,11 @@ def price_as_of_order(lines: DataFrame, orders: DataFrame, history: DataFrame) -
     Faults in the history show instead of being smoothed over: overlapping windows repeat a line and a
     gap leaves its prices null.
     """
-    dated = lines.join(orders.select("order_id", "order_date"), "order_id")
+    return price_dated_lines(lines.join(orders.select("order_id", "order_date"), "order_id"), orders, history)
+
+
+def price_dated_lines(dated: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """``price_as_of_order`` for lines that have their ``order_date``; ``orders`` gives only the span of days."""
     return _join_windows(dated, history, orders, "left").selectExpr(
         "order_line_id",
         "order_id",
@@ -35,6 +39,17 @@ def price_as_of_order(lines: DataFrame, orders: DataFrame, history: DataFrame) -
     )
 
 
+def mrp_of_the_day(product_days: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``mrp_inr`` of each distinct pair of a product and a day, the two given columns, that a window covers.
+
+    Where windows overlap the one that started last wins, then the highest id.
+    """
+    days = product_days.toDF("product_id", "order_date").distinct()
+    newest = F.expr("max_by(mrp_inr, (effective_from, price_history_id)) AS mrp_inr")
+    covering = _join_windows(days, history, days, "inner")
+    return covering.groupBy("product_id", F.col("order_date").alias("day")).agg(newest)
+
+
 def revenue_then_and_now(
     lines: DataFrame, orders: DataFrame, outlets: DataFrame, products: DataFrame, history: DataFrame
 ) -> DataFrame:

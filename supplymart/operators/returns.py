@@ -1,12 +1,16 @@
 """Returned goods and the credit paid for them. Repeated credit-note rows all count."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import MONEY_TOTAL, money_total, money_total_or_zero, percent
 from supplymart.operators.levels import totals_by_level
 from supplymart.operators.orders import standing_orders
 from supplymart.operators.ranking import rank_short_list
+from supplymart.operators.shuffles import lookup
+
+CREDIT_TOLERANCE_INR = 1
+_CLAIM = ("order_id", "product_id")
 
 
 def by_class_and_reason(returns: DataFrame, products: DataFrame) -> DataFrame:
@@ -86,3 +90,47 @@ def repeated_notes(returns: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
+
+
+def reconcile_credit(
+    returns: DataFrame, orders: DataFrame, lines: DataFrame, tolerance_inr: int = CREDIT_TOLERANCE_INR
+) -> DataFrame:
+    """The credit on each order and product against the value dispatched, with the first ``verdict`` that applies.
+
+    ``no_order``: the order is unknown. ``not_ordered``: it has no line of the product. ``unvalued``: one such line
+    cannot be valued. ``over_credited``: the credit exceeds the value by the tolerance or more. Otherwise ``covered``.
+    """
+    claims = returns.groupBy(*_CLAIM).agg(
+        F.count("*").alias("note_rows"), money_total_or_zero("credit_note_value_inr").alias("credit_inr")
+    )
+    claimed = lookup(lines, claims.select(*_CLAIM), _CLAIM, "left_semi").withColumn("value", _dispatched_value())
+    dispatched = claimed.groupBy(*_CLAIM).agg(money_total("value").alias("value"), F.expr("every(value IS NOT NULL)"))
+    known = claims.join(orders.selectExpr("order_id", "true AS has_order"), "order_id", "left")
+    return (
+        known.join(dispatched.toDF(*_CLAIM, "value", "is_valued"), list(_CLAIM), "left")
+        .selectExpr(
+            *claims.columns,
+            "IF(has_order AND is_valued, value, NULL) AS dispatched_inr",
+            f"""CASE WHEN has_order IS NULL THEN 'no_order'
+                     WHEN is_valued IS NULL THEN 'not_ordered'
+                     WHEN NOT is_valued THEN 'unvalued'
+                     WHEN credit_inr - value >= {tolerance_inr:d} THEN 'over_credited'
+                     ELSE 'covered' END AS verdict""",
+        )
+        .withColumn("excess_inr", F.expr("IF(verdict = 'over_credited', credit_inr - dispatched_inr, NULL)"))
+        .withColumn("excess_inr", F.col("excess_inr").cast(MONEY_TOTAL))
+    )
+
+
+def unsupported_notes(returns: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """The credit-note rows, with their ``verdict``, of all that ``reconcile_credit`` did not find covered."""
+    doubted = reconciled.where("verdict <> 'covered'").select(*_CLAIM, "verdict")
+    return lookup(returns, doubted, _CLAIM, nulls_match=True)
+
+
+def _dispatched_value() -> Column:
+    """The delivered share of a line's value, rounded exactly to the paisa with halves away from zero."""
+    scaled = "CAST(line_value_inr * 100 AS decimal(18, 0)) * CAST(delivered_qty AS decimal(19, 0))"
+    rest = f"({scaled}) % ordered_qty"
+    paise = f"({scaled} - {rest}) / ordered_qty + IF(2 * abs({rest}) >= ordered_qty, int(sign({rest})), 0)"
+    return F.expr(f"IF(ordered_qty > 0, try_cast(({paise}) / 100 AS {MONEY_TOTAL}), NULL)")

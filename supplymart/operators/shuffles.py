@@ -15,6 +15,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 MAX_BROADCAST_BYTES = 64 << 20
 # What a row costs in a hash table beside its fields.
 _BYTES_PER_ENTRY = 32
+# Column metadata of a key by which its stored table is bucketed, and of which no value was found to be hot.
+EVEN_BUCKETS = {"even_buckets": True}
 
 
 def lookup(
@@ -25,12 +27,14 @@ def lookup(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A side that
     was just grouped by the join key needs none, so a plain join would leave the hot key in one task.
     A null-safe comparison hashes a derived key, which gives both sides a shuffle that can be split.
+    Facts in ``EVEN_BUCKETS`` of the key need neither, and are joined where they lie.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    in_place = len(keys) == 1 and not nulls_match and facts.schema[keys[0]].metadata == EVEN_BUCKETS
     renamed = {key: f"_lookup_{key}" for key in keys}
     if not nulls_match:
         per_key = per_key.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    same_key = F.expr(" AND ".join(f"`{key}` {'=' if in_place else '<=>'} `{other}`" for key, other in renamed.items()))
     return facts.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

@@ -45,10 +45,13 @@ def otif_by_region(deliveries: DataFrame, orders: DataFrame, outlets: DataFrame,
     per_delivery = deliveries.groupBy("delivery_id", "order_id").agg(
         F.count_if(is_otif()).alias("otif_count_60min_grace"), F.count_if(is_otif(0)).alias("otif_count_strict")
     )
+    per_outlet = per_delivery.join(orders, "order_id").groupBy("outlet_id").agg(
+        F.count("*").alias("total_deliveries"), *sums("otif_count_60min_grace", "otif_count_strict")
+    )
     return (
-        per_delivery.join(orders_of_live_outlets(orders, outlets), "order_id")
+        orders_of_live_outlets(per_outlet, outlets)
         .groupBy("region_id")
-        .agg(F.count("*").alias("total_deliveries"), *sums("otif_count_60min_grace", "otif_count_strict"))
+        .agg(*sums(*per_outlet.columns[1:]))
         .join(regions, "region_id")
         .selectExpr(
             "region_id",

@@ -24,6 +24,15 @@ class Period:
     def days(self) -> int:
         return (self.last - self.first).days + 1
 
+    def before(self) -> "Period":
+        """The period of as many months, if this is whole months, or else of as many days, that ends where it starts."""
+        after = self.last + ONE_DAY
+        if (self.first.day, after.day) != (1, 1):
+            return Period(self.first - self.days * ONE_DAY, self.first - ONE_DAY)
+        start, end = (12 * day.year + day.month - 1 for day in (self.first, after))
+        year, month = divmod(2 * start - end, 12)
+        return Period(date(year, month + 1, 1), self.first - ONE_DAY)
+
     def covers(self, column: str) -> Column:
         """A filter on a date column that Spark can push into the scan."""
         return F.col(column).between(self.first, self.last)

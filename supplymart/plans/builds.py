@@ -8,24 +8,29 @@ new folder under ``spark.checkpoint.dir``.
 import logging
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from supplymart.concurrency import side_by_side
+from supplymart.concurrency import run_together, side_by_side
 from supplymart.functions.times import with_month
 from supplymart.operators import audits, billing, cards, cleaning, matching, price_gaps, price_history
 from supplymart.operators.levels import union_all
+from supplymart.operators.orders import with_order_date
 from supplymart.periods import AS_OF, history
 from supplymart.plans import views
 from supplymart.plans.inputs import Inputs
+from supplymart.sources.catalog import Buckets
 from supplymart.sources.mart import Mart, Tables
 from supplymart.sources.schemas import OPERATIONAL_TABLES
 from supplymart.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+PRICED_TABLE = "fact_order_lines_priced"
+INVOICES_TABLE = "fact_freight_invoices"
 # Each cleaned core table, and the derived column whose non-null count shows how much of it was usable.
 CLEANED_TABLES = {
-    "fact_order_lines_priced": "price_history_id",
+    PRICED_TABLE: "price_history_id",
     "fact_order_lines_clean": "ordered_eaches",
     "fact_orders_clean": "created_at_parsed",
     "fact_deliveries_clean": "actual_arrival_parsed",
@@ -33,6 +38,9 @@ CLEANED_TABLES = {
     "dim_outlets": "city_clean",
 }
 COPIED_TABLES = ("order_lines", "products", "warehouses", "regions")
+# These share their buckets of order_id, so that reports join and total them by order without a shuffle.
+ORDER_FACTS = (views.LINES, views.ORDERS, views.DELIVERIES, "fact_returns_clean")
+MAX_BUCKETS = 2**16
 # The core tables that the freight view needs, and their sources.
 FREIGHT_PREREQUISITES = {
     "warehouses": "warehouses",
@@ -49,19 +57,22 @@ class RefreshFailed(RuntimeError):
     """A step of the refresh failed; the steps after it were not started."""
 
 
-def core_mart_build(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+def core_mart_build(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
     """Clean and price the operational tables, store them and publish the six core views.
 
-    Returns, for each stored table, its rows and the non-null values of its derived column.
+    Returns, for each table, the rows that went into its files and the non-null values of its derived column. By
+    default the facts get about as many buckets as a scan of the order lines has tasks.
     """
-    stored = build_core(Inputs(spark, data_dir), Mart(spark, mart_dir))
-    derived = {name: f"count({column})" for name, column in CLEANED_TABLES.items()}
-    return union_all(
-        rows.selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"{derived.get(name, 'bigint(NULL)')} AS derived_count"
-        )
-        for name, rows in stored.items()
-    )
+    mart = Mart(spark, mart_dir)
+    figures = {name: mart.table(name).figures() for name in build_core(Inputs(spark, data_dir), mart, n_buckets)}
+    counts = {
+        "table_name": list(figures),
+        "row_count": [taken["rows"] for taken in figures.values()],
+        "derived_count": [taken.get("derived") for taken in figures.values()],
+    }
+    return spark.createDataFrame(pa.table(counts))
 
 
 def freight_mart_build(
@@ -132,46 +143,62 @@ def full_refresh_run(
     return union_all(counts)
 
 
-def core_table(inputs: Inputs, name: str) -> DataFrame:
-    """The contents of one core table, computed from the sources."""
-    match name:
-        case "dim_outlets":
-            return inputs.outlets
-        case "fact_order_lines_clean":
-            months = with_month(inputs.orders, "order_date", "order_month").select("order_id", "order_month")
-            return inputs.lines.join(months, "order_id", "left").select(*inputs.lines.columns, "order_month")
-        case "fact_orders_clean":
-            return with_month(cleaning.parse_order_times(inputs.orders), "order_date", "order_month")
-        case "fact_deliveries_clean":
-            timed = cleaning.parse_delivery_times(inputs.deliveries)
-            return with_month(timed, "planned_arrival_parsed", "planned_month")
-        case "fact_returns_clean":
-            return inputs.returns
-        case "fact_order_lines_priced":
-            priced = price_history.price_as_of_order(inputs.lines, inputs.orders, inputs["product_price_history"])
-            return with_month(priced, "order_date", "order_month")
-        case _:
-            return inputs[name]
-
-
-def audit_core(tables: Tables) -> DataFrame:
-    """``audits.core_checks`` over the cleaned core tables, stored or not."""
-    return audits.core_checks(
-        outlets=tables["dim_outlets"],
-        lines=tables["fact_order_lines_clean"],
-        orders=tables["fact_orders_clean"],
-        deliveries=tables["fact_deliveries_clean"],
-        returns=tables["fact_returns_clean"],
-        priced=tables["fact_order_lines_priced"],
-    )
+def cleaned_tables(inputs: Inputs) -> Tables:
+    """The core tables that are cleaned row by row, computed from the sources."""
+    return {
+        views.LINES: inputs.lines,
+        views.ORDERS: cleaning.parse_order_times(inputs.orders),
+        views.DELIVERIES: cleaning.parse_delivery_times(inputs.deliveries),
+        "fact_returns_clean": inputs.returns,
+        "dim_outlets": inputs.outlets,
+    }
+
 
+def build_core(inputs: Inputs, mart: Mart, n_buckets: int | None = None) -> Tables:
+    """Store the cleaned and the copied tables, log the core checks and publish the core views.
 
-def build_core(inputs: Inputs, mart: Mart) -> Tables:
-    """Store the cleaned and the copied tables, log the core checks and publish the core views."""
+    The lines meet their orders once, and are priced from what that stored. The checks are counted during the writes.
+    """
     inputs.require(OPERATIONAL_TABLES)
-    stored = mart.store_all({name: core_table(inputs, name) for name in (*CLEANED_TABLES, *COPIED_TABLES)})
-    side_by_side(mart.spark, lambda: _log_core_checks(stored), lambda: views.publish(stored, views.CORE_VIEWS))
-    return stored
+    tables, orders = cleaned_tables(inputs) | {name: inputs[name] for name in COPIED_TABLES}, inputs.orders
+    n_splits = tables["order_lines"].rdd.getNumPartitions()
+    buckets = Buckets("order_id", n_buckets or min(1 << max(n_splits - 1, 1).bit_length(), MAX_BUCKETS))
+
+    def write(name: str) -> DataFrame:
+        rows, measures = tables[name], {"rows": "count(*)", **audits.row_measures(name)}
+        if name in CLEANED_TABLES:
+            measures["derived"] = f"count({CLEANED_TABLES[name]})"
+        if name in (views.LINES, views.DELIVERIES):
+            rows = with_month(with_order_date(rows, orders), "ordered_on", "order_month")
+            measures["with_order"] = "count_if(has_order)"
+        elif name in (views.ORDERS, PRICED_TABLE):
+            rows = with_month(rows, "order_date", "order_month")
+        mart.table(name).replace(rows, mart.run_id, buckets if name in ORDER_FACTS else None, measures)
+        return mart[name]
+
+    stored = dict(zip(tables, run_together(mart.spark, write, list(tables))))
+    dated = stored[views.LINES].where("has_order").withColumnRenamed("ordered_on", "order_date")
+    tables[PRICED_TABLE] = price_history.price_dated_lines(dated, orders, inputs["product_price_history"])
+    priced, *_ = side_by_side(
+        mart.spark,
+        lambda: write(PRICED_TABLE),
+        lambda: views.publish(stored, views.CORE_VIEWS),
+        lambda: views.store_definitions(mart),
+    )
+    for check in recorded_checks(mart).collect():
+        level = logging.INFO if check.passed else logging.WARNING
+        log.log(level, "%s: %d of %d rows (%.2f%%)", check.check_name, check.affected, check.total, check.affected_pct)
+    return stored | {PRICED_TABLE: priced}
+
+
+def recorded_checks(mart: Mart) -> DataFrame:
+    """The core checks from the counts that were taken while the mart's tables were written. No fact is read."""
+    mart.require(CLEANED_TABLES)
+    taken = {name: mart.table(name).figures() for name in CLEANED_TABLES}
+    priced, lines = taken[PRICED_TABLE]["rows"], taken[views.LINES]["with_order"]
+    figures = {name: count for counts in taken.values() for name, count in counts.items()}
+    surplus = {"price_window_surplus": priced - lines, "price_window_surplus_total": priced}
+    return audits.recorded_checks(mart.spark, figures | surplus, mart["dim_outlets"])
 
 
 def build_freight(inputs: Inputs, mart: Mart, as_of: date) -> Tables:
@@ -180,10 +207,11 @@ def build_freight(inputs: Inputs, mart: Mart, as_of: date) -> Tables:
     responses = inputs["carrier_responses"]
     invoices, carriers = side_by_side(
         mart.spark,
-        lambda: mart.store("fact_freight_invoices", billing.invoice_fact(responses, history(as_of))),
+        lambda: mart.store(INVOICES_TABLE, billing.invoice_fact(responses, history(as_of))),
         lambda: _store_carriers(responses, mart),
     )
-    return {"fact_freight_invoices": invoices, **carriers}
+    views.store_definitions(mart)
+    return {INVOICES_TABLE: invoices, **carriers}
 
 
 def build_listings(inputs: Inputs, mart: Mart) -> Tables:
@@ -209,8 +237,9 @@ def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame,
         lambda: mart.store_all({"competitor_price_gap": gaps, TOP_PRODUCTS_TABLE: position}),
         lambda: _log_match_outcomes(matched, products),
     )
-    unpriced = stored[TOP_PRODUCTS_TABLE].where(f"lowest_observed_price_{BENCHMARK_CITY}_inr IS NULL").count()
-    log.info("%d top products have no trusted price in %s", unpriced, BENCHMARK_CITY)
+    audit = price_gaps.position_audit(*stored.values(), BENCHMARK_CITY).first()
+    level = logging.INFO if audit.passed else logging.WARNING
+    log.log(level, "Price position in %s: %s", BENCHMARK_CITY, audit.asDict())
     return {"competitor_listings_matched_all": matched, **stored}
 
 
@@ -222,12 +251,6 @@ def _store_carriers(responses: DataFrame, mart: Mart) -> Tables:
     return {"dim_carriers": mart["dim_carriers"]} if "dim_carriers" in mart else {}
 
 
-def _log_core_checks(tables: Tables) -> None:
-    for check in audit_core(tables).collect():
-        level = logging.INFO if check.passed else logging.WARNING
-        log.log(level, "%s: %d of %d rows (%.2f%%)", check.check_name, check.affected, check.total, check.affected_pct)
-
-
 def _log_parse_failures(listings: DataFrame) -> None:
     for row in cards.parse_audit(listings).where("NOT passed").collect():
         group = "All listings" if row.breakdown == "all" else f"Listings with {row.breakdown} {row.value}"
@@ -239,7 +262,6 @@ def _log_match_outcomes(matched: DataFrame, products: DataFrame) -> None:
     for row in outcomes.where("match_reason = 'all' OR matched = 0").collect():
         if row.match_reason == "all":
             log.info("Matched %d of %d listings (%.1f%%)", row.matched, row.listings, row.match_rate_pct or 0)
-            log.info("%d matches are flagged for a retail price unlike ours", row.mrp_mismatches)
         else:
             log.info("%d listings are unmatched: %s", row.listings, row.match_reason)
 

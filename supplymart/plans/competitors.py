@@ -7,8 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplymart.operators import matching, price_gaps, title_search, titles
+from supplymart.functions.times import with_month
+from supplymart.operators import cards, crawl, matching, price_gaps, sales, title_search, titles
 from supplymart.periods import AS_OF, last_seven_days
+from supplymart.plans import builds
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.mart import Mart
 
@@ -81,6 +83,23 @@ def match_rate_audit(spark: SparkSession, data_dir: str, mart_dir: str | None =
     return price_gaps.match_rate_by_reason(price_gaps.with_mrp_check(inputs.matched_listings, inputs.products))
 
 
+def price_position_audit(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """How far the price position can be trusted: flagged matches, and best sellers without a Mumbai price, and why."""
+    inputs = Inputs(spark, data_dir, mart_dir)
+    best_sellers = sales.top_products_by_value(inputs["order_lines"], builds.TOP_PRODUCTS)
+    return price_gaps.position_audit(inputs.price_gaps, best_sellers, builds.BENCHMARK_CITY)
+
+
+def price_gap_history_build(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Store and return the weekly prices on allowed detail pages, each against our retail price of that day."""
+    inputs = Inputs(spark, data_dir)
+    inputs.require(["site_pages", "products", "product_price_history"])
+    pages, windows = inputs["site_pages"], inputs["product_price_history"]
+    observations = crawl.allowed_only(cards.weekly_price_tables(pages), pages)
+    gaps = price_gaps.gap_history(observations, cards.located_listings(pages), inputs.products, windows)
+    return Mart(spark, mart_dir).store("competitor_price_gap_history", with_month(gaps, "observed_on")).drop("month")
+
+
 def match_threshold_sweep(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """How a higher similarity threshold would trade coverage against doubtful matches."""
     inputs = Inputs(spark, data_dir, mart_dir)

@@ -49,7 +49,7 @@ def failed_card_quarantine(spark: SparkSession, data_dir: str, mart_dir: str | N
 
 def product_page_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly observed prices in the tables of product detail pages."""
-    return cards.weekly_price_tables(_pages(spark, data_dir))
+    return cards.weekly_price_tables(_pages(spark, data_dir)).drop("url")
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,14 @@ def freight_per_case_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def outlet_cost_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's quarterly share of billed freight, plus its credit notes, per delivered unit."""
+    inputs = Inputs(spark, data_dir)
+    return freight.cost_to_serve(
+        inputs.invoice_records, inputs["warehouses"], inputs.deliveries, inputs.orders, inputs.lines, inputs.returns
+    )
+
+
 def freight_leakage_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where freight money leaks by carrier: disputed bills, detention charges and cost per kilometre."""
     inputs = Inputs(spark, data_dir)

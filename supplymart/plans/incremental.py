@@ -7,17 +7,19 @@ their rows are. A load may be applied again at any time without changing the tab
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.operators import billing, current_state, fill_rate, price_history
+from supplymart.operators.levels import union_all
 from supplymart.operators.orders import within_id_range
 from supplymart.periods import AS_OF, ONE_DAY, last_seven_days
 from supplymart.plans.inputs import Inputs
-from supplymart.sources.loads import Load, LoadLog, cut_into_loads
+from supplymart.sources import key_ranges
+from supplymart.sources.loads import Load, cut_into_loads
 from supplymart.sources.mart import Mart
 
 ORDER_CUTOFFS = (date(2026, 6, 1), date(2026, 7, 1))
@@ -28,12 +30,13 @@ SIGHTING_CUTOFFS = (date(2026, 6, 17), date(2026, 6, 24))
 def merge_responses(mart: Mart, responses: DataFrame) -> None:
     """Upsert the invoices of newly landed responses into ``current_invoices``; an older record never wins."""
     changes = current_state.invoice_changes(billing.invoice_records(responses))
-    mart.table("current_invoices").upsert(changes, current_state.combine_invoices)
+    key_ranges.upsert(mart.table("current_invoices"), "invoice_id", changes, current_state.combine_invoices)
 
 
 def merge_sightings(mart: Mart, listings: DataFrame) -> None:
     """Upsert a crawl into ``current_listings``; an older sighting never wins and nothing is deleted."""
-    mart.table("current_listings").upsert(current_state.listing_changes(listings), current_state.combine_listings)
+    changes = current_state.listing_changes(listings)
+    key_ranges.upsert(mart.table("current_listings"), "listing_id", changes, current_state.combine_listings)
 
 
 def incremental_mart_refresh(
@@ -44,15 +47,22 @@ def incremental_mart_refresh(
     A reopened month is computed afresh. New outlet files reopen all months, since any order may now count.
     """
     inputs, mart, loads = Inputs(spark, data_dir), Mart(spark, mart_dir), cut_into_loads(cutoffs)
-    log = LoadLog(mart, "monthly_fill_rate", inputs, ["outlet_orders", "order_lines", "outlets"])
+    table = mart.table("monthly_fill_rate")
     last_load = F.max(F.coalesce(*(F.when(load.covers("recorded_at"), load.number) for load in loads)))
-    for load in filter(log.has_new_files, loads):
-        months = _reopened_months(inputs, log, load)
-        arrived = _orders_of(inputs, {load, *log.finished()}, months)
-        lines = within_id_range(inputs.lines, arrived)
-        monthly = fill_rate.by_outlet_and_month(lines, arrived, inputs.outlets, last_load.alias("last_load"))
-        mart.table("monthly_fill_rate").replace_partitions(monthly, months)
-        log.record(load)
+
+    def recompute(load: Load, news: DataFrame) -> None:
+        # The sources are listed after the stream has listed them, so they hold all that it announces.
+        current = Inputs(spark, data_dir)
+        months = _reopened_months(current.orders.where(load.covers("recorded_at")), news)
+        arrived = _orders_of(current, [it for it in loads if it == load or it.has_finished(table)], months)
+        lines = within_id_range(current.lines, arrived)
+        monthly = fill_rate.by_outlet_and_month(lines, arrived, current.outlets, last_load.alias("last_load"))
+        table.replace_partitions(monthly, months)
+
+    keys = {"outlet_orders": "order_id", "order_lines": "order_id", "outlets": "outlet_id"}
+    news = union_all(inputs.stream(name).select(key) for name, key in keys.items())
+    for load in loads:
+        load.catch_up(table, news, partial(recompute, load))
     return mart["monthly_fill_rate"]
 
 
@@ -60,12 +70,11 @@ def invoice_status_upsert(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, cutoffs: Sequence[date] = RESPONSE_CUTOFFS
 ) -> DataFrame:
     """One current row per invoice, in which settled or corrected bills replace their earlier versions."""
-    mart = Mart(spark, mart_dir)
-    log = LoadLog(mart, "current_invoices", Inputs(spark, data_dir), ["carrier_responses"])
-    for load in filter(log.has_new_files, cut_into_loads(cutoffs)):
-        merge_responses(mart, log.new_rows(load, "carrier_responses").where(load.covers("fetched_at")))
-        log.record(load)
-    return mart["current_invoices"].drop("first_arrival", "last_arrival", "key_range")
+    mart, responses = Mart(spark, mart_dir), Inputs(spark, data_dir).stream("carrier_responses")
+    table = mart.table("current_invoices")
+    for load in cut_into_loads(cutoffs):
+        load.catch_up(table, responses.where(load.covers("fetched_at")), partial(merge_responses, mart))
+    return table.read().drop("service_date", "first_arrival", "last_arrival", key_ranges.RANGE_COLUMN)
 
 
 def listing_latest_upsert(
@@ -76,12 +85,11 @@ def listing_latest_upsert(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """The current price of every competitor listing, marked stale if the latest weekly cycle missed it."""
-    mart = Mart(spark, mart_dir)
-    log = LoadLog(mart, "current_listings", Inputs(spark, data_dir), ["competitor_listings"])
-    for load in filter(log.has_new_files, cut_into_loads(cutoffs)):
-        merge_sightings(mart, log.new_rows(load, "competitor_listings").where(load.covers("last_seen")))
-        log.record(load)
-    return current_state.mark_stale(mart["current_listings"].drop("key_range"), last_seven_days(as_of).first)
+    mart, sightings = Mart(spark, mart_dir), Inputs(spark, data_dir).stream("competitor_listings")
+    table = mart.table("current_listings")
+    for load in cut_into_loads(cutoffs):
+        load.catch_up(table, sightings.where(load.covers("last_seen")), partial(merge_sightings, mart))
+    return current_state.mark_stale(table.read().drop(key_ranges.RANGE_COLUMN), last_seven_days(as_of).first)
 
 
 def price_history_merge(
@@ -99,14 +107,11 @@ def price_history_merge(
     return mart.store("price_ledger", price_history.merge_catalogue(ledger, inputs.products, as_of + ONE_DAY))
 
 
-def _reopened_months(inputs: Inputs, log: LoadLog, load: Load) -> list[date]:
-    orders = inputs.orders
-    if not log.has_new_files(load, "outlets"):
-        new_lines = log.new_rows(load, "order_lines").select("order_id").distinct()
-        with_new_lines = within_id_range(orders, new_lines).join(new_lines, "order_id", "left_semi")
-        orders = log.new_rows(load, "outlet_orders").unionByName(with_new_lines)
-    months = orders.where(load.covers("recorded_at")).select(F.trunc("order_date", "month")).dropna().distinct()
-    return [row[0] for row in months.collect()]
+def _reopened_months(orders: DataFrame, news: DataFrame) -> list[date]:
+    if news.where("outlet_id IS NOT NULL").isEmpty():
+        changed = news.select("order_id").distinct()
+        orders = within_id_range(orders, changed).join(changed, "order_id", "left_semi")
+    return [row[0] for row in orders.select(F.trunc("order_date", "month")).dropna().distinct().collect()]
 
 
 def _orders_of(inputs: Inputs, loads: Iterable[Load], months: list[date]) -> DataFrame:

@@ -8,6 +8,7 @@ from supplymart.operators import audits, cleaning, outlet_identity, price_histor
 from supplymart.periods import AS_OF, last_complete_quarter
 from supplymart.plans import builds
 from supplymart.plans.inputs import Inputs
+from supplymart.sources.mart import Mart
 
 # The columns whose exact spellings the cleaning rules and report filters depend on.
 CODE_COLUMNS = {
@@ -33,11 +34,13 @@ FOREIGN_KEYS = (
 )
 
 
-def core_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks of the core build as counts and verdicts, without writing anything."""
+def core_build_audit(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """The checks of the core build as counts and verdicts: of the sources, or as recorded in ``mart_dir``."""
+    if mart_dir:
+        return builds.recorded_checks(Mart(spark, mart_dir))
     inputs = Inputs(spark, data_dir)
-    tables = {name: builds.core_table(inputs, name) for name in builds.CLEANED_TABLES}
-    return builds.audit_core(tables | {"fact_order_lines_clean": inputs.lines})
+    priced = price_history.price_as_of_order(inputs.lines, inputs.orders, inputs["product_price_history"])
+    return audits.core_checks(builds.cleaned_tables(inputs) | {builds.PRICED_TABLE: priced})
 
 
 def order_line_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

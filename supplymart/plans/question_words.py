@@ -8,12 +8,13 @@ that no answer is ever to a different question than the one asked.
 import calendar
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Row
 
+from supplymart.operators.details import TRACKED_CITIES
 from supplymart.operators.timeliness import CHRONIC_LATE_SHARE, MIN_ROUTE_DELIVERIES
 from supplymart.periods import AS_OF, Period, last_complete_month, last_complete_quarter, last_complete_week
 
@@ -34,9 +35,11 @@ class Level(NamedTuple):
 class Measure:
     """Words for a figure, and how to work it out from sums of a view's ``totals`` and read it aloud.
 
-    ``phrases`` may be said of this measure only. Each maps to a filter on the view's rows, or to None if it merely
-    restates the definition; ``bars`` likewise filter the results. ``always_by`` are levels that are never summed
-    over, and ``judged`` says, for a level, which of its members have enough data.
+    ``phrases`` may be said of this measure only. Each maps to a filter on the view's rows, which takes any count that
+    the phrase holds, or to None if it merely restates the definition; ``bars`` likewise filter the results. ``asides``
+    ask for the leading member of another level beside each figure. ``always_by`` are levels that are never summed
+    over, and ``judged`` says, for a level, which of its members have enough data. A member without a figure is left
+    out, unless there is something to say ``if_missing``.
     """
 
     cue: str
@@ -47,14 +50,22 @@ class Measure:
     higher_is_worse: bool
     levels: tuple[str, ...]
     always_by: tuple[str, ...] = ()
-    is_scoped: bool = True
+    if_missing: str | None = None
     phrases: Mapping[str, str | None] = field(default_factory=dict)
     bars: Mapping[str, str] = field(default_factory=dict)
     judged: Mapping[str, str] = field(default_factory=dict)
+    asides: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def is_dated(self) -> bool:
+        return "week" in self.levels
 
 
 class Reading(NamedTuple):
-    """What a question was taken to mean. Without a ``count``, it asks for every member."""
+    """What a question was taken to mean.
+
+    Without a ``count``, it asks for every member. With a ``baseline``, it asks how the figure changed since then.
+    """
 
     measure: Measure
     levels: list[str]
@@ -64,6 +75,8 @@ class Reading(NamedTuple):
     bars: list[str]
     highest_first: bool
     count: int | None
+    baseline: Period | None
+    aside: str | None
 
 
 LEVELS = {
@@ -76,16 +89,56 @@ LEVELS = {
     "class": Level("(?:abc )?class(?:es)?", ("abc_class",), "'class ' || abc_class"),
     "reason": Level("reasons?(?: codes?)?", ("return_reason_code",), "return_reason_code"),
     "product": Level("products?|skus?", ("product_id", "sku_code"), "sku_code"),
+    "quarter": Level("quarters?|quarterly", ("quarter",), "'quarter from ' || quarter"),
     "month": Level("months?|monthly", ("month",), "left(string(month), 7)"),
     "week": Level("weeks?|weekly", ("week",), "'week of ' || week"),
 }
-_PLACES_AND_TIMES = ("region", "city", "outlet", "warehouse", "route", "month", "week")
+_PLACES_AND_TIMES = ("region", "city", "outlet", "warehouse", "route", "quarter", "month", "week")
 _OUTLET_PHRASES = {
     "excluding (?:test and )?closed(?: and test)? outlets": "NOT is_closed",
     "excluding test outlets": None,
 }
 _FILL = "%.1f%% of the ordered {} were delivered, %,.0f of %,.0f"
 _OTIF = r"(?:otif|on time(?: and)? in full)(?: rates?)?"
+_HOW_MANY = "(?:(?<=most )|(?<=least )|(?<=fewest )|how many |number of )"
+COUNTS = {
+    **{word: number for number, word in enumerate("one two three four five six seven eight nine ten".split(), 1)},
+    "twenty": 20,
+    "fifty": 50,
+}
+_COUNT = f"({'|'.join(COUNTS)}|[1-9][0-9]{{0,2}})"
+
+_RETURNS = Measure(
+    "(?:value of )?(?:returns|credit notes)",
+    "returns_detail",
+    ("credit_inr", "credit_notes"),
+    "credit_inr",
+    "Rs %2$,.2f was credited for returns, in %3$,.0f notes",
+    True,
+    ("region", "city", "outlet", "category", "class", "reason", "quarter", "month", "week"),
+    asides={"(?:and|with) (?:what (?:is|was) )?(?:the|its|their) (?:leading|main) reason(?: code)?": "reason"},
+)
+_EXCURSIONS = Measure(
+    "(?:temperature |cold chain )?excursions?(?: rates?)?",
+    "excursion_detail",
+    ("excursions", "chilled_deliveries"),
+    "100 * excursions / chilled_deliveries",
+    "%.2f excursions per hundred chilled deliveries, %,.0f in %,.0f",
+    True,
+    _PLACES_AND_TIMES,
+    phrases={"(?:per (?:hundred|100)|on) chilled deliveries": None},
+)
+_LATENESS = Measure(
+    "(?:(?:more than|over) (?:two|2) hours )?late(?:ness| deliveries)?",
+    "lateness_detail",
+    ("late", "deliveries"),
+    "100 * late / deliveries",
+    "%.1f%% of deliveries were over two hours late, %,.0f of %,.0f",
+    True,
+    _PLACES_AND_TIMES,
+    bars={"on more than one delivery in ten|chronically": f"late > {CHRONIC_LATE_SHARE} * deliveries"},
+    judged={"route": f"deliveries >= {MIN_ROUTE_DELIVERIES}"},
+)
 
 # The first measure whose cue occurs in a question is meant.
 MEASURES = (
@@ -139,35 +192,31 @@ MEASURES = (
         _PLACES_AND_TIMES,
         phrases=_OUTLET_PHRASES,
     ),
-    Measure(
-        "(?:value of )?(?:returns|credit notes)",
-        "returns_detail",
-        ("credit_inr", "credit_notes"),
-        "credit_inr",
-        "Rs %2$,.2f was credited for returns, in %3$,.0f notes",
-        True,
-        ("region", "city", "outlet", "category", "class", "reason", "month", "week"),
+    replace(_RETURNS, cue=_HOW_MANY + "(?:returns|credit notes)", figure="credit_notes"),
+    _RETURNS,
+    replace(
+        _EXCURSIONS,
+        cue=_HOW_MANY + "(?:temperature |cold chain )?excursions(?! per (?:hundred|100))",
+        figure="excursions",
+        sentence="%2$,.0f excursions, in %3$,.0f chilled deliveries",
     ),
-    Measure(
-        "(?:temperature |cold chain )?excursions?(?: rates?)?",
-        "excursion_detail",
-        ("excursions", "chilled_deliveries"),
-        "100 * excursions / chilled_deliveries",
-        "%.2f excursions per hundred chilled deliveries, %,.0f in %,.0f",
-        True,
-        _PLACES_AND_TIMES,
-        phrases={"(?:per (?:hundred|100)|on) chilled deliveries": None},
+    _EXCURSIONS,
+    replace(
+        _LATENESS,
+        cue=_HOW_MANY + "late deliveries",
+        figure="late",
+        sentence="%2$,.0f deliveries were over two hours late, of %3$,.0f",
+        judged={},
     ),
+    _LATENESS,
     Measure(
-        "(?:(?:more than|over) (?:two|2) hours )?late(?:ness| deliveries)?",
-        "lateness_detail",
-        ("late", "deliveries"),
-        "100 * late / deliveries",
-        "%.1f%% of deliveries were over two hours late, %,.0f of %,.0f",
+        "(?:billed )?freight(?: costs?)? per (?:delivered )?case",
+        "freight_detail",
+        ("freight_inr", "delivered_cases"),
+        "try_divide(double(freight_inr), delivered_cases)",
+        "freight was billed at Rs %.2f per delivered case, Rs %,.2f for %,.1f cases",
         True,
-        _PLACES_AND_TIMES,
-        bars={"on more than one delivery in ten|chronically": f"late > {CHRONIC_LATE_SHARE} * deliveries"},
-        judged={"route": f"deliveries >= {MIN_ROUTE_DELIVERIES}"},
+        ("warehouse", "quarter", "month", "week"),
     ),
     Measure(
         "(?:billed )?freight(?: costs?)? per (?:delivered )?(?:unit|each)",
@@ -177,7 +226,6 @@ MEASURES = (
         "freight was billed at Rs %.2f per delivered unit, Rs %,.2f for %,.0f units",
         True,
         ("warehouse",),
-        is_scoped=False,
     ),
     Measure(
         "(?:billed )?freight(?: costs?)?",
@@ -187,7 +235,6 @@ MEASURES = (
         "Rs %2$,.2f of freight was billed, in %3$,.0f invoices",
         True,
         ("warehouse",),
-        is_scoped=False,
     ),
     Measure(
         "(?:ordered|orders (?:of|for)) (?:a )?discontinued (?:skus?|products?)",
@@ -198,25 +245,43 @@ MEASURES = (
         True,
         ("outlet", "product"),
         always_by=("outlet", "product"),
-        is_scoped=False,
         phrases={"after (?:its|their) discontinuation(?: dates?)?": None},
     ),
+    Measure(
+        "mrp (?:compared? (?:with|to)|against|versus) (?:the )?(?:lowest )?(?:observed )?competitor prices?"
+        "|(?:competitor )?price (?:gaps?|position)",
+        "price_detail",
+        ("lowest_price_inr", "mrp_inr"),
+        "try_divide(double(100 * (lowest_price_inr - mrp_inr)), mrp_inr)",
+        "the lowest competitor price, Rs %2$,.2f, is %1$+.1f%% against our MRP of Rs %3$,.2f",
+        False,
+        ("product", "city"),
+        always_by=("product", "city"),
+        if_missing="no trusted competitor price can be set against an MRP",
+        phrases={
+            f"top {_COUNT} (?:skus?|products?)(?: by value)?": "value_rank <= {}",
+            **{city: f"city = '{city}'" for city in TRACKED_CITIES},
+        },
+    ),
 )
 
 # Words that ask for one end of a ranking.
 DIRECTIONS = {
-    "highest|largest|biggest|leading|most|rise|rose": "high",
-    "lowest|smallest|least|fewest|drop|fall|fell": "low",
+    "highest|largest|biggest|leading|most": "high",
+    "lowest|smallest|least|fewest": "low",
     "worst|drives?|drove": "worst",
     "best": "best",
 }
+# Words that ask how a figure moved since the period before.
+TRENDS = {
+    "rises?|risen|rose|increased?|(?:go|went) up": "high",
+    "drops?|dropped|falls?|fallen|fell|declined?|decreased?|(?:go|went) down": "low",
+    "worsen(?:ed)?|(?:get|got) worse": "worst",
+    "improved?|improvement": "best",
+    "changed?": None,
+}
 RECENT_PERIODS = {"week": last_complete_week, "month": last_complete_month, "quarter": last_complete_quarter}
 MONTHS = "january february march april may june july august september october november december".split()
-COUNTS = {
-    **{word: number for number, word in enumerate("one two three four five six seven eight nine ten".split(), 1)},
-    "twenty": 20,
-    "fifty": 50,
-}
 EMPTY_WORDS = """a across all an and are at by did do does during each for give had has have how in is list me of our
     overall per run show the total was we were what which with""".split()
 DEFAULT_COUNT = 5
@@ -227,42 +292,53 @@ def read_question(question: str, regions: Sequence[Row], as_of: date = AS_OF) ->
     words = _Words(question)
     measure = next((measure for measure in MEASURES if words.take(measure.cue)), None)
     if measure is None:
-        words.refuse("ask about fill rate, OTIF, lateness, excursions, returns, freight or discontinued products")
+        words.refuse("ask about fill rate, OTIF, lateness, excursions, returns, freight, prices or discontinued items")
+    aside = next((level for phrase, level in measure.asides.items() if words.take(phrase)), None)
     if words.take("and (?:what|which|how|why)"):
         words.refuse("ask one question at a time")
-    filters = [sql for phrase, sql in measure.phrases.items() if words.take(phrase) and sql]
+    said = [(sql, match) for phrase, sql in measure.phrases.items() for match in words.take(phrase)]
+    filters = [sql.format(*map(_number, match.groups())) for sql, match in said if sql]
     bars = [sql for phrase, sql in measure.bars.items() if words.take(phrase)]
     longest_first = sorted(regions, key=lambda region: -len(region.region_name))
     named = [region for region in longest_first if words.take(re.escape(_plain(region.region_name)) + "(?: region)?")]
     periods = list(_periods(words, as_of))
     any_level = "|".join(level.cue for level in LEVELS.values())
-    counted = words.take(
-        rf"({'|'.join(COUNTS)}|[1-9][0-9]{{0,2}})(?= (?:(?:worst|best) )?(?!month|week)(?:{any_level})\b)"
-    )
-    directions = {end for cue, end in DIRECTIONS.items() if words.take(cue)}
+    counted = words.take(rf"{_COUNT}(?= (?:(?:worst|best) )?(?!quarter|month|week)(?:{any_level})\b)")
+    directions, trends = ({end for cue, end in cues.items() if words.take(cue)} for cues in (DIRECTIONS, TRENDS))
     levels = [name for name, level in LEVELS.items() if words.take(level.cue) or name in measure.always_by]
+    asks_which = bool(words.take("which"))
     words.take("|".join(EMPTY_WORDS))
 
-    ends = {end == "high" or end == ("worst" if measure.higher_is_worse else "best") for end in directions}
+    if "week" in measure.always_by:
+        # This figure is a change already, so a word like "drop" only says which end is meant.
+        directions, trends = directions | trends - {None}, set()
+        periods = periods or [last_complete_week(as_of)]
+    top = {"high", "worst" if measure.higher_is_worse else "best"}
+    ends = {end in top for end in (trends - {None} if trends else directions)}
     if words.left:
         words.refuse(f"the metric views cannot honour the words {' '.join(words.left)!r}")
     if unfit := [name for name in levels if name not in measure.levels]:
         words.refuse(f"this figure is not kept by {unfit[0]}")
-    if (named or periods) and not measure.is_scoped:
-        words.refuse("this figure is kept only for all regions and all history")
-    if len(periods) > 1 or len(ends) > 1 or len(counted) > 1:
-        words.refuse("ask about one period and one end of a ranking at a time")
+    if named and "region" not in measure.levels or periods and not measure.is_dated:
+        words.refuse("this figure is kept only for all regions" + ("" if measure.is_dated else " and all history"))
+    if len(periods) > 1 or len(ends) > 1 or len(counted) > 1 or len({sql.split()[0] for sql in filters}) < len(filters):
+        words.refuse("ask about one period, one city and one end of a ranking at a time")
     if directions and not levels:
         words.refuse(f"say what to rank: {', '.join(measure.levels)}")
+    if trends and (not periods or {"quarter", "month", "week"} & set(levels) or bars or aside):
+        words.refuse("a change is told only for one named period as a whole, against the period before")
+    if trends and (directions or counted) and (not ends or directions - {"high"}):
+        words.refuse("changes can be ranked only as the largest drops or the largest rises")
 
     if len(named) > 1 and "region" not in levels:
         levels.insert(0, "region")
-    count = int(COUNTS.get(counted[0][1], counted[0][1])) if counted else DEFAULT_COUNT if directions else None
-    period = periods[0] if periods else last_complete_week(as_of) if "week" in measure.always_by else None
+    highest_first = next(iter(ends), measure.higher_is_worse)
+    if trends and ends and (asks_which or directions):
+        bars.append("round(figure, 7) > 0" if highest_first else "round(figure, 7) < 0")
     bars += [sql for level, sql in measure.judged.items() if level in levels]
-    return Reading(
-        measure, levels, named, period, filters, bars, ends.pop() if ends else measure.higher_is_worse, count
-    )
+    count = _number(counted[0][1]) if counted else DEFAULT_COUNT if directions else None
+    period, baseline = next(iter(periods), None), periods[0].before() if trends else None
+    return Reading(measure, levels, named, period, filters, bars, highest_first, count, baseline, aside)
 
 
 class _Words:
@@ -285,6 +361,10 @@ class _Words:
         raise UnknownQuestion(f"Cannot answer {self._question!r}: {reason}")
 
 
+def _number(word: str) -> int:
+    return int(COUNTS.get(word, word))
+
+
 def _plain(text: str) -> str:
     return " ".join(re.sub(r"[-.,;:!?\"'()|]", " ", text.casefold()).split())
 

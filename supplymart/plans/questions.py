@@ -7,15 +7,17 @@ that it was given and carries the totals that it rests on.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplymart.concurrency import side_by_side
 from supplymart.functions.numbers import sums
-from supplymart.functions.times import week_start, with_month
+from supplymart.functions.times import week_start
 from supplymart.operators.levels import union_all
 from supplymart.operators.ranking import rank_all, top_ranked
-from supplymart.periods import AS_OF
-from supplymart.plans import builds, views
+from supplymart.operators.shuffles import lookup
+from supplymart.periods import AS_OF, Period
+from supplymart.plans import builds, incremental, views
 from supplymart.plans.inputs import Inputs
 from supplymart.plans.question_words import LEVELS, Reading, UnknownQuestion, read_question
 from supplymart.sources.mart import Mart
@@ -24,8 +26,11 @@ STANDING_QUESTIONS = (
     "Why did fill rate drop last week?",
     "Which five outlets had the lowest case fill rate last month, excluding closed and test outlets?",
     "What was OTIF by region for the last complete quarter?",
-    "Which categories had the largest value of returns last month?",
+    "Which regions had a drop in OTIF last month?",
+    "Which categories had the largest value of returns last month, and what was the leading reason?",
     "Temperature excursions per hundred chilled deliveries, by month",
+    "What was freight per case at each warehouse last quarter?",
+    "What is the price gap of our top 20 products in Mumbai?",
 )
 
 
@@ -39,63 +44,100 @@ def plain_language_question(
     """Answer managers' questions from the mart in ``mart_dir``, or from a new one that is built for them."""
     inputs, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     if not mart_dir:
-        readings = _readings(questions, inputs["regions"], as_of)
-        builds.build_core(inputs, mart)
-        if any(reading.measure.view == views.BILLED_FREIGHT_VIEW for reading in readings):
-            builds.build_freight(inputs, mart, as_of)
+        needed = _tables_of(_readings(questions, inputs["regions"], as_of))
+        further_jobs = {
+            builds.INVOICES_TABLE: lambda: builds.build_freight(inputs, mart, as_of),
+            "current_invoices": lambda: incremental.merge_responses(mart, inputs["carrier_responses"]),
+            "competitor_price_gap": lambda: builds.price_gap_mart_build(spark, data_dir, mart.path),
+        }
+        side_by_side(spark, lambda: builds.build_core(inputs, mart), *map(further_jobs.get, needed & set(further_jobs)))
     return answer(mart, questions, as_of)
 
 
 def answer(mart: Mart, questions: Sequence[str], as_of: date = AS_OF) -> DataFrame:
-    """Ranked sentences for each question, each with its ``figure`` and the totals behind it as ``numbers``."""
-    tables = mart.read([*views.CORE_TABLES, *(name for name in ["fact_freight_invoices"] if name in mart)])
-    readings = _readings(questions, tables["regions"], as_of)
-    published = views.publish(tables, {reading.measure.view for reading in readings})
+    """Ranked sentences for each question, each with its ``figure`` and the totals behind it as ``numbers``.
+
+    For a question about a drop or a rise, the figure is the change since the period before.
+    """
+    readings = _readings(questions, mart.read(["regions"])["regions"], as_of)
     for question, reading in zip(questions, readings):
-        if reading.measure.view not in published:
-            raise UnknownQuestion(f"Cannot answer {question!r}: the mart lacks the tables of {reading.measure.view}")
+        if missing := sorted(name for name in _tables_of([reading]) if name not in mart):
+            raise UnknownQuestion(f"Cannot answer {question!r}: the mart lacks {', '.join(missing)}")
+    published = views.publish(mart.read(_tables_of(readings)), {reading.measure.view for reading in readings})
     return union_all(_answer(published[it.measure.view], question, it) for question, it in zip(questions, readings))
 
 
+def _tables_of(readings: Sequence[Reading]) -> set[str]:
+    return {name for reading in readings for name in views.ALL_VIEWS[reading.measure.view].tables}
+
+
 def _readings(questions: Sequence[str], regions: DataFrame, as_of: date) -> list[Reading]:
     known = regions.select("region_id", "region_name").collect()
     return [read_question(question, known, as_of) for question in questions]
 
 
 def _answer(view: DataFrame, question: str, reading: Reading) -> DataFrame:
-    measure, levels = reading.measure, [LEVELS[name] for name in reading.levels]
-    keys = [column for level in levels for column in level.columns]
-    totals = _in_scope(view, reading).groupBy(*keys).agg(*sums(*measure.totals))
-    measured = totals.selectExpr("*", f"double({measure.figure}) AS figure")
-    rows = measured.where(" AND ".join(["figure IS NOT NULL", *reading.bars]))
+    measure, keys = reading.measure, _keys(reading)
+    rows = _measured(view, reading, reading.period)
+    if reading.baseline:
+        before = _measured(view, reading, reading.baseline).selectExpr(*keys, "figure AS before", "0 AS _all")
+        compared = lookup(rows.selectExpr("*", "figure AS now", "0 AS _all"), before, [*keys, "_all"], nulls_match=True)
+        moved = F.expr("format_string('%s; a change of %+.2f from %.2f', sentence, now - before, before)")
+        rows = compared.withColumns({"figure": F.expr("now - before"), "sentence": moved}).drop("_all")
+    rows = rows.where(" AND ".join(["true" if measure.if_missing else "figure IS NOT NULL", *reading.bars]))
     # Sums of doubles differ in their last bits with the order of addition.
     figure = F.round("figure", 7)
-    order = [figure.desc() if reading.highest_first else figure, *keys]
+    order = [figure.desc() if reading.highest_first else figure.asc_nulls_last(), *keys]
     ranked = top_ranked(rows, order, reading.count) if reading.count else rank_all(rows, order)
-    names = [F.coalesce(F.expr(LEVELS[name].name), F.lit(f"unknown {name}")) for name in reading.levels]
-    sentence = F.format_string(measure.sentence, "figure", *(F.col(name).cast("double") for name in measure.totals))
+    names = [_name(level) for level in reading.levels]
     return ranked.select(
         F.lit(question).alias("question"),
         F.lit(_scope(reading)).alias("scope"),
         F.col("rank").cast("bigint"),
-        F.concat_ws(": ", F.concat_ws(", ", *names or [F.lit("In all")]), sentence).alias("answer"),
+        F.concat_ws(": ", F.concat_ws(", ", *names or [F.lit("In all")]), "sentence").alias("answer"),
         "figure",
         F.lit(measure.view).alias("view"),
-        F.to_json(F.struct(*rows.columns)).alias("numbers"),
+        F.to_json(F.struct(*rows.drop("sentence").columns)).alias("numbers"),
     )
 
 
-def _in_scope(view: DataFrame, reading: Reading) -> DataFrame:
-    if reading.period:
-        view = view.where(reading.period.covers("day"))
+def _measured(view: DataFrame, reading: Reading, period: Period | None) -> DataFrame:
+    """Each member's totals in a period, its ``figure``, and the ``sentence`` that tells it."""
+    measure, keys, rows = reading.measure, _keys(reading), _in_scope(view, reading, period)
+    totals = sums(*measure.totals)
+    sentence = F.format_string(measure.sentence, "figure", *(F.col(name).cast("double") for name in measure.totals))
+    if reading.aside:
+        member = LEVELS[reading.aside]
+        rows = rows.groupBy(*dict.fromkeys([*keys, *member.columns])).agg(*totals)
+        precedence = F.expr(f"({member.name} IS NULL, -coalesce({measure.figure}, 0), {member.name})")
+        totals = [*totals, F.min_by(_name(reading.aside), precedence).alias("leading")]
+        sentence = F.concat(sentence, F.lit(f"; the leading {reading.aside} was "), "leading")
+    measured = rows.groupBy(*keys).agg(*totals).selectExpr("*", f"double({measure.figure}) AS figure")
+    return measured.withColumn("sentence", F.nvl2("figure", sentence, F.lit(measure.if_missing)))
+
+
+def _keys(reading: Reading) -> list[str]:
+    return [column for level in reading.levels for column in LEVELS[level].columns]
+
+
+def _name(level: str) -> Column:
+    return F.coalesce(F.expr(LEVELS[level].name), F.lit(f"unknown {level}"))
+
+
+def _in_scope(view: DataFrame, reading: Reading, period: Period | None) -> DataFrame:
+    if period:
+        view = view.where(period.covers("day"))
     if reading.regions:
         view = view.where(F.col("region_id").isin([region.region_id for region in reading.regions]))
     if reading.filters:
         view = view.where(" AND ".join(reading.filters))
-    return with_month(view, "day").withColumn("week", week_start("day")) if reading.measure.is_scoped else view
+    calendar = {"quarter": F.trunc("day", "quarter"), "month": F.trunc("day", "month"), "week": week_start("day")}
+    return view.withColumns(calendar) if reading.measure.is_dated else view
 
 
 def _scope(reading: Reading) -> str:
     where = ", ".join(region.region_name for region in reading.regions) or "all regions"
     when = f"{reading.period.first} to {reading.period.last}" if reading.period else "all history"
+    if reading.baseline:
+        when += f" against {reading.baseline.first} to {reading.baseline.last}"
     return "; ".join([where, when, *reading.filters, *reading.bars])

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.operators import price_history, returns, sales
 from supplymart.plans.inputs import Inputs
+from supplymart.sources.mart import Mart
+from supplymart.workspace import store
 
 
 def returns_by_class_and_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,16 @@ def repeated_credit_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.repeated_notes(Inputs(spark, data_dir)["returns_credit_notes"])
 
 
+def credit_note_reconciliation(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """The credit on each order and product against what was dispatched. Unsupported notes are stored for review."""
+    inputs = Inputs(spark, data_dir)
+    inputs.require(["returns_credit_notes", "outlet_orders", "order_lines"])
+    notes = inputs["returns_credit_notes"]
+    reconciled = store(returns.reconcile_credit(notes, inputs.orders, inputs["order_lines"]))
+    Mart(spark, mart_dir).store("credit_note_review", returns.unsupported_notes(notes, reconciled))
+    return reconciled
+
+
 def top_skus_by_value(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The best-selling products by ordered value, cancelled and test orders included."""
     return sales.top_products_by_value(Inputs(spark, data_dir)["order_lines"], n)

@@ -45,7 +45,7 @@ def load_invoice_files(spark: SparkSession, pages_dir: str, mart_dir: str | None
     Returns, per month of fetching, the pages read and rejected and the invoices and paise stored.
     """
     opened = billing.open_invoice_pages(read_page_lines(spark, pages_dir))
-    pages = checkpoint(opened.withColumn("body", F.expr("IF(readable, NULL, body)")))
+    pages = checkpoint(opened.drop("fields").withColumn("body", F.expr("IF(readable, NULL, body)")))
     tables = {
         "landed_invoices": billing.invoices_on(pages, "fetch_month"),
         "quarantined_invoice_pages": pages.where("NOT readable").select("fetch_month", "body"),
@@ -63,7 +63,8 @@ def load_invoice_files(spark: SparkSession, pages_dir: str, mart_dir: str | None
 def flat_mart_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export all delivery rows as CSV, a folder per planned month with times as text, and read them back.
 
-    The month folders lie directly in ``export_dir`` and replace all those of an earlier export.
+    The month folders lie directly in ``export_dir`` and replace all those of an earlier export, which move to
+    ``_replaced`` beside it.
     """
     deliveries = cleaning.parse_delivery_times(SourceFolder(spark, data_dir)["deliveries"]).select(
         "delivery_id",
@@ -75,7 +76,7 @@ def flat_mart_export(spark: SparkSession, data_dir: str, export_dir: str | None
         F.coalesce(month_text("planned_arrival_parsed"), F.lit("unknown")).alias("export_month"),
     )
     folder = (export_dir or new_folder(spark, "delivery-export")).rstrip("/")
-    export = StoredTable(spark, folder, "export_month", "csv", CSV_DIALECT, work_dir=folder)
+    export = StoredTable(spark, folder, "export_month", "csv", CSV_DIALECT)
     export.finish_stopped_write()
     export.replace_partitions(flatten_for_export(deliveries), export.partitions())
     return export.read()

@@ -1,13 +1,14 @@
-"""The metric views: one agreed definition of each figure, published by name for SQL users."""
+"""The metric views: each agreed figure under one name, for jobs as operators and for SQL clients as stored SQL."""
 
 from collections.abc import Callable, Iterable, Sequence
+from importlib import resources
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.operators import cold_chain, details, fill_rate, freight, inventory, returns, sales, timeliness
-from supplymart.operators.orders import within_id_range
 from supplymart.periods import Period
 from supplymart.sources.mart import Mart, Tables
 
@@ -36,6 +37,9 @@ METRIC_VIEWS = {
     BILLED_FREIGHT_VIEW: View(freight.billed_cost, ("warehouses", "fact_freight_invoices", DELIVERIES, LINES)),
 }
 CORE_TABLES = tuple(dict.fromkeys(["warehouses", *(name for view in CORE_VIEWS.values() for name in view.tables)]))
+# The files in ``definitions`` that state the metric views in SQL, and the tables that each one needs.
+STORED_VIEWS = {"core_views": CORE_TABLES, "freight_views": (*CORE_TABLES, "fact_freight_invoices")}
+_storing = Lock()
 
 NEAR_EXPIRY_VIEW = "near_expiry_stock"
 _PLACES = (ORDERS, "dim_outlets", "regions")
@@ -47,6 +51,10 @@ DETAIL_VIEWS = {
     "excursion_detail": View(details.excursion_detail, (DELIVERIES, *_PLACES, LINES, "products")),
     "returns_detail": View(details.returns_detail, ("fact_returns_clean", *_PLACES, "products")),
     "fill_rate_weekly_change": View(details.weekly_change_detail, (LINES, *_PLACES, "products")),
+    "freight_detail": View(
+        freight.cost_and_cases_by_day, ("current_invoices", "warehouses", DELIVERIES, ORDERS, LINES)
+    ),
+    "price_detail": View(details.price_detail, ("competitor_price_gap", "order_lines", "products")),
     "discontinued_orders": View(sales.discontinued_orders, (LINES, ORDERS, "dim_outlets", "products")),
     NEAR_EXPIRY_VIEW: View(inventory.near_expiry_stock, ("fact_inventory_clean", "products", "warehouses")),
 }
@@ -68,7 +76,7 @@ _WORST_OUTLETS_BY_SCOPE = f"""
 def publish(tables: Tables, names: Iterable[str] = METRIC_VIEWS) -> Tables:
     """Register each named view whose tables are among ``tables``, replacing any earlier view of that name.
 
-    Views belong to a session. To query a mart from another one, call ``publish(mart.read_all())`` there.
+    These views belong to one session. Any other gets the metric views from ``Mart.sql_session``.
     """
     published = {}
     for name in names:
@@ -79,26 +87,35 @@ def publish(tables: Tables, names: Iterable[str] = METRIC_VIEWS) -> Tables:
     return published
 
 
+def store_definitions(mart: Mart) -> None:
+    """Store with the mart the SQL of every metric view whose tables it holds, replacing earlier definitions."""
+    with _storing:
+        for name, needed in STORED_VIEWS.items():
+            if all(table in mart for table in needed):
+                script = resources.files(__package__) / "definitions" / f"{name}.sql"
+                mart.store_views(name, script.read_text("utf-8"))
+
+
 def in_period(tables: Tables, period: Period | None) -> Tables:
-    """The core tables with only the orders dated in ``period`` and their deliveries, and only the lines of its months.
+    """The core tables with only the orders dated in ``period``, and their lines and deliveries.
 
-    Other months' partitions are not read. Every figure joins lines to their order or delivery, which settles the days.
+    All three are stored under the month of the order, so other months are not read, in whatever order ids are issued.
     """
     if period is None:
         return tables
     in_months = F.col("order_month").between(period.first.replace(day=1), period.last)
-    orders = tables[ORDERS].where(in_months & period.covers("order_date"))
-    deliveries = within_id_range(tables[DELIVERIES], orders).join(orders, "order_id", "left_semi")
-    return tables | {ORDERS: orders, LINES: tables[LINES].where(in_months), DELIVERIES: deliveries}
+    days = {ORDERS: "order_date", LINES: "ordered_on", DELIVERIES: "ordered_on"}
+    return tables | {name: tables[name].where(in_months & period.covers(day)) for name, day in days.items()}
 
 
 def query_mart(mart: Mart, sql: str, parameters: dict[str, object] | None = None) -> DataFrame:
-    """Run SQL over a mart's tables and metric views. ``:name`` markers are bound, never pasted in."""
-    tables = mart.read_all()
+    """Run SQL over a mart's tables, stored views and detail views. ``:name`` markers are bound, never pasted in."""
+    session = mart.sql_session()
+    tables = Mart(session, mart.path).read_all()
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    publish(tables, ALL_VIEWS)
-    return mart.spark.sql(sql, args=parameters)
+    publish(tables, DETAIL_VIEWS)
+    return session.sql(sql, args=parameters)
 
 
 def worst_outlets_by_scope(spark: SparkSession, scopes: Sequence[str], n: int) -> DataFrame:

@@ -25,11 +25,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or [])
 
 
-def version(spark: SparkSession, path: str) -> str:
-    """A file's size and time of writing."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
     system, target = _resolve(spark, path)
-    status = system.getFileStatus(target)
-    return f"{status.getLen()}@{status.getModificationTime()}"
+    return system.makeQualified(target).toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

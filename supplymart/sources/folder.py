@@ -1,7 +1,6 @@
 """A folder of source tables."""
 
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,22 +20,16 @@ class SourceFolder:
         self.path = str(path).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:
-        locations = self._locations(table)
-        if not locations:
-            raise SourceError(f"In {self.path}: table {table} is missing")
-        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(*locations)
-
-    def stream(self, table: str, max_files_per_batch: int) -> DataFrame:
-        """``NAME.parquet`` as a stream that picks up each new file once."""
-        files.require_path(self.spark, f"{self.path}/{table}.parquet")
+        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{self.path}/{self._entry(table)}")
+
+    def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream that picks up each new file once."""
         # By default the file source would skip a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # It also rejects the path of a single file, but accepts a glob that matches one.
-        return reader.schema(SOURCE_SCHEMAS[table]).parquet(f"{self.path}/{{{table}.parquet}}")
-
-    def file_versions(self, table: str) -> list[tuple[str, str]]:
-        """Each of a table's files, with a text that changes whenever the file is written again."""
-        return [(path, files.version(self.spark, path)) for path in map(unquote, self[table].inputFiles())]
+        return reader.schema(SOURCE_SCHEMAS[table]).parquet(f"{self.path}/{{{self._entry(table)}}}")
 
     def require(self, tables: Iterable[str]) -> None:
         """Fail if a table or a declared column is missing; a reader would fill that column with nulls."""
@@ -45,13 +38,16 @@ class SourceFolder:
             raise SourceError(f"In {self.path}: " + "; ".join(problems))
 
     def _problem(self, table: str) -> str | None:
-        locations = self._locations(table)
-        if not locations:
+        try:
+            present = self.spark.read.parquet(f"{self.path}/{self._entry(table)}").columns
+        except SourceError:
             return f"table {table} is missing"
-        present = self.spark.read.parquet(*locations).columns
         absent = [column for column in declared_columns(table) if column not in present]
         return f"table {table} lacks {', '.join(absent)}" if absent else None
 
-    def _locations(self, table: str) -> list[str]:
-        candidates = (f"{self.path}/{table}.parquet", f"{self.path}/{table}")
-        return next(([path] for path in candidates if files.exists(self.spark, path)), [])
+    def _entry(self, table: str) -> str:
+        """The name of the table's file or folder."""
+        for name in (f"{table}.parquet", table):
+            if files.exists(self.spark, f"{self.path}/{name}"):
+                return name
+        raise SourceError(f"In {self.path}: table {table} is missing")

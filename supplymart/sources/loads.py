@@ -1,6 +1,6 @@
-"""Remembering which source files each load has consumed, so that a later run reads only what is new."""
+"""Cutting a source into loads, each of which takes every source file once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.sources import files
-from supplymart.sources.folder import SourceFolder
-from supplymart.sources.mart import Mart
-from supplymart.sources.schemas import SOURCE_SCHEMAS
-
-_RECORD_SCHEMA = "load_no int, start date, end date, path string, version string"
+from supplymart.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that arrived from the day ``start`` until before the day ``end``; None leaves a side open."""
+    """The rows that arrived from the day ``start`` until before the day ``end``; None leaves a side open.
+
+    Spark's file source records which files a load has consumed, in a checkpoint inside the table that it fills. Files
+    are known by their path, so new rows must land under a new name.
+    """
 
     number: int
     start: date | None
@@ -27,43 +27,24 @@ class Load:
         after_start = F.col(arrival) >= self.start if self.start else F.lit(True)
         return after_start & (F.col(arrival) < self.end) if self.end else after_start
 
+    def catch_up(self, table: StoredTable, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
+        """Hand ``apply`` the rows of the files that are new to this load. After a stop it gets the same ones again."""
+        table.finish_stopped_write()
+        writer = stream.writeStream.foreachBatch(lambda rows, _: apply(rows)).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", self._checkpoint(table)).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-def cut_into_loads(cutoffs: Sequence[date]) -> list[Load]:
-    days = [None, *sorted(cutoffs), None]
-    return [Load(number, *days[number - 1 : number + 1]) for number in range(1, len(days))]
-
-
-class LoadLog:
-    """The finished loads of one mart table: a Parquet folder with a row for each load and source file.
+    def has_finished(self, table: StoredTable) -> bool:
+        """Whether this load has been applied to ``table`` at least once."""
+        return bool(files.matching_paths(table.spark, f"{self._checkpoint(table)}/commits/[0-9]*"))
 
-    The source files are listed once, when the log is opened. A file that is written again counts as new.
-    """
-
-    def __init__(self, mart: Mart, table: str, source: SourceFolder, source_tables: Sequence[str]) -> None:
-        self._spark, self._path, self._source = mart.spark, f"{mart.path}/_loads/{table}", source
-        self._landed = {name: source.file_versions(name) for name in source_tables}
-        mart.table(table).finish_stopped_write()
-        is_kept = table in mart and files.exists(self._spark, self._path)
-        records = self._spark.read.schema(_RECORD_SCHEMA).parquet(self._path).collect() if is_kept else []
-        self._consumed = {(Load(*row[:3]), row.path, row.version) for row in records}
-
-    def finished(self) -> set[Load]:
-        """The loads that have been applied at least once."""
-        return {load for load, _, _ in self._consumed}
-
-    def has_new_files(self, load: Load, *names: str) -> bool:
-        return any(self._new_files(load, name) for name in names or self._landed)
+    def _checkpoint(self, table: StoredTable) -> str:
+        return f"{table.path}/_loads/{self.number}_{self.start or 'open'}_{self.end or 'open'}"
 
-    def new_rows(self, load: Load, name: str) -> DataFrame:
-        """The rows of a source table in the files that ``load`` has not consumed."""
-        paths = [path for path, _ in self._new_files(load, name)]
-        return self._spark.read.schema(SOURCE_SCHEMAS[name]).parquet(*paths) if paths else self._source[name].limit(0)
 
-    def record(self, load: Load) -> None:
-        consumed = [file for name in self._landed for file in self._new_files(load, name)]
-        rows = [(load.number, load.start, load.end, *file) for file in consumed]
-        self._spark.createDataFrame(rows, _RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(self._path)
-        self._consumed.update((load, *file) for file in consumed)
-
-    def _new_files(self, load: Load, name: str) -> list[tuple[str, str]]:
-        return [file for file in self._landed[name] if (load, *file) not in self._consumed]
+def cut_into_loads(cutoffs: Sequence[date]) -> list[Load]:
+    days = [None, *sorted(cutoffs), None]
+    return [Load(number, *days[number - 1 : number + 1]) for number in range(1, len(days))]

@@ -1,13 +1,15 @@
 """The mart: a folder of stored tables that the jobs write and the metric views read."""
 
+import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.concurrency import run_together
-from supplymart.sources import files
+from supplymart.sources import catalog, files
+from supplymart.sources.key_ranges import RANGE_COLUMN
 from supplymart.sources.schemas import SourceError
-from supplymart.sources.stored import StoredTable
+from supplymart.sources.stored import DEFINITION, StoredTable
 from supplymart.workspace import new_folder
 
 Tables = dict[str, DataFrame]
@@ -17,14 +19,15 @@ PARTITION_COLUMNS = {
     "fact_orders_clean": "order_month",
     "fact_order_lines_clean": "order_month",
     "fact_order_lines_priced": "order_month",
-    "fact_deliveries_clean": "planned_month",
+    "fact_deliveries_clean": "order_month",
     "fact_inventory_clean": "snapshot_month",
-    "current_invoices": "key_range",
-    "current_listings": "key_range",
+    "current_invoices": RANGE_COLUMN,
+    "current_listings": RANGE_COLUMN,
+    "competitor_price_gap_history": "month",
     "monthly_fill_rate": "month",
     "daily_fill_rate": "month",
     "invoice_versions": "month",
-    "cold_chain_alerts": "month",
+    "cold_chain_alerts": "batch",
     "route_weeks": "month",
     "unserved_orders": "month",
     "price_moves": "month",
@@ -55,19 +58,22 @@ class Mart:
             name, StoredTable(self.spark, f"{self.path}/{name}", PARTITION_COLUMNS.get(name))
         )
 
-    def read(self, names: Collection[str]) -> Tables:
-        """The named tables; fails, naming them all, if any has not been stored."""
+    def require(self, names: Collection[str]) -> None:
+        """Fail, naming them all, if any of these tables has not been stored."""
         missing = [name for name in names if name not in self]
         if missing:
             raise SourceError(f"The mart in {self.path} lacks {', '.join(missing)}; run the job that builds them first")
-        return {name: self[name] for name in names}
+
+    def read(self, names: Collection[str]) -> Tables:
+        self.require(names)
+        return dict(zip(names, run_together(self.spark, self.__getitem__, names)))
 
     def read_all(self) -> Tables:
         """Every table that has been stored; fails if there is none."""
         names = [folder.rpartition("/")[2] for folder in files.matching_paths(self.spark, f"{self.path}/[a-z]*")]
         if not names:
             raise SourceError(f"There is no mart in {self.path}")
-        return {name: self[name] for name in names if name in self}
+        return self.read([name for name in names if name in self])
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return what was stored."""
@@ -77,3 +83,33 @@ class Mart:
     def store_all(self, tables: Mapping[str, DataFrame]) -> Tables:
         """Replace several tables at the same time and return what was stored."""
         return dict(zip(tables, run_together(self.spark, lambda name: self.store(name, tables[name]), tables)))
+
+    def store_views(self, name: str, script: str) -> None:
+        """Keep SQL that defines views as ``_views/NAME.sql``. An earlier version moves under ``_replaced``."""
+        path = f"{self.path}/_views/{name}.sql"
+        if files.exists(self.spark, path):
+            if files.read_text(self.spark, path) == script:
+                return
+            files.rename(self.spark, path, f"{self.path}/_replaced/_views/{uuid.uuid4().hex}/{name}.sql")
+        files.create_text(self.spark, path, script)
+
+    def sql_session(self) -> SparkSession:
+        """A new session that has run the SQL stored with the mart, as any client could, and knows nothing else.
+
+        It sees the tables as they are now, and changes no file of the mart. Open another after a build.
+        """
+        tables = files.matching_paths(self.spark, f"{self.path}/[a-z]*/{DEFINITION}")
+        if not tables:
+            raise SourceError(f"There is no mart in {self.path}")
+        session = self.spark.newSession()
+        session.conf.set(catalog.FOLDER_VARIABLE, catalog.location_of(session, self.path))
+        session.sql(f"USE {catalog.database_of(session, self.path)}")
+
+        def run(script: str) -> None:
+            for statement in filter(None, files.read_text(session, script).split(catalog.STATEMENT_END)):
+                catalog.execute(session, statement)
+
+        run_together(session, run, tables)
+        for script in files.matching_paths(session, f"{self.path}/_views/*.sql"):
+            run(script)
+        return session

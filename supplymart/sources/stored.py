@@ -13,24 +13,33 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from supplymart.sources import files
+from supplymart.concurrency import run_together
+from supplymart.operators.shuffles import EVEN_BUCKETS
+from supplymart.sources import catalog, files
+from supplymart.sources.catalog import Buckets, ExternalTable
 from supplymart.sources.schemas import SourceError
 from supplymart.workspace import checkpoint
 
 # Written last. It holds the schema, which the files of an empty or a CSV table would not give.
 _DESCRIPTION = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The statements by which a SQL client opens the table.
+DEFINITION = "_table.sql"
+
+# One task reads a bucket. So buckets go unused if a key has this many rows, and more than so many buckets should.
+HOT_KEY_ROWS = 1_000_000
+HOT_KEY_BUCKETS = 2
 
 
 @dataclass
 class StoredTable:
-    """A table in ``path``, optionally split into folders by one column of few dates, numbers or plain words.
+    """A table in ``path``, optionally split into folders by one column of dates, numbers or plain words.
 
-    ``_incoming`` and ``_replaced`` lie in ``work_dir``, by default the folder that holds the table.
+    ``_incoming`` and ``_replaced`` lie beside the table, so whatever reads its folder finds each row once.
     """
 
     spark: SparkSession
@@ -38,13 +47,10 @@ class StoredTable:
     partition_by: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    work_dir: str | None = None
 
     def __post_init__(self) -> None:
-        parent, _, name = self.path.rpartition("/")
-        self._incoming, self._replaced = (
-            f"{self.work_dir or parent}/{area}/{name}" for area in ("_incoming", "_replaced")
-        )
+        self._folder, _, self._name = (self.path if "/" in self.path else f"./{self.path}").rpartition("/")
+        self._incoming, self._replaced = (f"{self._folder}/{area}/{self._name}" for area in ("_incoming", "_replaced"))
         self._written_here: set[str] = set()
 
     def exists(self) -> bool:
@@ -56,31 +62,48 @@ class StoredTable:
             files.create_text(self.spark, f"{self.path}/{_DESCRIPTION}", json.dumps({"schema": schema.jsonValue()}))
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            raise SourceError(f"Nothing has been stored in {self.path}")
-        schema = StructType.fromJson(self._description(self.path)["schema"])
-        rows = self.spark.read.schema(schema).load(self.path, self.file_format, **self.options)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if self.partition_by else rows
+        """The rows. Joins and totals by the key of a bucketed table need no shuffle, unless it has a hot value."""
+        layout = self._layout(self._current())
+        if not layout.buckets:
+            return self._scan(layout.schema, [self.path])
+        return layout.read(self.spark, self._folder).withMetadata(layout.buckets.key, EVEN_BUCKETS)
 
     def read_partitions(self, values: list) -> DataFrame:
-        partition = F.col(self.partition_by)
-        return self.read().where(partition.isin(values) | (partition.isNull() & F.lit(None in values)))
+        """The rows of some partitions, without listing the files of the others."""
+        wanted = set(map(self._partition_folder, values)) & set(map(self._partition_folder, self.partitions()))
+        schema = self._layout(self._current()).schema
+        if not wanted:
+            return self.spark.range(0).select(*(F.lit(None).cast(it.dataType).alias(it.name) for it in schema))
+        return self._scan(schema, [f"{self.path}/{name}" for name in sorted(wanted)])
+
+    def figures(self) -> dict[str, int]:
+        """The ``measures`` that were taken while the table was last replaced."""
+        return self._current().get("figures", {})
 
     def partitions(self) -> list[str]:
         """The stored partition values, as their folders spell them."""
         folders = files.matching_paths(self.spark, f"{self.path}/{self.partition_by}=*")
         return [folder.rpartition("=")[2] for folder in folders]
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
-        """Make ``rows`` the whole table, unless the run named ``run_id`` has done so already."""
+    def replace(
+        self,
+        rows: DataFrame,
+        run_id: str | None = None,
+        buckets: Buckets | None = None,
+        measures: Mapping[str, str] | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table, unless the run named ``run_id`` has done so already.
+
+        ``measures`` are counts, by name and in SQL, to take of the rows as they go into the files.
+        """
         self.finish_stopped_write()
-        if run_id is None or not self.exists() or self._description(self.path).get("run_id") != run_id:
-            self._write(rows, run_id=run_id)
+        if run_id is None or not self.exists() or self._current().get("run_id") != run_id:
+            self._write(rows, buckets, measures or {}, run_id=run_id)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Replace the partitions that ``rows`` fall in and empty any other of ``values``, leaving the rest alone."""
         self.finish_stopped_write()
-        self._write(rows, cleared=[f"{self.partition_by}={_NULL_PARTITION if it is None else it}" for it in values])
+        self._write(rows, None, {}, cleared=list(map(self._partition_folder, values)))
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows and the changes.
@@ -103,21 +126,43 @@ class StoredTable:
             self._move_in(staged, self._set_aside)
             self._set_aside(staged)
 
-    def _write(self, rows: DataFrame, **details: object) -> None:
+    def _write(self, rows: DataFrame, buckets: Buckets | None, measures: Mapping[str, str], **details: object) -> None:
         staged = f"{self._incoming}/{uuid.uuid4().hex}"
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(staged, self.file_format, partitionBy=self.partition_by, **self.options)
+        for column in rows.schema:
+            if column.metadata == EVEN_BUCKETS:
+                rows = rows.withMetadata(column.name, {})
+        figures = self._save(rows, staged, buckets, {**measures, **(_spread_measures(buckets.key) if buckets else {})})
+        details |= {"schema": rows.schema.jsonValue(), "figures": figures}
+        if buckets and figures["hottest_key"] <= max(HOT_KEY_ROWS, HOT_KEY_BUCKETS * figures["rows"] / buckets.count):
+            details["buckets"] = buckets
         if "cleared" in details:
             details["filled"] = [path.rpartition("/")[2] for path in files.matching_paths(self.spark, f"{staged}/*=*")]
-        files.create_text(
-            self.spark, f"{staged}/{_DESCRIPTION}", json.dumps({"schema": rows.schema.jsonValue(), **details})
-        )
+        else:
+            self._define(staged, details)
+        files.create_text(self.spark, f"{staged}/{_DESCRIPTION}", json.dumps(details))
         self._move_in(staged, self._retire)
         self._written_here.update(f"{self.path}/{name}" for name in details.get("filled", ()))
         files.delete(self.spark, staged)
 
+    def _save(self, rows: DataFrame, folder: str, buckets: Buckets | None, measures: Mapping[str, str]) -> dict:
+        # Rebalancing gives a small partition or bucket one file, and spreads a large one over many tasks.
+        by_file = [self.partition_by] if self.partition_by else []
+        if buckets:
+            numbered = rows.withColumn("_bucket", F.pmod(F.hash(buckets.key), F.lit(buckets.count)))
+            rows = numbered.hint("rebalance", *by_file, "_bucket").drop("_bucket")
+        elif by_file:
+            rows = rows.hint("rebalance", *by_file)
+        observation = Observation()
+        if measures:
+            # After the last shuffle, a task that has to run again is still counted once.
+            rows = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items()))
+        writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*by_file)
+        if buckets:
+            catalog.save_bucketed(self.spark, writer, buckets, folder, self._folder)
+        else:
+            writer.save(folder)
+        return observation.get if measures else {}
+
     def _move_in(self, staged: str, retire: Callable[[str], None]) -> None:
         """Rename staged rows into place. Safe to repeat after a stop."""
         description = self._description(staged)
@@ -127,12 +172,20 @@ class StoredTable:
             moves = {f"{staged}/{name}": f"{self.path}/{name}" for name in description["filled"]}
             for name in set(description["cleared"]) - set(description["filled"]):
                 retire(f"{self.path}/{name}")
-        for source, target in moves.items():
+
+        def move(source: str) -> None:
             if files.exists(self.spark, source):
-                retire(target)
-                files.rename(self.spark, source, target)
+                retire(moves[source])
+                files.rename(self.spark, source, moves[source])
+
+        run_together(self.spark, move, moves)
+        self._define(self.path, description)
         self.declare(StructType.fromJson(description["schema"]))
 
+    def _define(self, folder: str, description: dict) -> None:
+        if self.file_format == "parquet" and not files.exists(self.spark, f"{folder}/{DEFINITION}"):
+            files.create_text(self.spark, f"{folder}/{DEFINITION}", self._layout(description).script())
+
     def _retire(self, folder: str) -> None:
         if folder in self._written_here:
             self._written_here.remove(folder)
@@ -146,3 +199,24 @@ class StoredTable:
 
     def _description(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{folder}/{_DESCRIPTION}"))
+
+    def _current(self) -> dict:
+        if not self.exists():
+            raise SourceError(f"Nothing has been stored in {self.path}")
+        return self._description(self.path)
+
+    def _layout(self, description: dict) -> ExternalTable:
+        buckets = Buckets(*description["buckets"]) if "buckets" in description else None
+        return ExternalTable(self._name, StructType.fromJson(description["schema"]), self.partition_by, buckets)
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(schema).load(folders, self.file_format, basePath=self.path, **self.options)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if self.partition_by else rows
+
+    def _partition_folder(self, value: object) -> str:
+        return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
+
+
+def _spread_measures(key: str) -> dict[str, str]:
+    commonest = f"get(approx_top_k({key}, 1), 0).count"
+    return {"rows": "count(*)", "hottest_key": f"greatest({commonest}, count_if({key} IS NULL))"}

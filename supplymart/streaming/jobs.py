@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.functions.times import with_month
-from supplymart.operators import billing, cleaning, cold_chain
-from supplymart.operators.current_state import LISTING_KEY, changes_win
+from supplymart.operators import billing, cleaning, cold_chain, fill_rate
+from supplymart.operators.current_state import LISTING_KEY, changes_add_up, changes_win
+from supplymart.operators.orders import eaches_by_order, of_orders
+from supplymart.operators.shuffles import lookup
 from supplymart.periods import AS_OF, history
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.folder import SourceFolder
 from supplymart.sources.mart import Mart
+from supplymart.sources.stored import StoredTable
 from supplymart.streaming import state
-from supplymart.streaming.runner import CATCH_UP, Pace, append_to_mart, update_in_mart
+from supplymart.streaming.runner import CATCH_UP, Pace, append_to_mart, apply_to_mart, update_in_mart
+from supplymart.workspace import checkpoint
 
 INVOICE_VERSION = ("invoice_id", "invoice_date", "carrier_id", "warehouse_code", "status", "amount_inr")
 
@@ -39,8 +43,15 @@ def stream_fill_rate_by_region(
     """Keep each region's daily fill rate current as order lines arrive. An order must land before its lines."""
     fixed, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     lines = cleaning.quantities_to_eaches(_stream(spark, data_dir, "order_lines", pace))
-    totals = with_month(state.daily_fill(lines, fixed.orders, fixed.outlets), "order_date")
-    return update_in_mart(totals, mart, "daily_fill_rate", pace, changes_win(["order_date", "region_id"])).drop("month")
+
+    def add_lines(table: StoredTable, batch: DataFrame, number: int) -> None:
+        per_order = checkpoint(eaches_by_order(batch))
+        totals = fill_rate.by_day_and_region(per_order, of_orders(fixed.orders, per_order), fixed.outlets)
+        changes = with_month(totals, "order_date").withColumn("batch", F.lit(number).cast("bigint"))
+        table.upsert(changes, changes_add_up(["order_date", "region_id", "month"]))
+
+    stored = apply_to_mart(lines, mart, "daily_fill_rate", pace, add_lines)
+    return stored.drop("month", "batch").select("*", fill_rate.eaches_rate())
 
 
 def stream_route_lateness(
@@ -58,10 +69,14 @@ def stream_cold_chain_alerts(
     """Raise one alert per temperature excursion on a delivery with chilled goods, with the value at risk."""
     fixed, mart = Inputs(spark, data_dir), Mart(spark, mart_dir)
     flagged = cold_chain.flagged_deliveries(_stream(spark, data_dir, "deliveries", pace))
-    at_risk = cold_chain.value_at_risk(fixed.lines, fixed.products)
-    alerts = state.first_sightings(flagged, ["delivery_id"]).join(at_risk, "order_id")
-    alerts = with_month(alerts.select(*flagged.columns, *at_risk.columns[1:]), "recorded_at")
-    return append_to_mart(alerts, mart, "cold_chain_alerts", pace).drop("month")
+
+    def add_alerts(table: StoredTable, batch: DataFrame, number: int) -> None:
+        trips = checkpoint(batch)
+        alerts = lookup(trips, cold_chain.value_at_risk(of_orders(fixed.lines, trips), fixed.products), "order_id")
+        table.replace_partitions(alerts.withColumn("batch", F.lit(number).cast("bigint")), [number])
+
+    unseen = state.first_sightings(flagged, ["delivery_id"])
+    return apply_to_mart(unseen, mart, "cold_chain_alerts", pace, add_alerts).drop("batch")
 
 
 def stream_undelivered_orders(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from supplymart.sources.mart import Mart
+from supplymart.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,21 @@ def update_in_mart(
     return table.read()
 
 
+def apply_to_mart(
+    stream: DataFrame, mart: Mart, name: str, pace: Pace, apply: Callable[[StoredTable, DataFrame, int], None]
+) -> DataFrame:
+    """Let ``apply`` bring each numbered micro-batch into a table, and return the table.
+
+    Unlike a join inside the stream, this can read just the part of a fixed table that the batch needs. After a stop
+    the last batch comes again, under the same number.
+    """
+    table = mart.table(name)
+    _run(stream.writeStream.foreachBatch(lambda rows, number: apply(table, rows, number)), mart, name, pace)
+    if not table.exists():
+        apply(table, mart.spark.createDataFrame([], stream.schema), -1)
+    return table.read()
+
+
 def _run(writer: DataStreamWriter, mart: Mart, name: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{mart.path}/_streams/{name}").trigger(**trigger).start()

@@ -9,28 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from supplymart.functions.numbers import paise_to_rupees, percent, sums
+from supplymart.functions.numbers import paise_to_rupees, percent
 from supplymart.functions.times import iso_clock, week_start
 from supplymart.operators.current_state import LISTING_KEY
-from supplymart.operators.fill_rate import EACHES, eaches_rate
 from supplymart.operators.levels import union_all
-from supplymart.operators.orders import reportable_orders, standing_orders
+from supplymart.operators.orders import standing_orders
 from supplymart.operators.timeliness import is_late, is_otif
 
 SERVING_STATUSES = ("DELIVERED", "PARTIAL")
 SERVICE_DEADLINE_HOURS = 96
 
 
-def daily_fill(lines: DataFrame, orders: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Running totals per order date and region."""
-    measures = ("line_count", *EACHES)
-    counted = lines.withColumn("line_count", F.lit(1).cast("bigint"))
-    per_order = reduce_in_task(counted, ["order_id"], dict.fromkeys(measures, "sum"))
-    placed = reportable_orders(orders.where("order_date IS NOT NULL"), outlets)
-    totals = per_order.join(placed, "order_id").groupBy("order_date", "region_id").agg(*sums(*measures))
-    return totals.select("*", eaches_rate())
-
-
 def route_weeks(deliveries: DataFrame) -> DataFrame:
     """Running counts per route and planned week, in which each delivery counts once."""
     week = week_start(iso_clock("planned_arrival")).alias("week_start")
