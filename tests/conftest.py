@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from supplymart.plans import builds
+from supplymart.plans import builds, incremental
 from supplymart.session import build_session
 from supplymart.sources.mart import Mart
 
@@ -50,8 +50,9 @@ def medium(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def full_mart(spark, small, tmp_path_factory) -> Mart:
-    """The core, freight and price tables of the small sources. Tests only read it."""
+    """The core, freight, price and current-invoice tables of the small sources. Tests only read it."""
     mart = Mart(spark, tmp_path_factory.mktemp("full-mart"))
     for build in (builds.core_mart_build, builds.freight_mart_build, builds.price_gap_mart_build):
         build(spark, small, mart.path)
+    incremental.invoice_status_upsert(spark, small, mart.path, cutoffs=[])
     return mart

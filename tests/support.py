@@ -31,6 +31,17 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(table, struct)
 
 
+def rows(columns: str, *values: tuple, **constants) -> list[dict]:
+    return [{**constants, **dict(zip(columns.split(), row, strict=True))} for row in values]
+
+
+def folder_of(path, **tables) -> str:
+    """A source folder with the given rows, in which all other tables are empty."""
+    for name in SOURCE_SCHEMAS:
+        land(path, name, "all", arrow_table(name, tables.get(name, [])))
+    return str(path)
+
+
 def copy_sources(origin: str, target: Path, skip: Iterable[str] = ()) -> str:
     """A source folder in which every table is a folder of files, so that a test can add to it."""
     for name in SOURCE_SCHEMAS.keys() - set(skip):
@@ -94,6 +105,23 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def operator_metrics(rows: DataFrame, metric: str) -> list[tuple[str, int]]:
+    """Run a query, and give the description and value of each operator of its final plan that has ``metric``."""
+    rows.collect()
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(n) for n in range(node.children().size())]
+            if node.metrics().contains(metric):
+                found.append((node.toString(), node.metrics().apply(metric).value()))
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     before = {key: spark.conf.get(key) for key in changes}

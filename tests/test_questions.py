@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import Row
 
 from supplymart import crosscheck
-from supplymart.plans import builds, cold_chain, questions, sales, service
+from supplymart.plans import builds, cold_chain, freight, questions, sales, service
 from supplymart.plans.question_words import MEASURES, UnknownQuestion, read_question
 from tests.support import run_sql
 
 REGIONS = [Row(region_id=1, region_name="West"), Row(region_id=2, region_name="North East")]
 FILL = "try_divide(100 * delivered_{0}, ordered_{0})"
+MOVES = """SELECT 100 * (fill_rate_eaches - lag(fill_rate_eaches) OVER by_quarter) FROM {}
+    WINDOW by_quarter AS (PARTITION BY region_id ORDER BY fiscal_year, fiscal_quarter)
+    QUALIFY (fiscal_year, fiscal_quarter) = (2027, 1) ORDER BY 1"""
 
 
 @pytest.mark.parametrize(
@@ -60,11 +63,17 @@ def test_the_unit_of_a_fill_rate_is_read():
         ("Outlets with fill rate < 80%", "'< 80%'"),
         ("Returns caused by the cold chain", "'caused cold chain'"),
         ("Fill rate in the last 3 months", "'last 3'"),
-        ("Freight cost per delivered case, by warehouse", "'delivered case'"),
+        ("Freight cost per delivered pallet, by warehouse", "'delivered pallet'"),
+        ("Freight per case in the West", "only for all regions"),
+        ("Price gap in Mumbai and Delhi", "one city"),
+        ("Price gap in Pune", "'pune'"),
+        ("Did OTIF fall?", "one named period"),
+        ("Did OTIF fall by week last month?", "one named period"),
+        ("Which regions had the smallest drop in OTIF last month?", "largest drops"),
         ("Freight by warehouse last quarter", "only for all regions and all history"),
         ("OTIF by category", "not kept by category"),
         ("Best and worst OTIF by route", "one end of a ranking"),
-        ("Which classes drive returns, and what is the leading reason?", "one question at a time"),
+        ("Which classes drive returns, and which outlets?", "one question at a time"),
         ("Lowest OTIF?", "say what to rank"),
     ],
 )
@@ -109,6 +118,22 @@ def test_answers_equal_the_standing_reports(full_mart, small):
         "What is our total freight cost?": figures(
             builds.freight_mart_build, "SELECT sum(total_freight_cost_inr)::DOUBLE FROM {}"
         ),
+        "Freight cost per delivered case, by warehouse, for the last quarter.": figures(
+            freight.freight_per_case_by_quarter,
+            "SELECT cost_per_case_inr c FROM {} WHERE quarter_start = '2026-04-01' AND c IS NOT NULL ORDER BY 1 DESC",
+        ),
+        "For the top twenty SKUs, how does our MRP compare with the lowest competitor price in Mumbai?": figures(
+            builds.price_gap_mart_build, "SELECT price_gap_pct FROM {} ORDER BY 1 NULLS LAST"
+        ),
+        "Which routes had the most late deliveries?": figures(
+            service.route_lateness_ranking,
+            "SELECT count(*) FROM deliveries WHERE delay_minutes > 120 GROUP BY route_id ORDER BY 1 DESC LIMIT 5",
+        ),
+        "How many excursions were on chilled deliveries?": figures(
+            cold_chain.cold_chain_excursions, "SELECT excursion_count FROM {} WHERE has_chilled_item = 1"
+        ),
+        "Did the fill rate fall by region last quarter?": (moves := figures(service.fiscal_quarter_scorecard, MOVES)),
+        "Which regions had a drop in fill rate last quarter?": [move for move in moves if move < 0],
         "Which shops ordered discontinued products?": figures(
             sales.discontinued_sku_orders, "SELECT order_count FROM {} ORDER BY 1 DESC"
         ),
@@ -120,6 +145,28 @@ def test_answers_equal_the_standing_reports(full_mart, small):
     assert {row.view for row in answers} == {measure.view for measure in MEASURES}
 
 
+@pytest.mark.parametrize(
+    ("period", "before"),
+    [
+        ("last week", (date(2026, 6, 15), date(2026, 6, 21))),
+        ("in March", (date(2026, 2, 1), date(2026, 2, 28))),
+        ("in January", (date(2025, 12, 1), date(2025, 12, 31))),
+        ("in 2026", (date(2025, 1, 1), date(2025, 12, 31))),
+    ],
+)
+def test_a_change_is_measured_from_the_period_before(period, before):
+    baseline = read_question(f"Did OTIF improve {period}?", REGIONS).baseline
+    assert (baseline.first, baseline.last) == before
+
+
+def test_returns_come_with_their_leading_reason(full_mart, small):
+    report = crosscheck.sql_for(sales.returns_share_of_dispatch)
+    expected = run_sql(f"SELECT category, leading_reason FROM ({report}) ORDER BY credit_value_inr DESC LIMIT 5", small)
+    answers = questions.answer(full_mart, ["Which categories drive returns, and what is the leading reason code?"])
+    numbers = [json.loads(row.numbers) for row in answers.orderBy("rank").collect()]
+    assert [(it.get("category"), it["leading"]) for it in numbers] == expected[1]
+
+
 def test_the_standing_questions_are_answered_from_a_new_mart(spark, tiny):
     assert {row.question for row in questions.plain_language_question(spark, tiny).collect()} == set(
         questions.STANDING_QUESTIONS

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from supplymart.plans import transfers
+from supplymart.sources import page_files
 from supplymart.sources.csv_files import read_csv, write_csv
 from supplymart.sources.folder import SourceFolder
 from supplymart.sources.jdbc import read_database_table
@@ -55,7 +56,10 @@ def test_csv_load_writes_nothing_if_a_table_is_missing_or_has_another_header(spa
     assert not (tmp_path / "mart").exists()
 
 
-def test_pages_are_loaded_byte_for_byte(spark, tmp_path):
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_pages_are_loaded_byte_for_byte(spark, tmp_path, monkeypatch, arrow_can_open):
+    if not arrow_can_open:
+        monkeypatch.setattr(page_files, "_ARROW_SCHEMES", {"file": "unheard-of"})
     saved = {("navi mumbai+", 1): "\ufeff <p>₹\r\n</p>\n\n", ("none", 2): "same", ("delhi", 30): "same"}
     for (city, fetch_id), text in saved.items():
         (tmp_path / city).mkdir()
@@ -68,6 +72,21 @@ def test_pages_are_loaded_byte_for_byte(spark, tmp_path):
         transfers.load_page_folder(spark, str(tmp_path / "absent"))
 
 
+def test_tasks_list_the_page_tree_and_share_a_large_city_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(page_files, "BYTES_PER_BATCH", 100)
+    paths = [*(f"mumbai/{n}.html" for n in range(800)), "2026/week 3/100%/800.html"]
+    for path in [*paths, "mumbai/notes.txt", "mumbai/.7.html", "_drafts/8.html"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(path)
+    (tmp_path / "delhi").mkdir()
+    pages = page_files.read_page_files(spark, str(tmp_path))
+    assert tuples(pages) == [(n, path.split("/")[-2], path) for n, path in enumerate(paths)]
+    assert not any(str(tmp_path) in known for known in pages.inputFiles()) and len(pages.inputFiles()) < 20
+    per_task = [n for _, n in tuples(pages.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert max(per_task) < 2 * len(paths) / spark.sparkContext.defaultParallelism
+    assert page_files.read_page_files(spark, str(tmp_path / "delhi")).isEmpty()
+
+
 def test_unreadable_invoice_pages_are_set_aside(spark, tmp_path):
     whole, cut_off = '{"data": [{"amount": 150}, {"amount": null}, {"amount": -20}]}', '{"data": [{"amount": 9}, {"amo'
     for month, lines in {"2026-03": [whole, cut_off, whole], "2026-04": ["[]"]}.items():
@@ -81,7 +100,7 @@ def test_unreadable_invoice_pages_are_set_aside(spark, tmp_path):
     ]
 
 
-def test_exporting_twice_leaves_one_export(spark, tiny, tmp_path):
+def test_three_exports_leave_one_copy_also_for_a_recursive_reader(spark, tiny, tmp_path):
     land(tmp_path, "deliveries", "other", arrow_table("deliveries", [{"planned_arrival": "1999-01-01"}]))
     export = tmp_path / "export"
     _, first, second = (
@@ -89,6 +108,7 @@ def test_exporting_twice_leaves_one_export(spark, tiny, tmp_path):
     )
     assert first == second and spark.read.csv(str(export), header=True).count() == len(first)
     assert {path.parent.name for path in export.glob("*/*.csv")} == {f"export_month={row[-1]}" for row in first}
+    assert sum(len(path.read_text().splitlines()) - 1 for path in export.rglob("*.csv")) == len(first)
 
 
 def test_a_database_table_is_read_in_key_ranges_and_typed(spark, monkeypatch):

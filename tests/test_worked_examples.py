@@ -7,22 +7,11 @@ from decimal import Decimal
 import pytest
 
 from supplymart.plans import competitors, freight, quality, sales, service
-from supplymart.sources.schemas import SOURCE_SCHEMAS
-from tests.support import arrow_table, assert_rows, land, tuples
+from tests.support import assert_rows, folder_of, rows, tuples
 
 MARCH, APRIL = date(2026, 3, 1), date(2026, 4, 1)
 
 
-def rows(columns: str, *values: tuple, **constants) -> list[dict]:
-    return [{**constants, **dict(zip(columns.split(), row, strict=True))} for row in values]
-
-
-def folder_of(path, **tables) -> str:
-    for name in SOURCE_SCHEMAS:
-        land(path, name, "all", arrow_table(name, tables.get(name, [])))
-    return str(path)
-
-
 @pytest.fixture(scope="module")
 def business(spark, tmp_path_factory) -> str:
     invoices = rows(
