@@ -3,30 +3,37 @@
 Best-fit decreasing gives the incumbent. The search then fills one bin at a time around the largest item left,
 and branches only over fillings that no other filling dominates. To beat the incumbent, all bins together may
 waste only so much room; a branch that has wasted more is cut.
+
+Fillings come one at a time, least wasteful first, and a bitset of the sums that can still be reached keeps their
+enumeration out of dead ends. So none has to be skipped, and the first descent is already a good packing.
 """
 
+import math
 from bisect import bisect_left, bisect_right, insort
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
-STEPS_PER_ITEM = 100
-STEPS_PER_BIN = 600
-MIN_STEPS = 200_000
+STEPS_PER_ITEM = 500
+MIN_STEPS = 2_000_000
+# Testing a filling takes about as long as adding this many sizes to the bitset, which is a step each.
+STEPS_PER_FILLING = 20
+# Enumerations that stay open, with their bitsets. One that is further up is started again if the search returns to it.
+OPEN_BRANCHES = 32
 
 Bins = list[list[int]]
 
 
-def pack(sizes: Sequence[int], capacity: int, steps_per_item: int = STEPS_PER_ITEM) -> Bins:
+def pack(sizes: Sequence[int], capacity: int, steps_per_item: int | None = STEPS_PER_ITEM) -> Bins:
     """The sizes in as few bins as the search finds, and never in more than best-fit decreasing needs.
 
-    The problem is NP-hard, so the search stops after ``steps_per_item`` steps for each item, and looks at no more
-    than ``STEPS_PER_BIN`` subsets for one bin. The result is optimal if it reaches neither limit, or meets the
-    lower bound.
+    With ``steps_per_item=None`` the result is optimal, but the problem is NP-hard and that may take very long.
+    Otherwise the search stops after so many steps for each item, and best-fit finishes the bins that it had filled.
     """
     if not all(0 < size <= capacity for size in sizes):
         raise ValueError(f"Every size must be between 1 and {capacity}")
-    search = _Search(sizes, capacity, max(MIN_STEPS, steps_per_item * len(sizes)))
-    return search.improve(best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity))
+    steps = math.inf if steps_per_item is None else max(MIN_STEPS, steps_per_item * len(sizes))
+    return _Search(sizes, capacity, steps).improve(best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity))
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> Bins:
@@ -72,54 +79,75 @@ class _Search:
         self.sizes = sorted(self.counts)
 
     def improve(self, best: Bins, fewest: int) -> Bins:
-        bins: Bins = []
-        branches: list[Iterator[list[int]]] = []
-        wasted = 0
-        while len(best) > fewest and self.steps > 0:
-            may_waste = (len(best) - 1) * self.capacity - self.total - wasted
-            if len(branches) == len(bins):
-                branches.append(self._fillings(may_waste))
+        everything, bins, furthest, wasted = self.counts.copy(), [], [], 0
+        tried, branches = [0], deque(maxlen=OPEN_BRANCHES)
+
+        def may_waste() -> int:
+            return (len(best) - 1) * self.capacity - self.total - wasted
+
+        while len(best) > fewest:
+            if not branches:
+                branches.append(islice(self._fillings(may_waste()), tried[-1], None))
             filling = next(branches[-1], None)
-            if filling and self.capacity - sum(filling) <= may_waste:
+            if self.steps <= 0:
+                return min(best, self._finished(bins, everything), self._finished(furthest, everything), key=len)
+            if filling and self.capacity - sum(filling) <= may_waste():
                 bins.append(filling)
                 wasted += self.capacity - sum(filling)
                 self._change(filling, -1)
                 if not self.sizes:
-                    best = list(bins)
+                    best, furthest = list(bins), []
+                tried[-1:] = tried[-1] + 1, 0
+                branches.append(self._fillings(may_waste()))
             elif bins:
-                branches.pop()
+                if len(bins) > len(furthest) and may_waste() >= 0:
+                    furthest = list(bins)
+                del tried[-1], branches[-1]
                 wasted -= self.capacity - sum(bins[-1])
                 self._change(bins.pop(), 1)
             else:
                 break
         return best
 
+    def _finished(self, bins: Bins, everything: Counter) -> Bins:
+        left = everything - Counter(chain.from_iterable(bins))
+        return bins + best_fit_decreasing(list(left.elements()), self.capacity)
+
     def _fillings(self, may_waste: int) -> Iterator[list[int]]:
-        """The undominated bins around the largest item, least wasteful first."""
-        if not self.sizes:
+        """All undominated bins around the largest item that waste no more than they may, least wasteful first."""
+        if not self.sizes or may_waste < 0:
             return
         largest = self.sizes[-1]
         room = self.capacity - largest
         if room == 0 or self.counts[room] > (room == largest):
             yield [largest, room] if room else [largest]
             return
-        wasteful = []
-        for _, (filling, left) in zip(range(STEPS_PER_BIN), self._extensions([largest], room, len(self.sizes))):
-            self.steps -= 1
-            if left == 0 and not self._is_dominated(filling, 0):
-                yield filling
-            elif 0 < left <= may_waste:
-                wasteful.append((left, filling))
-        wasteful.sort(key=lambda option: option[0])
-        yield from (filling for left, filling in wasteful if not self._is_dominated(filling, left))
-
-    def _extensions(self, filling: list[int], room: int, below: int) -> Iterator[tuple[list[int], int]]:
-        """``filling`` with every subset that fits of the first ``below`` sizes, large ones first, and the room left."""
-        yield filling, room
-        for place in reversed(range(bisect_right(self.sizes, room, hi=below))):
-            size = self.sizes[place]
-            for copies in range(min(self.counts[size] - (size == filling[0]), room // size), 0, -1):
-                yield from self._extensions(filling + [size] * copies, room - size * copies, place)
+        fitting = self.sizes[: bisect_right(self.sizes, room)]
+        spare = [self.counts[size] - (size == largest) for size in fitting]
+        reachable = _reachable_sums(fitting, spare, room)
+        self.steps -= len(fitting)
+
+        def adding_up_to(total: int, below: int) -> Iterator[list[int]]:
+            if total == 0:
+                yield []
+            for place in reversed(range(bisect_right(fitting, total, hi=below))):
+                self.steps -= 1
+                if not reachable[place + 1] >> total & 1:
+                    break
+                size = fitting[place]
+                for copies in range(min(spare[place], total // size), 0, -1):
+                    if reachable[place] >> (total - size * copies) & 1:
+                        yield from ([size] * copies + rest for rest in adding_up_to(total - size * copies, place))
+
+        totals = reachable[-1]
+        while totals and room - (total := totals.bit_length() - 1) <= may_waste:
+            totals ^= 1 << total
+            for others in adding_up_to(total, len(fitting)):
+                self.steps -= STEPS_PER_FILLING
+                if self.steps <= 0:
+                    return
+                if not self._is_dominated([largest, *others], room - total):
+                    yield [largest, *others]
 
     def _is_dominated(self, filling: list[int], left: int) -> bool:
         """Whether an item outside could be added, replace a smaller one, or replace several that are no larger."""
@@ -142,3 +170,16 @@ class _Search:
             self.counts[size] += by
             if not self.counts[size]:
                 del self.sizes[bisect_left(self.sizes, size)]
+
+
+def _reachable_sums(sizes: Sequence[int], counts: Sequence[int], room: int) -> list[int]:
+    """For each number of the first sizes, a bitset of the sums up to ``room`` that their items can make."""
+    within, reachable = (2 << room) - 1, [1]
+    for size, count in zip(sizes, counts):
+        sums = reachable[-1]
+        for _ in range(count):
+            sums, before = (sums | sums << size) & within, sums
+            if sums == before:
+                break
+        reachable.append(sums)
+    return reachable

@@ -7,15 +7,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from supplymart.llm import bin_completion, tasks, token_ids
-from supplymart.operators.shuffles import lookup
+from supplymart.operators.shuffles import broadcast_if_few, lookup
 from supplymart.workspace import store
 
 SEQUENCE_LENGTH = 4096
 END_OF_TEXT = 1
 PIECES_PER_SHARD = 20_000
+_PLACE = ("sequence_id", "offset")
 
 
 def cut_pieces(
@@ -47,43 +47,41 @@ def cut_pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_shard: int = PIECES_PER_SHARD
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_LENGTH,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+    steps_per_piece: int | None = bin_completion.STEPS_PER_ITEM,
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0, in as few sequences as found.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns pass through,
     except those named like the two results. Pieces are dealt by hash into shards of about ``pieces_per_shard``.
     Each shard has the corpus's mix of lengths and is packed by bin completion in one task, so sharding costs
-    less than one sequence a shard. Equal lengths are placed in the order of their ids. Repeated rows are all
-    placed, and spread over shards if there are many. No pieces give no rows.
+    less than one sequence a shard. ``steps_per_piece`` is the budget of that search; with None it goes on until it has
+    proven its result optimal. Equal lengths are placed in the order of their ids. Repeated rows are all placed, and
+    spread over shards if there are many. No pieces give no rows.
     """
     tasks.prepare(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")]).toNullable()
-    stored = store(
-        pieces.select(
-            tasks.whole_row(pieces),
-            F.xxhash64("doc_id", "piece").alias("key"),
-            F.monotonically_increasing_id().alias("salt"),
-        )
-    )
+    named = [F.xxhash64("doc_id", "piece").alias("key"), F.monotonically_increasing_id().alias("row_no")]
+    stored = store(pieces.select(*named, "doc_id", "piece", "length", tasks.whole_row(pieces.drop(*_PLACE))))
     n_shards = max(1, math.ceil(stored.count() / pieces_per_shard))
     crowded = stored.groupBy("key").count().where(F.col("count") > max(1, pieces_per_shard // 10))
-    shard = F.pmod(F.xxhash64("key", F.when(F.col("count").isNotNull(), F.col("salt"))), F.lit(n_shards))
+    shard = F.pmod(F.xxhash64("key", F.when(F.col("count").isNotNull(), F.col("row_no"))), F.lit(n_shards))
 
     def pack_shard(key: tuple, group: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(group["row"])
-        rows = rows.sort_by([("length", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        bins = bin_completion.pack(rows["length"].to_numpy().tolist(), capacity)
+        rows = group.sort_by([("length", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        bins = bin_completion.pack(rows["length"].to_numpy().tolist(), capacity, steps_per_piece)
         by_length = np.argsort(np.concatenate(bins), kind="stable")
         numbers = np.repeat(np.arange(len(bins)), [len(sizes) for sizes in bins])
         offsets = np.concatenate([np.cumsum(sizes) - sizes for sizes in bins])
-        rows = rows.append_column("sequence_id", pa.array(numbers[by_length] * n_shards + key[0].as_py()))
-        return rows.append_column("offset", pa.array(offsets[by_length]))
-
-    sharded = lookup(stored, crowded, "key", "left").select("row", shard.alias("shard"))
-    # Shards are small in bytes but slow to search, so their number sets the number of tasks.
-    return sharded.repartition(n_shards, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
+        sequences = numbers[by_length] * n_shards + key[0].as_py()
+        return pa.table([rows["row_no"], sequences, offsets[by_length]], ["row_no", *_PLACE])
+
+    # Only lengths go to the search. Shards are then small in bytes but slow, so their number sets that of the tasks.
+    sharded = lookup(stored.drop("row"), crowded, "key", "left").withColumn("shard", shard)
+    shards = sharded.repartition(n_shards, "shard").groupBy("shard")
+    places = store(shards.applyInArrow(pack_shard, "row_no bigint, sequence_id bigint, offset bigint"))
+    return stored.join(broadcast_if_few(places), "row_no").select("row.*", *_PLACE)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

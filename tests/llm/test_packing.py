@@ -47,6 +47,51 @@ def test_the_search_is_optimal_where_best_fit_is_not():
     assert improved
 
 
+def fits_in(n_bins, sizes, capacity):
+    """Whether some subset with the first item fills one bin so that the rest fit in the others."""
+    if n_bins == 1 or not sizes:
+        return sum(sizes) <= capacity
+    sums = np.array(sizes[:1])
+    for size in sizes[1:]:
+        sums = np.append(sums, sums + size)
+    subsets = np.flatnonzero((sums <= capacity) & (sum(sizes) - sums <= (n_bins - 1) * capacity))
+    rests = ([size for i, size in enumerate(sizes[1:]) if not subset >> i & 1] for subset in subsets)
+    return any(fits_in(n_bins - 1, rest, capacity) for rest in rests)
+
+
+def exact_triples(count):
+    chance = random.Random(count)
+    pairs = [(chance.randint(1100, 1480), chance.randint(1100, 1480)) for _ in range(count)]
+    return [size for pair in pairs for size in (*pair, 4096 - sum(pair))]
+
+
+def test_bins_of_many_pieces_equal_brute_force():
+    assert len(bin_completion.pack([401, 414, 448, 507, 543, 594, 599, 621, 630, 641, 649, 701, 711, 733], 4096)) == 2
+    chance, outcomes = random.Random(5), Counter()
+    for _ in range(300):
+        weights, target = [chance.uniform(1, 2) for _ in range(chance.randint(14, 18))], chance.randint(2, 4)
+        sizes = [int(4096 * target * weight / sum(weights)) for weight in weights]
+        bins = bin_completion.pack(sizes, 4096)
+        assert sorted(sum(bins, [])) == sorted(sizes) and max(map(sum, bins)) <= 4096
+        assert not fits_in(len(bins) - 1, sizes, 4096) and len(bin_completion.pack(sizes, 4096, None)) == len(bins)
+        outcomes[len(bins) - target] += 1
+    assert outcomes[0] and outcomes[1]
+
+
+def test_a_branch_that_was_closed_goes_on_where_it_stopped(monkeypatch):
+    monkeypatch.setattr(bin_completion, "OPEN_BRANCHES", 1)
+    assert [len(bin_completion.pack(exact_triples(count), 4096, None)) for count in range(8, 14)] == [*range(8, 14)]
+
+
+def test_a_budget_that_runs_out_keeps_its_gains(monkeypatch):
+    monkeypatch.setattr(bin_completion, "MIN_STEPS", 0)
+    sizes = exact_triples(3000)
+    packings = [bin_completion.pack(sizes, 4096, steps) for steps in (0, 10, 100)]
+    assert all(Counter(size for filled in bins for size in filled) == Counter(sizes) for bins in packings)
+    assert len(packings[0]) > len(packings[1]) > len(packings[2])
+    assert len(packings[2]) - 3000 < (len(packings[0]) - 3000) / 2
+
+
 def test_the_search_beats_best_fit_on_a_large_hard_shard():
     sizes = [51] * 600 + [27] * 600 + [26] * 600 + [23] * 1200
     assert (len(bin_completion.best_fit_decreasing(sizes, 100)), len(bin_completion.pack(sizes, 100))) == (1100, 900)
