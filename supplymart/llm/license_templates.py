@@ -41,8 +41,8 @@ _COMMONS_NAMES = {
 
 # The standard opening paragraphs of the licenses themselves.
 _GNU_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General] "
-    "Public License as published by the Free Software Foundation, either [version {}] of the License, or (at your "
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the [GNU {1}] "
+    "Public License as published by the Free Software Foundation, either [version {2}] of the License, or (at your "
     "option) any later version."
 )
 _PASSAGES = [
@@ -72,8 +72,11 @@ _PASSAGES = [
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     Template("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public] License, v. [2.0]."),
-    Template("GPL-2.0", _GNU_HEADER.format(2)),
-    Template("GPL-3.0", _GNU_HEADER.format(3)),
+    Template("GPL-2.0", _GNU_HEADER.format("program", "General", 2)),
+    Template("GPL-3.0", _GNU_HEADER.format("program", "General", 3)),
+    Template("LGPL-2.1", _GNU_HEADER.format("library", "Lesser General", 2.1)),
+    Template("LGPL-3.0", _GNU_HEADER.format("library", "Lesser General", 3)),
+    Template("AGPL-3.0", _GNU_HEADER.format("program", "Affero General", 3)),
     Template("Unlicense", "This is free and [unencumbered] software released into the public domain."),
     Template("All-Rights-Reserved", "[All rights reserved]."),
 ]
@@ -81,9 +84,10 @@ _PASSAGES = [
 DEFAULT_TEMPLATES = (
     *_PASSAGES,
     *(
-        Template(license_id, f"{opening} under {name}.")
+        Template(license_id, f"{opening} {name}.")
         for license_id, names in (_NAMES | _COMMONS_NAMES).items()
         for name in names
-        for opening in ("Licensed", "Released", "This work is licensed")
+        for opening in ("Licensed under", "Released under", "This work is licensed under", "Under the terms of")
     ),
+    *(Template(name, f"[SPDX-License-Identifier: {name}]") for name in (*_NAMES, *_COMMONS_NAMES, "Unlicense")),
 )

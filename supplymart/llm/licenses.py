@@ -3,11 +3,13 @@
 Texts and templates are read as lower-cased runs of letters and digits, so wrapping, punctuation and comment marks
 do not matter. Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash in each window of word
 n-grams, which guarantees a shared fingerprint for any three words in a row. An inverted index of the templates'
-fingerprints turns a text's own into candidate templates and places. Each candidate is aligned word by word, in a
-band around the diagonals of its fingerprints (Chao, Pearson and Miller, 1992).
+fingerprints turns a text's own into candidate templates and places. Hits that follow each other in both the text
+and the template are chained, and each chain is aligned word by word in a band that spans all its diagonals (Chao,
+Pearson and Miller, 1992). So a clause that was added to a license widens the band instead of hiding the license.
 """
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,7 +29,10 @@ BAND_WORDS = 8
 MIN_COVERAGE = 0.7
 # The index goes to every task, so its size is limited.
 MAX_TEMPLATE_CHARS = 10_000_000
-MATCH, MISMATCH, GAP = 2, -1, -1
+# Scores for a template word that is matched, replaced or missing, and for a word that the text adds.
+MATCH, MISMATCH, GAP, INSERTION = 2, -1, -1, -0.5
+# Words that deny a notice if they lead up to the license's name.
+DENIALS = "not never nor longer"
 
 
 def scan(
@@ -40,8 +45,8 @@ def scan(
 
     A notice has its ``license``, its ``start`` and ``end`` (code points, end exclusive), and as ``coverage`` the
     share of the template's words that were matched, at least ``min_coverage``. Of overlapping notices the best
-    aligned stays, on a tie the better covered, then the first by name. A null or empty text has none. Every row
-    stays, and no other column is read.
+    aligned stays, on a tie the better covered, then the first by name. A denial such as "not licensed under" is no
+    notice. A null or empty text has none. Every row stays, and no other column is read.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates exceed {MAX_TEMPLATE_CHARS} characters; scan for them in several passes")
@@ -59,7 +64,7 @@ class TemplateIndex:
     def __init__(self, templates: Sequence[Template], min_coverage: float, band: int) -> None:
         self._min_coverage, self._band = min_coverage, band
         self._patterns = [_Pattern.of(template) for template in templates]
-        self._postings = defaultdict(list)
+        self._postings, self._denials = defaultdict(list), set(_Words.of([DENIALS]).hashes.tolist())
         for number, pattern in enumerate(self._patterns):
             for fingerprint, place in pattern.fingerprints:
                 self._postings[fingerprint].append((number, place))
@@ -73,37 +78,75 @@ class TemplateIndex:
         notices: list[list[dict]] = [[] for _ in texts]
         texts_hit, firsts = np.unique(owners, return_index=True)
         for text, own in zip(texts_hit.tolist(), np.split(hits, firsts[1:])):
-            diagonals = defaultdict(list)
+            shared, present = defaultdict(list), set(words.hashes[words.bounds[text] : words.bounds[text + 1]].tolist())
             for fingerprint, place in zip(fingerprints[own].tolist(), places[own].tolist()):
                 for number, template_place in self._postings[fingerprint]:
-                    diagonals[number].append(place - template_place)
+                    shared[number].append((place, template_place))
             found = [
                 match
-                for number, seen in diagonals.items()
-                for match in self._matches(self._patterns[number], sorted(seen), words, text)
+                for number, seen in shared.items()
+                if self._may_match(self._patterns[number], present)
+                for match in self._matches(self._patterns[number], seen, words, text)
             ]
             notices[text] = _without_overlaps(found, words)
         return notices
 
-    def _matches(self, pattern: "_Pattern", diagonals: list[int], words: "_Words", text: int) -> Iterator[tuple]:
-        """Align a template around each cluster of diagonals. Gives score, coverage, license, first and last word."""
-        needed, tried_to = self._min_coverage * len(pattern.words), None
-        for diagonal in diagonals:
-            if tried_to is not None and diagonal <= tried_to:
-                continue
-            # A band is narrower than the template, so that notices in a row are aligned one by one.
-            band = min(self._band, (len(pattern.words) - 1) // 2)
-            tried_to = diagonal + band // 2
-            start = max(diagonal - band, int(words.bounds[text]))
-            nearby = words.hashes[start : min(diagonal + len(pattern.words) + band, words.bounds[text + 1])].tolist()
-            present = set(nearby)
-            if not pattern.key_words <= present or sum(word in present for word in pattern.words) < needed:
+    def _may_match(self, pattern: "_Pattern", present: set[int]) -> bool:
+        needed = self._min_coverage * len(pattern.words)
+        return pattern.key_words <= present and sum(word in present for word in pattern.words) >= needed
+
+    def _matches(self, pattern: "_Pattern", hits: list[tuple[int, int]], words: "_Words", text: int) -> Iterator[tuple]:
+        """Align a template along each chain. Gives score, coverage, license, first and last word, and denial."""
+        # The slack is narrower than the template, so that notices in a row are aligned one by one.
+        length, slack = len(pattern.words), min(self._band, (len(pattern.words) - 1) // 2)
+        for lowest, highest in chain_diagonals(hits, length):
+            start = max(lowest - slack, int(words.bounds[text]))
+            nearby = words.hashes[start : min(highest + length + slack, words.bounds[text + 1])].tolist()
+            if not self._may_match(pattern, set(nearby)):
                 continue
-            score, matched = align(pattern.words, nearby, diagonal - start, band)
-            if matched and len(matched) >= needed and pattern.has_key_phrases(matched):
+            middle = (lowest + highest) // 2
+            score, matched = align(pattern.words, nearby, middle - start, highest - middle + slack)
+            if matched and len(matched) >= self._min_coverage * length and pattern.has_key_phrases(matched):
                 first, last = start + min(matched.values()), start + max(matched.values())
-                missed = len(pattern.words) - len(matched)
-                yield score + GAP * missed, len(matched) / len(pattern.words), pattern.license, first, last
+                is_denied = any(self._is_denied(words, first, start + matched[it[0]]) for it in pattern.key_phrases[:1])
+                missed = length - len(matched)
+                yield score + GAP * missed, len(matched) / length, pattern.license, first, last, is_denied
+
+    def _is_denied(self, words: "_Words", first: int, name: int) -> bool:
+        """Whether a denial stands just before a notice or within it, and no punctuation between it and the ``name``."""
+        for place in reversed(range(max(first - 2, 0), name)):
+            if words.starts[place + 1] - words.ends[place] != 1:
+                break
+            if int(words.hashes[place]) in self._denials:
+                return True
+        return False
+
+
+def chain_diagonals(hits: list[tuple[int, int]], template_length: int) -> set[tuple[int, int]]:
+    """The lowest and highest diagonal of each chain of hits, given as places in the text (rising) and the template.
+
+    A hit extends the earlier chain that is worth most once the shift between their diagonals is paid for, or else
+    starts one. The best chain takes its hits first.
+    """
+    worth, reach = MATCH * (GRAM_WORDS + WINDOW_GRAMS - 1), template_length * (1 + MATCH / -INSERTION)
+    diagonals, links = [place - template_place for place, template_place in hits], []
+    for i, (place, template_place) in enumerate(hits):
+        options = [
+            (links[j][0] + worth + INSERTION * abs(diagonals[i] - diagonals[j]), j)
+            for j in range(bisect_left(hits, (place - reach,)), i)
+            if hits[j][0] < place and hits[j][1] < template_place
+        ]
+        links.append(max([(worth, i), *options]))
+    spans, taken = set(), set()
+    for i in sorted(range(len(hits)), key=lambda i: -links[i][0]):
+        own = []
+        while i not in taken:
+            taken.add(i)
+            own.append(diagonals[i])
+            i = links[i][1]
+        if own:
+            spans.add((min(own), max(own)))
+    return spans
 
 
 def winnow(word_hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +165,7 @@ def winnow(word_hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return grams[chosen], places[chosen]
 
 
-def align(template: Sequence, words: Sequence, diagonal: int, band: int) -> tuple[int, dict[int, int]]:
+def align(template: Sequence, words: Sequence, diagonal: int, band: int) -> tuple[float, dict[int, int]]:
     """The best local alignment that pairs template word ``i`` only with words within ``band`` of ``i + diagonal``.
 
     Gives its score and, for each template word that it matches, the place of its partner.
@@ -135,9 +178,9 @@ def align(template: Sequence, words: Sequence, diagonal: int, band: int) -> tupl
         for j in range(max(i + diagonal - band, 0), min(i + diagonal + band + 1, len(words))):
             score, path = above.get(j - 1, empty)
             cell = (score + MATCH, (i, j, path)) if words[j] == wanted else (score + MISMATCH, path)
-            for score, path in (above.get(j, empty), row.get(j - 1, empty)):
-                if score + GAP > cell[0]:
-                    cell = (score + GAP, path)
+            for (score, path), cost in ((above.get(j, empty), GAP), (row.get(j - 1, empty), INSERTION)):
+                if score + cost > cell[0]:
+                    cell = (score + cost, path)
             if cell[0] > 0:
                 row[j] = cell
                 if cell[0] > best[0]:
@@ -202,11 +245,12 @@ class _Pattern:
 def _without_overlaps(matches: list[tuple], words: _Words) -> list[dict]:
     taken: set[int] = set()
     notices = []
-    for _, coverage, license_id, first, last in sorted(matches, key=lambda match: (-match[0], -match[1], *match[2:])):
+    for _, coverage, license_id, first, last, is_denied in sorted(matches, key=lambda it: (-it[0], -it[1], *it[2:])):
         if taken.isdisjoint(range(first, last + 1)):
             taken.update(range(first, last + 1))
             span = {"start": int(words.starts[first]), "end": int(words.ends[last])}
-            notices.append({"license": license_id, **span, "coverage": coverage})
+            if not is_denied:
+                notices.append({"license": license_id, **span, "coverage": coverage})
     return sorted(notices, key=lambda notice: notice["start"])
 
 

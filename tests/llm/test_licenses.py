@@ -1,11 +1,13 @@
 import random
+import re
 
 import numpy as np
 import pytest
 
-from supplymart.llm import arrays, licenses
+from supplymart.llm import arrays, jobs, licenses
 from supplymart.llm.license_templates import DEFAULT_TEMPLATES, Template
 from tests.llm.support import ODD_TEXTS, assert_annotates_odd_rows, documents, in_order, prose
+from tests.support import tuples
 
 
 def notices(spark, texts, *options):
@@ -43,14 +45,54 @@ def test_repeats_other_names_and_the_end_of_a_very_long_text(spark):
     ]
 
 
+def test_an_added_clause_does_not_hide_a_license(spark):
+    grant = DEFAULT_TEMPLATES[0].text.rstrip(".").split()
+    # A restriction made up for this test.
+    clause = "but never on a ship that sails under no flag".split()
+    texts = [" ".join([*grant[:at], *clause * times, *grant[at:]]) for at in (20, 45, 70) for times in (1, 3, 6)]
+    assert notices(spark, texts) == [[("MIT", text, 1)] for text in texts]
+
+
+def test_tags_other_wordings_and_denials(spark):
+    expected = {
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "Distributed under the terms of the MIT License": ["MIT"],
+        "It is not licensed under the MIT License.": [],
+        "This work is no longer licensed under the MIT License. All rights reserved.": ["All-Rights-Reserved"],
+        "Use it or not. Released under the ISC License": ["ISC"],
+    }
+    assert [[notice[0] for notice in own] for own in notices(spark, list(expected))] == list(expected.values())
+
+
+def test_the_scan_finds_what_full_alignment_of_every_template_does(spark, tmp_path):
+    chance, texts = random.Random(6), []
+    for template in [*DEFAULT_TEMPLATES[:12] * 4, *DEFAULT_TEMPLATES[12::4]]:
+        words = re.findall(r"\[.*?\]|[^\s\[]+", template.text)
+        for _ in range(1 + len(words) // 15):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randint(0, 2)] = prose(at, chance.choice([0, 1, 2, len(words) // 2])).split()
+        texts.append(" ".join([prose(len(texts), 5), *words, prose(-len(texts), 5)]))
+    patterns, expected = list(map(licenses._Pattern.of, DEFAULT_TEMPLATES)), set()
+    for doc_id, text in enumerate(texts):
+        words, passing = licenses._Words.of([text]).hashes.tolist(), []
+        for pattern in (it for it in patterns if it.key_words <= set(words)):
+            score, matched = licenses.align(pattern.words, words, 0, 1000)
+            if len(matched) >= licenses.MIN_COVERAGE * len(pattern.words) and pattern.has_key_phrases(matched):
+                passing.append((score + len(matched) - len(pattern.words), pattern.license))
+        expected |= {(doc_id, max(passing)[1])} if passing else set()
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = set(tuples(jobs.license_notices(spark, str(tmp_path)).dropna(), "doc_id", "license"))
+    assert len(expected) > 50 and len(found & expected) >= 0.95 * max(len(expected), len(found))
+
+
 def test_a_wide_band_scores_like_full_alignment():
     chance = random.Random(8)
     for _ in range(300):
         first, second = (chance.choices("abc", k=chance.randint(1, 12)) for _ in range(2))
-        table = np.zeros((len(first) + 1, len(second) + 1), int)
+        table = np.zeros((len(first) + 1, len(second) + 1))
         for i, j in np.ndindex(len(first), len(second)):
             table[i + 1, j + 1] = max(
-                0, table[i, j] + (2 if first[i] == second[j] else -1), table[i, j + 1] - 1, table[i + 1, j] - 1
+                0, table[i, j] + (2 if first[i] == second[j] else -1), table[i, j + 1] - 1, table[i + 1, j] - 0.5
             )
         score, matched = licenses.align(first, second, 0, 12)
         assert score == table.max() and all(first[i] == second[j] for i, j in matched.items())
