@@ -1,9 +1,8 @@
 """The gap-weighted subsequence kernel of Lodhi et al., "Text Classification using String Kernels" (2002).
 
-Two words are alike if they hold the same three symbols in the same order, whether or not other letters lie
-between them. Each skipped letter multiplies an occurrence's weight by ``DECAY``, so a word with an inserted,
-doubled or replaced letter stays close to the original. Marks for the start and end of a word count as symbols.
-The kernel is normalised: a word's likeness to itself is 1.
+Two strings are alike if they hold the same three symbols in the same order, whether or not others lie between them.
+Each skipped symbol multiplies an occurrence's weight by ``DECAY``, so a string with an inserted, doubled or replaced
+letter stays close to the original. Every code point is a symbol of its own.
 """
 
 from collections.abc import Iterator
@@ -15,76 +14,126 @@ import numpy as np
 from supplymart.llm import arrays
 
 DECAY = 0.5
-# Letters fold to their code point modulo this number, which keeps the letters of one alphabet apart.
-LETTER_SYMBOLS = 97
-N_SYMBOLS = LETTER_SYMBOLS + 2
-N_SUBSEQUENCES = N_SYMBOLS**3
 OCCURRENCES_PER_BLOCK = 200_000
-
-
-def gram_matrix(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """The kernel between every word (rows) and every landmark (columns)."""
-    subsequences, columns, weights = _sparse_features(landmarks)
-    known, rows = np.unique(subsequences, return_inverse=True)
-    features = np.zeros((len(known) + 1, len(landmarks)), np.float32)
-    np.add.at(features, (rows, columns), weights)
-    row_of = np.full(N_SUBSEQUENCES, len(known))
-    row_of[known] = np.arange(len(known))
-    gram = np.zeros((len(words), len(landmarks)), np.float32)
-    for places, occurrences, decays, norms in _blocks(words):
-        summed = sum(decay * features[found] for decay, found in zip(decays, row_of[occurrences]))
-        gram[places] = summed / norms[:, None]
-    return gram
-
-
-def collapse(landmarks: list[str], coefficients: np.ndarray) -> np.ndarray:
-    """Turn a weighted sum of kernels with landmarks into one weight per subsequence, for ``evaluate``."""
-    subsequences, columns, weights = _sparse_features(landmarks)
-    return np.bincount(subsequences, weights * coefficients[columns], N_SUBSEQUENCES).astype(np.float32)
-
-
-def evaluate(words: list[str], collapsed: np.ndarray) -> np.ndarray:
-    """``gram_matrix(words, landmarks) @ coefficients``, at a cost that does not grow with the landmarks."""
-    values = np.zeros(len(words), np.float32)
-    for places, occurrences, decays, norms in _blocks(words):
-        values[places] = decays @ collapsed.take(occurrences) / norms
-    return values
-
-
-def _sparse_features(words: list[str]) -> tuple[np.ndarray, ...]:
-    """Each occurrence's subsequence, word number and normalised weight."""
-    blocks = [
-        (occurrences.ravel(), np.tile(places, len(decays)), np.outer(decays, 1 / norms).ravel())
-        for places, occurrences, decays, norms in _blocks(words)
-    ]
-    return tuple(map(np.concatenate, zip(*blocks)))
-
-
-def _blocks(words: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Words of one length: their places, their subsequences (a column each), those rows' decays, and their norms."""
-    points, bounds = arrays.code_points(words)
-    folded, lengths = (points % LETTER_SYMBOLS).astype(np.int32), np.diff(bounds)
-    for length in np.unique(lengths[lengths > 0]).tolist():
-        (first, second, third), decays = _triples(length + 2)
-        alike = np.flatnonzero(lengths == length)
-        for places in np.array_split(alike, -(-len(alike) * len(decays) // OCCURRENCES_PER_BLOCK)):
-            symbols = np.empty((length + 2, len(places)), np.int32)
-            symbols[0], symbols[-1] = LETTER_SYMBOLS, LETTER_SYMBOLS + 1
-            symbols[1:-1] = folded[bounds[places] + np.arange(length)[:, None]]
-            occurrences = (symbols * N_SYMBOLS**2)[first] + (symbols * N_SYMBOLS)[second] + symbols[third]
-            yield places, occurrences, decays, _norms(symbols)
-
-
-def _norms(symbols: np.ndarray) -> np.ndarray:
-    """The root of each word's kernel with itself, summed over the middle symbols of matching subsequences."""
-    by_word = np.ascontiguousarray(symbols.T, np.uint8)
-    same = (by_word[:, :, None] == by_word[:, None, :]).astype(np.float32)
-    gaps = np.arange(len(symbols)) - np.arange(len(symbols))[:, None] - 1
-    onward = np.where(gaps >= 0, DECAY ** np.abs(gaps), 0).astype(np.float32)
-    return np.sqrt(np.einsum("wij,wij,wij->w", onward.T @ same @ onward, same, onward @ same @ onward.T))
+# Control characters, which no word of letters holds.
+_WORD_START, _WORD_END = 2, 3
+
+
+class Landmarks:
+    """Some strings, against which the kernel of any others can be taken.
+
+    Without a ``window``, strings are whole words: marks for their start and end count as symbols, and a word's
+    likeness to itself is 1. With one, they are stretches of that many letters from anywhere in a text. These have no
+    marks, and share one scale, that of a stretch whose letters all differ.
+    """
+
+    def __init__(self, strings: list[str], window: int | None = None) -> None:
+        self.strings, self.window = strings, window
+        # Only the landmarks' own symbols can match. All others are number 0, which no subsequence of theirs holds.
+        alphabet = np.union1d(arrays.code_points(strings)[0], [_WORD_START, _WORD_END])
+        self._numbers = np.zeros(alphabet[-1] + 2, np.int32)
+        self._numbers[alphabet] = np.arange(1, len(alphabet) + 1)
+        self._n_symbols = len(alphabet) + 1
+        # Likewise only the openings that they have get a row of cells, one for each third symbol.
+        is_held = np.zeros(self._n_symbols**2, bool)
+        for _, points in self._blocks(strings):
+            is_held[self._openings(self._numbers[points])] = True
+        self._first_cells = (np.cumsum(is_held) * is_held * self._n_symbols).astype(np.int32)
+        self._n_cells = (is_held.sum() + 1) * self._n_symbols
+
+    def gram_matrix(self, strings: list[str]) -> np.ndarray:
+        """The kernel between every string (rows) and every landmark (columns)."""
+        cells, columns, weights = self._sparse_features()
+        known, rows = np.unique(cells, return_inverse=True)
+        features = np.zeros((len(known) + 1, len(self.strings)), np.float32)
+        np.add.at(features, (rows, columns), weights)
+        row_of = np.full(self._n_cells, len(known), np.int32)
+        row_of[known] = np.arange(len(known))
+        gram = np.zeros((len(strings), len(self.strings)), np.float32)
+        for places, points in self._blocks(strings):
+            found = zip(_triples(len(points))[2], row_of[self._cells(points)])
+            gram[places] = sum(decay * features[rows] for decay, rows in found) / self._norms(points)[:, None]
+        return gram
+
+    def collapse(self, coefficients: np.ndarray) -> np.ndarray:
+        """Turn a weighted sum of kernels with the landmarks into one weight per subsequence."""
+        cells, columns, weights = self._sparse_features()
+        collapsed = np.zeros(self._n_cells, np.float32)
+        np.add.at(collapsed, cells, weights * coefficients[columns])
+        return collapsed
+
+    def evaluate(self, strings: list[str], collapsed: np.ndarray) -> np.ndarray:
+        """``gram_matrix(strings) @ coefficients``, at a cost that does not grow with the landmarks."""
+        values = np.zeros(len(strings), np.float32)
+        for places, points in self._blocks(strings):
+            values[places] = self._values(points, collapsed)
+        return values
+
+    def slide(self, points: np.ndarray, collapsed: np.ndarray) -> np.ndarray:
+        """``evaluate`` for the window that starts at each place of a run of code points, as far as one fits."""
+        values = np.zeros(max(len(points) - self.window + 1, 0), np.float32)
+        scale = np.linalg.norm(_triples(self.window)[2])
+        for start in range(0, len(values), OCCURRENCES_PER_BLOCK):
+            block = values[start : start + OCCURRENCES_PER_BLOCK]
+            symbols = self._numbers.take(points[start : start + len(block) + self.window - 1], mode="clip")
+            scaled, openings = symbols * self._n_symbols, []
+            # Neighbouring windows share most occurrences, so those of each span are looked up once for all of them.
+            for span in range(2, self.window):
+                openings.append(self._first_cells.take(scaled[: 1 - span] + symbols[span - 1 :]))
+                ending = symbols[span:]
+                spanned = sum(collapsed.take(opening[: len(ending)] + ending) for opening in openings)
+                spanned *= DECAY ** (span - 2) / scale
+                for offset in range(self.window - span):
+                    block += spanned[offset : offset + len(block)]
+        return values
+
+    def _values(self, points: np.ndarray, collapsed: np.ndarray) -> np.ndarray:
+        return _triples(len(points))[2] @ collapsed.take(self._cells(points)) / self._norms(points)
+
+    def _sparse_features(self) -> tuple[np.ndarray, ...]:
+        """The cell, landmark and scaled weight of each occurrence of a subsequence in the landmarks."""
+        found = []
+        for places, points in self._blocks(self.strings):
+            weights = np.outer(_triples(len(points))[2], 1 / self._norms(points))
+            found.append((self._cells(points).ravel(), np.tile(places, len(weights)), weights.ravel()))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _blocks(self, strings: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Strings of one length: their places, and their symbols as a column each."""
+        points, bounds = arrays.code_points(strings)
+        lengths = np.diff(bounds)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            alike = np.flatnonzero(lengths == length)
+            per_block = max(1, OCCURRENCES_PER_BLOCK // len(_triples(length + 2)[2]))
+            for places in np.split(alike, range(per_block, len(alike), per_block)):
+                marked = np.empty((length + 2, len(places)), np.int32)
+                marked[0], marked[-1] = _WORD_START, _WORD_END
+                marked[1:-1] = points[bounds[places] + np.arange(length)[:, None]]
+                yield places, marked[1:-1] if self.window else marked
+
+    def _openings(self, symbols: np.ndarray) -> np.ndarray:
+        first, second = np.triu_indices(len(symbols) - 1, 1)
+        return (symbols * self._n_symbols)[first] + symbols[second]
+
+    def _cells(self, points: np.ndarray) -> np.ndarray:
+        symbols, (opening, third, _) = self._numbers.take(points, mode="clip"), _triples(len(points))
+        return self._first_cells.take(self._openings(symbols))[opening] + symbols[third]
+
+    def _norms(self, points: np.ndarray) -> np.ndarray:
+        """The root of each word's kernel with itself, summed over the middle symbols of matching subsequences."""
+        if self.window:
+            return np.full(points.shape[1], np.linalg.norm(_triples(self.window)[2]))
+        by_word = np.ascontiguousarray(points.T)
+        same = (by_word[:, :, None] == by_word[:, None, :]).astype(np.float32)
+        gaps = np.arange(len(points)) - np.arange(len(points))[:, None] - 1
+        onward = np.where(gaps >= 0, DECAY ** np.abs(gaps), 0).astype(np.float32)
+        return np.sqrt(np.einsum("wij,wij,wij->w", onward.T @ same @ onward, same, onward @ same @ onward.T))
 
 
 @cache
-def _triples(length: int) -> tuple[np.ndarray, np.ndarray]:
-    places = np.array(list(combinations(range(length), 3))).T
-    return places, (DECAY ** (places[2] - places[0] - 2)).astype(np.float32)
+def _triples(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each choice of three places: the number of its first two among all openings, its third, and its decay."""
+    numbers = {pair: number for number, pair in enumerate(combinations(range(length - 1), 2))}
+    triples = [(numbers[i, j], k, k - i - 2) for i, j, k in combinations(range(length), 3)]
+    opening, third, skipped = np.array(triples).T
+    return opening, third, (DECAY**skipped).astype(np.float32)

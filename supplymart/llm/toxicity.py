@@ -1,16 +1,18 @@
 """Toxicity by a support vector machine with a subsequence string kernel and Nyström landmarks.
 
-A label says that a sentence or document is toxic, but not which of its words make it so. Training therefore
-treats each labelled text as a bag of words (Andrews et al., "Support Vector Machines for Multiple-Instance
-Learning", 2002). Words that explain the toxic labels are the positive examples, and words of clean texts the
-negative ones, above all those that the machine confuses with insults. The kernel is approximated in the span of a
-few hundred landmark words (Williams and Seeger, 2001). A logistic curve then turns the margins of all of a text's
-words into a probability.
-
-The kernel tolerates inserted, doubled and replaced letters. Before it, characters that are not letters are
-dropped from within a word, and a word that is spelt out with spaces is put together again.
+A label says that a sentence or document is toxic, but not which part makes it so. Training therefore treats each
+labelled text as a bag of parts (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Parts
+that explain the toxic labels are the positive examples, and all parts of clean texts the negative ones.
+
+A text is cut into parts twice, and each view has its machine. Its words tell an insult from a longer word that merely
+holds one. Its overlapping windows of letters run across word breaks, so they find an insult that is broken up, glued
+to its neighbours or made of ordinary words. A logistic curve turns the margins of all parts into a probability.
+
+The kernel tolerates inserted, doubled and replaced letters. Before it, digits that stand for letters are read as those
+and other signs are dropped.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,33 +21,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplymart.llm import arrays, shingles, string_kernel, tasks
+from supplymart.llm import arrays, shingles, tasks
+from supplymart.llm.kernel_machine import BIAS, NEGATIVES_PER_BATCH, Machine
+from supplymart.llm.string_kernel import Landmarks
 
 MAX_TEXTS_PER_LABEL = 2_000
 MAX_CHARS_PER_LABEL = 5_000_000
 N_LANDMARKS = 600
-# Longer runs of letters are scored in overlapping windows.
+WINDOW_LETTERS = 6
+# Longer runs of letters are scored as several overlapping words.
 LONGEST_WORD = 24
+# Signs that stand for a letter when they are written inside a word.
+LOOK_ALIKE_LETTERS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
 
 FRAGMENT_LENGTHS = (8, 7, 6, 5, 4)
-# An insult is at least this many times as common in toxic texts as in clean ones.
+# An insult is at least this many times as common in toxic texts as in clean ones. Windows form by chance wherever
+# words meet, so more is asked of them.
 MIN_LIFT = 6
-WORDS_PER_PASS = 1_200
-MINING_PASSES = 3
-SVM_PENALTY = 30.0
-# A word that resembles no landmark is harmless, so the bias is fixed on the clean margin.
-BIAS = -1.0
+MIN_WINDOW_LIFT = 100
+# A part starts to count as evidence at this margin, and counts in full from one more.
+EVIDENCE_MARGIN = -0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is ``BIAS`` plus its kernels with the ``landmarks`` times ``coefficients``.
-
-    ``pooling`` holds the logistic weights of a text's evidence, the intercept first.
-    """
+    """A machine for ``words`` and one for ``windows``, and the logistic weights of a text's evidence."""
 
-    landmarks: list[str]
-    coefficients: np.ndarray
+    words: Machine
+    windows: Machine
     pooling: np.ndarray
 
 
@@ -75,25 +78,21 @@ def fit(
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.5) and ``n_insults``, the words over the margin.
+    """Add ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.5) and ``n_insults``, the places over the margin.
 
-    Every word of a text counts, however long it is. Null and empty texts are scored as texts without evidence.
+    All of a text counts, however long it is. Null and empty texts are scored as texts without evidence.
     Every row stays, equal texts score equally, and columns named like the results are replaced.
     """
     memo: list[arrays.WordMemo] = []
 
     def compute(texts: pa.Array) -> dict:
         if not memo:
-            collapsed = string_kernel.collapse(model.landmarks, model.coefficients)
-            memo.append(arrays.WordMemo(lambda new: string_kernel.evaluate(new, collapsed).round(4), pa.float32()))
+            memo.append(arrays.WordMemo(lambda new: model.words.margins(new).round(4), pa.float32()))
         words = _letter_words(texts)
-        margins = memo[0](words.distinct).to_numpy()[words.codes] + BIAS
-        scores = _logistic(_evidence(margins, words.bounds) @ model.pooling).round(4)
-        return {
-            "score": scores,
-            "predicted": 1 * (scores >= 0.5),
-            "n_insults": arrays.totals(margins > 0, words.bounds),
-        }
+        margins, stretches = memo[0](words.distinct).to_numpy()[words.codes], _toxic_stretches(words, model.windows)
+        scores = _logistic(_evidence(margins, words.bounds, stretches) @ model.pooling).round(4)
+        n_insults = np.maximum(arrays.totals(margins > 0, words.bounds), stretches)
+        return {"score": scores, "predicted": 1 * (scores >= 0.5), "n_insults": n_insults}
 
     return tasks.annotate(docs, compute, "score double, predicted int, n_insults bigint")
 
@@ -109,9 +108,19 @@ def _sample(docs: DataFrame, known: DataFrame, max_texts: int, max_chars: int) -
 
 
 def _fit_sample(texts: pa.Array, is_toxic: np.ndarray, prior: float, n_landmarks: int) -> ToxicityModel:
-    words = _letter_words(texts)
-    vocabulary, novelty = np.array(arrays.strings(words.distinct), object), _novelty(texts)
+    words, novelty = _letter_words(texts), _novelty(texts)
     tasks.release_memory()
+    by_word, by_window = (fit_view(words, is_toxic, novelty, n_landmarks) for fit_view in (_fit_words, _fit_windows))
+    if not by_word.coefficients.any() and not by_window.coefficients.any():
+        return ToxicityModel(by_word, by_window, np.array([min(np.log(prior / (1 - prior)), -0.1), 0, 0, 0, 0]))
+    margins = by_word.margins(arrays.strings(words.distinct))[words.codes]
+    evidence = _evidence(margins, words.bounds, _toxic_stretches(words, by_window))
+    weights = len(texts) * np.where(is_toxic, prior / is_toxic.sum(), (1 - prior) / (~is_toxic).sum())
+    return ToxicityModel(by_word, by_window, _fit_logistic(evidence, is_toxic, weights))
+
+
+def _fit_words(words: arrays.Parts, is_toxic: np.ndarray, novelty: np.ndarray, n_landmarks: int) -> Machine:
+    vocabulary = np.array(arrays.strings(words.distinct), object)
     holder, word = np.divmod(np.unique(arrays.owners_of(words.bounds) << 32 | words.codes), 1 << 32)
     in_toxic, in_clean = (
         np.bincount(word, (novelty * side)[holder], len(vocabulary)) for side in (is_toxic, ~is_toxic)
@@ -121,20 +130,93 @@ def _fit_sample(texts: pa.Array, is_toxic: np.ndarray, prior: float, n_landmarks
     # A clean text may quote an insult, so one sighting does not clear a suspect.
     harmless = np.setdiff1d(np.flatnonzero(in_clean), np.append(insults, suspects[in_clean[suspects] <= 1]))
     if not len(insults) or not len(harmless):
-        return ToxicityModel(["a"], np.zeros(1), np.array([min(np.log(prior / (1 - prior)), -0.1), 0, 0, 0, 0]))
+        return Machine(Landmarks(["a"]), np.zeros(1))
 
-    insults = _top(insults, in_toxic[insults], WORDS_PER_PASS)
-    look_alikes = negatives = _top(harmless, in_clean[harmless], WORDS_PER_PASS)
-    for _ in range(MINING_PASSES):
-        landmarks = vocabulary[np.append(insults[: n_landmarks // 2], look_alikes)[:n_landmarks]].tolist()
-        coefficients = _fit_machine(vocabulary[insults].tolist(), vocabulary[negatives].tolist(), landmarks)
-        margins = string_kernel.evaluate(vocabulary.tolist(), string_kernel.collapse(landmarks, coefficients)) + BIAS
-        negatives = np.union1d(negatives, _top(harmless, margins[harmless], WORDS_PER_PASS))
-        look_alikes = _top(negatives, margins[negatives] + 0.1 * np.log(in_clean[negatives]), n_landmarks)
+    negatives = vocabulary[_best_first(harmless, in_clean)]
 
-    weights = len(texts) * np.where(is_toxic, prior / is_toxic.sum(), (1 - prior) / (~is_toxic).sum())
-    pooling = _fit_logistic(_evidence(margins[words.codes], words.bounds), is_toxic, weights)
-    return ToxicityModel(landmarks, coefficients, pooling)
+    def violators(machine: Machine) -> np.ndarray:
+        margins = machine.margins(negatives.tolist())
+        return negatives[_best_first(np.flatnonzero(margins > BIAS), margins)]
+
+    positives = vocabulary[_best_first(insults, in_toxic)].tolist()
+    return Machine.fit_against(positives, negatives[:NEGATIVES_PER_BATCH].tolist(), violators, n_landmarks)
+
+
+def _fit_windows(words: arrays.Parts, is_toxic: np.ndarray, novelty: np.ndarray, n_landmarks: int) -> Machine:
+    letters, bounds = _letter_stream(words)
+    texts = np.split(letters, bounds[1:-1])
+    positives = _telling_windows(texts, is_toxic, novelty) if 0 < novelty @ is_toxic < novelty.sum() else {}
+    if not positives:
+        return Machine(Landmarks(["a" * WINDOW_LETTERS], WINDOW_LETTERS), np.zeros(1))
+
+    clean = letters[np.repeat(~is_toxic, np.diff(bounds))]
+
+    def violators(machine: Machine) -> Iterator[str]:
+        margins, seen = machine.window_margins(clean), set(positives)
+        for start in _best_first(np.flatnonzero(margins > BIAS), margins):
+            if (window := _window_at(clean, start)) not in seen:
+                seen.add(window)
+                yield window
+
+    return Machine.fit_against(sorted(positives, key=positives.get)[::-1], [], violators, n_landmarks, WINDOW_LETTERS)
+
+
+def _telling_windows(texts: list[np.ndarray], is_toxic: np.ndarray, novelty: np.ndarray) -> dict[str, float]:
+    """The windows that too many toxic texts and too few clean ones have for chance, and in how many toxic ones.
+
+    A window that only overlaps an insult is far rarer than the one beside it, and is left out.
+    """
+
+    def windows_of(text: int) -> np.ndarray:
+        return arrays.window_hashes(arrays.scramble(texts[text]), np.array([0, len(texts[text])]), WINDOW_LETTERS)[0]
+
+    toxic, clean = np.flatnonzero(is_toxic), np.flatnonzero(~is_toxic)
+    sets = [np.unique(windows_of(text)) for text in toxic]
+    held = np.concatenate(sets)
+    held.sort()
+    needed = (np.log(len(held) + 1) + 1) / -np.log(novelty[toxic].sum() / novelty.sum())
+    apart = min(max(int(needed) - 1, 1), len(held))
+    frequent = np.unique(held[apart:][held[apart:] == held[: len(held) - apart]])
+    if not len(frequent):
+        return {}
+
+    def slots(hashes: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(frequent, hashes) % len(frequent)
+        return np.where(frequent[places] == hashes, places, -1)
+
+    in_toxic, in_clean, telling = np.zeros(len(frequent) + 1), np.zeros(len(frequent) + 1), {}
+    for text, own in zip(toxic, sets):
+        in_toxic[slots(own)] += novelty[text]
+    for text in clean:
+        in_clean[slots(windows_of(text))] += novelty[text]
+    in_toxic[-1] = 0
+    is_rare = in_toxic * novelty[clean].sum() > MIN_WINDOW_LIFT * in_clean * novelty[toxic].sum()
+    for text in toxic:
+        own = np.concatenate([[-1], slots(windows_of(text)), [-1]])
+        counts, beside = in_toxic[own[1:-1]], np.maximum(in_toxic[own[:-2]], in_toxic[own[2:]])
+        for start in np.flatnonzero(is_rare[own[1:-1]] & (counts > needed) & (2 * counts > beside)):
+            telling[_window_at(texts[text], start)] = counts[start]
+    return telling
+
+
+def _toxic_stretches(words: arrays.Parts, machine: Machine) -> np.ndarray:
+    """Per text, how many separate stretches of windows are over the margin."""
+    letters, bounds = _letter_stream(words)
+    starts = np.flatnonzero(machine.window_margins(letters) > 0)
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    within_text = starts + WINDOW_LETTERS <= bounds[owners + 1]
+    is_first = np.diff(starts[within_text], prepend=-WINDOW_LETTERS) >= WINDOW_LETTERS
+    return np.bincount(owners[within_text][is_first], minlength=len(bounds) - 1)
+
+
+def _letter_stream(words: arrays.Parts) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all words without their breaks, and the bounds of each text."""
+    per_text = pa.ListArray.from_arrays(words.bounds, words.distinct.cast(pa.string()).take(words.codes))
+    return arrays.code_points(arrays.strings(pc.binary_join(per_text, "")))
+
+
+def _window_at(letters: np.ndarray, start: int) -> str:
+    return letters[start : start + WINDOW_LETTERS].tobytes().decode("utf-32-le")
 
 
 def _novelty(texts: pa.Array) -> np.ndarray:
@@ -154,7 +236,9 @@ def _suspects(vocabulary: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray
     family leans further than the luckiest would by chance.
     """
     totals = np.array([in_toxic.sum(), in_clean.sum()])
-    families = _fragment_families(vocabulary, in_toxic / totals[0] - MIN_LIFT * in_clean / totals[1])
+    by_chance = np.log(len(vocabulary)) + 1
+    leaning = in_toxic / totals[0] - MIN_LIFT * in_clean / totals[1]
+    families = _fragment_families(vocabulary, leaning, in_toxic * np.log(totals.sum() / totals[0]) / by_chance)
     members = np.concatenate([np.zeros(0, np.int64), *families])
     family_of = np.repeat(np.arange(len(families)), [len(family) for family in families])
     is_left = np.ones(len(vocabulary), bool)
@@ -162,7 +246,7 @@ def _suspects(vocabulary: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray
         seen = np.array([np.bincount(family_of, (side * is_left)[members]) for side in (in_toxic, in_clean)])
         expected = np.outer(totals / totals.sum(), seen.sum(axis=0))
         surprise = (seen * np.log((seen + 1e-9) / (expected + 1e-9))).sum(axis=0) * _is_lopsided(*seen, *totals)
-        if surprise.max() <= np.log(len(vocabulary)) + 1:
+        if surprise.max() <= by_chance:
             break
         is_left[families[surprise.argmax()]] = False
     return np.flatnonzero(~is_left)
@@ -172,16 +256,16 @@ def _is_lopsided(in_toxic: np.ndarray, in_clean: np.ndarray, all_toxic: float, a
     return in_toxic * all_clean > MIN_LIFT * in_clean * all_toxic
 
 
-def _fragment_families(vocabulary: np.ndarray, merit: np.ndarray) -> list[np.ndarray]:
-    """The single words with the most ``merit``, then the words of the fragments that have the most together."""
-    families = list(_top(np.flatnonzero(merit > 0), merit[merit > 0], WORDS_PER_PASS)[:, None])
+def _fragment_families(vocabulary: np.ndarray, leaning: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+    """Every single word, and every fragment's words, that lean to the toxic side and weigh enough to beat chance."""
+    families = list(np.flatnonzero((leaning > 0) & (weight > 1))[:, None])
     blocks = np.array_split(np.arange(len(vocabulary), dtype=np.int32), 1 + len(vocabulary) // 20_000)
     for length in FRAGMENT_LENGTHS:
         held = pa.concat_tables(_fragments(vocabulary, block, length) for block in blocks).sort_by("fragment")
         fragments, members = (column.to_numpy() for column in held.columns)
         firsts = np.flatnonzero(np.append(True, fragments[1:] != fragments[:-1])[: len(fragments)])
-        summed, ends = np.add.reduceat(merit[members], firsts), np.append(firsts[1:], len(members))
-        best = _top(np.flatnonzero(summed > 0), summed[summed > 0], WORDS_PER_PASS)
+        ends = np.append(firsts[1:], len(members))
+        best = (np.add.reduceat(leaning[members], firsts) > 0) & (np.add.reduceat(weight[members], firsts) > 1)
         families += [np.unique(members[first:end]) for first, end in zip(firsts[best], ends[best])]
     return families
 
@@ -192,26 +276,12 @@ def _fragments(vocabulary: np.ndarray, words: np.ndarray, length: int) -> pa.Tab
     return pa.table({"fragment": fragments, "word": words[arrays.owners_of(bounds)[starts]]})
 
 
-def _fit_machine(positives: list[str], negatives: list[str], landmarks: list[str]) -> np.ndarray:
-    """A squared-hinge machine over Nyström features, by Newton's method. Gives the landmarks' coefficients."""
-    values, vectors = np.linalg.eigh(string_kernel.gram_matrix(landmarks, landmarks).astype(float))
-    whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    features = string_kernel.gram_matrix(positives + negatives, landmarks) @ whitening
-    signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-    ridge, violating = np.eye(features.shape[1]) / SVM_PENALTY, np.ones(len(signs), bool)
-    for _ in range(30):
-        support = features[violating]
-        weights = np.linalg.solve(support.T @ support + ridge, support.T @ (signs[violating] - BIAS))
-        before, violating = violating, signs * (features @ weights + BIAS) < 1
-        if (before == violating).all():
-            break
-    return whitening @ weights
-
-
-def _evidence(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _evidence(margins: np.ndarray, bounds: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     """Per text: 1, then how far it has one insult, a second one, several, and a notable share of them."""
     n_words = np.diff(bounds)
-    insults = np.bincount(arrays.owners_of(bounds), np.clip(margins + 0.3, 0, 1), len(n_words))
+    by_word = np.bincount(arrays.owners_of(bounds), np.clip(margins - EVIDENCE_MARGIN, 0, 1), len(n_words))
+    # A plain insult shows in both views, and counts once.
+    insults = np.maximum(by_word, stretches)
     share = np.minimum(100 * insults / np.maximum(n_words, 1), 1)
     steps = [np.clip(insults, 0, 1), np.clip(insults - 1, 0, 1), np.log1p(np.maximum(insults - 2, 0)) * share]
     return np.column_stack([np.ones(len(n_words)), *steps, share])
@@ -230,14 +300,18 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _top(items: np.ndarray, merits: np.ndarray, count: int) -> np.ndarray:
-    return items[np.argsort(-merits, kind="stable")[:count]]
+def _best_first(places: np.ndarray, merits: np.ndarray) -> np.ndarray:
+    return places[np.argsort(-merits[places], kind="stable")]
 
 
 def _letter_words(texts: pa.Array) -> arrays.Parts:
     """The lower-cased letters of each word, with spelt-out words joined and overlong ones cut into windows."""
     words = arrays.split_words(texts)
-    letters = pc.replace_substring_regex(pc.utf8_trim(pc.utf8_lower(words.distinct), ".,!?"), r"\PL+", "")
+    lowered, signs = pc.utf8_trim(pc.utf8_lower(words.distinct), ".,!?"), "".join(LOOK_ALIKE_LETTERS)
+    is_disguised = pc.match_substring_regex(lowered, rf"\pL[{signs}]|[{signs}]\pL")
+    plain = [word.translate(str.maketrans(LOOK_ALIKE_LETTERS)) for word in arrays.strings(lowered.filter(is_disguised))]
+    lowered = pc.replace_with_mask(lowered, is_disguised, pa.array(plain, lowered.type))
+    letters = pc.replace_substring_regex(lowered, r"\PL+", "")
     lengths = pc.utf8_length(letters).to_numpy()
     codes, bounds, spelling = words.codes.copy(), words.bounds, letters.to_numpy(zero_copy_only=False)
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from supplymart.llm import jobs, string_kernel, toxicity
+from supplymart.llm import jobs, kernel_machine, string_kernel, toxicity
 from tests.llm.support import ODD_TEXTS, assert_annotates_odd_rows, documents, in_order, prose, with_clashes
 from tests.support import frame
 
@@ -29,25 +29,66 @@ def model(spark):
     return toxicity.fit(with_clashes(documents(spark, [*texts, None]), "toxic"), frame(spark, LABELS, labels))
 
 
-def test_the_kernel_equals_its_definition():
-    def features(word):
-        marked, found = f"^{word}$", Counter()
+def plain_kernel(strings, landmarks, window=None) -> np.ndarray:
+    def features(string):
+        marked, found = string if window else f"^{string}$", Counter()
         for i, j, k in combinations(range(len(marked)), 3):
             found[marked[i] + marked[j] + marked[k]] += string_kernel.DECAY ** (k - i - 2)
-        norm = sum(weight**2 for weight in found.values()) ** 0.5
-        return Counter({key: weight / norm for key, weight in found.items()})
+        return found
+
+    def product(first, second):
+        return sum(weight * second[key] for key, weight in first.items())
+
+    def norm(own):
+        return product(*[features("abcdefgh"[:window]) if window else own] * 2) ** 0.5
+
+    rows, columns = (list(map(features, side)) for side in (strings, landmarks))
+    return np.array([[product(a, b) / norm(a) / norm(b) for b in columns] for a in rows])
 
-    words, landmarks = ["a", "cat", "cart", "banana", "größe", "aaaaaa"], ["cat", "bandana", "a"]
-    expected = [[sum(x * features(b)[key] for key, x in features(a).items()) for b in landmarks] for a in words]
-    assert string_kernel.gram_matrix(words, landmarks) == pytest.approx(np.array(expected), abs=1e-5)
-    weights = np.array([2.0, -1.0, 0.5])
-    summed = string_kernel.evaluate(words, string_kernel.collapse(landmarks, weights))
-    assert summed == pytest.approx(np.array(expected) @ weights, abs=1e-5)
+
+def test_the_kernel_equals_its_definition():
+    words, strings = ["a", "cat", "cart", "banana", "größe", "aaaaaa", "乲乷乻", "ţat"], ["cat", "bandana", "a", "乷乻"]
+    landmarks, weights = string_kernel.Landmarks(strings), np.array([2.0, -1.0, 0.5, 3.0])
+    assert landmarks.gram_matrix(words) == pytest.approx(plain_kernel(words, strings), abs=1e-5)
+    summed = landmarks.evaluate(words, landmarks.collapse(weights))
+    assert summed == pytest.approx(plain_kernel(words, strings) @ weights, abs=1e-5)
+
+
+def test_sliding_equals_the_kernel_of_each_window(monkeypatch):
+    monkeypatch.setattr(string_kernel, "OCCURRENCES_PER_BLOCK", 7)
+    text, strings, weights = "abandanabananaßnanaban", ["banana", "andana"], np.array([2.0, -1.0])
+    landmarks = string_kernel.Landmarks(strings, 6)
+    slid = landmarks.slide(np.array(list(map(ord, text))), landmarks.collapse(weights))
+    windows = [text[start : start + 6] for start in range(len(text) - 5)]
+    assert slid == pytest.approx(plain_kernel(windows, strings, 6) @ weights, abs=1e-5)
+
+
+def test_with_every_example_as_a_landmark_the_margins_are_those_of_the_exact_machine():
+    examples, unseen = INSULTS + HARMLESS, ["dimwitt", "blockhed", "numbers", "tea"]
+    signs, gram = np.repeat([1, -1], [len(INSULTS), len(HARMLESS)]), plain_kernel(examples, examples)
+    curvature = gram * np.outer(signs, signs) + np.eye(len(signs)) / kernel_machine.PENALTY
+    dual = np.zeros(len(signs))
+    for i in [*range(len(signs))] * 500:
+        dual[i] = max(0, dual[i] + (1 - signs[i] * kernel_machine.BIAS - curvature[i] @ dual) / curvature[i, i])
+    exact = plain_kernel(examples + unseen, examples) @ (dual * signs) + kernel_machine.BIAS
+    machine = kernel_machine.Machine.fit(INSULTS, HARMLESS, string_kernel.Landmarks(examples))
+    assert machine.margins(examples + unseen) == pytest.approx(exact, abs=1e-4)
+
+
+def test_an_insult_of_ordinary_words_is_learnt_from_its_sentences(spark):
+    chance = random.Random(2)
+    phrase = "go jump into some cold lake"
+    texts = [sentence(chance, chance.choice(phrase.split())) for _ in range(600)]
+    texts = [f"{text} {phrase} {sentence(chance)}" if n % 2 else text for n, text in enumerate(texts)]
+    learnt = toxicity.fit(documents(spark, texts), frame(spark, LABELS, [(n, n % 2) for n in range(600)]))
+    scored = toxicity.score(documents(spark, [f"Oh, {phrase}!", "a lake so cold that some go and jump"]), learnt)
+    assert in_order(scored, "predicted") == [1, 0]
 
 
 def test_disguised_insults_are_found_and_look_alikes_are_not(spark, model):
     disguised = ["NUMBSKULL!!!", "numbsxkull", "numbskulll", "d.i.m.w.i.t", "d i m w i t", "block-head", "blockhe4d"]
-    innocent = ["number skill", "dimple witty", "block ahead", "half with", "a b c d e"]
+    disguised += ["di mw it", "nu mb sk ull", "d1mw1t", "youareadimwitreally", "nu mbx sk ull"]
+    innocent = ["number skill", "dimple witty", "block ahead", "half with", "a b c d e", "乲乷乻亅乷亂"]
     scored = toxicity.score(documents(spark, [f"what the {word} you are" for word in disguised + innocent]), model)
     assert in_order(scored, "predicted") == [1] * len(disguised) + [0] * len(innocent)
 
@@ -74,3 +115,11 @@ def test_held_out_accuracy(spark, medium):
     held_out = jobs.toxicity_scores(spark, medium).where("held_out").join(jobs.read_labels(spark, medium), "doc_id")
     flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+
+def test_held_out_labels_change_no_score(spark, small, tmp_path):
+    jobs.read_documents(spark, small).write.parquet(str(tmp_path / "documents.parquet"))
+    flipped = "IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    jobs.read_labels(spark, small).selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    before, after = (in_order(jobs.toxicity_scores(spark, folder), "score") for folder in (small, str(tmp_path)))
+    assert before == after
