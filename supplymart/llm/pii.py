@@ -3,7 +3,7 @@
 Strict patterns find e-mail addresses, IP addresses, payment cards and international phone numbers. A linear-chain
 conditional random field adds what no single pattern describes, such as names, street addresses, local phone
 numbers, account numbers and credentials. It tags the words of each line from their shapes ("Xx", "d-d-d"), their
-lengths and a few cue words, and so does not depend on a language's vocabulary.
+lengths and some cue words of English, German, French and Spanish.
 """
 
 import re
@@ -28,18 +28,29 @@ MAX_EXAMPLE_CHARS = 5_000_000
 CUE_WORDS = {
     "title": "mr mrs ms dr prof herr frau madame monsieur señor señora",
     "greeting": "dear regards signed contact",
-    "name": "name",
-    "street": "street road avenue lane drive boulevard",
-    "birth": "born dob birth",
-    "phone": "phone tel mobile call",
-    "account": "card account passport ssn",
+    "name": "name heiße appelle llamo",
+    "given name": """
+        anna antonio barbara carlos carmen catherine charles christian claire claudia daniel david elena elizabeth emily
+        emma francisco françois george isabel isabelle james javier jean jennifer john josé joseph juan julia jürgen
+        klaus laura linda lucía manuel maria maría marie martin mary michael michel miguel monika nathalie nicolas paul
+        peter philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang""",
+    "living": "lives lived wohnt wohne habite vive",
+    "street": "street st road rd avenue ave lane drive boulevard square",
+    "street before its name": "rue place chemin impasse allée quai calle avenida plaza paseo",
+    "street as an ending": "straße strasse str weg gasse platz allee",
+    "office": "customer support service services team resources department sales",
+    "birth": "born dob birth geboren né née nací nacido nacida",
+    "phone": "phone tel mobile call telefon téléphone teléfono",
+    "account": "card account passport ssn iban konto compte cuenta",
     "secret": "password passwd pwd secret token api apikey bearer",
     "key prefix": "akia asia ghp sk xoxb",
     "spelt sign": "at dot",
 }
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 _CUE_NAMES = [*_CUES.values(), None]
-_FIRST_LETTERS = r"^[\pP\pS]*(?P<letters>AKIA|ASIA|\pL+)"
+# A cue is looked for in a word's first letters, after any elided pronoun, or else in the ending of a street's name.
+_FIRST_LETTERS = r"^[\pP\pS]*(?:[ms]')?(?P<letters>AKIA|ASIA|\pL+)"
+_STREET_ENDING = rf"^\p{{Lu}}\pL+({CUE_WORDS['street as an ending'].replace(' ', '|')})$"
 _OPENING, _CLOSING = "\"'“‘«<[", "\"'”’».,;:!?>]"
 
 # In the first two, a run that nothing follows matches as well and is skipped, so it is not searched again from
@@ -200,7 +211,8 @@ class _Tokens:
         line_bounds = np.unique(np.searchsorted(starts, np.append(0, np.flatnonzero(points == ord("\n")))))
         shapes = arrays.split_words(pa.array([shaped.tobytes()], pa.large_string()))
         words = arrays.split_words(texts)
-        letters = pc.utf8_lower(pc.struct_field(pc.extract_regex(words.distinct, _FIRST_LETTERS), 0))
+        letters = pc.struct_field(pc.extract_regex(words.distinct, _FIRST_LETTERS), 0)
+        letters = pc.utf8_lower(pc.replace_substring_regex(letters, _STREET_ENDING, r"\1"))
         cues = pc.index_in(letters, pa.array(list(_CUES), letters.type)).fill_null(len(_CUES)).to_numpy()
         encoded = pa.array(shapes.codes.astype(np.int64) * len(_CUE_NAMES) + cues[words.codes]).dictionary_encode()
         shape_names = arrays.strings(shapes.distinct)

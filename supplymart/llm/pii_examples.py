@@ -1,7 +1,7 @@
 """A small labelled table from which the personal-data tagger can learn until a team has labelled its own.
 
-Every value in it is random. The tagger sees only the shapes of words and a few cue words, so made-up examples
-carry over to real text. Look-alikes that are not personal, such as versions, prices and headings, are in it too.
+Hand-written sentences teach it how names and addresses stand in prose. Generated phrases with random values add the
+many forms of numbers and credentials, and look-alikes that are not personal, such as versions, prices and headings.
 """
 
 import random
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from supplymart.llm.pii_sentences import SENTENCES, unmark
+
+SETTINGS_PER_SENTENCE = 6
 EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 # Phrases with personal data, which stands between << and >>. Braces hold a choice or a random part; see _expand.
@@ -28,6 +31,8 @@ PERSONAL = {
         "<<{digits:1-4} {Word} {Street|Road|Avenue|Lane|Drive|Boulevard}>>",
         "<<{digits:1-4} {Word} {Word} {Street|Road|Avenue|Lane}>>",
         "<<{digits:1-4} {Word} {Street|Road|Avenue}, {Word} {digits:5-6}>>",
+        "<<{digits:1-3} {rue|avenue|place|quai} {de la|des|du} {Word}>>",
+        "<<{calle|Calle|Avenida|plaza} {de la |del |}{Word} {digits:1-3}>>",
     ],
     "birthdate": [
         "{born|born on|DOB|DOB:|date of birth:} <<{digits:2}/{digits:2}/{digits:4}>>",
@@ -69,6 +74,7 @@ LOOK_ALIKES = [
     "{upper:1-24} {upper:1-24} {upper:1-24} {upper:1-24}",
     "{upper:2-24}!!! {upper:2-24}.!!! {upper:2-24}!!!",
     "{Word} {Word} {Word} {Word} {Word}",
+    ", ".join(["{Word}"] * 20),
     "{word} | {Word} | {word}. | {word}{word}{word} |",
     "{word}{$$$|###|***} {Word}{%%%|&&&} {word}{word}{word}.{$$$|&&&|***}",
     "{word}{word}{word}{word}",
@@ -91,6 +97,8 @@ LOOK_ALIKES = [
     "{Ms|Mr|Dr|Herr|Tel|Sk|Dot|Lane|Asia|Dear|Name|Call|Card|Token|Born} {word} {word}",
     "{ms|mr|dr|tel|sk|at|name} {ms|mr|dr|tel|lane|at|dot} {word}",
     "{born|call|contact|signed} {in|at|by|on} {word}",
+    "{St|Rd|Ave|Rue|Place|De|La|Des|Vive|Né}{|.|,} {st|de|la|des|du|né|vive|place}{|.|,} {Word} {word}",
+    "{Word} {st|rd|ave|rue|de|la|des|du|del|né|lives|vive|weg}{|.|,} {st|de|la|des} {word}",
 ]
 
 _OFTEN_TOGETHER = ("contact", "account", "secret")
@@ -111,13 +119,23 @@ _ALPHABETS = {
 
 
 def starter_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) -> DataFrame:
-    """``count`` one-line examples with their ``spans``: personal data, look-alikes and plain text, a third each."""
+    """Each hand-written sentence in several settings, and ``count`` generated examples, with their ``spans``."""
     schema = StructType.fromDDL(EXAMPLE_SCHEMA)
-    examples = pa.array(make_examples(count, seed), to_arrow_type(schema))
+    examples = pa.array([*written_examples(seed), *make_examples(count, seed)], to_arrow_type(schema))
     return spark.createDataFrame(pa.Table.from_struct_array(examples), schema)
 
 
+def written_examples(seed: int) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+    """Each sentence alone on its line, and between the ends of others."""
+    chance = random.Random(seed)
+    for sentence in SENTENCES:
+        yield unmark(sentence)
+        for _ in range(SETTINGS_PER_SENTENCE - 1):
+            yield unmark(_expand(f"{{word}}. {sentence} {{Word}}", chance))
+
+
 def make_examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]]]]:
+    """One-line examples: personal data, look-alikes and plain text, a third each."""
     chance = random.Random(seed)
     personal = ((kind, chance.choice(PERSONAL[kind])) for kind in cycle(PERSONAL))
     look_alikes, plain = cycle((None, phrase) for phrase in LOOK_ALIKES), _plain_phrases(chance)
@@ -149,7 +167,7 @@ def _written(phrases: list[tuple[str | None, str]], chance: random.Random) -> tu
 
 def _plain_phrases(chance: random.Random) -> Iterator[tuple[None, str]]:
     """Ordinary sentences, very short ones, and one word over and over."""
-    for form in cycle(dict.fromkeys([*_ANY_WORDS, "at", "{At|at}{|.|,}"])):
+    for form in cycle(dict.fromkeys([*_ANY_WORDS, "at", "{At|at}{|.|,}", "{St|st|rue|weg|né}{|.|,}"])):
         yield None, " ".join(chance.choices(_ANY_WORDS, k=5))
         yield None, " ".join(chance.choices(_CAPITAL_WORDS, k=chance.randint(1, 4)))
         yield None, " ".join([_expand(form, chance)] * 7)

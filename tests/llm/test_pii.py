@@ -10,7 +10,9 @@ import pyarrow as pa
 import pytest
 
 from supplymart.llm import crf, jobs, pii, pii_examples
+from supplymart.llm.pii_sentences import unmark
 from tests.llm.support import ODD_TEXTS, assert_annotates_odd_rows, documents, in_order, prose, with_clashes
+from tests.llm.unseen_sentences import UNSEEN_SENTENCES
 from tests.support import tuples
 
 
@@ -91,6 +93,13 @@ def test_held_out_examples(tagger):
     assert len(found & labelled) >= 0.95 * max(len(found), len(labelled))
 
 
+def test_sentences_that_were_written_apart_from_the_examples(tagger):
+    examples = list(map(unmark, UNSEEN_SENTENCES))
+    found = set(tagger.tag(pa.array([text for text, _ in examples])))
+    labelled = {(number, span) for number, (_, spans) in enumerate(examples) for span in spans}
+    assert len(found & labelled) >= max(0.9 * len(found), 0.75 * len(labelled))
+
+
 def test_masking_what_patterns_and_the_tagger_find(spark, tagger):
     masked = {
         "😀 Ask Dr. Ada Quill, of 12 Mill Road, today.": "😀 Ask Dr. [NAME], of [ADDRESS], today.",
