@@ -35,7 +35,12 @@ def fingerprint(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     Every row stays, repeated ones too, and equal texts get equal fingerprints. Null and empty texts get the
     fingerprint without cells. Texts of any length are read whole, and no other column is read.
     """
-    return docs.withColumn("fingerprint", _to_text(_sketch(paragraph_digests(F.col("text")), _long(width)), width))
+    return docs.withColumn("fingerprint", fingerprint_of(F.col("text"), _long(width)))
+
+
+def fingerprint_of(text: Column, width: Column) -> Column:
+    """One text's fingerprint. At the width that a comparison needed, two of them reproduce it without the texts."""
+    return _to_text(_sketch(paragraph_digests(text), width), width)
 
 
 def compare_versions(pairs: DataFrame, old: str, new: str, result: str = "change", width: int = WIDTH) -> DataFrame:
@@ -179,12 +184,12 @@ def _check(digest: Column) -> Column:
     return F.shiftrightunsigned(F.hash(digest), 1)
 
 
-def _to_text(cells: Column, width: int) -> Column:
+def _to_text(cells: Column, width: Column | int) -> Column:
     """The width, then each cell's four numbers in hexadecimal."""
     written = F.transform(
         cells, lambda cell: F.concat_ws(":", *[F.hex(cell[name]) for name in ("place", "count", "digest", "check")])
     )
-    return F.concat_ws("/", F.lit(str(width)), written)
+    return F.concat_ws("/", F.lit(width).cast("string"), written)
 
 
 def _from_text(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Each corpus operator over its table in a source folder, with its production settings."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,10 +30,12 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 # Embeddings are read as positive fixed-point numbers, whose sums do not depend on the order of the rows.
 FIXED_POINT_SCALE, FIXED_POINT_OFFSET = 1024, 100_000
 
-LONG_FORM_CHARS = 8_000
+# The sources that have a budget apart from the web's, and their domains.
+SOURCE_DOMAINS = {"src15": "books", "src16": "books", "src17": "books", "src18": "reference", "src19": "reference"}
+OTHER_DOMAIN = "web"
 # Sources weigh the same within a language, so one large source cannot dominate it.
 RECIPE = mixing.Recipe(
-    weights={"domain": {"general": 7, "long_form": 3}, "lang": {"en": 50, "de": 18, "fr": 17, "es": 15}},
+    weights={"domain": {"web": 7, "books": 2, "reference": 1}, "lang": {"en": 50, "de": 18, "fr": 17, "es": 15}},
     size=1.0,
     max_epochs=4,
     seed=17,
@@ -48,9 +51,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_insults")
 
 
-def source_mixture(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """One row for each document and epoch of the training mixture."""
-    sized = store(sized_for_mixing(read_documents(spark, data_dir), tokenizer_dir))
+def source_mixture(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, domains: Mapping[str, str] = SOURCE_DOMAINS
+) -> DataFrame:
+    """One row for each document and epoch of the training mixture. ``domains`` says which source belongs where."""
+    sized = store(sized_for_mixing(with_domain(read_documents(spark, data_dir), domains), tokenizer_dir))
     return mixing.mix(sized, RECIPE)
 
 
@@ -147,18 +152,24 @@ def whitening_report(embeddings: DataFrame) -> DataFrame:
 def sized_for_mixing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place in the mixing tree, and its length in training tokens."""
     path = token_ids.tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
-    return token_ids.with_token_count(with_domain(docs), path).select("doc_id", *RECIPE.levels, "n_tokens")
+    return token_ids.with_token_count(docs, path).select("doc_id", *RECIPE.levels, "n_tokens")
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
-    """Set ``domain``: long-form texts have a budget of their own, since they teach a model to use a long context."""
-    return docs.withColumn("domain", F.when(F.length("text") >= LONG_FORM_CHARS, "long_form").otherwise("general"))
+def with_domain(docs: DataFrame, domains: Mapping[str, str] = SOURCE_DOMAINS) -> DataFrame:
+    """Set ``domain`` to that of the ``source``. A source that is null or not listed belongs to ``OTHER_DOMAIN``."""
+    listed = F.create_map(*(F.lit(name) for pair in domains.items() for name in pair)).cast("map<string, string>")
+    return docs.withColumn("domain", F.coalesce(F.try_element_at(listed, "source"), F.lit(OTHER_DOMAIN)))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces of ``docs``, with the CRC-32 of their ids in place of the ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` in training tokens, with the CRC-32 of their ``ids``."""
     pieces = packing.cut_pieces(docs, token_ids.tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The placed pieces of ``docs``, with the checksum of their ids in place of the ids."""
+    return packing.place_pieces(training_pieces(docs, tokenizer_dir).drop("ids"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ def duplicate_classes(
 
         links = _confirm(pairs.distinct(), corpus, ratio)
         classes = with_classes(corpus.documents, connected_components(links.union(families)))
-        return store(classes.selectExpr("doc_id", "n_shingles", "class_id AS component_id", "doc_id = class_id AS kept"))
+        named = classes.selectExpr("doc_id", "n_shingles", "class_id AS component_id")
+        return store(named.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def _sketch(banding: Banding) -> shingles.Sketch:

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from supplymart.llm import jobs
 from supplymart.llm.mixing import Recipe, draw, mix, plan_mixture
 from tests.llm.support import with_clashes
 from tests.support import frame, tuples
@@ -64,6 +65,43 @@ def test_the_draw_is_whole_epochs_and_a_seeded_prefix(spark):
     assert tuples(draw(docs, plan, recipe), "doc_id", "epoch") == sorted(expected)
 
 
+def allocate(budget, supplies, recipe, depth=0):
+    """Share a budget by weight, take out whoever cannot use their share, and share again; then descend."""
+    if depth == len(recipe.levels):
+        return dict.fromkeys(supplies, budget)
+    below = {path[depth]: {it: supplies[it] for it in supplies if it[depth] == path[depth]} for path in supplies}
+    limits = {name: recipe.max_epochs * sum(leaves.values()) for name, leaves in below.items()}
+    weights, given = {name: recipe.weights.get(recipe.levels[depth], {}).get(name, 1) for name in below}, {}
+    while weights:
+        left = budget - sum(given.values())
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        given |= {name: limits[name] for name in shares if shares[name] >= limits[name]} or shares
+        weights = {name: weight for name, weight in weights.items() if name not in given}
+    return {path: it for name in below for path, it in allocate(given[name], below[name], recipe, depth + 1).items()}
+
+
+@pytest.mark.parametrize("size", [0.3, 1.1, 1.9])
+def test_budgets_of_random_trees_equal_a_recursive_allocation(spark, size):
+    chance = random.Random(size)
+    supplies = {tuple(chance.choices("abcd", k=3)): int(10 ** chance.uniform(1, 6)) for _ in range(40)}
+    weights = {level: {name: chance.randint(1, 9) for name in "abc"} for level in Recipe().levels}
+    recipe = Recipe(weights, size=size, max_epochs=2)
+    plan = plan_mixture(frame(spark, SHAPE, [(0, *path, supply) for path, supply in supplies.items()]), recipe)
+    expected = allocate(size * sum(supplies.values()), supplies, recipe)
+    assert {tuple(path): budget for path, budget in tuples(plan, "path", "budget")} == pytest.approx(expected, abs=3)
+
+
+def test_a_whole_table_meets_each_leafs_budget_to_within_a_document(spark, small):
+    domains, levels = {"src1": "books", "src2": "reference"}, jobs.RECIPE.levels
+    sized = jobs.sized_for_mixing(jobs.with_domain(jobs.read_documents(spark, small), domains))
+    leaves = {row[:3]: row[3:] for row in tuples(sized.groupBy(*levels).agg(F.sum("n_tokens"), F.max("n_tokens")))}
+    supplies = {path: supply for path, (supply, _) in leaves.items()}
+    expected = allocate(sum(supplies.values()), supplies, jobs.RECIPE)
+    drawn = tuples(jobs.source_mixture(spark, small, domains=domains).groupBy(*levels).sum("n_tokens"))
+    assert len(drawn) == len(leaves) and all(domain == domains.get(source, "web") for domain, _, source, _ in drawn)
+    assert all(-3 <= row[3] - expected[row[:3]] <= leaves[row[:3]][1] + 3 for row in drawn)
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None, None, 5), (1, None, None, None, 5), (None, "x", "en", "a", 10**12), (2, "x", "en", "a", None)

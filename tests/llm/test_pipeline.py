@@ -1,9 +1,12 @@
 import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from supplymart.llm import jobs, pii
+from supplymart.llm import jobs, pii, token_ids
 from supplymart.workspace import store
 from tests.llm.support import prose, with_clashes
 from tests.support import frame, tuples
@@ -65,6 +68,18 @@ def test_the_mixture_is_a_selection_and_all_of_it_is_packed(stages):
     assert ids(stages["packing"].where("piece = 0")) == mixed
 
 
+def test_the_stored_sequences_hold_the_ids_of_the_masked_texts(spark, tiny, tmp_path):
+    pieces = corpus_pipeline.run(spark, tiny, str(tmp_path))
+    sequences = dict(tuples(spark.read.parquet(str(tmp_path / "sequences.parquet")), "sequence_id", "ids"))
+    restored = defaultdict(list)
+    for doc_id, _, key, offset, length in tuples(pieces, "doc_id", "piece", "sequence_id", "offset", "length"):
+        restored[doc_id] += np.frombuffer(sequences[key], "<u4")[offset : offset + length].tolist()
+    texts = dict(tuples(jobs.read_documents(spark, str(tmp_path)), "doc_id", "text"))
+    tokenizer = Tokenizer.from_file(token_ids.tokenizer_file(jobs.TRAINING_TOKENIZER))
+    assert restored == {key: tokenizer.encode(text, add_special_tokens=False).ids + [1] for key, text in texts.items()}
+    assert any("[EMAIL]" in text for text in texts.values())
+
+
 def test_an_empty_folder_gives_no_sequences(spark, tiny, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{tiny}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

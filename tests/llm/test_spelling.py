@@ -40,7 +40,8 @@ def test_groups_equal_brute_force_however_small_the_tiles(spark, tile_cells):
     words = {"".join(chance.choices("aab😀", k=chance.randint(1, 9))) for _ in range(1500)}
     words |= {f"ware{letter}{more}house" for letter in "bcdfghjklmnpÿÀ" for more in ("", "h", "x")}
     counts = {word: chance.choice([2, 2, 3, 20, 30, 200, 2000]) for word in sorted(words)}
-    assert_rows(spelling.group_variants(frame(spark, COUNTS, counts.items()), tile_cells=tile_cells), brute_force(counts))
+    grouped = spelling.group_variants(frame(spark, COUNTS, counts.items()), tile_cells=tile_cells)
+    assert_rows(grouped, brute_force(counts))
 
 
 def test_ties_the_tenfold_rule_and_chains_worked_by_hand(spark):
@@ -64,7 +65,8 @@ def test_words_that_share_both_ends_are_not_all_compared(spark):
 def test_words_are_maximal_runs_with_only_a_to_z_lowered(spark):
     text = "WAREHOUSE warehouse,Warehouse9 ÉCLAIRS Éclairs éclairs shorty shorty straßenbahn-straßenbahn oncemore"
     docs = with_clashes(documents(spark, [text, *ODD_TEXTS]), "word", "n")
-    assert tuples(spelling.count_words(spelling.words_of(docs))) == [("straßenbahn", 2), ("warehouse", 3), ("Éclairs", 2)]
+    counted = spelling.count_words(spelling.words_of(docs))
+    assert tuples(counted) == [("straßenbahn", 2), ("warehouse", 3), ("Éclairs", 2)]
 
 
 def test_very_long_words_are_compared_whole(spark):
