@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of source tables. All but the last return
-rows with the columns that they were given. An empty table passes through every stage as an empty table.
+rows with the columns that they were given, whatever their names. Every stage reads texts whole, however long they are,
+and passes an empty table on as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.llm import jaccard, jobs, mixing, pii, toxicity
+from supplymart.llm import jaccard, jobs, mixing, packing, pii, toxicity
 from supplymart.llm.pii_examples import starter_examples
 from supplymart.llm.tasks import whole_row
 from supplymart.operators.shuffles import spread
@@ -15,36 +16,49 @@ from supplymart.workspace import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic. Null and empty texts stay."""
+    """Drop the documents that a model of the folder's labels scores 0.5 or more. Null and empty texts stay."""
     model = toxicity.fit(jobs.read_documents(spark, sf_dir), jobs.read_labels(spark, sf_dir))
     scored = toxicity.score(spread(docs, "doc_id").select(whole_row(docs), "text"), model)
     return scored.where("predicted = 0").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each class of near copies, once. Texts without words and rows without an id all stay."""
+    """Keep the lowest id of each class of near copies, once; a similarity exactly at the threshold is a near copy.
+
+    Texts without words and rows without an id all stay.
+    """
     return jaccard.keep_one_per_class(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and bring ``n_chars`` up to date. Every row stays, and null stays null."""
+    """Replace personal data by its kind, and overlapping finds by the first. Every row stays, and null stays null.
+
+    ``n_chars`` is brought up to date if there is such a column.
+    """
     masked = pii.redact(spread(docs, "doc_id"), pii.fit(starter_examples(spark)))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), F.col("n_chars")))
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep four fifths of the tokens, as near the target weights as is possible without repeating a document.
 
-    A null language or source is a branch of its own. Rows that share an id and a branch stay or go together.
+    A null language or source is a branch of its own. Rows that share an id and a branch stay or go together, and
+    the seeded order of the ids decides between documents that are otherwise alike.
     """
-    plan = mixing.plan_mixture(jobs.sized_for_mixing(docs), jobs.SINGLE_PASS_RECIPE)
-    placed = jobs.with_domain(docs.select(whole_row(docs), "doc_id", "text", "lang", "source"))
+    plan = mixing.plan_mixture(jobs.sized_for_mixing(jobs.with_domain(docs)), jobs.SINGLE_PASS_RECIPE)
+    placed = jobs.with_domain(docs.select(whole_row(docs), "doc_id", "lang", "source"))
     return mixing.draw(placed, plan, jobs.SINGLE_PASS_RECIPE).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its sequence and offset. A null or empty text is one end-of-text token."""
-    return jobs.packing_manifest(docs)
+    """Each piece of each row with its token ``ids``, its sequence and its offset there.
+
+    A null or empty text is one end-of-text token, equal lengths go in the order of their ids, and repeated rows are all
+    packed. Other columns are ignored.
+    """
+    return packing.place_pieces(jobs.training_pieces(docs))
 
 
 STAGES = [
@@ -56,9 +70,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back.
+
+    Given a new ``output_dir``, it also gets the ``documents`` that were packed and their assembled ``sequences``.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        given, docs = docs, store(stage(spark, docs, sf_dir))
+    if output_dir:
+        given.write.parquet(f"{output_dir}/documents.parquet")
+        packing.assemble_sequences(docs).write.parquet(f"{output_dir}/sequences.parquet")
     return docs
