@@ -10,8 +10,11 @@
 ``licenses``      license notices, with their spans and coverage
 ``token_counts``  unigram-tokenizer counts without building the tokens
 ``pii``           personal data by patterns and a conditional random field
-``jobs``          each of these over a folder of tables
+``whitening``     embeddings decorrelated along principal components found by Jacobi-Davidson
+``minhash``       near-duplicate classes by tensored banding, confirmed on the full sets
+``spelling``      rare spellings grouped under the common word that is one edit away
+``jobs``          these over a folder of tables
 
-Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Nothing outside this package
-imports it.
+Most operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Nothing outside this
+package imports it.
 """

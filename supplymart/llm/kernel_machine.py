@@ -33,13 +33,13 @@ class Machine:
         """Minimise the squared hinge loss over Nyström features, by Newton's method."""
         values, vectors = np.linalg.eigh(landmarks.gram_matrix(landmarks.strings).astype(float))
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-        features = landmarks.gram_matrix(positives + negatives) @ whitening
-        signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
+        features = landmarks.gram_matrix(positives + negatives) @ whitening.astype(np.float32)
+        signs = np.repeat(np.float32([1, -1]), [len(positives), len(negatives)])
         ridge, violating = np.eye(features.shape[1]) / PENALTY, np.ones(len(signs), bool)
         for _ in range(30):
             support = features[violating]
             weights = np.linalg.solve(support.T @ support + ridge, support.T @ (signs[violating] - BIAS))
-            before, violating = violating, signs * (features @ weights + BIAS) < 1
+            before, violating = violating, signs * (features @ weights.astype(np.float32) + BIAS) < 1
             if (before == violating).all():
                 break
         return cls(landmarks, whitening @ weights)

@@ -144,12 +144,14 @@ def _fit_words(words: arrays.Parts, is_toxic: np.ndarray, novelty: np.ndarray, n
 
 def _fit_windows(words: arrays.Parts, is_toxic: np.ndarray, novelty: np.ndarray, n_landmarks: int) -> Machine:
     letters, bounds = _letter_stream(words)
-    texts = np.split(letters, bounds[1:-1])
-    positives = _telling_windows(texts, is_toxic, novelty) if 0 < novelty @ is_toxic < novelty.sum() else {}
+    has_both = novelty[is_toxic].any() and novelty[~is_toxic].any()
+    positives = _telling_windows(np.split(letters, bounds[1:-1]), is_toxic, novelty) if has_both else {}
     if not positives:
         return Machine(Landmarks(["a" * WINDOW_LETTERS], WINDOW_LETTERS), np.zeros(1))
 
     clean = letters[np.repeat(~is_toxic, np.diff(bounds))]
+    del letters
+    tasks.release_memory()
 
     def violators(machine: Machine) -> Iterator[str]:
         margins, seen = machine.window_margins(clean), set(positives)

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from supplymart.llm import jobs, language
 from tests.llm.support import ODD_TEXTS, assert_annotates_odd_rows, documents, in_order, prose
@@ -58,3 +59,17 @@ def test_odd_rows(spark, profiles):
 def test_held_out_accuracy(spark, small):
     held_out = jobs.document_languages(spark, small).where("held_out").join(jobs.read_documents(spark, small), "doc_id")
     assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.98
+
+
+def test_a_whole_table_equals_the_nearest_prototype_whatever_the_held_out_labels(spark, tiny, tmp_path):
+    docs = jobs.read_documents(spark, tiny)
+    texts, labels = in_order(docs, "text"), np.array(in_order(docs, "lang"))
+    hidden = F.expr("IF(crc32(string(doc_id)) % 4 = 2, 'wrong', lang)")
+    docs.withColumn("lang", hidden).write.parquet(str(tmp_path / "documents.parquet"))
+    identified = jobs.document_languages(spark, str(tmp_path)).checkpoint()
+
+    vectors, names = language.bundle(texts, language.DIMENSIONS).astype(float), np.unique(labels)
+    teaches = ~np.array(in_order(identified, "held_out"))
+    prototypes = np.array([vectors[teaches & (labels == name)].sum(axis=0) for name in names])
+    nearest = (vectors @ prototypes.T / np.linalg.norm(prototypes, axis=1)).argmax(axis=1)
+    assert in_order(identified, "lang_pred") == np.where(vectors.any(axis=1), names[nearest], "und").tolist()
