@@ -44,6 +44,7 @@ ALWAYS_HAVE_ROWS = (
     "listing_parse_audit",
     "match_rate_audit",
     "match_threshold_sweep",
+    "price_position_audit",
     "core_build_audit",
     "core_mart_build",
     "period_completeness",
