@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplymart.functions.numbers import MONEY_TOTAL, money_total_or_zero, percent, sums, total_or_zero
+from supplymart.functions.numbers import MONEY_TOTAL, money_total_or_zero, sums, total_or_zero
 from supplymart.operators.levels import union_all
 from supplymart.operators.orders import first_delivery_by_order, reportable_orders, within_id_range
 from supplymart.operators.shuffles import broadcast_if_few, lookup
@@ -72,26 +72,24 @@ def near_expiry_stock(
     warehouse that was never counted is listed with nulls.
     """
     by_expiry = (
-        snapshots.join(products.select("product_id", "list_price_inr", "is_chilled"), "product_id", "left")
-        .groupBy("warehouse_id", "snapshot_date", "expiry_date", "is_chilled")
+        snapshots.join(products.select("product_id", "list_price_inr"), "product_id", "left")
+        .groupBy("warehouse_id", "snapshot_date", "expiry_date")
         .agg(F.sum("on_hand_eaches").alias("eaches"), F.expr("sum(on_hand_eaches * list_price_inr) AS value"))
     )
     latest = by_expiry.groupBy("warehouse_id").agg(F.max("snapshot_date").alias("snapshot_date"))
     days_left = F.datediff("expiry_date", "snapshot_date")
-    near, value = days_left.between(0, horizon_days), F.col("value")
+    kinds = {"near_expiry": days_left.between(0, horizon_days), "expired": days_left < 0}
     figures = (
         lookup(by_expiry, latest, ["warehouse_id", "snapshot_date"], "left_semi")
         .groupBy("warehouse_id", "snapshot_date")
         .agg(
-            money_total_or_zero(value).alias("stock_value_inr"),
-            money_total_or_zero(F.when(days_left < 0, value)).alias("expired_value_inr"),
-            total_or_zero(F.when(near, F.col("eaches"))).alias("near_expiry_eaches"),
-            money_total_or_zero(F.when(near, value)).alias("near_expiry_value_inr"),
-            money_total_or_zero(F.when(near & (F.col("is_chilled") == 1), value)).alias("near_expiry_chilled_inr"),
+            total_or_zero("eaches").alias("on_hand_eaches"),
+            *(total_or_zero(F.when(it, F.col("eaches"))).alias(f"{kind}_eaches") for kind, it in kinds.items()),
+            money_total_or_zero("value").alias("stock_value_inr"),
+            *(money_total_or_zero(F.when(it, F.col("value"))).alias(f"{kind}_value_inr") for kind, it in kinds.items()),
         )
-        .withColumn("near_expiry_pct", percent("near_expiry_value_inr", "stock_value_inr"))
     )
-    return warehouses.select("warehouse_id", "warehouse_code", "warehouse_name").join(figures, "warehouse_id", "left")
+    return warehouses.select("warehouse_id").join(figures, "warehouse_id", "left")
 
 
 def check_unallocated(

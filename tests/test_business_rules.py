@@ -198,9 +198,9 @@ def test_near_expiry_uses_each_warehouses_latest_count(spark):
     )
     warehouses = source(spark, "warehouses", [{"warehouse_id": n} for n in (1, 2, 3)])
     stock = inventory.near_expiry_stock(frame(spark, shape, batches), products, warehouses)
-    assert tuples(stock.drop("warehouse_code", "warehouse_name")) == [
-        (1, counted, 100, 10, 10, 50, 20, 50.0),
-        (2, date(2026, 4, 1), 60, 0, 0, 0, 0, 0.0),
+    assert tuples(stock) == [
+        (1, counted, 15, 10, 1, 100, 50, 10),
+        (2, date(2026, 4, 1), 6, 0, 0, 60, 0, 0),
         (3, *[None] * 7),
     ]
 
