@@ -32,10 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # The more of the graph a task sees, the fewer passes are needed, so tasks are as full as their limit allows.
     n_tasks = max(1, math.ceil(edges.count() / MAX_LINKS_PER_TASK))
     while True:
-        edges = checkpoint(_collapse_locally(edges.distinct().coalesce(n_tasks)))
+        edges = checkpoint(_collapse_locally(edges.coalesce(n_tasks)))
         if _is_star_forest(edges):
             return edges.distinct().toDF("node", "component")
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges)).distinct()
 
 
 def follow_chains(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
