@@ -40,12 +40,13 @@ class DistinctSets:
         return self.documents.where("doc_id = set_id AND n_shingles > 0")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """``set_id``, ``shingles`` and ``parity`` of each set that ``wanted`` names, stored."""
-        ids = self.keep(self.sets.join(wanted, "set_id", "left_semi").select("doc_id", "chosen"))
-        found = self.texts.join(broadcast_if_few(ids), "doc_id")
-        if not ids.where("chosen IS NOT NULL").isEmpty():
-            repeats = shingles.with_set_summary(found.where("chosen IS NOT NULL"), self.width).where("digest = chosen")
-            found = found.where("chosen IS NULL").union(repeats.select(*found.columns).dropDuplicates(["doc_id"]))
+        """``set_id``, ``shingles`` and ``parity`` of each set that the stored table ``wanted`` names, once or more."""
+        found = lookup(self.texts, broadcast_if_few(wanted.selectExpr("set_id AS doc_id")), "doc_id", "left_semi")
+        contested = self.sets.where("chosen IS NOT NULL").select("doc_id", "chosen")
+        if not contested.isEmpty():
+            repeats = shingles.with_set_summary(found.join(contested, "doc_id"), self.width).where("digest = chosen")
+            settled = repeats.select(*found.columns).dropDuplicates(["doc_id"])
+            found = found.join(contested, "doc_id", "left_anti").union(settled)
         return self.keep(shingles.with_shingles(found, self.width).selectExpr("doc_id AS set_id", "shingles", "parity"))
 
 

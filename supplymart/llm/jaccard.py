@@ -113,7 +113,7 @@ def index_corpus(docs: DataFrame, threshold: float, width: int, keep: Callable)
     shared = shingles.count_shared(corpus.texts, width, corpus.documents.agg(F.sum("n_screened")).first()[0] or 0)
     most_in_common = F.expr("n_shingles - n_screened + coalesce(n_shared, 0)")
     is_open = most_in_common * ratio.denominator >= F.col("n_shingles") * ratio.numerator
-    open_sets = corpus.fetch(corpus.sets.join(shared, "doc_id", "left").where(is_open).select("set_id"))
+    open_sets = corpus.fetch(keep(corpus.sets.join(shared, "doc_id", "left").where(is_open).select("set_id")))
     return corpus.documents, PrefixIndex.build(open_sets, ratio, keep)
 
 

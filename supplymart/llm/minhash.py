@@ -89,7 +89,7 @@ def duplicate_classes(
         entries = keep(_shared_buckets(corpus.sets, keep))
         families = keep(connected_components(_confirm(_hub_pairs(entries), corpus, ratio)))
 
-        unsettled = keep(_mixed_buckets(with_classes(entries.select("bucket", "set_id"), families)))
+        unsettled = _mixed_buckets(with_classes(entries.select("bucket", "set_id"), families), keep)
         is_crowded = F.col("n_outsiders") > max_outsiders
         pairs = _outsider_pairs(unsettled.where(~is_crowded))
         if not unsettled.where(is_crowded).isEmpty():
@@ -135,12 +135,15 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
     return votes.groupBy("set_id").agg(F.expr("max_by(hub, (count, hub))")).toDF("a", "b")
 
 
-def _mixed_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of buckets with several classes, with the ``main_class`` and how many sets lie outside it."""
+def _mixed_buckets(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The entries of buckets with several classes, with the ``main_class`` and how many sets lie outside it.
+
+    Of equally large classes any may be the main one, so the choice is stored before anything relies on it.
+    """
     mixed = entries.groupBy("bucket", "class_id").count().groupBy("bucket").agg(
-        F.expr("max_by(class_id, (count, class_id)) AS main_class"), F.expr("sum(count) - max(count) AS n_outsiders")
+        F.expr("max_by(class_id, count) AS main_class"), F.expr("sum(count) - max(count) AS n_outsiders")
     )
-    return lookup(entries, mixed.where("n_outsiders > 0"), "bucket")
+    return lookup(entries, keep(mixed.where("n_outsiders > 0")), "bucket")
 
 
 def _outsider_pairs(entries: DataFrame, condition: Column | str = "true") -> DataFrame:
@@ -156,10 +159,11 @@ def _outsider_pairs(entries: DataFrame, condition: Column | str = "true") -> Dat
 
 def _pairs_in_crowds(entries: DataFrame, corpus: DistinctSets, families: DataFrame, ratio: Fraction) -> DataFrame:
     """The join tests positions and bitmaps as it goes, so that little but the links ever leaves it."""
-    rarest = prefixes.shared_prefixes(corpus.fetch(entries.select("set_id").distinct()), ratio)
-    mixed = _mixed_buckets(with_classes(corpus.keep(rarest).withColumnRenamed("shingle", "bucket"), families))
+    rarest = prefixes.shared_prefixes(corpus.fetch(corpus.keep(entries.select("set_id").distinct())), ratio)
+    postings = with_classes(corpus.keep(rarest).withColumnRenamed("shingle", "bucket"), families)
+    mixed = corpus.keep(_mixed_buckets(postings, corpus.keep).join(_sketches(corpus), "set_id"))
     within_reach = F.expr("size_a <= reach_b AND size_b <= reach_a")
-    return _outsider_pairs(mixed.join(_sketches(corpus), "set_id"), within_reach & shingles.may_link(ratio))
+    return _outsider_pairs(mixed, within_reach & shingles.may_link(ratio))
 
 
 def _sketches(corpus: DistinctSets) -> DataFrame:
@@ -171,7 +175,7 @@ def _confirm(pairs: DataFrame, corpus: DistinctSets, ratio: Fraction) -> DataFra
     pairs = corpus.keep(shingles.possible_links(pairs, _sketches(corpus), ratio))
     if pairs.isEmpty():
         return pairs
-    sets = corpus.fetch(pairs.selectExpr("explode(array(a, b)) AS set_id").distinct())
+    sets = corpus.fetch(pairs.selectExpr("explode(array(a, b)) AS set_id"))
     for side in "ab":
         pairs = lookup(pairs, sets.selectExpr(f"set_id AS {side}", f"shingles AS shingles_{side}"), side)
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("bigint")
