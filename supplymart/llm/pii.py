@@ -66,10 +66,14 @@ PATTERN_KINDS = tuple(_PATTERNS)
 
 @dataclass(frozen=True)
 class Tagger:
-    """Label 0 is outside any span; ``2k + 1`` begins a span of ``kinds[k]`` and ``2k + 2`` continues it."""
+    """Label 0 is outside any span; ``2k + 1`` begins a span of ``kinds[k]`` and ``2k + 2`` continues it.
+
+    ``numbered`` are the kinds of which every example held a digit. A span of such a kind without one is no find.
+    """
 
     kinds: list[str]
     field: crf.ChainField
+    numbered: frozenset[str] = frozenset()
 
     def tag(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         """The spans of all texts, each with the number of its text, without the punctuation around them."""
@@ -84,7 +88,8 @@ class Tagger:
             text = int(np.searchsorted(tokens.text_bounds, start, "right")) - 1
             start, end = (place - int(tokens.text_bounds[text]) for place in (start, end))
             opened = tokens.texts[text][start:end].lstrip(_OPENING)
-            if core := opened.rstrip(_CLOSING):
+            core = opened.rstrip(_CLOSING)
+            if core and (self.kinds[kind] not in self.numbered or _has_digit(core)):
                 yield text, (self.kinds[kind], end - len(opened), end - len(opened) + len(core))
 
 
@@ -111,7 +116,8 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int =
         end = np.searchsorted(tokens.starts, offset + min(span.end, length))
         labels[first:end] = 2 * kinds.index(span.kind) + 2
         labels[first : min(first + 1, end)] -= 1
-    return Tagger(kinds, crf.ChainField.fit(tokens.sequences, labels, 2 * len(kinds) + 1))
+    wordy = {span.kind for number, span in spans if not _has_digit(collected[number].text[span.start : span.end])}
+    return Tagger(kinds, crf.ChainField.fit(tokens.sequences, labels, 2 * len(kinds) + 1), frozenset(kinds) - wordy)
 
 
 def find(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -152,6 +158,10 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def _has_digit(text: str) -> bool:
+    return any(map(str.isdigit, text))
+
+
 def _is_valid(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))

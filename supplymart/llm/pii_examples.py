@@ -126,12 +126,14 @@ def starter_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) ->
 
 
 def written_examples(seed: int) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
-    """Each sentence alone on its line, and between the ends of others."""
+    """Each sentence alone on its line and between the ends of others, where capitals alone make no name."""
     chance = random.Random(seed)
     for sentence in SENTENCES:
         yield unmark(sentence)
         for _ in range(SETTINGS_PER_SENTENCE - 1):
             yield unmark(_expand(f"{{word}}. {sentence} {{Word}}", chance))
+        for before in ("{word}.", "{Word}. {Word}."):
+            yield _expand(before + " {Word}" * chance.randint(2, 5) + " {word}", chance), []
 
 
 def make_examples(count: int, seed: int) -> list[tuple[str, list[tuple[str, int, int]]]]:

@@ -86,7 +86,7 @@ def test_a_branch_that_was_closed_goes_on_where_it_stopped(monkeypatch):
 def test_a_budget_that_runs_out_keeps_its_gains(monkeypatch):
     monkeypatch.setattr(bin_completion, "MIN_STEPS", 0)
     sizes = exact_triples(3000)
-    packings = [bin_completion.pack(sizes, 4096, steps) for steps in (0, 10, 100)]
+    packings = [bin_completion.pack(sizes, 4096, steps) for steps in (0, 100, bin_completion.STEPS_PER_ITEM)]
     assert all(Counter(size for filled in bins for size in filled) == Counter(sizes) for bins in packings)
     assert len(packings[0]) > len(packings[1]) > len(packings[2])
     assert len(packings[2]) - 3000 < (len(packings[0]) - 3000) / 2
