@@ -9,13 +9,15 @@ from pyspark.sql import Row
 from supplymart import crosscheck
 from supplymart.plans import builds, cold_chain, freight, questions, sales, service
 from supplymart.plans.question_words import MEASURES, UnknownQuestion, read_question
+from supplymart.streaming import jobs
 from tests.support import run_sql
 
 REGIONS = [Row(region_id=1, region_name="West"), Row(region_id=2, region_name="North East")]
 FILL = "try_divide(100 * delivered_{0}, ordered_{0})"
-MOVES = """SELECT 100 * (fill_rate_eaches - lag(fill_rate_eaches) OVER by_quarter) FROM {}
-    WINDOW by_quarter AS (PARTITION BY region_id ORDER BY fiscal_year, fiscal_quarter)
-    QUALIFY (fiscal_year, fiscal_quarter) = (2027, 1) ORDER BY 1"""
+MOVES = """SELECT 100 * (rate - lag(rate) OVER (PARTITION BY region_id ORDER BY quarter)) AS move FROM (
+    SELECT region_id, date_trunc('quarter', order_date) AS quarter, sum(delivered_eaches) / sum(ordered_eaches) AS rate
+    FROM {} WHERE year(order_date) = 2026 GROUP BY ALL
+) QUALIFY move IS NOT NULL ORDER BY 1"""
 
 
 @pytest.mark.parametrize(
@@ -132,7 +134,7 @@ def test_answers_equal_the_standing_reports(full_mart, small):
         "How many excursions were on chilled deliveries?": figures(
             cold_chain.cold_chain_excursions, "SELECT excursion_count FROM {} WHERE has_chilled_item = 1"
         ),
-        "Did the fill rate fall by region last quarter?": (moves := figures(service.fiscal_quarter_scorecard, MOVES)),
+        "Did the fill rate fall by region last quarter?": (moves := figures(jobs.stream_fill_rate_by_region, MOVES)),
         "Which regions had a drop in fill rate last quarter?": [move for move in moves if move < 0],
         "Which shops ordered discontinued products?": figures(
             sales.discontinued_sku_orders, "SELECT order_count FROM {} ORDER BY 1 DESC"
