@@ -89,7 +89,7 @@ def duplicate_classes(
         entries = keep(_shared_buckets(corpus.sets, keep))
         families = keep(connected_components(_confirm(_hub_pairs(entries), corpus, ratio)))
 
-        unsettled = _mixed_buckets(with_classes(entries.select("bucket", "set_id"), families), keep)
+        unsettled = keep(_mixed_buckets(with_classes(entries.select("bucket", "set_id"), families), keep))
         is_crowded = F.col("n_outsiders") > max_outsiders
         pairs = _outsider_pairs(unsettled.where(~is_crowded))
         if not unsettled.where(is_crowded).isEmpty():
