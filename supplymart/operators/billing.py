@@ -22,11 +22,12 @@ INVOICE_KEYS = ("invoices", "results", "data")
 CARRIER_KEYS = ("carriers", "results", "data")
 
 # Amounts are in paise. Dates are read as text, because a cast would accept a bare year as one.
-INVOICE_RECORD = """struct<
-    invoice_id string, carrier_id string, carrier_name string, warehouse_code string, route_code string,
-    invoice_date string, service_date string, status string, amount bigint, currency string,
-    detention_charge bigint, fuel_surcharge_pct double, distance_km double, weight_kg double,
-    temperature_controlled boolean, created_at_utc string
+_FACT_FIELDS = """
+    invoice_id string, carrier_id string, warehouse_code string, route_code string, invoice_date string,
+    service_date string, status string, amount bigint, detention_charge bigint, created_at_utc string"""
+INVOICE_RECORD = f"""struct<{_FACT_FIELDS},
+    carrier_name string, currency string, fuel_surcharge_pct double, distance_km double, weight_kg double,
+    temperature_controlled boolean
 >"""
 CARRIER_RECORD = """struct<
     carrier_id string, name string, mode string, reefer_capable boolean, sla_hours int, regions array<string>
@@ -64,11 +65,11 @@ def invoice_pages(responses: DataFrame, record_type: str = INVOICE_RECORD) -> Da
     return open_invoice_pages(spread(answered, "response_id"), record_type)
 
 
-def invoices_on(pages: DataFrame, *page_columns: str) -> DataFrame:
+def invoices_on(pages: DataFrame, *page_columns: str, record_type: str = INVOICE_RECORD) -> DataFrame:
     """One typed row per record of opened pages, in rupees and local time, with its 1-based ``position``."""
     records = pages.selectExpr(*page_columns, "posexplode_outer(records)").where("pos IS NOT NULL")
     stated_offset = F.coalesce(times.iso_offset_minutes("created_at_utc"), F.lit(0))
-    typed = records.select(*page_columns, F.expr("pos + 1 AS position"), *typed_fields("col", INVOICE_RECORD))
+    typed = records.select(*page_columns, F.expr("pos + 1 AS position"), *typed_fields("col", record_type))
     return typed.withColumns(
         {
             "invoice_date": times.iso_date("invoice_date"),
@@ -80,14 +81,15 @@ def invoices_on(pages: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
-def invoice_records(responses: DataFrame) -> DataFrame:
+def invoice_records(responses: DataFrame, record_type: str = INVOICE_RECORD) -> DataFrame:
     """Every invoice record that was landed, repeats included."""
-    return invoices_on(invoice_pages(responses), "response_id", "fetched_at")
+    return invoices_on(invoice_pages(responses, record_type), "response_id", "fetched_at", record_type=record_type)
 
 
 def invoice_fact(responses: DataFrame, window: Period) -> DataFrame:
     """The records whose ``invoice_date`` is valid and in ``window``, as the mart stores them."""
-    return invoice_records(responses).where(window.covers("invoice_date")).select(*INVOICE_FACT_COLUMNS)
+    records = invoice_records(responses, f"struct<{_FACT_FIELDS}>")
+    return records.where(window.covers("invoice_date")).select(*INVOICE_FACT_COLUMNS)
 
 
 def latest_invoices(records: DataFrame, *columns: str) -> DataFrame:

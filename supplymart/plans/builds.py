@@ -173,7 +173,8 @@ def build_core(inputs: Inputs, mart: Mart, n_buckets: int | None = None) -> Tabl
             measures["with_order"] = "count_if(has_order)"
         elif name in (views.ORDERS, PRICED_TABLE):
             rows = with_month(rows, "order_date", "order_month")
-        mart.table(name).replace(rows, mart.run_id, buckets if name in ORDER_FACTS else None, measures)
+        own_buckets = buckets if name in ORDER_FACTS else None
+        mart.table(name).replace(rows, mart.run_id, own_buckets, measures, rebalance=name != PRICED_TABLE)
         return mart[name]
 
     stored = dict(zip(tables, run_together(mart.spark, write, list(tables))))

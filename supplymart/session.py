@@ -23,7 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A period's orders filter the lines at their scan. By default Spark does so only for 10 MB of order ids.
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "8g",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
     "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**24),
     "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**24),

@@ -91,19 +91,21 @@ class StoredTable:
         run_id: str | None = None,
         buckets: Buckets | None = None,
         measures: Mapping[str, str] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Make ``rows`` the whole table, unless the run named ``run_id`` has done so already.
 
-        ``measures`` are counts, by name and in SQL, to take of the rows as they go into the files.
+        ``measures`` are counts, by name and in SQL, to take of the rows as they go into the files. Rows that come from
+        a table with the same partitions can do without ``rebalance``, and so without a shuffle.
         """
         self.finish_stopped_write()
         if run_id is None or not self.exists() or self._current().get("run_id") != run_id:
-            self._write(rows, buckets, measures or {}, run_id=run_id)
+            self._write(self._by_file(rows, buckets) if rebalance else rows, buckets, measures or {}, run_id=run_id)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Replace the partitions that ``rows`` fall in and empty any other of ``values``, leaving the rest alone."""
         self.finish_stopped_write()
-        self._write(rows, None, {}, cleared=list(map(self._partition_folder, values)))
+        self._write(self._by_file(rows, None), None, {}, cleared=list(map(self._partition_folder, values)))
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows and the changes.
@@ -144,19 +146,20 @@ class StoredTable:
         self._written_here.update(f"{self.path}/{name}" for name in details.get("filled", ()))
         files.delete(self.spark, staged)
 
-    def _save(self, rows: DataFrame, folder: str, buckets: Buckets | None, measures: Mapping[str, str]) -> dict:
-        # Rebalancing gives a small partition or bucket one file, and spreads a large one over many tasks.
-        by_file = [self.partition_by] if self.partition_by else []
+    def _by_file(self, rows: DataFrame, buckets: Buckets | None) -> DataFrame:
+        """Rebalancing gives a small partition or bucket one file, and spreads a large one over many tasks."""
+        keys = [self.partition_by] if self.partition_by else []
         if buckets:
             numbered = rows.withColumn("_bucket", F.pmod(F.hash(buckets.key), F.lit(buckets.count)))
-            rows = numbered.hint("rebalance", *by_file, "_bucket").drop("_bucket")
-        elif by_file:
-            rows = rows.hint("rebalance", *by_file)
+            return numbered.hint("rebalance", *keys, "_bucket").drop("_bucket")
+        return rows.hint("rebalance", *keys) if keys else rows
+
+    def _save(self, rows: DataFrame, folder: str, buckets: Buckets | None, measures: Mapping[str, str]) -> dict:
         observation = Observation()
         if measures:
             # After the last shuffle, a task that has to run again is still counted once.
             rows = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items()))
-        writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*by_file)
+        writer = rows.write.format(self.file_format).options(**self.options).partitionBy(self.partition_by or [])
         if buckets:
             catalog.save_bucketed(self.spark, writer, buckets, folder, self._folder)
         else:
