@@ -139,6 +139,22 @@ _LATENESS = Measure(
     bars={"on more than one delivery in ten|chronically": f"late > {CHRONIC_LATE_SHARE} * deliveries"},
     judged={"route": f"deliveries >= {MIN_ROUTE_DELIVERIES}"},
 )
+_PRICES = Measure(
+    "mrp (?:compared? (?:with|to)|against|versus) (?:the )?(?:lowest )?(?:observed )?competitor prices?"
+    "|(?:competitor )?price position",
+    "price_detail",
+    ("lowest_price_inr", "mrp_inr"),
+    "try_divide(double(100 * (lowest_price_inr - mrp_inr)), mrp_inr)",
+    "the lowest competitor price, Rs %2$,.2f, is %1$+.1f%% against our MRP of Rs %3$,.2f",
+    False,
+    ("product", "city"),
+    always_by=("product", "city"),
+    if_missing="no trusted competitor price can be set against an MRP",
+    phrases={
+        f"top {_COUNT} (?:skus?|products?)(?: by value)?": "value_rank <= {}",
+        **{city: f"city = '{city}'" for city in TRACKED_CITIES},
+    },
+)
 
 # The first measure whose cue occurs in a question is meant.
 MEASURES = (
@@ -247,21 +263,13 @@ MEASURES = (
         always_by=("outlet", "product"),
         phrases={"after (?:its|their) discontinuation(?: dates?)?": None},
     ),
-    Measure(
-        "mrp (?:compared? (?:with|to)|against|versus) (?:the )?(?:lowest )?(?:observed )?competitor prices?"
-        "|(?:competitor )?price (?:gaps?|position)",
-        "price_detail",
-        ("lowest_price_inr", "mrp_inr"),
-        "try_divide(double(100 * (lowest_price_inr - mrp_inr)), mrp_inr)",
-        "the lowest competitor price, Rs %2$,.2f, is %1$+.1f%% against our MRP of Rs %3$,.2f",
-        False,
-        ("product", "city"),
-        always_by=("product", "city"),
-        if_missing="no trusted competitor price can be set against an MRP",
-        phrases={
-            f"top {_COUNT} (?:skus?|products?)(?: by value)?": "value_rank <= {}",
-            **{city: f"city = '{city}'" for city in TRACKED_CITIES},
-        },
+    _PRICES,
+    replace(
+        _PRICES,
+        cue="(?:competitor )?price gaps?",
+        figure=f"abs({_PRICES.figure})",
+        sentence="the lowest competitor price, Rs %2$,.2f, is %1$.1f%% away from our MRP of Rs %3$,.2f",
+        higher_is_worse=True,
     ),
 )
 
@@ -313,6 +321,8 @@ def read_question(question: str, regions: Sequence[Row], as_of: date = AS_OF) ->
         # This figure is a change already, so a word like "drop" only says which end is meant.
         directions, trends = directions | trends - {None}, set()
         periods = periods or [last_complete_week(as_of)]
+        if periods[0].days > 7:
+            words.refuse("the causes of a change are kept only from one week to the next")
     top = {"high", "worst" if measure.higher_is_worse else "best"}
     ends = {end in top for end in (trends - {None} if trends else directions)}
     if words.left:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.concurrency import side_by_side
-from supplymart.functions.numbers import sums
+from supplymart.functions.numbers import sums, total_or_zero
 from supplymart.functions.times import week_start
 from supplymart.operators.levels import union_all
 from supplymart.operators.ranking import rank_all, top_ranked
@@ -97,7 +97,7 @@ def _answer(view: DataFrame, question: str, reading: Reading) -> DataFrame:
         F.concat_ws(": ", F.concat_ws(", ", *names or [F.lit("In all")]), "sentence").alias("answer"),
         "figure",
         F.lit(measure.view).alias("view"),
-        F.to_json(F.struct(*rows.drop("sentence").columns)).alias("numbers"),
+        F.to_json(F.struct(*rows.drop("sentence").columns), {"ignoreNullFields": "false"}).alias("numbers"),
     )
 
 
@@ -105,6 +105,10 @@ def _measured(view: DataFrame, reading: Reading, period: Period | None) -> DataF
     """Each member's totals in a period, its ``figure``, and the ``sentence`` that tells it."""
     measure, keys, rows = reading.measure, _keys(reading), _in_scope(view, reading, period)
     totals = sums(*measure.totals)
+    if reading.baseline and measure.figure in measure.totals:
+        # A member that is absent from one of the two periods has no rate there, but its total is 0.
+        rows = _in_scope(view, reading, Period(reading.baseline.first, reading.period.last))
+        totals = [total_or_zero(F.when(period.covers("day"), F.col(name))).alias(name) for name in measure.totals]
     sentence = F.format_string(measure.sentence, "figure", *(F.col(name).cast("double") for name in measure.totals))
     if reading.aside:
         member = LEVELS[reading.aside]

@@ -69,6 +69,7 @@ def test_the_unit_of_a_fill_rate_is_read():
         ("Freight per case in the West", "only for all regions"),
         ("Price gap in Mumbai and Delhi", "one city"),
         ("Price gap in Pune", "'pune'"),
+        ("Why did fill rate drop last month?", "one week to the next"),
         ("Did OTIF fall?", "one named period"),
         ("Did OTIF fall by week last month?", "one named period"),
         ("Which regions had the smallest drop in OTIF last month?", "largest drops"),
@@ -136,6 +137,11 @@ def test_answers_equal_the_standing_reports(full_mart, small):
         ),
         "Did the fill rate fall by region last quarter?": (moves := figures(jobs.stream_fill_rate_by_region, MOVES)),
         "Which regions had a drop in fill rate last quarter?": [move for move in moves if move < 0],
+        "Which three routes had the largest rise in the number of late deliveries in June?": figures(
+            service.route_lateness_ranking,
+            """SELECT sum(IF(month(order_date) = 6, 1, -1)) FROM deliveries JOIN outlet_orders USING (order_id)
+            WHERE delay_minutes > 120 AND order_date >= '2026-05-01' GROUP BY route_id ORDER BY 1 DESC LIMIT 3""",
+        ),
         "Which shops ordered discontinued products?": figures(
             sales.discontinued_sku_orders, "SELECT order_count FROM {} ORDER BY 1 DESC"
         ),
