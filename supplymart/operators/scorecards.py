@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import money_total_or_zero, percent, ratio, sums, total_or_zero
 from supplymart.operators.levels import union_all
-from supplymart.operators.orders import eaches_by_order, is_standing, orders_of_live_outlets, reportable_orders
+from supplymart.operators.orders import (
+    eaches_by_order,
+    is_standing,
+    live_outlets,
+    orders_of_live_outlets,
+    reportable_orders,
+)
 from supplymart.operators.timeliness import is_chronically_late, is_otif, outcomes_by_order, route_lateness
 from supplymart.periods import fiscal_columns
 
@@ -28,8 +34,8 @@ def network_totals(
 ) -> DataFrame:
     """One row with both sides of each of ``NETWORK_RATIOS``.
 
-    Lines, deliveries and orders meet in a single aggregation by order, so the lines are read once and never joined
-    to another fact.
+    Lines, deliveries and orders meet in a single aggregation by order, so the lines are read once and bucketed
+    facts are not shuffled. Only the totals of each outlet then meet the outlets.
     """
     chilled = products.where("is_chilled = 1").selectExpr("product_id", "true AS is_chilled")
     cargo = lines.join(chilled, "product_id", "left").select(
@@ -41,25 +47,32 @@ def network_totals(
         F.count_if(is_otif()).alias("otif"),
         F.sum("temperature_excursion_flag").alias("flags"),
     )
-    known = regions.selectExpr("region_id", "true AS in_region")
-    placed = orders_of_live_outlets(orders, outlets).join(known, "region_id", "left")
-    facts = union_all([cargo, trips, placed.select("order_id", "in_region", is_standing().alias("is_counted"))])
+    facts = union_all([cargo, trips, orders.select("order_id", "outlet_id", is_standing().alias("is_counted"))])
     per_order = facts.where("order_id IS NOT NULL").groupBy("order_id").agg(
         *sums("ordered_eaches", "delivered_eaches", "trips", "records", "otif", "flags"),
-        *(F.bool_or(name).alias(name) for name in ("is_chilled", "in_region", "is_counted")),
+        *(F.max(name).alias(name) for name in ("is_chilled", "outlet_id", "is_counted")),
+    )
+    per_outlet = per_order.groupBy("outlet_id").agg(
+        *sums("otif", "trips"),
+        F.expr("sum(IF(is_counted, delivered_eaches, NULL)) AS delivered"),
+        F.expr("sum(IF(is_counted, ordered_eaches, NULL)) AS ordered"),
+        F.expr("sum(IF(is_chilled, flags, NULL)) AS excursions"),
+        F.expr("sum(IF(is_chilled, records, NULL)) AS chilled_deliveries"),
     )
-    by_order = per_order.selectExpr(
+    known = regions.selectExpr("region_id", "true AS in_region")
+    live = live_outlets(outlets).selectExpr("outlet_id", "region_id", "true AS is_live")
+    by_outlet = per_outlet.join(live.join(known, "region_id", "left"), "outlet_id", "left").selectExpr(
         "IF(in_region, otif, NULL) AS otif_count",
         "IF(in_region, trips, NULL) AS deliveries",
-        "IF(is_counted, delivered_eaches, NULL) AS delivered_eaches",
-        "IF(is_counted, ordered_eaches, NULL) AS ordered_eaches",
-        "IF(is_chilled, flags, NULL) AS excursions",
-        "IF(is_chilled, records, NULL) AS chilled_deliveries",
+        "IF(is_live, delivered, NULL) AS delivered_eaches",
+        "IF(is_live, ordered, NULL) AS ordered_eaches",
+        "excursions",
+        "chilled_deliveries",
     )
     by_route = route_lateness(deliveries).select(
         is_chronically_late().cast("int").alias("late_routes"), F.lit(1).alias("routes")
     )
-    return union_all([by_order, by_route]).agg(*sums(*by_order.columns, *by_route.columns))
+    return union_all([by_outlet, by_route]).agg(*sums(*by_outlet.columns, *by_route.columns))
 
 
 def network_kpis(totals: DataFrame) -> DataFrame:

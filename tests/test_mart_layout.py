@@ -28,7 +28,7 @@ from tests.support import (
 )
 
 FACTS = ("outlet_orders", "order_lines", "deliveries", "returns_credit_notes")
-# The catalogue and the regions can be broadcast at any scale, and nothing else.
+# As on a cluster, the catalogue is small enough to be broadcast and the facts are not.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "16k", "spark.sql.maxMetadataStringLength": "1000"}
 JUNE_ROWS = "SELECT count(*) FROM {} JOIN outlet_orders USING (order_id) WHERE order_date >= '2026-06-01'"
 
