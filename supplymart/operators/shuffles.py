@@ -14,7 +14,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 MAX_BROADCAST_BYTES = 64 << 20
 # What a row costs in a hash table beside its fields.
-_BYTES_PER_ENTRY = 32
+_BYTES_PER_ENTRY = 80
 # Column metadata of a key by which its stored table is bucketed, and of which no value was found to be hot.
 EVEN_BUCKETS = {"even_buckets": True}
 

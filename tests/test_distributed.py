@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplymart.operators import graphs, ranking
-from supplymart.operators.shuffles import lookup
+from supplymart.operators.shuffles import broadcast_if_few, lookup
 from supplymart.plans import cleaned, crawl, service
 from tests.support import assert_rows, final_plan, frame, settings, tuples
 
@@ -99,6 +99,16 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_cannot(spark, hot_key):
         assert "skew=true" in final_plan(lookup(facts, per_key, "k", "left").agg(F.max("v"), F.max("count")))
 
 
+def test_a_broadcast_is_bounded_in_bytes_and_can_be_turned_off(spark):
+    ids = spark.range(100)
+    assert broadcast_if_few(ids, 10_000) is not ids
+    for payload in ("repeat('x', 100)", "array_repeat(id, 100)"):
+        wide = ids.selectExpr("id", f"{payload} AS payload")
+        assert broadcast_if_few(wide, 10_000) is wide
+    with settings(spark, AS_IF_LARGE):
+        assert broadcast_if_few(ids) is ids
+
+
 def test_a_period_reaches_the_scan_and_unused_columns_do_not(spark, tiny):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(service.worst_outlets_last_month(spark, tiny))
