@@ -31,7 +31,10 @@ def words_of(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LETTE
 
 
 def count_words(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
-    """Each ``word`` of at least ``min_length`` code points that occurs ``min_count`` times or more, with that ``n``."""
+    """Each ``word`` of at least ``min_length`` code points that occurs ``min_count`` times or more, with that ``n``.
+
+    Tasks count their own words first, so a very common one weighs on none. Null words and other columns are ignored.
+    """
     counted = occurrences.groupBy("word").agg(F.count("*").alias("n"))
     return counted.where(F.when(F.col("n") >= min_count, F.length("word")) >= min_length)
 
