@@ -7,7 +7,7 @@ every sequence that is long enough, so nothing is padded.
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import count, product
 
 import numpy as np
@@ -17,6 +17,8 @@ from supplymart.llm import arrays
 # A token's label depends on the features of the tokens at these distances.
 OFFSETS = (-2, -1, 0, 1, 2)
 EDGE_FEATURES = ("edge",)
+# Longer sequences are decoded in pieces of this many tokens, side by side.
+PIECE_TOKENS = 512
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,7 @@ class Sequences:
     @cached_property
     def steps(self) -> list[np.ndarray]:
         """For each position, its tokens in all sequences, longest sequence first."""
-        lengths = np.diff(self.bounds)
-        starts = self.bounds[:-1][np.argsort(-lengths, kind="stable")]
-        still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        return [starts[:running] + position for position, running in enumerate(still_running.tolist())]
+        return _steps(self.bounds[:-1], self.bounds[1:])[1]
 
 
 @dataclass(frozen=True)
@@ -109,19 +108,33 @@ class ChainField:
         return scores
 
     def decode(self, sequences: Sequences) -> np.ndarray:
-        """The likeliest labels by the Viterbi algorithm. A tie goes to the lower label."""
-        best, steps, moves = self.emissions(sequences), sequences.steps, self.transitions.astype(np.float32)
-        reached = moves[-1][:, None]
-        for tokens in steps:
-            scores = np.ascontiguousarray(best[tokens].T + reached[:, : len(tokens)])
-            best[tokens] = scores.T
-            reached = (scores[:, None, :] + moves[:-1, :, None]).max(axis=0)
-        labels, following = np.zeros(len(best), np.int64), np.zeros(0, np.int64)
-        for tokens in reversed(steps):
-            scores = best[tokens]
-            scores[: len(following)] += moves[:-1].T[following]
-            labels[tokens] = following = scores.argmax(axis=1)
-        return labels
+        """The likeliest labels by the Viterbi algorithm. A tie goes to the lower label.
+
+        A long sequence is cut into pieces, each of which starts from a guess at what its neighbour hands over. A piece
+        is done again until its guess was right, so the labels are those of the uncut sequence. Best paths forget their
+        start within a few tokens, so twice is nearly always enough (Maleki, Musuvathi and Mytkowicz, 2014).
+        """
+        emitted, moves = self._whole_scores(sequences)
+        bounds = np.unique(sequences.bounds)
+        long = np.flatnonzero(np.diff(bounds) > PIECE_TOKENS)
+        cuts = np.unique(np.concatenate([bounds, *(np.arange(*bounds[it : it + 2], PIECE_TOKENS) for it in long)]))
+        continuing = np.flatnonzero(~np.isin(cuts, bounds))
+        return _trace_back(_best_scores(emitted, moves, cuts, continuing), moves, cuts, continuing)
+
+    def _whole_scores(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
+        """Emissions and transitions in fixed point, so that sums are exact however long a sequence is.
+
+        A label that trails its token's best by more than two transitions can make up for is never chosen. Stopping
+        there bounds every score, and the unit is the finest in which a piece's sum fits 32 bits.
+        """
+        moves = self.transitions - self.transitions.max()
+        hopeless = 2 * float(moves.min()) - 1
+        units = 2**30 // (PIECE_TOKENS + 1) / -hopeless
+        emitted = self.emissions(sequences)
+        emitted -= reduce(np.maximum, emitted.T)[:, None]
+        np.maximum(emitted, hopeless, out=emitted)
+        emitted *= units
+        return emitted.astype(np.int32), (moves * units).astype(np.int32)
 
     def _features_of(self, sequences: Sequences) -> np.ndarray:
         """Two parallel rows: kinds, and the numbers of their known features."""
@@ -134,6 +147,47 @@ class ChainField:
         return np.array(pairs).T
 
 
+def _steps(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The order of some runs of tokens from the longest down, and for each position its tokens in that order."""
+    lengths = ends - starts
+    order = np.argsort(-lengths, kind="stable")
+    firsts, still_running = starts[order], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    return order, [firsts[:running] + position for position, running in enumerate(still_running.tolist())]
+
+
+def _best_scores(emitted: np.ndarray, moves: np.ndarray, cuts: np.ndarray, continuing: np.ndarray) -> np.ndarray:
+    """For each token and label, the score of the best path that ends there, less some constant for each piece."""
+    best, pending = np.empty_like(emitted), np.arange(len(cuts) - 1)
+    entering = np.tile(moves[-1], (len(pending), 1))
+    while len(pending):
+        order, steps = _steps(cuts[pending], cuts[pending + 1])
+        reached = entering[pending[order]].T
+        for tokens in steps:
+            scores = np.ascontiguousarray(emitted[tokens].T + reached[:, : len(tokens)])
+            best[tokens] = scores.T
+            reached = (scores[:, None, :] + moves[:-1, :, None]).max(axis=0)
+        handed = (best[cuts[continuing] - 1, :, None] + moves[:-1]).max(axis=1)
+        handed -= handed.max(axis=1, keepdims=True)
+        pending = continuing[(entering[continuing] != handed).any(axis=1)]
+        entering[continuing] = handed
+    return best
+
+
+def _trace_back(best: np.ndarray, moves: np.ndarray, cuts: np.ndarray, continuing: np.ndarray) -> np.ndarray:
+    labels, pending = np.zeros(len(best), np.int64), np.arange(len(cuts) - 1)
+    leaving, into = np.zeros((len(pending), best.shape[1]), np.int32), moves[:-1].T
+    while len(pending):
+        order, steps = _steps(cuts[pending], cuts[pending + 1])
+        onward = leaving[pending[order]]
+        for tokens in reversed(steps):
+            labels[tokens] = chosen = (best[tokens] + onward[: len(tokens)]).argmax(axis=1)
+            onward[: len(tokens)] = into[chosen]
+        handed = into[labels[cuts[continuing]]]
+        pending = continuing[(leaving[continuing - 1] != handed).any(axis=1)] - 1
+        leaving[continuing - 1] = handed
+    return labels
+
+
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, passes: int) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a strictly convex ``loss`` that also gives its gradient."""
     (value, gradient), history = loss(point), deque(maxlen=30)

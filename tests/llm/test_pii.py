@@ -86,6 +86,39 @@ def test_viterbi_and_the_gradients_equal_enumeration():
             values[cell] -= 1e-3
 
 
+def plain_viterbi(emitted, transitions):
+    scores, came_from = transitions[-1] + emitted[0], []
+    for token in emitted[1:]:
+        reached = scores[:, None] + transitions[:-1]
+        came_from.append(reached.argmax(axis=0))
+        scores = reached.max(axis=0) + token
+    labels = [scores.argmax()]
+    for pointers in reversed(came_from):
+        labels.append(pointers[labels[-1]])
+    return labels[::-1]
+
+
+@pytest.mark.parametrize("stickiness", [0, 6, 200])
+def test_sequences_that_are_decoded_in_pieces_get_the_labels_of_the_whole(monkeypatch, stickiness):
+    monkeypatch.setattr(crf, "PIECE_TOKENS", 8)
+    chance, bounds = np.random.default_rng(2), np.cumsum([0, 7, 8, 0, 9, 16, 1, 300])
+    sequences = crf.Sequences([[str(kind)] for kind in range(50)], chance.integers(0, 50, bounds[-1]), bounds)
+    # Labels that are costly to leave make a token's label depend on tokens many pieces away.
+    transitions = chance.normal(size=(5, 4)) + stickiness * np.eye(5, 4)
+    field = crf.ChainField({str(kind): kind for kind in range(50)}, chance.normal(size=(5, 50, 4)), transitions)
+    wholes = filter(len, np.split(field.emissions(sequences), bounds[1:-1]))
+    assert field.decode(sequences).tolist() == [label for it in wholes for label in plain_viterbi(it, transitions)]
+
+
+def test_a_slight_preference_at_the_end_of_a_very_long_line_still_counts():
+    weights = np.zeros((5, 2, 2))
+    weights[crf.OFFSETS.index(0)] = [[30, 0], [30, 30.01]]
+    field = crf.ChainField({"plain": 0, "doubtful": 1}, weights, np.zeros((3, 2)))
+    codes = np.append(np.zeros(300_000, np.int64), 1)
+    labels = field.decode(crf.Sequences([["plain"], ["doubtful"]], codes, np.array([0, len(codes)])))
+    assert np.array_equal(labels, codes)
+
+
 def test_held_out_examples(tagger):
     examples = pii_examples.make_examples(1_500, seed=1)
     found = set(tagger.tag(pa.array([text for text, _ in examples])))
