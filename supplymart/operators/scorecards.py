@@ -1,9 +1,13 @@
 """Summaries that put service, cold-chain and money figures side by side."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.functions.numbers import money_total_or_zero, percent, ratio, sums, total_or_zero
+from supplymart.operators.fill_rate import PRINTED_IDENTITY, eaches_rate
 from supplymart.operators.levels import union_all
 from supplymart.operators.orders import (
     eaches_by_order,
@@ -13,7 +17,7 @@ from supplymart.operators.orders import (
     reportable_orders,
 )
 from supplymart.operators.timeliness import is_chronically_late, is_otif, outcomes_by_order, route_lateness
-from supplymart.periods import fiscal_columns
+from supplymart.periods import Period, fiscal_columns
 
 # Each network figure, and the two totals that it divides.
 NETWORK_RATIOS = {
@@ -22,6 +26,14 @@ NETWORK_RATIOS = {
     "excursions_per_100_chilled": ("excursions", "chilled_deliveries"),
     "pct_routes_late": ("late_routes", "routes"),
 }
+_NETWORK_TOTALS = tuple(total for sides in NETWORK_RATIOS.values() for total in sides)
+
+
+class Page(NamedTuple):
+    """The order dates that a front page covers, with None for all rows, and how many outlets it lists."""
+
+    period: Period | None
+    n_outlets: int
 
 
 def network_totals(
@@ -37,42 +49,41 @@ def network_totals(
     Lines, deliveries and orders meet in a single aggregation by order, so the lines are read once and bucketed
     facts are not shuffled. Only the totals of each outlet then meet the outlets.
     """
-    chilled = products.where("is_chilled = 1").selectExpr("product_id", "true AS is_chilled")
-    cargo = lines.join(chilled, "product_id", "left").select(
-        "order_id", "ordered_eaches", "delivered_eaches", "is_chilled"
-    )
-    trips = deliveries.groupBy("delivery_id", "order_id").agg(
-        F.lit(1).alias("trips"),
-        F.count("*").alias("records"),
-        F.count_if(is_otif()).alias("otif"),
-        F.sum("temperature_excursion_flag").alias("flags"),
-    )
-    facts = union_all([cargo, trips, orders.select("order_id", "outlet_id", is_standing().alias("is_counted"))])
-    per_order = facts.where("order_id IS NOT NULL").groupBy("order_id").agg(
-        *sums("ordered_eaches", "delivered_eaches", "trips", "records", "otif", "flags"),
-        *(F.max(name).alias(name) for name in ("is_chilled", "outlet_id", "is_counted")),
-    )
-    per_outlet = per_order.groupBy("outlet_id").agg(
-        *sums("otif", "trips"),
-        F.expr("sum(IF(is_counted, delivered_eaches, NULL)) AS delivered"),
-        F.expr("sum(IF(is_counted, ordered_eaches, NULL)) AS ordered"),
-        F.expr("sum(IF(is_chilled, flags, NULL)) AS excursions"),
-        F.expr("sum(IF(is_chilled, records, NULL)) AS chilled_deliveries"),
-    )
-    known = regions.selectExpr("region_id", "true AS in_region")
-    live = live_outlets(outlets).selectExpr("outlet_id", "region_id", "true AS is_live")
-    by_outlet = per_outlet.join(live.join(known, "region_id", "left"), "outlet_id", "left").selectExpr(
-        "IF(in_region, otif, NULL) AS otif_count",
-        "IF(in_region, trips, NULL) AS deliveries",
-        "IF(is_live, delivered, NULL) AS delivered_eaches",
-        "IF(is_live, ordered, NULL) AS ordered_eaches",
-        "excursions",
-        "chilled_deliveries",
-    )
-    by_route = route_lateness(deliveries).select(
-        is_chronically_late().cast("int").alias("late_routes"), F.lit(1).alias("routes")
-    )
-    return union_all([by_outlet, by_route]).agg(*sums(*by_outlet.columns, *by_route.columns))
+    by_outlet = _outlet_totals(_order_totals(lines, orders, deliveries, products), outlets, regions)
+    return union_all([by_outlet, _route_totals(deliveries)]).agg(*sums(*_NETWORK_TOTALS))
+
+
+def network_and_worst_outlets(
+    lines: DataFrame,
+    orders: DataFrame,
+    outlets: DataFrame,
+    deliveries: DataFrame,
+    regions: DataFrame,
+    products: DataFrame,
+    pages: Mapping[str, Page],
+) -> DataFrame:
+    """For each page, named in ``period``: ``network_totals`` at ``rank`` 0, then the totals of its worst outlets.
+
+    Outlets are grouped and ordered as in ``fill_rate.worst_outlets``, and deliveries carry ``ordered_on``. The lines
+    are read once for all pages: only an order's totals are repeated for each period that holds it.
+    """
+    per_order = _on_each_page(_order_totals(lines, orders, deliveries, products), "order_date", pages)
+    # An outlet's totals count once for the network, which has no ``outlet``, and once for itself.
+    owners = F.explode(F.array(F.lit(None), F.struct(*PRINTED_IDENTITY)))
+    parts = [
+        _outlet_totals(per_order, outlets, regions, "period").withColumn("outlet", owners),
+        _route_totals(_on_each_page(deliveries, "ordered_on", pages), "period"),
+        lines.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(pages))).alias("period")),
+    ]
+    totals = union_all(parts).groupBy("period", "outlet").agg(*sums(*_NETWORK_TOTALS))
+    rated = totals.where("outlet IS NULL OR ordered_eaches > 0").select("*", eaches_rate())
+    network_first = Window.partitionBy("period").orderBy(F.isnotnull("outlet"), "fill_rate_eaches", "outlet")
+    # Given a constant limit, each task passes on only its own first rows of a page.
+    longest = 1 + max(page.n_outlets for page in pages.values())
+    leading = rated.withColumn("place", F.row_number().over(network_first)).where(F.col("place") <= longest)
+    wanted = F.coalesce(*(F.when(F.col("period") == name, page.n_outlets) for name, page in pages.items()))
+    ranked = leading.selectExpr("period", "place - 1 AS rank", "outlet.*", *_NETWORK_TOTALS)
+    return ranked.where(F.col("rank") <= wanted)
 
 
 def network_kpis(totals: DataFrame) -> DataFrame:
@@ -129,3 +140,55 @@ def daily_operations(
             money_total_or_zero("credit").alias("credit_value_inr"),
         )
     )
+
+
+def _order_totals(lines: DataFrame, orders: DataFrame, deliveries: DataFrame, products: DataFrame) -> DataFrame:
+    chilled = products.where("is_chilled = 1").selectExpr("product_id", "true AS is_chilled")
+    cargo = lines.join(chilled, "product_id", "left").select(
+        "order_id", "ordered_eaches", "delivered_eaches", "is_chilled"
+    )
+    trips = deliveries.groupBy("delivery_id", "order_id").agg(
+        F.lit(1).alias("trips"),
+        F.count("*").alias("records"),
+        F.count_if(is_otif()).alias("otif"),
+        F.sum("temperature_excursion_flag").alias("flags"),
+    )
+    headers = orders.select("order_id", "outlet_id", "order_date", is_standing().alias("is_counted"))
+    return union_all([cargo, trips, headers]).where("order_id IS NOT NULL").groupBy("order_id").agg(
+        *sums("ordered_eaches", "delivered_eaches", "trips", "records", "otif", "flags"),
+        *(F.max(name).alias(name) for name in ("is_chilled", "outlet_id", "order_date", "is_counted")),
+    )
+
+
+def _outlet_totals(per_order: DataFrame, outlets: DataFrame, regions: DataFrame, *also_by: str) -> DataFrame:
+    per_outlet = per_order.groupBy("outlet_id", *also_by).agg(
+        *sums("otif", "trips"),
+        F.expr("sum(IF(is_counted, delivered_eaches, NULL)) AS delivered"),
+        F.expr("sum(IF(is_counted, ordered_eaches, NULL)) AS ordered"),
+        F.expr("sum(IF(is_chilled, flags, NULL)) AS excursions"),
+        F.expr("sum(IF(is_chilled, records, NULL)) AS chilled_deliveries"),
+    )
+    known = regions.selectExpr("region_id", "true AS in_region")
+    live = live_outlets(outlets).selectExpr(
+        "outlet_id", "outlet_code", "outlet_name", "city_clean AS city", "region_id", "true AS is_live"
+    )
+    return per_outlet.join(live.join(known, "region_id", "left"), "outlet_id", "left").selectExpr(
+        *also_by,
+        *PRINTED_IDENTITY,
+        "IF(in_region, otif, NULL) AS otif_count",
+        "IF(in_region, trips, NULL) AS deliveries",
+        "IF(is_live, delivered, NULL) AS delivered_eaches",
+        "IF(is_live, ordered, NULL) AS ordered_eaches",
+        "excursions",
+        "chilled_deliveries",
+    )
+
+
+def _route_totals(deliveries: DataFrame, *also_by: str) -> DataFrame:
+    routes = route_lateness(deliveries, also_by=also_by)
+    return routes.select(*also_by, is_chronically_late().cast("int").alias("late_routes"), F.lit(1).alias("routes"))
+
+
+def _on_each_page(rows: DataFrame, day: str, pages: Mapping[str, Page]) -> DataFrame:
+    names = (F.when(page.period.covers(day), name) if page.period else F.lit(name) for name, page in pages.items())
+    return rows.withColumn("period", F.explode(F.array(*names))).where("period IS NOT NULL")

@@ -4,6 +4,8 @@
 the divisor.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,10 +105,12 @@ def outcomes_by_order(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def route_lateness(deliveries: DataFrame, min_deliveries: int = MIN_ROUTE_DELIVERIES) -> DataFrame:
+def route_lateness(
+    deliveries: DataFrame, min_deliveries: int = MIN_ROUTE_DELIVERIES, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Per route, the fraction of delivery rows that came more than two hours late."""
     return (
-        deliveries.groupBy("route_id")
+        deliveries.groupBy("route_id", *also_by)
         .agg(F.count("*").alias("total_deliveries"), F.count_if(is_late()).alias("late_over_2hr_count"))
         .where(F.col("total_deliveries") >= min_deliveries)
         .selectExpr("*", "late_over_2hr_count / total_deliveries AS pct_late_over_2hr")

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.concurrency import side_by_side
-from supplymart.operators import fill_rate, returns, scorecards, timeliness
+from supplymart.operators import returns, scorecards, timeliness
 from supplymart.operators.levels import union_all
 from supplymart.operators.presentation import Quotient, as_cells, format_report
 from supplymart.operators.ranking import rank_short_list
+from supplymart.operators.scorecards import Page
 from supplymart.periods import AS_OF, Period, last_complete_month, last_complete_quarter
 from supplymart.plans import builds, views
 from supplymart.plans.inputs import Inputs
@@ -32,8 +33,9 @@ OUTLET_LABELS = {
     "outlet_name": "Outlet",
     "city": "City",
     "fill_rate_pct": "Fill Rate %",
-    "total_ordered_eaches": "Ordered (eaches)",
+    "ordered_eaches": "Ordered (eaches)",
 }
+FRONT_PAGE_TABLES = (views.LINES, views.ORDERS, "dim_outlets", views.DELIVERIES, "regions", "products")
 WORST_ROUTES = 20
 # The views give these as doubles. They are worked out again from whole numbers, so that a half rounds exactly.
 EXACT_FIGURES = {
@@ -68,11 +70,11 @@ def front_page_report(
     if not mart_dir:
         builds.build_core(Inputs(spark, data_dir), mart)
     pages = {
-        "last_month": (last_complete_month(as_of), 5),
-        "quarter": (last_complete_quarter(as_of), 10),
-        "all": (None, 50),
+        "last_month": Page(last_complete_month(as_of), 5),
+        "quarter": Page(last_complete_quarter(as_of), 10),
+        "all": Page(None, 50),
     }
-    return union_all(front_page(mart, *page).select(F.lit(name).alias("period"), "*") for name, page in pages.items())
+    return front_pages(mart, pages)
 
 
 def mart_report_pack(spark: SparkSession, data_dir: str, mart_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -93,24 +95,28 @@ def front_page(mart: Mart, period: Period | None, n_outlets: int) -> DataFrame:
 
     A period keeps the orders dated in it, with their lines and deliveries; None keeps every row.
     """
-    tables = views.in_period(mart.read(views.CORE_TABLES), period)
-    lines, orders, outlets = (tables[name] for name in (views.LINES, views.ORDERS, "dim_outlets"))
-    totals = scorecards.network_totals(
-        lines, orders, outlets, tables[views.DELIVERIES], tables["regions"], tables["products"]
-    )
+    return front_pages(mart, {"page": Page(period, n_outlets)}).drop("period")
+
+
+def front_pages(mart: Mart, pages: Mapping[str, Page]) -> DataFrame:
+    """``front_page`` for each named ``period``, from one pass over the months that they span."""
+    periods = [page.period for page in pages.values()]
+    span = None if None in periods else Period(min(it.first for it in periods), max(it.last for it in periods))
+    mart.require(views.CORE_TABLES)
+    tables = views.in_period(mart.read(FRONT_PAGE_TABLES), span)
+    totals = scorecards.network_and_worst_outlets(*(tables[name] for name in FRONT_PAGE_TABLES), pages)
     exact = {
         name: Quotient(f"100 * {part}", whole, NETWORK_FIGURES[name][1])
         for name, (part, whole) in scorecards.NETWORK_RATIOS.items()
     }
-    network = format_report(totals, exact=exact).withColumn("rank", F.lit(0))
-    worst = fill_rate.worst_outlets(lines, orders, outlets, n_outlets)
-    worst = worst.withColumn("fill_rate_pct", _fixed("fill_rate_pct", 1))
     figures = {
         label: F.concat(_fixed(name, decimals), F.lit(unit))
         for name, (label, decimals, unit) in NETWORK_FIGURES.items()
     }
     fields = {label: F.col(name).cast("string") for name, label in OUTLET_LABELS.items()}
-    return _labelled(network, figures).union(_labelled(worst, fields))
+    rounded = format_report(totals, exact=exact).withColumn("fill_rate_pct", _fixed("fill_rate_eaches", 1))
+    texts = F.when(F.col("rank") == 0, _labelled(figures)).otherwise(_labelled(fields))
+    return rounded.select("period", "rank", F.inline(texts))
 
 
 def report_pack(mart: Mart) -> DataFrame:
@@ -154,6 +160,5 @@ def _fixed(rounded: str, decimals: int) -> Column:
     return F.col(rounded).cast(f"decimal(28,{decimals})").cast("string")
 
 
-def _labelled(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
-    pairs = (F.struct(F.lit(label).alias("label"), text.alias("shown")) for label, text in texts.items())
-    return rows.select("rank", F.inline(F.array(*pairs)))
+def _labelled(texts: Mapping[str, Column]) -> Column:
+    return F.array(*(F.struct(F.lit(label).alias("label"), text.alias("shown")) for label, text in texts.items()))

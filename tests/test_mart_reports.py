@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 
 from supplymart import crosscheck
-from supplymart.periods import last_complete_month
+from supplymart.operators.scorecards import Page
+from supplymart.periods import Period, last_complete_month
 from supplymart.plans import builds, cold_chain, competitors, freight, mart_reports, sales, service, views
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import OPERATIONAL_TABLES, SourceError
@@ -106,6 +107,17 @@ def test_front_page_labels_and_halves_worked_by_hand(spark, tmp_path):
     assert_rows(service.overview_kpis(spark, str(tmp_path)), [(3 / 16, 1401 / 2000, 6.25, 100.0)])
 
 
+def test_pages_that_are_served_together_equal_those_served_alone(full_mart):
+    pages = {
+        "mid-month": Page(Period(date(2025, 2, 10), date(2025, 3, 9)), 3),
+        "figures only": Page(last_complete_month(), 0),
+        "no orders": Page(Period(date(2020, 1, 1), date(2020, 1, 31)), 5),
+    }
+    alone = [(name, *row) for name, page in pages.items() for row in tuples(mart_reports.front_page(full_mart, *page))]
+    assert len(alone) == 3 * 4 + 3 * 5
+    assert_rows(mart_reports.front_pages(full_mart, pages), alone)
+
+
 def test_a_months_page_reads_only_that_months_lines(full_mart):
     with settings(full_mart.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(mart_reports.front_page(full_mart, last_complete_month(), 5))
