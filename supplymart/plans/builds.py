@@ -51,6 +51,17 @@ LISTINGS_TABLE = "raw_competitor_listings"
 BENCHMARK_CITY = "mumbai"
 TOP_PRODUCTS = 20
 TOP_PRODUCTS_TABLE = f"top{TOP_PRODUCTS}_skus_price_position_{BENCHMARK_CITY}"
+MATCHES_TABLE = "competitor_listings_matched_all"
+GAPS_TABLE = "competitor_price_gap"
+# What is counted of each price table as it is written.
+PRICE_MEASURES = {
+    MATCHES_TABLE: {"listings": "count(*)"},
+    GAPS_TABLE: {"matched_listings": "count(*)", "mrp_mismatches": "count_if(mrp_mismatch_flag)"},
+    TOP_PRODUCTS_TABLE: {
+        "top_products": "count(*)",
+        "unpriced_top_products": f"count_if(lowest_observed_price_{BENCHMARK_CITY}_inr IS NULL)",
+    },
+}
 
 
 class RefreshFailed(RuntimeError):
@@ -230,18 +241,26 @@ def build_listings(inputs: Inputs, mart: Mart) -> Tables:
 
 def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame, mart: Mart) -> Tables:
     """Store every listing's match, the price gaps and the best sellers' position, and log how matching went."""
-    matched = mart.store("competitor_listings_matched_all", matching.match_listings(listings, products))
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return mart.store(name, rows, PRICE_MEASURES[name])
+
+    matched = write(MATCHES_TABLE, matching.match_listings(listings, products))
     gaps = price_gaps.price_gaps(matched, products)
     position = price_gaps.position_of_top_products(gaps, lines, products, BENCHMARK_CITY, TOP_PRODUCTS)
-    stored, _ = side_by_side(
+    stored_gaps, stored_position, _ = side_by_side(
         mart.spark,
-        lambda: mart.store_all({"competitor_price_gap": gaps, TOP_PRODUCTS_TABLE: position}),
-        lambda: _log_match_outcomes(matched, products),
+        lambda: write(GAPS_TABLE, gaps),
+        lambda: write(TOP_PRODUCTS_TABLE, position),
+        lambda: _log_unmatched(matched),
     )
-    audit = price_gaps.position_audit(*stored.values(), BENCHMARK_CITY).first()
-    level = logging.INFO if audit.passed else logging.WARNING
-    log.log(level, "Price position in %s: %s", BENCHMARK_CITY, audit.asDict())
-    return {"competitor_listings_matched_all": matched, **stored}
+    _log_price_figures(recorded_price_figures(mart))
+    return {MATCHES_TABLE: matched, GAPS_TABLE: stored_gaps, TOP_PRODUCTS_TABLE: stored_position}
+
+
+def recorded_price_figures(mart: Mart) -> dict[str, int]:
+    """The ``PRICE_MEASURES`` that were taken while the price tables were written. No table is read."""
+    return {name: count for table in PRICE_MEASURES for name, count in mart.table(table).figures().items()}
 
 
 def _store_carriers(responses: DataFrame, mart: Mart) -> Tables:
@@ -258,13 +277,18 @@ def _log_parse_failures(listings: DataFrame) -> None:
         log.warning("%s: of %d, %d have no price and %d no title", group, row.listings, row.no_price, row.no_title)
 
 
-def _log_match_outcomes(matched: DataFrame, products: DataFrame) -> None:
-    outcomes = price_gaps.match_rate_by_reason(price_gaps.with_mrp_check(matched, products))
-    for row in outcomes.where("match_reason = 'all' OR matched = 0").collect():
-        if row.match_reason == "all":
-            log.info("Matched %d of %d listings (%.1f%%)", row.matched, row.listings, row.match_rate_pct or 0)
-        else:
-            log.info("%d listings are unmatched: %s", row.listings, row.match_reason)
+def _log_unmatched(matched: DataFrame) -> None:
+    for reason, listings in matched.where("matched_product_id IS NULL").groupBy("match_reason").count().collect():
+        log.info("%d listings are unmatched: %s", listings, reason)
+
+
+def _log_price_figures(figures: dict[str, int]) -> None:
+    matched, listings = figures["matched_listings"], figures["listings"]
+    log.info("Matched %d of %d listings (%.1f%%)", matched, listings, 100 * matched / max(listings, 1))
+    level = logging.WARNING if figures["mrp_mismatches"] else logging.INFO
+    log.log(level, "%(mrp_mismatches)d of %(matched_listings)d matches fail the retail-price check", figures)
+    unpriced, top = figures["unpriced_top_products"], figures["top_products"]
+    log.info("%d of the %d best sellers have no trusted price in %s", unpriced, top, BENCHMARK_CITY)
 
 
 def _publish_billed_freight(tables: Tables) -> DataFrame:

@@ -75,9 +75,9 @@ class Mart:
             raise SourceError(f"There is no mart in {self.path}")
         return self.read([name for name in names if name in self])
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one table and return what was stored."""
-        self.table(name).replace(rows, self.run_id)
+    def store(self, name: str, rows: DataFrame, measures: Mapping[str, str] | None = None) -> DataFrame:
+        """Replace one table and return what was stored. ``measures`` become the table's ``figures``."""
+        self.table(name).replace(rows, self.run_id, measures=measures)
         return self[name]
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> Tables:
