@@ -4,11 +4,15 @@ Every result but the prices has a ``day``, the levels that apply to it, and tota
 everything, they give the same figures as the standing reports.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplymart.functions.numbers import sums
 from supplymart.operators.cold_chain import tag_chilled_deliveries
 from supplymart.operators.fill_rate import weekly_change_by_category
+from supplymart.operators.levels import union_all
 from supplymart.operators.orders import (
     eaches_and_cases_by_order,
     first_delivery_by_order,
@@ -28,9 +32,9 @@ def fill_detail(
     lines: DataFrame, orders: DataFrame, outlets: DataFrame, regions: DataFrame, deliveries: DataFrame
 ) -> DataFrame:
     """Ordered and delivered eaches and cases per reportable order, under its first delivery's warehouse and route."""
-    placed = _placed(standing_orders(orders), live_outlets(outlets), regions, "inner")
     shipped = first_delivery_by_order(deliveries).drop("had_excursion")
-    return placed.join(eaches_and_cases_by_order(lines), "order_id").join(shipped, "order_id", "left")
+    per_order = eaches_and_cases_by_order(lines).join(shipped, "order_id", "left")
+    return _placed(per_order, standing_orders(orders), live_outlets(outlets), regions, "inner")
 
 
 def otif_detail(deliveries: DataFrame, orders: DataFrame, outlets: DataFrame, regions: DataFrame) -> DataFrame:
@@ -40,14 +44,13 @@ def otif_detail(deliveries: DataFrame, orders: DataFrame, outlets: DataFrame, re
         F.count_if(is_otif(0)).alias("strictly_on_time"),
         F.lit(1).alias("deliveries"),
     )
-    placed = _placed(orders, live_outlets(outlets), regions, "inner")
-    return trips.join(placed.where("region_name IS NOT NULL"), "order_id")
+    return _placed(trips, orders, live_outlets(outlets), regions, "inner").where("region_name IS NOT NULL")
 
 
 def lateness_detail(deliveries: DataFrame, orders: DataFrame, outlets: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every delivery row, and whether it was ``late``."""
+    """Every delivery row, and whether it was ``late``. Those without an order are added up."""
     rows = deliveries.select("order_id", "warehouse_id", "route_id", is_late().cast("int").alias("late"))
-    return rows.withColumn("deliveries", F.lit(1)).join(_placed(orders, outlets, regions), "order_id", "left")
+    return _placed_if_known(rows.withColumn("deliveries", F.lit(1)), ("late", "deliveries"), orders, outlets, regions)
 
 
 def excursion_detail(
@@ -62,23 +65,24 @@ def excursion_detail(
     chilled = tag_chilled_deliveries(deliveries, lines, products.where("is_chilled = 1")).selectExpr(
         "order_id", "warehouse_id", "route_id", "temperature_excursion_flag AS excursions", "1 AS chilled_deliveries"
     )
-    return chilled.join(_placed(orders, outlets, regions), "order_id", "left")
+    return _placed(chilled, orders, outlets, regions, "left")
 
 
 def returns_detail(
     returns: DataFrame, orders: DataFrame, outlets: DataFrame, regions: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Every credit note for a known product, on the day of the return."""
-    notes = returns.join(products, "product_id").selectExpr(
+    """Every credit note for a known product, on the day of the return. Those without an order are added up."""
+    notes = returns.selectExpr(
         "order_id",
-        "return_date AS day",
-        "category",
-        "abc_class",
+        "product_id",
+        "return_date",
         "return_reason_code",
         "credit_note_value_inr AS credit_inr",
         "1 AS credit_notes",
     )
-    return notes.join(_placed(orders, outlets, regions).drop("day"), "order_id", "left")
+    placed = _placed_if_known(notes, ("credit_inr", "credit_notes"), orders, outlets, regions)
+    dated = placed.drop("day").withColumnRenamed("return_date", "day")
+    return dated.join(products.select("product_id", "category", "abc_class"), "product_id").drop("product_id")
 
 
 def weekly_change_detail(
@@ -104,9 +108,20 @@ def price_detail(gaps: DataFrame, lines: DataFrame, products: DataFrame) -> Data
     return in_cities.join(lowest_prices(gaps).drop("our_mrp_inr"), ["product_id", "city"], "left")
 
 
-def _placed(orders: DataFrame, outlets: DataFrame, regions: DataFrame, how: str = "left") -> DataFrame:
+def _placed(facts: DataFrame, orders: DataFrame, outlets: DataFrame, regions: DataFrame, how: str) -> DataFrame:
+    """Add the order's ``day``, outlet and region. Orders are joined first, while the facts lie in their buckets."""
     shops = outlets.selectExpr(
         "outlet_id", "outlet_code", "city_clean AS city", "region_id", "status <=> 'CLOSED' AS is_closed"
     )
     located = shops.join(regions.select("region_id", "region_name"), "region_id", "left")
-    return orders.selectExpr("order_id", "outlet_id", "order_date AS day").join(located, "outlet_id", how)
+    dated = facts.join(orders.selectExpr("order_id", "outlet_id", "order_date AS day"), "order_id", how)
+    return dated.join(located, "outlet_id", how)
+
+
+def _placed_if_known(
+    facts: DataFrame, totals: Sequence[str], orders: DataFrame, outlets: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """Rows without an order all lie in one bucket. Adding up their ``totals`` apart has them read in even splits."""
+    placed = _placed(facts.where("order_id IS NOT NULL"), orders, outlets, regions, "left")
+    unplaced = facts.where("order_id IS NULL").groupBy(facts.drop("order_id", *totals).columns).agg(*sums(*totals))
+    return union_all([placed, unplaced])

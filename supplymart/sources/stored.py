@@ -221,5 +221,6 @@ class StoredTable:
 
 
 def _spread_measures(key: str) -> dict[str, str]:
-    commonest = f"get(approx_top_k({key}, 1), 0).count"
-    return {"rows": "count(*)", "hottest_key": f"greatest({commonest}, count_if({key} IS NULL))"}
+    """Null is no hot key. It matches nothing and sorts first, so a join skips its row groups without reading them."""
+    commonest = f"get(filter(approx_top_k({key}, 2), it -> it.item IS NOT NULL), 0).count"
+    return {"rows": "count(*)", "hottest_key": f"coalesce({commonest}, 0)"}

@@ -12,7 +12,7 @@ import pytest
 
 from supplymart.operators import audits, cold_chain, orders
 from supplymart.periods import last_complete_month
-from supplymart.plans import builds, freight, mart_reports, quality, service, views
+from supplymart.plans import builds, competitors, freight, mart_reports, quality, service, views
 from supplymart.sources import stored
 from supplymart.sources.mart import Mart
 from tests.support import (
@@ -69,6 +69,38 @@ def test_no_stored_view_shuffles_by_order(full_mart):
         assert [name for name in views.METRIC_VIEWS if shuffles_by_order(session.table(name))] == []
 
 
+def test_no_detail_view_shuffles_by_order_or_reads_rows_without_an_order_by_bucket(full_mart):
+    with settings(full_mart.spark, AS_IF_LARGE):
+        for name, view in views.publish(full_mart.read(views.CORE_TABLES), views.ALL_VIEWS).items():
+            report = view.groupBy(view.drop("order_id").columns).count()
+            assert not shuffles_by_order(report), name
+            by_bucket = [line for line in final_plan(report).splitlines() if "Bucketed: true" in line]
+            assert all("IsNotNull(order_id)" in scan for scan in by_bucket), name
+
+
+def test_all_periods_of_the_front_page_share_one_read_of_the_lines(full_mart):
+    with settings(full_mart.spark, AS_IF_LARGE):
+        plan = final_plan(mart_reports.front_page_report(full_mart.spark, "no sources", full_mart.path))
+    assert sum("FileScan" in line and views.LINES in line for line in plan.splitlines()) == 1
+    assert re.search("WindowGroupLimit .* 51, Partial", plan)
+
+
+def test_rows_without_an_order_do_not_cost_a_table_its_buckets(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "HOT_KEY_ROWS", 100)
+    folder = with_order_ids(small, tmp_path / "sources", lambda n, order: order if n % 3 else None, FACTS[1:])
+    mart = Mart(spark, tmp_path / "mart")
+    builds.core_mart_build(spark, folder, mart.path, n_buckets=8)
+    assert all("INTO 8 BUCKETS" in Path(mart.path, name, stored.DEFINITION).read_text() for name in builds.ORDER_FACTS)
+    published = views.publish(mart.read_all(), views.ALL_VIEWS)
+    assert_agrees_with_sql(published["freight_cost_proxy_by_warehouse"], freight.fuel_proxy_by_warehouse, folder)
+    for view, total, rows in [
+        ("lateness_detail", "deliveries", "deliveries"),
+        ("returns_detail", "credit_notes", "returns_credit_notes JOIN products USING (product_id)"),
+    ]:
+        counts = f"SELECT count(*), count(outlet_id) FROM {rows} LEFT JOIN outlet_orders USING (order_id)"
+        assert tuples(published[view].selectExpr(f"sum({total})", "count(outlet_id)")) == run_sql(counts, folder)[1]
+
+
 def test_every_file_holds_one_bucket_in_order(full_mart):
     for path in Path(full_mart.path, views.LINES).rglob("*.parquet"):
         ids = pq.ParquetFile(path).read()["order_id"].drop_null().to_pylist()
@@ -132,6 +164,13 @@ def test_checks_are_counted_in_the_writes_and_outlast_a_restart(spark, full_mart
     assert logs[0] == logs[1] == [tuple(map(str, row)) for row in expected]
 
 
+def test_price_figures_are_counted_in_the_writes(full_mart, small):
+    audit = competitors.price_position_audit(full_mart.spark, small).first().asDict()
+    audit["listings"] = run_sql("SELECT count(*) FROM competitor_listings", small)[1][0][0]
+    names = ("listings", "matched_listings", "mrp_mismatches", "top_products", "unpriced_top_products")
+    assert builds.recorded_price_figures(full_mart) == {name: audit[name] for name in names}
+
+
 def test_distinct_ids_are_counted_without_a_shuffled_row_for_each(spark):
     ids = spark.range(-100_000, 100_000, numPartitions=4).selectExpr("id", "int(id div 3) AS third")
     profile = audits.profile_columns({"t": ids})
