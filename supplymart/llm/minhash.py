@@ -9,7 +9,8 @@ Sets that share a bucket are candidates, but a bucket is never paired with itsel
 1. Each set is tried against one hub, the most central set of most of its buckets. That joins nearly every family.
 2. In a bucket that still holds several classes, the few sets outside the largest are tried against all the others.
 3. A bucket with too many such outsiders, as a shared passage causes, is split by its sets' rarest shingles. That
-   loses no link, and leaves apart the sets that have only the passage in common.
+   loses no link, and leaves apart the sets that have only the passage in common. Those that may still link are
+   compared in tiles, which give only the links that join two classes.
 """
 
 from collections.abc import Callable
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.llm import arrays, jaccard, prefixes, shingles
+from supplymart.llm import arrays, jaccard, prefixes, shingles, spanning
 from supplymart.llm.distinct_sets import DistinctSets, with_classes
 from supplymart.operators.graphs import connected_components
 from supplymart.operators.shuffles import lookup
@@ -30,6 +31,8 @@ from supplymart.workspace import scratch_tables, store
 MAX_MISS_PROBABILITY = 1e-6
 MAX_COLLECTIONS = 48
 MAX_OUTSIDERS = 8
+# With more outsiders in its bucket, searching for a set's partner costs more than sending the set to a tile.
+CHEAP_SEARCH = 256
 
 
 @dataclass(frozen=True)
@@ -91,11 +94,15 @@ def duplicate_classes(
 
         unsettled = keep(_mixed_buckets(with_classes(entries.select("bucket", "set_id"), families), keep))
         is_crowded = F.col("n_outsiders") > max_outsiders
-        pairs = _outsider_pairs(unsettled.where(~is_crowded))
-        if not unsettled.where(is_crowded).isEmpty():
-            pairs = pairs.union(_pairs_in_crowds(unsettled.where(is_crowded), corpus, families, ratio))
+        if unsettled.where(is_crowded).isEmpty():
+            links = _confirm(_outsider_pairs(unsettled), corpus, ratio)
+        else:
+            crowd = keep(unsettled.where(is_crowded).select("set_id").distinct())
+            # Two sets of the crowd are settled there, whatever other buckets they share.
+            rest = lookup(unsettled.where(~is_crowded), crowd.withColumn("in_crowd", F.lit(True)), "set_id", "left")
+            pairs = _outsider_pairs(rest, "in_crowd_a IS NULL OR in_crowd_b IS NULL")
+            links = _confirm(pairs, corpus, ratio).union(_pairs_in_crowds(crowd, corpus, families, ratio))
 
-        links = _confirm(pairs.distinct(), corpus, ratio)
         classes = with_classes(corpus.documents, connected_components(links.union(families)))
         named = classes.selectExpr("doc_id", "n_shingles", "class_id AS component_id")
         return store(named.withColumn("kept", F.col("doc_id") == F.col("component_id")))
@@ -138,32 +145,68 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
 def _mixed_buckets(entries: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The entries of buckets with several classes, with the ``main_class`` and how many sets lie outside it.
 
-    Of equally large classes any may be the main one, so the choice is stored before anything relies on it.
+    Of equally large classes the last is the main one, so that buckets of the same sets agree on it.
     """
     mixed = entries.groupBy("bucket", "class_id").count().groupBy("bucket").agg(
-        F.expr("max_by(class_id, count) AS main_class"), F.expr("sum(count) - max(count) AS n_outsiders")
+        F.expr("max_by(class_id, (count, class_id)) AS main_class"), F.expr("sum(count) - max(count) AS n_outsiders")
     )
     return lookup(entries, keep(mixed.where("n_outsiders > 0")), "bucket")
 
 
 def _outsider_pairs(entries: DataFrame, condition: Column | str = "true") -> DataFrame:
-    """Each outsider with the sets of other classes in its bucket. Their columns end in ``_a`` and ``_b``."""
+    """Each outsider with the sets of other classes in its buckets, once. Their columns end in ``_a`` and ``_b``."""
     ones, others = (
         side.select("bucket", *(F.col(name).alias(name + suffix) for name in side.drop("bucket").columns))
         for side, suffix in ((entries, "_a"), (entries.where("class_id <> main_class"), "_b"))
     )
     is_once = F.expr("class_id_a = main_class_a OR class_id_a < class_id_b")
     across = lookup(ones, others, "bucket").where(is_once).where(condition)
-    return across.selectExpr("least(set_id_a, set_id_b) AS a", "greatest(set_id_a, set_id_b) AS b")
+    return across.selectExpr("least(set_id_a, set_id_b) AS a", "greatest(set_id_a, set_id_b) AS b").distinct()
 
 
-def _pairs_in_crowds(entries: DataFrame, corpus: DistinctSets, families: DataFrame, ratio: Fraction) -> DataFrame:
-    """The join tests positions and bitmaps as it goes, so that little but the links ever leaves it."""
-    rarest = prefixes.shared_prefixes(corpus.fetch(corpus.keep(entries.select("set_id").distinct())), ratio)
-    postings = with_classes(corpus.keep(rarest).withColumnRenamed("shingle", "bucket"), families)
+def _pairs_in_crowds(crowd: DataFrame, corpus: DistinctSets, families: DataFrame, ratio: Fraction) -> DataFrame:
+    """Confirmed pairs that join the classes of the sets in ``crowd`` as all the links among them would."""
+    sets = corpus.fetch(crowd)
+    rarest = corpus.keep(prefixes.shared_prefixes(sets, ratio))
+    postings = with_classes(rarest.withColumnRenamed("shingle", "bucket"), families)
     mixed = corpus.keep(_mixed_buckets(postings, corpus.keep).join(_sketches(corpus), "set_id"))
+    return spanning.spanning_links(corpus.keep(_contenders(mixed, ratio, corpus.keep)), sets, ratio)
+
+
+def _contenders(entries: DataFrame, ratio: Fraction, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per ``main_class``, the sets that may link with one of another class in any of its buckets.
+
+    A family fills several large buckets with much the same sets. Searching each would be more work than comparing
+    the sets once in tiles, so they are screened only by their reach. The estimate picks between two exact ways.
+    """
+    is_large = F.col("n_outsiders") > CHEAP_SEARCH
+    n_pairs = "approx_count_distinct(set_id) * approx_count_distinct(IF(class_id = main_class, NULL, set_id))"
+    groups = entries.where(is_large).groupBy("main_class").agg(
+        F.expr(f"2 * sum(n_outsiders) >= {n_pairs} AS is_dense"),
+        F.expr("min(size) AS least_size"),
+        F.expr("max(reach) AS most_reach"),
+    )
+    marked = lookup(entries, keep(groups), "main_class", "left")
+    is_direct = is_large & F.col("is_dense")
+    direct = marked.where(is_direct).where("least_size <= reach AND size <= most_reach")
+    searched = _with_partner(marked.where(~is_direct), ratio)
+    return direct.union(searched).select("main_class", "class_id", "set_id", "size").distinct()
+
+
+def _with_partner(entries: DataFrame, ratio: Fraction) -> DataFrame:
+    """The entries that positions and bitmaps leave a partner of another class in their bucket.
+
+    The search for a set ends at its first such partner, and sets of the main class search only among the outsiders.
+    """
+    seekers = entries.selectExpr("*", "class_id = main_class AS for_main")
+    sought = entries.selectExpr("*", "explode(IF(class_id = main_class, array(false), array(false, true))) AS for_main")
+    ones, others = (
+        side.toDF(*(name + suffix for name in side.columns)) for side, suffix in ((seekers, "_a"), (sought, "_b"))
+    )
+    meet = F.expr("bucket_a = bucket_b AND for_main_a = for_main_b AND class_id_a <> class_id_b")
     within_reach = F.expr("size_a <= reach_b AND size_b <= reach_a")
-    return _outsider_pairs(mixed, within_reach & shingles.may_link(ratio))
+    found = ones.join(others, meet & within_reach & shingles.may_link(ratio), "left_semi")
+    return found.toDF(*seekers.columns).drop("for_main")
 
 
 def _sketches(corpus: DistinctSets) -> DataFrame:

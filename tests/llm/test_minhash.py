@@ -64,6 +64,30 @@ def test_a_family_that_straddles_the_threshold_and_a_shared_passage_equal_brute_
     assert tuples(minhash.duplicate_classes(documents(spark, texts), 0.8, 2).drop("kept")) == expected
 
 
+def test_a_family_that_straddles_the_threshold_lists_under_two_pairs_a_member(spark, monkeypatch):
+    chance, base = random.Random(3), prose("base", 80).split()
+    slots = [chance.sample(range(80), chance.randint(3, 4)) for _ in range(1200)]
+    texts = [" ".join(f"own{n}" if at in own else word for at, word in enumerate(base)) for n, own in enumerate(slots)]
+    listed = []
+
+    def counting(step):
+        return lambda pairs, *rest: listed.append(pairs.count()) or step(pairs, *rest)
+
+    for name in ("_confirm", "connected_components"):
+        monkeypatch.setattr(minhash, name, counting(getattr(minhash, name)))
+    classes = minhash.duplicate_classes(documents(spark, texts), 0.8, 2)
+    assert tuples(classes.drop("kept")) == brute_force_links(texts, 80, 2)[0]
+    assert max(listed) < 2 * len(texts)
+
+
+def test_buckets_that_go_to_tiles_without_a_search_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "CHEAP_SEARCH", 1)
+    monkeypatch.setattr(minhash, "_hub_pairs", lambda entries: frame(spark, "a bigint, b bigint", []))
+    texts = near_copies()
+    classes = minhash.duplicate_classes(documents(spark, texts), 0.8, 2, max_outsiders=0)
+    assert tuples(classes.drop("kept")) == brute_force_links(texts, 80, 2)[0]
+
+
 def test_odd_rows(spark):
     text, other = prose(1, 50), prose(2, 60)
     rows = [(5, text), (5, text), (7, text), (8, "short"), (8, other), (9, f"{other} more"), (None, text), (1, None)]
