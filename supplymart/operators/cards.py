@@ -164,8 +164,8 @@ def quarantine(listings: DataFrame, pages: DataFrame, sample_size: int = FAILURE
     return _with_card_html(wanted, pages).withColumn("in_sample", place <= last_of_sample)
 
 
-def weekly_price_tables(pages: DataFrame) -> DataFrame:
-    """The dated rows of the price table on each product detail page, with that page's ``url``."""
+def weekly_price_tables(pages: DataFrame, *carried: str) -> DataFrame:
+    """The dated rows of the price table on each product detail page, followed by that page's ``carried`` columns."""
     listing_id = F.regexp_extract(path_of("url"), r"^/product/([0-9]+)\.html\z", 1)
     details = spread(pages.where((F.col("http_status") == 200) & (listing_id != "")), "fetch_id")
 
@@ -176,8 +176,8 @@ def weekly_price_tables(pages: DataFrame) -> DataFrame:
     rows = markup.sibling_elements("html", "tr", ended_by="tr|table")
     cells = F.transform(rows, lambda row: markup.sibling_elements(row, "td", ended_by="td|th"))
     dated = F.filter(F.transform(cells, as_observation), lambda seen: seen["observed_on"].isNotNull())
-    return details.select("fetch_id", listing_id.alias("listing_id"), "city", "url", F.posexplode(dated)).selectExpr(
-        "fetch_id", "pos + 1 AS position", "listing_id", "city", "col.*", "url"
+    return details.select("fetch_id", listing_id.alias("listing_id"), "city", *carried, F.posexplode(dated)).selectExpr(
+        "fetch_id", "pos + 1 AS position", "listing_id", "city", "col.*", *carried
     )
 
 

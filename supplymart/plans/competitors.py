@@ -95,7 +95,7 @@ def price_gap_history_build(spark: SparkSession, data_dir: str, mart_dir: str |
     inputs = Inputs(spark, data_dir)
     inputs.require(["site_pages", "products", "product_price_history"])
     pages, windows = inputs["site_pages"], inputs["product_price_history"]
-    observations = crawl.allowed_only(cards.weekly_price_tables(pages), pages)
+    observations = crawl.allowed_only(cards.weekly_price_tables(pages, "url"), pages)
     gaps = price_gaps.gap_history(observations, cards.located_listings(pages), inputs.products, windows)
     return Mart(spark, mart_dir).store("competitor_price_gap_history", with_month(gaps, "observed_on")).drop("month")
 
