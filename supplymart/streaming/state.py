Keep the price stream's state in a built-in aggregation

Symptom: stream_competitor_price_changes spent 279 CPU seconds on 329,280 sightings.
Evidence: 270 of them were in Python, where the stateful stage built pandas frames and unpickled state for every single listing.
Fix: Collect each listing's days and prices with a streaming aggregation and derive the steps in SQL, sending only those that touch the batch's days. State now holds a day's distinct low prices, not just one, and an existing _streams/price_moves must be moved aside once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1886 -> 389 s, shuffle 0.05 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8842 -> 572 s, shuffle 0.34 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 38 -> 35 MB; with hot keys, at 1 GB of input CPU 1469 -> 360 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,12 +2,9 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from supplymart.functions.numbers import paise_to_rupees, percent
 from supplymart.functions.times import iso_clock, week_start
@@ -48,34 +45,28 @@ def order_service(orders: DataFrame, deliveries: DataFrame, deadline_hours: int
 
 
 def price_steps(listings: DataFrame) -> DataFrame:
-    """The step to each priced day from the one before, sent again whenever a late sighting changes it.
+    """The step to each priced day from the one before, sent again whenever a late sighting may have changed it.
 
-    A listing's state is its lowest price on each day, so the calendar bounds its size.
+    A listing's state is its distinct pairs of day and price. Only the lowest price of a day in each Arrow batch gets
+    there, and a pair that is known adds nothing.
     """
     sightings = listings.selectExpr(*LISTING_KEY, "unix_date(last_seen) AS day", "bigint(price_inr * 100) AS paise")
     lowest = reduce_in_task(sightings.dropna(), [*LISTING_KEY, "day"], {"paise": "min"})
-    step = StructType.fromDDL("city string, listing_id string, day int, day_before int, old bigint, new bigint")
-
-    def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        def steps() -> set[tuple]:
-            days = sorted(prices)
-            return {(*key, day, before, prices[before], prices[day]) for before, day in zip(days, days[1:])}
-
-        prices = dict(zip(*state.get)) if state.exists else {}
-        known = steps()
-        for batch in batches:
-            for day, paise in zip(batch["day"].tolist(), batch["paise"].tolist()):
-                prices[int(day)] = min(int(paise), prices.get(day, int(paise)))
-        state.update((list(prices), list(prices.values())))
-        if revised := steps() - known:
-            yield pd.DataFrame(sorted(revised), columns=step.names)
-
-    stepped = lowest.groupBy(*LISTING_KEY).applyInPandasWithState(
-        revise,
-        step,
-        "days array<int>, paise array<bigint>",
-        "update",
-        GroupStateTimeout.NoTimeout,
+    batch_time = F.current_timestamp()
+    histories = lowest.withColumn("batch_time", batch_time).groupBy(*LISTING_KEY).agg(
+        F.expr("sort_array(collect_set(struct(day, paise))) AS prices"),
+        F.expr("max(struct(batch_time, -day AS minus_day)) AS first_new"),
+        F.expr("max(struct(batch_time, day)) AS last_new"),
+    )
+    cheapest_of_each_day = "filter(prices, (it, n) -> n = 0 OR it.day > prices[n - 1].day)"
+    step = "struct(it.day AS day, daily[n].day AS day_before, daily[n].paise AS old, it.paise AS new)"
+    # Only steps that touch this micro-batch's span of days can have changed, so other months need no rewrite.
+    # After the clock was set back the state still holds an earlier batch's span, and every step is sent.
+    in_span = F.expr("day >= -first_new.minus_day AND day_before <= last_new.day")
+    stepped = (
+        histories.withColumn("daily", F.expr(cheapest_of_each_day))
+        .selectExpr("*", f"inline(transform(slice(daily, 2, array_size(daily)), (it, n) -> {step}))")
+        .where(in_span | (F.col("last_new.batch_time") > batch_time))
     )
     return stepped.select(
         *LISTING_KEY,
