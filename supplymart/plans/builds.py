@@ -22,6 +22,7 @@ from supplymart.plans.inputs import Inputs
 from supplymart.sources.catalog import Buckets
 from supplymart.sources.mart import Mart, Tables
 from supplymart.sources.schemas import OPERATIONAL_TABLES
+from supplymart.sources.stored import ROW_COUNT
 from supplymart.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -149,8 +150,7 @@ def full_refresh_run(
         except Exception as error:
             raise RefreshFailed(f"Refresh stopped at step {step_no} ({step})") from error
         stored |= written
-        for name, rows in written.items():
-            counts.append(rows.selectExpr(f"'{name}' AS table_name", f"{step_no} AS step_no", "count(*) AS row_count"))
+        counts.append(_row_counts(mart, written, step_no))
     return union_all(counts)
 
 
@@ -219,7 +219,7 @@ def build_freight(inputs: Inputs, mart: Mart, as_of: date) -> Tables:
     responses = inputs["carrier_responses"]
     invoices, carriers = side_by_side(
         mart.spark,
-        lambda: mart.store(INVOICES_TABLE, billing.invoice_fact(responses, history(as_of))),
+        lambda: mart.store(INVOICES_TABLE, billing.invoice_fact(responses, history(as_of)), ROW_COUNT),
         lambda: _store_carriers(responses, mart),
     )
     views.store_definitions(mart)
@@ -230,7 +230,7 @@ def build_listings(inputs: Inputs, mart: Mart) -> Tables:
     """Store the listings on the landed pages, log what failed to parse and keep a sample of it."""
     inputs.require(["site_pages"])
     pages = inputs["site_pages"]
-    listings = mart.store(LISTINGS_TABLE, cards.extract_listings(pages))
+    listings = mart.store(LISTINGS_TABLE, cards.extract_listings(pages), ROW_COUNT)
     side_by_side(
         mart.spark,
         lambda: mart.store("failed_card_sample", cards.failure_sample(listings, pages)),
@@ -243,7 +243,7 @@ def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame,
     """Store every listing's match, the price gaps and the best sellers' position, and log how matching went."""
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        return mart.store(name, rows, PRICE_MEASURES[name])
+        return mart.store(name, rows, ROW_COUNT | PRICE_MEASURES[name])
 
     matched = write(MATCHES_TABLE, matching.match_listings(listings, products))
     gaps = price_gaps.price_gaps(matched, products)
@@ -260,13 +260,20 @@ def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame,
 
 def recorded_price_figures(mart: Mart) -> dict[str, int]:
     """The ``PRICE_MEASURES`` that were taken while the price tables were written. No table is read."""
-    return {name: count for table in PRICE_MEASURES for name, count in mart.table(table).figures().items()}
+    figures = {name: count for table in PRICE_MEASURES for name, count in mart.table(table).figures().items()}
+    return {name: count for name, count in figures.items() if name not in ROW_COUNT}
+
+
+def _row_counts(mart: Mart, written: Tables, step_no: int) -> DataFrame:
+    """The rows that went into the files of a step's tables, as they were counted during the writes."""
+    counts = [{"table_name": name, "step_no": step_no, "row_count": mart.table(name).row_count()} for name in written]
+    return mart.spark.createDataFrame(pa.Table.from_pylist(counts), "table_name string, step_no int, row_count bigint")
 
 
 def _store_carriers(responses: DataFrame, mart: Mart) -> Tables:
     carriers = checkpoint(billing.carriers(responses))
     if not carriers.isEmpty():
-        return {"dim_carriers": mart.store("dim_carriers", carriers)}
+        return {"dim_carriers": mart.store("dim_carriers", carriers, ROW_COUNT)}
     log.warning("No carriers were landed; dim_carriers is left as it was")
     return {"dim_carriers": mart["dim_carriers"]} if "dim_carriers" in mart else {}
 

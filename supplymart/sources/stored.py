@@ -34,6 +34,9 @@ DEFINITION = "_table.sql"
 HOT_KEY_ROWS = 1_000_000
 HOT_KEY_BUCKETS = 2
 
+# The measure from which a table later knows its size.
+ROW_COUNT = {"rows": "count(*)"}
+
 
 @dataclass
 class StoredTable:
@@ -80,6 +83,11 @@ class StoredTable:
         """The ``measures`` that were taken while the table was last replaced."""
         return self._current().get("figures", {})
 
+    def row_count(self) -> int:
+        """The rows of a table that is only ever replaced whole. It is read only if no ``ROW_COUNT`` was taken."""
+        figures = self.figures()
+        return figures["rows"] if "rows" in figures else self.read().count()
+
     def partitions(self) -> list[str]:
         """The stored partition values, as their folders spell them."""
         folders = files.matching_paths(self.spark, f"{self.path}/{self.partition_by}=*")

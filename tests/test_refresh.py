@@ -11,7 +11,7 @@ from supplymart.plans import builds, cold_chain, competitors, dashboard, freight
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import SourceError
-from tests.support import assert_agrees_with_sql, copy_sources, file_versions, land, run_sql, tuples
+from tests.support import assert_agrees_with_sql, copy_sources, file_versions, folder_of, land, rows, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,30 @@ def test_refresh_stores_what_sql_computes(refreshed, tiny, tmp_path):
     assert_agrees_with_sql(mart[builds.TOP_PRODUCTS_TABLE], builds.price_gap_mart_build, chained)
 
 
+def test_a_refresh_reports_its_counts_without_reading_the_tables_again(spark, tiny, tmp_path):
+    counts = builds.full_refresh_run(spark, tiny, str(tmp_path))
+    assert counts.dtypes == [("table_name", "string"), ("step_no", "int"), ("row_count", "bigint")]
+    assert counts.inputFiles() == []
+    for name, _, count in tuples(counts):
+        in_files = sum(pq.read_metadata(path).num_rows for path in (tmp_path / name).rglob("*.parquet"))
+        assert count == in_files == Mart(spark, tmp_path).table(name).figures()["rows"]
+
+
+def test_null_repeated_and_absent_rows_and_a_table_stored_without_a_count_are_counted(spark, refreshed, tmp_path):
+    mart = Mart(spark, tmp_path / "mart")
+    carriers = mart.store("dim_carriers", refreshed[0]["dim_carriers"]).count()
+    sources = folder_of(
+        tmp_path / "sources",
+        outlet_orders=rows("order_id", (1,), (1,)),
+        order_lines=rows("order_line_id order_id", (1, 1), (2, None), (2, None)),
+    )
+    counts = tuples(builds.full_refresh_run(spark, sources, mart.path), "table_name", "row_count")
+    assert len(counts) == 16
+    assert {name: count for name, count in counts if count} == {
+        "dim_carriers": carriers, "order_lines": 3, views.ORDERS: 2, views.LINES: 4, builds.PRICED_TABLE: 2
+    }
+
+
 def test_published_views_read_the_stored_tables(spark, refreshed, tiny):
     assert len(views.publish(refreshed[0].read_all())) == 7
     for view, job in {
