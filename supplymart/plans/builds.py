@@ -19,6 +19,7 @@ from supplymart.operators.orders import with_order_date
 from supplymart.periods import AS_OF, history
 from supplymart.plans import views
 from supplymart.plans.inputs import Inputs
+from supplymart.session import freeing_shuffles
 from supplymart.sources.catalog import Buckets
 from supplymart.sources.mart import Mart, Tables
 from supplymart.sources.schemas import OPERATIONAL_TABLES
@@ -188,7 +189,11 @@ def build_core(inputs: Inputs, mart: Mart, n_buckets: int | None = None) -> Tabl
         mart.table(name).replace(rows, mart.run_id, own_buckets, measures, rebalance=name != PRICED_TABLE)
         return mart[name]
 
-    stored = dict(zip(tables, run_together(mart.spark, write, list(tables))))
+    # The lines shuffle by far the most, so their files leave the disks before the other facts add their own.
+    with freeing_shuffles(mart.spark):
+        stored = {views.LINES: write(views.LINES)}
+        others = [name for name in tables if name not in stored]
+        stored.update(zip(others, run_together(mart.spark, write, others)))
     dated = stored[views.LINES].where("has_order").withColumnRenamed("ordered_on", "order_date")
     tables[PRICED_TABLE] = price_history.price_dated_lines(dated, orders, inputs["product_price_history"])
     priced, *_ = side_by_side(

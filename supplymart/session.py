@@ -1,11 +1,13 @@
 """The Spark settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 RECOMMENDED_SETTINGS = {
@@ -55,3 +57,19 @@ def recommend(spark: SparkSession, setting: str) -> None:
     """Give a session that was built elsewhere the recommended value of one setting, unless it has chosen its own."""
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, RECOMMENDED_SETTINGS[setting])
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in the block when it ends, not at some later garbage collection.
+
+    This suits writes, whose shuffles nothing reads again. A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)

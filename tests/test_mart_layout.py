@@ -13,6 +13,7 @@ import pytest
 from supplymart.operators import audits, cold_chain, orders
 from supplymart.periods import last_complete_month
 from supplymart.plans import builds, competitors, freight, mart_reports, quality, service, views
+from supplymart.session import SHUFFLE_CLEANUP
 from supplymart.sources import stored
 from supplymart.sources.mart import Mart
 from tests.support import (
@@ -101,6 +102,25 @@ def test_rows_without_an_order_do_not_cost_a_table_its_buckets(spark, small, tmp
         assert tuples(published[view].selectExpr(f"sum({total})", "count(outlet_id)")) == run_sql(counts, folder)[1]
 
 
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_the_lines_free_their_shuffle_files_before_other_facts_are_written(spark, tiny, tmp_path, monkeypatch, chosen):
+    session, replace, events = spark.newSession(), stored.StoredTable.replace, []
+    if chosen:
+        session.conf.set(SHUFFLE_CLEANUP, chosen)
+
+    def watched(table, *arguments, **options):
+        name = Path(table.path).name
+        events.append((name, session.conf.get(SHUFFLE_CLEANUP)))
+        replace(table, *arguments, **options)
+        events.append((name, "written"))
+
+    monkeypatch.setattr(stored.StoredTable, "replace", watched)
+    assert_agrees_with_sql(builds.core_mart_build(session, tiny, str(tmp_path)), builds.core_mart_build, tiny)
+    assert events[1] == (views.LINES, "written")
+    assert all((name, chosen or "true") in events for name in builds.ORDER_FACTS)
+    assert session.conf.get(SHUFFLE_CLEANUP, None) == chosen
+
+
 def test_every_file_holds_one_bucket_in_order(full_mart):
     for path in Path(full_mart.path, views.LINES).rglob("*.parquet"):
         ids = pq.ParquetFile(path).read()["order_id"].drop_null().to_pylist()
