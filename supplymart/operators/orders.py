@@ -69,6 +69,20 @@ def eaches_by_order(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.expr("count(*) AS line_count"), *sums("ordered_eaches", "delivered_eaches"))
 
 
+def one_line_per_order(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order's lines as one, for metrics that ask only for its eaches and whether any of them were chilled.
+
+    It has the order's eaches and the ``product_id`` of a chilled product on it, or else of any known one, or else null.
+    """
+    known = products.groupBy("product_id").agg(F.expr("bool_or(is_chilled <=> 1) AS chilled"))
+    product = "coalesce(min(product_id) FILTER (WHERE chilled), min(product_id) FILTER (WHERE NOT chilled))"
+    return (
+        lookup(lines.where("order_id IS NOT NULL"), known, "product_id", "left")
+        .groupBy("order_id")
+        .agg(F.expr(product).alias("product_id"), *sums("ordered_eaches", "delivered_eaches"))
+    )
+
+
 def eaches_and_cases_by_order(lines: DataFrame) -> DataFrame:
     """Ordered and delivered quantities per order, both in eaches and in cases."""
     return lines.groupBy("order_id").agg(

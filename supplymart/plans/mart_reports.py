@@ -4,12 +4,14 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplymart.concurrency import side_by_side
+from supplymart.concurrency import run_together, side_by_side
 from supplymart.operators import returns, scorecards, timeliness
 from supplymart.operators.levels import union_all
+from supplymart.operators.orders import one_line_per_order
 from supplymart.operators.presentation import Quotient, as_cells, format_report
 from supplymart.operators.ranking import rank_short_list
 from supplymart.operators.scorecards import Page
@@ -124,6 +126,8 @@ def report_pack(mart: Mart) -> DataFrame:
     optional = [name for name in ("fact_freight_invoices", builds.TOP_PRODUCTS_TABLE) if name in mart]
     tables = mart.read([*views.CORE_TABLES, *optional])
     view = views.publish(tables)
+    if views.BILLED_FREIGHT_VIEW in view:
+        view |= _cold_chain_and_billed_freight(tables)
     routes = view["route_lateness"].withColumn("over_bar", timeliness.is_chronically_late())
     reports = {
         "otif": timeliness.rank_regions(view["otif_by_region"]),
@@ -139,9 +143,21 @@ def report_pack(mart: Mart) -> DataFrame:
     return union_all(_cells_of(name, rows) for name, rows in reports.items())
 
 
+def _cold_chain_and_billed_freight(tables: Tables) -> Tables:
+    """The few rows of both views, from one read of the order lines."""
+    per_order = one_line_per_order(tables[views.LINES], tables["products"]).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Only once these rows exist does the planner see that they lie in the buckets of their orders.
+        per_order.count()
+        both = views.publish(tables | {views.LINES: per_order}, ["cold_chain_excursions", views.BILLED_FREIGHT_VIEW])
+        return dict(zip(both, run_together(per_order.sparkSession, checkpoint, both.values())))
+    finally:
+        per_order.unpersist()
+
+
 def _freight_report(view: Tables) -> Tables:
     if views.BILLED_FREIGHT_VIEW in view:
-        billed = checkpoint(view[views.BILLED_FREIGHT_VIEW])
+        billed = view[views.BILLED_FREIGHT_VIEW]
         if not billed.where("total_freight_cost_inr IS NOT NULL").isEmpty():
             return {"freight": rank_short_list(billed, ["warehouse_id"])}
     log.warning("The mart has no billed freight, so fuel cost is reported in its place")

@@ -64,6 +64,29 @@ def test_no_report_of_the_pack_or_the_front_page_shuffles_by_order(full_mart, mo
         assert not shuffles_by_order(cold_chain.tag_chilled_deliveries(*tables.values()))
 
 
+def test_the_cold_chain_and_freight_reports_share_one_read_of_the_lines(full_mart, monkeypatch):
+    checkpoint, reduce, reduced, steps, shuffles = mart_reports.checkpoint, orders.one_line_per_order, [], [], []
+
+    def watched(rows):
+        steps.extend(step.splitlines()[0] for step, _ in operator_metrics(rows, "numOutputRows"))
+        shuffles.extend(step.splitlines()[0] for step, _ in operator_metrics(rows, "shuffleRecordsWritten"))
+        return checkpoint(rows)
+
+    def remembered(lines, products):
+        reduced.append(reduce(lines, products))
+        return reduced[-1]
+
+    monkeypatch.setattr(mart_reports, "checkpoint", watched)
+    monkeypatch.setattr(mart_reports, "one_line_per_order", remembered)
+    with settings(full_mart.spark, AS_IF_LARGE):
+        watched(mart_reports.report_pack(full_mart))
+        (per_order,) = reduced
+        assert not per_order.storageLevel.useDisk and not shuffles_by_order(per_order)
+    assert not [step for step in steps if step.startswith("FileScan") and views.LINES in step]
+    assert sum(step.startswith("InMemoryTableScan") for step in steps) == 2
+    assert not [shuffle for shuffle in shuffles if "order_id" in shuffle]
+
+
 def test_no_stored_view_shuffles_by_order(full_mart):
     session = full_mart.sql_session()
     with settings(session, AS_IF_LARGE):

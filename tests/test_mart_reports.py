@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from supplymart import crosscheck
+from supplymart.operators.orders import one_line_per_order
 from supplymart.operators.scorecards import Page
 from supplymart.periods import Period, last_complete_month
 from supplymart.plans import builds, cold_chain, competitors, freight, mart_reports, sales, service, views
@@ -21,6 +22,7 @@ from tests.support import (
     assert_rows,
     file_versions,
     final_plan,
+    frame,
     land,
     run_sql,
     settings,
@@ -59,6 +61,32 @@ def test_the_pack_holds_each_report_and_leaves_the_mart_as_it_is(full_mart, smal
     assert pack.where("label IS NULL").isEmpty() and file_versions(full_mart.path) == before
 
 
+def test_one_line_per_order_serves_both_views_despite_nulls_repeats_and_unknown_products(spark):
+    products = frame(spark, "product_id bigint, is_chilled int", [(1, 0), (1, 0), (2, 0), (2, 1), (3, None), (None, 1)])
+    lines = frame(
+        spark,
+        "order_id bigint, product_id bigint, delivered_eaches bigint",
+        [(1, 1, 5), (1, 1, 5), (1, 2, 7), (2, 0, 1), (2, 3, -1), (3, 0, 4), (3, None, 2), (4, 1, None), (None, 2, 9)],
+    ).selectExpr("*", "10L AS ordered_eaches")
+    per_order = one_line_per_order(lines, products)
+    assert tuples(per_order) == [(1, 2, 30, 17), (2, 3, 20, 0), (3, None, 20, 6), (4, 1, 10, None)]
+    assert one_line_per_order(lines.limit(0), products).isEmpty()
+
+    tables = {
+        "products": products,
+        views.DELIVERIES: frame(
+            spark,
+            "order_id bigint, warehouse_id bigint, temperature_excursion_flag int",
+            [(1, 1, 1), (1, 1, 1), (2, 2, 0), (3, 3, 1), (4, 4, None), (5, 1, 1), (None, 1, 1)],
+        ),
+        "warehouses": spark.range(5).selectExpr("id warehouse_id", "string(id) warehouse_code", "'' warehouse_name"),
+        builds.INVOICES_TABLE: spark.sql("SELECT '1' warehouse_code, 68 amount_inr, 0 detention_charge_inr"),
+    }
+    for name in ("cold_chain_excursions", views.BILLED_FREIGHT_VIEW):
+        whole, reduced = (views.publish(tables | {views.LINES: rows}, [name])[name] for rows in (lines, per_order))
+        assert tuples(reduced) == tuples(whole) != []
+
+
 def test_a_core_mart_gives_fuel_cost_and_no_prices_and_says_so(full_mart, small, tmp_path, caplog):
     for name in views.CORE_TABLES:
         shutil.copytree(Path(full_mart.path) / name, tmp_path / name)
