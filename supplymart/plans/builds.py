@@ -251,14 +251,13 @@ def build_price_gaps(listings: DataFrame, products: DataFrame, lines: DataFrame,
         return mart.store(name, rows, ROW_COUNT | PRICE_MEASURES[name])
 
     matched = write(MATCHES_TABLE, matching.match_listings(listings, products))
-    gaps = price_gaps.price_gaps(matched, products)
-    position = price_gaps.position_of_top_products(gaps, lines, products, BENCHMARK_CITY, TOP_PRODUCTS)
-    stored_gaps, stored_position, _ = side_by_side(
+    stored_gaps, _ = side_by_side(
         mart.spark,
-        lambda: write(GAPS_TABLE, gaps),
-        lambda: write(TOP_PRODUCTS_TABLE, position),
+        lambda: write(GAPS_TABLE, price_gaps.price_gaps(matched, products)),
         lambda: _log_unmatched(matched),
     )
+    position = price_gaps.position_of_top_products(stored_gaps, lines, products, BENCHMARK_CITY, TOP_PRODUCTS)
+    stored_position = write(TOP_PRODUCTS_TABLE, position)
     _log_price_figures(recorded_price_figures(mart))
     return {MATCHES_TABLE: matched, GAPS_TABLE: stored_gaps, TOP_PRODUCTS_TABLE: stored_position}
 

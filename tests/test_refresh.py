@@ -11,7 +11,17 @@ from supplymart.plans import builds, cold_chain, competitors, dashboard, freight
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import SourceError
-from tests.support import assert_agrees_with_sql, copy_sources, file_versions, folder_of, land, rows, run_sql, tuples
+from tests.support import (
+    arrow_table,
+    assert_agrees_with_sql,
+    copy_sources,
+    file_versions,
+    folder_of,
+    land,
+    rows,
+    run_sql,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +89,20 @@ def test_null_repeated_and_absent_rows_and_a_table_stored_without_a_count_are_co
     }
 
 
+def test_the_price_position_comes_from_the_stored_gaps(spark, tiny, tmp_path, monkeypatch):
+    sources, store, read = copy_sources(tiny, tmp_path), Mart.store, {}
+    land(sources, "competitor_listings", "again", pq.read_table(f"{tiny}/competitor_listings.parquet"))
+    land(sources, "competitor_listings", "blank", arrow_table("competitor_listings", [{"city": "mumbai"}]))
+
+    def watched(mart, name, table, measures):
+        read[name] = {path.split("/")[-2] for path in table.inputFiles()}
+        return store(mart, name, table, measures)
+
+    monkeypatch.setattr(Mart, "store", watched)
+    assert_agrees_with_sql(builds.price_gap_mart_build(spark, sources), builds.price_gap_mart_build, sources)
+    assert read[builds.TOP_PRODUCTS_TABLE] == {builds.GAPS_TABLE, "order_lines.parquet", "products.parquet"}
+
+
 def test_published_views_read_the_stored_tables(spark, refreshed, tiny):
     assert len(views.publish(refreshed[0].read_all())) == 7
     for view, job in {
