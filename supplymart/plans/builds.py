@@ -43,6 +43,8 @@ COPIED_TABLES = ("order_lines", "products", "warehouses", "regions")
 # These share their buckets of order_id, so that reports join and total them by order without a shuffle.
 ORDER_FACTS = (views.LINES, views.ORDERS, views.DELIVERIES, "fact_returns_clean")
 MAX_BUCKETS = 2**16
+# Taken while the orders are written, because pricing the lines needs only this of them.
+ORDER_SPAN = {"first_day": "unix_date(min(order_date))", "last_day": "unix_date(max(order_date))"}
 # The core tables that the freight view needs, and their sources.
 FREIGHT_PREREQUISITES = {
     "warehouses": "warehouses",
@@ -180,6 +182,8 @@ def build_core(inputs: Inputs, mart: Mart, n_buckets: int | None = None) -> Tabl
         rows, measures = tables[name], {"rows": "count(*)", **audits.row_measures(name)}
         if name in CLEANED_TABLES:
             measures["derived"] = f"count({CLEANED_TABLES[name]})"
+        if name == views.ORDERS:
+            measures |= ORDER_SPAN
         if name in (views.LINES, views.DELIVERIES):
             rows = with_month(with_order_date(rows, orders), "ordered_on", "order_month")
             measures["with_order"] = "count_if(has_order)"
@@ -195,7 +199,7 @@ def build_core(inputs: Inputs, mart: Mart, n_buckets: int | None = None) -> Tabl
         others = [name for name in tables if name not in stored]
         stored.update(zip(others, run_together(mart.spark, write, others)))
     dated = stored[views.LINES].where("has_order").withColumnRenamed("ordered_on", "order_date")
-    tables[PRICED_TABLE] = price_history.price_dated_lines(dated, orders, inputs["product_price_history"])
+    tables[PRICED_TABLE] = price_history.price_dated_lines(dated, _order_span(mart), inputs["product_price_history"])
     priced, *_ = side_by_side(
         mart.spark,
         lambda: write(PRICED_TABLE),
@@ -268,6 +272,15 @@ def recorded_price_figures(mart: Mart) -> dict[str, int]:
     return {name: count for name, count in figures.items() if name not in ROW_COUNT}
 
 
+def _order_span(mart: Mart) -> DataFrame:
+    """Rows that hold the first and the last ``order_date``: just those two, if the ``ORDER_SPAN`` was taken."""
+    figures = mart.table(views.ORDERS).figures()
+    if not figures.keys() >= ORDER_SPAN.keys():
+        return mart[views.ORDERS]
+    days = pa.array([figures[name] for name in ORDER_SPAN], pa.date32())
+    return mart.spark.createDataFrame(pa.table({"order_date": days}))
+
+
 def _row_counts(mart: Mart, written: Tables, step_no: int) -> DataFrame:
     """The rows that went into the files of a step's tables, as they were counted during the writes."""
     counts = [{"table_name": name, "step_no": step_no, "row_count": mart.table(name).row_count()} for name in written]

@@ -1,16 +1,19 @@
 """Building the mart, restarting a build, and reading the result."""
 
 import logging
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from supplymart import cli, crosscheck
+from supplymart.operators import price_history
 from supplymart.periods import AS_OF
 from supplymart.plans import builds, cold_chain, competitors, dashboard, freight, service, views
 from supplymart.plans.inputs import Inputs
 from supplymart.sources.mart import Mart
 from supplymart.sources.schemas import SourceError
+from supplymart.sources.stored import StoredTable
 from tests.support import (
     arrow_table,
     assert_agrees_with_sql,
@@ -103,6 +106,35 @@ def test_the_price_position_comes_from_the_stored_gaps(spark, tiny, tmp_path, mo
     assert read[builds.TOP_PRODUCTS_TABLE] == {builds.GAPS_TABLE, "order_lines.parquet", "products.parquet"}
 
 
+@pytest.mark.parametrize("days", [[date(1969, 12, 31), None, date(2026, 3, 1), date(2026, 3, 1)], [None]])
+def test_lines_are_priced_without_reading_the_orders_again(spark, tmp_path, monkeypatch, days):
+    windows = [(1, date(1960, 1, 1), None), (2, date(2026, 3, 1), date(2030, 1, 1)), (3, None, None)]
+    sources = folder_of(
+        tmp_path,
+        outlet_orders=rows("order_id order_date", *((min(n, 2), day) for n, day in enumerate(days))),
+        order_lines=rows("order_line_id order_id", *enumerate([0, 1, 2, 9, None]), product_id=1),
+        product_price_history=rows("price_history_id effective_from effective_to", *windows, product_id=1),
+    )
+    inputs, replace, read = Inputs(spark, sources), StoredTable.replace, {}
+
+    def watched(table, written, *arguments, **options):
+        subqueries = written._jdf.queryExecution().optimizedPlan().subqueriesAll().toString()
+        read[table.path.rpartition("/")[2]] = subqueries
+        replace(table, written, *arguments, **options)
+
+    monkeypatch.setattr(StoredTable, "replace", watched)
+    priced = builds.build_core(inputs, Mart(spark, tmp_path / "mart"))[builds.PRICED_TABLE]
+    expected = price_history.price_as_of_order(inputs.lines, inputs.orders, inputs["product_price_history"])
+    assert tuples(priced, *expected.columns) == tuples(expected) != []
+    assert "LocalRelation" in read[builds.PRICED_TABLE] and "parquet" not in read[builds.PRICED_TABLE]
+
+
+def test_orders_that_were_stored_without_their_span_are_read_for_it(spark, tmp_path):
+    mart = Mart(spark, tmp_path)
+    mart.store(views.ORDERS, spark.sql("SELECT DATE '2026-03-09' AS order_date, DATE '2026-03-01' AS order_month"))
+    assert tuples(builds._order_span(mart), "order_date") == [(date(2026, 3, 9),)]
+
+
 def test_published_views_read_the_stored_tables(spark, refreshed, tiny):
     assert len(views.publish(refreshed[0].read_all())) == 7
     for view, job in {
